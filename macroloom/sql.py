@@ -1,0 +1,99 @@
+"""The analytics for SQL users: temporary views, and lookups that can also be called per row.
+
+The views are the operators' own DataFrames and store no data. A lookup with a constant series id
+reads only that series, because Spark pushes the filter below the view's window or aggregation.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from macroloom.functions.sphere import great_circle_sql
+from macroloom.operators import freshness, fx, growth, housing, rollups
+from macroloom.operators.geo import locations
+from macroloom.operators.geo.proximity import DEFAULT_RADIUS_KM
+from macroloom.sources.tables import Tables
+
+
+def _views(tables: Tables, as_of: date) -> dict[str, DataFrame]:
+    observations = tables.observations.drop("revision", "year")
+    sources, series, sourced = tables.sources, tables.series, tables.sourced_series
+    rates = fx.normalize_rates(observations, sourced)
+    interest_rates = series.where("series_type = 'Interest Rate'")
+    return {
+        "data_sources": sources,
+        "series_metadata": series,
+        "economic_observations": observations,
+        "fx_rates_normalized": rates,
+        "fx_volatility": fx.volatility(rates, as_of),
+        "currency_strength_index": fx.strength_index(observations, sourced),
+        "macro_indicators_latest": growth.latest_indicators(observations, sourced).drop("series_id"),
+        "yoy_growth": growth.calendar_growth(observations),
+        "macro_monthly_summary": rollups.monthly_summary(observations),
+        "interest_rate_weekly": rollups.weekly_rates(observations, interest_rates),
+        "housing_affordability": housing.affordability(observations, sourced),
+        "data_quality_dashboard": freshness.dashboard(observations, sourced, as_of),
+        "series_staleness": freshness.staleness(observations, series, as_of),
+        "series_summary": freshness.series_summary(observations, series, sources),
+        "series_locations": locations.located(series),
+        "series_map_data": locations.map_markers(observations, series),
+        "regional_clusters": locations.clusters(series),
+        "source_points": locations.source_points(sourced),
+        "geography_summary": locations.by_geography(series),
+        "type_centroids": locations.type_centroids(series),
+    }
+
+
+def _functions(as_of: date) -> list[str]:
+    from_site = f"""
+        SELECT series_id, source_series_id, series_name,
+               {great_circle_sql("site_lon", "site_lat", "lon", "lat")} AS distance_km
+        FROM series_locations"""
+    return [
+        """calculate_yoy_growth(wanted_series BIGINT, wanted_date DATE) RETURNS TABLE RETURN
+           SELECT * FROM yoy_growth
+           WHERE series_id = wanted_series AND observation_date = wanted_date""",
+        f"""get_latest_observations(wanted_series BIGINT, wanted_rows INT DEFAULT 10)
+            RETURNS TABLE RETURN
+            SELECT recency, observation_date, value,
+                   datediff(DATE '{as_of}', observation_date) AS days_ago
+            FROM (SELECT *, row_number() OVER (
+                                PARTITION BY series_id ORDER BY observation_date DESC) AS recency
+                  FROM economic_observations)
+            WHERE series_id = wanted_series AND recency <= wanted_rows""",
+        """calculate_moving_average(
+               wanted_series BIGINT, window_end DATE, window_days INT DEFAULT 30)
+           RETURNS DOUBLE RETURN
+           SELECT double(sum(value)) / count(value) FROM economic_observations
+           WHERE series_id = wanted_series
+             AND observation_date BETWEEN date_sub(window_end, window_days - 1) AND window_end""",
+        """check_data_staleness(wanted_series BIGINT) RETURNS TABLE RETURN
+           SELECT * FROM series_staleness WHERE series_id = wanted_series""",
+        f"""find_series_near_location(site_lat DOUBLE, site_lon DOUBLE, km DOUBLE DEFAULT NULL)
+            RETURNS TABLE RETURN
+            SELECT * FROM ({from_site}) WHERE distance_km <= coalesce(km, {DEFAULT_RADIUS_KM})""",
+        f"""find_nearest_series(site_lat DOUBLE, site_lon DOUBLE, wanted_rows INT DEFAULT 10)
+            RETURNS TABLE RETURN
+            SELECT * FROM (SELECT row_number() OVER (ORDER BY distance_km, series_id) AS rank, *
+                           FROM ({from_site}) WHERE distance_km IS NOT NULL)
+            WHERE rank <= wanted_rows""",
+        f"""distance_between_sources(source_a STRING, source_b STRING) RETURNS TABLE RETURN
+            SELECT {great_circle_sql("a.lon", "a.lat", "b.lon", "b.lat")} AS distance_km
+            FROM (SELECT max(if(is_a, point, NULL)) AS a, max(if(is_b, point, NULL)) AS b
+                  FROM (SELECT struct(lon, lat) AS point,
+                               source_name = source_a AS is_a, source_name = source_b AS is_b
+                        FROM source_points))""",
+        "series_by_geography() RETURNS TABLE RETURN SELECT * FROM geography_summary",
+        """series_type_centroid(wanted_type STRING) RETURNS TABLE RETURN
+           SELECT * FROM type_centroids WHERE series_type = wanted_type""",
+    ]
+
+
+def publish(tables: Tables, as_of: date) -> None:
+    """Register the views and lookups in the tables' session. Publish again after a load."""
+    for name, rows in _views(tables, as_of).items():
+        rows.createOrReplaceTempView(name)
+    for definition in _functions(as_of):
+        tables.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
