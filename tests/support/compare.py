@@ -31,7 +31,7 @@ def open_duckdb(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def run_sql(connection: duckdb.DuckDBPyConnection, sql: str) -> pa.Table:
     """The result of a DuckDB statement."""
-    return connection.execute(sql).to_arrow_table()
+    return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
