@@ -20,6 +20,14 @@ def list_lengths(lists: ArrowColumn) -> np.ndarray:
     return whole(lists).value_lengths().fill_null(0).to_numpy()
 
 
+def items(lists: ArrowColumn) -> pa.Array:
+    """The items of all lists, one after another."""
+    if not list_lengths(lists).any():
+        # Spark sends no offsets for an empty inner list, and PyArrow crashes on reading them.
+        return pa.array([], lists.type.value_type)
+    return whole(lists).flatten()
+
+
 def nest(
     values: pa.Array, lengths: Sequence[int] | np.ndarray, is_null: pa.Array | None = None
 ) -> pa.ListArray:
@@ -30,7 +38,7 @@ def nest(
 
 def to_matrix(lists: ArrowColumn) -> np.ndarray:
     """Equally long lists of numbers, at least one, as the rows of a matrix."""
-    return whole(lists).flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    return items(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

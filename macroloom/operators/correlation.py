@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.arrays import ArrowColumn, list_lengths, whole
+from macroloom.functions.arrays import ArrowColumn, items, list_lengths
 from macroloom.functions.dates import month_number
 from macroloom.operators.rollups import summarize_by, with_change
 from macroloom.operators.scaling.joins import SaltedRows
@@ -98,7 +98,7 @@ def lead_lag(
 
 def _flatten(changes: ArrowColumn) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The (row, month, change) of every entry in a column of `monthly_changes`."""
-    months, values = whole(changes).flatten().flatten()
+    months, values = items(changes).flatten()
     rows = np.repeat(np.arange(len(changes)), list_lengths(changes))
     return rows, months.to_numpy(), values.to_numpy()
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.arrays import from_matrix, list_lengths
+from macroloom.functions.arrays import from_matrix, items, list_lengths
 from macroloom.functions.dates import month_number
 from macroloom.operators.rollups import summarize_by
 
@@ -32,7 +32,7 @@ def forecast(
 
     @F.arrow_udf("array<double>")
     def project(histories: pa.Array) -> pa.Array:
-        months, values = (field.to_numpy() for field in histories.flatten().flatten())
+        months, values = (field.to_numpy() for field in items(histories).flatten())
         ends = np.cumsum(list_lengths(histories))
         paths = [
             _project(months[start:end], values[start:end], horizon)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from macroloom.functions.arrays import list_lengths, nest
+from macroloom.functions.arrays import items, list_lengths, nest
 from macroloom.functions.columns import ColumnOrName
 from macroloom.schemas import MULTIPOLYGON
 
@@ -22,9 +22,9 @@ def simplified(geom: ColumnOrName, tolerance: float) -> Column:
 
     @F.arrow_udf(MULTIPOLYGON)
     def simplify(shapes: pa.Array) -> pa.Array:
-        polygons = shapes.flatten()
-        rings = polygons.flatten()
-        points = rings.flatten()
+        polygons = items(shapes)
+        rings = items(polygons)
+        points = items(rings)
         lon, lat = (axis.to_numpy(zero_copy_only=False) for axis in points.flatten())
         ring_of = np.repeat(np.arange(len(rings)), list_lengths(rings))
         keep = _points_to_keep(lon + 1j * lat, ring_of, tolerance)

@@ -64,7 +64,8 @@ def compare_within_groups(
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.join(sizes, group).select(
-            *rows.columns,
+            # Renaming gives each side columns of its own, even if both come from one table.
+            *(F.col(name).alias(name) for name in rows.columns),
             F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
         )
