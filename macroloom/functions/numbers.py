@@ -51,14 +51,12 @@ def is_finite(number: ColumnOrName) -> Column:
 def parse_value(text: ColumnOrName) -> Column:
     """Numeric text as an observation value; null if it is no number or does not fit.
 
-    Padding and exponents are allowed. The magnitude is screened as a double first, because
-    expanding an absurd exponent to a decimal would stall the task.
+    Padding and exponents are allowed. Vanishingly small numbers are recognized as doubles first,
+    because rounding one with an absurd exponent as a decimal would stall the task.
     """
     text = as_column(text)
-    magnitude = F.abs(text.try_cast("double"))
-    value = F.when(magnitude < 1e-7, F.lit(0).cast(VALUE)).when(
-        magnitude < 1e15, text.try_cast(VALUE)
-    )
+    rounds_to_zero = F.abs(text.try_cast("double")) < 1e-7
+    value = F.when(rounds_to_zero, F.lit(0).cast(VALUE)).otherwise(text.try_cast(VALUE))
     return F.when(text.rlike(_NUMERIC_TEXT), value)
 
 

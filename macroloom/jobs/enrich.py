@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from macroloom.operators.geo.locations import with_publisher_locations
 from macroloom.operators.search.encoders import Encoder, default_encoder, fill_embeddings
 from macroloom.schemas import SERIES
-from macroloom.sources.scratch import materialize
+from macroloom.sources.scratch import checkpointed
 from macroloom.sources.warehouse import Warehouse
 
 
@@ -23,6 +23,6 @@ def assign_locations(warehouse: Warehouse) -> DataFrame:
 
 def _update_series(warehouse: Warehouse, updated: DataFrame) -> DataFrame:
     """The rows are kept aside, as they derive from the table that they are about to replace."""
-    updated = materialize(updated, "series")
+    updated = checkpointed(updated)
     warehouse.replace(SERIES, updated)
     return updated

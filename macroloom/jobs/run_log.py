@@ -37,9 +37,12 @@ class RunLog:
             F.count_distinct("source_series_id").alias("series_count"),
             F.min("fetched_at").alias("ingestion_start"),
         )
+        sources = self.warehouse.sources.groupBy("source_name").agg(
+            F.min("source_id").alias("source_id")
+        )
         unlogged = (
             started.join(log.where(F.col("job") == self.job), RUN, "left_anti")
-            .join(self.warehouse.sources.select("source_name", "source_id"), "source_name", "left")
+            .join(sources, "source_name", "left")
             .withColumns({"status": F.lit("running"), "event_no": F.lit(0)})
         )
         self._append(with_unused_ids(unlogged, RUN, log, "log_id"))

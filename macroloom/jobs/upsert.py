@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from macroloom.operators.constraints import WAREHOUSE_CONSTRAINTS, require_valid
 from macroloom.operators.merge import feed_changes, feed_rejects, merge_observations
-from macroloom.schemas import FEED, OBSERVATIONS, Table
+from macroloom.schemas import FEED, OBSERVATIONS, SERIES, Table
 from macroloom.sources.warehouse import Warehouse
 
 REJECTED_FEED = Table("rejected_feed", {**FEED.columns, "reason": "string"}, key=FEED.key)
@@ -32,12 +33,15 @@ def apply_changes(
     )
 
 
-def set_aside_rejects(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Keep the feed rows without a key or a registered series, with their reason."""
-    warehouse.append_new(REJECTED_FEED, feed_rejects(feed, warehouse.series))
-
+def merge_feed(
+    warehouse: Warehouse, feed: DataFrame, run_time: datetime, strict: bool = False
+) -> None:
+    """Validate a batch of fetched rows, set the rejects aside and merge the last writes.
 
-def merge_feed(warehouse: Warehouse, feed: DataFrame, run_time: datetime) -> None:
-    """Validate a batch of fetched rows, set the rejects aside and merge the last writes."""
-    set_aside_rejects(warehouse, feed)
+    If `strict`, a batch that breaks any constraint is refused whole, with a `ConstraintError`.
+    """
+    if strict:
+        rules = [rule for rule in WAREHOUSE_CONSTRAINTS if rule.table == FEED.name]
+        require_valid({FEED.name: feed, SERIES.name: warehouse.series}, rules)
+    warehouse.append_new(REJECTED_FEED, feed_rejects(feed, warehouse.series))
     apply_changes(warehouse, feed_changes(feed, warehouse.series), run_time, touched=feed)

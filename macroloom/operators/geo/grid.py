@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FINEST_LEVEL = -10
+_MAX_BROADCAST_BOXES = 5_000
 
 
 def box_of(points: Column) -> Column:
@@ -39,9 +40,9 @@ def _with_home(rows: DataFrame, box: str) -> DataFrame:
     return rows.selectExpr("*", f"if({extent} < double('inf'), int({level}), NULL) AS _home")
 
 
-def _levels_in_use(rows: DataFrame) -> list[int]:
-    homes = rows.select("_home").distinct().collect()
-    return sorted(level for (level,) in homes if level is not None)
+def _boxes_per_level(rows: DataFrame) -> dict[int, int]:
+    counts = rows.groupBy("_home").count().collect()
+    return dict(sorted((level, count) for level, count in counts if level is not None))
 
 
 def _place(rows: DataFrame, box: str, grids: list[tuple[int, bool]], enters: str) -> DataFrame:
@@ -63,16 +64,14 @@ def _place(rows: DataFrame, box: str, grids: list[tuple[int, bool]], enters: str
     )
 
 
-def overlapping_boxes(
-    left: DataFrame, left_box: str, right: DataFrame, right_box: str, bulky: bool = False
-) -> DataFrame:
+def overlapping_boxes(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> DataFrame:
     """Each pair of rows whose boxes share a point, once. The sides' column names must differ.
 
-    Set `bulky` if both sides carry geometry. Spark would estimate their size from the compressed
-    files, before they are spread over cells, and could choose to broadcast far too much.
+    The left side is broadcast if it has few rows. Otherwise a broadcast is ruled out, because Spark
+    would judge by the size of the compressed files, before shapes are spread over cells.
     """
     left, right = _with_home(left, left_box), _with_home(right, right_box)
-    left_levels, right_levels = _levels_in_use(left), _levels_in_use(right)
+    left_levels, right_levels = _boxes_per_level(left), _boxes_per_level(right)
     grids = [(level, True) for level in right_levels if level >= min(left_levels, default=0)]
     grids += [(level, False) for level in left_levels if level > min(right_levels, default=0)]
     left = _place(left, left_box, grids, "if(_right_hosts, _level >= _home, _level = _home)")
@@ -84,7 +83,8 @@ def overlapping_boxes(
         f" AND _y = floor(greatest({left_box}.south, {right_box}.south) / _size)"
     )
     return (
-        left.join(right.hint("merge") if bulky else right, cell)
+        left.hint("broadcast" if sum(left_levels.values()) <= _MAX_BROADCAST_BOXES else "merge")
+        .join(right, cell)
         .where(f"{boxes_overlap(left_box, right_box)} AND {first_shared_cell}")
         .drop(*cell)
     )
@@ -93,7 +93,7 @@ def overlapping_boxes(
 def points_in_boxes(points: DataFrame, boxes: DataFrame, lon: str = "lon") -> DataFrame:
     """Each point (`lon`, `lat`) with each row of `boxes` whose `box` holds it, edges included."""
     boxes = _with_home(boxes, "box")
-    levels = _levels_in_use(boxes) or [0]
+    levels = list(_boxes_per_level(boxes)) or [0]
     hosts = _place(boxes, "box", [(level, True) for level in levels], "_level <=> _home")
     visitors = points.withColumn("_size", F.explode(F.lit([4.0**level for level in levels])))
     cell = ["_size", "_x", "_y"]

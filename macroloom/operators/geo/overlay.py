@@ -9,47 +9,63 @@ from macroloom.operators.geo import shapes
 from macroloom.operators.geo.grid import box_of, boxes_overlap, overlapping_boxes, points_in_boxes
 from macroloom.operators.geo.locations import located
 from macroloom.operators.scaling.joins import SaltedRows
+from macroloom.sources.scratch import Scratch
+
+# Up to this many (point, polygon) candidates, some 50 bytes each, are broadcast.
+_MAX_BROADCAST_CANDIDATES = 250_000
 
 
 def _band(lat: str) -> str:
-    return f"floor(({lat} - band_origin) / band_height)"
+    return f"least(greatest(floor(({lat} - band_origin) / band_height), 0), bands - 1)"
 
 
-def locate_points(points: DataFrame, regions: DataFrame) -> DataFrame:
-    """The regions that hold each distinct point, as (lon, lat, region_id, on_border).
+def _runs_to_the_east(points: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each distinct `point` with those runs of the polygons around it that an eastward ray may hit.
 
-    Polygons whose box holds the point are candidates. A ray from the point to the east then
-    crosses a ring an odd number of times if it starts inside. Polygons are cut into latitude
-    bands, so that a point meets only the runs at its own height.
+    Polygons are cut into latitude bands, so that a point meets only the runs at its own height.
     """
-    bands = f"ceil(sqrt(greatest(size(flatten(rings)), 1) / {shapes.EDGES_PER_RUN * 4}))"
     polygons = (
         shapes.polygons(regions)
         .withColumn("box", box_of(F.get("rings", 0)))
+        .selectExpr("*", "ceil(sqrt(greatest(size(flatten(rings)), 1) / 64)) AS bands")
         .selectExpr(
             "*",
             "box.south AS band_origin",
-            f"1.001 * greatest(box.north - box.south, 1e-9) / {bands} AS band_height",
-            f"{bands} - 1 AS last_band",
+            "greatest(box.north - box.south, 1e-9) / bands AS band_height",
         )
     )
-    candidates = points_in_boxes(
-        points.select("lon", "lat").distinct(), polygons.drop("rings")
-    ).selectExpr("struct(lon, lat) AS point", "region_id", "polygon_no", f"{_band('lat')} AS band")
-    low, high = (
-        f"least(greatest({_band(lat)}, 0), last_band)" for lat in ("box.south", "box.north")
+    polygon = ["region_id", "polygon_no"]
+    candidates, size = Scratch(points.sparkSession, "candidates").measured_table(
+        points_in_boxes(points.select("lon", "lat").distinct(), polygons.drop("rings")).selectExpr(
+            "struct(lon, lat) AS point", *polygon, f"{_band('lat')} AS band"
+        ),
+        rows=F.count("*"),
     )
+    strategy = "merge"
+    if size["rows"] <= _MAX_BROADCAST_CANDIDATES:
+        strategy = "broadcast"
+        polygons = polygons.join(F.broadcast(candidates), polygon, "left_semi")
     banded_runs = shapes.runs(shapes.rings(polygons)).selectExpr(
-        "*", f"explode(sequence({low}, {high})) AS band"
+        "*", f"explode(sequence({_band('box.south')}, {_band('box.north')})) AS band"
     )
-    at_height = candidates.join(banded_runs.hint("merge"), ["region_id", "polygon_no", "band"]).where(
-        "point.lat BETWEEN box.south AND box.north AND point.lon <= box.east"
+    return (
+        candidates.hint(strategy)
+        .join(banded_runs, [*polygon, "band"])
+        .where("point.lat BETWEEN box.south AND box.north AND point.lon <= box.east")
     )
+
+
+def locate_points(points: DataFrame, regions: DataFrame) -> DataFrame:
+    """The regions that hold each distinct point, as (lon, lat, region_id, on_border).
+
+    A ray from a point to the east crosses a ring an odd number of times if it starts inside.
+    """
+    within_edge = "point.lon BETWEEN least(a.lon, b.lon) AND greatest(a.lon, b.lon)"
     # Edges are taken upwards, so that neighbours judge a shared edge alike even when rounding.
     contacts = (
-        shapes.edges(at_height)
+        shapes.edges(_runs_to_the_east(points, regions))
+        .where("point.lat BETWEEN least(a.lat, b.lat) AND greatest(a.lat, b.lat)")
         .selectExpr("*", "if(a.lat <= b.lat, a, b) AS low", "if(a.lat <= b.lat, b, a) AS high")
-        .where("point.lat BETWEEN low.lat AND high.lat")
         .selectExpr("*", f"{shapes.side('low', 'high', 'point')} AS side")
         .selectExpr(
             "point.*",
@@ -57,7 +73,7 @@ def locate_points(points: DataFrame, regions: DataFrame) -> DataFrame:
             "polygon_no",
             "ring_no",
             "side > 0 AND point.lat < high.lat AS crosses",
-            "side = 0 AND point.lon BETWEEN least(a.lon, b.lon) AND greatest(a.lon, b.lon) AS touches",
+            f"side = 0 AND {within_edge} AS touches",
         )
         .where("crosses OR touches")
     )
@@ -101,7 +117,7 @@ def _contacts(lines: DataFrame, regions: DataFrame, test_edges_if: str = "true")
     """
     line_runs = shapes.runs(lines).selectExpr("line_id", "points AS line", "box AS line_box")
     borders = shapes.runs(shapes.rings(shapes.polygons(regions))).select("region_id", "points", "box")
-    near = overlapping_boxes(line_runs, "line_box", borders, "box", bulky=True).where(test_edges_if)
+    near = overlapping_boxes(line_runs, "line_box", borders, "box").where(test_edges_if)
     line_edges = (
         shapes.edges(near, "line", ends="p, q")
         .selectExpr("*", f"{shapes.edge_box('p', 'q')} AS pq")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.operators.geo.grid import box_of
+from macroloom.sources.parquet import spread
 
 EDGES_PER_RUN = 16
 
@@ -35,7 +36,9 @@ def runs(lines: DataFrame) -> DataFrame:
         f"transform(sequence(1, greatest(size(points) - 1, 1), {EDGES_PER_RUN}),"
         f" start -> slice(points, start, {EDGES_PER_RUN + 1}))"
     )
-    return lines.withColumn("points", F.explode(pieces)).withColumn("box", box_of(F.col("points")))
+    cut = spread(lines).withColumn("points", F.explode(pieces))
+    # As the output of a generator, the box is computed once however often filters refer to it.
+    return cut.withColumn("box", F.explode_outer(F.array(box_of(F.col("points")))))
 
 
 def edges(lines: DataFrame, points: str = "points", ends: str = "a, b") -> DataFrame:

@@ -4,7 +4,7 @@ Spreading the scores of series without incoming links evenly only scales the res
 enough to solve x = 1 + A x, where A passes on the damped shares, and to divide by the sum at the
 end. The residual 1 + A x - x is sent along the links for some steps, and then the combination of
 those steps that leaves the smallest residual is applied (restarted GMRES; Saad and Schultz, 1986).
-This needs about half as many shuffles as plain power iteration.
+On link graphs with few cycles this saves almost half the shuffles of plain power iteration.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import is_finite
 from macroloom.operators.graph.model import between_registered
-from macroloom.operators.graph.routes import prepare_routes
+from macroloom.operators.graph.routes import Routes
 from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.sources.scratch import Scratch, materialize
 
@@ -31,8 +31,7 @@ def pagerank(
 ) -> DataFrame:
     """Every series' `centrality`, summing to 1, and the number of series it drives.
 
-    No score is off by more than twice `tolerance` of its own size: the error of x is at most the
-    largest residual times x.
+    The iteration ends when one more step would move no score by `tolerance` of its own size.
     """
     usable = links.where("link_type IN ('INFLUENCES', 'LEADS') AND strength > 0").where(
         is_finite("strength")
@@ -47,12 +46,12 @@ def pagerank(
         totals = pairs.groupBy("node").agg(F.sum("strength").alias("total"))
         shares = SaltedRows(pairs, ["node"], spread_by=["target"]).join(totals)
         weight = F.col("strength") / F.col("total") * damping
-        routes = prepare_routes(scratch, shares.withColumn("weight", weight), nodes)
+        routes = Routes(scratch, shares.withColumn("weight", weight), nodes)
 
         state = nodes.selectExpr("node", "0D AS x", "1D AS r0")
         for cycle in count():
             state = _cycle(scratch, routes, state, accelerate=cycle < _ACCELERATED_CYCLES)
-            residual, total = state.selectExpr("max(abs(r0))", "sum(x + r0)").first()
+            residual, total = state.selectExpr("max(abs(r0) / greatest(x, 1))", "sum(x + r0)").first()
             if residual is None or residual <= tolerance:
                 break
 
@@ -65,14 +64,13 @@ def pagerank(
         return materialize(scores, "scores")
 
 
-def _cycle(scratch: Scratch, routes: SaltedRows, state: DataFrame, accelerate: bool) -> DataFrame:
+def _cycle(scratch: Scratch, routes: Routes, state: DataFrame, accelerate: bool) -> DataFrame:
     """Improve the estimate `x` and shrink its residual `r0`. Column rk holds A^k times r0."""
     steps = range(_STEPS_PER_CYCLE)
     for step in steps:
         carried = [f"sum(if(stays, {name}, 0)) AS {name}" for name in state.columns[1:]]
         sent = f"coalesce(sum(weight * r{step}), 0) AS r{step + 1}"
-        arrivals = routes.join(state).groupBy(F.col("target").alias("node"))
-        state = arrivals.agg(*map(F.expr, [*carried, sent]))
+        state = routes.step(state, [*carried, sent])
     state = scratch.table(state)
 
     # Adding rk to x takes rk - r(k+1) off the residual. Plain iteration adds each of them once.
@@ -90,8 +88,12 @@ def _cycle(scratch: Scratch, routes: SaltedRows, state: DataFrame, accelerate: b
 
 
 def _least_squares(rows: DataFrame, columns: list[str], target: str) -> np.ndarray:
-    """The weights of the blend of `columns` that comes closest to `target`."""
-    names = [*columns, target]
+    """The weights of the blend of `columns` that comes closest to `target`.
+
+    Each row counts relative to its score, or a hub alone would decide.
+    """
+    names = [f"c{index}" for index in range(len(columns) + 1)]
+    rows = rows.selectExpr(*(f"{c} / greatest(x + r1, 1)" for c in [*columns, target])).toDF(*names)
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(names, 2))
     gram = np.zeros((len(names), len(names)))
     gram[np.triu_indices(len(names))] = rows.selectExpr(f"array({products})").first()[0]

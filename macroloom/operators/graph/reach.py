@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.operators.graph.model import between_registered
-from macroloom.operators.graph.routes import prepare_routes
+from macroloom.operators.graph.routes import Routes
 from macroloom.sources.scratch import Scratch, materialize
 
 _STEPS_PER_TABLE = 6
@@ -28,22 +28,20 @@ def transmission(
         .groupBy(F.col("src_series_id").alias("node"), F.col("dst_series_id").alias("target"))
         .agg(F.max("strength").alias("weight"))
     )
-    fewest_hops = "min(if(stays, hops, hops + 1))"
     strongest = "max(if(stays, path_strength, path_strength * weight))"
     best = [
-        F.expr(f"{fewest_hops} AS hops"),
-        F.expr(f"{strongest} AS path_strength"),
-        F.expr(f"NOT ({strongest} <=> max(if(stays, path_strength, NULL))) AS improved"),
+        "min(if(stays, hops, hops + 1)) AS hops",
+        f"{strongest} AS path_strength",
+        f"NOT ({strongest} <=> max(if(stays, path_strength, NULL))) AS improved",
     ]
     state = origins.selectExpr(
         "series_id AS node", "0 AS hops", "1D AS path_strength", "true AS improved"
     )
     with Scratch(links.sparkSession, "transmission") as scratch:
-        routes = prepare_routes(scratch, edges, series.selectExpr("series_id AS node"))
+        routes = Routes(scratch, edges, series.selectExpr("series_id AS node"))
         progress = {"improved": 1}
         while progress["improved"]:
             for _ in range(_STEPS_PER_TABLE):
-                offers = routes.join(state).where("stays OR improved")
-                state = offers.groupBy(F.col("target").alias("node")).agg(*best)
+                state = routes.step(state, best, sends="improved")
             state, progress = scratch.measured_table(state, improved=F.count_if("improved"))
         return materialize(state.selectExpr("node AS series_id", "hops", "path_strength"), "reach")

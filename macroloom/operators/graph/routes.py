@@ -2,19 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.sources.scratch import Scratch
 
+_FEWEST_ROUTES_PER_TASK, _MOST_ROUTES_PER_TASK = 20_000, 2_000_000
+
+
+class Routes:
+    """(node, target, weight) edges, stored for repeated joins on `node`, with hubs salted.
+
+    Every node also has a route to itself, marked `stays` and without a weight. A node's own state
+    then arrives together with its messages, so one step is one join and one shuffle.
+    """
+
+    def __init__(self, scratch: Scratch, edges: DataFrame, nodes: DataFrame) -> None:
+        routes = edges.selectExpr("node", "target", "weight", "false AS stays").union(
+            nodes.selectExpr("node", "node", "NULL", "true")
+        )
+        stored, size = scratch.measured_table(routes, rows=F.count("*"))
+        session = _stepping_session(stored.sparkSession, size["rows"])
+        self._routes = SaltedRows(scratch.reopen(stored, session), ["node"], spread_by=["target"])
+
+    def step(self, state: DataFrame, aggregates: Sequence[str], sends: str = "true") -> DataFrame:
+        """The next state: SQL `aggregates` over what reaches each node from those that send."""
+        arrivals = self._routes.join(state.hint("shuffle_hash")).where(f"stays OR {sends}")
+        return arrivals.groupBy(F.expr("target AS node")).agg(*map(F.expr, aggregates))
+
 
-def prepare_routes(scratch: Scratch, edges: DataFrame, nodes: DataFrame) -> SaltedRows:
-    """Store (node, target, weight) edges for repeated joins on `node`, with hubs salted.
+def _stepping_session(spark: SparkSession, route_count: int) -> SparkSession:
+    """A session that runs a chain of steps as one job, with partitions sized for the routes.
 
-    Every node also gets a route to itself, marked `stays` and without a weight. A node's own state
-    then arrives together with its messages, so one step is one join and one aggregation.
+    Adaptive execution would plan the chain anew after each step, and has nothing to learn here.
     """
-    routes = edges.selectExpr("node", "target", "weight", "false AS stays").union(
-        nodes.selectExpr("node", "node", "NULL", "true")
-    )
-    return SaltedRows(scratch.table(routes), ["node"], spread_by=["target"])
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, route_count / _FEWEST_ROUTES_PER_TASK)
+    tasks = math.ceil(max(1, to_fill_cores, route_count / _MOST_ROUTES_PER_TASK))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    # Steps that differ only in their place in the chain then share their generated code.
+    session.conf.set("spark.sql.codegen.useIdInClassName", False)
+    return session

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.arrays import to_matrix
+from macroloom.functions.arrays import nest, to_matrix
 from macroloom.operators.search.kernels import COSINE, unit_rows
 
 _GRID = 2.0**25
@@ -23,13 +23,13 @@ _MAX_PASSES = 20
 _MIN_GAIN = 0.003
 
 
-def learn_centres(vectors: DataFrame, lists: int, row_count: int | None = None) -> np.ndarray:
+def learn_centres(vectors: DataFrame, lists: int) -> np.ndarray:
     """At most `lists` unit centres.
 
     They are seeded from a few vectors per list, and then moved by passes over all vectors until a
-    pass no longer pays.
+    pass no longer pays. The vectors are read once per pass, so they should be checkpointed.
     """
-    row_count = vectors.count() if row_count is None else row_count
+    row_count = vectors.count()
     if row_count == 0:
         return np.empty((0, 0))
     wanted = lists * _SEED_ROWS_PER_LIST
@@ -47,24 +47,29 @@ def learn_centres(vectors: DataFrame, lists: int, row_count: int | None = None)
     return centres
 
 
-def with_nearest_lists(vectors: DataFrame, centres: np.ndarray, count: int = 1) -> DataFrame:
-    """Each vector once for each of its `count` nearest lists, with list_id and centre_similarity."""
+def with_nearest_lists(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    """Add `lists`: the (list_id, centre_similarity) of each vector's `count` nearest centres."""
+    count = min(count, len(centres))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and len(centres):
-                units = unit_rows(to_matrix(batch["vector"]))
-                closeness = _on_grid(units) @ _on_grid(centres).T
-                for _ in range(min(count, len(centres))):
-                    lists = closeness.argmax(axis=1).astype(np.int32)
-                    closeness[np.arange(len(units)), lists] = -np.inf
-                    similarity = COSINE.score(units, centres[lists])
-                    yield pa.record_batch([*batch.columns, lists, similarity], names)
-
-    names = ["id", "vector", "list_id", "centre_similarity"]
-    return vectors.select("id", "vector").mapInArrow(
-        place, "id bigint, vector array<float>, list_id int, centre_similarity double"
-    )
+    @F.arrow_udf("array<struct<list_id:int,centre_similarity:double>>")
+    def nearest_lists(column: pa.Array) -> pa.Array:
+        units = unit_rows(to_matrix(column))
+        closeness = _on_grid(units) @ _on_grid(centres).reshape(-1, units.shape[1]).T
+        lists, cosines = np.empty((len(units), count), np.int32), np.empty((len(units), count))
+        for place in range(count):
+            lists[:, place] = nearest = closeness.argmax(axis=1)
+            cosines[:, place] = COSINE.score(units, centres[nearest])
+            closeness[np.arange(len(units)), nearest] = -np.inf
+        names = ["list_id", "centre_similarity"]
+        pairs = pa.StructArray.from_arrays([lists.ravel(), cosines.ravel()], names)
+        return nest(pairs, np.full(len(units), count))
+
+    return vectors.select("id", "vector", nearest_lists("vector").alias("lists"))
+
+
+def assign_lists(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the `list_id` and `centre_similarity` of each vector's nearest centre."""
+    return with_nearest_lists(vectors, centres, 1).select("id", "vector", F.inline_outer("lists"))
 
 
 def _on_grid(units: np.ndarray) -> np.ndarray:

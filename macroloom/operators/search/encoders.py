@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.arrays import nest
 from macroloom.functions.columns import ColumnOrName
 from macroloom.schemas import EMBEDDING_DIMENSIONS
+from macroloom.sources.parquet import spread
 
 Encode = Callable[[Sequence[str]], np.ndarray]
 
@@ -100,7 +101,7 @@ def fill_embeddings(series: DataFrame, encoder: Encoder) -> DataFrame:
     has_vector = F.isnotnull("description_embedding")
     fresh = encoded(F.when(~has_vector, F.col("series_description")), encoder)
     action = F.when(has_vector, "kept").when(F.isnotnull("series_description"), "encoded")
-    return series.withColumns(
+    return spread(series).withColumns(
         {
             "description_embedding": F.coalesce("description_embedding", fresh),
             "action": action.otherwise("skipped"),

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from macroloom.functions.arrays import to_matrix
 from macroloom.operators.scaling.tiles import BLOCK_ROWS, compare_all, compare_within_groups
 from macroloom.operators.search import kernels
-from macroloom.operators.search.clustering import learn_centres, with_nearest_lists
+from macroloom.operators.search.clustering import assign_lists, learn_centres, with_nearest_lists
 from macroloom.operators.search.kernels import COSINE, unit_rows
 from macroloom.operators.search.vectors import MATCH_COLUMNS, best_matches
-from macroloom.sources.scratch import materialize
+from macroloom.sources.parquet import spread
+from macroloom.sources.scratch import checkpointed
 
 DEFAULT_LISTS = 100
 # Centres are sent to every task, so their number is capped.
@@ -38,17 +39,25 @@ class VectorIndex(NamedTuple):
 
 def build_index(vectors: DataFrame, lists: int = DEFAULT_LISTS) -> VectorIndex:
     """Group vectors into at most `lists` lists."""
+    vectors = checkpointed(spread(vectors))
     centres = learn_centres(vectors, lists)
-    return VectorIndex(centres, with_nearest_lists(vectors, centres))
+    return VectorIndex(centres, assign_lists(vectors, centres))
 
 
 def search_index(
     index: VectorIndex, probes: DataFrame, count: int = 10, lists_per_probe: int = 20
 ) -> DataFrame:
     """The (probe_id, rank, id, score) by true cosine, among each probe's nearest lists only."""
-    visits = materialize(with_nearest_lists(probes, index.centres, lists_per_probe), "visits")
+    visits = _visits(checkpointed(with_nearest_lists(probes, index.centres, lists_per_probe)))
     visited = [list_id for (list_id,) in visits.select("list_id").distinct().collect()]
-    members = index.members.where(F.col("list_id").isin(visited))
+    return _best_in_lists(visits, index.members.where(F.col("list_id").isin(visited)), count)
+
+
+def _visits(placed: DataFrame) -> DataFrame:
+    return placed.select("id", "vector", F.explode("lists.list_id").alias("list_id"))
+
+
+def _best_in_lists(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
     kernel = kernels.nearest(COSINE, count)
     found = compare_within_groups(visits, members, "list_id", kernel, MATCH_COLUMNS)
     return best_matches(found, COSINE, count)
@@ -60,12 +69,16 @@ def similar_vectors(vectors: DataFrame, count: int = 10, lists_per_probe: int =
     With about the square root of n lists, the work grows as n to the power of 1.5. Of many equal
     vectors only those with the lowest ids can be anyone's neighbour, so only they are indexed.
     """
-    row_count = vectors.count()
-    centres = learn_centres(vectors, min(math.isqrt(row_count), MAX_LISTS), row_count)
+    vectors = checkpointed(spread(vectors))
+    centres = learn_centres(vectors, min(math.isqrt(vectors.count()), MAX_LISTS))
+    placed = checkpointed(with_nearest_lists(vectors, centres, lists_per_probe))
     copy_number = F.row_number().over(Window.partitionBy(F.hash("vector"), "vector").orderBy("id"))
-    eligible = vectors.withColumn("copy", copy_number).where(F.col("copy") <= count + 1)
-    index = VectorIndex(centres, materialize(with_nearest_lists(eligible, centres), "lists"))
-    with_self = search_index(index, vectors, count + 1, lists_per_probe)
+    members = checkpointed(
+        placed.withColumn("copy", copy_number)
+        .where(F.col("copy") <= count + 1)
+        .selectExpr("id", "vector", "lists[0].list_id AS list_id")
+    )
+    with_self = _best_in_lists(_visits(placed), members, count + 1)
     return best_matches(with_self.where("probe_id != id"), COSINE, count)
 
 
@@ -79,16 +92,16 @@ def pairs_above(
     cone meet all left vectors, tile by tile.
     """
     kernel = kernels.cosine_above(threshold)
-    row_count = right.count()
-    lists = min(row_count // block_rows, MAX_LISTS)
+    left, right = checkpointed(spread(left)), checkpointed(spread(right))
+    lists = min(right.count() // block_rows, MAX_LISTS)
     if lists < _MIN_PRUNING_LISTS:
         return compare_all(left, right, kernel, MATCH_COLUMNS, block_rows)
 
     reach = math.acos(threshold)
-    centres = learn_centres(right, lists, row_count)
+    centres = learn_centres(right, lists)
     in_cone = F.acos("centre_similarity") <= _UNRELATED_ANGLE - reach
     cone = F.when(in_cone, F.col("list_id")).otherwise(_STRAYS)
-    members = materialize(with_nearest_lists(right, centres).withColumn("list_id", cone), "cones")
+    members = checkpointed(assign_lists(right, centres).withColumn("list_id", cone))
     widths = members.groupBy("list_id").agg(F.acos(F.min("centre_similarity"))).collect()
     least_cosines = {
         list_id: -math.inf if list_id == _STRAYS else math.cos(width + reach) - 1e-6

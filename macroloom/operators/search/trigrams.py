@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.text import trigrams
+from macroloom.session import shuffle_partitions
 
 
-def _postings(texts: DataFrame, size: str) -> DataFrame:
-    """Replace `text` by one row per `trigram`, each with the size of the whole set."""
+def _postings(texts: DataFrame, size: str, max_size: float = math.inf) -> DataFrame:
+    """Replace `text` by one row per `trigram`, each with the `size` of the whole set."""
     return (
         texts.withColumn("trigrams", trigrams("text"))
         .withColumn(size, F.size("trigrams"))
-        # An inner explode would add a filter that computes the trigrams a second time.
-        .withColumn("trigram", F.explode_outer("trigrams"))
+        # A filter, or the one that an inner explode implies, would compute the trigrams again.
+        .withColumn("trigram", F.explode_outer(F.when(F.col(size) <= max_size, F.col("trigrams"))))
         .drop("text", "trigrams")
     )
 
@@ -24,17 +27,21 @@ def search(
 ) -> DataFrame:
     """For each `query_text`, the series whose name or description is most like it.
 
-    Shared trigrams are counted by an equi-join. Texts whose sizes alone rule out the threshold
-    are dropped in the join, before anything is counted.
+    Shared trigrams are counted by an equi-join. The similarity is at most the ratio of the two set
+    sizes, so pairs that this rules out are dropped before anything is counted.
     """
+    if threshold <= 0:
+        raise ValueError("the threshold must be positive")
     queries = _postings(requests.selectExpr("request_id", "query_text AS text"), "query_size")
-    texts = series.selectExpr(
+    (longest_query,) = queries.select(F.max("query_size")).first()
+    # Where Spark broadcasts the queries, this one shuffle also serves both aggregations.
+    texts = series.repartition(shuffle_partitions(series.sparkSession), "series_id").selectExpr(
         "series_id", "posexplode(array(series_name, series_description)) AS (field, text)"
     )
     best_possible = F.expr("least(query_size, text_size) / greatest(query_size, text_size)")
     best_first = Window.partitionBy("request_id").orderBy(F.desc("similarity"), "series_id")
     return (
-        _postings(texts, "text_size")
+        _postings(texts, "text_size", max_size=(longest_query or 0) / threshold + 1)
         .join(queries, "trigram")
         .where(best_possible >= threshold)
         .groupBy("request_id", "series_id", "field", "query_size", "text_size")

@@ -10,6 +10,7 @@ from macroloom.operators.search import kernels
 from macroloom.operators.search.encoders import Encoder, encoded
 from macroloom.operators.search.kernels import COSINE, EUCLIDEAN, Metric
 from macroloom.schemas import EMBEDDING_DIMENSIONS
+from macroloom.sources.parquet import spread
 
 MATCH_COLUMNS = "probe_id bigint, id bigint, score double"
 
@@ -77,6 +78,7 @@ def text_search(
     """
     if reencode:
         text = F.concat_ws(". ", "series_name", "series_description")
+        series = spread(series.drop("description_embedding"))
         series = series.withColumn("description_embedding", encoded(text, encoder))
     queries = requests.withColumn("query_embedding", encoded("query_text", encoder))
     return semantic_search(queries, series, count)

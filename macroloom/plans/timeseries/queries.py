@@ -24,14 +24,16 @@ HEADLINE_SERIES = {
 }
 
 _SQL_DASHBOARD = """
-    SELECT source_name, source_series_id, latest_date,
-           growth.current_value AS latest_value, freshness_status, growth.yoy_change_pct,
-           calculate_moving_average(series.series_id, latest_date, 30) AS ma_30_day
-    FROM data_quality_dashboard
-    JOIN (SELECT series_id, source_name, source_series_id
-          FROM series_metadata JOIN data_sources USING (source_id)) AS series
-         USING (source_name, source_series_id)
-    JOIN LATERAL calculate_yoy_growth(series.series_id, latest_date) AS growth
+    WITH latest AS (
+        SELECT series_id, source_name, source_series_id, latest_date, freshness_status,
+               calculate_moving_average(series_id, latest_date, 30) AS ma_30_day
+        FROM series_metadata
+        JOIN data_sources USING (source_id)
+        JOIN data_quality_dashboard USING (source_name, source_series_id)
+    )
+    SELECT source_name, source_series_id, latest_date, growth.current_value AS latest_value,
+           freshness_status, growth.yoy_change_pct, ma_30_day
+    FROM latest JOIN LATERAL calculate_yoy_growth(latest.series_id, latest_date) AS growth
 """
 
 

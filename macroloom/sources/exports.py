@@ -11,18 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.schemas import VALUE
-from macroloom.session import batched_listing
+from macroloom.session import batched_listing, shuffle_partitions
 
 SERIES_CSV = "series_csv"
 
 
 def export_series_csv(observations: DataFrame, folder: str) -> None:
     """Write each series to one date-ordered file, in `series_csv/series_id=<id>/`."""
-    tasks = observations.sparkSession.conf.get("spark.sql.shuffle.partitions")
     (
         observations.select("series_id", "observation_date", "value")
-        # A fixed number of tasks: the cost lies in the number of files and not in their bytes.
-        .repartition(int(tasks), "series_id")
+        .repartition(shuffle_partitions(observations.sparkSession), "series_id")
         .sortWithinPartitions("series_id", "observation_date")
         .write.partitionBy("series_id")
         .options(partitionOverwriteMode="static", maxRecordsPerFile=0)

@@ -8,8 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.functions.columns import look_up
 from macroloom.functions.dates import parse_date
 from macroloom.functions.numbers import parse_value
+from macroloom.sources.parquet import spread
 from macroloom.sources.providers import METADATA, OBSERVATIONS, PROVIDERS, Provider
 
 
@@ -35,7 +37,6 @@ def _typed_entry(entry: Column, index: Column) -> Column:
         parse_date(entry["date_text"]).alias("observation_date"),
         parse_value(entry["value_text"]).alias("value"),
         entry["is_gap"].alias("is_gap"),
-        entry["raw"].alias("raw"),
     )
 
 
@@ -48,7 +49,8 @@ _SORTED_ENTRIES = {
         e -> struct(
             e.position,
             if(e.observation_date IS NULL, 'bad_date', 'bad_value') AS reason,
-            to_json(e.raw) AS raw_text))""",
+            to_json(variant_get(document, concat(entries_path, '[', e.position - 1, ']')))
+                AS raw_text))""",
 }
 
 
@@ -94,10 +96,11 @@ def parse_responses(
         "good": good,
         "description": F.when(good & (endpoint == METADATA), by_provider(lambda p: p.describe)),
         "entries": F.when(good & (endpoint == OBSERVATIONS), entries),
+        "entries_path": look_up("source_name", {p.name: p.entries_path for p in providers}),
         "bad_body": F.when(answered & ~good, F.col("body")),
     }
     return (
-        responses.dropDuplicates(["response_id"])
+        spread(responses.dropDuplicates(["response_id"]))
         .withColumn("answered", F.col("http_status").eqNullSafe(200))
         .withColumn("document", F.when(answered, _json_object(F.col("body"))))
         .withColumns(content)
@@ -105,7 +108,7 @@ def parse_responses(
         .withColumns(
             {f"{name}_count": F.coalesce(F.array_size(name), F.lit(0)) for name in _SORTED_ENTRIES}
         )
-        .drop("body", "answered", "document", "entries")
+        .drop("body", "answered", "document", "entries", "entries_path")
     )
 
 
@@ -117,12 +120,12 @@ def from_providers(rows: DataFrame, providers: Sequence[Provider]) -> DataFrame:
 def descriptions(parsed: DataFrame) -> DataFrame:
     """One row per good metadata response, with the series' fields as columns."""
     described = F.when(F.isnotnull("description"), F.array("description"))
-    return _spread(parsed.where(F.col("endpoint") == METADATA), described)
+    return _one_row_each(parsed.where(F.col("endpoint") == METADATA), described)
 
 
 def accepted_entries(parsed: DataFrame) -> DataFrame:
     """One row per readable entry, with its position, date and value."""
-    return _spread(parsed.where(F.col("endpoint") == OBSERVATIONS), F.col("accepted"))
+    return _one_row_each(parsed.where(F.col("endpoint") == OBSERVATIONS), F.col("accepted"))
 
 
 def rejected_entries(parsed: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
@@ -131,10 +134,10 @@ def rejected_entries(parsed: DataFrame, providers: Sequence[Provider] = PROVIDER
     answered = from_providers(parsed, providers).where(
         (F.col("endpoint") == OBSERVATIONS) & (F.col("http_status") == 200)
     )
-    return _spread(answered, F.when(F.col("good"), F.col("rejected")).otherwise(whole_body))
+    return _one_row_each(answered, F.when(F.col("good"), F.col("rejected")).otherwise(whole_body))
 
 
-def _spread(parsed: DataFrame, items: Column) -> DataFrame:
+def _one_row_each(parsed: DataFrame, items: Column) -> DataFrame:
     """One row per item. An inner explode would add a filter that parses each body again."""
     origin = ["response_id", "source_name", "source_series_id", "fetched_at"]
     return (

@@ -33,6 +33,8 @@ class Provider(ABC):
     strict: bool
     # The type that a response body is read as. A field of another shape becomes null.
     body_type: str
+    # The JSON path of a body's list of entries.
+    entries_path: str = "$.observations"
 
     @abstractmethod
     def locate(self, request: Request, api_key: str | None) -> tuple[str, dict[str, object]]:
@@ -50,6 +52,6 @@ class Provider(ABC):
     def entries(self, body: Column, code: Column) -> Column:
         """The entries of an observations body, in order.
 
-        An array of structs of date_text, value_text, is_gap (the provider says that there is no
-        value) and raw (the entry as a variant).
+        An array of structs of date_text, value_text and is_gap, which means that the provider
+        says there is no value.
         """

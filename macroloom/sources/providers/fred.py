@@ -23,7 +23,7 @@ class Fred(Provider):
         seriess: array<struct<
             title: string, notes: string, frequency_short: string, units: string,
             seasonal_adjustment_short: string>>,
-        observations: array<variant>>"""
+        observations: array<struct<date: string, value: string>>>"""
 
     def locate(self, request: Request, api_key: str | None) -> tuple[str, dict[str, object]]:
         query = {"series_id": request.code, "api_key": api_key, "file_type": "json"}
@@ -45,12 +45,10 @@ class Fred(Provider):
 
     def entries(self, body: Column, code: Column) -> Column:
         def read(entry: Column) -> Column:
-            value = F.try_variant_get(entry, "$.value", "string")
             return F.struct(
-                F.try_variant_get(entry, "$.date", "string").alias("date_text"),
-                value.alias("value_text"),
-                value.eqNullSafe(MISSING_VALUE).alias("is_gap"),
-                entry.alias("raw"),
+                entry["date"].alias("date_text"),
+                entry["value"].alias("value_text"),
+                entry["value"].eqNullSafe(MISSING_VALUE).alias("is_gap"),
             )
 
         return F.transform(body["observations"], read)

@@ -25,7 +25,7 @@ class Valet(Provider):
     strict = False
     body_type = """struct<
         seriesDetail: map<string, struct<label: string, description: string, frequency: string>>,
-        observations: array<variant>>"""
+        observations: array<map<string, variant>>>"""
 
     def locate(self, request: Request, api_key: str | None) -> tuple[str, dict[str, object]]:
         path = f"observations/{quote(request.code, safe='')}/json"
@@ -51,16 +51,13 @@ class Valet(Provider):
         to `v`. An object without `v` yields its own JSON text, which is no number.
         """
 
-        def holder(entry: Column) -> Column:
-            return F.coalesce(F.try_element_at(entry.try_cast("map<string,variant>"), code), entry)
-
-        def read(entry: Column, held: Column) -> Column:
-            value = F.coalesce(F.try_variant_get(held, "$.v", "string"), held.try_cast("string"))
+        def read(entry: Column) -> Column:
+            own = F.try_element_at(entry, code)
+            bare = F.coalesce(own, entry["v"]).try_cast("string")
             return F.struct(
-                F.try_variant_get(entry, "$.d", "string").alias("date_text"),
-                value.alias("value_text"),
+                entry["d"].try_cast("string").alias("date_text"),
+                F.coalesce(F.try_variant_get(own, "$.v", "string"), bare).alias("value_text"),
                 F.lit(False).alias("is_gap"),
-                entry.alias("raw"),
             )
 
-        return F.zip_with(body["observations"], F.transform(body["observations"], holder), read)
+        return F.transform(body["observations"], read)

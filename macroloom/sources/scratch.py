@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from macroloom.errors import ConfigurationError
+from macroloom.sources import parquet
 from macroloom.sources.files import OwnFolder
 
 
@@ -54,10 +55,14 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back."""
         path = f"{self._folder.path}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        parquet.writer(rows).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def measured_table(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    def reopen(self, table: DataFrame, session: SparkSession) -> DataFrame:
+        """One of these tables, read by another session."""
+        return session.read.schema(table.schema).parquet(*table.inputFiles())
+
+    def measured_table(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
         """Write `rows` and read them back, computing aggregates over them in the same pass."""
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
@@ -67,3 +72,12 @@ class Scratch:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to a table that lasts until the application ends, and read it back."""
     return Scratch(rows.sparkSession, label).table(rows)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows` in the shared folder. For long arrays this is much faster than a table."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.arrays import nest
 from macroloom.schemas import MULTIPOLYGON
+from macroloom.sources.parquet import spread
 from macroloom.sources.scratch import Scratch
 from macroloom.sources.shapefiles import records
 from macroloom.sources.shapefiles.polygons import Shape, read_shape
@@ -75,7 +76,7 @@ def decode_layer(files: DataFrame, layer: Layer, scratch: Scratch) -> DecodedLay
     """Decode the files of a layer into attributes and multipolygons in degrees."""
     contents = files.where(F.col("layer") == layer.name).select("file_path", "content")
     pieces = scratch.table(
-        contents.mapInArrow(_cut_files, _PIECE_COLUMNS).withColumns(
+        spread(contents).mapInArrow(_cut_files, _PIECE_COLUMNS).withColumns(
             {
                 "stem": F.regexp_replace("file_path", r"\.[^./]*\z", ""),
                 "ending": F.lower(F.substring_index("file_path", ".", -1)),

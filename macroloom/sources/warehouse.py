@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from macroloom.errors import UnfinishedWriteError
 from macroloom.schemas import Table
 from macroloom.session import batched_listing
-from macroloom.sources import files
+from macroloom.sources import files, parquet
 from macroloom.sources.tables import Snapshot, Tables
 
 
@@ -67,9 +67,14 @@ class Warehouse(Tables):
         if self.holds(table):
             self._stage_and_publish(table, rows, partitions=None)
         else:
+            self._claim(table)
             self._writer(table, rows).mode("overwrite").parquet(self.path(table))
         return self.read(table)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have left in many small files."""
+        self.replace(table, self.read(table).hint("rebalance"))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a result as the table `name`, replacing an earlier one, and read it back."""
         return self.replace(Table.like(name, rows), rows)
@@ -126,9 +131,9 @@ class Warehouse(Tables):
         if table.partitioning:
             column = table.partitioning.column
             arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *table.key)
-            writer = arranged.write.partitionBy(column)
+            writer = parquet.writer(arranged).partitionBy(column)
         else:
-            writer = rows.write
+            writer = parquet.writer(rows)
         return writer.option("partitionOverwriteMode", overwrite).option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
         )
@@ -140,6 +145,14 @@ class Warehouse(Tables):
     def _note_path(self, table: Table) -> str:
         return f"{self.root}/_staged/{table.name}.json"
 
+    def _claim(self, table: Table) -> None:
+        """A first write may replace what an earlier attempt left, but nobody else's files."""
+        self._require_writable()
+        if not files.exists(self.spark, self._note_path(table)):
+            if files.exists(self.spark, self.path(table)):
+                raise FileExistsError(f"{self.path(table)} is not a table of this warehouse")
+            files.write_text(self.spark, self._note_path(table), "")
+
     def _stage_and_publish(
         self, table: Table, rows: DataFrame, partitions: list[int] | None
     ) -> None:
@@ -147,7 +160,8 @@ class Warehouse(Tables):
         name = f"{table.name}-{uuid.uuid4().hex}"
         staging = files.OwnFolder(self.spark, f"{self.root}/_staged/{name}")
         try:
-            _with_partition(table, table.conform(rows)).write.parquet(f"{staging.path}/rows")
+            staged = _with_partition(table, table.conform(rows))
+            parquet.writer(staged).parquet(f"{staging.path}/rows")
         except Exception:
             staging.remove()
             raise

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from macroloom.errors import ConfigurationError, UnfinishedWriteError
+from macroloom.errors import ConfigurationError, ConstraintError, UnfinishedWriteError
 from macroloom.jobs import rollups, setup, upsert
 from macroloom.schemas import OBSERVATIONS, RUN_LOG, SERIES, SOURCES
 from macroloom.sources.scratch import Scratch, shared_folder
@@ -58,6 +58,10 @@ def test_merging_a_feed(spark, warehouse):
             (8, 1, None, 8, 0),
         ],
     )
+    with pytest.raises(ConstraintError):
+        upsert.merge_feed(warehouse, batch, NOW, strict=True)
+    assert tuples(warehouse.observations.drop("revision", "year")) == stored
+
     for rows in (batch, batch, batch.limit(0)):
         upsert.merge_feed(warehouse, rows, NOW)
         assert tuples(warehouse.observations.drop("revision", "year")) == [
@@ -123,6 +127,23 @@ def test_writes_stay_inside_a_writable_warehouse(spark, warehouse):
         Warehouse(spark, warehouse.root, read_only=True).save("numbers", spark.range(1))
 
 
+def test_a_foreign_folder_is_never_overwritten(spark, warehouse):
+    foreign = Path(warehouse.root) / "numbers" / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("not a table")
+    with pytest.raises(FileExistsError):
+        warehouse.save("numbers", spark.range(1))
+    assert foreign.exists()
+
+
+def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
+    for source_id in range(3):
+        warehouse.append(SOURCES, table(spark, SOURCES, [(source_id, "name")]))
+    warehouse.compact(SOURCES)
+    assert len(warehouse.sources.inputFiles()) == 1
+    assert tuples(warehouse.sources, "source_id") == [(0,), (1,), (2,)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_job_ends(spark):
     shared = Path(shared_folder(spark))
     with Scratch(spark, "example") as scratch:
