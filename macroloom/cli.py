@@ -63,7 +63,8 @@ Command = Callable[[Warehouse, argparse.Namespace], DataFrame | ingest.LoadRepor
 
 def _init(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Create the core tables and register the providers."""
-    setup.initialize(warehouse, args.now, Snapshot(warehouse.spark, args.seed) if args.seed else None)
+    seed = Snapshot(warehouse.spark, args.seed) if args.seed else None
+    setup.initialize(warehouse, args.now, seed)
     return setup.storage_report(warehouse).orderBy("source_name", "year")
 
 
@@ -71,7 +72,9 @@ def _fetch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Fetch the given codes, or those in the catalog. An API key comes from <SOURCE>_API_KEY."""
     if args.code:
         names = [{"source_name": args.source, "source_series_id": code} for code in args.code]
-        wanted = constant_rows(warehouse.spark, names, "source_name string, source_series_id string")
+        wanted = constant_rows(
+            warehouse.spark, names, "source_name string, source_series_id string"
+        )
     else:
         listed = requested_series(warehouse.read(catalog.ASSETS))
         wanted = listed.where(F.col("source_name") == args.source)
@@ -85,8 +88,10 @@ def _fetch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> ingest.LoadReport:
     """Load one provider's landed responses."""
-    landed, provider = read_landing(warehouse.spark, args.landing, RESPONSES), _PROVIDERS[args.source]
-    return ingest.ingest_provider(warehouse, landed, args.now, provider, args.code, args.start, args.end)
+    landed = read_landing(warehouse.spark, args.landing, RESPONSES)
+    return ingest.ingest_provider(
+        warehouse, landed, args.now, _PROVIDERS[args.source], args.code, args.start, args.end
+    )
 
 
 def _bulk_ingest(warehouse: Warehouse, args: argparse.Namespace) -> ingest.LoadReport:
@@ -182,7 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     now = datetime.now(UTC)
     parser = argparse.ArgumentParser(prog="macroloom", description="Run a warehouse job.")
     parser.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    parser.add_argument("--as-of", type=date.fromisoformat, default=now.date(), help="reporting day")
+    parser.add_argument(
+        "--as-of", type=date.fromisoformat, default=now.date(), help="reporting day"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (command, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)

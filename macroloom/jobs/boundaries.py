@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from macroloom.errors import ShapefileError
 from macroloom.operators.geo.grid import box_of
 from macroloom.operators.geo.maps import county_layer
+from macroloom.operators.scaling.ranking import with_unused_ids
+from macroloom.schemas import BOUNDARIES
 from macroloom.sources import exports
 from macroloom.sources.scratch import Scratch
 from macroloom.sources.shapefiles.layers import Layer, decode_layer
@@ -56,7 +58,7 @@ def load_layer(warehouse: Warehouse, files: DataFrame, layer: Layer, table: str)
 def load_sharded_layer(
     warehouse: Warehouse, files: DataFrame, layer: Layer, table: str
 ) -> ShardedLoad:
-    """Replace `table` by the usable features of many sets, listing the rest in `<table>_skipped`."""
+    """Replace `table` by the usable features of many sets; `<table>_skipped` lists the rest."""
     with Scratch(warehouse.spark, "shapefiles") as scratch:
         records, bad_files = decode_layer(files, layer, scratch)
         skipped = (
@@ -71,6 +73,17 @@ def load_sharded_layer(
         )
 
 
+def publish_regions(warehouse: Warehouse, features: DataFrame, layer_name: str) -> DataFrame:
+    """Make loaded features one layer of the boundaries table, which the spatial joins read.
+
+    The layer's earlier regions are replaced. Attributes are taken over by their column names.
+    """
+    others = BOUNDARIES.conform(warehouse.read(BOUNDARIES).where(F.col("layer") != layer_name))
+    regions = with_unused_ids(features, ["file_path", "record_no"], others, "region_id")
+    layer = BOUNDARIES.conform(regions.withColumn("layer", F.lit(layer_name)))
+    return warehouse.replace(BOUNDARIES, others.union(layer))
+
+
 def describe_features(features: DataFrame) -> DataFrame:
     """Loaded features with their number of points and their extent in place of the `geom`."""
     points = F.flatten(F.flatten("geom"))

@@ -12,12 +12,13 @@ from macroloom.sources.warehouse import Warehouse
 
 
 def embed_missing(warehouse: Warehouse, encoder: Encoder | None = None) -> DataFrame:
-    """Store embeddings for the descriptions that have none. Gives the series with their `action`."""
-    return _update_series(warehouse, fill_embeddings(warehouse.series, encoder or default_encoder()))
+    """Store embeddings for descriptions without one. Gives the series with their `action`."""
+    encoder = encoder or default_encoder()
+    return _update_series(warehouse, fill_embeddings(warehouse.series, encoder))
 
 
 def assign_locations(warehouse: Warehouse) -> DataFrame:
-    """Store their publisher's point for series without one. Gives the series with their `origin`."""
+    """Place series without a point at their publisher. Gives the series with their `origin`."""
     return _update_series(warehouse, with_publisher_locations(warehouse.series, warehouse.sources))
 
 

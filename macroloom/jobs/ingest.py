@@ -70,6 +70,25 @@ def register_series(
         warehouse.append(SERIES, added)
 
 
+def register_by_hand(
+    warehouse: Warehouse, source_name: str, described: DataFrame, run_time: datetime
+) -> None:
+    """Register series from rows of source_series_id, series_name and any descriptive columns.
+
+    This is how a series gets what providers do not state, such as its series_type or location.
+    """
+    fields = [name for name in described.columns if name != "source_series_id"]
+    metadata = described.select(
+        F.lit(source_name).alias("source_name"),
+        "source_series_id",
+        F.struct(*fields).alias("description"),
+        F.lit(run_time).alias("fetched_at"),
+        F.xxhash64(*fields).alias("response_id"),
+    )
+    ids = ingestion.source_ids(warehouse.sources, [source_name])
+    register_series(warehouse, metadata, ids, run_time)
+
+
 def quarantine(
     warehouse: Warehouse, parsed: DataFrame, providers: Sequence[Provider] = PROVIDERS
 ) -> None:
@@ -91,7 +110,7 @@ class _Batch:
     ) -> None:
         self._warehouse = warehouse
         self._providers = providers
-        self._source_ids = ingestion.source_ids(warehouse.sources, providers)
+        self._source_ids = ingestion.source_ids(warehouse.sources, (p.name for p in providers))
         self.parsed = scratch.table(payloads.parse_responses(responses, providers, start, end))
         self.runs, self.counts = scratch.measured_table(
             ingestion.judge_runs(self.parsed, providers),

@@ -127,7 +127,8 @@ def _pearson(
 def _best_lags(sources: pa.Array, targets: pa.Array, lags: list[int], min_months: int) -> pa.Array:
     pair, months, x = _flatten(sources)
     target_pair, target_months, y = _flatten(targets)
-    keys, target_keys = pair * _MONTHS_PER_ROW + months, target_pair * _MONTHS_PER_ROW + target_months
+    keys = pair * _MONTHS_PER_ROW + months
+    target_keys = target_pair * _MONTHS_PER_ROW + target_months
     best_lag, best_count = np.zeros(len(sources), np.int32), np.zeros(len(sources), np.int64)
     best = np.zeros(len(sources))
     for lag in lags:

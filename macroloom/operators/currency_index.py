@@ -41,9 +41,9 @@ def trade_weighted_index(
     """Per basket and date, the dollar's geometric index (100 at the start) and its rolling mean.
 
     The index chains each partner's move since its own previous quote, so holidays and gaps cause
-    no jumps. Weights are scaled to the partners that have been quoted so far. A quote that is over
-    `max_step` times, or under one over that of, the one before is a typing error or a change of
-    unit and moves nothing. `series` must carry `source_name`.
+    no jumps. Weights are scaled to the partners that have been quoted so far. A quote that differs
+    from the one before by a factor of more than `max_step` is taken for a typing error or a change
+    of unit, and moves nothing. `series` must carry `source_name`.
     """
     weights = constant_rows(
         series.sparkSession,
@@ -74,6 +74,7 @@ def trade_weighted_index(
         )
     )
     by_day = Window.partitionBy("basket").orderBy(F.unix_date("observation_date"))
+    trailing = by_day.rangeBetween(1 - window_days, 0)
     return (
         days.withColumn("step", F.col("weighted_gain") / F.sum("new_weight").over(by_day))
         .withColumn("index_value", 100 * F.exp(F.sum("step").over(by_day)))
@@ -82,6 +83,6 @@ def trade_weighted_index(
             "observation_date",
             "partner_count",
             "index_value",
-            F.avg("index_value").over(by_day.rangeBetween(1 - window_days, 0)).alias("rolling_index"),
+            F.avg("index_value").over(trailing).alias("rolling_index"),
         )
     )

@@ -6,6 +6,7 @@ In this module `series` must carry `source_name`, except in `rates_by_name`.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.columns import look_up
 from macroloom.functions.numbers import quotient
+from macroloom.operators.scaling.joins import broadcast_if_small
 from macroloom.operators.selection import SeriesName, between_dates, observations_of
 from macroloom.sources.tables import constant_rows
 
@@ -52,6 +54,17 @@ UNIT_LABELS = {
     "FXAUDCAD": "AUD (via CAD cross-rate)",
 }
 
+
+@dataclass(frozen=True)
+class Conventions:
+    """How codes are quoted and labelled. Other FX codes are cross rates, other DEX codes direct."""
+
+    direct: Sequence[str] = DIRECT_CODES
+    inverted: Sequence[str] = INVERTED_CODES
+    unlabelled_inverted: Sequence[str] = UNLABELLED_INVERTED_CODES
+    unit_labels: Mapping[str, str] = field(default_factory=UNIT_LABELS.copy)
+
+
 MAIN_CURRENCIES = ("FXEURCAD", "FXGBPCAD", "FXJPYCAD", "FXUSDCAD")
 BASKET = ("FXEURCAD", "FXGBPCAD", "FXJPYCAD")
 # FRED codes and the VALET codes of the same currencies.
@@ -70,27 +83,29 @@ def has_fx_code() -> Column:
     return code.startswith("DEX") | code.startswith("FX")
 
 
-def _conventions(series: DataFrame) -> DataFrame:
+def _quoting(series: DataFrame, conventions: Conventions) -> DataFrame:
     code = F.col("source_series_id")
     transformation = (
-        F.when(code.isin(*DIRECT_CODES), "none")
-        .when(code.isin(*INVERTED_CODES), "inverted")
+        F.when(code.isin(*conventions.direct), "none")
+        .when(code.isin(*conventions.inverted), "inverted")
         .when(code.startswith("FX"), "cross_rate")
         .otherwise("unknown")
     )
-    unit = F.coalesce(look_up(code, UNIT_LABELS), F.substr(code, F.lit(3)))
+    unit = F.coalesce(look_up(code, conventions.unit_labels), F.substr(code, F.lit(3)))
     return series.where(has_fx_code()).select(
         "series_id",
         "source_series_id",
         "source_name",
         "geography",
-        code.isin(*INVERTED_CODES, *UNLABELLED_INVERTED_CODES).alias("per_usd"),
+        code.isin(*conventions.inverted, *conventions.unlabelled_inverted).alias("per_usd"),
         transformation.alias("transformation_type"),
         F.concat(F.lit("USD per "), unit).alias("rate_description"),
     )
 
 
-def normalize_rates(observations: DataFrame, series: DataFrame) -> DataFrame:
+def normalize_rates(
+    observations: DataFrame, series: DataFrame, conventions: Conventions = Conventions()
+) -> DataFrame:
     """Restate every quote as US dollars per unit (`usd_per_fx`), with audit columns.
 
     A quote is kept, inverted, or crossed through the same day's anchor. Null and zero quotes
@@ -109,7 +124,7 @@ def normalize_rates(observations: DataFrame, series: DataFrame) -> DataFrame:
         .otherwise(F.col("value").cast("double"))
     )
     return (
-        quotes.join(_conventions(series), "series_id")
+        quotes.join(broadcast_if_small(_quoting(series, conventions)), "series_id")
         .join(F.broadcast(anchor), "observation_date", "left")
         .where("transformation_type != 'cross_rate' OR cad_per_usd IS NOT NULL")
         .select(
@@ -141,9 +156,10 @@ def rates_by_name(observations: DataFrame, series: DataFrame) -> DataFrame:
     usd_rate = F.when(
         name.like("FX%CAD") & ~name.contains("USD"), quotient(F.lit(1), "value")
     ).otherwise(F.col("value").cast("double"))
+    named = series.where("series_type = 'FX'").select("series_id", name, "source_series_id")
     return (
         observations.where("value IS NOT NULL")
-        .join(series.where("series_type = 'FX'"), "series_id")
+        .join(broadcast_if_small(named), "series_id")
         .select(
             "series_id",
             "observation_date",

@@ -46,7 +46,10 @@ def _boxes_per_level(rows: DataFrame) -> dict[int, int]:
 
 
 def _place(rows: DataFrame, box: str, grids: list[tuple[int, bool]], enters: str) -> DataFrame:
-    """One row per cell that a box touches, on those (level, hosted by the right) grids it enters."""
+    """One row per cell that a box touches, on each grid that it `enters`.
+
+    A grid is a level, and whether it is the right side that is at home there.
+    """
     choices = ", ".join(
         f"struct({level} AS _level, {4.0**level!r}D AS _size, {right_hosts} AS _right_hosts)"
         for level, right_hosts in grids or [(0, True)]
@@ -64,7 +67,9 @@ def _place(rows: DataFrame, box: str, grids: list[tuple[int, bool]], enters: str
     )
 
 
-def overlapping_boxes(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> DataFrame:
+def overlapping_boxes(
+    left: DataFrame, left_box: str, right: DataFrame, right_box: str
+) -> DataFrame:
     """Each pair of rows whose boxes share a point, once. The sides' column names must differ.
 
     The left side is broadcast if it has few rows. Otherwise a broadcast is ruled out, because Spark

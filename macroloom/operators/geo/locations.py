@@ -24,7 +24,9 @@ def with_publisher_locations(series: DataFrame, sources: DataFrame) -> DataFrame
     """
     offices = sources.select("source_id", parse_wkt_point("location_wkt").alias("office"))
     origin = (
-        F.when(F.expr(_HAS_LOCATION), "own").when(F.isnotnull("office"), "publisher").otherwise("none")
+        F.when(F.expr(_HAS_LOCATION), "own")
+        .when(F.isnotnull("office"), "publisher")
+        .otherwise("none")
     )
     return (
         series.join(offices, "source_id", "left")

@@ -100,7 +100,7 @@ def housing_stress_map(affordability: DataFrame, boundaries: DataFrame) -> DataF
         .select("region_id", "geoid", "name", "statefp", "longitude", "latitude", "newest.*"),
         "housing-map",
     )
-    ratios = counties.where("affordability_ratio IS NOT NULL").select("statefp", "affordability_ratio")
+    ratios = counties.select("statefp", "affordability_ratio").dropna(subset="affordability_ratio")
     ranked = with_group_position(
         ratios.distinct(), ["statefp"], [F.desc("affordability_ratio")], "state_rank"
     )

@@ -116,7 +116,7 @@ def _contacts(lines: DataFrame, regions: DataFrame, test_edges_if: str = "true")
     wholly outside it, which its first point decides.
     """
     line_runs = shapes.runs(lines).selectExpr("line_id", "points AS line", "box AS line_box")
-    borders = shapes.runs(shapes.rings(shapes.polygons(regions))).select("region_id", "points", "box")
+    borders = shapes.border_runs(regions)
     near = overlapping_boxes(line_runs, "line_box", borders, "box").where(test_edges_if)
     line_edges = (
         shapes.edges(near, "line", ends="p, q")

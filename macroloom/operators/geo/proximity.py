@@ -120,14 +120,15 @@ def regions_near_sites(requests: DataFrame, regions: DataFrame, within_km: float
     """
     sites = _sites(requests)
     reach = F.explode(boxes_around("site_lon", "site_lat", F.lit(within_km)))
-    borders = shapes.runs(shapes.rings(shapes.polygons(regions))).select("region_id", "points", "box")
+    borders = shapes.border_runs(regions)
     near = overlapping_boxes(sites.withColumn("reach", reach), "reach", borders, "box")
 
     def along(share: str) -> list[str]:
-        return [f"(a.{axis} + (b.{axis} - a.{axis}) * ({share}) / pieces)" for axis in ("lon", "lat")]
+        return [f"(a.{c} + (b.{c} - a.{c}) * ({share}) / pieces)" for c in ("lon", "lat")]
 
     span = "greatest(abs(b.lon - a.lon), abs(b.lat - a.lat))"
-    foot = "try_divide(p.x * (p.x - q.x) + p.y * (p.y - q.y), pow(p.x - q.x, 2) + pow(p.y - q.y, 2))"
+    squared_length = "pow(p.x - q.x, 2) + pow(p.y - q.y, 2)"
+    foot = f"try_divide(p.x * (p.x - q.x) + p.y * (p.y - q.y), {squared_length})"
     to_edges = (
         shapes.edges(near)
         .selectExpr("*", f"greatest(ceil({span} / {_STRAIGHT_DEGREES}), 1) AS pieces")

@@ -41,6 +41,11 @@ def runs(lines: DataFrame) -> DataFrame:
     return cut.withColumn("box", F.explode_outer(F.array(box_of(F.col("points")))))
 
 
+def border_runs(regions: DataFrame) -> DataFrame:
+    """The (region_id, points, box) of the runs of all shells and holes."""
+    return runs(rings(polygons(regions)).select("region_id", "points"))
+
+
 def edges(lines: DataFrame, points: str = "points", ends: str = "a, b") -> DataFrame:
     """Replace an array of points by the two `ends` of each of its edges, one row each."""
     count = f"greatest(size({points}) - 1, 0)"

@@ -51,8 +51,8 @@ def pagerank(
         state = nodes.selectExpr("node", "0D AS x", "1D AS r0")
         for cycle in count():
             state = _cycle(scratch, routes, state, accelerate=cycle < _ACCELERATED_CYCLES)
-            residual, total = state.selectExpr("max(abs(r0) / greatest(x, 1))", "sum(x + r0)").first()
-            if residual is None or residual <= tolerance:
+            move, total = state.selectExpr("max(abs(r0) / greatest(x, 1))", "sum(x + r0)").first()
+            if move is None or move <= tolerance:
                 break
 
         driven = pairs.groupBy(F.col("target").alias("node")).count()
@@ -80,7 +80,7 @@ def _cycle(scratch: Scratch, routes: Routes, state: DataFrame, accelerate: bool)
         amounts += _least_squares(state, drops, f"r{len(steps)}")
 
     def blend(columns: list[str]) -> str:
-        return " + ".join(f"{amount!r}D * {name}" for amount, name in zip(amounts.tolist(), columns))
+        return " + ".join(f"{amount:.17e} * {name}" for amount, name in zip(amounts, columns))
 
     return state.selectExpr(
         "node", f"x + {blend([f'r{step}' for step in steps])} AS x", f"r0 - ({blend(drops)}) AS r0"

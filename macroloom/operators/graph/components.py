@@ -45,7 +45,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         for merge in [*reversed(merges), roots]:
             composed = merge if composed is None else _follow(merge, "host", composed)
         roots = scratch.table(composed)
-        groups = roots.groupBy("host").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+        groups = roots.groupBy("host").agg(
+            F.min("node").alias("lowest"), F.count("*").alias("size")
+        )
         labelled = SaltedRows(roots, ["host"], spread_by=["node"]).join(groups)
         return materialize(labelled.select("node", "lowest", "size"), "groups")
 

@@ -40,7 +40,8 @@ def _stepping_session(spark: SparkSession, route_count: int) -> SparkSession:
 
     Adaptive execution would plan the chain anew after each step, and has nothing to learn here.
     """
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, route_count / _FEWEST_ROUTES_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    to_fill_cores = min(cores, route_count / _FEWEST_ROUTES_PER_TASK)
     tasks = math.ceil(max(1, to_fill_cores, route_count / _MOST_ROUTES_PER_TASK))
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)

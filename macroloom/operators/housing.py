@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import quotient
+from macroloom.operators.scaling.joins import broadcast_if_small
 
 # FRED's codes for a county's house price index and median household income.
 PRICE_CODE = r"\AATNHPIUS(\d+)A\z"
 INCOME_CODE = r"\AMHI[A-Z]{2}(\d+)A052NCEN\z"
+# Cook County, Illinois.
 PILOT_COUNTY = "17031"
 
 
@@ -19,25 +21,36 @@ def affordability(observations: DataFrame, series: DataFrame) -> DataFrame:
     A null price or a zero income keeps its row with a null ratio. `series` must carry
     `source_name`.
     """
-
-    def county_values(pattern: str) -> DataFrame:
-        matching = series.where(
-            (F.col("source_name") == "FRED") & F.col("source_series_id").rlike(pattern)
-        )
-        county = F.regexp_extract("source_series_id", pattern, 1).alias("county_code")
-        return observations.join(matching.select("series_id", county), "series_id")
-
-    prices = county_values(PRICE_CODE).selectExpr(
-        "county_code", "observation_date", "value AS price_index"
+    code = F.col("source_series_id")
+    county = F.concat(F.regexp_extract(code, PRICE_CODE, 1), F.regexp_extract(code, INCOME_CODE, 1))
+    county_series = (
+        series.where("source_name = 'FRED'")
+        .select("series_id", county.alias("county_code"), code.rlike(PRICE_CODE).alias("is_price"))
+        .where("county_code != ''")
     )
-    incomes = county_values(INCOME_CODE).selectExpr(
-        "county_code", "observation_date", "series_id", "value AS median_income"
+    # A county has one price series, so a window pairs them in one scan and one shuffle.
+    price = F.expr(
+        "max(if(is_price, struct(value), NULL)) OVER (PARTITION BY county_code, observation_date)"
     )
-    return prices.join(incomes.dropna(), ["county_code", "observation_date"]).select(
-        "county_code",
-        F.col("series_id").alias("income_series_id"),
-        "observation_date",
-        "price_index",
-        "median_income",
-        quotient("price_index", "median_income").alias("affordability_ratio"),
+    return (
+        observations.join(broadcast_if_small(county_series), "series_id")
+        .withColumn("price", price)
+        .where("price IS NOT NULL AND NOT is_price AND value IS NOT NULL")
+        .select(
+            "county_code",
+            F.col("series_id").alias("income_series_id"),
+            "observation_date",
+            F.col("price.value").alias("price_index"),
+            F.col("value").alias("median_income"),
+            quotient("price.value", "value").alias("affordability_ratio"),
+        )
+    )
+
+
+def pilot_county(ratios: DataFrame, county_code: str = PILOT_COUNTY) -> DataFrame:
+    """One county's `affordability`, newest first."""
+    return (
+        ratios.where(F.col("county_code") == county_code)
+        .select("observation_date", "price_index", "median_income", "affordability_ratio")
+        .orderBy(F.desc("observation_date"))
     )

@@ -6,7 +6,7 @@ first per code and then per run, so a run may be of any size.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,9 +23,9 @@ CODE_IN_RUN = [*RUN, "source_series_id"]
 NATURAL_KEY = ["source_id", "source_series_id"]
 
 
-def source_ids(sources: DataFrame, providers: Sequence[Provider]) -> dict[str, int]:
-    """The ids of the providers by name. Raises `UnknownSourceError` if one is not registered."""
-    names = [provider.name for provider in providers]
+def source_ids(sources: DataFrame, names: Iterable[str]) -> dict[str, int]:
+    """The ids of the named sources. Raises `UnknownSourceError` if one is not registered."""
+    names = list(names)
     found = sources.where(F.col("source_name").isin(names)).select("source_name", "source_id")
     ids = dict(sorted(found.collect(), reverse=True))
     if missing := sorted(set(names) - ids.keys()):

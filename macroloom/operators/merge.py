@@ -58,7 +58,9 @@ def merge_observations(
     survive. With `keep_newer`, a change applies only if its revision is later than the stored
     one, which makes the result independent of the order in which batches arrive.
     """
-    incoming = changes.selectExpr(*OBSERVATION_KEY, "value AS new_value", "revision AS new_revision")
+    incoming = changes.selectExpr(
+        *OBSERVATION_KEY, "value AS new_value", "revision AS new_revision"
+    )
     applies = F.col("new_revision").isNotNull()
     if keep_newer:
         applies &= F.expr("revision IS NULL OR new_revision > revision")

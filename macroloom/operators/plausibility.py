@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.dates import age_in_days
+from macroloom.operators.scaling.joins import broadcast_if_small
 
 
 @dataclass(frozen=True)
 class RangeRule:
-    """A named bound: SQL predicates for the series it covers and the values that break it."""
+    """A named bound, as two SQL predicates.
+
+    `covers` picks series by source_name, source_series_id or series_type; `broken_by` tests value.
+    """
 
     name: str
     covers: str
@@ -59,12 +63,14 @@ def range_violations(
     rules: Sequence[RangeRule] = RANGE_RULES,
 ) -> DataFrame:
     """One row per observation and rule that it breaks."""
-    covered = series.join(sources.select("source_id", "source_name"), "source_id", "left").where(
-        " OR ".join(f"({rule.covers})" for rule in rules)
+    covered = (
+        series.join(sources.select("source_id", "source_name"), "source_id", "left")
+        .select("series_id", "source_name", "source_series_id", "series_type")
+        .where(" OR ".join(f"({rule.covers})" for rule in rules))
     )
     broken = [F.when(F.expr(rule.covers) & F.expr(rule.broken_by), rule.name) for rule in rules]
     return (
-        observations.join(covered, "series_id")
+        observations.join(broadcast_if_small(covered), "series_id")
         .select(
             "series_id",
             "source_series_id",
@@ -87,13 +93,15 @@ def red_flags(
     `flag_count` is the number of offending values or, for 'silent', of days without a row.
     """
     value, previous = F.col("value"), F.col("previous")
+    is_jump = F.abs(value - previous) > F.abs(previous) * limits.jump_share
+    # With the nulls sorted last, the row before a value is the value before it.
     in_order = Window.partitionBy("series_id").orderBy(value.isNull(), "observation_date")
     per_series = (
         observations.withColumn("previous", F.lag("value").over(in_order))
         .groupBy("series_id")
         .agg(
             F.count_if(~value.between(limits.fx_floor, limits.fx_ceiling)).alias("odd_levels"),
-            F.count_if(F.abs(value - previous) > F.abs(previous) * limits.jump_share).alias("jumps"),
+            F.count_if(is_jump).alias("jumps"),
             F.count_if(value.isNull()).alias("nulls"),
             F.count("*").alias("rows"),
             age_in_days(F.max("observation_date"), as_of).alias("age"),

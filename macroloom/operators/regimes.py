@@ -12,7 +12,11 @@ from macroloom.operators.growth import with_year_ago
 from macroloom.operators.scaling.ranking import exact_median
 
 # The features, and the series types whose growth they measure.
-FEATURES = {"output_growth": "Macro", "price_growth": "Inflation", "employment_growth": "Employment"}
+FEATURES = {
+    "output_growth": "Macro",
+    "price_growth": "Inflation",
+    "employment_growth": "Employment",
+}
 _STARTS = 64
 _MAX_STEPS = 50
 

@@ -1,4 +1,4 @@
-"""Joins for hot keys, and pair tables for reports that list every pair."""
+"""Joins for small sides and for hot keys, and pair tables for reports that list every pair."""
 
 from __future__ import annotations
 
@@ -13,6 +13,19 @@ from macroloom.functions.columns import look_up
 
 # Keys beyond the hottest ones each hold under 1% of the rows; they are joined unsalted.
 _MAX_HOT_KEYS = 100
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure rows of numbers and text, and mark them for broadcast if they are small enough.
+
+    Spark cannot tell how few series a filter leaves, and would shuffle all observations to join
+    them. Rows that are too many come back unmarked, and are joined by a shuffle.
+    """
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{16 * len(rows.columns)}L", *texts])
+    (size,) = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return F.broadcast(rows) if size <= max_bytes else rows
 
 
 class SaltedRows:

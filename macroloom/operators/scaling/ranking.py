@@ -30,7 +30,7 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     """Number all rows from 1 in `order`, which must break every tie."""
     sliced = _sorted_slices(rows, order)
     sizes = dict(sorted(sliced.groupBy("_slice").count().collect()))
-    starts = dict(zip(map(str, sizes), accumulate(sizes.values(), initial=1)))
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=1)))
     start = look_up(F.col("_slice").cast("string"), starts, "bigint")
     return sliced.withColumn(name, start + F.col("_place")).drop("_slice", "_place")
 

@@ -29,7 +29,8 @@ def _cut(texts: DataFrame, max_edits: int) -> DataFrame:
     """
     parts = max_edits + 1
     return (
-        texts.selectExpr("*", "length(rest) - gap AS size", f"explode(sequence(0, {max_edits})) AS i")
+        texts.selectExpr("*", "length(rest) - gap AS size")
+        .selectExpr("*", f"explode(sequence(0, {max_edits})) AS i")
         .selectExpr("*", "explode(if(is_left, sequence(-i, i), array(0))) AS shift")
         .where(f"abs(gap - shift) <= {max_edits} - i")
         .selectExpr(

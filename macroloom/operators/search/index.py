@@ -63,23 +63,48 @@ def _best_in_lists(visits: DataFrame, members: DataFrame, count: int) -> DataFra
     return best_matches(found, COSINE, count)
 
 
-def similar_vectors(vectors: DataFrame, count: int = 10, lists_per_probe: int = 8) -> DataFrame:
+def similar_vectors(
+    vectors: DataFrame, count: int = 10, lists_per_probe: int = 8, max_list_size: int = MAX_LISTS
+) -> DataFrame:
     """About the `count` most similar other vectors of each vector, as (probe_id, rank, id, score).
 
-    With about the square root of n lists, the work grows as n to the power of 1.5. Of many equal
-    vectors only those with the lowest ids can be anyone's neighbour, so only they are indexed.
+    Each vector looks into its few nearest lists. While the lists are too long on average, finer
+    ones are formed around some of the vectors themselves, and the coarser lists serve to find each
+    vector's nearest of those. The work so grows as n log n.
     """
     vectors = checkpointed(spread(vectors))
-    centres = learn_centres(vectors, min(math.isqrt(vectors.count()), MAX_LISTS))
+    row_count = vectors.count()
+    list_count = min(math.isqrt(row_count), MAX_LISTS)
+    centres = learn_centres(vectors, list_count)
     placed = checkpointed(with_nearest_lists(vectors, centres, lists_per_probe))
+    while row_count > list_count * max_list_size:
+        list_count = min(list_count * max_list_size, 4 * row_count // max_list_size)
+        drawn = placed.where(F.pmod(F.xxhash64("vector"), row_count) < list_count)
+        placed = _placed_around(placed, _members(drawn, copies=1), lists_per_probe)
+    with_self = _best_in_lists(_visits(placed), _members(placed, count + 1), count + 1)
+    return best_matches(with_self.where("probe_id != id"), COSINE, count)
+
+
+def _members(placed: DataFrame, copies: int) -> DataFrame:
+    """Vectors in their nearest list. Ties go to the lower id, so further `copies` never win."""
     copy_number = F.row_number().over(Window.partitionBy(F.hash("vector"), "vector").orderBy("id"))
-    members = checkpointed(
+    return checkpointed(
         placed.withColumn("copy", copy_number)
-        .where(F.col("copy") <= count + 1)
+        .where(F.col("copy") <= copies)
         .selectExpr("id", "vector", "lists[0].list_id AS list_id")
     )
-    with_self = _best_in_lists(_visits(placed), members, count + 1)
-    return best_matches(with_self.where("probe_id != id"), COSINE, count)
+
+
+def _placed_around(placed: DataFrame, pivots: DataFrame, count: int) -> DataFrame:
+    """Give each vector the lists of its nearest pivots. Those that meet none stay together."""
+    nearest = (
+        _best_in_lists(_visits(placed), pivots, count)
+        .groupBy(F.col("probe_id").alias("id"))
+        .agg(F.expr("sort_array(collect_list(struct(rank, id AS list_id))) AS finer"))
+    )
+    stay = "array(struct(1 AS rank, xxhash64(lists[0].list_id) AS list_id))"
+    joined = placed.join(nearest, "id", "left")
+    return checkpointed(joined.selectExpr("id", "vector", f"coalesce(finer, {stay}) AS lists"))
 
 
 def pairs_above(

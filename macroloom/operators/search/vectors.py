@@ -22,13 +22,15 @@ def usable_vectors(
     allow_zero: bool = False,
     dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
-    """The vectors that have the right length and only finite numbers, and by default a direction."""
+    """The vectors of the right length that hold only finite numbers, by default not all zero."""
     vectors = rows.selectExpr(f"{id_column} AS id", f"{vector_column} AS vector").where(
         # array_contains is null, and so not false, if it finds nothing but meets a null.
         f"size(vector) = {dimensions} AND NOT array_contains(vector, float('-inf'))"
         " AND array_max(vector) < float('inf')"
     )
-    return vectors if allow_zero else vectors.where("array_max(vector) > 0 OR array_min(vector) < 0")
+    if allow_zero:
+        return vectors
+    return vectors.where("array_max(vector) > 0 OR array_min(vector) < 0")
 
 
 def series_vectors(series: DataFrame, allow_zero: bool = False) -> DataFrame:

@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.operators.scaling.joins import broadcast_if_small
+
 _MAX_PUSHED_IDS = 500
 
 
@@ -72,12 +74,13 @@ def series_history(
     for column, wanted in criteria.items():
         if wanted is not None:
             series = series.where(F.col(column) == wanted)
+    chosen = series.select("series_id", "source_series_id", "series_name", "units")
     if code is not None:
-        observations = observations_of(observations, series)
+        observations = observations_of(observations, chosen)
     return (
         between_dates(observations, start, end)
-        .join(series, "series_id")
-        .select("series_id", "source_series_id", "series_name", "units", "observation_date", "value")
+        .join(broadcast_if_small(chosen), "series_id")
+        .select(*chosen.columns, "observation_date", "value")
     )
 
 

@@ -26,7 +26,8 @@ WITH conventions(code, method, unit) AS (
 SELECT observation_date, source_series_id, series_id, source_name, value AS raw_value, geography,
        CASE WHEN kind = 'cross_rate' THEN millionths / anchor
             WHEN kind = 'inverted' OR source_series_id IN (
-                'DEXINUS', 'DEXKOUS', 'DEXSZUS', 'DEXTHUS', 'DEXBZUS', 'DEXSFUS', 'DEXVZUS', 'DEXMAUS'
+                'DEXINUS', 'DEXKOUS', 'DEXSZUS', 'DEXTHUS',
+                'DEXBZUS', 'DEXSFUS', 'DEXVZUS', 'DEXMAUS'
             ) THEN 1000000 / millionths
             ELSE value::DOUBLE END AS usd_per_fx,
        kind AS transformation_type,

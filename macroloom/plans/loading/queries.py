@@ -98,7 +98,8 @@ def standardize_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' stored units beside those that its code implies."""
     inferred = codes.infer_units("source_series_id").alias("inferred_units")
-    return Snapshot(spark, data_dir).series.select("series_id", "source_series_id", "units", inferred)
+    series = Snapshot(spark, data_dir).series
+    return series.select("series_id", "source_series_id", "units", inferred)
 
 
 def _register(spark: SparkSession, data_dir: str, *providers: Provider) -> DataFrame:

@@ -6,7 +6,8 @@ WITH months AS (
 ), trends AS (
     SELECT a.series_id, a.month, a.value, month(a.month) AS season,
            if(count(*) = 13,
-              sum(b.value / if(abs(datediff('month', a.month, b.month)) = 6, 24, 12)), NULL) AS trend
+              sum(b.value / if(abs(datediff('month', a.month, b.month)) = 6, 24, 12)),
+              NULL) AS trend
     FROM months a
     JOIN months b ON b.series_id = a.series_id AND abs(datediff('month', a.month, b.month)) <= 6
     GROUP BY ALL

@@ -17,7 +17,8 @@ POLICY_RATE = SeriesName("FRED", "FEDFUNDS")
 
 def _indicator_graph(spark: SparkSession, data_dir: str) -> model.Graph:
     tables = Snapshot(spark, data_dir)
-    return model.Graph(model.indicator_vertices(tables.series), model.link_edges(tables.read(LINKS)))
+    edges = model.link_edges(tables.read(LINKS))
+    return model.Graph(model.indicator_vertices(tables.series), edges)
 
 
 def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:

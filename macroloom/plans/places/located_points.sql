@@ -9,7 +9,8 @@ WITH points AS (
 ), rings AS (
     SELECT points.*, region_id, polygon_no, ring_no,
            count(*) FILTER ((y1 > y) <> (y2 > y)
-                            AND x < x1 + (y - y1) * (x2 - x1) / nullif(y2 - y1, 0)) % 2 = 1 AS inside,
+                            AND x < x1 + (y - y1) * (x2 - x1) / nullif(y2 - y1, 0)) % 2 = 1
+               AS inside,
            bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1)
                    AND x BETWEEN least(x1, x2) AND greatest(x1, x2)) AS on_edge
     FROM points JOIN shape_edges ON y BETWEEN least(y1, y2) AND greatest(y1, y2)

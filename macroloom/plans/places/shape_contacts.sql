@@ -3,8 +3,8 @@
 WITH boxed AS (
     SELECT *, least(x1, x2) AS west, greatest(x1, x2) AS east,
            least(y1, y2) AS south, greatest(y1, y2) AS north,
-           unnest(generate_series(floor(least(y1, y2) * 50)::INT, floor(greatest(y1, y2) * 50)::INT))
-               AS strip
+           unnest(generate_series(floor(least(y1, y2) * 50)::INT,
+                                  floor(greatest(y1, y2) * 50)::INT)) AS strip
     FROM shape_edges
 )
 SELECT a.region_id AS shape_id, b.region_id

@@ -71,7 +71,8 @@ def semantic_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     series = Snapshot(spark, data_dir).sourced_series
     fred = vectors.series_vectors(series.where("source_name = 'FRED'"))
     valet = vectors.series_vectors(series.where("source_name = 'VALET'"))
-    return index.pairs_above(fred, valet, 0.8).toDF("fred_series_id", "valet_series_id", "similarity")
+    pairs = index.pairs_above(fred, valet, 0.8)
+    return pairs.toDF("fred_series_id", "valet_series_id", "similarity")
 
 
 def similar_series(spark: SparkSession, data_dir: str) -> DataFrame:

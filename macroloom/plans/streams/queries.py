@@ -18,7 +18,8 @@ _CATCH_UP = StreamOptions(clock=lambda: RUN_TIME)
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The providers' observations once all landed responses have been streamed in."""
     warehouse = trial_warehouse(spark, data_dir)
-    responses.start_ingestion(warehouse, warehouse.base.path(RESPONSES), _CATCH_UP).awaitTermination()
+    landing = warehouse.base.path(RESPONSES)
+    responses.start_ingestion(warehouse, landing, _CATCH_UP).awaitTermination()
     series = from_providers(warehouse.sourced_series, PROVIDERS)
     return warehouse.observations.join(series, "series_id").select(
         "source_name", "source_series_id", "observation_date", "value"

@@ -12,5 +12,6 @@ SELECT price.priced AS county_code, income.series_id AS income_series_id, price.
        (price.value * 1000000)::HUGEINT / nullif((income.value * 1000000)::HUGEINT, 0)
            AS affordability_ratio
 FROM fred price
-JOIN fred income ON income.earned = price.priced AND income.observation_date = price.observation_date
+JOIN fred income ON income.earned = price.priced
+    AND income.observation_date = price.observation_date
 WHERE price.priced <> '' AND income.value IS NOT NULL

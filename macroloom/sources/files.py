@@ -62,6 +62,7 @@ class OwnFolder:
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""

@@ -36,6 +36,10 @@ class Provider(ABC):
     # The JSON path of a body's list of entries.
     entries_path: str = "$.observations"
 
+    def __init__(self, strict: bool | None = None) -> None:
+        if strict is not None:
+            self.strict = strict
+
     @abstractmethod
     def locate(self, request: Request, api_key: str | None) -> tuple[str, dict[str, object]]:
         """The path below `base_url` and the query parameters; those that are None are left out."""

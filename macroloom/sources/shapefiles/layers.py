@@ -145,7 +145,10 @@ def _attribute(name: str, kind: str) -> Column:
 def _cut_file(path: str, content: bytes) -> Iterator[dict]:
     ending = path.rpartition(".")[2].lower()
     whole_file = {"file_path": path, "record_no": 0}
-    readers = {"shp": ("shape", records.shape_records), "dbf": ("fields", records.attribute_records)}
+    readers = {
+        "shp": ("shape", records.shape_records),
+        "dbf": ("fields", records.attribute_records),
+    }
     try:
         if ending in readers:
             column, read = readers[ending]

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom import schemas
+from macroloom.functions.columns import look_up
 from macroloom.schemas import Table
 from macroloom.sources import files
 
+_MAX_FOLDED_SOURCES = 50
+
 
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], ddl: str) -> DataFrame:
     """A handful of parameter rows as a DataFrame that is held in the plan itself."""
@@ -25,6 +28,10 @@ class Tables(ABC):
 
     spark: SparkSession
 
+    @abstractmethod
+    def holds(self, table: Table) -> bool:
+        """Whether a table has been written here."""
+
     @abstractmethod
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema."""
@@ -41,8 +48,18 @@ class Tables(ABC):
 
     @property
     def sourced_series(self) -> DataFrame:
-        """The series whose provider is known, with its `source_name`."""
-        return self.series.join(self.sources.select("source_id", "source_name"), "source_id")
+        """The series whose provider is known, with its `source_name`.
+
+        A short list of providers is folded into the plan. After a join, Spark could no longer tell
+        how large the series are.
+        """
+        names = self.sources.select("source_id", "source_name")
+        few = dict(names.take(_MAX_FOLDED_SOURCES + 1))
+        if len(few) > _MAX_FOLDED_SOURCES:
+            return self.series.join(names, "source_id")
+        source_id = F.col("source_id")
+        known = self.series.where(source_id.isin(*few))
+        return known.withColumn("source_name", look_up(source_id.cast("string"), few))
 
     @property
     def observations(self) -> DataFrame:

@@ -11,29 +11,35 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from macroloom.functions.sphere import great_circle_sql
-from macroloom.operators import freshness, fx, growth, housing, rollups
-from macroloom.operators.geo import locations
+from macroloom.operators import freshness, fx, growth, history, housing, rollups, runs
+from macroloom.operators.geo import locations, maps
 from macroloom.operators.geo.proximity import DEFAULT_RADIUS_KM
+from macroloom.schemas import BOUNDARIES, RUN_LOG
 from macroloom.sources.tables import Tables
 
 
 def _views(tables: Tables, as_of: date) -> dict[str, DataFrame]:
-    observations = tables.observations.drop("revision", "year")
+    observations = tables.observations.drop("revision")
     sources, series, sourced = tables.sources, tables.series, tables.sourced_series
     rates = fx.normalize_rates(observations, sourced)
+    indicators = growth.latest_indicators(observations, sourced)
+    ratios = housing.affordability(observations, sourced)
     interest_rates = series.where("series_type = 'Interest Rate'")
-    return {
+    views = {
         "data_sources": sources,
         "series_metadata": series,
         "economic_observations": observations,
         "fx_rates_normalized": rates,
         "fx_volatility": fx.volatility(rates, as_of),
         "currency_strength_index": fx.strength_index(observations, sourced),
-        "macro_indicators_latest": growth.latest_indicators(observations, sourced).drop("series_id"),
+        "macro_indicators_latest": indicators.drop("series_id"),
         "yoy_growth": growth.calendar_growth(observations),
+        "latest_observations": history.latest(observations, series),
+        "recent_performance": history.recent_performance(observations, series, as_of),
         "macro_monthly_summary": rollups.monthly_summary(observations),
         "interest_rate_weekly": rollups.weekly_rates(observations, interest_rates),
-        "housing_affordability": housing.affordability(observations, sourced),
+        "housing_affordability": ratios,
+        "cook_county_housing_pilot": housing.pilot_county(ratios),
         "data_quality_dashboard": freshness.dashboard(observations, sourced, as_of),
         "series_staleness": freshness.staleness(observations, series, as_of),
         "series_summary": freshness.series_summary(observations, series, sources),
@@ -44,6 +50,11 @@ def _views(tables: Tables, as_of: date) -> dict[str, DataFrame]:
         "geography_summary": locations.by_geography(series),
         "type_centroids": locations.type_centroids(series),
     }
+    if tables.holds(RUN_LOG):
+        views["ingestion_log"] = runs.current_runs(tables.read(RUN_LOG))
+    if tables.holds(BOUNDARIES):
+        views["admin_1_boundaries"] = maps.admin_1(tables.read(BOUNDARIES))
+    return views
 
 
 def _functions(as_of: date) -> list[str]:

@@ -63,7 +63,7 @@ def ingest_batch(
     A strict provider's response is dropped whole if it has a bad entry. Responses for a code that
     is not registered yet wait until it is.
     """
-    ids = ingestion.source_ids(warehouse.sources, providers)
+    ids = ingestion.source_ids(warehouse.sources, (provider.name for provider in providers))
     responses = responses.where(F.col("source_name").isin(*ids)).withColumn(
         "run_key", F.lit(str(batch_id))
     )
@@ -77,7 +77,8 @@ def ingest_batch(
     with log.running(responses), Scratch(warehouse.spark, JOB) as scratch:
         parsed = scratch.table(parse_responses(responses, providers).withColumn("usable", usable))
         quarantine(warehouse, parsed, providers)
-        register_series(warehouse, parsed.where("usable AND description IS NOT NULL"), ids, run_time)
+        metadata = parsed.where("usable AND description IS NOT NULL")
+        register_series(warehouse, metadata, ids, run_time)
 
         series = warehouse.series
         arrived = WAITING.conform(parsed.where("usable AND accepted_count > 0"))

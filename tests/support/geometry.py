@@ -37,7 +37,9 @@ def place(point, geom):
 
     if any(on_edge(point, a, b) for rings in geom for ring in rings for a, b in pairwise(ring)):
         return "border"
-    inside = any(winds_around(shell) and not any(map(winds_around, holes)) for shell, *holes in geom)
+    inside = any(
+        winds_around(shell) and not any(map(winds_around, holes)) for shell, *holes in geom
+    )
     return "inside" if inside else "outside"
 
 
@@ -46,7 +48,8 @@ def line_meets(line, geom):
     if any(place(point, geom) != "outside" for point in line):
         return True
     return any(
-        on_edge(a, p, q) or (turn(a, b, p) * turn(a, b, q) < 0 and turn(p, q, a) * turn(p, q, b) < 0)
+        on_edge(a, p, q)
+        or (turn(a, b, p) * turn(a, b, q) < 0 and turn(p, q, a) * turn(p, q, b) < 0)
         for rings in geom
         for ring in rings
         for a, b in pairwise(ring)

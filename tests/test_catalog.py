@@ -83,7 +83,9 @@ def test_attribute_lists(spark):
         'a=>null, b=>"NULL", NULL=>x, a=>1': {"a": None, "b": "NULL", "NULL": "x"},
         r'a=>"\"q\" \\ \n", b=>c\d': {"a": '"q" \\ n', "b": "c\\d"},
     }
-    malformed = ["a=>1,", "a=>1 b=>2", "a=>", 'a=>"open', "a=>b=>c", "a=1", 'a=>1, b=>"x"y', "", None]
+    malformed = [
+        "a=>1,", "a=>1 b=>2", "a=>", 'a=>"open', "a=>b=>c", "a=1", 'a=>1, b=>"x"y', "", None
+    ]
     cases |= {text: {} for text in malformed}
     assert attributes_of(spark, list(cases)) == list(cases.values())
 

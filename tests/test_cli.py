@@ -15,7 +15,9 @@ def test_set_up_load_and_query(spark, tmp_path, capsys):
     table(spark, RESPONSES, rows).write.parquet(landing)
 
     def run(*arguments):
-        return main(["--warehouse", str(tmp_path / "warehouse"), "--as-of", "2025-06-30", *arguments])
+        return main(
+            ["--warehouse", str(tmp_path / "warehouse"), "--as-of", "2025-06-30", *arguments]
+        )
 
     assert run("init") == 0
     assert run("daily-update", "--landing", landing) == 1

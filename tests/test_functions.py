@@ -30,7 +30,9 @@ def test_values_are_rounded_half_away_from_zero_and_must_fit(spark):
         "1e-999999999": "0",
         "0e400": "0",
     }
-    refused = ["99999999999999.9999995", "1e999999999", "NaN", "inf", "", ".", "1,5", "1d", "٣", None]
+    refused = [
+        "99999999999999.9999995", "1e999999999", "NaN", "inf", "", ".", "1,5", "1d", "٣", None
+    ]
     cases = {given: number(value) for given, value in accepted.items()} | dict.fromkeys(refused)
     check(spark, numbers.parse_value, cases)
 

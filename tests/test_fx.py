@@ -37,7 +37,9 @@ def test_each_convention_gives_dollars_per_unit(spark):
 
 def test_a_cross_rate_needs_the_same_days_valet_anchor(spark):
     other_anchor = {"source_series_id": "FXUSDCAD", "source_name": "FRED"}
-    known = series(spark, "FXUSDCAD", {"source_series_id": "FXEURCAD", "is_active": False}, other_anchor)
+    known = series(
+        spark, "FXUSDCAD", {"source_series_id": "FXEURCAD", "is_active": False}, other_anchor
+    )
     anchors = [(1, "2025-01-01", 1.25), (1, "2025-01-02", 0), (1, "2025-01-03", None)]
     euros = [(2, f"2025-01-0{n}", 1.5) for n in range(1, 5)]
     rates = fx.normalize_rates(observations(spark, [*anchors, *euros, (3, "2025-01-04", 2)]), known)

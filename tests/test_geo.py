@@ -30,7 +30,9 @@ def placed(spark, points):
 
 def sites(spark, rows):
     names = ("lon", "lat", "radius_km")
-    return table(spark, SEARCHES, [dict(zip(names, row), request_id=i) for i, row in enumerate(rows)])
+    return table(
+        spark, SEARCHES, [dict(zip(names, row), request_id=i) for i, row in enumerate(rows)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -91,19 +93,25 @@ def test_points_on_borders_and_in_holes_are_outside(spark, shapes):
 
 def test_neighbors_include_corners_enclaves_and_containment(spark, shapes):
     expected = [
-        (i, j) for (i, a), (j, b) in combinations(enumerate(shapes), 2) if geometry.regions_meet(a, b)
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(shapes), 2)
+        if geometry.regions_meet(a, b)
     ]
     assert {(0, 1), (0, 3), (0, 4), (1, 2)} <= set(expected) and (0, 2) not in expected
     layer = regions(spark, shapes)
     assert tuples(overlay.neighbors(layer), "region_a", "region_b") == expected
 
-    across = overlay.intersecting_regions(layer.where("region_id >= 2"), layer.where("region_id < 2"))
+    across = overlay.intersecting_regions(
+        layer.where("region_id >= 2"), layer.where("region_id < 2")
+    )
     assert tuples(across, "right_id", "left_id") == [(i, j) for i, j in expected if i < 2 <= j]
 
 
 def test_rivers_meet_what_they_touch_but_not_the_region_around_their_hole(spark, shapes):
     chance = random.Random(3)
-    courses = [[(3, 3), (3, 7)], [(0, -1), (0, 1)], [(11, 11), (12, 12)], [(1, 1)], [(1, 1), (1, 9)]]
+    courses = [
+        [(3, 3), (3, 7)], [(0, -1), (0, 1)], [(11, 11), (12, 12)], [(1, 1)], [(1, 1), (1, 9)]
+    ]
     courses += [[(x, chance.randint(-12, 12)) for x in range(s, s + 3)] for s in range(-12, 12)]
     courses += [[(x / 2, -6) for x in range(-40, 40)]]
     found = overlay.regions_along_rivers(regions(spark, courses, "course"), regions(spark, shapes))
@@ -124,8 +132,12 @@ def globe():
     points = [(chance.uniform(-180, 180), chance.uniform(-90, 90)) for _ in range(600)]
     points += [(chance.gauss(-75, 0.02), chance.gauss(45, 0.02)) for _ in range(300)]
     points += [(10.0, 10.0)] * 400 + [(180.0, 0.0), (0.0, 90.0), (-179.95, 51.0)]
-    centres = [(179.9, 51.0), (-180.0, 0.1), (0.0, 89.5), (33.0, -90.0), (10.0, 10.0), (-75.0, 45.0)]
-    return points, centres + [(chance.uniform(-180, 180), chance.uniform(-90, 90)) for _ in range(20)]
+    centres = [
+        (179.9, 51.0), (-180.0, 0.1), (0.0, 89.5), (33.0, -90.0), (10.0, 10.0), (-75.0, 45.0)
+    ]
+    return points, centres + [
+        (chance.uniform(-180, 180), chance.uniform(-90, 90)) for _ in range(20)
+    ]
 
 
 def test_radius_search_across_longitude_180_and_the_poles(spark, globe):
@@ -135,7 +147,9 @@ def test_radius_search_across_longitude_180_and_the_poles(spark, globe):
     assert tuples(found, "request_id", "series_id") == [
         (i, j)
         for i, (*centre, km) in enumerate(circles)
-        for j in np.flatnonzero(geometry.distances_km(centre, points) <= (500 if km is None else km))
+        for j in np.flatnonzero(
+            geometry.distances_km(centre, points) <= (500 if km is None else km)
+        )
     ]
 
 
@@ -236,7 +250,8 @@ def test_exported_counties_are_faithful_and_small(spark, data_dir, snapshot):
         after = [ring for rings in feature["geometry"]["coordinates"] for ring in rings]
         for ring, simple in zip(before, after, strict=True):
             assert_faithful(ring, list(map(tuple, simple)), 0.01)
-        assert (row.points_before, row.points_after) == (sum(map(len, before)), sum(map(len, after)))
+        assert row.points_before == sum(map(len, before))
+        assert row.points_after == sum(map(len, after))
         assert row.points_after <= 1.25 * sum(max(len(douglas_peucker(r, 0.01)), 4) for r in before)
 
 
@@ -245,16 +260,21 @@ def test_geojson_reads_back_to_the_same_numbers(spark, data_dir, snapshot):
     features = dict(queries.export_geojson(spark, data_dir).collect())
     assert features.keys() == shapes.keys()
     for region_id, feature in features.items():
-        assert json.dumps(json.loads(feature)["geometry"]["coordinates"]) == json.dumps(shapes[region_id])
+        coordinates = json.loads(feature)["geometry"]["coordinates"]
+        assert json.dumps(coordinates) == json.dumps(shapes[region_id])
     for marker in queries.series_map_data(spark, data_dir).collect():
         point = {"type": "Point", "coordinates": [marker.longitude, marker.latitude]}
         assert json.loads(marker.geojson) == point
 
 
 def test_series_without_coordinates_move_to_their_publisher_once(spark, warehouse):
-    offices = [{"source_id": 1, "location_wkt": "point (1 2)"}, {"source_id": 2, "location_wkt": "?"}]
+    offices = [
+        {"source_id": 1, "location_wkt": "point (1 2)"}, {"source_id": 2, "location_wkt": "?"}
+    ]
     warehouse.replace(SOURCES, table(spark, SOURCES, offices))
-    known = series(spark, {"location": (5.0, 6.0)}, {"location": (5.0, None)}, "FX1", {"source_id": 9})
+    known = series(
+        spark, {"location": (5.0, 6.0)}, {"location": (5.0, None)}, "FX1", {"source_id": 9}
+    )
     warehouse.replace(SERIES, known)
     origins = [mapping(enrich.assign_locations(warehouse), "series_id", "origin") for _ in range(2)]
     assert origins[0] == {1: "own", 2: "publisher", 3: "none", 4: "none"}

@@ -39,7 +39,9 @@ def test_centrality_is_the_fixed_point(spark, data_dir, snapshot):
 
 
 def test_centrality_with_a_closed_cycle_and_unusable_links(spark):
-    edges = [(0, 1, 0.5), (1, 0, 0.5), (1, 2, 0.1), (1, 2, 0.2), (3, 2, 0.9), (3, 3, 1.0), (9, 0, 1.0)]
+    edges = [
+        (0, 1, 0.5), (1, 0, 0.5), (1, 2, 0.1), (1, 2, 0.2), (3, 2, 0.9), (3, 3, 1.0), (9, 0, 1.0)
+    ]
     edges += [(4, 0, strength) for strength in (None, 0.0, -1.0, float("nan"), float("inf"))]
     found = centrality.pagerank(links(spark, "LEADS", edges), numbered_series(spark, 5))
     assert tuples(found) == solve_pagerank(range(5), edges)
@@ -52,7 +54,9 @@ def test_the_strongest_path_need_not_be_the_shortest(spark):
     influences = links(spark, "INFLUENCES", chain + others + too_weak_or_odd)
     nodes = numbered_series(spark, 17)
     found = reach.transmission(influences, nodes, nodes.where("series_id = 0"))
-    assert tuples(found) == [*((n, n, 1.0) for n in range(13)), (13, 1, 1.0), (14, 2, 1.0), (15, 3, 0.9)]
+    assert tuples(found) == [
+        *((n, n, 1.0) for n in range(13)), (13, 1, 1.0), (14, 2, 1.0), (15, 3, 0.9)
+    ]
     assert reach.transmission(influences, nodes, nodes.limit(0)).isEmpty()
 
 
@@ -71,11 +75,15 @@ def test_edges_with_a_missing_end_are_set_aside(spark, warehouse):
     setup.register_sources(warehouse, NOW)
     alike = {"geography": "1", "category": "1", "series_type": "FX"}
     warehouse.replace(SERIES, series(spark, alike, {"source_id": 9}))
-    census = graph.build_graph(warehouse, links(spark, "LEADS", [(1, 2, 0.5), (1, 1, 0.5), (1, 3, 0.5)]))
+    census = graph.build_graph(
+        warehouse, links(spark, "LEADS", [(1, 2, 0.5), (1, 1, 0.5), (1, 3, 0.5)])
+    )
     rejected = {label: n for label, n in mapping(census, "label", "rejected_count").items() if n}
     assert rejected == {"LEADS": 1, "PUBLISHED_BY": 1}
 
     stored = graph.read_graph(warehouse)
     assert stored.vertices.select("id").distinct().count() == 6
     assert tuples(stored.find("Indicator", type="FX"), "name") == [("S1",)]
-    assert tuples(stored.match("PUBLISHED_BY"), "source.name", "target.id") == [("S1", "DataSource:1")]
+    assert tuples(stored.match("PUBLISHED_BY"), "source.name", "target.id") == [
+        ("S1", "DataSource:1")
+    ]

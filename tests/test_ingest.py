@@ -10,7 +10,7 @@ from macroloom.operators.freshness import FRESH, NO_DATA
 from macroloom.operators.runs import current_runs
 from macroloom.schemas import CATALOG_LINES, RESPONSES, RUN_LOG
 from macroloom.sources.providers import VALET
-from tests.support.rows import NOW, TODAY, day, metadata, table, tuples, values
+from tests.support.rows import NOW, TODAY, day, frame, metadata, table, tuples, values
 
 
 @pytest.fixture
@@ -87,7 +87,9 @@ def test_a_load_that_stops_is_logged_and_a_rerun_completes_it(spark, ready, monk
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ingest, "apply_changes", stop)
         ingest.ingest(ready, responses, NOW)
-    assert tuples(logged_runs(ready), "status", "error_message") == [("failed", "OSError: disk full")]
+    assert tuples(logged_runs(ready), "status", "error_message") == [
+        ("failed", "OSError: disk full")
+    ]
 
     assert ingest.ingest(ready, responses, NOW).ok
     assert tuples(logged_runs(ready), "status", "error_message") == [("success", None)]
@@ -125,6 +127,15 @@ def test_a_bulk_load_goes_on_after_a_failed_series(spark, ready):
     assert tuples(ready.series, "source_series_id") == [("GOOD",), ("HALF",)]
 
 
+def test_series_registered_by_hand_keep_their_first_description(spark, ready):
+    ddl = "source_series_id string, series_name string, series_type string"
+    for rows in ([("A", "First", "FX")], [("A", "Second", None), ("B", "Other", "Macro")]):
+        ingest.register_by_hand(ready, "FRED", frame(spark, ddl, rows), NOW)
+    assert tuples(ready.series, "series_name", "series_type") == [
+        ("First", "FX"), ("Other", "Macro")
+    ]
+
+
 def test_an_unregistered_provider_is_an_error(spark, warehouse):
     with pytest.raises(UnknownSourceError, match="VALET"):
         ingest.register_only(warehouse, table(spark, RESPONSES, []), NOW, [VALET])

@@ -85,7 +85,9 @@ def test_forecasts_beat_repeating_the_last_value_on_the_held_out_year(spark, dat
     for row in queries.series_forecast(spark, data_dir).collect():
         assert np.isfinite(row.forecast)
         if row.actual is not None:
-            errors[row.series_id] += np.abs(np.array([row.forecast, last[row.series_id]]) - row.actual)
+            errors[row.series_id] += np.abs(
+                np.array([row.forecast, last[row.series_id]]) - row.actual
+            )
     assert statistics.median(ours / naive for ours, naive in errors.values() if naive) <= 0.9
 
 
@@ -107,7 +109,9 @@ def best_of_repeated_two_means(points):
 
 def test_regimes_have_exact_features_and_tight_clusters(spark, data_dir, duck):
     labelled = queries.regime_detection(spark, data_dir).toArrow()
-    assert_same_result(labelled.drop_columns("regime"), run_sql(duck, statement("quarterly_growth")))
+    assert_same_result(
+        labelled.drop_columns("regime"), run_sql(duck, statement("quarterly_growth"))
+    )
     for _, quarters in labelled.to_pandas().groupby("geography"):
         features = quarters[list(regimes.FEATURES)].to_numpy()
         points = (features - features.mean(axis=0)) / features.std(axis=0)
@@ -117,7 +121,7 @@ def test_regimes_have_exact_features_and_tight_clusters(spark, data_dir, duck):
 
 
 def test_constant_features_do_not_disturb_the_regimes(spark):
-    ddl = f"geography string, quarter date, {', '.join(f'{name} double' for name in regimes.FEATURES)}"
+    ddl = "geography string, quarter date, " + ", ".join(f"{n} double" for n in regimes.FEATURES)
     rows = [("A", date(2000 + n, 1, 1), 3.0 if n < 15 else -1.0, 0.1, 0.1) for n in range(20)]
     too_short = [("B", *row[1:]) for row in rows[:19]]
     found = regimes.label_regimes(frame(spark, ddl, rows + too_short))

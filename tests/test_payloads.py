@@ -24,7 +24,9 @@ def test_valet_values_come_in_three_shapes(spark):
         5,
         None,
     ]
-    parsed = parse(spark, [response(1, "VALET", "A.b", "observations", {"observations": entries})] * 2)
+    parsed = parse(
+        spark, [response(1, "VALET", "A.b", "observations", {"observations": entries})] * 2
+    )
     assert tuples(payloads.accepted_entries(parsed), "position", "observation_date", "value") == [
         (1, day("2024-01-02"), number("1.33")),
         (2, day("2024-01-03"), number("1.34")),
@@ -44,7 +46,9 @@ def test_freds_mark_for_a_missing_value_is_never_bad(spark):
 
 def test_a_good_body_is_exactly_one_json_object(spark):
     good = ["{}", ' {"observations": 5}\n', '{"observations": null}', '{"observations": []}']
-    bad = [None, "", "null", "[{}]", "<html>", '{"a": [1,', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}"]
+    bad = [
+        None, "", "null", "[{}]", "<html>", '{"a": [1,', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}"
+    ]
     rows = [response(i, "FRED", "A", "observations", body) for i, body in enumerate(good + bad)]
     rows += [response(90, "FRED", "A", "observations", "<html>", http_status=500)]
     rows += [response(91, "OTHER", "A", "observations", "<html>")]

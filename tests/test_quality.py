@@ -18,9 +18,13 @@ from tests.support.rows import TODAY, feed, mapping, observations, series, tuple
 def test_limits_are_strict_and_the_worst_series_come_first(spark):
     ages = [3, 4, 7, 8, -2, 30]
     known = series(spark, *[{"frequency": "D"}] * 7)
-    stored = observations(spark, [(i, TODAY - timedelta(n), 1) for i, n in enumerate(ages, start=1)])
+    stored = observations(
+        spark, [(i, TODAY - timedelta(n), 1) for i, n in enumerate(ages, start=1)]
+    )
     report = freshness.dashboard(stored, known, TODAY)
-    shown = report.select("days_since_last_update", "freshness_status", "days_until_stale").collect()
+    shown = report.select(
+        "days_since_last_update", "freshness_status", "days_until_stale"
+    ).collect()
     assert list(map(tuple, shown)) == [
         (30, STALE, -23),
         (8, STALE, -1),
@@ -73,7 +77,9 @@ def test_red_flags_are_raised_only_beyond_their_limits(spark):
 def test_the_gate_refuses_a_batch_and_its_offenders_can_be_listed(spark):
     rows = [(1, 1, TODAY, 1, 0), (2, 1, TODAY, 2, 0), (3, 9, TODAY, 3, 0), (4, None, TODAY, 4, 0)]
     tables = {FEED.name: feed(spark, [*rows, rows[-1]]), SERIES.name: series(spark, "é" * 100)}
-    with pytest.raises(ConstraintError, match="2 rows of observation_feed break the rule 'not_null'"):
+    with pytest.raises(
+        ConstraintError, match="2 rows of observation_feed break the rule 'not_null'"
+    ):
         constraints.require_valid(tables)
 
     offenders = tuples(constraints.offending_rows(tables), "rule", "record")
@@ -97,7 +103,9 @@ def test_feed_quartiles_are_within_one_percent_of_their_rank(spark, data_dir, du
     }
     for row in profiles:
         values, n = exact[row.series_id], row.value_count
-        assert [float(row.min_value), float(row.max_value)] == pytest.approx([values[0], values[-1]])
+        assert [float(row.min_value), float(row.max_value)] == pytest.approx(
+            [values[0], values[-1]]
+        )
         for share, found in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
             low = values[max(math.floor((share - 0.01) * n), 1) - 1]
             high = values[min(math.ceil((share + 0.01) * n) + 1, n) - 1]

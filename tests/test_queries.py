@@ -34,7 +34,9 @@ def test_query_equals_its_statement(query, spark, data_dir, duck, capsys):
     ("query", "source"),
     [(loading.register_fred_series, "FRED"), (loading.register_valet_series, "VALET")],
 )
-def test_registered_series_equal_the_statement_but_for_new_ids(query, source, spark, data_dir, duck):
+def test_registered_series_equal_the_statement_but_for_new_ids(
+    query, source, spark, data_dir, duck
+):
     result = query(spark, data_dir)
     expected = f"""SELECT * EXCLUDE (source_name) FROM ({statement("series_after_registration")})
                    WHERE source_name = '{source}'"""

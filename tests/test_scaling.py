@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macroloom.operators.scaling import ranking
-from macroloom.operators.scaling.joins import SaltedRows, unordered_pairs
+from macroloom.operators.scaling.joins import SaltedRows, broadcast_if_small, unordered_pairs
 from tests.support.rows import mapping, tuples
 
 
@@ -68,10 +68,19 @@ def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark):
     lookup = spark.range(3000).selectExpr("id AS key", "-id AS found")
     joined = SaltedRows(rows, ["key"], ["id"], rows_per_salt=50).join(lookup, "left")
     assert tuples(joined) == tuples(rows.join(lookup, "key", "left"))
-    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy(
+        "task"
+    ).count()
     assert max(mapping(tasks, "task", "count").values()) < 2000 / 2
 
 
+@pytest.mark.parametrize(("max_bytes", "join"), [(2000, "Broadcast"), (1000, "SortMerge")])
+def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, capsys, max_bytes, join):
+    side = spark.range(10).withColumn("text", F.lit("x" * 100))
+    spark.range(100).join(broadcast_if_small(side, max_bytes), "id").explain()
+    assert join in capsys.readouterr().out
+
+
 def test_every_pair_forms_once(spark):
-    pairs = unordered_pairs(spark.range(30), "id")
-    assert tuples(pairs.selectExpr("a.id AS low", "b.id AS high")) == list(combinations(range(30), 2))
+    pairs = unordered_pairs(spark.range(30), "id").selectExpr("a.id AS low", "b.id AS high")
+    assert tuples(pairs) == list(combinations(range(30), 2))

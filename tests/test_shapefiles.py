@@ -18,11 +18,14 @@ from tests.support.rows import table, tuples
 
 FIELDS = {"name": "string", "area": "bigint"}
 STRICT, SHARDED = Layer("L", FIELDS, projected=True), Layer("L", FIELDS, projected=False)
-GEOGRAPHIC = 'GEOGCS["G",DATUM["D",SPHEROID["Clarke",6378206.4,294.9786982]],UNIT["Degree",0.0174533]]'
+GEOGRAPHIC = (
+    'GEOGCS["G",DATUM["D",SPHEROID["Clarke",6378206.4,294.9786982]],UNIT["Degree",0.0174533]]'
+)
 # The worked example for the ellipsoid in Snyder's manual.
 LAMBERT = (
-    f'PROJCS["P",{GEOGRAPHIC},PROJECTION["Lambert_Conformal_Conic"],PARAMETER["False_Easting",100.0],'
-    'PARAMETER["False_Northing",0.0],PARAMETER["Central_Meridian",-96.0],'
+    f'PROJCS["P",{GEOGRAPHIC},PROJECTION["Lambert_Conformal_Conic"],'
+    'PARAMETER["False_Easting",100.0],PARAMETER["False_Northing",0.0],'
+    'PARAMETER["Central_Meridian",-96.0],'
     'PARAMETER["Standard_Parallel_1",33.0],PARAMETER["Standard_Parallel_2",45.0],'
     'PARAMETER["Latitude_Of_Origin",23.0],UNIT["Meter",1.0]]'
 )
@@ -46,12 +49,16 @@ def shp(*shapes):
 def dbf(*rows, encoding="latin-1"):
     header = struct.pack("<B3xIHH20x", 3, len(rows), 97, 21)
     fields = struct.pack("11sc4xB15x" * 2, b"AREA", b"N", 8, b"Name", b"C", 12) + b"\r"
-    records = (b" " + area.encode().rjust(8) + name.encode(encoding).ljust(12) for name, area in rows)
+    records = (
+        b" " + area.encode().rjust(8) + name.encode(encoding).ljust(12) for name, area in rows
+    )
     return header + fields + b"".join(records) + b"\x1a"
 
 
 def files(spark, contents):
-    return table(spark, BOUNDARY_FILES, [(path, "L", None, data) for path, data in contents.items()])
+    return table(
+        spark, BOUNDARY_FILES, [(path, "L", None, data) for path, data in contents.items()]
+    )
 
 
 def test_the_inverse_projection_matches_the_published_example():
@@ -73,7 +80,9 @@ def test_a_folder_of_files_loads_with_holes_in_their_smallest_shells(spark, ware
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    loaded = boundaries.load_layer(warehouse, read_files(spark, str(tmp_path), "L"), STRICT, "layer")
+    loaded = boundaries.load_layer(
+        warehouse, read_files(spark, str(tmp_path), "L"), STRICT, "layer"
+    )
 
     nested, empty, projected = loaded.orderBy("file_path", "record_no").collect()
     assert nested.geom == [[outer, lake], [island, pond]]
@@ -86,10 +95,18 @@ def test_a_folder_of_files_loads_with_holes_in_their_smallest_shells(spark, ware
         ("Île", 3, 1, 0, 5),
     ]
 
+    for layer in ("one", "two", "one"):
+        regions = boundaries.publish_regions(warehouse, loaded, layer)
+    assert regions.count() == regions.select("region_id").distinct().count() == 6
+
 
 @pytest.mark.parametrize(
     ("name", "content"),
-    [("a.dbf", None), ("a.shp", shp([SHELL])[:-1]), ("a.prj", b'PROJCS["P",PROJECTION["Mercator"]]')],
+    [
+        ("a.dbf", None),
+        ("a.shp", shp([SHELL])[:-1]),
+        ("a.prj", b'PROJCS["P",PROJECTION["Mercator"]]'),
+    ],
 )
 def test_a_bad_file_fails_the_strict_load_and_keeps_the_old_table(spark, warehouse, name, content):
     warehouse.save("layer", spark.range(3))
@@ -114,7 +131,9 @@ def test_the_sharded_load_skips_and_lists_what_is_damaged(spark, warehouse):
         "e.shp": shp([SHELL]),
         "e.dbf": b"\x03" + b"junk" * 50,
     }
-    features, skipped = boundaries.load_sharded_layer(warehouse, files(spark, contents), SHARDED, "t")
+    features, skipped = boundaries.load_sharded_layer(
+        warehouse, files(spark, contents), SHARDED, "t"
+    )
     assert tuples(features, "file_path", "record_no", "name") == [
         ("a.shp", 1, "1"),
         ("a.shp", 5, "5"),
@@ -136,7 +155,9 @@ def test_the_sample_layers_agree_with_their_index_files(spark, data_dir, snapsho
     """The loader never reads a .shx or a record's own box, so these check it independently."""
     contents = dict(snapshot.read(BOUNDARY_FILES).select("file_path", "content").collect())
     for row in queries.load_sharded_layer(spark, data_dir).collect():
-        (words,) = struct.unpack_from(">i", contents[row.file_path[:-1] + "x"], 92 + 8 * row.record_no)
+        (words,) = struct.unpack_from(
+            ">i", contents[row.file_path[:-1] + "x"], 92 + 8 * row.record_no
+        )
         *box, rings, points = struct.unpack_from("<4dii", contents[row.file_path], 2 * words + 12)
         assert box == [row.west, row.south, row.east, row.north]
         assert (rings, points) == (row.polygon_count + row.hole_count, row.point_count)

@@ -15,7 +15,8 @@ CALLS = {
         SELECT series_id, latest.* FROM (SELECT DISTINCT series_id FROM economic_observations),
         LATERAL get_latest_observations(series_id) AS latest""",
     "check_staleness": """
-        SELECT found.* FROM series_metadata s, LATERAL check_data_staleness(s.series_id) AS found""",
+        SELECT found.* FROM series_metadata s,
+        LATERAL check_data_staleness(s.series_id) AS found""",
     "series_within_radius": """
         SELECT request_id, found.* FROM sites,
         LATERAL find_series_near_location(lat, lon, radius_km) AS found""",

@@ -12,8 +12,18 @@ from macroloom.schemas import FEED, OBSERVATIONS, RESPONSES, RUN_LOG, SERIES
 from macroloom.streaming import feed as feed_streams
 from macroloom.streaming import quotes, responses
 from macroloom.streaming.runner import StreamOptions
-from tests.support import rows as build
-from tests.support.rows import NOW, day, feed, metadata, number, observations, series, tuples, values
+from tests.support.rows import (
+    NOW,
+    day,
+    feed,
+    metadata,
+    number,
+    observations,
+    series,
+    table,
+    tuples,
+    values,
+)
 
 
 @pytest.fixture
@@ -33,7 +43,9 @@ def deliver(warehouse, tmp_path):
 def test_observations_wait_for_their_metadata_and_old_revisions_lose(spark, warehouse, deliver):
     setup.register_sources(warehouse, NOW)
     warehouse.replace(SERIES, series(spark, "KNOWN"))
-    warehouse.replace(OBSERVATIONS, observations(spark, [(1, "1990-01-01", 0), (1, "1991-01-01", 0)]))
+    warehouse.replace(
+        OBSERVATIONS, observations(spark, [(1, "1990-01-01", 0), (1, "1991-01-01", 0)])
+    )
     first = [
         values(5, "FRED", "KNOWN", [("1990-01-01", "5")]),
         values(6, "FRED", "KNOWN", [("1991-01-01", "6"), ("never", "6")]),
@@ -47,8 +59,8 @@ def test_observations_wait_for_their_metadata_and_old_revisions_lose(spark, ware
         metadata(4, "FRED", "UNTITLED", None),
         first[1],
     ]
-    deliver(responses.start_ingestion, build.table(spark, RESPONSES, first))
-    deliver(responses.start_ingestion, build.table(spark, RESPONSES, second))
+    deliver(responses.start_ingestion, table(spark, RESPONSES, first))
+    deliver(responses.start_ingestion, table(spark, RESPONSES, second))
 
     stored = warehouse.observations.join(warehouse.series, "series_id")
     assert tuples(stored, "source_series_id", "value") == [("KNOWN", 0), ("KNOWN", 5), ("NEW", 7)]
@@ -62,12 +74,18 @@ def test_observations_wait_for_their_metadata_and_old_revisions_lose(spark, ware
     ]
 
 
-def test_the_monthly_rollup_survives_a_stop_between_its_writes(spark, warehouse, deliver, monkeypatch):
+def test_the_monthly_rollup_survives_a_stop_between_its_writes(
+    spark, warehouse, deliver, monkeypatch
+):
     warehouse.replace(SERIES, series(spark, "A"))
-    stored = [(1, "2023-01-01", 1), (1, "2024-01-01", 2), (1, "2025-01-01", 3), (1, "2025-02-01", 4)]
+    stored = [
+        (1, "2023-01-01", 1), (1, "2024-01-01", 2), (1, "2025-01-01", 3), (1, "2025-02-01", 4)
+    ]
     warehouse.replace(OBSERVATIONS, observations(spark, stored))
     newer = feed(spark, [(5, 1, "2024-01-01", None, 5), (6, 1, "2025-01-09", 5, 5)])
-    older = feed(spark, [(1, 1, "2024-01-01", 9, 1), (2, 1, "2025-01-09", 9, 1), (3, 7, NOW.date(), 9, 1)])
+    older = feed(
+        spark, [(1, 1, "2024-01-01", 9, 1), (2, 1, "2025-01-09", 9, 1), (3, 7, NOW.date(), 9, 1)]
+    )
 
     def stop(*_):
         raise OSError("stopped")
@@ -110,7 +128,7 @@ def test_late_quotes_are_set_aside_until_the_manual_refresh(spark, warehouse, de
             (feed_id, 1, None, number(value), NOW + timedelta(days), NOW + timedelta(days) + delay)
             for feed_id, days, value, delay in rows
         ]
-        return build.table(spark, FEED, typed)
+        return table(spark, FEED, typed)
 
     def daily_rates():
         return tuples(warehouse.read(quotes.DAILY_RATES), "day", "quote_count", "avg_rate")

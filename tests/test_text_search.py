@@ -38,12 +38,16 @@ def test_trigram_search_takes_the_better_field_and_breaks_ties_by_id(spark):
 
 
 @pytest.mark.parametrize(("max_edits", "comparisons_per_name"), [(2, 1000), (2, 0), (1, 2), (0, 0)])
-def test_the_edit_distance_join_is_exact_however_often_it_splits(spark, max_edits, comparisons_per_name):
+def test_the_edit_distance_join_is_exact_however_often_it_splits(
+    spark, max_edits, comparisons_per_name
+):
     chance = random.Random(max_edits)
 
     def names():
         words = ["".join(chance.choices("aé𝒳", k=chance.randint(0, 6))) for _ in range(200)]
-        return sorted({chance.choice(["{}", "Rate {} b", "Rat {}b"]).format(word) for word in words})
+        return sorted(
+            {chance.choice(["{}", "Rate {} b", "Rat {}b"]).format(word) for word in words}
+        )
 
     lefts, rights = names(), names()
     left, right = (frame(spark, "name string", zip([*side, None])) for side in (lefts * 2, rights))
@@ -56,4 +60,6 @@ def test_catalog_names_match_as_they_would_by_comparing_all(spark, data_dir, sna
     lines = tuples(snapshot.read(CATALOG_LINES).dropna(subset="name"), "line_no", "name")
     names = tuples(snapshot.series, "series_id", "series_name")
     distances = ((i, j, a, b, edits_within(a, b, 2)) for i, a in lines for j, b in names)
-    assert tuples(queries.edit_distance_match(spark, data_dir)) == [d for d in distances if d[4] <= 2]
+    assert tuples(queries.edit_distance_match(spark, data_dir)) == [
+        d for d in distances if d[4] <= 2
+    ]

@@ -91,7 +91,9 @@ def test_only_the_last_delivery_of_a_quote_counts(spark):
 
     corrected = [quote(1, 0, 9, 0), quote(2, 0, 1, 0), quote(2, 0, 1, 0)]
     withdrawn = [quote(4, 5, 7, 0), quote(3, 5, None, 1)]
-    feed = build.table(spark, FEED, [*corrected, *withdrawn, quote(5, 23, 3, 0), quote(6, 24, 5, 0)])
+    feed = build.table(
+        spark, FEED, [*corrected, *withdrawn, quote(5, 23, 3, 0), quote(6, 24, 5, 0)]
+    )
     summary = rollups.daily_quote_summary(feed, series(spark, {"series_type": "FX"}))
     assert tuples(summary, "day", "quote_count", "open_rate", "close_rate", "daily_change") == [
         (day("2025-07-01"), 2, 1, 3, None),
@@ -113,7 +115,9 @@ def test_affordability_needs_an_income_on_the_same_date(spark):
 
 
 def test_a_history_reads_only_its_years_and_its_series(spark, warehouse, capsys):
-    rows = [(series_id, f"{year}-06-01", year) for series_id in (1, 2) for year in range(2018, 2023)]
+    rows = [
+        (series_id, f"{year}-06-01", year) for series_id in (1, 2) for year in range(2018, 2023)
+    ]
     stored = warehouse.replace(OBSERVATIONS, observations(spark, rows))
     found = selection.series_history(
         stored, series(spark, "A", "B"), code="B", start=day("2019-06-01"), end=day("2021-05-31")

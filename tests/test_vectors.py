@@ -39,7 +39,9 @@ def clustered():
 
 def test_only_whole_finite_vectors_are_usable(spark):
     inf, nan = float("inf"), float("nan")
-    lists = [[1.0, -1.0], [0.0, -0.0], [1.0], None, [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, -inf]]
+    lists = [
+        [1.0, -1.0], [0.0, -0.0], [1.0], None, [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, -inf]
+    ]
     rows = frame(spark, "i bigint, v array<float>", enumerate(lists))
     assert tuples(vectors.usable_vectors(rows, "i", "v", dimensions=2), "id") == [(0,)]
     assert tuples(vectors.usable_vectors(rows, "i", "v", True, dimensions=2), "id") == [(0,), (1,)]
@@ -110,7 +112,9 @@ def test_the_stored_index_is_well_clustered_and_finds_most_neighbours(spark, sna
     vector_index.build_vector_index(warehouse)
     stored = vector_index.read_vector_index(warehouse)
     ids, corpus = as_matrix(vectors.series_vectors(snapshot.series))
-    _, lists, similarities, sizes = map(np.array, zip(*tuples(vector_index.list_assignments(stored))))
+    _, lists, similarities, sizes = map(
+        np.array, zip(*tuples(vector_index.list_assignments(stored)))
+    )
     assert similarities == approx((corpus @ stored.centres.T).max(axis=1))
     assert np.array_equal(sizes, np.bincount(lists)[lists])
 
@@ -135,6 +139,17 @@ def test_similar_series_finds_most_true_neighbours(spark, data_dir, snapshot):
     assert recall(queries.similar_series(spark, data_dir), ids, ids, cosines) >= 0.8
 
 
+def test_long_lists_are_refined_without_losing_most_neighbours(spark):
+    chance = np.random.default_rng(10)
+    topics = np.repeat(chance.normal(size=(20, 32)), 10, axis=0) + 0.6 * chance.normal(
+        size=(200, 32)
+    )
+    rows = as_rows(spark, np.repeat(topics, 15, axis=0) + 0.4 * chance.normal(size=(3000, 32)))
+    ids, corpus = as_matrix(rows)
+    found = index.similar_vectors(rows, max_list_size=40)
+    assert recall(found, ids, ids, corpus @ corpus.T - 9 * np.eye(len(ids))) >= 0.9
+
+
 def test_only_missing_embeddings_are_encoded_and_only_once(spark, warehouse):
     texts = ["bond yield, ten years", "Bond yield (five years)", "retail sales", "", None]
     rows = [{"series_description": text} for text in [*texts, texts[0]]]

@@ -87,7 +87,9 @@ def test_a_refresh_replaces_only_the_months_in_its_range(spark, warehouse):
     warehouse.replace(OBSERVATIONS, observations(spark, [*revised, (2, "2025-01-01", 3)]))
     for _ in range(2):
         rollups.refresh_range(warehouse, day("2023-12-01"), day("2025-01-02"))
-        assert tuples(warehouse.read(rollups.MONTHLY_ROLLUP), "series_id", "month", "avg_value") == [
+        assert tuples(
+            warehouse.read(rollups.MONTHLY_ROLLUP), "series_id", "month", "avg_value"
+        ) == [
             (1, day("2023-11-01"), 1.0),
             (1, day("2023-12-01"), 2.0),
             (1, day("2025-01-01"), 2.0),
@@ -98,7 +100,9 @@ def test_a_refresh_replaces_only_the_months_in_its_range(spark, warehouse):
 
 def test_a_write_that_stops_while_publishing_is_completed_later(spark, warehouse, monkeypatch):
     warehouse.replace(SERIES, series(spark, "A"))
-    warehouse.replace(OBSERVATIONS, observations(spark, [(1, "2024-01-01", 1), (1, "2023-01-01", 0)]))
+    warehouse.replace(
+        OBSERVATIONS, observations(spark, [(1, "2024-01-01", 1), (1, "2023-01-01", 0)])
+    )
 
     def lose_the_year_and_stop(*_, **__):
         shutil.rmtree(Path(warehouse.path(OBSERVATIONS)) / "year=2024")

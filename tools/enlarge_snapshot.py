@@ -33,7 +33,8 @@ def main(source: str, target: str, copies: int) -> None:
                 THEN regexp_replace(code, '^(ATNHPIUS|MHI..)', '\\1' || (100 + k))
             ELSE trim(code) || '_' || k END;
         CREATE MACRO new_name(name, k) AS if(k = 0, name, regexp_replace(
-            name, '( County)?$', translate(md5(k::VARCHAR)[:6], '0123456789', 'ghiklmnopr') || '\\1'));
+            name, '( County)?$',
+            translate(md5(k::VARCHAR)[:6], '0123456789', 'ghiklmnopr') || '\\1'));
         CREATE MACRO moved(p, k) AS if(abs(p.lon) > 170, {{lon: p.lon, lat: p.lat - k * 1.25}},
             {{lon: p.lon + (k % {COLUMNS}) * 32, lat: p.lat - (k // {COLUMNS}) * 10}});
         CREATE MACRO hot(code) AS (SELECT min(series_id) FROM series_metadata
@@ -41,7 +42,8 @@ def main(source: str, target: str, copies: int) -> None:
     """)
     changes = {
         "series_metadata": """new_id(series_id, k) AS series_id,
-            new_code(source_series_id, k) AS source_series_id, new_name(series_name, k) AS series_name,
+            new_code(source_series_id, k) AS source_series_id,
+            new_name(series_name, k) AS series_name,
             if(k % 3 = 1, {lon: -91.203125::DOUBLE, lat: 39.546875::DOUBLE}, moved(location, k))
                 AS location,
             list_transform(description_embedding, lambda x, i: (x + sign(k) * (
@@ -60,7 +62,8 @@ def main(source: str, target: str, copies: int) -> None:
         "ingestion_log": "new_id(log_id, k) AS log_id",
         "asset_catalog": """new_id(line_no, k) AS line_no, new_code(asset_id, k) AS asset_id,
             new_name(name, k) AS name""",
-        "boundaries": """new_id(region_id, k) AS region_id, if(k = 0, geoid, (100 + k) || geoid) AS geoid,
+        "boundaries": """new_id(region_id, k) AS region_id,
+            if(k = 0, geoid, (100 + k) || geoid) AS geoid,
             [[[moved(p, k) FOR p IN ring] FOR ring IN rings] FOR rings IN geom] AS geom,
             [moved(p, k) FOR p IN course] AS course""",
         "boundary_files": "k || '/' || file_path AS file_path",
