@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.sources.scratch import Scratch
 
-_FEWEST_ROUTES_PER_TASK, _MOST_ROUTES_PER_TASK = 20_000, 2_000_000
+_MIN_ROUTES_PER_TASK, _MAX_ROUTES_PER_TASK = 20_000, 2_000_000
 
 
 class Routes:
@@ -25,9 +25,10 @@ class Routes:
         routes = edges.selectExpr("node", "target", "weight", "false AS stays").union(
             nodes.selectExpr("node", "node", "NULL", "true")
         )
-        stored, size = scratch.measured_table(routes, rows=F.count("*"))
-        session = _stepping_session(stored.sparkSession, size["rows"])
-        self._routes = SaltedRows(scratch.reopen(stored, session), ["node"], spread_by=["target"])
+        session = _stepping_session(edges.sparkSession)
+        stored, size = scratch.for_session(session).measured_table(routes, rows=F.count("*"))
+        session.conf.set("spark.sql.shuffle.partitions", _task_count(session, size["rows"]))
+        self._routes = SaltedRows(stored, ["node"], spread_by=["target"])
 
     def step(self, state: DataFrame, aggregates: Sequence[str], sends: str = "true") -> DataFrame:
         """The next state: SQL `aggregates` over what reaches each node from those that send."""
@@ -35,17 +36,20 @@ class Routes:
         return arrivals.groupBy(F.expr("target AS node")).agg(*map(F.expr, aggregates))
 
 
-def _stepping_session(spark: SparkSession, route_count: int) -> SparkSession:
-    """A session that runs a chain of steps as one job, with partitions sized for the routes.
+def _stepping_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that runs a chain of steps as one job.
 
     Adaptive execution would plan the chain anew after each step, and has nothing to learn here.
     """
-    cores = spark.sparkContext.defaultParallelism
-    to_fill_cores = min(cores, route_count / _FEWEST_ROUTES_PER_TASK)
-    tasks = math.ceil(max(1, to_fill_cores, route_count / _MOST_ROUTES_PER_TASK))
     session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.shuffle.partitions", tasks)
     # Steps that differ only in their place in the chain then share their generated code.
     session.conf.set("spark.sql.codegen.useIdInClassName", False)
     return session
+
+
+def _task_count(spark: SparkSession, route_count: int) -> int:
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, route_count / _MIN_ROUTES_PER_TASK)
+    return math.ceil(max(1, to_fill_cores, route_count / _MAX_ROUTES_PER_TASK))

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.columns import look_up
+from macroloom.session import shuffle_partitions
 
 # Keys beyond the hottest ones each hold under 1% of the rows; they are joined unsalted.
 _MAX_HOT_KEYS = 100
+_SALTS_PER_PARTITION = 8
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
@@ -54,7 +56,8 @@ class SaltedRows:
             .orderBy(F.desc("count"))
             .take(_MAX_HOT_KEYS)
         )
-        self._salts = {mark: math.ceil(count / rows_per_salt) for mark, count in hot}
+        enough = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        self._salts = {mark: min(math.ceil(count / rows_per_salt), enough) for mark, count in hot}
 
     def reuse_for(self, rows: DataFrame) -> SaltedRows:
         """Salt other rows whose keys are distributed alike, without counting again."""

@@ -31,9 +31,9 @@ def export_series_csv(observations: DataFrame, folder: str) -> None:
 def read_series_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read `export_series_csv` back. `line_no` counts the lines after each file's header."""
     with batched_listing(spark):
-        texts = spark.read.schema("value string, series_id bigint").text(
-            f"{folder}/{SERIES_CSV}", wholetext=True
-        )
+        files = spark.read.text(f"{folder}/{SERIES_CSV}", wholetext=True, recursiveFileLookup=True)
+    series_id = F.regexp_extract("_metadata.file_path", r"=(-?\d+)/[^/]*$", 1).cast("bigint")
+    texts = files.select(series_id.alias("series_id"), "value")
     fields = F.from_csv("line", f"observation_date date, value {VALUE}")
     return (
         texts.select("series_id", F.posexplode(F.split("value", "\n")).alias("line_no", "line"))

@@ -6,6 +6,7 @@ its true size.
 
 from __future__ import annotations
 
+import copy
 import itertools
 import tempfile
 import uuid
@@ -52,16 +53,18 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._folder.remove()
 
+    def for_session(self, spark: SparkSession) -> Scratch:
+        """The same scratch space, whose tables are read back by another session."""
+        other = copy.copy(self)
+        other._spark = spark
+        return other
+
     def table(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back."""
         path = f"{self._folder.path}/{next(self._numbers)}"
         parquet.writer(rows).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def reopen(self, table: DataFrame, session: SparkSession) -> DataFrame:
-        """One of these tables, read by another session."""
-        return session.read.schema(table.schema).parquet(*table.inputFiles())
-
     def measured_table(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
         """Write `rows` and read them back, computing aggregates over them in the same pass."""
         observation = Observation()

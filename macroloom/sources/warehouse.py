@@ -8,6 +8,7 @@ write that stops halfway is completed from its staged rows the next time the tab
 from __future__ import annotations
 
 import json
+import secrets
 import uuid
 from collections.abc import Callable, Collection
 
@@ -134,8 +135,11 @@ class Warehouse(Tables):
             writer = parquet.writer(arranged).partitionBy(column)
         else:
             writer = parquet.writer(rows)
-        return writer.option("partitionOverwriteMode", overwrite).option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
+        return (
+            writer.option("partitionOverwriteMode", overwrite)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            # Under a shared id, this job would also commit the files that a killed one left.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         )
 
     def _require_writable(self) -> None:

@@ -14,7 +14,7 @@ from macroloom.functions.sphere import great_circle_sql
 from macroloom.operators import freshness, fx, growth, history, housing, rollups, runs
 from macroloom.operators.geo import locations, maps
 from macroloom.operators.geo.proximity import DEFAULT_RADIUS_KM
-from macroloom.schemas import BOUNDARIES, RUN_LOG
+from macroloom.schemas import BOUNDARIES, FEED, RUN_LOG
 from macroloom.sources.tables import Tables
 
 
@@ -50,6 +50,8 @@ def _views(tables: Tables, as_of: date) -> dict[str, DataFrame]:
         "geography_summary": locations.by_geography(series),
         "type_centroids": locations.type_centroids(series),
     }
+    if tables.holds(FEED):
+        views["fx_daily_summary"] = rollups.daily_quote_summary(tables.read(FEED), series)
     if tables.holds(RUN_LOG):
         views["ingestion_log"] = runs.current_runs(tables.read(RUN_LOG))
     if tables.holds(BOUNDARIES):

@@ -44,7 +44,7 @@ def start_feed_merge(
 ) -> StreamingQuery:
     """Merge the feed into the observations, and pass each batch's changes to the `updates`."""
 
-    def apply(feed: DataFrame, _batch_id: int) -> None:
+    def apply(feed: DataFrame, _batch_key: str) -> None:
         with Scratch(warehouse.spark, name) as scratch:
             changes = scratch.table(feed_changes(feed, warehouse.series))
             apply_changes(warehouse, changes, options.clock(), keep_newer=True)

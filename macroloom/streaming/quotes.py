@@ -53,7 +53,7 @@ def start_daily_rates(
     delay = F.unix_micros("fetched_at") - F.unix_micros("quoted_at")
     marks = {"day": utc_day("quoted_at"), "too_late": delay > lookback // timedelta.resolution}
 
-    def apply(feed: DataFrame, _batch_id: int) -> None:
+    def apply(feed: DataFrame, _batch_key: str) -> None:
         fx_series = warehouse.series.where("series_type = 'FX'")
         quotes = feed.where("quoted_at IS NOT NULL").join(fx_series, "series_id", "left_semi")
         with Scratch(warehouse.spark, DAILY_RATES.name) as scratch:

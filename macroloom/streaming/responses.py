@@ -15,7 +15,7 @@ from macroloom.jobs.upsert import apply_changes
 from macroloom.operators import ingestion
 from macroloom.operators.merge import last_writes
 from macroloom.schemas import RESPONSES, VALUE, Table
-from macroloom.sources.payloads import parse_responses
+from macroloom.sources.payloads import from_providers, parse_responses
 from macroloom.sources.providers import PROVIDERS, Provider
 from macroloom.sources.scratch import Scratch
 from macroloom.sources.warehouse import Warehouse
@@ -45,8 +45,8 @@ def start_ingestion(
 ) -> StreamingQuery:
     """Load provider responses as they land, accepting revisions of any age."""
 
-    def apply(responses: DataFrame, batch_id: int) -> None:
-        ingest_batch(warehouse, responses, batch_id, options.clock(), providers)
+    def apply(responses: DataFrame, batch_key: str) -> None:
+        ingest_batch(warehouse, responses, batch_key, options.clock(), providers)
 
     return start_stream(JOB, warehouse, landing, RESPONSES, apply, options)
 
@@ -54,7 +54,7 @@ def start_ingestion(
 def ingest_batch(
     warehouse: Warehouse,
     responses: DataFrame,
-    batch_id: int,
+    batch_key: str,
     run_time: datetime,
     providers: Sequence[Provider] = PROVIDERS,
 ) -> None:
@@ -64,9 +64,7 @@ def ingest_batch(
     is not registered yet wait until it is.
     """
     ids = ingestion.source_ids(warehouse.sources, (provider.name for provider in providers))
-    responses = responses.where(F.col("source_name").isin(*ids)).withColumn(
-        "run_key", F.lit(str(batch_id))
-    )
+    responses = from_providers(responses, providers).withColumn("run_key", F.lit(batch_key))
     is_strict = F.col("source_name").isin([p.name for p in providers if p.strict])
     usable = (
         F.col("good")

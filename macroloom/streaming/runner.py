@@ -37,17 +37,25 @@ def start_stream(
     warehouse: Warehouse,
     landing: str,
     table: Table,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[[DataFrame, str], None],
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Call `apply_batch(rows, batch_id)` for the files of `table` that land in a folder."""
+    """Call `apply_batch(rows, batch_key)` for the files of `table` that land in a folder.
+
+    A replayed batch has the same key. A stream that starts over from a new checkpoint has new ones.
+    """
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply_batch(rows, f"{stream_id}/{batch_id}")
+
     if options.interval is None:
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": options.interval}
     return (
         stream_landing(warehouse.spark, landing, table, options.max_files_per_batch)
-        .writeStream.foreachBatch(apply_batch)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", options.checkpoint or f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

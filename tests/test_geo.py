@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from macroloom.functions.sphere import EARTH_RADIUS_KM, KM_PER_DEGREE
 from macroloom.jobs import enrich
 from macroloom.operators.geo import grid, measures, overlay, proximity
 from macroloom.operators.geo.simplify import simplified
@@ -186,6 +187,44 @@ def test_the_distance_to_a_region_is_to_its_edges(spark):
     assert tuples(found, "request_id", "region_id", "distance_km") == expected
 
 
+def test_sample_tracts_near_sites_agree_with_densely_sampled_borders(spark, data_dir, snapshot):
+    found = {
+        row[:2]: row.distance_km for row in queries.tracts_near_sites(spark, data_dir).collect()
+    }
+    centres = snapshot.read(SEARCHES).select("request_id", "lon", "lat").dropna().collect()
+    tracts = snapshot.read(BOUNDARIES).where("layer = 'us_tracts' AND size(geom) > 0")
+    for region_id, shape in tracts.select("region_id", "geom").collect():
+        ends = np.array([edge for rings in shape for ring in rings for edge in pairwise(ring)])
+        border = np.linspace(ends[:, 0], ends[:, 1], 400).reshape(-1, 2)
+        low, high = border.min(axis=0) - 0.5, border.max(axis=0) + 0.5
+        for request_id, *centre in centres:
+            exact = math.inf
+            if low[1] < centre[1] < high[1] and (centre[0] - low[0]) % 360 < high[0] - low[0]:
+                outside = geometry.place(centre, shape) == "outside"
+                exact = geometry.distances_km(centre, border).min() if outside else 0
+            if exact < 9.95 or (request_id, region_id) in found:
+                assert found[request_id, region_id] == approx(exact, abs=0.05)
+
+
+def test_sample_areas_agree_with_an_equal_area_projection(spark, data_dir, snapshot):
+    def shoelace(shape, project):
+        def area(ring):
+            corners = list(map(project, ring))
+            return abs(sum(geometry.turn(corners[0], a, b) for a, b in pairwise(corners))) / 2
+
+        return sum(area(shell) - sum(map(area, holes)) for shell, *holes in shape)
+
+    def cylindrical(point):
+        return KM_PER_DEGREE * point.lon, EARTH_RADIUS_KM * math.sin(math.radians(point.lat))
+
+    shapes = dict(snapshot.read(BOUNDARIES).select("region_id", "geom").dropna().collect())
+    areas = queries.region_areas(spark, data_dir)
+    assert tuples(areas, "region_id", "area_sq_deg", "area_sq_km") == [
+        (region_id, approx(shoelace(shape, tuple)), approx(shoelace(shape, cylindrical), rel=0.01))
+        for region_id, shape in sorted(shapes.items())
+    ]
+
+
 def test_areas_and_centroids(spark):
     holed = [[square(0, 0, 4, clockwise=True), square(0, 0, 2, clockwise=True)]]
     flat = [[[(0, 0), (1, 1), (2, 2), (0, 0)]]]

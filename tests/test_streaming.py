@@ -35,7 +35,9 @@ def deliver(warehouse, tmp_path):
     def run(start_stream, *deliveries):
         for rows in deliveries:
             rows.coalesce(1).write.mode("append").parquet(landing)
-        start_stream(warehouse, landing, options).awaitTermination()
+        stream = start_stream(warehouse, landing, options)
+        stream.awaitTermination()
+        return stream
 
     return run
 
@@ -60,17 +62,17 @@ def test_observations_wait_for_their_metadata_and_old_revisions_lose(spark, ware
         first[1],
     ]
     deliver(responses.start_ingestion, table(spark, RESPONSES, first))
-    deliver(responses.start_ingestion, table(spark, RESPONSES, second))
+    stream = deliver(responses.start_ingestion, table(spark, RESPONSES, second))
 
     stored = warehouse.observations.join(warehouse.series, "series_id")
     assert tuples(stored, "source_series_id", "value") == [("KNOWN", 0), ("KNOWN", 5), ("NEW", 7)]
     assert tuples(warehouse.read(responses.WAITING), "response_id") == [(8,)]
     assert tuples(warehouse.read(QUARANTINE), "response_id", "position") == [(6, 2), (7, 2)]
-    assert tuples(current_runs(warehouse.read(RUN_LOG)), "source_name", "status") == [
-        ("FRED", "partial"),
-        ("FRED", "partial"),
-        ("VALET", "success"),
-        ("VALET", "success"),
+    assert tuples(current_runs(warehouse.read(RUN_LOG)), "run_key", "source_name", "status") == [
+        (f"{stream.id}/0", "FRED", "partial"),
+        (f"{stream.id}/0", "VALET", "success"),
+        (f"{stream.id}/1", "FRED", "partial"),
+        (f"{stream.id}/1", "VALET", "success"),
     ]
 
 

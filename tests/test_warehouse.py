@@ -117,6 +117,16 @@ def test_a_write_that_stops_while_publishing_is_completed_later(spark, warehouse
     assert tuples(Warehouse(spark, warehouse.root).observations, "value") == [(0,), (1,), (2,)]
 
 
+def test_an_append_that_was_killed_before_its_commit_doubles_nothing(spark, warehouse):
+    rows = table(spark, SOURCES, [(1, "one"), (2, "two")])
+    warehouse.append_new(SOURCES, rows.where("source_id = 1"))
+    finished_task = f"{warehouse.path(SOURCES)}/_temporary/0/task_2025_0001_m_000000"
+    rows.where("source_id = 2").write.parquet(finished_task)
+
+    warehouse.append_new(SOURCES, rows)
+    assert tuples(warehouse.sources, "source_id") == [(1,), (2,)]
+
+
 def test_a_replacement_that_fails_keeps_the_old_table(spark, warehouse):
     warehouse.save("numbers", spark.range(2))
     with pytest.raises(Exception, match="broken"):
