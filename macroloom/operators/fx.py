@@ -218,10 +218,19 @@ def daily_moves(rates: DataFrame) -> DataFrame:
 
 
 def volatility(rates: DataFrame, as_of: date, days: int = 90) -> DataFrame:
-    """Size and spread of each series' recent moves. The first may start from an older rate."""
+    """Size and spread of each series' recent moves. The first may start from an older rate.
+
+    Only the last of the older rates matters, so they collapse to one row before the shuffle.
+    """
+    day_before = F.lit(as_of - timedelta(days + 1))
+    recent = rates.groupBy(
+        "series_id", "source_series_id", F.greatest("observation_date", day_before)
+    ).agg(
+        F.max("observation_date").alias("observation_date"),
+        F.max_by("usd_per_fx", "observation_date").alias("usd_per_fx"),
+    )
     return (
-        daily_moves(rates)
-        .where(F.col("observation_date") >= as_of - timedelta(days))
+        daily_moves(recent)
         .groupBy("series_id", "source_series_id")
         .agg(
             F.count("*").alias("trading_days"),

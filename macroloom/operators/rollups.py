@@ -8,10 +8,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.functions.dates import bucket_start, utc_day
+from macroloom.functions.dates import bucket_start, utc_day, utc_midnight
 from macroloom.functions.numbers import quotient
 from macroloom.operators.merge import last_writes, revision
 from macroloom.operators.selection import SeriesName, between_dates, observations_of
+from macroloom.sources.scratch import materialize
 
 
 def summarize(rows: DataFrame, bucket: Sequence[str], time: str = "observation_date") -> DataFrame:
@@ -186,12 +187,28 @@ def daily_quote_summary(feed: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def recent_quote_summary(feed: DataFrame, series: DataFrame, start: date) -> DataFrame:
+    """The days of `daily_quote_summary` from `start` on, without summarizing all the older ones.
+
+    A week's margin holds the previous quoted day of nearly every series. Only for the others is
+    the whole feed read.
+    """
+    margin = utc_midnight(F.lit(start - timedelta(weeks=1)))
+    recent = daily_quote_summary(feed.where(F.col("quoted_at") >= margin), series)
+    recent = materialize(recent.where(F.col("day") >= start), "recent-quotes")
+    resumed = recent.where("daily_change IS NULL")
+    redone = daily_quote_summary(observations_of(feed, resumed), series)
+    return recent.where("daily_change IS NOT NULL").unionByName(
+        redone.join(resumed, ["series_id", "day"], "left_semi")
+    )
+
+
 def volatility_alerts(
-    summary: DataFrame, series: DataFrame, as_of: date, days: int = 7, threshold: float = 0.005
+    summary: DataFrame, series: DataFrame, start: date, threshold: float = 0.005
 ) -> DataFrame:
-    """Recent days of a `daily_quote_summary` with a volatility above `threshold`, worst first."""
+    """A quote summary's days from `start` on with a volatility over `threshold`, worst first."""
     return (
-        summary.where((F.col("day") >= as_of - timedelta(days)) & (F.col("volatility") > threshold))
+        summary.where((F.col("day") >= start) & (F.col("volatility") > threshold))
         .join(series, "series_id")
         .select("series_id", "source_series_id", "series_name", "day", "volatility", "daily_change")
         .orderBy(F.desc("volatility"), "series_id", "day")

@@ -21,13 +21,13 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure rows of numbers and text, and mark them for broadcast if they are small enough.
 
-    Spark cannot tell how few series a filter leaves, and would shuffle all observations to join
-    them. Rows that are too many come back unmarked, and are joined by a shuffle.
+    Spark cannot tell how few rows a filter leaves, or how many an explode makes. Rows that turn out
+    too large are marked for a sort-merge join instead.
     """
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{16 * len(rows.columns)}L", *texts])
     (size,) = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return rows.hint("broadcast" if size <= max_bytes else "merge")
 
 
 class SaltedRows:

@@ -64,14 +64,16 @@ def _best_in_lists(visits: DataFrame, members: DataFrame, count: int) -> DataFra
 
 
 def similar_vectors(
-    vectors: DataFrame, count: int = 10, lists_per_probe: int = 8, max_list_size: int = MAX_LISTS
+    vectors: DataFrame, count: int = 10, lists_per_probe: int = 8, max_list_size: int = 2000
 ) -> DataFrame:
     """About the `count` most similar other vectors of each vector, as (probe_id, rank, id, score).
 
     Each vector looks into its few nearest lists. While the lists are too long on average, finer
     ones are formed around some of the vectors themselves, and the coarser lists serve to find each
-    vector's nearest of those. The work so grows as n log n.
+    vector's nearest of those. This keeps the work near n log n.
     """
+    if max_list_size <= count:
+        raise ValueError("a list must have room for more than `count` vectors")
     vectors = checkpointed(spread(vectors))
     row_count = vectors.count()
     list_count = min(math.isqrt(row_count), MAX_LISTS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.text import trigrams
+from macroloom.operators.scaling.joins import broadcast_if_small
 from macroloom.session import shuffle_partitions
 
 
@@ -34,7 +35,7 @@ def search(
         raise ValueError("the threshold must be positive")
     queries = _postings(requests.selectExpr("request_id", "query_text AS text"), "query_size")
     (longest_query,) = queries.select(F.max("query_size")).first()
-    # Where Spark broadcasts the queries, this one shuffle also serves both aggregations.
+    # Where the queries are broadcast, this one shuffle also serves both aggregations.
     texts = series.repartition(shuffle_partitions(series.sparkSession), "series_id").selectExpr(
         "series_id", "posexplode(array(series_name, series_description)) AS (field, text)"
     )
@@ -42,7 +43,7 @@ def search(
     best_first = Window.partitionBy("request_id").orderBy(F.desc("similarity"), "series_id")
     return (
         _postings(texts, "text_size", max_size=(longest_query or 0) / threshold + 1)
-        .join(queries, "trigram")
+        .join(broadcast_if_small(queries), "trigram")
         .where(best_possible >= threshold)
         .groupBy("request_id", "series_id", "field", "query_size", "text_size")
         .agg(F.expr("count(*) / (query_size + text_size - count(*)) AS similarity"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +23,9 @@ def fx_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The exchange rates that swung widely within a day of the last week, worst first."""
-    tables = Snapshot(spark, data_dir)
-    summary = rollups.daily_quote_summary(tables.read(FEED), tables.series)
-    return rollups.volatility_alerts(summary, tables.series, as_of)
+    tables, start = Snapshot(spark, data_dir), as_of - timedelta(days=7)
+    summary = rollups.recent_quote_summary(tables.read(FEED), tables.series, start)
+    return rollups.volatility_alerts(summary, tables.series, start)
 
 
 def macro_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,44 +14,16 @@ from macroloom.functions.numbers import parse_value
 from macroloom.sources.parquet import spread
 from macroloom.sources.providers import METADATA, OBSERVATIONS, PROVIDERS, Provider
 
-
-def _json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object; otherwise null.
-
-    Spark's parser ignores whatever follows a complete value. Parsing the text as the first item
-    of a list, and requiring the closing item that was put after it, rules such leftovers out.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))).try_cast("array<variant>")
-    return F.get(
-        F.transform(
-            F.array(F.when(text.rlike(r"\A\s*\{"), listed)),
-            lambda items: F.when(F.size(items) == 2, items[0]),
-        ),
-        0,
-    )
-
-
-def _typed_entry(entry: Column, index: Column) -> Column:
-    return F.struct(
-        (index + 1).alias("position"),
-        parse_date(entry["date_text"]).alias("observation_date"),
-        parse_value(entry["value_text"]).alias("value"),
-        entry["is_gap"].alias("is_gap"),
-    )
-
-
-_SORTED_ENTRIES = {
-    "accepted": """transform(
-        filter(entries, e -> e.observation_date IS NOT NULL AND e.value IS NOT NULL),
-        e -> struct(e.position, e.observation_date, e.value))""",
-    "rejected": """transform(
-        filter(entries, e -> NOT e.is_gap AND (e.observation_date IS NULL OR e.value IS NULL)),
-        e -> struct(
-            e.position,
-            if(e.observation_date IS NULL, 'bad_date', 'bad_value') AS reason,
-            to_json(variant_get(document, concat(entries_path, '[', e.position - 1, ']')))
-                AS raw_text))""",
-}
+_ACCEPTED = """transform(
+    filter(entries, e -> e.observation_date IS NOT NULL AND e.value IS NOT NULL),
+    e -> struct(e.position, e.observation_date, e.value))"""
+_REJECTED = """transform(
+    filter(entries, e -> NOT e.is_gap AND (e.observation_date IS NULL OR e.value IS NULL)),
+    e -> struct(
+        e.position,
+        if(e.observation_date IS NULL, 'bad_date', 'bad_value') AS reason,
+        to_json(variant_get(document, entries_path || '[' || (e.position - 1) || ']'))
+            AS raw_text))"""
 
 
 def parse_responses(
@@ -71,47 +43,69 @@ def parse_responses(
 
     Entries dated outside the optional, inclusive bounds are left out altogether.
     """
-    code, endpoint, answered = F.col("source_series_id"), F.col("endpoint"), F.col("answered")
-
-    def by_provider(reader_of: Callable[[Provider], Callable[[Column, Column], Column]]) -> Column:
-        return F.coalesce(
-            *(
-                F.when(
-                    F.col("source_name") == provider.name,
-                    reader_of(provider)(F.col("document").try_cast(provider.body_type), code),
-                )
-                for provider in providers
-            )
-        )
-
-    def in_bounds(entry: Column) -> Column:
-        day = entry["observation_date"]
-        return day.isNull() | day.between(start or day, end or day)
-
-    good = F.isnotnull("document")
-    entries = F.transform(by_provider(lambda provider: provider.entries), _typed_entry)
-    if start or end:
-        entries = F.filter(entries, in_bounds)
+    code, endpoint, good = F.col("source_series_id"), F.col("endpoint"), F.isnotnull("document")
+    description = _by_provider(providers, lambda provider, body: provider.describe(body, code))
+    texts = _by_provider(providers, lambda provider, body: provider.entries(body, code))
     content = {
         "good": good,
-        "description": F.when(good & (endpoint == METADATA), by_provider(lambda p: p.describe)),
-        "entries": F.when(good & (endpoint == OBSERVATIONS), entries),
+        "description": F.when(good & (endpoint == METADATA), description),
+        "entries": F.when(good & (endpoint == OBSERVATIONS), _typed_entries(texts, start, end)),
         "entries_path": look_up("source_name", {p.name: p.entries_path for p in providers}),
-        "bad_body": F.when(answered & ~good, F.col("body")),
+        "bad_body": F.when((F.col("http_status") == 200) & ~good, F.col("body")),
     }
     return (
-        spread(responses.dropDuplicates(["response_id"]))
-        .withColumn("answered", F.col("http_status").eqNullSafe(200))
-        .withColumn("document", F.when(answered, _json_object(F.col("body"))))
+        _with_document(spread(responses.dropDuplicates(["response_id"])))
         .withColumns(content)
-        .withColumns({name: F.expr(sql) for name, sql in _SORTED_ENTRIES.items()})
-        .withColumns(
-            {f"{name}_count": F.coalesce(F.array_size(name), F.lit(0)) for name in _SORTED_ENTRIES}
+        .selectExpr("*", f"{_ACCEPTED} AS accepted", f"{_REJECTED} AS rejected")
+        .selectExpr(
+            "* EXCEPT (body, document, entries, entries_path)",
+            "coalesce(array_size(accepted), 0) AS accepted_count",
+            "coalesce(array_size(rejected), 0) AS rejected_count",
         )
-        .drop("body", "answered", "document", "entries", "entries_path")
     )
 
 
+def _with_document(responses: DataFrame) -> DataFrame:
+    """Add the body as a variant, if the status is 200 and it is one JSON object with unique keys.
+
+    Spark's parser ignores whatever follows a complete value. Parsing the body as the first item
+    of a list, and requiring the item that was put after it, rules such leftovers out.
+    """
+    may_be_object = (F.col("http_status") == 200) & F.col("body").rlike(r"\A\s*\{")
+    listed = F.expr("try_cast(try_parse_json('[' || body || ',0]') AS array<variant>)")
+    return responses.withColumn("document", F.when(may_be_object, listed)).withColumn(
+        "document", F.expr("if(size(document) = 2, document[0], NULL)")
+    )
+
+
+def _by_provider(
+    providers: Sequence[Provider], read: Callable[[Provider, Column], Column]
+) -> Column:
+    """`read` each row's document with its own provider, in that provider's declared type."""
+    readings = []
+    for provider in providers:
+        body = F.col("document").try_cast(provider.body_type)
+        readings.append(F.when(F.col("source_name") == provider.name, read(provider, body)))
+    return F.coalesce(*readings)
+
+
+def _typed_entries(texts: Column, start: date | None, end: date | None) -> Column:
+    def typed(entry: Column, index: Column) -> Column:
+        return F.struct(
+            (index + 1).alias("position"),
+            parse_date(entry["date_text"]).alias("observation_date"),
+            parse_value(entry["value_text"]).alias("value"),
+            entry["is_gap"].alias("is_gap"),
+        )
+
+    def in_bounds(entry: Column) -> Column:
+        day = entry["observation_date"]
+        return day.isNull() | day.between(start or day, end or day)
+
+    entries = F.transform(texts, typed)
+    return F.filter(entries, in_bounds) if start or end else entries
+
+
 def from_providers(rows: DataFrame, providers: Sequence[Provider]) -> DataFrame:
     """The rows whose `source_name` is one of the providers'."""
     return rows.where(F.col("source_name").isin([provider.name for provider in providers]))

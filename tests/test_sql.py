@@ -47,6 +47,19 @@ def test_a_published_name_equals_its_query(name, spark, duck):
     assert_same_result(spark.sql(CALLS[name]), run_sql(duck, statement(name)))
 
 
+def test_lookups_take_constant_arguments(spark, duck):
+    series_id, window_end, _, mean = (
+        run_sql(duck, f"FROM ({statement('moving_average')}) ORDER BY value_count DESC LIMIT 1")
+        .to_pylist()[0]
+        .values()
+    )
+    average = spark.sql("SELECT calculate_moving_average(?, ?)", args=[series_id, window_end])
+    assert average.first()[0] == pytest.approx(mean)
+    assert spark.sql("SELECT calculate_moving_average(-1, DATE '2025-01-01')").first()[0] is None
+    assert spark.sql("FROM find_nearest_series(40.7128, -74.0060, 3)").count() == 3
+    assert spark.sql("FROM distance_between_sources('FRED', 'FRED')").first().distance_km == 0
+
+
 @pytest.mark.parametrize(
     "call",
     [

@@ -101,6 +101,17 @@ def test_only_the_last_delivery_of_a_quote_counts(spark):
     ]
 
 
+def test_a_recent_summary_reaches_back_over_any_pause(spark):
+    quoted = [(1, -1, 1), (1, 0, 3), (2, -90, 1), (2, -2, None), (2, 0, 5), (2, 1, 6), (3, 0, 1)]
+    rows = [
+        (feed_id, series_id, None, number(value), NOW + timedelta(days), NOW)
+        for feed_id, (series_id, days, value) in enumerate(quoted)
+    ]
+    known = series(spark, *[{"series_type": "FX"}] * 3)
+    summary = rollups.recent_quote_summary(build.table(spark, FEED, rows), known, NOW.date())
+    assert tuples(summary, "series_id", "daily_change") == [(1, 2), (2, 1), (2, 4), (3, None)]
+
+
 def test_affordability_needs_an_income_on_the_same_date(spark):
     known = series(spark, "ATNHPIUS17031A", "MHIIL17031A052NCEN", "MHIIL017031A052NCEN")
     prices = [(1, f"{year}-01-01", v) for year, v in enumerate([150, None, 1, 1, 1], start=2020)]
