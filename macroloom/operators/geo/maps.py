@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.columns import look_up
 from macroloom.functions.numbers import percent_change
 from macroloom.operators.geo.measures import measure
-from macroloom.operators.geo.overlay import series_in_regions
+from macroloom.operators.geo.overlay import intersecting_regions, series_in_regions
 from macroloom.operators.geo.simplify import simplified
 from macroloom.operators.growth import with_year_ago
 from macroloom.operators.scaling.ranking import with_group_position
@@ -79,6 +79,26 @@ def inflation_map(observations: DataFrame, series: DataFrame, boundaries: DataFr
     )
 
 
+def cross_border_inflation(inflation: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """How alike inflation is in each state and province that touch, from an `inflation_map`.
+
+    The comparison covers the months in which both have a rate.
+    """
+    touching = intersecting_regions(layers(boundaries, STATES), layers(boundaries, PROVINCES))
+    rates = materialize(inflation.select("region_id", "month", "avg_yoy_pct"), "inflation")
+    return (
+        touching.toDF("state_id", "province_id")
+        .join(rates.toDF("state_id", "month", "state_rate"), "state_id")
+        .join(rates.toDF("province_id", "month", "province_rate"), ["province_id", "month"])
+        .groupBy("state_id", "province_id")
+        .agg(
+            F.count("*").alias("month_count"),
+            F.expr("avg(state_rate - province_rate) AS mean_gap_pct"),
+            F.expr("avg(abs(state_rate - province_rate)) AS mean_absolute_gap_pct"),
+        )
+    )
+
+
 def housing_stress_map(affordability: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Each county's pin, its latest price-to-income ratio, and its dense rank in its state.
 

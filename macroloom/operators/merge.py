@@ -26,8 +26,12 @@ def last_writes(deliveries: DataFrame, key: Sequence[str] = OBSERVATION_KEY) ->
 
     As an aggregate, this shrinks a much-repeated key within each task before the shuffle.
     """
-    last = F.max(F.struct("revision", "value"))
-    return deliveries.groupBy(*key).agg(last.alias("last")).select(*key, "last.*")
+    return (
+        deliveries.groupBy(*key)
+        .agg(F.max(F.struct("revision.*", "value")).alias("last"))
+        .select(*key, "last.*")
+        .select(*key, "value", revision("delivery_id", "position"))
+    )
 
 
 def feed_changes(feed: DataFrame, series: DataFrame) -> DataFrame:

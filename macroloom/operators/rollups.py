@@ -207,8 +207,10 @@ def volatility_alerts(
     summary: DataFrame, series: DataFrame, start: date, threshold: float = 0.005
 ) -> DataFrame:
     """A quote summary's days from `start` on with a volatility over `threshold`, worst first."""
+    # Rounding noise must not lift a deviation that equals the threshold above it.
+    is_volatile = F.round("volatility", 12) > threshold
     return (
-        summary.where((F.col("day") >= start) & (F.col("volatility") > threshold))
+        summary.where((F.col("day") >= start) & is_volatile)
         .join(series, "series_id")
         .select("series_id", "source_series_id", "series_name", "day", "volatility", "daily_change")
         .orderBy(F.desc("volatility"), "series_id", "day")

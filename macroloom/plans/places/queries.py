@@ -113,6 +113,12 @@ def regional_inflation_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.inflation_map(tables.observations, tables.series, tables.read(BOUNDARIES))
 
 
+def cross_border_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far inflation differs between the states and provinces along the border."""
+    inflation = regional_inflation_map(spark, data_dir)
+    return maps.cross_border_inflation(inflation, Snapshot(spark, data_dir).read(BOUNDARIES))
+
+
 def housing_stress_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's latest price-to-income ratio, its rank in the state and its pin."""
     tables = Snapshot(spark, data_dir)

@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.operators import catalog, constraints, freshness, plausibility, profiles, runs
+from macroloom.operators import (
+    catalog,
+    completeness,
+    constraints,
+    freshness,
+    plausibility,
+    profiles,
+    runs,
+)
+from macroloom.operators.merge import feed_changes
 from macroloom.plans.defaults import AS_OF
 from macroloom.schemas import CATALOG_LINES, FEED, OBSERVATIONS, ONTOLOGY, RUN_LOG, SERIES, SOURCES
 from macroloom.sources.tables import Snapshot
@@ -78,6 +87,19 @@ def quality_red_flags(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return plausibility.red_flags(tables.observations, tables.series, as_of)
 
 
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in each series' history, which a backfill should ask for."""
+    tables = Snapshot(spark, data_dir)
+    return completeness.gaps(tables.observations, tables.series)
+
+
+def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each series the feed would add, revise and confirm."""
+    tables = Snapshot(spark, data_dir)
+    changes = feed_changes(tables.read(FEED), tables.series)
+    return completeness.differences(tables.observations, changes)
+
+
 def _constrained_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     tables = Snapshot(spark, data_dir)
     return {t.name: tables.read(t) for t in (SOURCES, SERIES, OBSERVATIONS, FEED, RUN_LOG)}

@@ -11,11 +11,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 def statement(name: str) -> str:
     """The statement in `<name>.sql`, with those in its `-- uses:` line available as tables."""
     (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
-    return with_used_statements(path.read_text(encoding="utf-8"))
-
-
-def with_used_statements(text: str) -> str:
-    """A statement that stands alone, whatever its `-- uses:` line names."""
+    text = path.read_text(encoding="utf-8")
     used = [name for line in _USES.findall(text) for name in line.split(", ")]
     if not used:
         return text

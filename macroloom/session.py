@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load compiles more than the default of 100 classes, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -45,12 +46,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """While open, list a table's folders with one task per core instead of one per folder."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """While open, list a table's folders with one task per core instead of one per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return _setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
+def standard_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
+    """While open, write Parquet's own timestamp type and not the slower, deprecated INT96."""
+    return _setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.schemas import RESPONSES
+from macroloom.sources import parquet
 from macroloom.sources.providers import METADATA, OBSERVATIONS, PROVIDERS, Provider, Request
 from macroloom.sources.transports import Reply, Transport
 
@@ -118,7 +119,7 @@ def fetch(
         "response_id", F.xxhash64(*REQUEST_KEY, "fetched_at")
     )
     folder = f"{landing}/fetch-{uuid.uuid4().hex}"
-    RESPONSES.conform(answers).write.parquet(folder)
+    parquet.write(RESPONSES.conform(answers), folder)
     return requests.sparkSession.read.schema(RESPONSES.ddl).parquet(folder)
 
 

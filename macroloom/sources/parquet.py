@@ -1,12 +1,16 @@
-"""Settings for writing Parquet, and evening out the work on what is read from it."""
+"""Writing Parquet, and evening out the work on what is read from it."""
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
+from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
 
+from macroloom.session import standard_timestamps
+
 
 def _float_columns(path: str, kind: DataType) -> Iterator[str]:
     if isinstance(kind, FloatType | DoubleType):
@@ -18,13 +22,25 @@ def _float_columns(path: str, kind: DataType) -> Iterator[str]:
             yield from _float_columns(f"{path}.{field.name}", field.dataType)
 
 
-def writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that keeps no dictionary for floating-point columns.
-
-    Their values rarely repeat, and building one makes embeddings some thirty times slower to write.
-    """
-    floats = (path for field in rows.schema for path in _float_columns(field.name, field.dataType))
-    return rows.write.options(**{f"parquet.enable.dictionary#{path}": "false" for path in floats})
+def write(
+    rows: DataFrame,
+    path: str,
+    mode: Literal["error", "append", "overwrite", "overwrite_partitions"] = "error",
+    partition_by: str | None = None,
+) -> None:
+    """Write rows with the same settings whatever the session's defaults are."""
+    options = {
+        "partitionOverwriteMode": "dynamic" if mode == "overwrite_partitions" else "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        # Under a shared id, this job would also commit the files that a killed one left behind.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+    }
+    # Floats rarely repeat, and a dictionary of them makes embeddings far slower to write.
+    for field in rows.schema:
+        for column in _float_columns(field.name, field.dataType):
+            options[f"parquet.enable.dictionary#{column}"] = "false"
+    with standard_timestamps(rows.sparkSession):
+        rows.write.options(**options).parquet(path, mode.removesuffix("_partitions"), partition_by)
 
 
 def spread(rows: DataFrame) -> DataFrame:

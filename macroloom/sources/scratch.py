@@ -62,7 +62,7 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back."""
         path = f"{self._folder.path}/{next(self._numbers)}"
-        parquet.writer(rows).parquet(path)
+        parquet.write(rows, path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def measured_table(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:

@@ -8,11 +8,10 @@ write that stops halfway is completed from its staged rows the next time the tab
 from __future__ import annotations
 
 import json
-import secrets
 import uuid
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.errors import UnfinishedWriteError
@@ -69,7 +68,7 @@ class Warehouse(Tables):
             self._stage_and_publish(table, rows, partitions=None)
         else:
             self._claim(table)
-            self._writer(table, rows).mode("overwrite").parquet(self.path(table))
+            self._write(table, rows, "overwrite")
         return self.read(table)
 
     def compact(self, table: Table) -> None:
@@ -104,7 +103,7 @@ class Warehouse(Tables):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
         if self.holds(table):
-            self._writer(table, rows).mode("append").parquet(self.path(table))
+            self._write(table, rows, "append")
         else:
             self.replace(table, table.conform(self.read(table)).unionByName(table.conform(rows)))
 
@@ -125,28 +124,21 @@ class Warehouse(Tables):
         with batched_listing(self.spark):
             return self.spark.read.schema(ddl).parquet(path)
 
-    def _writer(self, table: Table, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         """Partitioned tables get few, sorted files; rebalancing splits a hot partition."""
         self._require_writable()
-        rows = _with_partition(table, table.conform(rows))
+        rows, column = _with_partition(table, table.conform(rows)), None
         if table.partitioning:
             column = table.partitioning.column
-            arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *table.key)
-            writer = parquet.writer(arranged).partitionBy(column)
-        else:
-            writer = parquet.writer(rows)
-        return (
-            writer.option("partitionOverwriteMode", overwrite)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            # Under a shared id, this job would also commit the files that a killed one left.
-            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        )
+            rows = rows.hint("rebalance", column).sortWithinPartitions(column, *table.key)
+        parquet.write(rows, self.path(table), mode, partition_by=column)
 
     def _require_writable(self) -> None:
         if self.read_only:
             raise PermissionError(f"the warehouse at {self.root} was opened read-only")
 
     def _note_path(self, table: Table) -> str:
+        """The note names the staged rows while they are being published, and is empty otherwise."""
         return f"{self.root}/_staged/{table.name}.json"
 
     def _claim(self, table: Table) -> None:
@@ -164,8 +156,7 @@ class Warehouse(Tables):
         name = f"{table.name}-{uuid.uuid4().hex}"
         staging = files.OwnFolder(self.spark, f"{self.root}/_staged/{name}")
         try:
-            staged = _with_partition(table, table.conform(rows))
-            parquet.writer(staged).parquet(f"{staging.path}/rows")
+            parquet.write(_with_partition(table, table.conform(rows)), f"{staging.path}/rows")
         except Exception:
             staging.remove()
             raise
@@ -176,18 +167,20 @@ class Warehouse(Tables):
 
     def _publish(self, table: Table, staged: str, partitions: list[int] | None) -> None:
         rows = self._scan(table, f"{self.root}/_staged/{staged}/rows")
-        scope = "static" if partitions is None else "dynamic"
-        self._writer(table, rows, scope).mode("overwrite").parquet(self.path(table))
-        if partitions is not None:
+        if partitions is None:
+            self._write(table, rows, "overwrite")
+        else:
+            self._write(table, rows, "overwrite_partitions")
             # A dynamic overwrite leaves a partition alone if no row is written to it.
             for emptied in set(partitions) - set(partitions_of(table, rows)):
                 folder = f"{self.path(table)}/{table.partitioning.column}={emptied}"
                 if files.exists(self.spark, folder):
-                    self._no_rows(table).write.mode("overwrite").parquet(folder)
+                    parquet.write(self._no_rows(table), folder, "overwrite")
         files.write_text(self.spark, self._note_path(table), "")
 
     def _finish_interrupted_write(self, table: Table) -> None:
         note = files.read_text(self.spark, self._note_path(table))
+        # A note that was cut short means that publishing had not begun.
         if not note.endswith("}"):
             return
         if self.read_only:
