@@ -121,10 +121,12 @@ class _Batch:
         )
 
     def register(self, run_time: datetime) -> None:
+        """Register the new series of the runs that did not fail."""
         metadata = ingestion.loadable_metadata(self.parsed, self.runs)
         register_series(self._warehouse, metadata, self._source_ids, run_time)
 
     def store(self, log: RunLog) -> None:
+        """Write everything. The outcomes come last, so a run is only logged done once it is."""
         quarantine(self._warehouse, self.parsed, self._providers)
         self.register(log.run_time)
         loadable = ingestion.loadable_observations(self.parsed, self.runs)

@@ -56,6 +56,14 @@ def test_without_an_anchor_series_only_direct_quotes_remain(spark):
     assert tuples(rates, "source_series_id") == [("DEXUSEU",)]
 
 
+def test_conventions_can_be_overridden(spark):
+    ours = fx.Conventions(inverted=["DEXNOUS"], unit_labels={"DEXNOUS": "NOK"})
+    rates = fx.normalize_rates(
+        observations(spark, [(1, TODAY, 10)]), series(spark, "DEXNOUS"), ours
+    )
+    assert tuples(rates, "usd_per_fx", "rate_description") == [(0.1, "USD per NOK")]
+
+
 def test_the_older_rates_go_by_the_name(spark):
     names = ["FXEURCAD", "FXUSDCAD", " FXEURCAD", "FX to CAD"]
     known = series(spark, *({"series_name": name, "series_type": "FX"} for name in names))

@@ -1,8 +1,10 @@
 """Parsing provider responses. The damaged bodies here are made up for the tests."""
 
+from macroloom.operators.ingestion import judge_runs
 from macroloom.schemas import RESPONSES
 from macroloom.sources import payloads
-from tests.support.rows import day, number, response, table, tuples, values
+from macroloom.sources.providers.fred import Fred
+from tests.support.rows import day, metadata, number, response, table, tuples, values
 
 
 def parse(spark, rows, **bounds):
@@ -66,6 +68,13 @@ def test_entries_outside_the_date_bounds_are_neither_loaded_nor_rejected(spark):
     assert tuples(payloads.rejected_entries(parsed), "position") == [(5,)]
 
 
+def test_whether_a_bad_entry_fails_its_run_can_be_chosen_per_provider(spark):
+    rows = [metadata(1, "FRED", "A"), values(2, "FRED", "A", [("2024-01-01", "1"), ("?", "2")])]
+    parsed = parse(spark, rows).withColumnRenamed("run_id", "run_key")
+    for provider, outcome in ((Fred(), ("failed", 0)), (Fred(strict=False), ("success", 1))):
+        assert tuples(judge_runs(parsed, [provider]), "status", "records_inserted") == [outcome]
+
+
 def test_valet_metadata_falls_back_on_the_code(spark):
     detail = {"label": "Euro", "description": "Daily rate", "frequency": "Business"}
     rows = [

@@ -4,10 +4,12 @@ import statistics
 from itertools import combinations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from macroloom.operators.scaling import ranking
 from macroloom.operators.scaling.joins import SaltedRows, broadcast_if_small, unordered_pairs
+from macroloom.sources.scratch import Scratch
 from tests.support.rows import mapping, tuples
 
 
@@ -53,6 +55,20 @@ def test_group_positions_and_medians_of_a_group_that_spans_slices(lopsided):
     }
 
 
+def test_retried_tasks_double_neither_rows_nor_counts(spark):
+    def fail_after_the_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a lost executor, made up for the test")
+
+    flaky = spark.range(0, 50_000, 1, 2).mapInArrow(fail_after_the_first_try, "id bigint")
+    with Scratch(spark, "retries") as scratch:
+        stored, measured = scratch.measured_table(flaky, rows=F.count("*"))
+        assert stored.count() == measured["rows"] == 50_000
+    ranked = ranking.with_position(flaky, ["id"], "position")
+    assert ranked.where("position = id + 1").count() == ranked.count() == 50_000
+
+
 def test_new_ids_are_unused_distinct_and_repeatable(spark, lopsided):
     taken = spark.range(-5, 500).toDF("new_id")
     first, second = (

@@ -8,10 +8,13 @@ from pyspark.errors import StreamingQueryException
 from macroloom.jobs import rollups, setup
 from macroloom.jobs.ingest import QUARANTINE
 from macroloom.operators.runs import current_runs
+from macroloom.plans.statements import statement
 from macroloom.schemas import FEED, OBSERVATIONS, RESPONSES, RUN_LOG, SERIES
+from macroloom.sources.warehouse import Warehouse
 from macroloom.streaming import feed as feed_streams
 from macroloom.streaming import quotes, responses
 from macroloom.streaming.runner import StreamOptions
+from tests.support.compare import assert_same_result, run_sql
 from tests.support.rows import (
     NOW,
     day,
@@ -147,3 +150,32 @@ def test_late_quotes_are_set_aside_until_the_manual_refresh(spark, warehouse, de
 
     quotes.admit_late_quotes(warehouse)
     assert daily_rates() == [(day("2025-07-01"), 1, 4.0), (day("2025-07-02"), 1, 3.0)]
+
+
+@pytest.fixture(scope="module")
+def scrambled_feed(snapshot, tmp_path_factory):
+    """The sample feed in two files that mix old and new deliveries, and share some of them."""
+    landing, rows = str(tmp_path_factory.mktemp("feed")), snapshot.read(FEED)
+    for left_out in (0, 1):
+        part = rows.where(f"pmod(hash(feed_id), 3) != {left_out}")
+        part.coalesce(1).write.mode("append").parquet(landing)
+    return landing
+
+
+@pytest.mark.parametrize(
+    ("start_stream", "result", "name"),
+    [
+        (feed_streams.start_monthly_rollup, rollups.MONTHLY_ROLLUP, "stream_monthly_rollup"),
+        (feed_streams.start_usd_rates, feed_streams.USD_RATES, "stream_fx_normalized"),
+        (quotes.start_daily_rates, quotes.DAILY_RATES, "stream_fx_daily_summary"),
+    ],
+    ids=["monthly", "dollars", "daily"],
+)
+def test_scrambled_batches_equal_one_pass_over_the_feed(
+    spark, snapshot, duck, tmp_path, scrambled_feed, start_stream, result, name
+):
+    warehouse = Warehouse(spark, str(tmp_path), base=snapshot)
+    stream = start_stream(warehouse, scrambled_feed, StreamOptions(max_files_per_batch=1))
+    stream.awaitTermination()
+    assert stream.lastProgress["batchId"] == 1
+    assert_same_result(result.conform(warehouse.read(result)), run_sql(duck, statement(name)))
