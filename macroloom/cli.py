@@ -122,13 +122,15 @@ def _load_catalog(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _load_boundaries(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
-    """Load a folder of shapefiles as one layer."""
+    """Load a folder of shapefiles, and make it one layer of the boundaries table."""
     files = read_files(warehouse.spark, args.folder, args.layer)
     layer, table = _LAYERS[args.layer], args.table or args.layer
     if args.skip_damaged:
-        return boundaries.load_sharded_layer(warehouse, files, layer, table).skipped
-    boundaries.load_layer(warehouse, files, layer, table)
-    return None
+        features, skipped = boundaries.load_sharded_layer(warehouse, files, layer, table)
+    else:
+        features, skipped = boundaries.load_layer(warehouse, files, layer, table), None
+    boundaries.publish_regions(warehouse, features, layer.name)
+    return skipped
 
 
 def _embed(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:

@@ -28,6 +28,8 @@ CENSUS_TRACTS = Layer(
     {"geoid": "string", "name": "string", "statefp": "string", "aland": "bigint"},
     projected=False,
 )
+# The EPSG code of NAD83 degrees, the datum on which both countries publish their boundaries.
+NAD83_SRID = 4269
 # GeoJSON property names and the columns that fill them.
 COUNTY_PROPERTIES = {"GEOID": "geoid", "NAME": "name", "NAMELSAD": "namelsad", "STATEFP": "statefp"}
 
@@ -52,7 +54,7 @@ def load_layer(warehouse: Warehouse, files: DataFrame, layer: Layer, table: str)
             raise ShapefileError(f"{fault.file_path}: {fault.problem}")
         if records.isEmpty():
             raise ShapefileError(f"there are no features for the layer {layer.name}")
-        return warehouse.save(table, records.drop("problem"))
+        return _store(warehouse, table, records)
 
 
 def load_sharded_layer(
@@ -68,11 +70,15 @@ def load_sharded_layer(
             .withColumnRenamed("problem", "reason")
         )
         return ShardedLoad(
-            warehouse.save(table, records.where("problem IS NULL").drop("problem")),
+            _store(warehouse, table, records.where("problem IS NULL")),
             warehouse.save(f"{table}_skipped", skipped),
         )
 
 
+def _store(warehouse: Warehouse, table: str, records: DataFrame) -> DataFrame:
+    return warehouse.save(table, records.drop("problem").withColumn("srid", F.lit(NAD83_SRID)))
+
+
 def publish_regions(warehouse: Warehouse, features: DataFrame, layer_name: str) -> DataFrame:
     """Make loaded features one layer of the boundaries table, which the spatial joins read.
 
@@ -88,7 +94,7 @@ def describe_features(features: DataFrame) -> DataFrame:
     """Loaded features with their number of points and their extent in place of the `geom`."""
     points = F.flatten(F.flatten("geom"))
     sizes = {"point_count": F.coalesce(F.array_size(points), F.lit(0)), "box": box_of(points)}
-    return features.withColumns(sizes).select("*", "box.*").drop("geom", "box")
+    return features.withColumns(sizes).select("*", "box.*").drop("geom", "srid", "box")
 
 
 def export_county_map(

@@ -40,6 +40,8 @@ class Warehouse(Tables):
         self.root = str(root).rstrip("/")
         self.base = base
         self.read_only = read_only
+        if read_only and not files.exists(spark, self.root):
+            raise FileNotFoundError(f"there is no warehouse at {self.root}")
 
     def path(self, table: Table) -> str:
         """Where a table lies."""

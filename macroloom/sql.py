@@ -76,11 +76,13 @@ def _functions(as_of: date) -> list[str]:
                                 PARTITION BY series_id ORDER BY observation_date DESC) AS recency
                   FROM economic_observations)
             WHERE series_id = wanted_series AND recency <= wanted_rows""",
+        # Spark would apply a plain equality on the series only after pairing every observation
+        # with every wanted date. The range filters the scan, and the complement is a join key.
         """calculate_moving_average(
                wanted_series BIGINT, window_end DATE, window_days INT DEFAULT 30)
            RETURNS DOUBLE RETURN
            SELECT double(sum(value)) / count(value) FROM economic_observations
-           WHERE series_id = wanted_series
+           WHERE series_id BETWEEN wanted_series AND wanted_series AND ~series_id = ~wanted_series
              AND observation_date BETWEEN date_sub(window_end, window_days - 1) AND window_end""",
         """check_data_staleness(wanted_series BIGINT) RETURNS TABLE RETURN
            SELECT * FROM series_staleness WHERE series_id = wanted_series""",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,6 +35,21 @@ WAITING = Table(
     },
     key=("response_id",),
 )
+# Responses of which nothing was loaded, so that their requests can be made again.
+DROPPED = Table(
+    "dropped_responses",
+    {
+        "response_id": "bigint",
+        "source_name": "string",
+        "source_series_id": "string",
+        "endpoint": "string",
+        "http_status": "int",
+        "fetched_at": "timestamp",
+        "reason": "string",
+        "bad_body": "string",
+    },
+    key=("response_id",),
+)
 
 
 def start_ingestion(
@@ -65,16 +80,15 @@ def ingest_batch(
     """
     ids = ingestion.source_ids(warehouse.sources, (provider.name for provider in providers))
     responses = from_providers(responses, providers).withColumn("run_key", F.lit(batch_key))
-    is_strict = F.col("source_name").isin([p.name for p in providers if p.strict])
-    usable = (
-        F.col("good")
-        & ~(is_strict & (F.col("rejected_count") > 0))
-        & F.expr("description IS NULL OR description.series_name IS NOT NULL")
-    )
     log = RunLog(warehouse, JOB, run_time)
     with log.running(responses), Scratch(warehouse.spark, JOB) as scratch:
-        parsed = scratch.table(parse_responses(responses, providers).withColumn("usable", usable))
+        parsed = scratch.table(
+            parse_responses(responses, providers)
+            .withColumn("reason", _reason_to_drop(providers))
+            .withColumn("usable", F.isnull("reason"))
+        )
         quarantine(warehouse, parsed, providers)
+        warehouse.append_new(DROPPED, DROPPED.conform(parsed.where("NOT usable")))
         metadata = parsed.where("usable AND description IS NOT NULL")
         register_series(warehouse, metadata, ids, run_time)
 
@@ -91,6 +105,16 @@ def ingest_batch(
         log.finish(_batch_outcomes(parsed))
 
 
+def _reason_to_drop(providers: Sequence[Provider]) -> Column:
+    is_strict = F.col("source_name").isin([p.name for p in providers if p.strict])
+    return (
+        F.when(~F.col("http_status").eqNullSafe(200), "request_failed")
+        .when(~F.col("good"), "bad_body")
+        .when(is_strict & (F.col("rejected_count") > 0), "bad_entry")
+        .when(F.isnotnull("description") & F.isnull("description.series_name"), "no_title")
+    )
+
+
 def _batch_outcomes(parsed: DataFrame) -> DataFrame:
     unusable = F.count_if(~F.col("usable"))
     return parsed.groupBy(ingestion.RUN).agg(

@@ -66,9 +66,29 @@ def test_lookups_take_constant_arguments(spark, duck):
         "* FROM calculate_yoy_growth(2, DATE '2024-01-01')",
         "* FROM get_latest_observations(2, 3)",
         "* FROM check_data_staleness(2)",
+        "calculate_moving_average(2, DATE '2024-01-01')",
     ],
 )
 def test_a_lookup_of_one_series_filters_the_scan(call, spark, capsys):
     spark.sql(f"SELECT {call}").explain("formatted")
     scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
-    assert scans and all("EqualTo(series_id,2)" in scan for scan in scans)
+    bounds = ("GreaterThanOrEqual(series_id,2)", "LessThanOrEqual(series_id,2)")
+    assert scans
+    for scan in scans:
+        assert "EqualTo(series_id,2)" in scan or all(bound in scan for bound in bounds)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "* FROM wanted, LATERAL calculate_yoy_growth(id, day)",
+        "* FROM wanted, LATERAL get_latest_observations(id, 3)",
+        "* FROM wanted, LATERAL check_data_staleness(id)",
+        "calculate_moving_average(id, day) FROM wanted",
+    ],
+)
+def test_a_lookup_per_row_joins_on_the_series(query, spark, capsys):
+    wanted = "SELECT series_id AS id, observation_date AS day FROM latest_observations"
+    spark.sql(f"WITH wanted AS ({wanted}) SELECT {query}").explain()
+    plan = capsys.readouterr().out
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan

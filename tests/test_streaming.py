@@ -70,6 +70,8 @@ def test_observations_wait_for_their_metadata_and_old_revisions_lose(spark, ware
     stored = warehouse.observations.join(warehouse.series, "series_id")
     assert tuples(stored, "source_series_id", "value") == [("KNOWN", 0), ("KNOWN", 5), ("NEW", 7)]
     assert tuples(warehouse.read(responses.WAITING), "response_id") == [(8,)]
+    dropped = tuples(warehouse.read(responses.DROPPED), "response_id", "reason")
+    assert dropped == [(4, "no_title"), (6, "bad_entry")]
     assert tuples(warehouse.read(QUARANTINE), "response_id", "position") == [(6, 2), (7, 2)]
     assert tuples(current_runs(warehouse.read(RUN_LOG)), "run_key", "source_name", "status") == [
         (f"{stream.id}/0", "FRED", "partial"),

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from macroloom.errors import ConfigurationError, ConstraintError, UnfinishedWriteError
@@ -137,10 +138,20 @@ def test_a_replacement_that_fails_keeps_the_old_table(spark, warehouse):
 def test_writes_stay_inside_a_writable_warehouse(spark, warehouse):
     with pytest.raises(ValueError, match="table name"):
         warehouse.save("../elsewhere", spark.range(1))
+    with pytest.raises(FileNotFoundError):
+        Warehouse(spark, warehouse.root, read_only=True)
+    warehouse.save("numbers", spark.range(1))
     with pytest.raises(PermissionError):
         Warehouse(spark, warehouse.root, read_only=True).save("numbers", spark.range(1))
 
 
+def test_stored_files_are_sorted_so_that_their_statistics_can_skip_series(snapshot, warehouse):
+    warehouse.replace(OBSERVATIONS, snapshot.observations.repartition(4, "value"))
+    for file in files_of(warehouse, OBSERVATIONS):
+        keys = pq.ParquetFile(file).read(columns=OBSERVATIONS.key)
+        assert keys.equals(keys.sort_by([(name, "ascending") for name in OBSERVATIONS.key]))
+
+
 def test_a_foreign_folder_is_never_overwritten(spark, warehouse):
     foreign = Path(warehouse.root) / "numbers" / "notes.txt"
     foreign.parent.mkdir(parents=True)
