@@ -36,22 +36,22 @@ UNLABELLED_INVERTED_CODES = (
     "DEXVZUS",
     "DEXMAUS",
 )
-# What follows "USD per " in a rate's description. The yen rates are per one yen, despite the text.
-UNIT_LABELS = {
-    "DEXUSEU": "EUR",
-    "DEXUSUK": "GBP",
-    "DEXUSAL": "AUD",
-    "DEXUSNZ": "NZD",
-    "DEXCAUS": "CAD (FRED)",
-    "DEXJPUS": "100 JPY (FRED)",
-    "DEXCHUS": "CHF (FRED)",
-    "DEXMXUS": "MXN (FRED)",
-    "FXUSDCAD": "CAD (Bank of Canada)",
-    "FXEURCAD": "EUR (via CAD cross-rate)",
-    "FXGBPCAD": "GBP (via CAD cross-rate)",
-    "FXJPYCAD": "100 JPY (via CAD cross-rate)",
-    "FXCHFCAD": "CHF (via CAD cross-rate)",
-    "FXAUDCAD": "AUD (via CAD cross-rate)",
+# The descriptions that reports show. The yen rates are per one yen, despite the text.
+RATE_DESCRIPTIONS = {
+    "DEXUSEU": "USD per EUR",
+    "DEXUSUK": "USD per GBP",
+    "DEXUSAL": "USD per AUD",
+    "DEXUSNZ": "USD per NZD",
+    "DEXCAUS": "USD per CAD (FRED)",
+    "DEXJPUS": "USD per 100 JPY (FRED)",
+    "DEXCHUS": "USD per CHF (FRED)",
+    "DEXMXUS": "USD per MXN (FRED)",
+    "FXUSDCAD": "USD per CAD (Bank of Canada)",
+    "FXEURCAD": "USD per EUR (via CAD cross-rate)",
+    "FXGBPCAD": "USD per GBP (via CAD cross-rate)",
+    "FXJPYCAD": "USD per 100 JPY (via CAD cross-rate)",
+    "FXCHFCAD": "USD per CHF (via CAD cross-rate)",
+    "FXAUDCAD": "USD per AUD (via CAD cross-rate)",
 }
 
 
@@ -62,7 +62,7 @@ class Conventions:
     direct: Sequence[str] = DIRECT_CODES
     inverted: Sequence[str] = INVERTED_CODES
     unlabelled_inverted: Sequence[str] = UNLABELLED_INVERTED_CODES
-    unit_labels: Mapping[str, str] = field(default_factory=UNIT_LABELS.copy)
+    descriptions: Mapping[str, str] = field(default_factory=RATE_DESCRIPTIONS.copy)
 
 
 MAIN_CURRENCIES = ("FXEURCAD", "FXGBPCAD", "FXJPYCAD", "FXUSDCAD")
@@ -91,7 +91,7 @@ def _quoting(series: DataFrame, conventions: Conventions) -> DataFrame:
         .when(code.startswith("FX"), "cross_rate")
         .otherwise("unknown")
     )
-    unit = F.coalesce(look_up(code, conventions.unit_labels), F.substr(code, F.lit(3)))
+    from_code = F.concat(F.lit("USD per "), F.substr(code, F.lit(3)))
     return series.where(has_fx_code()).select(
         "series_id",
         "source_series_id",
@@ -99,7 +99,7 @@ def _quoting(series: DataFrame, conventions: Conventions) -> DataFrame:
         "geography",
         code.isin(*conventions.inverted, *conventions.unlabelled_inverted).alias("per_usd"),
         transformation.alias("transformation_type"),
-        F.concat(F.lit("USD per "), unit).alias("rate_description"),
+        F.coalesce(look_up(code, conventions.descriptions), from_code).alias("rate_description"),
     )
 
 

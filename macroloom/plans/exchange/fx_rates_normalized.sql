@@ -1,16 +1,21 @@
-WITH conventions(code, method, unit) AS (
-    VALUES ('DEXUSEU', 'none', 'EUR'), ('DEXUSUK', 'none', 'GBP'),
-           ('DEXUSAL', 'none', 'AUD'), ('DEXUSNZ', 'none', 'NZD'),
-           ('DEXCAUS', 'inverted', 'CAD (FRED)'), ('DEXJPUS', 'inverted', '100 JPY (FRED)'),
-           ('DEXCHUS', 'inverted', 'CHF (FRED)'), ('DEXMXUS', 'inverted', 'MXN (FRED)'),
-           ('FXUSDCAD', 'inverted', 'CAD (Bank of Canada)'),
-           ('FXEURCAD', 'cross_rate', 'EUR (via CAD cross-rate)'),
-           ('FXGBPCAD', 'cross_rate', 'GBP (via CAD cross-rate)'),
-           ('FXJPYCAD', 'cross_rate', '100 JPY (via CAD cross-rate)'),
-           ('FXCHFCAD', 'cross_rate', 'CHF (via CAD cross-rate)'),
-           ('FXAUDCAD', 'cross_rate', 'AUD (via CAD cross-rate)')
+WITH conventions(code, method, description) AS (
+    VALUES ('DEXUSEU', 'none', 'USD per EUR'),
+           ('DEXUSUK', 'none', 'USD per GBP'),
+           ('DEXUSAL', 'none', 'USD per AUD'),
+           ('DEXUSNZ', 'none', 'USD per NZD'),
+           ('DEXCAUS', 'inverted', 'USD per CAD (FRED)'),
+           ('DEXJPUS', 'inverted', 'USD per 100 JPY (FRED)'),
+           ('DEXCHUS', 'inverted', 'USD per CHF (FRED)'),
+           ('DEXMXUS', 'inverted', 'USD per MXN (FRED)'),
+           ('FXUSDCAD', 'inverted', 'USD per CAD (Bank of Canada)'),
+           ('FXEURCAD', 'cross_rate', 'USD per EUR (via CAD cross-rate)'),
+           ('FXGBPCAD', 'cross_rate', 'USD per GBP (via CAD cross-rate)'),
+           ('FXJPYCAD', 'cross_rate', 'USD per 100 JPY (via CAD cross-rate)'),
+           ('FXCHFCAD', 'cross_rate', 'USD per CHF (via CAD cross-rate)'),
+           ('FXAUDCAD', 'cross_rate', 'USD per AUD (via CAD cross-rate)')
 ), quotes AS (
-    SELECT observation_date, source_series_id, series_id, source_name, value, geography, unit,
+    SELECT observation_date, source_series_id, series_id, source_name, value, geography,
+           description,
            coalesce(method, if(source_series_id LIKE 'FX%', 'cross_rate', 'unknown')) AS kind,
            -- Whole millionths divide without a first rounding, so equal fractions stay equal.
            (value * 1000000)::HUGEINT::DOUBLE AS millionths
@@ -31,7 +36,7 @@ SELECT observation_date, source_series_id, series_id, source_name, value AS raw_
             ) THEN 1000000 / millionths
             ELSE value::DOUBLE END AS usd_per_fx,
        kind AS transformation_type,
-       'USD per ' || coalesce(unit, source_series_id[3:]) AS rate_description,
+       coalesce(description, 'USD per ' || source_series_id[3:]) AS rate_description,
        1000000 / anchor AS usd_cad_rate_used, value AS original_raw_value
 FROM quotes LEFT JOIN anchors USING (observation_date)
 WHERE kind <> 'cross_rate' OR anchor IS NOT NULL

@@ -57,7 +57,7 @@ def test_without_an_anchor_series_only_direct_quotes_remain(spark):
 
 
 def test_conventions_can_be_overridden(spark):
-    ours = fx.Conventions(inverted=["DEXNOUS"], unit_labels={"DEXNOUS": "NOK"})
+    ours = fx.Conventions(inverted=["DEXNOUS"], descriptions={"DEXNOUS": "USD per NOK"})
     rates = fx.normalize_rates(
         observations(spark, [(1, TODAY, 10)]), series(spark, "DEXNOUS"), ours
     )
