@@ -21,7 +21,7 @@ from macroloom.operators.constraints import Unique, require_valid
 from macroloom.operators.merge import last_writes
 from macroloom.schemas import SERIES, Table
 from macroloom.sources import payloads
-from macroloom.sources.providers import PROVIDERS, Provider
+from macroloom.sources.providers import METADATA, PROVIDERS, Provider
 from macroloom.sources.scratch import Scratch
 from macroloom.sources.warehouse import Warehouse
 
@@ -187,7 +187,9 @@ def register_only(
     providers: Sequence[Provider] = PROVIDERS,
 ) -> None:
     """Register the series that `ingest` would, without loading their observations."""
-    own = _by_run_id(payloads.from_providers(responses, providers))
+    # Observations are read only where a bad one would keep its run from registering anything.
+    matters = (F.col("endpoint") == METADATA) | payloads.from_strict_provider(providers)
+    own = _by_run_id(payloads.from_providers(responses, providers).where(matters))
     with Scratch(warehouse.spark, "register") as scratch:
         _Batch(warehouse, scratch, own, providers).register(run_time)
 

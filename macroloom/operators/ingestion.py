@@ -16,6 +16,7 @@ from macroloom.errors import UnknownSourceError
 from macroloom.functions.columns import look_up
 from macroloom.operators.merge import revision
 from macroloom.operators.scaling.ranking import with_unused_ids
+from macroloom.sources.payloads import from_strict_provider
 from macroloom.sources.providers import METADATA, OBSERVATIONS, Provider
 
 RUN = ["source_name", "run_key"]
@@ -61,13 +62,12 @@ def judge_runs(parsed: DataFrame, providers: Sequence[Provider]) -> DataFrame:
         F.expr("sum(if(loaded, rejected, 0)) AS records_skipped"),
     )
     source = F.col("source_name")
-    is_strict = source.isin([provider.name for provider in providers if provider.strict])
     failure = (
         F.when(~source.isin([provider.name for provider in providers]), "unknown source")
         .when(F.col("loaded") == 0, "no series metadata was received")
         .when(F.col("unnamed") > 0, F.format_string("%d series without a title", "unnamed"))
         .when(
-            is_strict & (F.col("records_skipped") > 0),
+            from_strict_provider(providers) & (F.col("records_skipped") > 0),
             F.format_string("%d unreadable observations", "records_skipped"),
         )
     )

@@ -111,6 +111,11 @@ def from_providers(rows: DataFrame, providers: Sequence[Provider]) -> DataFrame:
     return rows.where(F.col("source_name").isin([provider.name for provider in providers]))
 
 
+def from_strict_provider(providers: Sequence[Provider]) -> Column:
+    """True for the rows whose provider lets one bad entry spoil the whole load."""
+    return F.col("source_name").isin([provider.name for provider in providers if provider.strict])
+
+
 def descriptions(parsed: DataFrame) -> DataFrame:
     """One row per good metadata response, with the series' fields as columns."""
     described = F.when(F.isnotnull("description"), F.array("description"))

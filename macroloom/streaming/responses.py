@@ -15,7 +15,7 @@ from macroloom.jobs.upsert import apply_changes
 from macroloom.operators import ingestion
 from macroloom.operators.merge import last_writes
 from macroloom.schemas import RESPONSES, VALUE, Table
-from macroloom.sources.payloads import from_providers, parse_responses
+from macroloom.sources.payloads import from_providers, from_strict_provider, parse_responses
 from macroloom.sources.providers import PROVIDERS, Provider
 from macroloom.sources.scratch import Scratch
 from macroloom.sources.warehouse import Warehouse
@@ -106,11 +106,10 @@ def ingest_batch(
 
 
 def _reason_to_drop(providers: Sequence[Provider]) -> Column:
-    is_strict = F.col("source_name").isin([p.name for p in providers if p.strict])
     return (
         F.when(~F.col("http_status").eqNullSafe(200), "request_failed")
         .when(~F.col("good"), "bad_body")
-        .when(is_strict & (F.col("rejected_count") > 0), "bad_entry")
+        .when(from_strict_provider(providers) & (F.col("rejected_count") > 0), "bad_entry")
         .when(F.isnotnull("description") & F.isnull("description.series_name"), "no_title")
     )
 

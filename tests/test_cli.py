@@ -1,25 +1,32 @@
-"""The command line, from an empty folder to a SQL answer."""
+"""The command line, from an empty folder to a SQL answer. No connection is opened."""
 
-from macroloom.cli import main
-from macroloom.schemas import RESPONSES
-from tests.support.rows import metadata, table, values
+from macroloom import cli
+from macroloom.sources.transports import Reply
+from tests.support.rows import metadata, values
 
 
-def test_set_up_load_and_query(spark, tmp_path, capsys):
-    rows = [
-        metadata(1, "VALET", "FXUSDCAD"),
-        values(2, "VALET", "FXUSDCAD", [("2025-06-30", "1.25")]),
-        metadata(3, "FRED", "UNTITLED", None),
-    ]
-    landing = str(tmp_path / "landing")
-    table(spark, RESPONSES, rows).write.parquet(landing)
+def test_set_up_fetch_load_and_query(spark, tmp_path, capsys, monkeypatch):
+    bodies = {
+        ("FXUSDCAD", "metadata"): metadata(1, "VALET", "FXUSDCAD")["body"],
+        ("FXUSDCAD", "observations"): values(2, "VALET", "FXUSDCAD", [("2025-6-30", 1.25)])["body"],
+    }
+
+    class CannedProviders:
+        is_live = False
+
+        def send(self, request, attempt, row):
+            body = bodies.get((request.code, request.endpoint))
+            return Reply(200 if body else 404, body)
 
     def run(*arguments):
-        return main(
-            ["--warehouse", str(tmp_path / "warehouse"), "--as-of", "2025-06-30", *arguments]
-        )
+        common = ["--warehouse", str(tmp_path / "warehouse"), "--as-of", "2025-06-30"]
+        return cli.main([*common, *arguments])
 
+    monkeypatch.setattr(cli, "HttpTransport", lambda api_keys: CannedProviders())
+    landing = str(tmp_path / "landing")
     assert run("init") == 0
+    assert run("fetch", "--landing", landing, "--source", "VALET", "--code", "FXUSDCAD") == 0
+    assert run("fetch", "--landing", landing, "--source", "FRED", "--code", "UNKNOWN") == 0
     assert run("daily-update", "--landing", landing) == 1
     assert "FRESH" in capsys.readouterr().out
     assert run("sql", "SELECT usd_per_fx FROM fx_rates_normalized") == 0
