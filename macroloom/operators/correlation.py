@@ -14,6 +14,7 @@ from macroloom.functions.dates import month_number
 from macroloom.operators.rollups import summarize_by, with_change
 from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.operators.scaling.tiles import Kernel, compare_all
+from macroloom.sources.parquet import spread
 from macroloom.sources.scratch import materialize
 
 MIN_MONTHS = 24
@@ -84,10 +85,8 @@ def lead_lag(
     ends = ["src_series_id", "dst_series_id"]
     pairs = links.where("src_series_id != dst_series_id").select(ends).distinct()
     changes = monthly_changes(observations, min_months)
-    by_target = SaltedRows(pairs, ["dst_series_id"], ends, _PAIRS_PER_SALT)
-    with_source = SaltedRows(pairs, ["src_series_id"], ends, _PAIRS_PER_SALT).join(
-        changes.toDF("src_series_id", "source")
-    )
+    by_source, by_target = (SaltedRows(pairs, [end], ends, _PAIRS_PER_SALT) for end in ends)
+    with_source = by_source.reuse_for(spread(pairs)).join(changes.toDF("src_series_id", "source"))
     return (
         by_target.reuse_for(with_source)
         .join(changes.toDF("dst_series_id", "target"))

@@ -12,6 +12,7 @@ from macroloom.operators.geo.overlay import intersecting_regions, series_in_regi
 from macroloom.operators.geo.simplify import simplified
 from macroloom.operators.growth import with_year_ago
 from macroloom.operators.scaling.ranking import with_group_position
+from macroloom.sources.parquet import spread
 from macroloom.sources.scratch import materialize
 
 STATES, PROVINCES, COUNTIES, TRACTS = "us_states", "ca_provinces", "us_counties", "us_tracts"
@@ -41,7 +42,7 @@ def county_layer(boundaries: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Counties ready for a web map: no territories, few attributes and simplified shapes."""
     point_count = F.size(F.flatten(F.flatten("geom")))
     return (
-        layers(boundaries, COUNTIES)
+        spread(layers(boundaries, COUNTIES))
         .where(F.isnotnull("geom") & (F.col("statefp") <= LAST_STATE_CODE))
         .select(
             "region_id",
