@@ -43,7 +43,9 @@ def _stepping_session(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # Settings of the whole application are shared anyway, and cannot be set on a session.
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
     session.conf.set("spark.sql.adaptive.enabled", False)
     # Steps that differ only in their place in the chain then share their generated code.
     session.conf.set("spark.sql.codegen.useIdInClassName", False)

@@ -4,6 +4,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+from pyspark.sql import SparkSession
 from pytest import approx
 
 from macroloom.jobs import graph, setup
@@ -60,6 +61,28 @@ def test_the_strongest_path_need_not_be_the_shortest(spark):
     assert reach.transmission(influences, nodes, nodes.limit(0)).isEmpty()
 
 
+def test_a_hub_that_is_large_enough_to_be_salted(spark):
+    leaves = 300_000
+    nodes, spokes = numbered_series(spark, leaves + 1), spark.range(1, leaves + 1)
+    common = ["'INFLUENCES' AS link_type", "0.8D AS strength"]
+    outward = spokes.selectExpr("0L AS src_series_id", "id AS dst_series_id", *common)
+    reached = reach.transmission(outward, nodes, nodes.where("series_id = 0"))
+    assert tuples(reached.groupBy("hops", "path_strength").count()) == [(0, 1, 1), (1, 0.8, leaves)]
+
+    inward = spokes.selectExpr("id AS src_series_id", "0L AS dst_series_id", *common)
+    extremes = centrality.pagerank(inward, nodes).selectExpr("min(centrality)", "max(centrality)")
+    total = leaves + 1.85
+    assert tuple(extremes.first()) == approx(
+        (1 / total, (1 + 0.85 / leaves) / total), rel=1e-9, abs=0
+    )
+
+
+def test_steps_run_in_a_session_that_was_asked_for_twice(spark):
+    again = SparkSession.builder.config("spark.task.maxFailures", "7").getOrCreate()
+    nodes = numbered_series(again, 1)
+    assert tuples(reach.transmission(links(again, "LEADS", []), nodes, nodes)) == [(0, 0, 1.0)]
+
+
 def test_groups_span_long_chains_and_hubs(spark):
     order = random.Random(6).sample(range(500), 500)
     chain = [(a, b, -0.9) for a, b in pairwise(order)]
