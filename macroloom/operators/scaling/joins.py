@@ -9,11 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.columns import look_up
+from macroloom.functions.columns import ColumnOrName, look_up
 from macroloom.session import shuffle_partitions
 
-# Keys beyond the hottest ones each hold under 1% of the rows; they are joined unsalted.
-_MAX_HOT_KEYS = 100
 _SALTS_PER_PARTITION = 8
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -37,27 +35,32 @@ class SaltedRows:
     inputs. This covers the other cases: lookups that come straight from an aggregation, and
     narrow rows that become wide or costly once joined. The hot keys are counted once, however
     often the rows are joined.
+
+    Every key is cut into pieces of `rows_per_salt`, or of an eighth of an average partition if that
+    is more. So all keys that could unbalance the join are salted, and they cannot be many.
     """
 
     def __init__(
         self,
         rows: DataFrame,
         key: Sequence[str],
-        spread_by: Sequence[str],
+        spread_by: Sequence[ColumnOrName],
         rows_per_salt: int = 250_000,
     ) -> None:
         self._rows, self._key, self._spread_by = rows, list(key), list(spread_by)
         self._fingerprint = F.xxhash64(*key).cast("string")
-        hot = (
-            rows.groupBy(*key)
-            .count()
-            .where(F.col("count") > rows_per_salt)
-            .select(self._fingerprint, "count")
-            .orderBy(F.desc("count"))
-            .take(_MAX_HOT_KEYS)
-        )
-        enough = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        self._salts = {mark: min(math.ceil(count / rows_per_salt), enough) for mark, count in hot}
+        pieces = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        counts = rows.groupBy(*key).count()
+        large = counts.where(F.col("count") > rows_per_salt).select(self._fingerprint, "count")
+        # No more than `pieces` keys can exceed a share of 1 / pieces each.
+        hot = dict(large.orderBy(F.desc("count")).take(pieces))
+        piece = max(rows_per_salt, rows.count() / pieces) if hot else rows_per_salt
+        self._salts = {mark: math.ceil(rows / piece) for mark, rows in hot.items() if rows > piece}
+
+    @classmethod
+    def of_table(cls, table: DataFrame, key: Sequence[str]) -> SaltedRows:
+        """Salt the rows of a Parquet table by where they lie in it, which spreads even equal rows."""
+        return cls(table, key, [table.metadataColumn("_metadata")])
 
     def reuse_for(self, rows: DataFrame) -> SaltedRows:
         """Salt other rows whose keys are distributed alike, without counting again."""

@@ -64,3 +64,8 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
 def standard_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
     """While open, write Parquet's own timestamp type and not the slower, deprecated INT96."""
     return _setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
+def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """While open, have Spark free a query's shuffle files when it ends, and not at some later time."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from macroloom.errors import ConfigurationError
+from macroloom.session import released_shuffles
 from macroloom.sources import parquet
 from macroloom.sources.files import OwnFolder
 
@@ -62,7 +63,8 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back."""
         path = f"{self._folder.path}/{next(self._numbers)}"
-        parquet.write(rows, path)
+        with released_shuffles(rows.sparkSession):
+            parquet.write(rows, path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def measured_table(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
