@@ -78,7 +78,14 @@ class RollingHash:
     def __init__(self) -> None:
         self._powers = self._inverses = np.empty(0, np.uint64)
 
-    def words(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def words(self, texts: pa.Array, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all words of some texts, and how many each text has."""
+        characters = Characters(texts)
+        spelled = characters.translated(rule)
+        starts, _ = word_bounds(spelled)
+        return self.runs(spelled, starts), characters.per_text(starts)
+
+    def runs(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Hash the values from each start to the next; zeros after a word add nothing."""
         return scramble(np.add.reduceat(self._weighted(values), starts) * self._inverses[starts])
 

@@ -17,15 +17,15 @@ _MAX_BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_ROW = 64
 
 
-def doc_number() -> Column:
-    """The `doc_id`. A row without one gets a number above 2^62 that depends on its text."""
+def doc_number(doc_id: Column) -> Column:
+    """The id. A row without one gets a number above 2^62 that depends on its text."""
     stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + 2**62
-    return F.coalesce(F.col("doc_id").cast("bigint"), stand_in).alias("doc")
+    return F.coalesce(doc_id.cast("bigint"), stand_in)
 
 
 def key_columns() -> list[Column]:
     """The columns of KEY, from `doc_id` and `text`."""
-    return [doc_number(), F.hash("text").alias("variant")]
+    return [doc_number(F.col("doc_id")).alias("doc"), F.hash("text").alias("variant")]
 
 
 def texts(docs: DataFrame, *columns: Column | str) -> DataFrame:

@@ -5,15 +5,36 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.llm import decontamination, language, simhash, tokens
-from macroloom.llm.tables import BENCHMARK, DOCUMENTS
+from macroloom.llm import (
+    decontamination,
+    embedding_dedup,
+    language,
+    licenses,
+    mixing,
+    simhash,
+    tokens,
+)
+from macroloom.llm.lines import dedup
+from macroloom.llm.pii import detect
+from macroloom.llm.quality import classifier
+from macroloom.llm.quality.kneser_ney import KneserNey
+from macroloom.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS
 from macroloom.sources.tables import Snapshot
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether it stays."""
+    tables = Snapshot(spark, sf_dir)
+    docs = tables.read(DOCUMENTS)
+    model = KneserNey(classifier.trusted_documents(docs, tables.read(LABELS)))
+    return classifier.rate_documents(docs, model)
 
 
 def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,6 +43,39 @@ def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of near copies within its label, and the lowest id that they lead to."""
+    return embedding_dedup.group_similar_vectors(Snapshot(spark, sf_dir).read(EMBEDDINGS))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document names a licence (the base), and the labels of its notices too."""
+    names = F.filter("matches", lambda match: match["is_name"])
+    return licenses.scan_licenses(Snapshot(spark, sf_dir).read(DOCUMENTS)).select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("bigint").alias("n_base"),
+        F.array_min(names["start"]).alias("first_word"),
+        F.array_max(names["start"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(names["label"])), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_distinct("matches.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that resemble an earlier line of the corpus."""
+    return dedup.dedup_lines(Snapshot(spark, sf_dir).read(DOCUMENTS))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that a mix of 150% of the corpus takes from each document."""
+    docs = Snapshot(spark, sf_dir).read(DOCUMENTS)
+    plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a model's context."""
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
@@ -29,6 +83,24 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the strict kinds."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans.kind", lambda name: name == kind)).cast("bigint")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return detect.find_personal_data(Snapshot(spark, sf_dir).read(DOCUMENTS)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(F.filter("spans", lambda span: span["strict"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document quotes benchmark items, which ones, and how closely."""
     tables = Snapshot(spark, sf_dir)

@@ -49,7 +49,7 @@ def simhash_groups(
     """
     rows = _grouped(docs, shingle_words, max_distance, cell_rows)
     names = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = SaltedRows(rows, ["group"], spread_by=KEY).join(materialize(names, "simhash-names"))
+    named = SaltedRows.of_table(rows, ["group"]).join(materialize(names, "simhash-names"))
     return named.select("doc_id", "fingerprint", "component_id")
 
 
@@ -152,7 +152,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_rows:
     links = scratch.table(hamming_links(distinct, max_distance, cells))
     linked = links.select(F.explode(F.array("a", "b"))).distinct()
     groups = connected_components(linked, links).selectExpr("node AS fingerprint", "lowest")
-    joined = SaltedRows(rows, ["fingerprint"], spread_by=KEY).join(groups, "left")
+    joined = SaltedRows.of_table(rows, ["fingerprint"]).join(groups, "left")
     group = F.coalesce("lowest", "fingerprint").alias("group")
     return scratch.table(joined.select(*rows.columns, group))
 
