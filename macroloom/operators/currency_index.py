@@ -36,14 +36,14 @@ def trade_weighted_index(
     series: DataFrame,
     baskets: Mapping[str, Mapping[str, float]] = BASKETS,
     window_days: int = 30,
-    max_step: float = 1.5,
+    suspect_step: float = 1.5,
 ) -> DataFrame:
     """Per basket and date, the dollar's geometric index (100 at the start) and its rolling mean.
 
     The index chains each partner's move since its own previous quote, so holidays and gaps cause
-    no jumps. Weights are scaled to the partners that have been quoted so far. A quote that differs
-    from the one before by a factor of more than `max_step` is taken for a typing error or a change
-    of unit, and moves nothing. `series` must carry `source_name`.
+    no jumps. Weights are scaled to the partners that have been quoted so far. Every move counts;
+    `suspect_moves` says how many of a day's exceed the factor `suspect_step`, and so may be typing
+    errors or changes of unit. `series` must carry `source_name`.
     """
     weights = constant_rows(
         series.sparkSession,
@@ -60,7 +60,7 @@ def trade_weighted_index(
     # Rates are Canadian dollars per unit, so the dollar gains when a rate falls.
     in_order = Window.partitionBy("series_id").orderBy("observation_date")
     gain = F.log(F.lag("value").over(in_order)) - F.log("value")
-    plausible_gain = F.when(F.abs("gain") <= F.log(F.lit(max_step)), F.col("gain")).otherwise(0)
+    is_suspect = F.abs("gain") > F.log(F.lit(suspect_step))
     days = (
         observations_of(observations, partners)
         .where("value > 0")
@@ -69,7 +69,8 @@ def trade_weighted_index(
         .groupBy("basket", "observation_date")
         .agg(
             F.count("*").alias("partner_count"),
-            F.sum(plausible_gain * F.col("weight")).alias("weighted_gain"),
+            F.count_if(is_suspect).alias("suspect_moves"),
+            F.expr("sum(coalesce(gain, 0) * weight) AS weighted_gain"),
             F.expr("sum(if(gain IS NULL, weight, 0)) AS new_weight"),
         )
     )
@@ -84,5 +85,6 @@ def trade_weighted_index(
             "partner_count",
             "index_value",
             F.avg("index_value").over(trailing).alias("rolling_index"),
+            "suspect_moves",
         )
     )

@@ -13,9 +13,6 @@ from macroloom.functions.arrays import from_matrix, items, list_lengths
 from macroloom.functions.dates import month_number
 from macroloom.operators.rollups import summarize_by
 
-# A step is a spike or a change of unit if it is this many times wider than 9 in 10 others.
-_OUTLIER_FACTOR = 4
-
 
 def forecast(
     observations: DataFrame,
@@ -23,11 +20,13 @@ def forecast(
     origin: date,
     horizon: int = 12,
     min_history: int = 48,
+    outlier_factor: float | None = 4.0,
 ) -> DataFrame:
     """Forecast the `horizon` months after that of `origin`, beside the `actual` values.
 
     A series needs a value in the month of `origin` and `min_history` months up to it. Its model
-    sees nothing later.
+    sees nothing later. A step that is `outlier_factor` times wider than 9 in 10 others is taken for
+    a spike or a change of unit, and teaches the model nothing; with None, every step does.
     """
 
     @F.arrow_udf("array<double>")
@@ -35,7 +34,7 @@ def forecast(
         months, values = (field.to_numpy() for field in items(histories).flatten())
         ends = np.cumsum(list_lengths(histories))
         paths = [
-            _project(months[start:end], values[start:end], horizon)
+            _project(months[start:end], values[start:end], horizon, outlier_factor)
             for start, end in zip([0, *ends], ends)
         ]
         return from_matrix(np.reshape(paths, (len(histories), horizon)))
@@ -66,28 +65,40 @@ def forecast(
     )
 
 
-def _project(months: np.ndarray, values: np.ndarray, horizon: int) -> np.ndarray:
+def _project(
+    months: np.ndarray, values: np.ndarray, horizon: int, outlier_factor: float | None
+) -> np.ndarray:
     """Continue one series, whose last month is number 0.
 
-    Positive series are modelled in logarithms. The seasonal pattern is shrunk by the share of it
-    that noise alone would explain (James and Stein, 1961), so unseasonal series get none.
+    Positive series are modelled in logarithms. A step across a gap is shared evenly among its months.
+    It counts towards the drift, but says nothing about the seasons.
     """
     in_logs = values.min() > 0
-    levels = np.log(values) if in_logs else values
-    adjacent = np.diff(months) == 1
-    steps, seasons = np.diff(levels)[adjacent], months[1:][adjacent] % 12
-    if len(steps) <= 12:
-        return np.full(horizon, values[-1])
-    widths = np.abs(steps - np.sort(steps)[len(steps) // 2])
-    regular = widths <= _OUTLIER_FACTOR * np.sort(widths)[int(0.9 * len(widths))]
-    steps, seasons = steps[regular], seasons[regular]
+    spans = np.diff(months)
+    steps = np.diff(np.log(values) if in_logs else values) / spans
+    regular = np.ones(len(steps), bool)
+    if outlier_factor is not None and len(steps):
+        widths = np.abs(steps - np.sort(steps)[len(steps) // 2])
+        regular = widths <= outlier_factor * np.sort(widths)[int(0.9 * len(widths))]
+
+    adjacent = regular & (spans == 1)
+    pattern = _seasonal_steps(steps[adjacent], months[1:][adjacent] % 12)
+    adjusted = steps * spans - np.diff(np.cumsum(pattern)[months % 12])
+    drift = adjusted[regular].sum() / max(spans[regular].sum(), 1)
+    path = np.cumsum(drift + pattern[np.arange(1, horizon + 1) % 12])
+    return values[-1] * np.exp(path) if in_logs else values[-1] + path
+
 
+def _seasonal_steps(steps: np.ndarray, seasons: np.ndarray) -> np.ndarray:
+    """What each of the twelve months adds to the drift; together they add nothing.
+
+    The pattern is shrunk by the share of it that noise alone would explain (James and Stein, 1961),
+    so unseasonal series get none.
+    """
     counts = np.bincount(seasons, minlength=12)
+    seen = np.count_nonzero(counts)
     means = np.bincount(seasons, steps, 12) / np.maximum(counts, 1)
-    drift = means[counts > 0].mean()
-    pattern = np.where(counts > 0, means - drift, 0)
-    noise = ((steps - means[seasons]) ** 2).sum() / max(len(steps) - 12, 1)
-    signal = (counts * pattern**2).sum()
-    trust = 1 - 11 * noise / signal if signal > 11 * noise else 0
-    path = np.cumsum(drift + trust * pattern[np.arange(1, horizon + 1) % 12])
-    return values[-1] * np.exp(path) if in_logs else values[-1] + path
+    pattern = np.where(counts > 0, means - means.sum() / max(seen, 1), 0)
+    noise = (seen - 1) * ((steps - means[seasons]) ** 2).sum()
+    signal = (len(steps) - seen) * (counts * pattern**2).sum()
+    return pattern * (1 - noise / signal if signal > noise else 0)

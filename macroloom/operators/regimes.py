@@ -18,7 +18,6 @@ FEATURES = {
     "employment_growth": "Employment",
 }
 _STARTS = 64
-_MAX_STEPS = 50
 
 
 def quarterly_growth(observations: DataFrame, series: DataFrame) -> DataFrame:
@@ -70,20 +69,23 @@ def _split_in_two(features: np.ndarray) -> np.ndarray:
     """Two-means on standardized features, from many starts. Gives a mask of one cluster.
 
     The best split is a cut across some direction. For each of many directions the best cut is
-    found from running sums, and the direction is then turned to join the two cluster means.
+    found from running sums, and the direction is then turned to join the two cluster means. A turn
+    never makes a cut worse, and the turns go on until none improves.
     """
     points = features - features[0]
     points = (points - points.mean(axis=0)) / np.where(points.any(axis=0), points.std(axis=0), 1)
     count = len(points)
     sizes = np.arange(1, count)
     directions = np.random.default_rng(0).normal(size=(_STARTS, points.shape[1]))
-    for _ in range(_MAX_STEPS):
+    reached = np.zeros(_STARTS)
+    while True:
         orders = np.argsort(-directions @ points.T, axis=1, kind="stable")
         sums = np.cumsum(points[orders], axis=1)[:, :-1]
         gains = (sums**2).sum(axis=2) / (sizes * (count - sizes))
         cuts = gains.argmax(axis=1)
-        directions, before = sums[np.arange(_STARTS), cuts], directions
-        if np.allclose(directions, before):
+        if (gains.max(axis=1) <= reached * (1 + 1e-12)).all():
             break
+        directions = sums[np.arange(_STARTS), cuts]
+        reached = np.maximum(reached, gains.max(axis=1))
     best = gains.max(axis=1).argmax()
     return np.isin(np.arange(count), orders[best, : cuts[best] + 1])

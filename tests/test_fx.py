@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pytest
 from pytest import approx
 
 from macroloom.operators import currency_index, fx
@@ -99,7 +100,7 @@ def test_volatility_starts_from_a_rate_before_its_window_and_has_no_end(spark):
     ]
 
 
-def test_the_trade_weighted_index_is_a_geometric_mean_that_ignores_gaps_and_spikes(spark):
+def test_the_trade_weighted_index_is_a_geometric_mean_that_bridges_gaps_and_flags_spikes(spark):
     dollars = {0: 1.0, 1: 1.1, 2: 11.0, 3: 1.1, 4: 1.21}
     euros = {0: 2.0, 1: 1.8, 3: -1.0, 4: 2.2}
     rows = [
@@ -116,5 +117,15 @@ def test_the_trade_weighted_index_is_a_geometric_mean_that_ignores_gaps_and_spik
     second = 100 * (1 / 1.1) ** 0.75 * (2 / 1.8) ** 0.25
     last = 100 * (1 / 1.21) ** 0.75 * (2 / 2.2) ** 0.25
     _, levels, rolling = zip(*tuples(index, "observation_date", "index_value", "rolling_index"))
-    assert levels == approx([100, second, second, second, last])
-    assert rolling == approx([100, (100 + second) / 2, second, second, (second + last) / 2])
+    spike = second / 10**0.75
+    assert levels == approx([100, second, spike, second, last])
+    assert rolling == approx([100, *((a + b) / 2 for a, b in zip(levels, levels[1:]))])
+    assert [n for _, n in tuples(index, "observation_date", "suspect_moves")] == [0, 0, 1, 1, 0]
+
+
+@pytest.mark.parametrize("rates", [(1, 1.4, 1.96, 1, 1), (1, 1, 1.6, 1.6)])
+def test_the_trade_weighted_index_follows_every_move_however_large(spark, rates):
+    rows = [(1, TODAY + timedelta(offset), rate) for offset, rate in enumerate(rates)]
+    index = currency_index.trade_weighted_index(observations(spark, rows), series(spark, "FXUSDCAD"))
+    levels = [level for _, level in tuples(index, "observation_date", "index_value")]
+    assert levels == approx([100 / rate for rate in rates])

@@ -77,6 +77,13 @@ def test_a_forecast_continues_trend_and_season_and_never_sees_the_future(spark):
     assert paths == {1: approx(planted[60:]), 2: paths[1], 3: approx([5] * 12)}
 
 
+def test_a_series_without_two_adjacent_months_still_gets_its_trend(spark):
+    rows = [(1, date(2000 + n // 12, n % 12 + 1, 1), round(1.01**n, 6)) for n in range(2, 180, 3)]
+    found = forecast.forecast(observations(spark, rows), series(spark, "A"), date(2014, 12, 31))
+    path = [value for _, value in tuples(found, "horizon", "forecast")]
+    assert path == approx([1.01**n for n in range(180, 192)])
+
+
 def test_forecasts_beat_repeating_the_last_value_on_the_held_out_year(spark, data_dir, duck):
     sql = """SELECT series_id, avg(value) AS last FROM economic_observations
              WHERE date_trunc('month', observation_date) = DATE '2024-06-01' GROUP BY series_id"""
