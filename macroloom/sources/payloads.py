@@ -24,6 +24,13 @@ _REJECTED = """transform(
         if(e.observation_date IS NULL, 'bad_date', 'bad_value') AS reason,
         to_json(variant_get(document, entries_path || '[' || (e.position - 1) || ']'))
             AS raw_text))"""
+# A bare JSON number with more digits than a double holds, and the text up to the next such number.
+_MANY_DIGITS = r"[\d.]{16}"
+_LONG_NUMBER = (
+    rf"(?<=[:,\[\s])(?=-?{_MANY_DIGITS})"
+    r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+)
+_UP_TO_LONG_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[^"])*+)({_LONG_NUMBER})'
 
 
 def parse_responses(
@@ -41,8 +48,10 @@ def parse_responses(
     - `accepted_count` and `rejected_count`.
     - `bad_body`: the body of a response that has status 200 but is not good.
 
-    Entries dated outside the optional, inclusive bounds are left out altogether.
+    Entries dated outside the optional, inclusive bounds are left out altogether. Of a key that an
+    object repeats, the last value counts; that takes a session setting, which is switched on here.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     code, endpoint, good = F.col("source_series_id"), F.col("endpoint"), F.isnotnull("document")
     description = _by_provider(providers, lambda provider, body: provider.describe(body, code))
     texts = _by_provider(providers, lambda provider, body: provider.entries(body, code))
@@ -66,13 +75,17 @@ def parse_responses(
 
 
 def _with_document(responses: DataFrame) -> DataFrame:
-    """Add the body as a variant, if the status is 200 and it is one JSON object with unique keys.
+    """Add the body as a variant, if the status is 200 and it is one JSON object.
 
     Spark's parser ignores whatever follows a complete value. Parsing the body as the first item
-    of a list, and requiring the item that was put after it, rules such leftovers out.
+    of a list, and requiring the item that was put after it, rules such leftovers out. Long numbers
+    are put in quotes first, because the parser would round them to doubles.
     """
-    may_be_object = (F.col("http_status") == 200) & F.col("body").rlike(r"\A\s*\{")
-    listed = F.expr("try_cast(try_parse_json('[' || body || ',0]') AS array<variant>)")
+    body = F.col("body")
+    may_be_object = (F.col("http_status") == 200) & body.rlike(r"\A\s*\{")
+    quoted = F.regexp_replace(body, _UP_TO_LONG_NUMBER, '$1"$2"')
+    exact = F.when(body.rlike(_MANY_DIGITS), quoted).otherwise(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(",0]"))).try_cast("array<variant>")
     return responses.withColumn("document", F.when(may_be_object, listed)).withColumn(
         "document", F.expr("if(size(document) = 2, document[0], NULL)")
     )
