@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.operators.scaling.joins import SaltedRows
+
 _FINEST_LEVEL = -10
 _MAX_BROADCAST_BOXES = 5_000
 
@@ -96,15 +98,19 @@ def overlapping_boxes(
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, lon: str = "lon") -> DataFrame:
-    """Each point (`lon`, `lat`) with each row of `boxes` whose `box` holds it, edges included."""
+    """Each point (`lon`, `lat`) with each row of `boxes` whose `box` holds it, edges included.
+
+    Few boxes are broadcast. Otherwise the cells in which very many points lie are salted.
+    """
     boxes = _with_home(boxes, "box")
-    levels = list(_boxes_per_level(boxes)) or [0]
+    levels = _boxes_per_level(boxes) or {0: 0}
     hosts = _place(boxes, "box", [(level, True) for level in levels], "_level <=> _home")
     visitors = points.withColumn("_size", F.explode(F.lit([4.0**level for level in levels])))
     cell = ["_size", "_x", "_y"]
-    return (
-        visitors.selectExpr("*", f"floor({lon} / _size) AS _x", "floor(lat / _size) AS _y")
-        .join(hosts, cell)
-        .where(f"{lon} BETWEEN box.west AND box.east AND lat BETWEEN box.south AND box.north")
-        .drop("_right_hosts", *cell)
-    )
+    visitors = visitors.selectExpr("*", f"floor({lon} / _size) AS _x", "floor(lat / _size) AS _y")
+    if sum(levels.values()) <= _MAX_BROADCAST_BOXES:
+        met = visitors.join(F.broadcast(hosts), cell)
+    else:
+        met = SaltedRows(visitors, cell, spread_by=points.columns).join(hosts.hint("merge"))
+    inside = f"{lon} BETWEEN box.west AND box.east AND lat BETWEEN box.south AND box.north"
+    return met.where(inside).drop("_right_hosts", *cell)

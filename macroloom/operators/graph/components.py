@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.operators.graph.model import between_registered
-from macroloom.operators.scaling.joins import SaltedRows
+from macroloom.operators.scaling.joins import ROWS_PER_SALT, SaltedRows, salted_join
 from macroloom.sources.scratch import Scratch, materialize
 
 
@@ -36,14 +36,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             edges, left = scratch.measured_table(simple.distinct(), edges=F.count("*"))
             if not left["edges"]:
                 break
-            merges.append(scratch.table(_choose_hosts(edges, seed=len(merges))))
-            edges = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
+            hosts = _choose_hosts(edges, seed=len(merges))
+            merge, sizes = scratch.measured_table(hosts, nodes=F.count("*"), hub=F.max("degree"))
+            merges.append((merge, sizes["nodes"]))
+            edges = _follow(_follow(edges, "a", merge, sizes["hub"]), "b", merge, sizes["hub"])
 
         # Compose the merges from the last and smallest one backwards.
         roots = nodes.toDF("node").selectExpr("node", "node AS host")
         composed = None
-        for merge in [*reversed(merges), roots]:
-            composed = merge if composed is None else _follow(merge, "host", composed)
+        for merge, guests in [*reversed(merges), (roots, 1)]:
+            composed = merge if composed is None else _follow(merge, "host", composed, guests)
         roots = scratch.table(composed)
         groups = roots.groupBy("host").agg(
             F.min("node").alias("lowest"), F.count("*").alias("size")
@@ -57,15 +59,18 @@ def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
     return (
         edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(lots)}) AS lower")
         .groupBy("node")
-        .agg(F.min_by("lower.host", "lower.lot").alias("host"))
+        .agg(F.min_by("lower.host", "lower.lot").alias("host"), F.count("*").alias("degree"))
     )
 
 
-def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their hosts, where they have one."""
+def _follow(rows: DataFrame, column: str, merge: DataFrame, rows_per_node: int) -> DataFrame:
+    """Replace the nodes in a column by their hosts, where they have one.
+
+    No node has more than `rows_per_node` rows; hubs are looked for only if that leaves room for any.
+    """
     hosts = merge.selectExpr(f"node AS {column}", "host AS new_host")
-    return (
-        rows.join(hosts, column, "left")
-        .withColumn(column, F.coalesce("new_host", column))
-        .select(rows.columns)
-    )
+    if rows_per_node > ROWS_PER_SALT:
+        joined = salted_join(rows, hosts, column, "left")
+    else:
+        joined = rows.join(hosts, column, "left")
+    return joined.withColumn(column, F.coalesce("new_host", column)).select(rows.columns)

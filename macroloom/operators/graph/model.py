@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.sources.tables import constant_rows
 
 LABELS = ("Indicator", "DataSource", "Country", "Sector")
@@ -91,10 +92,9 @@ def proposed_edges(series: DataFrame, sources: DataFrame, links: DataFrame) -> D
             is_complete.alias("has_both_ends"),
         ).dropna()
 
+    ends = {end: known(indicator_vertices(series), "id", end) for end in ("src", "dst")}
     checked_links = (
-        link_edges(links)
-        .join(known(indicator_vertices(series), "id", "src"), "src", "left")
-        .join(known(indicator_vertices(series), "id", "dst"), "dst", "left")
+        _join_ends(link_edges(links), ends, "left")
         .withColumn("has_both_ends", F.expr("(known_src AND known_dst) IS TRUE"))
         .drop("known_src", "known_dst")
     )
@@ -124,12 +124,9 @@ class Graph(NamedTuple):
         """Each edge of a type between its two vertices, as structs source, edge and target."""
         edges = self.edges.where(F.col("type") == edge_type)
         ends = self.vertices.select("id", F.struct("*"))
-        return (
-            edges.select("src", "dst", F.struct("*").alias("edge"))
-            .join(ends.toDF("src", "source"), "src")
-            .join(ends.toDF("dst", "target"), "dst")
-            .select("source", "edge", "target")
-        )
+        lookups = {"src": ends.toDF("src", "source"), "dst": ends.toDF("dst", "target")}
+        matched = _join_ends(edges.select("src", "dst", F.struct("*").alias("edge")), lookups)
+        return matched.select("source", "edge", "target")
 
     def census(self, rejected_edges: DataFrame) -> DataFrame:
         """The stored and rejected count, possibly 0, of every vertex label and edge type."""
@@ -153,9 +150,13 @@ class Graph(NamedTuple):
 
 def between_registered(links: DataFrame, series: DataFrame) -> DataFrame:
     """The links that join two different, registered series."""
-    ids = series.select("series_id")
-    return (
-        links.where("src_series_id != dst_series_id")
-        .join(ids.toDF("src_series_id"), "src_series_id", "left_semi")
-        .join(ids.toDF("dst_series_id"), "dst_series_id", "left_semi")
-    )
+    ends = {end: series.select("series_id").toDF(end) for end in ("src_series_id", "dst_series_id")}
+    return _join_ends(links.where("src_series_id != dst_series_id"), ends, "left_semi")
+
+
+def _join_ends(edges: DataFrame, lookups: dict[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Join a lookup to each end of the edges, salting the hubs."""
+    joined = edges
+    for end, lookup in lookups.items():
+        joined = SaltedRows(edges, [end], edges.columns).reuse_for(joined).join(lookup, how)
+    return joined

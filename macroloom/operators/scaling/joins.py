@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.columns import ColumnOrName, look_up
 from macroloom.session import shuffle_partitions
 
+ROWS_PER_SALT = 250_000
 _SALTS_PER_PARTITION = 8
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -45,7 +46,7 @@ class SaltedRows:
         rows: DataFrame,
         key: Sequence[str],
         spread_by: Sequence[ColumnOrName],
-        rows_per_salt: int = 250_000,
+        rows_per_salt: int = ROWS_PER_SALT,
     ) -> None:
         self._rows, self._key, self._spread_by = rows, list(key), list(spread_by)
         self._fingerprint = F.xxhash64(*key).cast("string")
@@ -55,7 +56,7 @@ class SaltedRows:
         # No more than `pieces` keys can exceed a share of 1 / pieces each.
         hot = dict(large.orderBy(F.desc("count")).take(pieces))
         piece = max(rows_per_salt, rows.count() / pieces) if hot else rows_per_salt
-        self._salts = {mark: math.ceil(rows / piece) for mark, rows in hot.items() if rows > piece}
+        self._salts = {mark: math.ceil(size / piece) for mark, size in hot.items() if size > piece}
 
     @classmethod
     def of_table(cls, table: DataFrame, key: Sequence[str]) -> SaltedRows:
@@ -69,7 +70,7 @@ class SaltedRows:
         return other
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner- or left-join the rows to `lookup`, whose key columns have the same types."""
+        """Inner-, semi- or left-join the rows to `lookup`, whose key has the same types."""
         if not self._salts:
             return self._rows.join(lookup, self._key, how)
         salts = F.coalesce(look_up(self._fingerprint, self._salts, "bigint"), F.lit(1))
@@ -78,6 +79,11 @@ class SaltedRows:
         return rows.join(copies, [*self._key, "_salt"], how).drop("_salt")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `SaltedRows` once, spreading the rows of a hot key by all their columns."""
+    return SaltedRows(rows, [key], rows.columns).join(lookup, how)
+
+
 def unordered_pairs(rows: DataFrame, key: str) -> DataFrame:
     """Every two rows as structs `a` and `b`, with the lower `key` in `a`.
 

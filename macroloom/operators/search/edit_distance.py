@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.operators.scaling.joins import salted_join
 from macroloom.sources.scratch import Scratch, materialize
 
 # A bucket is crowded if comparing its names would take more comparisons per name than this.
@@ -112,8 +113,7 @@ def match_catalog_names(catalog: DataFrame, series: DataFrame, max_edits: int =
     Names are compared as stored, and a name that occurs many times is compared once.
     """
     names = similar_texts(catalog.select("name"), series.select("series_name"), max_edits)
-    return (
-        catalog.join(names.toDF("name", "series_name", "distance"), "name")
-        .join(series, "series_name")
-        .select("line_no", "series_id", "name", "series_name", "distance")
-    )
+    pairs = names.toDF("name", "series_name", "distance")
+    lines = salted_join(catalog.select("line_no", "name"), pairs, "name")
+    matched = salted_join(series.select("series_id", "series_name"), lines, "series_name")
+    return matched.select("line_no", "series_id", "name", "series_name", "distance")

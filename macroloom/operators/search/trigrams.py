@@ -2,25 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.text import trigrams
-from macroloom.operators.scaling.joins import broadcast_if_small
-from macroloom.session import shuffle_partitions
-
-
-def _postings(texts: DataFrame, size: str, max_size: float = math.inf) -> DataFrame:
-    """Replace `text` by one row per `trigram`, each with the `size` of the whole set."""
-    return (
-        texts.withColumn("trigrams", trigrams("text"))
-        .withColumn(size, F.size("trigrams"))
-        # A filter, or the one that an inner explode implies, would compute the trigrams again.
-        .withColumn("trigram", F.explode_outer(F.when(F.col(size) <= max_size, F.col("trigrams"))))
-        .drop("text", "trigrams")
-    )
+from macroloom.operators.scaling.joins import SaltedRows
+from macroloom.sources.parquet import spread
+from macroloom.sources.scratch import Scratch
 
 
 def search(
@@ -28,28 +16,49 @@ def search(
 ) -> DataFrame:
     """For each `query_text`, the series whose name or description is most like it.
 
-    Shared trigrams are counted by an equi-join. The similarity is at most the ratio of the two set
-    sizes, so pairs that this rules out are dropped before anything is counted.
+    Two sets of sizes a and b that reach the threshold t share t(a + b) / (1 + t) trigrams or more. So
+    all but one of that many of a query's trigrams can be left out of the join, and the commonest are.
+    The pairs that remain are then compared in full.
     """
     if threshold <= 0:
         raise ValueError("the threshold must be positive")
-    queries = _postings(requests.selectExpr("request_id", "query_text AS text"), "query_size")
-    (longest_query,) = queries.select(F.max("query_size")).first()
-    # Where the queries are broadcast, this one shuffle also serves both aggregations.
-    texts = series.repartition(shuffle_partitions(series.sparkSession), "series_id").selectExpr(
+    scratch = Scratch(series.sparkSession, "trigrams")
+    queries, measured = scratch.measured_table(
+        requests.select("request_id", trigrams("query_text").alias("wanted")),
+        longest=F.max(F.array_size("wanted")),
+    )
+    fields = spread(series).selectExpr(
         "series_id", "posexplode(array(series_name, series_description)) AS (field, text)"
     )
-    best_possible = F.expr("least(query_size, text_size) / greatest(query_size, text_size)")
+    # A filter would compute the trigrams again, so texts too long for any query become null instead.
+    is_short = F.array_size("held") <= (measured["longest"] or 0) / threshold + 1
+    sets = fields.select("series_id", "field", trigrams("text").alias("held"))
+    texts = scratch.table(sets.withColumn("held", F.when(is_short, F.col("held"))))
+
+    postings = texts.selectExpr("series_id", "field", "size(held) AS b", "explode(held) AS trigram")
+    commonest_first = Window.partitionBy("request_id").orderBy(F.desc("count"), "trigram")
+    probes = (
+        queries.selectExpr("request_id", "size(wanted) AS a", "explode(wanted) AS trigram")
+        .join(postings.groupBy("trigram").count(), "trigram")
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.expr("place / a") >= threshold)
+    )
+    # If this is a pair's rarest shared trigram, the pair shares `place` of them at most.
+    at_best = F.expr("least(place, b) / (a + b - least(place, b))")
+    shared = F.size(F.array_intersect("wanted", "held"))
     best_first = Window.partitionBy("request_id").orderBy(F.desc("similarity"), "series_id")
     return (
-        _postings(texts, "text_size", max_size=(longest_query or 0) / threshold + 1)
-        .join(broadcast_if_small(queries), "trigram")
-        .where(best_possible >= threshold)
-        .groupBy("request_id", "series_id", "field", "query_size", "text_size")
-        .agg(F.expr("count(*) / (query_size + text_size - count(*)) AS similarity"))
-        .where(F.col("similarity") >= threshold)
+        SaltedRows(postings, ["trigram"], spread_by=["series_id"])
+        .join(probes)
+        .where(at_best >= threshold)
+        .select("request_id", "series_id", "field")
+        .distinct()
+        .join(texts, ["series_id", "field"])
+        .join(queries, "request_id")
+        .withColumn("similarity", shared / (F.size("wanted") + F.size("held") - shared))
         .groupBy("request_id", "series_id")
         .agg(F.max("similarity").alias("similarity"))
+        .where(F.col("similarity") >= threshold)
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= count)
         .join(series, "series_id")

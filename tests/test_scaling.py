@@ -90,6 +90,13 @@ def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark):
     assert max(mapping(tasks, "task", "count").values()) < 2000 / 2
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = session.range(60_000).selectExpr("id", "id % 150 AS key")
+    assert len(SaltedRows(rows, ["key"], ["id"], rows_per_salt=100)._salts) == 150
+
+
 @pytest.mark.parametrize(("max_bytes", "join"), [(2000, "Broadcast"), (1000, "SortMerge")])
 def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, capsys, max_bytes, join):
     side = spark.range(10).withColumn("text", F.lit("x" * 100))
