@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.errors import ConstraintError
 from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.schemas import FEED, OBSERVATIONS, RUN_LOG, SERIES, SOURCES
-from macroloom.sources.tables import constant_rows
 
 TablesByName = Mapping[str, DataFrame]
 
@@ -27,6 +28,11 @@ class Constraint(ABC):
     table: str
     column: str
 
+    @property
+    def key(self) -> list[str]:
+        """The columns that the rule is about."""
+        return self.column.split(",")
+
     @property
     def tables(self) -> set[str]:
         """The tables that checking the rule needs."""
@@ -36,41 +42,49 @@ class Constraint(ABC):
     def offenders(self, tables: TablesByName) -> DataFrame:
         """The rows of the table that break the rule."""
 
-    def violations(self, tables: TablesByName) -> DataFrame:
-        """Numbers in a column `violations` that add up to the count of violations."""
-        return self.offenders(tables).selectExpr("1L AS violations")
+
+@dataclass(frozen=True)
+class RowRule(Constraint):
+    """A rule that each row keeps or breaks by itself."""
+
+    @abstractmethod
+    def is_broken(self) -> Column:
+        """True for the rows that break the rule."""
+
+    def offenders(self, tables: TablesByName) -> DataFrame:
+        return tables[self.table].where(self.is_broken())
 
 
 @dataclass(frozen=True)
-class NotNull(Constraint):
+class NotNull(RowRule):
     """The column is required. No other rule minds a null."""
 
     rule = "not_null"
 
-    def offenders(self, tables: TablesByName) -> DataFrame:
-        return tables[self.table].where(F.isnull(self.column))
+    def is_broken(self) -> Column:
+        return F.isnull(self.column)
 
 
 @dataclass(frozen=True)
-class MaxLength(Constraint):
+class MaxLength(RowRule):
     """The column holds at most `limit` characters."""
 
     rule = "length"
     limit: int
 
-    def offenders(self, tables: TablesByName) -> DataFrame:
-        return tables[self.table].where(F.length(self.column) > self.limit)
+    def is_broken(self) -> Column:
+        return F.length(self.column) > self.limit
 
 
 @dataclass(frozen=True)
-class AllowedValues(Constraint):
+class AllowedValues(RowRule):
     """The column holds one of `values`."""
 
     rule = "allowed_values"
     values: tuple[str, ...]
 
-    def offenders(self, tables: TablesByName) -> DataFrame:
-        return tables[self.table].where(~F.col(self.column).isin(*self.values))
+    def is_broken(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
 
 
 @dataclass(frozen=True)
@@ -84,16 +98,9 @@ class ForeignKey(Constraint):
     def tables(self) -> set[str]:
         return {self.table, self.parent}
 
-    def _orphans(self, rows: DataFrame, tables: TablesByName) -> DataFrame:
-        parents = tables[self.parent].select(self.column)
-        return rows.where(F.isnotnull(self.column)).join(parents, self.column, "left_anti")
-
     def offenders(self, tables: TablesByName) -> DataFrame:
-        return self._orphans(tables[self.table], tables)
-
-    def violations(self, tables: TablesByName) -> DataFrame:
-        counted = tables[self.table].groupBy(self.column).count()
-        return self._orphans(counted, tables).selectExpr("count AS violations")
+        rows, parents = tables[self.table], tables[self.parent].select(self.column)
+        return rows.where(F.isnotnull(self.column)).join(parents, self.column, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -106,16 +113,10 @@ class Unique(Constraint):
 
     rule = "unique"
 
-    def _repeated(self, tables: TablesByName) -> DataFrame:
-        key = self.column.split(",")
-        return tables[self.table].dropna(subset=key).groupBy(key).count().where("count > 1")
-
     def offenders(self, tables: TablesByName) -> DataFrame:
-        rows, key = tables[self.table], self.column.split(",")
-        return SaltedRows(rows, key, rows.columns).join(self._repeated(tables).select(key))
-
-    def violations(self, tables: TablesByName) -> DataFrame:
-        return self._repeated(tables).selectExpr("count - 1 AS violations")
+        rows, key = tables[self.table], self.key
+        repeated = rows.dropna(subset=key).groupBy(key).count().where("count > 1")
+        return SaltedRows(rows, key, rows.columns).join(repeated.select(key))
 
 
 WAREHOUSE_CONSTRAINTS = (
@@ -145,34 +146,64 @@ def _applicable(tables: TablesByName, constraints: Sequence[Constraint]) -> list
     return usable
 
 
-def _labels(constraint: Constraint) -> dict[str, str]:
-    return {
-        "table_name": constraint.table,
-        "column_name": constraint.column,
-        "rule": constraint.rule,
-    }
-
-
 def _label_columns(constraint: Constraint) -> list[Column]:
-    return [F.lit(text).alias(name) for name, text in _labels(constraint).items()]
+    labels = {"table_name": constraint.table, "column_name": constraint.column, "rule": constraint.rule}
+    return [F.lit(text).alias(name) for name, text in labels.items()]
 
 
 def violation_report(
     tables: TablesByName, constraints: Sequence[Constraint] = WAREHOUSE_CONSTRAINTS
 ) -> DataFrame:
-    """The number of violations, possibly 0, of each constraint on the given tables."""
-    checked = _applicable(tables, constraints)
-    zeros = constant_rows(
-        tables[checked[0].table].sparkSession,
-        [{**_labels(constraint), "violations": 0} for constraint in checked],
-        "table_name string, column_name string, rule string, violations bigint",
-    )
-    found = [check.violations(tables).select(*_label_columns(check), "*") for check in checked]
-    return (
-        reduce(DataFrame.union, found, zeros)
-        .groupBy("table_name", "column_name", "rule")
-        .agg(F.sum("violations").alias("violations"))
-    )
+    """The number of violations, possibly 0, of each constraint on the given tables.
+
+    A table is read once for all its rules, and once more for each unique key beyond its first.
+    """
+    passes, further = defaultdict(list), []
+    for check in _applicable(tables, constraints):
+        if isinstance(check, Unique) and _of_kind(Unique, passes[check.table]):
+            further.append([check])
+        else:
+            passes[check.table].append(check)
+    reports = (_count_violations(tables, checks) for checks in [*passes.values(), *further])
+    return reduce(DataFrame.union, reports)
+
+
+def _of_kind(kind: type, checks: Sequence[Constraint]) -> dict[str, Constraint]:
+    """The checks of one kind, by the name of the column that counts their violations."""
+    return {f"_broken_{n}": check for n, check in enumerate(checks) if isinstance(check, kind)}
+
+
+def _count_violations(tables: TablesByName, checks: Sequence[Constraint]) -> DataFrame:
+    """Count by unique key, then by the columns that refer to other tables, then in all."""
+    references = _of_kind(ForeignKey, checks)
+    referring = sorted({check.column for check in references.values()})
+    counts = {name: rule.is_broken().cast("bigint") for name, rule in _of_kind(RowRule, checks).items()}
+    counts["_rows"] = F.lit(1)
+    rows = tables[checks[0].table].withColumns(counts)
+
+    def summed(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in counts))
+
+    for name, unique in _of_kind(Unique, checks).items():
+        others = [column for column in referring if column not in unique.key]
+        rows, allowed = summed(rows, *unique.key, *others), F.lit(1)
+        if others:
+            turn = F.row_number().over(Window.partitionBy(*unique.key).orderBy(*others))
+            allowed = (turn == 1).cast("int")
+        counts[name] = F.when(reduce(and_, map(F.isnotnull, unique.key)), F.col("_rows") - allowed)
+        rows = rows.withColumn(name, counts[name])
+
+    rows = summed(rows, *referring)
+    for name, check in references.items():
+        parents = tables[check.parent].select(check.column, F.lit(0).alias(name)).distinct()
+        counts[name] = F.when(F.isnotnull(check.column), F.coalesce(name, "_rows"))
+        rows = rows.join(parents, check.column, "left").withColumn(name, counts[name])
+
+    lines = [
+        F.struct(*_label_columns(check), F.coalesce(name, F.lit(0)).alias("violations"))
+        for name, check in _of_kind(Constraint, checks).items()
+    ]
+    return summed(rows).select(F.inline(F.array(*lines)))
 
 
 def offending_rows(

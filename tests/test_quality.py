@@ -12,7 +12,7 @@ from macroloom.operators.freshness import FRESH, NO_DATA, STALE, WARNING
 from macroloom.plans.quality import queries
 from macroloom.schemas import FEED, SERIES
 from tests.support.compare import run_sql
-from tests.support.rows import TODAY, feed, mapping, observations, series, tuples
+from tests.support.rows import TODAY, feed, frame, mapping, observations, series, tuples
 
 
 def test_limits_are_strict_and_the_worst_series_come_first(spark):
@@ -93,6 +93,21 @@ def test_the_gate_refuses_a_batch_and_its_offenders_can_be_listed(spark):
     constraints.require_valid({**tables, FEED.name: feed(spark, rows[:1])})
 
 
+def test_all_constraints_of_a_large_table_take_one_scan(spark, data_dir, capsys):
+    queries.constraint_violations(spark, data_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    for name in ("observation_feed", "economic_observations", "ingestion_log"):
+        assert plan.count(f"/{name}.parquet") == 1
+
+
+def test_several_keys_and_a_reference_outside_them_are_counted_right(spark):
+    rows = [(1, 1, 7), (1, 2, 8), (1, 2, 8), (None, 2, None), (None, 3, 7)]
+    tables = {"t": frame(spark, "a int, b int, c int", rows), "p": frame(spark, "c int", [(7,)] * 2)}
+    rules = [constraints.Unique("t", "a"), constraints.Unique("t", "b")]
+    report = constraints.violation_report(tables, [*rules, constraints.ForeignKey("t", "c", "p")])
+    assert mapping(report, "column_name", "violations") == {"a": 2, "b": 2, "c": 2}
+
+
 def test_feed_quartiles_are_within_one_percent_of_their_rank(spark, data_dir, duck):
     sql = """SELECT series_id, list(value::DOUBLE ORDER BY value) AS sorted FROM observation_feed
              WHERE series_id IS NOT NULL AND value IS NOT NULL GROUP BY series_id"""
