@@ -18,31 +18,30 @@ from macroloom.functions.arrays import nest, to_matrix
 from macroloom.operators.search.kernels import COSINE, unit_rows
 
 _GRID = 2.0**25
-_SEED_ROWS_PER_LIST = 16
-_MAX_PASSES = 20
-_MIN_GAIN = 0.003
+_SEEDING_ROUNDS = 2
+_DRAWS_PER_LIST = 4
+# Directions whose cosine is nearer to 1 than this are the same on the grid.
+_MIN_GAP = 1e-6
 
 
-def learn_centres(vectors: DataFrame, lists: int) -> np.ndarray:
-    """At most `lists` unit centres.
+def learn_centres(vectors: DataFrame, lists: int, min_gain: float = 0.003) -> np.ndarray:
+    """`lists` unit centres, or one per direction if the vectors have fewer.
 
-    They are seeded from a few vectors per list, and then moved by passes over all vectors until a
-    pass no longer pays. The vectors are read once per pass, so they should be checkpointed.
+    The seeds come from k-means|| (Bahmani et al., 2012) over all vectors. Passes then move them, and
+    reseed the lists that fall empty, until one raises the mean cosine by no more than the share
+    `min_gain`. The vectors are read once per pass, so they should be checkpointed.
     """
-    row_count = vectors.count()
-    if row_count == 0:
-        return np.empty((0, 0))
-    wanted = lists * _SEED_ROWS_PER_LIST
-    lot = F.pmod(F.xxhash64("id"), row_count)
-    seeds = vectors.where(lot < 2 * wanted).orderBy(lot, "id").limit(wanted).toArrow()
-    centres = _spread_out(unit_rows(to_matrix(seeds["vector"])), lists)
-    cohesion = 0.0
-    for _ in range(_MAX_PASSES):
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
+    centres, cohesion = _seed(vectors, lists), 0.0
+    while len(centres):
         totals = _list_totals(vectors, centres)
         lengths = np.linalg.norm(totals, axis=1)
-        centres[lengths > 0] = unit_rows(totals[lengths > 0])
+        centres = unit_rows(totals[lengths > 0]) if lengths.any() else centres
+        if emptied := len(lengths) - len(centres):
+            centres = np.vstack([centres, *_draw(vectors, centres, emptied)])
         cohesion, before = lengths.sum(), cohesion
-        if cohesion <= before * (1 + _MIN_GAIN):
+        if cohesion <= before * (1 + min_gain):
             break
     return centres
 
@@ -76,37 +75,79 @@ def _on_grid(units: np.ndarray) -> np.ndarray:
     return np.rint(units * _GRID)
 
 
-def _spread_out(units: np.ndarray, lists: int) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) with a fixed seed."""
+def _seed(vectors: DataFrame, lists: int) -> np.ndarray:
+    """Draw candidates until they make `lists` seeds, or until every direction is among them."""
+    candidates, seeds = [], np.empty((0, 0))
+    while len(seeds) < lists:
+        known = len(candidates)
+        for _ in range(_SEEDING_ROUNDS):
+            candidates += _draw(vectors, np.array(candidates), _DRAWS_PER_LIST * lists)
+        if len(candidates) == known:
+            break
+        weights = _list_totals(vectors, np.array(candidates), counting=True).ravel()
+        seeds = _spread_out(np.array(candidates), np.maximum(weights, 1), lists)
+    return seeds
+
+
+def _draw(vectors: DataFrame, centres: np.ndarray, count: int) -> list[np.ndarray]:
+    """Up to `count` distinct unit vectors, each the likelier the further it is from all centres.
+
+    A vector's lot comes from its own hash, so its copies share one and cannot crowd others out.
+    """
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            gaps = np.ones(len(batch))
+            if len(centres):
+                units = _on_grid(unit_rows(to_matrix(batch["vector"])))
+                gaps -= (units @ _on_grid(centres).T).max(axis=1) / _GRID**2
+            new = np.flatnonzero(gaps > _MIN_GAP)
+            chances = (batch["lot"].to_numpy()[new].view(np.uint64) + 1.0) / 2**64
+            waits, firsts = np.unique(-np.log(chances) / gaps[new], return_index=True)
+            yield batch.take(new[firsts[:count]]).append_column("wait", pa.array(waits[:count]))
+
+    drawn = (
+        vectors.select(F.xxhash64("vector").alias("lot"), F.col("vector").cast("array<double>"))
+        .mapInArrow(earliest, "lot bigint, vector array<double>, wait double")
+        .dropDuplicates(["lot"])
+        .orderBy("wait", "lot")
+        .limit(count)
+        .toArrow()
+    )
+    return list(unit_rows(to_matrix(drawn["vector"]))) if len(drawn) else []
+
+
+def _spread_out(units: np.ndarray, weights: np.ndarray, lists: int) -> np.ndarray:
+    """Weighted greedy k-means++ (Arthur and Vassilvitskii, 2007) with a fixed seed."""
     random = np.random.default_rng(0)
-    chosen = [0]
-    gaps = np.maximum(1 - units @ units[0], 0)
+    chosen = [weights.argmax()]
+    gaps = np.maximum(1 - units @ units[chosen[0]], 0)
     while len(chosen) < lists and gaps.max() > 1e-12:
-        tried = random.choice(len(units), 2 + int(math.log(lists)), p=gaps / gaps.sum())
+        costs = weights * gaps * (gaps > 1e-12)
+        tried = random.choice(len(units), 2 + int(math.log(lists)), p=costs / costs.sum())
         outcomes = np.clip(1 - units[tried] @ units.T, 0, gaps)
-        best = outcomes.sum(axis=1).argmin()
+        best = (outcomes @ weights).argmin()
         chosen.append(tried[best])
         gaps = outcomes[best]
     return units[chosen]
 
 
-def _list_totals(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """The sum of the unit vectors nearest to each centre. Each task adds up its own rows first."""
+def _list_totals(vectors: DataFrame, centres: np.ndarray, counting: bool = False) -> np.ndarray:
+    """The sum, or the count, of the unit vectors nearest to each centre. Tasks add up first."""
+    shape = (len(centres), 1) if counting else centres.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(centres.shape, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                units = _on_grid(unit_rows(to_matrix(batch["vector"])))
-                lists = (units @ _on_grid(centres).T).argmax(axis=1)
-                order = lists.argsort()
-                filled, starts = np.unique(lists[order], return_index=True)
-                sums[filled] += np.add.reduceat(units[order], starts).astype(np.int64)
+        sums = np.zeros(shape, np.int64)
+        for batch in filter(len, batches):
+            units = _on_grid(unit_rows(to_matrix(batch["vector"])))
+            lists = (units @ _on_grid(centres).T).argmax(axis=1)
+            order = lists.argsort()
+            filled, starts = np.unique(lists[order], return_index=True)
+            terms = np.ones((len(units), 1)) if counting else units[order]
+            sums[filled] += np.add.reduceat(terms, starts).astype(np.int64)
         cells = np.flatnonzero(sums)
         yield pa.record_batch([cells, sums.ravel()[cells]], ["cell", "total"])
 
     partial = vectors.select("vector").mapInArrow(add_up, "cell bigint, total bigint")
     summed = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    totals = np.zeros(centres.size)
-    totals[summed["cell"].to_numpy()] = summed["total"].to_numpy()
-    return totals.reshape(centres.shape)
+    return np.bincount(summed["cell"], summed["total"], math.prod(shape)).reshape(shape)

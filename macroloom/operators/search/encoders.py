@@ -26,6 +26,10 @@ Encode = Callable[[Sequence[str]], np.ndarray]
 class Encoder(Protocol):
     """A picklable recipe for a text model, which each task loads once."""
 
+    @property
+    def name(self) -> str:
+        """What tells this model's vectors from those of any other."""
+
     def load(self) -> Encode:
         """A function from texts to a matrix with one row per text."""
 
@@ -36,6 +40,11 @@ class SentenceEncoder:
 
     model: str = "all-MiniLM-L6-v2"
 
+    @property
+    def name(self) -> str:
+        """The model's own name."""
+        return self.model
+
     def load(self) -> Encode:
         """Load the model."""
         model = importlib.import_module("sentence_transformers").SentenceTransformer(self.model)
@@ -52,6 +61,11 @@ class HashingEncoder:
 
     dimensions: int = EMBEDDING_DIMENSIONS
 
+    @property
+    def name(self) -> str:
+        """The stand-in and its number of dimensions."""
+        return f"word-hashes-{self.dimensions}"
+
     def load(self) -> Encode:
         """Give the encoding function, with a cache of the common words' directions."""
 

@@ -28,6 +28,8 @@ _MIN_PRUNING_LISTS = 16
 # Unrelated embeddings are all but perpendicular: further apart than this angle.
 _UNRELATED_ANGLE = math.radians(85)
 _STRAYS = -1
+# Each level of `similar_vectors` has up to this many times the lists of the one before.
+_BRANCHING = 128
 
 
 class VectorIndex(NamedTuple):
@@ -64,24 +66,25 @@ def _best_in_lists(visits: DataFrame, members: DataFrame, count: int) -> DataFra
 
 
 def similar_vectors(
-    vectors: DataFrame, count: int = 10, lists_per_probe: int = 8, max_list_size: int = 2000
+    vectors: DataFrame, count: int = 10, lists_per_probe: int = 8, max_list_size: int = 200
 ) -> DataFrame:
     """About the `count` most similar other vectors of each vector, as (probe_id, rank, id, score).
 
-    Each vector looks into its few nearest lists. While the lists are too long on average, finer
-    ones are formed around some of the vectors themselves, and the coarser lists serve to find each
-    vector's nearest of those. This keeps the work near n log n.
+    All vectors start in one list. At each level, finer lists are formed around some of the vectors
+    themselves, and the coarser lists serve to find each vector's nearest of those. In the end each
+    vector looks into its few nearest lists, which hold a quarter of `max_list_size` on average. The
+    steps are the same at every size, and the work stays near n log n.
     """
     if max_list_size <= count:
         raise ValueError("a list must have room for more than `count` vectors")
-    vectors = checkpointed(spread(vectors))
-    row_count = vectors.count()
-    list_count = min(math.isqrt(row_count), MAX_LISTS)
-    centres = learn_centres(vectors, list_count)
-    placed = checkpointed(with_nearest_lists(vectors, centres, lists_per_probe))
-    while row_count > list_count * max_list_size:
-        list_count = min(list_count * max_list_size, 4 * row_count // max_list_size)
-        drawn = placed.where(F.pmod(F.xxhash64("vector"), row_count) < list_count)
+    start = "array(struct(1 AS rank, 0L AS list_id)) AS lists"
+    placed = checkpointed(spread(vectors).selectExpr("id", "vector", start))
+    distinct_count = placed.select(F.xxhash64("vector")).distinct().count()
+    list_counts = [math.ceil(4 * distinct_count / max_list_size)]
+    while list_counts[-1] > _BRANCHING:
+        list_counts.append(math.ceil(list_counts[-1] / _BRANCHING))
+    for list_count in reversed(list_counts):
+        drawn = placed.where(F.pmod(F.xxhash64("vector"), max(distinct_count, 1)) < list_count)
         placed = _placed_around(placed, _members(drawn, copies=1), lists_per_probe)
     with_self = _best_in_lists(_visits(placed), _members(placed, count + 1), count + 1)
     return best_matches(with_self.where("probe_id != id"), COSINE, count)

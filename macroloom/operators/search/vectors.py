@@ -10,7 +10,6 @@ from macroloom.operators.search import kernels
 from macroloom.operators.search.encoders import Encoder, encoded
 from macroloom.operators.search.kernels import COSINE, EUCLIDEAN, Metric
 from macroloom.schemas import EMBEDDING_DIMENSIONS
-from macroloom.sources.parquet import spread
 
 MATCH_COLUMNS = "probe_id bigint, id bigint, score double"
 
@@ -71,17 +70,9 @@ def semantic_search(requests: DataFrame, series: DataFrame, count: int = 10) ->
 
 
 def text_search(
-    requests: DataFrame, series: DataFrame, encoder: Encoder, count: int = 10, reencode: bool = True
+    requests: DataFrame, series: DataFrame, encoder: Encoder, count: int = 10
 ) -> DataFrame:
-    """`semantic_search` for each `query_text`.
-
-    Vectors compare only within one model. Unless the stored embeddings came from this encoder,
-    `reencode` has each series encoded afresh from its name and whole description.
-    """
-    if reencode:
-        text = F.concat_ws(". ", "series_name", "series_description")
-        series = spread(series.drop("description_embedding"))
-        series = series.withColumn("description_embedding", encoded(text, encoder))
+    """`semantic_search` for each `query_text`. The series' embeddings must be this encoder's."""
     queries = requests.withColumn("query_embedding", encoded("query_text", encoder))
     return semantic_search(queries, series, count)
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.jobs import enrich, vector_index
+from macroloom.jobs import enrich, text_search, vector_index
 from macroloom.operators.search import edit_distance, index, trigrams, vectors
-from macroloom.operators.search.encoders import default_encoder
 from macroloom.plans.defaults import trial_warehouse
 from macroloom.schemas import CATALOG_LINES, SEARCHES
 from macroloom.sources.tables import Snapshot
@@ -42,8 +41,8 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def semantic_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten series closest in meaning to each saved query text."""
-    tables = Snapshot(spark, data_dir)
-    return vectors.text_search(tables.read(SEARCHES), tables.series, default_encoder())
+    warehouse = trial_warehouse(spark, data_dir)
+    return text_search.search_by_text(warehouse, warehouse.read(SEARCHES))
 
 
 def l2_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from macroloom.jobs import enrich, vector_index
+from macroloom.jobs import enrich, text_search, vector_index
 from macroloom.operators.search import clustering, index, vectors
 from macroloom.operators.search.encoders import HashingEncoder
 from macroloom.operators.search.kernels import COSINE, EUCLIDEAN
@@ -78,6 +78,13 @@ def test_centres_do_not_depend_on_row_order_or_partitioning(spark, clustered):
     assert np.array_equal(clustering.learn_centres(rows, 8), clustering.learn_centres(shuffled, 8))
 
 
+def test_a_flood_of_equal_vectors_costs_no_lists(spark):
+    distinct = np.random.default_rng(11).normal(size=(401, 16))
+    rows = as_rows(spark, np.vstack([distinct, np.tile(distinct[0], (39_599, 1))]))
+    assert index.build_index(rows, 100).members.select("list_id").distinct().count() == 100
+    assert len(clustering.learn_centres(as_rows(spark, np.tile(distinct[:7], (9, 1))), 100)) == 7
+
+
 def test_looking_into_every_list_is_an_exact_search(spark, clustered):
     corpus, probes = as_rows(spark, clustered), as_rows(spark, clustered[:30] + 1)
     found = index.search_index(index.build_index(corpus, 7), probes, lists_per_probe=7)
@@ -165,7 +172,7 @@ def test_only_missing_embeddings_are_encoded_and_only_once(spark, warehouse):
     assert np.dot(stored[1], stored[2]) > 0.5 > np.dot(stored[1], stored[3])
 
 
-def test_text_search_ranks_by_shared_words_to_the_end_of_a_description(spark):
+def test_text_search_ranks_by_shared_words_to_the_end_of_a_description(spark, warehouse):
     known = series(
         spark,
         {"series_name": "Retail sales"},
@@ -173,5 +180,23 @@ def test_text_search_ranks_by_shared_words_to_the_end_of_a_description(spark):
         {"series_name": "Bond issues by large firms"},
     )
     requests = table(spark, SEARCHES, [(1, "LONG BOND YIELD"), (2, "?!"), (3, None)])
-    found = vectors.text_search(requests, known, HashingEncoder())
+    warehouse.replace(SERIES, known)
+    found = text_search.search_by_text(warehouse, requests, HashingEncoder())
     assert tuples(found, "request_id", "rank", "series_id") == [(1, 1, 2), (1, 2, 3), (1, 3, 1)]
+
+
+def test_a_later_search_encodes_only_its_queries_and_changed_texts(spark, warehouse):
+    class Picky(HashingEncoder):
+        def load(self):
+            encode = HashingEncoder().load()
+            return lambda texts: encode([{"sales": "sales", "rent": "rent"}[text] for text in texts])
+
+    requests = table(spark, SEARCHES, [(1, "sales")])
+    warehouse.replace(SERIES, series(spark, "retail sales", "bond yield"))
+    text_search.search_by_text(warehouse, requests, HashingEncoder())
+    warehouse.replace(SERIES, series(spark, "retail sales", "rent"))
+    found = text_search.search_by_text(warehouse, requests, Picky())
+    assert tuples(found, "rank", "series_id") == [(1, 1), (2, 2)]
+    text_search.search_by_text(warehouse, requests, HashingEncoder(dimensions=8))
+    stored = warehouse.read(text_search.TEXT_VECTORS).groupBy("encoder").count()
+    assert tuples(stored) == [("word-hashes-384", 3), ("word-hashes-8", 2)]
