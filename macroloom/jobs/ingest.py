@@ -19,6 +19,7 @@ from macroloom.jobs.upsert import apply_changes
 from macroloom.operators import catalog, freshness, ingestion
 from macroloom.operators.constraints import Unique, require_valid
 from macroloom.operators.merge import last_writes
+from macroloom.operators.scaling.joins import broadcast_if_small
 from macroloom.schemas import SERIES, Table
 from macroloom.sources import payloads
 from macroloom.sources.providers import METADATA, PROVIDERS, Provider
@@ -40,6 +41,12 @@ QUARANTINE = Table(
     },
     key=("response_id", "position"),
 )
+# The runs that were loaded in full. The digest of a run's response ids changes if more of them land.
+LOADED_RUNS = Table(
+    "loaded_runs",
+    {"source_name": "string", "run_id": "bigint", "digest": "bigint"},
+    key=("source_name", "run_id", "digest"),
+)
 
 
 @dataclass(frozen=True)
@@ -131,7 +138,7 @@ class _Batch:
         self.register(log.run_time)
         loadable = ingestion.loadable_observations(self.parsed, self.runs)
         entries = ingestion.deliveries(loadable, self._warehouse.series, self._source_ids)
-        apply_changes(self._warehouse, last_writes(entries), log.run_time, touched=entries)
+        apply_changes(self._warehouse, last_writes(entries), log.run_time)
         log.finish(self.runs)
         logger.info("%s finished: %s", log.job, self.counts)
 
@@ -140,6 +147,28 @@ def _by_run_id(responses: DataFrame) -> DataFrame:
     return responses.withColumn("run_key", F.col("run_id").cast("string"))
 
 
+def _run_digests(responses: DataFrame) -> DataFrame:
+    distinct = responses.select("source_name", "run_id", "response_id").distinct()
+    digest = F.bit_xor(F.xxhash64("response_id")).alias("digest")
+    return distinct.groupBy("source_name", "run_id").agg(digest)
+
+
+def unloaded_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """The responses of the runs that are new, unfinished, or have grown since they were loaded.
+
+    Finding these runs reads no body. The range of their ids then filters the scan, so files that
+    hold only older runs are skipped unread.
+    """
+    if not warehouse.holds(LOADED_RUNS):
+        return responses
+    runs = _run_digests(responses).join(warehouse.read(LOADED_RUNS), list(LOADED_RUNS.key), "left_anti")
+    pending, ids = Scratch(warehouse.spark, "pending-runs").measured_table(
+        runs, first=F.min("run_id"), last=F.max("run_id")
+    )
+    in_range = responses.where(F.col("run_id").between(ids["first"], ids["last"]))
+    return in_range.join(broadcast_if_small(pending), ["source_name", "run_id"], "left_semi")
+
+
 def ingest(
     warehouse: Warehouse,
     responses: DataFrame,
@@ -162,8 +191,9 @@ def ingest(
     with log.running(responses), Scratch(warehouse.spark, "ingest") as scratch:
         batch = _Batch(warehouse, scratch, responses, providers, start, end)
         batch.store(log)
-    these_runs = responses.select(ingestion.RUN).distinct()
-    return LoadReport(log.runs().join(these_runs, ingestion.RUN, "left_semi"), **batch.counts)
+        if codes is None and start is None and end is None:
+            warehouse.append_new(LOADED_RUNS, _run_digests(batch.parsed))
+    return LoadReport(log.runs(responses), **batch.counts)
 
 
 def ingest_provider(
@@ -197,12 +227,13 @@ def register_only(
 def daily_update(
     warehouse: Warehouse, responses: DataFrame, run_time: datetime, as_of: date
 ) -> LoadReport:
-    """Load all providers, then count the active series by freshness.
+    """Load all providers' runs that are not loaded yet, then count the active series by freshness.
 
-    Failed runs do not stop the others. The report is not `ok` if there were any, and its details
-    are the freshness summary either way.
+    A run that was loaded in full, or judged to have failed, is not taken again, so it cannot undo a
+    later correction. Failed runs do not stop the others. The report is not `ok` if there were any
+    this time, and its details are the freshness summary either way.
     """
-    load = ingest(warehouse, responses, run_time)
+    load = ingest(warehouse, unloaded_responses(warehouse, responses), run_time)
     if not load.ok:
         logger.warning("the daily update failed in %d of %d runs", load.failed_runs, load.runs)
     summary = freshness.status_summary(warehouse.observations, warehouse.sourced_series, as_of)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from macroloom.operators.rollups import monthly_rollup
 from macroloom.operators.selection import between_dates
-from macroloom.schemas import OBSERVATIONS, VALUE, Table, by_year
+from macroloom.schemas import OBSERVATIONS, VALUE, Table, by_year_and_series
 from macroloom.sources.warehouse import Warehouse, partitions_of
 
 MONTHLY_ROLLUP = Table(
@@ -24,7 +24,7 @@ MONTHLY_ROLLUP = Table(
         "month_end_value": VALUE,
     },
     key=("series_id", "month"),
-    partitioning=by_year("month"),
+    partitioning=by_year_and_series("month"),
 )
 
 
@@ -47,7 +47,7 @@ def refresh_range(warehouse: Warehouse, start: date | None = None, end: date | N
     outdated = warehouse.read(MONTHLY_ROLLUP).where(in_range)
     warehouse.rewrite(
         MONTHLY_ROLLUP,
-        rows.select("month").union(outdated.select("month")),
+        rows.select(*MONTHLY_ROLLUP.key).union(outdated.select(*MONTHLY_ROLLUP.key)),
         lambda stored: MONTHLY_ROLLUP.conform(stored.where(~in_range)).union(monthly_rollup(rows)),
     )
 
@@ -56,6 +56,6 @@ def refresh_touched(warehouse: Warehouse, changes: DataFrame) -> None:
     """Recompute just the series and months in which `changes` fall."""
     key = list(MONTHLY_ROLLUP.key)
     touched = _with_month(changes).select(key).distinct()
-    years = partitions_of(OBSERVATIONS, changes)
-    rows = _with_month(warehouse.read(OBSERVATIONS, years)).join(touched, key, "left_semi")
+    folders = partitions_of(OBSERVATIONS, changes)
+    rows = _with_month(warehouse.read(OBSERVATIONS, folders)).join(touched, key, "left_semi")
     warehouse.replace_keys(MONTHLY_ROLLUP, touched, monthly_rollup(rows))

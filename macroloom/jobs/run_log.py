@@ -25,9 +25,11 @@ class RunLog:
     job: str
     run_time: datetime
 
-    def runs(self) -> DataFrame:
-        """The current state of this job's runs."""
-        return current_runs(self.warehouse.read(RUN_LOG).where(F.col("job") == self.job))
+    def runs(self, named: DataFrame) -> DataFrame:
+        """The current state of those of this job's runs that some row of `named` belongs to."""
+        events = self.warehouse.read(RUN_LOG).where(F.col("job") == self.job)
+        wanted = events.join(named.select(RUN).distinct(), RUN, "left_semi")
+        return current_runs(wanted.select(events.columns))
 
     @contextmanager
     def running(self, responses: DataFrame) -> Iterator[None]:
@@ -49,7 +51,7 @@ class RunLog:
         try:
             yield
         except Exception as error:
-            aborted = self.runs().where("status = 'running'").join(started, RUN, "left_semi")
+            aborted = self.runs(started).where("status = 'running'")
             self.finish(
                 aborted.select(
                     *RUN,
@@ -65,7 +67,7 @@ class RunLog:
         fields = [name for name in outcomes.columns if name not in RUN]
         reported = outcomes.select(*RUN, F.struct(*fields).alias("outcome"))
         self._append(
-            self.runs()
+            self.runs(outcomes)
             .join(reported, RUN)
             .where(~F.struct(*fields).eqNullSafe(F.col("outcome")))
             .withColumns({name: F.col("outcome")[name] for name in fields})

@@ -1,36 +1,36 @@
-"""Merging changes into the stored observations. Only the years that they touch are rewritten."""
+"""Merging changes into the stored observations. Only the folders that they touch are rewritten."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from macroloom.operators import merge
 from macroloom.operators.constraints import WAREHOUSE_CONSTRAINTS, require_valid
-from macroloom.operators.merge import feed_changes, feed_rejects, merge_observations
+from macroloom.operators.merge import feed_changes, feed_rejects
 from macroloom.schemas import FEED, OBSERVATIONS, SERIES, Table
+from macroloom.sources.scratch import Scratch
 from macroloom.sources.warehouse import Warehouse
 
 REJECTED_FEED = Table("rejected_feed", {**FEED.columns, "reason": "string"}, key=FEED.key)
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 def apply_changes(
-    warehouse: Warehouse,
-    changes: DataFrame,
-    run_time: datetime,
-    *,
-    touched: DataFrame | None = None,
-    keep_newer: bool = False,
+    warehouse: Warehouse, changes: DataFrame, run_time: datetime, *, keep_newer: bool = False
 ) -> None:
-    """Upsert one change per series and date; see `merge_observations`.
-
-    `touched` may give rows that cover the changes' dates and are cheaper to read than they are.
-    """
-    warehouse.rewrite(
-        OBSERVATIONS,
-        changes if touched is None else touched,
-        lambda stored: merge_observations(stored, changes, run_time, keep_newer),
-    )
+    """Upsert one change per series and date; see `merge_observations`."""
+    with Scratch(warehouse.spark, "changes") as scratch:
+        combine = merge.merge_observations
+        if warehouse.holds(OBSERVATIONS):
+            changes, measured = scratch.measured_table(changes, keys=F.count("*"))
+            if measured["keys"] <= _MAX_BROADCAST_KEYS:
+                combine = merge.merge_few_changes
+        warehouse.rewrite(
+            OBSERVATIONS, changes, lambda stored: combine(stored, changes, run_time, keep_newer)
+        )
 
 
 def merge_feed(
@@ -44,4 +44,4 @@ def merge_feed(
         rules = [rule for rule in WAREHOUSE_CONSTRAINTS if rule.table == FEED.name]
         require_valid({FEED.name: feed, SERIES.name: warehouse.series}, rules)
     warehouse.append_new(REJECTED_FEED, feed_rejects(feed, warehouse.series))
-    apply_changes(warehouse, feed_changes(feed, warehouse.series), run_time, touched=feed)
+    apply_changes(warehouse, feed_changes(feed, warehouse.series), run_time)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.arrays import from_matrix, to_matrix
 from macroloom.operators.search.index import DEFAULT_LISTS, VectorIndex, build_index
 from macroloom.operators.search.vectors import series_vectors
-from macroloom.schemas import Partitioning, Table
+from macroloom.schemas import Table
 from macroloom.sources.warehouse import Warehouse
 
 CENTRES = Table("vector_centres", {"list_id": "int", "centre": "array<double>"}, key=("list_id",))
@@ -18,7 +18,7 @@ LISTS = Table(
     "vector_lists",
     {"id": "bigint", "vector": "array<float>", "centre_similarity": "double", "list_id": "int"},
     key=("id",),
-    partitioning=Partitioning("list_id", "list_id"),
+    partitioning={"list_id": "list_id"},
 )
 
 

@@ -85,3 +85,13 @@ def merge_observations(
             changed("revision", F.col("new_revision")),
         )
     )
+
+
+def merge_few_changes(
+    stored: DataFrame, changes: DataFrame, run_time: datetime, keep_newer: bool = False
+) -> DataFrame:
+    """`merge_observations` for changes whose keys fit a broadcast: other rows pass unshuffled."""
+    key = list(OBSERVATION_KEY)
+    keys = F.broadcast(changes.select(key))
+    merged = merge_observations(stored.join(keys, key, "left_semi"), changes, run_time, keep_newer)
+    return stored.join(keys, key, "left_anti").select(merged.columns).union(merged)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -15,18 +15,15 @@ MULTIPOLYGON = f"array<array<array<{POINT}>>>"
 REVISION = "struct<fetched_at:timestamp,delivery_id:bigint,position:int>"
 EMBEDDING_DIMENSIONS = 384
 
-
-@dataclass(frozen=True)
-class Partitioning:
-    """An integer column that names a table's folders, and the SQL expression that fills it."""
-
-    column: str
-    expression: str
+# The integer columns that name a table's folders, outermost first, with the SQL that fills them.
+Partitioning = Mapping[str, str]
+# Ranges of 4,096 ids take turns in 256 folders, so a change to a few series rewrites few of them.
+BY_SERIES_RANGE = {"series_range": "int(pmod(series_id DIV 4096, 256))"}
 
 
-def by_year(date_column: str) -> Partitioning:
-    """One folder per calendar year of a date column."""
-    return Partitioning("year", f"year({date_column})")
+def by_year_and_series(date_column: str) -> Partitioning:
+    """One folder per calendar year of a date column, divided by ranges of series."""
+    return {"year": f"year({date_column})", **BY_SERIES_RANGE}
 
 
 @dataclass(frozen=True)
@@ -36,7 +33,7 @@ class Table:
     name: str
     columns: Mapping[str, str]
     key: Sequence[str] = ()
-    partitioning: Partitioning | None = None
+    partitioning: Partitioning = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name):
@@ -115,7 +112,7 @@ OBSERVATIONS = Table(
         "revision": REVISION,
     },
     key=("series_id", "observation_date"),
-    partitioning=by_year("observation_date"),
+    partitioning=by_year_and_series("observation_date"),
 )
 
 # The log is append-only. A run's state is its row with the greatest event_no; `job`,

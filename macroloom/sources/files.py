@@ -27,6 +27,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern with wildcards."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if there is no such file."""
     system, location = _resolve(spark, path)

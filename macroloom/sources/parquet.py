@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ def write(
     rows: DataFrame,
     path: str,
     mode: Literal["error", "append", "overwrite", "overwrite_partitions"] = "error",
-    partition_by: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Write rows with the same settings whatever the session's defaults are."""
     options = {
@@ -40,7 +40,8 @@ def write(
         for column in _float_columns(field.name, field.dataType):
             options[f"parquet.enable.dictionary#{column}"] = "false"
     with standard_timestamps(rows.sparkSession):
-        rows.write.options(**options).parquet(path, mode.removesuffix("_partitions"), partition_by)
+        writer = rows.write.options(**options).partitionBy(*partition_by)
+        writer.parquet(path, mode.removesuffix("_partitions"))
 
 
 def spread(rows: DataFrame) -> DataFrame:

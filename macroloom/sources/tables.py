@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,9 @@ class Tables(ABC):
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema."""
 
+    def watch(self, name: str, on_write: Callable[[Table], None]) -> None:
+        """Have `on_write` called after each write. Tables that never change ignore this."""
+
     @property
     def sources(self) -> DataFrame:
         """The providers."""

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.errors import UnfinishedWriteError
-from macroloom.schemas import Table
+from macroloom.schemas import BY_SERIES_RANGE, Table
 from macroloom.session import batched_listing
 from macroloom.sources import files, parquet
 from macroloom.sources.tables import Snapshot, Tables
@@ -40,6 +40,7 @@ class Warehouse(Tables):
         self.root = str(root).rstrip("/")
         self.base = base
         self.read_only = read_only
+        self._watchers: dict[str, Callable[[Table], None]] = {}
         if read_only and not files.exists(spark, self.root):
             raise FileNotFoundError(f"there is no warehouse at {self.root}")
 
@@ -47,12 +48,16 @@ class Warehouse(Tables):
         """Where a table lies."""
         return f"{self.root}/{table.name}"
 
+    def watch(self, name: str, on_write: Callable[[Table], None]) -> None:
+        """Call `on_write` after each write through this object, in place of an earlier `name`."""
+        self._watchers[name] = on_write
+
     def holds(self, table: Table) -> bool:
         """Whether a table has been written here."""
         self._finish_interrupted_write(table)
         return files.exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
-    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """Read a table, or some of its partitions. A table that does not exist yet is empty."""
         if self.holds(table):
             rows = self._scan(table, self.path(table))
@@ -60,9 +65,9 @@ class Warehouse(Tables):
             rows = _with_partition(table, self.base.read(table))
         else:
             rows = _with_partition(table, self._no_rows(table))
-        if partitions is None:
-            return rows
-        return rows.where(F.col(table.partitioning.column).isin(*partitions))
+        if partitions is not None:
+            rows = rows.where(_folder({name: name for name in table.partitioning}).isin(*partitions))
+        return rows.drop(*BY_SERIES_RANGE)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and read it back. The rows may derive from the table."""
@@ -71,6 +76,7 @@ class Warehouse(Tables):
         else:
             self._claim(table)
             self._write(table, rows, "overwrite")
+        self._announce(table)
         return self.read(table)
 
     def compact(self, table: Table) -> None:
@@ -88,10 +94,11 @@ class Warehouse(Tables):
 
         `change` must add rows to these partitions only, and pass rows of others through.
         """
-        if not self.holds(table):
+        if not self._is_laid_out(table):
             self.replace(table, change(self.read(table)))
         elif partitions := partitions_of(table, touched):
             self._stage_and_publish(table, change(self.read(table, partitions)), partitions)
+            self._announce(table)
 
     def replace_keys(self, table: Table, touched: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of the stored rows that match `touched` in all its columns."""
@@ -104,36 +111,45 @@ class Warehouse(Tables):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        if self.holds(table):
+        if self._is_laid_out(table):
             self._write(table, rows, "append")
+            self._announce(table)
         else:
             self.replace(table, table.conform(self.read(table)).unionByName(table.conform(rows)))
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add one row for each key that the table lacks, so that a repeated call adds nothing."""
         key = list(table.key)
-        prune = table.partitioning is not None and self.holds(table)
+        prune = table.partitioning and self._is_laid_out(table)
         stored = self.read(table, partitions_of(table, rows) if prune else None)
         self.append(table, rows.dropDuplicates(key).join(stored, key, "left_anti"))
 
+    def _is_laid_out(self, table: Table) -> bool:
+        """Whether a table is stored in all its folder levels. If not, a write replaces it whole."""
+        folders = [f"{name}=*" for name in table.partitioning]
+        shallow = ([self.path(table), *folders[:depth], "*.parquet"] for depth in range(len(folders)))
+        return self.holds(table) and not any(files.any_match(self.spark, "/".join(p)) for p in shallow)
+
+    def _announce(self, table: Table) -> None:
+        for on_write in list(self._watchers.values()):
+            on_write(table)
+
     def _no_rows(self, table: Table) -> DataFrame:
         return table.conform(self.spark.range(1).limit(0).drop("id"))
 
     def _scan(self, table: Table, path: str) -> DataFrame:
-        ddl = table.ddl
-        if table.partitioning and table.partitioning.column not in table.columns:
-            ddl += f", {table.partitioning.column} int"
+        folders = [f"{name} int" for name in table.partitioning if name not in table.columns]
+        ddl = ", ".join([table.ddl, *folders])
         with batched_listing(self.spark):
             return self.spark.read.schema(ddl).parquet(path)
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         """Partitioned tables get few, sorted files; rebalancing splits a hot partition."""
         self._require_writable()
-        rows, column = _with_partition(table, table.conform(rows)), None
-        if table.partitioning:
-            column = table.partitioning.column
-            rows = rows.hint("rebalance", column).sortWithinPartitions(column, *table.key)
-        parquet.write(rows, self.path(table), mode, partition_by=column)
+        rows, columns = _with_partition(table, table.conform(rows)), list(table.partitioning)
+        if columns:
+            rows = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *table.key)
+        parquet.write(rows, self.path(table), mode, partition_by=columns)
 
     def _require_writable(self) -> None:
         if self.read_only:
@@ -152,7 +168,7 @@ class Warehouse(Tables):
             files.write_text(self.spark, self._note_path(table), "")
 
     def _stage_and_publish(
-        self, table: Table, rows: DataFrame, partitions: list[int] | None
+        self, table: Table, rows: DataFrame, partitions: list[str] | None
     ) -> None:
         self._require_writable()
         name = f"{table.name}-{uuid.uuid4().hex}"
@@ -167,7 +183,7 @@ class Warehouse(Tables):
         self._publish(table, **note)
         staging.remove()
 
-    def _publish(self, table: Table, staged: str, partitions: list[int] | None) -> None:
+    def _publish(self, table: Table, staged: str, partitions: list[str] | None) -> None:
         rows = self._scan(table, f"{self.root}/_staged/{staged}/rows")
         if partitions is None:
             self._write(table, rows, "overwrite")
@@ -175,7 +191,7 @@ class Warehouse(Tables):
             self._write(table, rows, "overwrite_partitions")
             # A dynamic overwrite leaves a partition alone if no row is written to it.
             for emptied in set(partitions) - set(partitions_of(table, rows)):
-                folder = f"{self.path(table)}/{table.partitioning.column}={emptied}"
+                folder = f"{self.path(table)}/{emptied}"
                 if files.exists(self.spark, folder):
                     parquet.write(self._no_rows(table), folder, "overwrite")
         files.write_text(self.spark, self._note_path(table), "")
@@ -190,13 +206,15 @@ class Warehouse(Tables):
         self._publish(table, **json.loads(note))
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[int]:
-    """The partitions of `table` that `rows` fall into."""
-    values = rows.selectExpr(f"{table.partitioning.expression} AS partition").dropna().distinct()
-    return sorted(value for (value,) in values.collect())
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The folders of `table` that `rows` fall into, such as 'year=2024/series_range=0'."""
+    folders = rows.select(_folder(table.partitioning).alias("folder")).dropna().distinct()
+    return sorted(folder for (folder,) in folders.collect())
+
+
+def _folder(levels: Mapping[str, str]) -> Column:
+    return F.expr(" || '/' || ".join(f"'{name}=' || ({value})" for name, value in levels.items()))
 
 
 def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
-    if table.partitioning is None:
-        return rows
-    return rows.withColumn(table.partitioning.column, F.expr(table.partitioning.expression))
+    return rows.withColumns({name: F.expr(value) for name, value in table.partitioning.items()})

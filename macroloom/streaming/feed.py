@@ -16,7 +16,8 @@ from macroloom.jobs import rollups
 from macroloom.jobs.upsert import apply_changes
 from macroloom.operators import fx
 from macroloom.operators.merge import feed_changes
-from macroloom.schemas import FEED, OBSERVATIONS, Table, by_year
+from macroloom.operators.selection import observations_of
+from macroloom.schemas import FEED, OBSERVATIONS, Table, by_year_and_series
 from macroloom.sources.scratch import Scratch
 from macroloom.sources.warehouse import Warehouse, partitions_of
 from macroloom.streaming.runner import StreamOptions, start_stream
@@ -31,7 +32,7 @@ USD_RATES = Table(
         "usd_cad_rate_used": "double",
     },
     key=OBSERVATIONS.key,
-    partitioning=by_year("observation_date"),
+    partitioning=by_year_and_series("observation_date"),
 )
 
 
@@ -75,15 +76,21 @@ def start_usd_rates(
 
 
 def restate_usd_rates(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Recompute every rate of the days on which an exchange-rate quote changed.
-
-    Whole days are restated because a new anchor changes, adds or removes that day's other rows.
-    """
-    series = warehouse.sourced_series.where(fx.has_fx_code())
+    """Recompute the rates of the changed quotes, and all rates of a day whose anchor changed."""
+    key, series = list(USD_RATES.key), warehouse.sourced_series.where(fx.has_fx_code())
+    anchor = series.where(fx.ANCHOR.matches())
+    changed = changes.join(series, "series_id", "left_semi").select(key)
+    days = changed.join(anchor, "series_id", "left_semi").select("observation_date").distinct()
+    years = [year for (year,) in days.select(F.year("observation_date")).distinct().collect()]
     # At most one row per calendar day, so it is safe to broadcast.
-    days = F.broadcast(
-        changes.join(series, "series_id", "left_semi").select("observation_date").distinct()
+    crossed = warehouse.observations.where(F.col("year").isin(years)).join(
+        F.broadcast(days), "observation_date", "left_semi"
     )
-    quotes = warehouse.read(OBSERVATIONS, partitions_of(OBSERVATIONS, days))
-    rates = fx.normalize_rates(quotes.join(days, "observation_date", "left_semi"), series)
-    warehouse.replace_keys(USD_RATES, days, rates)
+    with Scratch(warehouse.spark, USD_RATES.name) as scratch:
+        affected = crossed.join(series, "series_id", "left_semi").select(key)
+        touched = scratch.table(changed.union(affected).distinct())
+        stored = warehouse.read(OBSERVATIONS, partitions_of(OBSERVATIONS, touched))
+        quotes = stored.join(touched, key, "left_semi").join(anchor, "series_id", "left_anti")
+        quotes = quotes.unionByName(observations_of(warehouse.observations, anchor))
+        rates = fx.normalize_rates(quotes, series).join(touched, key, "left_semi")
+        warehouse.replace_keys(USD_RATES, touched, rates)

@@ -10,17 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from macroloom.functions.dates import utc_day
 from macroloom.operators.rollups import daily_quote_rollup
-from macroloom.schemas import FEED, VALUE, Partitioning, Table
+from macroloom.operators.scaling.joins import broadcast_if_small
+from macroloom.schemas import BY_SERIES_RANGE, FEED, VALUE, Table
 from macroloom.sources.scratch import Scratch
 from macroloom.sources.warehouse import Warehouse, partitions_of
 from macroloom.streaming.runner import StreamOptions, start_stream
 
 LOOKBACK = timedelta(days=7)
-_BY_MONTH = Partitioning("month", "year(day) * 100 + month(day)")
+_BY_MONTH = {"month": "year(day) * 100 + month(day)", **BY_SERIES_RANGE}
 
 # Every delivery that counts towards the summary, kept so that a day can be recomputed.
 QUOTES = Table("fx_quotes", {**FEED.columns, "day": "date"}, ("day", "feed_id"), _BY_MONTH)
-LATE_QUOTES = Table("late_fx_quotes", QUOTES.columns, FEED.key)
+LATE_QUOTES = Table("late_fx_quotes", QUOTES.columns, QUOTES.key, _BY_MONTH)
 DAILY_RATES = Table(
     "fx_daily_rates",
     {
@@ -71,7 +72,7 @@ def admit_late_quotes(warehouse: Warehouse) -> None:
 
 def _count_quotes(warehouse: Warehouse, quotes: DataFrame) -> None:
     warehouse.append_new(QUOTES, quotes)
-    # At most one row per calendar day, so it is safe to broadcast.
-    days = F.broadcast(quotes.select("day").distinct())
-    kept = warehouse.read(QUOTES, partitions_of(QUOTES, quotes)).join(days, "day", "left_semi")
-    warehouse.replace_keys(DAILY_RATES, days, daily_quote_rollup(kept, warehouse.series))
+    key = list(DAILY_RATES.key)
+    touched = broadcast_if_small(quotes.select(key).distinct())
+    kept = warehouse.read(QUOTES, partitions_of(QUOTES, quotes)).join(touched, key, "left_semi")
+    warehouse.replace_keys(DAILY_RATES, touched, daily_quote_rollup(kept, warehouse.series))

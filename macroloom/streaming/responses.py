@@ -96,7 +96,7 @@ def ingest_batch(
         arrived = WAITING.conform(parsed.where("usable AND accepted_count > 0"))
         offered = warehouse.read(WAITING).union(arrived)
         entries = ingestion.deliveries(offered, series, ids)
-        apply_changes(warehouse, last_writes(entries), run_time, touched=entries, keep_newer=True)
+        apply_changes(warehouse, last_writes(entries), run_time, keep_newer=True)
         # Only now that their entries are stored may responses leave the waiting table.
         unregistered = ingestion.with_source_id(offered, ids).join(
             series, ingestion.NATURAL_KEY, "left_anti"

@@ -1,6 +1,7 @@
 """Storing, merging and refreshing tables, also when a write stops halfway."""
 
 import shutil
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -19,7 +20,9 @@ EARLIER = NOW - timedelta(days=100)
 
 
 def files_of(warehouse, declared, pattern="*"):
-    return set(Path(warehouse.path(declared)).glob(f"{pattern}/*.parquet"))
+    found = set(Path(warehouse.path(declared)).glob(f"{pattern}/**/*.parquet"))
+    assert found
+    return found
 
 
 def test_setup_adds_only_the_missing_provider_and_can_be_repeated(spark, warehouse):
@@ -80,6 +83,28 @@ def test_merging_a_feed(spark, warehouse):
     ]
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [0, 10])
+def test_a_merge_leaves_other_series_ranges_alone(spark, warehouse, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(upsert, "_MAX_BROADCAST_KEYS", max_broadcast_keys)
+    ids = [1, 2, 5000, 9000]
+    warehouse.replace(SERIES, series(spark, *({"series_id": series_id} for series_id in ids)))
+    warehouse.replace(OBSERVATIONS, observations(spark, [(n, "2024-01-01", n) for n in ids]))
+    others = files_of(warehouse, OBSERVATIONS, "year=2024/series_range=[12]")
+    batch = feed(spark, [(1, 1, "2024-01-01", 7, 0), (2, 1, "2024-01-02", 8, 0)])
+    upsert.merge_feed(warehouse, batch, NOW)
+    assert files_of(warehouse, OBSERVATIONS, "year=2024/series_range=[12]") == others
+    assert tuples(warehouse.observations, "value") == [(2,), (7,), (8,), (5000,), (9000,)]
+
+
+def test_a_table_stored_by_year_alone_is_divided_by_its_next_merge(spark, warehouse):
+    by_year = replace(OBSERVATIONS, partitioning={"year": "year(observation_date)"})
+    warehouse.replace(SERIES, series(spark, "A"))
+    warehouse.replace(by_year, observations(spark, [(1, "2023-01-01", 1), (1, "2024-01-01", 2)]))
+    upsert.merge_feed(warehouse, feed(spark, [(1, 1, "2024-01-02", 3, 0)]), NOW)
+    assert tuples(warehouse.observations, "value") == [(1,), (2,), (3,)]
+    assert files_of(warehouse, OBSERVATIONS) == files_of(warehouse, OBSERVATIONS, "*/series_range=0")
+
+
 def test_a_refresh_replaces_only_the_months_in_its_range(spark, warehouse):
     days = ["2023-11-30", "2023-12-01", "2024-06-15", "2025-01-31", "2025-02-01"]
     warehouse.replace(OBSERVATIONS, observations(spark, [(1, when, 1) for when in days]))
