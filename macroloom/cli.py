@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from macroloom import sql
 from macroloom.errors import MacroloomError
 from macroloom.jobs import boundaries, catalog, enrich, graph, ingest, rollups, setup, upsert
+from macroloom.jobs.text_search import search_by_text
 from macroloom.jobs.vector_index import build_vector_index
 from macroloom.operators.catalog import requested_series
-from macroloom.schemas import FEED, LINKS, RESPONSES
+from macroloom.schemas import FEED, LINKS, RESPONSES, SEARCHES
 from macroloom.session import build_session
 from macroloom.sources import exports, fetch
 from macroloom.sources.landing import read_landing
@@ -31,7 +32,6 @@ from macroloom.streaming.runner import StreamOptions
 logger = logging.getLogger(__name__)
 
 _PROVIDERS = {provider.name: provider for provider in PROVIDERS}
-_LAYERS = {layer.name: layer for layer in (boundaries.CENSUS_DIVISIONS, boundaries.CENSUS_TRACTS)}
 _STREAMS = {
     "responses": responses.start_ingestion,
     "monthly-rollup": feed.start_monthly_rollup,
@@ -48,7 +48,11 @@ _OPTIONS = {
     "--end": {"type": date.fromisoformat},
     "--catalog": {"required": True, "help": "CSV file of assets"},
     "--ontology": {"required": True, "help": "CSV file of terms"},
-    "--layer": {"required": True, "choices": _LAYERS},
+    "--layer": {"required": True, "help": "such as us_states, us_counties or ca_provinces"},
+    "--field": {"action": "append", "default": [], "help": "a further .dbf field to keep"},
+    "--type": {"required": True, "help": "a series type, such as FX or 'Interest Rate'"},
+    "codes": {"nargs": "+", "help": "series codes"},
+    "text": {"help": "what to look for, in plain words"},
     "--table": {"help": "table to replace; by default the layer's name"},
     "--skip-damaged": {"action": "store_true", "help": "skip bad files instead of failing"},
     "--interval": {"help": "keep running, with a batch every e.g. '5 minutes'"},
@@ -101,7 +105,7 @@ def _bulk_ingest(warehouse: Warehouse, args: argparse.Namespace) -> ingest.LoadR
 
 
 def _daily_update(warehouse: Warehouse, args: argparse.Namespace) -> ingest.LoadReport:
-    """Load all landed responses and check freshness."""
+    """Load the landed runs that are not loaded yet, and check freshness."""
     landed = read_landing(warehouse.spark, args.landing, RESPONSES)
     return ingest.daily_update(warehouse, landed, args.now, args.as_of)
 
@@ -124,7 +128,7 @@ def _load_catalog(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 def _load_boundaries(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
     """Load a folder of shapefiles, and make it one layer of the boundaries table."""
     files = read_files(warehouse.spark, args.folder, args.layer)
-    layer, table = _LAYERS[args.layer], args.table or args.layer
+    layer, table = boundaries.layer_named(args.layer, args.field), args.table or args.layer
     if args.skip_damaged:
         features, skipped = boundaries.load_sharded_layer(warehouse, files, layer, table)
     else:
@@ -140,6 +144,20 @@ def _embed(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return series.groupBy("action").count()
 
 
+def _search(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Find the series closest in meaning to a text."""
+    request = [{"request_id": 1, "query_text": args.text}]
+    return search_by_text(warehouse, constant_rows(warehouse.spark, request, SEARCHES.ddl)).orderBy("rank")
+
+
+def _set_type(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Set the type of registered series, which many reports select by."""
+    rows = [{"source_series_id": code, "series_type": args.type} for code in set(args.codes)]
+    typed = constant_rows(warehouse.spark, rows, "source_series_id string, series_type string")
+    amended = enrich.amend_series(warehouse, args.source, typed).where("amended")
+    return amended.select("series_id", "source_series_id", "series_type")
+
+
 def _locate(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Give series without coordinates their publisher's point."""
     return enrich.assign_locations(warehouse).groupBy("origin").count()
@@ -175,8 +193,13 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "merge-feed": (_merge_feed, ["--landing"]),
     "refresh-rollup": (_refresh_rollup, ["--start", "--end"]),
     "load-catalog": (_load_catalog, ["--catalog", "--ontology"]),
-    "load-boundaries": (_load_boundaries, ["--folder", "--layer", "--table", "--skip-damaged"]),
+    "load-boundaries": (
+        _load_boundaries,
+        ["--folder", "--layer", "--field", "--table", "--skip-damaged"],
+    ),
+    "set-type": (_set_type, ["--source", "--type", "codes"]),
     "embed": (_embed, []),
+    "search": (_search, ["text"]),
     "locate": (_locate, []),
     "build-graph": (_build_graph, ["--landing"]),
     "export-csv": (_export_csv, ["--folder"]),

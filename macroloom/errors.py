@@ -17,6 +17,10 @@ class ConstraintError(MacroloomError):
     """A write was refused because its rows break a table constraint."""
 
 
+class HeaderError(MacroloomError):
+    """The columns of a CSV file are not those of its table."""
+
+
 class ShapefileError(MacroloomError):
     """A boundary layer could not be loaded from its files."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,6 +30,10 @@ CENSUS_TRACTS = Layer(
     {"geoid": "string", "name": "string", "statefp": "string", "aland": "bigint"},
     projected=False,
 )
+STATES = Layer("us_states", dict.fromkeys(["geoid", "name", "statefp"], "string"), projected=False)
+COUNTIES = Layer("us_counties", {**STATES.fields, "namelsad": "string"}, projected=False)
+PROVINCES = Layer("ca_provinces", dict.fromkeys(["pruid", "prname"], "string"), projected=True)
+KNOWN_LAYERS = (CENSUS_DIVISIONS, CENSUS_TRACTS, STATES, COUNTIES, PROVINCES)
 # The EPSG code of NAD83 degrees, the datum on which both countries publish their boundaries.
 NAD83_SRID = 4269
 # GeoJSON property names and the columns that fill them.
@@ -41,6 +47,12 @@ class ShardedLoad(NamedTuple):
     skipped: DataFrame
 
 
+def layer_named(name: str, fields: Sequence[str] = ()) -> Layer:
+    """A known layer, or any other polygon layer with a .prj. `fields` adds attributes, as text."""
+    layer = next((known for known in KNOWN_LAYERS if known.name == name), Layer(name, {}, True))
+    return replace(layer, fields={field.lower(): "string" for field in fields} | layer.fields)
+
+
 def load_layer(warehouse: Warehouse, files: DataFrame, layer: Layer, table: str) -> DataFrame:
     """Replace `table` by a layer's features, all or nothing.
 

@@ -24,6 +24,7 @@ ASSETS = Table(
 
 def load_catalog(warehouse: Warehouse, catalog_csv: str, ontology_csv: str) -> DataFrame:
     """Replace the typed catalog and ontology tables by the files' content. Gives the catalog."""
-    warehouse.replace(ONTOLOGY, read_csv(warehouse.spark, ontology_csv, ONTOLOGY).dropna(thresh=2))
     lines = read_csv(warehouse.spark, catalog_csv, CATALOG_LINES)
+    terms = read_csv(warehouse.spark, ontology_csv, ONTOLOGY)
+    warehouse.replace(ONTOLOGY, terms.dropna(thresh=2))
     return warehouse.replace(ASSETS, typed_catalog(lines, warehouse.sources))

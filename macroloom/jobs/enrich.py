@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from macroloom.operators.constraints import Unique, require_valid
 from macroloom.operators.geo.locations import with_publisher_locations
+from macroloom.operators.ingestion import NATURAL_KEY, source_ids
 from macroloom.operators.search.encoders import Encoder, default_encoder, fill_embeddings
 from macroloom.schemas import SERIES
 from macroloom.sources.scratch import checkpointed
@@ -22,6 +25,23 @@ def assign_locations(warehouse: Warehouse) -> DataFrame:
     return _update_series(warehouse, with_publisher_locations(warehouse.series, warehouse.sources))
 
 
+def amend_series(warehouse: Warehouse, source_name: str, amendments: DataFrame) -> DataFrame:
+    """Set what providers do not state, such as `series_type`, on a source's registered series.
+
+    `amendments` has one row per source_series_id, and any descriptive columns; a null changes
+    nothing, and neither does an unknown code. Gives the series with whether they were `amended`.
+    """
+    fields = [name for name in amendments.columns if name != "source_series_id"]
+    if odd := set(fields) - (SERIES.columns.keys() - {"series_id", *NATURAL_KEY}):
+        raise ValueError(f"these columns cannot be amended: {', '.join(sorted(odd))}")
+    require_valid({"amendments": amendments}, [Unique("amendments", "source_series_id")])
+    source_id = F.lit(source_ids(warehouse.sources, [source_name])[source_name]).alias("source_id")
+    new = amendments.select(source_id, "source_series_id", F.struct(*fields).alias("new"))
+    values = {name: F.coalesce(F.col("new")[name], F.col(name)) for name in fields}
+    joined = warehouse.series.join(new, NATURAL_KEY, "left").withColumns(values)
+    return _update_series(warehouse, joined.withColumn("amended", F.isnotnull("new")).drop("new"))
+
+
 def _update_series(warehouse: Warehouse, updated: DataFrame) -> DataFrame:
     """The rows are kept aside, as they derive from the table that they are about to replace."""
     updated = checkpointed(updated)

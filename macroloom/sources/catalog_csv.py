@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from macroloom.errors import HeaderError
+from macroloom.operators.scaling.ranking import with_position
 from macroloom.schemas import Table
 
 _DIALECT = {
@@ -15,8 +18,23 @@ _DIALECT = {
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read CSV files with a table's schema. Fields may span lines; unreadable ones become null."""
-    return spark.read.options(**_DIALECT).csv(path, table.ddl, multiLine=True, mode="PERMISSIVE")
+    """Read CSV files whose header names a table's columns, in any order and case.
+
+    Without a `line_no` column the records are numbered from 1, file by file. Any other missing or
+    unknown column raises `HeaderError`. Fields may span lines; unreadable ones become null.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="PERMISSIVE", enforceSchema=False)
+    header = reader.csv(path).columns
+    names = [name.strip().lower() for name in header]
+    if odd := (set(names) ^ table.columns.keys()) - {"line_no"}:
+        raise HeaderError(f"{path}: missing or unknown columns {', '.join(sorted(odd))}")
+    ddl = ", ".join(f"`{typed}` {table.columns[name]}" for typed, name in zip(header, names))
+    rows = reader.csv(path, ddl).toDF(*names)
+    if "line_no" not in names:
+        # A file whose fields may span lines is read by one task, from its start to its end.
+        places = {"file": F.input_file_name(), "record": F.monotonically_increasing_id()}
+        rows = with_position(rows.withColumns(places), list(places), "line_no")
+    return table.conform(rows)
 
 
 def write_csv(rows: DataFrame, path: str, table: Table) -> None:

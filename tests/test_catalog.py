@@ -3,9 +3,11 @@
 import json
 from datetime import UTC, datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from macroloom.errors import HeaderError
 from macroloom.jobs import setup
 from macroloom.jobs.catalog import load_catalog
 from macroloom.operators import catalog
@@ -44,6 +46,24 @@ def test_hand_kept_files_load_despite_blank_lines_and_unreadable_fields(warehous
     assert stored_terms == [("time-series", None, True)]
 
 
+def test_columns_are_matched_by_header_and_lines_numbered_if_need_be(warehouse, tmp_path):
+    setup.initialize(warehouse, NOW)
+    assets, terms = tmp_path / "assets.csv", tmp_path / "terms.csv"
+    header = [name.title() for name in reversed(CATALOG_LINES.columns) if name != "line_no"]
+    lines = [",,,Planned,,,,FRED,Output,time-series,GDP", ',,"a\nb",,,,,,Map,geospatial,A']
+    assets.write_text("\n".join([", ".join(header), *lines]), encoding="utf-8-sig")
+    terms.write_text(",".join(list(ONTOLOGY.columns)[1:]) + "\nAsset Type,,time-series,,,,1,true\n")
+    loaded = load_catalog(warehouse, str(assets), str(terms))
+    expected = [(1, "GDP", "Output", True), (2, "A", "Map", False)]
+    assert tuples(loaded, "line_no", "asset_id", "name", "to_ingest") == expected
+
+    assets.write_text("id,kind\n1,2\n")
+    terms.write_text(",".join(ONTOLOGY.columns) + "\n")
+    with pytest.raises(HeaderError, match="asset_id.*kind"):
+        load_catalog(warehouse, str(assets), str(terms))
+    assert tuples(warehouse.read(ONTOLOGY), "line_no", "term") == [(1, "time-series")]
+
+
 def test_vocabulary_problems(spark):
     terms = [
         ("Data Status", "Planned ", True),

@@ -31,4 +31,8 @@ def test_set_up_fetch_load_and_query(spark, tmp_path, capsys, monkeypatch):
     assert "FRESH" in capsys.readouterr().out
     assert run("sql", "SELECT usd_per_fx FROM fx_rates_normalized") == 0
     assert "0.8" in capsys.readouterr().out
+    assert run("set-type", "--source", "VALET", "--type", "FX", "FXUSDCAD") == 0
+    assert "|FX " in capsys.readouterr().out
+    assert run("search", "title") == 0
+    assert "FXUSDCAD" in capsys.readouterr().out
     assert run("load-boundaries", "--folder", landing, "--layer", "ca_divisions") == 1

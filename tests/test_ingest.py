@@ -5,12 +5,12 @@ from datetime import timedelta
 import pytest
 
 from macroloom.errors import UnknownSourceError
-from macroloom.jobs import ingest, setup
+from macroloom.jobs import enrich, ingest, setup, upsert
 from macroloom.operators.freshness import FRESH, NO_DATA
 from macroloom.operators.runs import current_runs
 from macroloom.schemas import CATALOG_LINES, RESPONSES, RUN_LOG
 from macroloom.sources.providers import VALET
-from tests.support.rows import NOW, TODAY, day, frame, metadata, table, tuples, values
+from tests.support.rows import NOW, TODAY, day, feed, frame, metadata, table, tuples, values
 
 
 @pytest.fixture
@@ -76,6 +76,23 @@ def test_a_daily_update_with_good_partial_and_failed_runs(spark, ready):
     assert state() == before
 
 
+def test_a_daily_update_takes_only_new_or_grown_runs_and_keeps_corrections(spark, ready):
+    def update():
+        return ingest.daily_update(ready, table(spark, RESPONSES, landed), NOW, TODAY)
+
+    landed = [metadata(1, "FRED", "A"), values(2, "FRED", "A", [(str(TODAY), "1")])]
+    landed += [metadata(3, "FRED", "B", run_id=2)]
+    update()
+    (series_id,) = ready.series.where("source_series_id = 'A'").select("series_id").first()
+    upsert.merge_feed(ready, feed(spark, [(1, series_id, TODAY, 5, 0)]), NOW)
+
+    landed += [values(4, "FRED", "B", [(str(TODAY), "2")], run_id=2), landed[1]]
+    pending = ingest.unloaded_responses(ready, table(spark, RESPONSES, landed))
+    assert tuples(pending, "response_id") == [(3,), (4,)]
+    assert update().runs == 1
+    assert stored_values(ready) == [("A", TODAY, 5), ("B", TODAY, 2)]
+
+
 def test_a_load_that_stops_is_logged_and_a_rerun_completes_it(spark, ready, monkeypatch):
     rows = [metadata(1, "FRED", "A"), values(2, "FRED", "A", [("2025-01-01", "1")])]
     responses = table(spark, RESPONSES, rows)
@@ -136,6 +153,22 @@ def test_series_registered_by_hand_keep_their_first_description(spark, ready):
     ]
 
 
+def test_known_series_can_be_amended_within_their_source(spark, ready):
+    named = frame(spark, "source_series_id string, series_name string", [("A", "a"), ("B", "b")])
+    for source in ("FRED", "VALET"):
+        ingest.register_by_hand(ready, source, named, NOW)
+    columns = "source_series_id string, series_type string, series_name string"
+    enrich.amend_series(ready, "FRED", frame(spark, columns, [("A", "FX", None), ("Z", "FX", "z")]))
+    assert tuples(ready.series, "source_id", "series_name", "series_type") == [
+        (1, "a", "FX"),
+        (1, "b", None),
+        (2, "a", None),
+        (2, "b", None),
+    ]
+    with pytest.raises(ValueError, match="series_id"):
+        enrich.amend_series(ready, "FRED", named.selectExpr("*", "1 AS series_id"))
+
+
 def test_an_unregistered_provider_is_an_error(spark, warehouse):
     with pytest.raises(UnknownSourceError, match="VALET"):
         ingest.register_only(warehouse, table(spark, RESPONSES, []), NOW, [VALET])

@@ -7,10 +7,11 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
+from macroloom import cli
 from macroloom.errors import ShapefileError
 from macroloom.jobs import boundaries
 from macroloom.plans.places import queries
-from macroloom.schemas import BOUNDARY_FILES
+from macroloom.schemas import BOUNDARIES, BOUNDARY_FILES
 from macroloom.sources.shapefiles.layers import Layer, read_files
 from macroloom.sources.shapefiles.projections import read_projection
 from tests.support.geometry import square
@@ -166,3 +167,16 @@ def test_the_sample_layers_agree_with_their_index_files(spark, data_dir, snapsho
     indexes = {row.file_path[:-1] + "x" for row in divisions}
     assert len(divisions) == sum((len(contents[path]) - 100) // 8 for path in indexes)
     assert all(math.dist((row.west, row.south), (row.east, row.north)) < 20 for row in divisions)
+
+
+def test_any_polygon_layer_loads_by_name_from_the_command_line(warehouse, tmp_path):
+    folder = tmp_path / "download"
+    folder.mkdir()
+    parts = {"shp": shp([SHELL]), "dbf": dbf(("Here", "12")), "prj": GEOGRAPHIC.encode()}
+    for ending, content in parts.items():
+        (folder / f"a.{ending}").write_bytes(content)
+    command = ["--warehouse", warehouse.root, "load-boundaries", "--folder", str(folder), "--layer"]
+    assert cli.main([*command, "us_states"]) == 0
+    assert cli.main([*command, "districts", "--field", "NAME", "--field", "area"]) == 0
+    regions = tuples(warehouse.read(BOUNDARIES), "layer", "name")
+    assert regions == [("districts", "Here"), ("us_states", "Here")]
