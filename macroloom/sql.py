@@ -10,13 +10,36 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from macroloom.functions.sphere import great_circle_sql
+from macroloom.functions.sphere import EARTH_RADIUS_KM, great_circle_sql
 from macroloom.operators import freshness, fx, growth, history, housing, rollups, runs
 from macroloom.operators.geo import locations, maps
 from macroloom.operators.geo.proximity import DEFAULT_RADIUS_KM
-from macroloom.schemas import BOUNDARIES, FEED, RUN_LOG
+from macroloom.schemas import BOUNDARIES, FEED, OBSERVATIONS, RUN_LOG, SERIES, SOURCES, Table
 from macroloom.sources.tables import Tables
 
+_VIEWED_TABLES = (SOURCES, SERIES, OBSERVATIONS, FEED, RUN_LOG, BOUNDARIES)
+# The radius lookup has a grid for each of these reaches; the last exceeds the earth's diameter.
+_REACHES_KM = (25, 200, 1600, 12800)
+
+
+def _in_space(lon: str, lat: str) -> dict[str, str]:
+    """SQL for a point's x, y and z in km. A grid in space has no poles and no edge."""
+    to_axis = f"{EARTH_RADIUS_KM}D * cos(radians({lat}))"
+    return {
+        "x": f"{to_axis} * cos(radians({lon}))",
+        "y": f"{to_axis} * sin(radians({lon}))",
+        "z": f"{EARTH_RADIUS_KM}D * sin(radians({lat}))",
+    }
+
+
+def _series_cells(series: DataFrame) -> DataFrame:
+    """Each located series in every cell, four reaches wide, that lies within a `reach` of it."""
+    rows = locations.located(series).selectExpr("*", f"explode(array{_REACHES_KM}) AS reach")
+    for axis, km in _in_space("lon", "lat").items():
+        first, last = (f"floor(({km} {sign} (reach + 0.001)) / (4 * reach))" for sign in "-+")
+        rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
+    return rows
+
 
 def _views(tables: Tables, as_of: date) -> dict[str, DataFrame]:
     observations = tables.observations.drop("revision")
@@ -44,6 +67,7 @@ def _views(tables: Tables, as_of: date) -> dict[str, DataFrame]:
         "series_staleness": freshness.staleness(observations, series, as_of),
         "series_summary": freshness.series_summary(observations, series, sources),
         "series_locations": locations.located(series),
+        "series_cells": _series_cells(series),
         "series_map_data": locations.map_markers(observations, series),
         "regional_clusters": locations.clusters(series),
         "source_points": locations.source_points(sourced),
@@ -62,8 +86,13 @@ def _views(tables: Tables, as_of: date) -> dict[str, DataFrame]:
 def _functions(as_of: date) -> list[str]:
     from_site = f"""
         SELECT series_id, source_series_id, series_name,
-               {great_circle_sql("site_lon", "site_lat", "lon", "lat")} AS distance_km
-        FROM series_locations"""
+               {great_circle_sql("site_lon", "site_lat", "lon", "lat")} AS distance_km"""
+    radius = f"coalesce(km, {DEFAULT_RADIUS_KM})"
+    smaller = " ".join(f"WHEN {radius} <= {km} THEN {km}" for km in _REACHES_KM[:-1])
+    reach = f"CASE {smaller} ELSE {_REACHES_KM[-1]} END"
+    site = _in_space("site_lon", "site_lat")
+    cell = {"reach": reach} | {axis: f"floor({km} / (4 * {reach}))" for axis, km in site.items()}
+    in_cell_of_site = " AND ".join(f"~{name} = ~({value})" for name, value in cell.items())
     return [
         """calculate_yoy_growth(wanted_series BIGINT, wanted_date DATE) RETURNS TABLE RETURN
            SELECT * FROM yoy_growth
@@ -86,13 +115,15 @@ def _functions(as_of: date) -> list[str]:
              AND observation_date BETWEEN date_sub(window_end, window_days - 1) AND window_end""",
         """check_data_staleness(wanted_series BIGINT) RETURNS TABLE RETURN
            SELECT * FROM series_staleness WHERE series_id = wanted_series""",
+        # Below a DISTINCT, the complements likewise make the site's cell a join key.
         f"""find_series_near_location(site_lat DOUBLE, site_lon DOUBLE, km DOUBLE DEFAULT NULL)
             RETURNS TABLE RETURN
-            SELECT * FROM ({from_site}) WHERE distance_km <= coalesce(km, {DEFAULT_RADIUS_KM})""",
+            SELECT DISTINCT * FROM ({from_site} FROM series_cells WHERE {in_cell_of_site})
+            WHERE distance_km <= {radius}""",
         f"""find_nearest_series(site_lat DOUBLE, site_lon DOUBLE, wanted_rows INT DEFAULT 10)
             RETURNS TABLE RETURN
             SELECT * FROM (SELECT row_number() OVER (ORDER BY distance_km, series_id) AS rank, *
-                           FROM ({from_site}) WHERE distance_km IS NOT NULL)
+                           FROM ({from_site} FROM series_locations) WHERE distance_km IS NOT NULL)
             WHERE rank <= wanted_rows""",
         f"""distance_between_sources(source_a STRING, source_b STRING) RETURNS TABLE RETURN
             SELECT {great_circle_sql("a.lon", "a.lat", "b.lon", "b.lat")} AS distance_km
@@ -107,7 +138,17 @@ def _functions(as_of: date) -> list[str]:
 
 
 def publish(tables: Tables, as_of: date) -> None:
-    """Register the views and lookups in the tables' session. Publish again after a load."""
+    """Register the views and lookups in the tables' session.
+
+    They follow every write that is made through `tables`. A session that only reads a warehouse
+    publishes again to see what other applications have loaded.
+    """
+
+    def follow(written: Table) -> None:
+        if written in _VIEWED_TABLES:
+            publish(tables, as_of)
+
+    tables.watch("sql", follow)
     for name, rows in _views(tables, as_of).items():
         rows.createOrReplaceTempView(name)
     for definition in _functions(as_of):

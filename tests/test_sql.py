@@ -3,10 +3,12 @@
 import pytest
 
 from macroloom import sql
+from macroloom.jobs import ingest, setup
 from macroloom.plans.defaults import AS_OF
 from macroloom.plans.statements import statement
-from macroloom.schemas import SEARCHES
+from macroloom.schemas import RESPONSES, SEARCHES
 from tests.support.compare import assert_same_result, run_sql
+from tests.support.rows import NOW, metadata, table, tuples, values
 
 CALLS = {
     "fx_volatility": "SELECT * FROM fx_volatility",
@@ -85,10 +87,29 @@ def test_a_lookup_of_one_series_filters_the_scan(call, spark, capsys):
         "* FROM wanted, LATERAL get_latest_observations(id, 3)",
         "* FROM wanted, LATERAL check_data_staleness(id)",
         "calculate_moving_average(id, day) FROM wanted",
+        "* FROM sites, LATERAL find_series_near_location(lat, lon, radius_km)",
     ],
 )
-def test_a_lookup_per_row_joins_on_the_series(query, spark, capsys):
+def test_a_lookup_per_row_joins_on_a_key(query, spark, capsys):
     wanted = "SELECT series_id AS id, observation_date AS day FROM latest_observations"
     spark.sql(f"WITH wanted AS ({wanted}) SELECT {query}").explain()
     plan = capsys.readouterr().out
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_the_nearest_series_to_one_site_are_a_partial_top_k(spark, capsys):
+    spark.sql("FROM find_nearest_series(40.7, -74.0, 3)").explain()
+    plan = capsys.readouterr().out
+    assert "TakeOrderedAndProject" in plan and "NestedLoopJoin" not in plan
+
+
+def test_views_show_a_load_without_being_published_again(spark, warehouse, snapshot):
+    setup.initialize(warehouse, NOW)
+    sql.publish(warehouse, AS_OF)
+    try:
+        assert spark.table("fx_rates_normalized").isEmpty()
+        rows = [metadata(1, "VALET", "FXUSDCAD"), values(2, "VALET", "FXUSDCAD", [("2025-6-30", 1.25)])]
+        ingest.ingest(warehouse, table(spark, RESPONSES, rows), NOW)
+        assert tuples(spark.sql("SELECT usd_per_fx FROM fx_rates_normalized")) == [(0.8,)]
+    finally:
+        sql.publish(snapshot, AS_OF)
