@@ -34,8 +34,11 @@ def run_sql(connection: duckdb.DuckDBPyConnection, sql: str) -> pa.Table:
     return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
+def assert_same_result(
+    actual: DataFrame | pa.Table, expected: pa.Table, may_be_empty: bool = False
+) -> None:
     """Require equal column names, types and rows, in any row order. Doubles may differ slightly."""
+    assert may_be_empty or expected.num_rows, "an empty result proves nothing"
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
