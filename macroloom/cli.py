@@ -146,8 +146,10 @@ def _embed(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _search(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Find the series closest in meaning to a text."""
-    request = [{"request_id": 1, "query_text": args.text}]
-    return search_by_text(warehouse, constant_rows(warehouse.spark, request, SEARCHES.ddl)).orderBy("rank")
+    requests = constant_rows(
+        warehouse.spark, [{"request_id": 1, "query_text": args.text}], SEARCHES.ddl
+    )
+    return search_by_text(warehouse, requests).orderBy("rank")
 
 
 def _set_type(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:

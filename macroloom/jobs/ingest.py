@@ -41,7 +41,7 @@ QUARANTINE = Table(
     },
     key=("response_id", "position"),
 )
-# The runs that were loaded in full. The digest of a run's response ids changes if more of them land.
+# The runs that were loaded in full. A run's digest changes if more of its responses land.
 LOADED_RUNS = Table(
     "loaded_runs",
     {"source_name": "string", "run_id": "bigint", "digest": "bigint"},
@@ -161,7 +161,9 @@ def unloaded_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """
     if not warehouse.holds(LOADED_RUNS):
         return responses
-    runs = _run_digests(responses).join(warehouse.read(LOADED_RUNS), list(LOADED_RUNS.key), "left_anti")
+    runs = _run_digests(responses).join(
+        warehouse.read(LOADED_RUNS), list(LOADED_RUNS.key), "left_anti"
+    )
     pending, ids = Scratch(warehouse.spark, "pending-runs").measured_table(
         runs, first=F.min("run_id"), last=F.max("run_id")
     )

@@ -147,8 +147,11 @@ def _applicable(tables: TablesByName, constraints: Sequence[Constraint]) -> list
 
 
 def _label_columns(constraint: Constraint) -> list[Column]:
-    labels = {"table_name": constraint.table, "column_name": constraint.column, "rule": constraint.rule}
-    return [F.lit(text).alias(name) for name, text in labels.items()]
+    return [
+        F.lit(constraint.table).alias("table_name"),
+        F.lit(constraint.column).alias("column_name"),
+        F.lit(constraint.rule).alias("rule"),
+    ]
 
 
 def violation_report(
@@ -177,7 +180,9 @@ def _count_violations(tables: TablesByName, checks: Sequence[Constraint]) -> Dat
     """Count by unique key, then by the columns that refer to other tables, then in all."""
     references = _of_kind(ForeignKey, checks)
     referring = sorted({check.column for check in references.values()})
-    counts = {name: rule.is_broken().cast("bigint") for name, rule in _of_kind(RowRule, checks).items()}
+    counts = {
+        name: rule.is_broken().cast("bigint") for name, rule in _of_kind(RowRule, checks).items()
+    }
     counts["_rows"] = F.lit(1)
     rows = tables[checks[0].table].withColumns(counts)
 

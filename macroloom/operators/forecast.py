@@ -70,8 +70,8 @@ def _project(
 ) -> np.ndarray:
     """Continue one series, whose last month is number 0.
 
-    Positive series are modelled in logarithms. A step across a gap is shared evenly among its months.
-    It counts towards the drift, but says nothing about the seasons.
+    Positive series are modelled in logarithms. A step across a gap is shared evenly among its
+    months. It counts towards the drift, but says nothing about the seasons.
     """
     in_logs = values.min() > 0
     spans = np.diff(months)

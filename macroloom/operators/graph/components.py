@@ -66,7 +66,7 @@ def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, column: str, merge: DataFrame, rows_per_node: int) -> DataFrame:
     """Replace the nodes in a column by their hosts, where they have one.
 
-    No node has more than `rows_per_node` rows; hubs are looked for only if that leaves room for any.
+    No node has more than `rows_per_node` rows; hubs are sought only if that leaves room for any.
     """
     hosts = merge.selectExpr(f"node AS {column}", "host AS new_host")
     if rows_per_node > ROWS_PER_SALT:

@@ -60,7 +60,7 @@ class SaltedRows:
 
     @classmethod
     def of_table(cls, table: DataFrame, key: Sequence[str]) -> SaltedRows:
-        """Salt the rows of a Parquet table by where they lie in it, which spreads even equal rows."""
+        """Salt a Parquet table's rows by where they lie in it, which spreads even equal rows."""
         return cls(table, key, [table.metadataColumn("_metadata")])
 
     def reuse_for(self, rows: DataFrame) -> SaltedRows:

@@ -27,8 +27,8 @@ _MIN_GAP = 1e-6
 def learn_centres(vectors: DataFrame, lists: int, min_gain: float = 0.003) -> np.ndarray:
     """`lists` unit centres, or one per direction if the vectors have fewer.
 
-    The seeds come from k-means|| (Bahmani et al., 2012) over all vectors. Passes then move them, and
-    reseed the lists that fall empty, until one raises the mean cosine by no more than the share
+    The seeds come from k-means|| (Bahmani et al., 2012) over all vectors. Passes then move them,
+    and reseed the lists that fall empty, until one raises the mean cosine by no more than the share
     `min_gain`. The vectors are read once per pass, so they should be checkpointed.
     """
     if min_gain <= 0:

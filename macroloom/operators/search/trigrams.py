@@ -16,9 +16,9 @@ def search(
 ) -> DataFrame:
     """For each `query_text`, the series whose name or description is most like it.
 
-    Two sets of sizes a and b that reach the threshold t share t(a + b) / (1 + t) trigrams or more. So
-    all but one of that many of a query's trigrams can be left out of the join, and the commonest are.
-    The pairs that remain are then compared in full.
+    Two sets of sizes a and b that reach the threshold t share t(a + b) / (1 + t) trigrams or more.
+    So all but one of that many of a query's trigrams can be left out of the join, and the commonest
+    are. The pairs that remain are then compared in full.
     """
     if threshold <= 0:
         raise ValueError("the threshold must be positive")
@@ -30,7 +30,7 @@ def search(
     fields = spread(series).selectExpr(
         "series_id", "posexplode(array(series_name, series_description)) AS (field, text)"
     )
-    # A filter would compute the trigrams again, so texts too long for any query become null instead.
+    # A filter would compute the trigrams again, so texts too long for any query become null.
     is_short = F.array_size("held") <= (measured["longest"] or 0) / threshold + 1
     sets = fields.select("series_id", "field", trigrams("text").alias("held"))
     texts = scratch.table(sets.withColumn("held", F.when(is_short, F.col("held"))))

@@ -67,5 +67,5 @@ def standard_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """While open, have Spark free a query's shuffle files when it ends, and not at some later time."""
+    """While open, have Spark free a query's shuffle files as soon as the query ends."""
     return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

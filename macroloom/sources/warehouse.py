@@ -66,7 +66,8 @@ class Warehouse(Tables):
         else:
             rows = _with_partition(table, self._no_rows(table))
         if partitions is not None:
-            rows = rows.where(_folder({name: name for name in table.partitioning}).isin(*partitions))
+            folder = _folder({name: name for name in table.partitioning})
+            rows = rows.where(folder.isin(*partitions))
         return rows.drop(*BY_SERIES_RANGE)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -126,9 +127,12 @@ class Warehouse(Tables):
 
     def _is_laid_out(self, table: Table) -> bool:
         """Whether a table is stored in all its folder levels. If not, a write replaces it whole."""
-        folders = [f"{name}=*" for name in table.partitioning]
-        shallow = ([self.path(table), *folders[:depth], "*.parquet"] for depth in range(len(folders)))
-        return self.holds(table) and not any(files.any_match(self.spark, "/".join(p)) for p in shallow)
+        stored, folder = self.holds(table), self.path(table)
+        for name in table.partitioning:
+            if files.any_match(self.spark, f"{folder}/*.parquet"):
+                return False
+            folder += f"/{name}=*"
+        return stored
 
     def _announce(self, table: Table) -> None:
         for on_write in list(self._watchers.values()):

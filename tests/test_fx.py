@@ -126,6 +126,8 @@ def test_the_trade_weighted_index_is_a_geometric_mean_that_bridges_gaps_and_flag
 @pytest.mark.parametrize("rates", [(1, 1.4, 1.96, 1, 1), (1, 1, 1.6, 1.6)])
 def test_the_trade_weighted_index_follows_every_move_however_large(spark, rates):
     rows = [(1, TODAY + timedelta(offset), rate) for offset, rate in enumerate(rates)]
-    index = currency_index.trade_weighted_index(observations(spark, rows), series(spark, "FXUSDCAD"))
+    index = currency_index.trade_weighted_index(
+        observations(spark, rows), series(spark, "FXUSDCAD")
+    )
     levels = [level for _, level in tuples(index, "observation_date", "index_value")]
     assert levels == approx([100 / rate for rate in rates])

@@ -62,14 +62,20 @@ def test_a_good_body_is_exactly_one_json_object(spark):
     ]
 
 
-@pytest.mark.parametrize(("source", "when", "what"), [("FRED", "date", "value"), ("VALET", "d", "A")])
+@pytest.mark.parametrize(
+    ("source", "when", "what"), [("FRED", "date", "value"), ("VALET", "d", "A")]
+)
 def test_repeated_keys_and_long_bare_numbers_load_exactly(spark, source, when, what):
-    numbers = ["1.2345678901234567891e13", "-12345678901234567891E-6 ", "0.0000004" + "9" * 40, "2e1"]
+    numbers = [
+        "1.2345678901234567891e13", "-12345678901234567891E-6 ", "0.0000004" + "9" * 40, "2e1"
+    ]
     entries = [f'{{"{when}": "2024-01-02", "{what}": 7, "{what}": {text}}}' for text in numbers]
     note = r'"a \" quote, 1.2345678901234567891e13, and a backslash \\"'
     body = f'{{"note": {note}, "observations": [], "observations": [{", ".join(entries)}]}}'
     bodies = [body, '{"a": 01234567890123456789}', '{"a": 1, 1234567890123456789: 2}']
-    parsed = parse(spark, [response(n, source, "A", "observations", b) for n, b in enumerate(bodies)])
+    parsed = parse(
+        spark, [response(n, source, "A", "observations", b) for n, b in enumerate(bodies)]
+    )
     assert tuples(parsed, "response_id", "good") == [(0, True), (1, False), (2, False)]
     assert tuples(payloads.accepted_entries(parsed), "position", "value") == [
         (1, number("12345678901234.567891")),

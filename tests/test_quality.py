@@ -102,7 +102,9 @@ def test_all_constraints_of_a_large_table_take_one_scan(spark, data_dir, capsys)
 
 def test_several_keys_and_a_reference_outside_them_are_counted_right(spark):
     rows = [(1, 1, 7), (1, 2, 8), (1, 2, 8), (None, 2, None), (None, 3, 7)]
-    tables = {"t": frame(spark, "a int, b int, c int", rows), "p": frame(spark, "c int", [(7,)] * 2)}
+    tables = {
+        "t": frame(spark, "a int, b int, c int", rows), "p": frame(spark, "c int", [(7,)] * 2)
+    }
     rules = [constraints.Unique("t", "a"), constraints.Unique("t", "b")]
     report = constraints.violation_report(tables, [*rules, constraints.ForeignKey("t", "c", "p")])
     assert mapping(report, "column_name", "violations") == {"a": 2, "b": 2, "c": 2}

@@ -108,7 +108,9 @@ def test_views_show_a_load_without_being_published_again(spark, warehouse, snaps
     sql.publish(warehouse, AS_OF)
     try:
         assert spark.table("fx_rates_normalized").isEmpty()
-        rows = [metadata(1, "VALET", "FXUSDCAD"), values(2, "VALET", "FXUSDCAD", [("2025-6-30", 1.25)])]
+        rows = [
+            metadata(1, "VALET", "FXUSDCAD"), values(2, "VALET", "FXUSDCAD", [("2025-6-30", 1.25)])
+        ]
         ingest.ingest(warehouse, table(spark, RESPONSES, rows), NOW)
         assert tuples(spark.sql("SELECT usd_per_fx FROM fx_rates_normalized")) == [(0.8,)]
     finally:

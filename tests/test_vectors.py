@@ -189,7 +189,9 @@ def test_a_later_search_encodes_only_its_queries_and_changed_texts(spark, wareho
     class Picky(HashingEncoder):
         def load(self):
             encode = HashingEncoder().load()
-            return lambda texts: encode([{"sales": "sales", "rent": "rent"}[text] for text in texts])
+            return lambda texts: encode(
+                [{"sales": "sales", "rent": "rent"}[text] for text in texts]
+            )
 
     requests = table(spark, SEARCHES, [(1, "sales")])
     warehouse.replace(SERIES, series(spark, "retail sales", "bond yield"))

@@ -84,7 +84,9 @@ def test_merging_a_feed(spark, warehouse):
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [0, 10])
-def test_a_merge_leaves_other_series_ranges_alone(spark, warehouse, monkeypatch, max_broadcast_keys):
+def test_a_merge_leaves_other_series_ranges_alone(
+    spark, warehouse, monkeypatch, max_broadcast_keys
+):
     monkeypatch.setattr(upsert, "_MAX_BROADCAST_KEYS", max_broadcast_keys)
     ids = [1, 2, 5000, 9000]
     warehouse.replace(SERIES, series(spark, *({"series_id": series_id} for series_id in ids)))
@@ -102,7 +104,9 @@ def test_a_table_stored_by_year_alone_is_divided_by_its_next_merge(spark, wareho
     warehouse.replace(by_year, observations(spark, [(1, "2023-01-01", 1), (1, "2024-01-01", 2)]))
     upsert.merge_feed(warehouse, feed(spark, [(1, 1, "2024-01-02", 3, 0)]), NOW)
     assert tuples(warehouse.observations, "value") == [(1,), (2,), (3,)]
-    assert files_of(warehouse, OBSERVATIONS) == files_of(warehouse, OBSERVATIONS, "*/series_range=0")
+    assert files_of(warehouse, OBSERVATIONS) == files_of(
+        warehouse, OBSERVATIONS, "*/series_range=0"
+    )
 
 
 def test_a_refresh_replaces_only_the_months_in_its_range(spark, warehouse):

@@ -42,7 +42,7 @@ def plain(value):
 
 @pytest.fixture
 def snapshot_of(spark, tmp_path):
-    """Write series and other rows, and give a function that lists some columns of a query on them."""
+    """Write a snapshot, and give a function that lists some columns of a query on it."""
 
     def build(*series, feed=(), log=(), boundaries=()):
         numbered = list(enumerate(series, start=1))
@@ -58,9 +58,13 @@ def snapshot_of(spark, tmp_path):
             (schemas.BOUNDARIES, [{"region_id": n, **row} for n, row in enumerate(boundaries, 1)]),
         ]
         for table, rows in tables:
-            records = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]
+            records = [
+                row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows
+            ]
             schema = to_arrow_schema(StructType.fromDDL(table.ddl))
-            pq.write_table(pa.Table.from_pylist(records, schema), tmp_path / f"{table.name}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(records, schema), tmp_path / f"{table.name}.parquet"
+            )
         return ask
 
     def ask(query, columns, as_ordered=False):
@@ -278,7 +282,9 @@ def test_counties_rank_densely_by_their_newest_usable_ratio(snapshot_of):
     series = [
         one(code, {"2023-01-01": older, "2024-01-01": newer})
         for geoid, price in prices.items()
-        for code, older, newer in ((f"ATNHPIUS{geoid}A", price, 99), (f"MHIAL{geoid}A052NCEN", 10, 0))
+        for code, older, newer in (
+            (f"ATNHPIUS{geoid}A", price, 99), (f"MHIAL{geoid}A052NCEN", 10, 0)
+        )
     ]
     county = {"layer": "us_counties", "statefp": "01", "geom": [[square(0, 2, 2)]]}
     ask = snapshot_of(*series, boundaries=[{**county, "geoid": geoid} for geoid in prices])
