@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -52,6 +52,11 @@ def slabs(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(weights)]))
 
 
+def joined(arrays: Sequence[np.ndarray]) -> np.ndarray:
+    """Flat arrays of one type as a single one. Copying bytes is much faster than copying fields."""
+    return np.concatenate([array.view(np.uint8) for array in arrays]).view(arrays[0].dtype)
+
+
 def buffered(arrays: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
     """Join consecutive arrays until they have about `rows` rows. Nothing empty is yielded."""
     held, count = [], 0
@@ -59,10 +64,10 @@ def buffered(arrays: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
         held.append(array)
         count += len(array)
         if count >= rows:
-            joined, held, count = np.concatenate(held), [], 0
-            yield joined
+            full, held, count = joined(held), [], 0
+            yield full
     if count:
-        yield np.concatenate(held)
+        yield joined(held)
 
 
 def spanning_links(links: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from macroloom.functions.arrays import whole
 from macroloom.llm.arrays import scramble, slabs
 
 CHUNK_ROWS = 2048
@@ -39,6 +40,14 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in one array, and the offsets that bound each; a null is empty."""
+    texts = whole(texts).cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def word_bounds(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the runs of values other than 0."""
     edges = np.flatnonzero(np.diff(values != 0, prepend=False, append=False))
@@ -49,10 +58,15 @@ class Characters:
     """Some texts end to end, each followed by a line feed. Nulls are empty; bad bytes are U+FFFD."""
 
     def __init__(self, texts: pa.Array) -> None:
-        decoded = [text.decode(errors="replace") + "\n" for text in utf8(texts)]
-        joined = "".join(decoded).encode("utf-32-le")
-        self.codes = np.frombuffer(joined, np.uint32).astype(np.intp)
-        self.offsets = np.cumsum([0, *map(len, decoded)])
+        data, offsets = end_to_end(texts)
+        try:
+            joined = str(np.insert(data, offsets[1:], ord("\n")), "utf-8")
+            lengths = pc.utf8_length(texts).fill_null(0).to_numpy() + 1
+        except UnicodeDecodeError:
+            decoded = [text.decode(errors="replace") + "\n" for text in utf8(texts)]
+            joined, lengths = "".join(decoded), np.array([len(text) for text in decoded])
+        self.codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
+        self.offsets = np.cumulative_sum(lengths, dtype=np.intp, include_initial=True)
         self.alphabet = np.flatnonzero(np.bincount(self.codes))
 
     def translated(self, rule: Rule, dtype: type = np.uint64) -> np.ndarray:

@@ -63,10 +63,8 @@ def _rewritten(docs: DataFrame, threshold: float, shard_entries: int, counter_bi
         raise ValueError("threshold must lie in (0, 1]")
     share = Fraction(threshold).limit_denominator(10**6)
     with Scratch(docs.sparkSession, "lines") as scratch:
-        lines, measured = scratch.measured_table(
-            first_lines(docs, share, counter_bits), entries=F.sum(F.col("size") * (1 - threshold) + 1)
-        )
-        join = PrefixJoin(lines, share, measured["entries"] or 0, shard_entries, counter_bits)
+        lines = scratch.table(first_lines(docs, share, counter_bits))
+        join = PrefixJoin(lines, share, shard_entries, counter_bits)
         matched = reduce(DataFrame.union, _matched_places(docs, lines, join, share, scratch))
         kept = (
             lines.join(side_table(matched), "place", "left_anti")

@@ -7,6 +7,7 @@ token that is in very many prefixes is salted over several shards.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.llm.arrays import equal_runs, owners, ranges, scramble, slabs
+from macroloom.llm.arrays import equal_runs, joined, owners, ranges, scramble, slabs
 from macroloom.llm.lines.sketches import (
     PLACE,
     PLACE_FIELDS,
@@ -30,7 +31,7 @@ from macroloom.llm.lines.sketches import (
     scaled_up,
     size_class,
 )
-from macroloom.llm.packets import PACKETS, Batches, as_records, pack, per_shard, shard_count, unpack
+from macroloom.llm.packets import PACKETS, Batches, as_records, pack, per_shard, unpack
 
 # The roles of an entry: others may find it; it looks for others; it sees only one salt of its token.
 _FINDABLE, _PROBING, _SEES_PART = 1, 2, 4
@@ -41,23 +42,14 @@ _SALTED_PIECES_PER_SHARD = 4
 
 
 class PrefixJoin:
-    """The self-join of a table of line sketches, whose prefixes hold about `entries` tokens."""
+    """The self-join of a table of line sketches, in shards of about `shard_entries` entries."""
 
     def __init__(
-        self,
-        lines: DataFrame,
-        threshold: Fraction,
-        entries: int,
-        shard_entries: int,
-        counter_bits: int,
+        self, lines: DataFrame, threshold: Fraction, shard_entries: int, counter_bits: int
     ) -> None:
-        self._lines, self._counter_bits = lines, counter_bits
-        self._dealer = _Dealer(
-            threshold,
-            shard_count(lines.sparkSession, entries, shard_entries),
-            shard_entries / _SALTED_PIECES_PER_SHARD,
-            self._count_prefixes(lines),
-        )
+        self._lines, self._threshold = lines, threshold
+        self._shard_entries, self._counter_bits = shard_entries, counter_bits
+        self._postings = self._count_prefixes(lines)
 
     def candidates(self, limit: int, probes: DataFrame | None = None) -> DataFrame:
         """For the `place` of a line, the `earlier` places that pass the filters, `limit` at most.
@@ -66,16 +58,20 @@ class PrefixJoin:
         only under its own salt: a large group of near copies is settled that way without meeting in
         one task. Lines given as `probes` look under all salts.
         """
-        dealer = self._dealer
+        wanted = self._postings if probes is None else self._count_prefixes(probes)
+        cores = self._lines.sparkSession.sparkContext.defaultParallelism
+        shards = max(cores, math.ceil(self._postings.total(wanted) / self._shard_entries))
+        piece = self._shard_entries / _SALTED_PIECES_PER_SHARD
+        dealer = _Dealer(self._threshold, shards, piece, self._postings)
         if probes is None:
             packets = self._lines.mapInArrow(dealer.deal, PACKETS)
         else:
-            findable = replace(dealer, roles=_FINDABLE, wanted=self._count_prefixes(probes))
+            findable = replace(dealer, roles=_FINDABLE, wanted=wanted)
             probing = probes.mapInArrow(replace(dealer, roles=_PROBING).deal, PACKETS)
             packets = self._lines.mapInArrow(findable.deal, PACKETS).union(probing)
         pairs = per_shard(
             packets,
-            dealer.shards,
+            shards,
             partial(_search_shard, threshold=dealer.threshold, limit=limit),
             f"place {PLACE}, earlier {PLACE}, distance float, more boolean",
         )
@@ -146,7 +142,7 @@ class _Dealer:
     def _flush(held: dict[int, list]) -> Batches:
         while held:
             kind, parts = held.popitem()
-            yield pack(*map(np.concatenate, zip(*parts)), kind)
+            yield pack(*map(joined, zip(*parts)), kind)
 
     def _entries(self, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         tokens, lengths = read_prefixes(batch["prefix"])
@@ -187,24 +183,23 @@ class _Dealer:
 
 def _search_shard(batches: Batches, threshold: Fraction, limit: int) -> Batches:
     for _, packets in unpack(batches, _layout):
-        yield from _Postings(np.concatenate(list(packets)), threshold).candidates(limit)
+        yield from _Postings(joined(list(packets)), threshold).candidates(limit)
 
 
 class _Postings:
     """The entries of one shard and size class, in the order of token and line size."""
 
     def __init__(self, entries: np.ndarray, threshold: Fraction) -> None:
-        order = np.argsort(_sort_key(entries["token"], entries["size"]))
-        self._token, self._role, self._bitmap = (
-            entries[name][order] for name in ("token", "role", "bitmap")
+        entries = entries.take(np.argsort(_sort_key(entries["token"], entries["size"])))
+        self._token, self._role, self._position, self._bitmap = (
+            entries[name].copy() for name in ("token", "role", "position", "bitmap")
         )
-        self._size = entries["size"][order].astype(np.int64)
-        self._position = entries["position"][order]
-        self._place = [entries[name][order] for name in PLACE_FIELDS]
+        self._size = entries["size"].astype(np.int64)
+        self._place = [entries[name] for name in PLACE_FIELDS]
         self._threshold = threshold
         self._findable = np.flatnonzero(self._role & _FINDABLE)
         self._findable_keys = _sort_key(self._token, self._size)[self._findable]
-        self._findable_bitmaps = self._bitmap[self._findable]
+        self._findable_bitmaps = self._bitmap.take(self._findable, axis=0)
 
     def candidates(self, limit: int) -> Batches:
         """The rows of `PrefixJoin.candidates`, as far as this shard can tell."""
@@ -232,7 +227,7 @@ class _Postings:
                 some, repeats = active[part], lengths[part]
                 slots = ranges(low[some], repeats)
                 mixed = self._findable_bitmaps.take(slots, axis=0)
-                mixed ^= np.repeat(self._bitmap[probes[some]], repeats, axis=0)
+                mixed ^= np.repeat(self._bitmap.take(probes[some], axis=0), repeats, axis=0)
                 differing = np.einsum("ij->i", np.bitwise_count(mixed), dtype=np.int64)
                 near = np.flatnonzero(differing <= np.repeat(slack[some], repeats))
                 number, other = np.repeat(some, repeats)[near], self._findable[slots[near]]

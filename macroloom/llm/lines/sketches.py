@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.arrays import list_lengths
 from macroloom.llm.arrays import equal_runs, owners, ranges, scramble
-from macroloom.llm.characters import RollingHash, chunks, folded_word_character, utf8
+from macroloom.llm.characters import RollingHash, chunks, end_to_end, folded_word_character
 from macroloom.llm.documents import key_columns, texts
 from macroloom.llm.packets import PACKETS, Batches, as_records, pack, per_shard, unpack
 from macroloom.session import shuffle_partitions
@@ -29,6 +29,7 @@ PLACE_FIELDS = ["doc", "line", "variant"]
 TOKEN_BITS = 40
 _TOKEN_BYTES = TOKEN_BITS // 8
 _LEVELS_PER_DOUBLING = 6
+_COUNT_OF_LEVEL = np.append(0, np.exp2(np.arange(255) / _LEVELS_PER_DOUBLING))
 # Lines of class c have a bitmap of 2^c words and, but for the last class, at most this many tokens.
 _CLASS_LIMITS = 80 * 2 ** np.arange(6)
 _CELL_COUNT = np.dtype([("cell", np.uint32), ("count", np.int64)])
@@ -44,16 +45,17 @@ class TokenCounts:
     def __init__(
         self, rows: DataFrame, tokens_of: Callable[[Batches], Iterator[np.ndarray]], bits: int
     ) -> None:
-        shards, shift = shuffle_partitions(rows.sparkSession), TOKEN_BITS - bits
+        # Adding tables up is far less work than filling them.
+        shards, shift = -(-shuffle_partitions(rows.sparkSession) // 16), TOKEN_BITS - bits
 
         def packed(counts: np.ndarray) -> pa.RecordBatch:
             cells = np.flatnonzero(counts != 0)
             return pack(as_records(_CELL_COUNT, cells, counts[cells]), cells * shards >> bits)
 
         def count(batches: Batches) -> Batches:
-            counts = np.zeros(2**bits, np.int64)
+            counts = np.zeros(2**bits, np.uint32)
             for tokens in tokens_of(batches):
-                np.add.at(counts, (tokens >> shift).view(np.int64), 1)
+                np.add.at(counts, (tokens >> shift).view(np.int64), np.uint32(1))
             yield packed(counts)
 
         def total(batches: Batches) -> np.ndarray:
@@ -77,7 +79,11 @@ class TokenCounts:
 
     def at_most(self, tokens: np.ndarray) -> np.ndarray:
         """A number that each token's count does not exceed."""
-        return np.exp2(np.arange(-1, 255) / _LEVELS_PER_DOUBLING)[self.level(tokens)]
+        return _COUNT_OF_LEVEL[self.level(tokens)]
+
+    def total(self, among: TokenCounts) -> float:
+        """A bound on the sum of the counts of the tokens that `among` has seen."""
+        return float(_COUNT_OF_LEVEL[self._levels.value[among._levels.value > 0]].sum())
 
 
 def first_lines(docs: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
@@ -111,16 +117,16 @@ def size_class(sizes: np.ndarray) -> np.ndarray:
 
 def read_prefixes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all prefixes, and how many each has."""
-    octets = np.frombuffer(b"".join(utf8(column)), np.uint8).reshape(-1, _TOKEN_BYTES)
-    tokens = np.pad(octets, ((0, 0), (0, 8 - _TOKEN_BYTES))).view(np.uint64).ravel()
-    return tokens, pc.binary_length(column).to_numpy() // _TOKEN_BYTES
+    data, offsets = end_to_end(column)
+    octets = np.pad(data.reshape(-1, _TOKEN_BYTES), ((0, 0), (0, 8 - _TOKEN_BYTES)))
+    return octets.view(np.uint64).ravel(), np.diff(offsets) // _TOKEN_BYTES
 
 
 def read_bitmaps(column: pa.Array, words: int) -> np.ndarray:
     """A row for each bitmap, folded onto itself until it is `words` long."""
-    rows = np.frombuffer(b"".join(utf8(column)), np.uint64).reshape(-1, words)
-    folds = pc.binary_length(column).to_numpy() // (8 * words)
-    return np.bitwise_xor.reduceat(rows, np.cumsum(folds) - folds)
+    data, offsets = end_to_end(column)
+    rows = data.view(np.uint64).reshape(-1, words)
+    return np.bitwise_xor.reduceat(rows, offsets[:-1] // (8 * words))
 
 
 def _all_tokens(batches: Batches) -> Iterator[np.ndarray]:

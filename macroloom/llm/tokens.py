@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from macroloom.llm.characters import chunks, utf8
+from macroloom.llm.characters import chunks, end_to_end
 from macroloom.llm.documents import texts
 from macroloom.llm.packets import Batches
 
@@ -55,7 +55,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
         counter = None
         for chunk in chunks(batches, _CHUNK_BYTES):
             counter = counter or _TokenCounter(json.loads(shared.value))
-            columns = [chunk["doc_id"], *counter.count_texts(utf8(chunk["text"]))]
+            columns = [chunk["doc_id"], *counter.count_texts(chunk["text"])]
             yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_tokens"])
 
     rows = texts(docs, F.col("doc_id").cast("bigint"))
@@ -115,10 +115,9 @@ class _TokenCounter:
         self._piece_tokens = lru_cache(_CACHED)(self._count_piece)
         self._word_tokens = lru_cache(_CACHED)(self._count_word)
 
-    def count_texts(self, encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def count_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes and tokens of each text. Texts are cut before each blank that opens a word."""
-        data = np.frombuffer(b"".join(encoded), np.uint8)
-        offsets = np.cumsum([0, *map(len, encoded)])
+        data, offsets = end_to_end(texts)
         blanks = np.flatnonzero(data[:-1] == ord(" "))
         following = data[blanks + 1]
         is_cut = np.zeros(len(data) + 1, bool)
