@@ -21,7 +21,7 @@ from macroloom.llm.lines.prefix_join import PrefixJoin
 from macroloom.llm.lines.sketches import PLACE, first_lines
 from macroloom.llm.packets import Batches
 from macroloom.operators.scaling.joins import SaltedRows
-from macroloom.sources.scratch import Scratch
+from macroloom.sources.scratch import Scratch, materialize
 
 _FIRST_LIMIT = 2
 _LIMIT_GROWTH = 32
@@ -74,7 +74,8 @@ def _rewritten(docs: DataFrame, threshold: float, shard_entries: int, counter_bi
                 (F.max("size") > 0).alias("keeps_words"),
             )
         )
-        kept = side_table(kept, 4 * F.size("lines"))
+        # This has a row for nearly every document, so it is never broadcast.
+        kept = materialize(kept, "kept-lines").hint("merge")
 
     text = F.col("row.text")
     line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
