@@ -55,7 +55,7 @@ def word_bounds(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Characters:
-    """Some texts end to end, each followed by a line feed. Nulls are empty; bad bytes are U+FFFD."""
+    """Texts end to end, each followed by a line feed. Nulls are empty; bad bytes are U+FFFD."""
 
     def __init__(self, texts: pa.Array) -> None:
         data, offsets = end_to_end(texts)

@@ -83,7 +83,9 @@ def drop_contaminated(
     return beside(docs, leaks, "left_anti").select("row.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> DataFrame:
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int
+) -> DataFrame:
     cut = F.arrow_udf(lambda items: _cut_items(items, tolerance), "array<string>")
     passages, measured = Scratch(docs.sparkSession, "passages").measured_table(
         benchmark.select("item_id", F.explode(cut("text")).alias("text"))
@@ -96,14 +98,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_ch
     for block in range(blocks):
         chosen = passages.where(F.pmod("passage_id", blocks) == block).select("passage_id", "text")
         shared = docs.sparkSession.sparkContext.broadcast(chosen.distinct().toArrow())
-        scans.append(corpus.mapInArrow(partial(_scan, passages=shared, tolerance=tolerance), _MATCHES))
+        scans.append(
+            corpus.mapInArrow(partial(_scan, passages=shared, tolerance=tolerance), _MATCHES)
+        )
+    leak = F.struct("item_id", "start", "end", "edits")
     leaks = (
         reduce(DataFrame.union, scans)
         .join(passages.select("passage_id", "item_id"), "passage_id")
         .groupBy(*KEY, "item_id")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
+        .agg(
+            F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
+        )
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits"))).alias("leaks"))
+        .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     )
     return side_table(leaks, 48 * F.size("leaks"))
 
@@ -116,7 +123,9 @@ def _cut_items(items: pa.Array, tolerance: Tolerance) -> pa.Array:
         return passages if len(text) >= tolerance.min_chars else []
 
     parts = (Characters(chunk["text"]) for chunk in chunks([pa.record_batch({"text": items})]))
-    passages = [cut(" ".join(words)) for part in parts for words in part.words(folded_word_character)]
+    passages = [
+        cut(" ".join(words)) for part in parts for words in part.words(folded_word_character)
+    ]
     return pa.array(passages, pa.list_(pa.string()))
 
 
@@ -136,7 +145,9 @@ def _scan(batches: Batches, passages: Broadcast, tolerance: Tolerance) -> Batche
                     **{name: chunk[name].take(text) for name in KEY},
                     "passage_id": ids[passage],
                     "start": origins[start] - first,
-                    "end": np.minimum(origins[end - 1] + 1, characters.offsets[text + 1] - 1) - first,
+                    "end": np.minimum(
+                        origins[end - 1] + 1, characters.offsets[text + 1] - 1
+                    ) - first,
                     "edits": edits,
                 }
             )
@@ -191,7 +202,9 @@ class _PassageIndex:
             counts = self._counts[slots[part]]
             hits = ranges(self._firsts[slots[part]], counts)
             text = np.repeat(np.searchsorted(offsets, places[part], "right") - 1, counts)
-            lane = (np.repeat(places[part], counts) - self._places[hits] + self._reach) // self._lane
+            lane = (
+                np.repeat(places[part], counts) - self._places[hits] + self._reach
+            ) // self._lane
             cells = np.ravel_multi_index((text, self._owners[hits], lane), shape)
             cells, shared = np.unique(cells, return_counts=True)
             shared[:-1] += shared[1:] * (np.diff(cells) == 1)

@@ -1,10 +1,10 @@
 """Near-duplicate vectors, by the epsilon grid order join (Böhm et al., SIGMOD 2001).
 
 Unit vectors with a cosine of at least t lie within epsilon = sqrt(2 - 2t) of each other, and no
-farther along their leading principal axes. The vectors are sorted by their grid cells on those axes.
-Two intervals of that sequence are joined by joining their parts, unless their bounding boxes prove
-them too distant. Spark recurses down to pairs of blocks, and a task goes on within a pair. No link
-is lost, but vectors without leading axes leave little to skip.
+farther along their leading principal axes. The vectors are sorted by their grid cells on those
+axes. Two intervals of that sequence are joined by joining their parts, unless their bounding boxes
+prove them too distant. Spark recurses down to pairs of blocks, and a task goes on within a pair. No
+link is lost, but vectors without leading axes leave little to skip.
 """
 
 from __future__ import annotations
@@ -39,14 +39,14 @@ def group_similar_vectors(
 ) -> DataFrame:
     """Each row's `vec_id`, `n_links`, `component_id` and whether it is `kept`.
 
-    Two rows link if they have the same `label`, their `embedding`s are equally long, and the cosine,
-    in double precision, is `threshold` or more. `component_id` is the lowest id that links reach, and
-    the rows with that id are kept. A row links with nothing if its label is null, or its vector is
-    null, empty, zero, or has a null or non-finite component.
+    Two rows link if they have the same `label`, their `embedding`s are equally long, and the
+    cosine, in double precision, is `threshold` or more. `component_id` is the lowest id that links
+    reach, and the rows with that id are kept. A row links with nothing if its label is null, or its
+    vector is null, empty, zero, or has a null or non-finite component.
 
-    Every row is a vector of its own: repeated rows link with each other, and a repeated id may lie in
-    two components. A null id names no component and is not kept. Other columns are ignored, and no
-    rows give no rows. `axes` and `block_rows` do not change the result.
+    Every row is a vector of its own: repeated rows link with each other, and a repeated id may lie
+    in two components. A null id names no component and is not kept. Other columns are ignored, and
+    no rows give no rows. `axes` and `block_rows` do not change the result.
     """
     if not -1 <= threshold < 1:
         raise ValueError("threshold must lie in [-1, 1)")
@@ -57,10 +57,16 @@ def group_similar_vectors(
         & F.exists("embedding", lambda x: x != 0)
     )
     digest = F.array(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)))
-    marked = vectors.select("vec_id", "label", "embedding", F.when(is_usable, digest).alias("digest"))
+    marked = vectors.select(
+        "vec_id", "label", "embedding", F.when(is_usable, digest).alias("digest")
+    )
     distinct, measured = scratch.measured_table(
         marked.where(is_usable)
-        .groupBy("digest", F.struct("label", F.size("embedding").alias("length")).alias("group"), "embedding")
+        .groupBy(
+            "digest",
+            F.struct("label", F.size("embedding").alias("length")).alias("group"),
+            "embedding",
+        )
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")),
         rows=F.count("*"),
         length=F.max("group.length"),
@@ -141,8 +147,12 @@ def _principal_axes(vectors: DataFrame, width: int, count: int) -> Broadcast:
 
     def moments(batches: Batches) -> Batches:
         for batch in batches:
-            rows = np.column_stack([_leading_components(batch["embedding"], width), np.ones(len(batch))])
-            yield pa.record_batch([np.arange(width + 1), from_matrix(rows.T @ rows)], ["row", "sums"])
+            rows = np.column_stack(
+                [_leading_components(batch["embedding"], width), np.ones(len(batch))]
+            )
+            yield pa.record_batch(
+                [np.arange(width + 1), from_matrix(rows.T @ rows)], ["row", "sums"]
+            )
 
     def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
@@ -208,14 +218,18 @@ def _near_blocks(
         pairs = (
             pairs.join(parts("a", span), ["group", "a"])
             .join(parts("b", span), ["group", "b"])
-            .where(F.expr("in_a.part <= in_b.part") & (F.expr(distance) <= _squared_epsilon(threshold)))
+            .where(
+                F.expr("in_a.part <= in_b.part") & (F.expr(distance) <= _squared_epsilon(threshold))
+            )
             .selectExpr("group", "in_a.part AS a", "in_b.part AS b")
         )
     return pairs
 
 
-def _join_blocks(blocks: DataFrame, pairs: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """Per pair of blocks and linked `node`: its `links` there, and a `root` that it is joined to."""
+def _join_blocks(
+    blocks: DataFrame, pairs: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """Per pair of blocks and linked `node`: its `links` there, and a `root` it is joined to."""
 
     def link(pair: pa.Table) -> pa.Table:
         return _link(pair.sort_by("node"), threshold)
@@ -240,7 +254,9 @@ def _link(pair: pa.Table, threshold: float) -> pa.Table:
     links, forests = np.zeros(len(pair), np.int64), [np.empty((0, 2), np.int64)]
     for left, right in near_intervals(points, first, second, _squared_epsilon(threshold)):
         close = units[left.start : left.stop] @ units[right.start : right.stop].T >= threshold
-        ends = np.argwhere(np.triu(close, 1) if left == right else close) + (left.start, right.start)
+        ends = np.argwhere(np.triu(close, 1) if left == right else close) + (
+            left.start, right.start
+        )
         np.add.at(links, ends.ravel(), copies[ends[:, ::-1]].ravel())
         forests.append(spanning_links(ends))
     roots, (joined, to) = np.arange(len(pair)), spanning_links(np.concatenate(forests)).T

@@ -1,8 +1,8 @@
 """Language identification by rank-order profiles (Cavnar and Trenkle, 1994).
 
-A profile lists the most frequent character n-grams, one to three long, of the lower-cased words with
-a blank on either side. A text belongs to the language in whose profile its own n-grams are least out
-of place.
+A profile lists the most frequent character n-grams, one to three long, of the lower-cased words
+with a blank on either side. A text belongs to the language in whose profile its own n-grams are
+least out of place.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _CODE_POINT_BITS = 21
 
 @dataclass(frozen=True)
 class Profiles:
-    """Each language's n-grams, most frequent first. An n-gram is its code points in 21 bits each."""
+    """Each language's n-grams, most frequent first. An n-gram has 21 bits per code point."""
 
     grams: dict[str, list[int]]
     size: int
@@ -61,9 +61,9 @@ def learn_profiles(docs: DataFrame, size: int = 400) -> Profiles:
 def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """Each row's `doc_id`, nearest language `lang_pred` and `score`, from its whole text alone.
 
-    The score is 1 less the out-of-place distance as a share of its maximum, in which every n-gram is
-    missing from the profile. Of equally near languages the first by name wins. A text that is null
-    or has no letter gives `und` and 0, as does every text if no language was learned. Null and
+    The score is 1 less the out-of-place distance as a share of its maximum, in which every n-gram
+    is missing from the profile. Of equally near languages the first by name wins. A text that is
+    null or has no letter gives `und` and 0, as does every text if no language was learned. Null and
     repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     guess = _guesser(docs, profiles)("text").alias("guess")
@@ -73,8 +73,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
 def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.05) -> DataFrame:
     """The rows, with all their columns, that `identify_languages` scores above `min_score`.
 
-    So texts without letters go, and those in a script that no profile knows. A null `lang` is filled
-    with the prediction.
+    So texts without letters go, and those in a script that no profile knows. A null `lang` is
+    filled with the prediction.
     """
     # Generating the guess keeps the filter from being pushed below it and computing it twice.
     guess = F.inline(F.array(_guesser(docs, profiles)("text")))
@@ -142,7 +142,9 @@ def _count_by_language(batches: Batches) -> Batches:
         label, gram, count = map(np.concatenate, zip(*counted))
         for number, name in enumerate(labels.dictionary):
             grams, counts = sum_by_key(gram[label == number], count[label == number])
-            yield pa.record_batch([pa.repeat(name, len(grams)), grams, counts], ["lang", "gram", "count"])
+            yield pa.record_batch(
+                [pa.repeat(name, len(grams)), grams, counts], ["lang", "gram", "count"]
+            )
 
 
 def _count_grams(characters: Characters, groups: np.ndarray) -> tuple[np.ndarray, ...]:

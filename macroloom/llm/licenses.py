@@ -2,8 +2,8 @@
 
 Every run of k words of every text is hashed and joined to the places where a template has it. A hit
 votes for its diagonal: the word of the text at which the template would start. Insertions and
-deletions shift the diagonal a little, so neighbouring diagonals pool their votes. A span with enough
-votes is then aligned with the template, word by word.
+deletions shift the diagonal a little, so neighbouring diagonals pool their votes. A span with
+enough votes is then aligned with the template, word by word.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from macroloom.sources.tables import constant_rows
 
 @dataclass(frozen=True)
 class Template:
-    """A wording that shows a licence. A name must stand verbatim; a notice may be reworded a bit."""
+    """A wording that shows a licence. A name must stand verbatim; a notice may be reworded."""
 
     label: str
     text: str
@@ -101,8 +101,8 @@ def scan_licenses(
     Words are runs of ASCII letters and digits and of all other Unicode characters, with A-Z
     lower-cased. A match has its `start` and `end` (words from 0, end exclusive), the template's
     `label` and `is_name`, and a `score`: 1 less the word edits per word of the template. A notice
-    needs `min_score`, and fewer edits than it has whole runs of `k` words. Of its overlapping matches
-    the best is reported, then the first.
+    needs `min_score`, and fewer edits than it has whole runs of `k` words. Of its overlapping
+    matches the best is reported, then the first.
 
     Null and empty texts have no words. Null and repeated ids pass through, other columns are
     ignored, and no rows give no rows.
@@ -113,7 +113,9 @@ def scan_licenses(
         [
             {"gram": gram, "template": n, "offset": offset, "drift": p.edits, "needed": p.needed}
             for n, p in enumerate(patterns)
-            for offset, gram in enumerate(RollingHash().windows(p.words, p.k).view(np.int64).tolist())
+            for offset, gram in enumerate(
+                RollingHash().windows(p.words, p.k).view(np.int64).tolist()
+            )
         ],
         "gram long, template int, offset int, drift int, needed int",
     )
@@ -133,7 +135,11 @@ def scan_licenses(
         .withColumn("opens_span", opens_span)
         .withColumn("span", F.count_if("opens_span").over(along))
         .groupBy(*KEY, "template", "needed", "span")
-        .agg(F.sum("count").alias("votes"), F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
+        .agg(
+            F.sum("count").alias("votes"),
+            F.min("diagonal").alias("low"),
+            F.max("diagonal").alias("high"),
+        )
         .where("votes >= needed")
         .groupBy(*KEY)
         .agg(F.flatten(F.collect_list(F.array("template", "low", "high"))).alias("spans"))
@@ -164,7 +170,9 @@ class _Pattern:
         edits = 0 if template.is_name else min(allowed, len(words) // k - 1)
         return cls(template, words, k, edits, len(words) + 1 - k * (edits + 1))
 
-    def matches(self, first: int, edits: np.ndarray, starts: np.ndarray, n_words: int) -> Iterator[tuple]:
+    def matches(
+        self, first: int, edits: np.ndarray, starts: np.ndarray, n_words: int
+    ) -> Iterator[tuple]:
         """The matches in an aligned band that begins at word `first`."""
         length, taken = len(self.words), np.zeros(len(edits) + len(self.words), bool)
         good = np.flatnonzero(edits <= self.edits)
@@ -173,7 +181,8 @@ class _Pattern:
             if self.template.is_name or not taken[span].any():
                 taken[span] = True
                 place = max(first + span.start, 0), min(first + span.stop, n_words)
-                yield *place, self.template.label, self.template.is_name, 1 - edits[diagonal] / length
+                score = 1 - edits[diagonal] / length
+                yield *place, self.template.label, self.template.is_name, score
 
 
 def _word_character(character: str) -> int:
@@ -189,7 +198,9 @@ def _hash_grams(batches: Batches, widths: set[int]) -> Batches:
         for k in widths:
             lengths = np.maximum(counts - k + 1, 0)
             grams = hasher.windows(words, k)[ranges(np.cumsum(counts) - counts, lengths)]
-            yield chunk.select(KEY).append_column("grams", nest(pa.array(grams.view(np.int64)), lengths))
+            yield chunk.select(KEY).append_column(
+                "grams", nest(pa.array(grams.view(np.int64)), lengths)
+            )
 
 
 def _verify(batches: Batches, patterns: list[_Pattern]) -> Batches:
@@ -206,7 +217,9 @@ def _verify(batches: Batches, patterns: list[_Pattern]) -> Batches:
         for (number, width), places in alike.items():
             pattern, (rows, lows) = patterns[number], np.array(places).T
             firsts, length = lows - pattern.edits, len(pattern.words) + width + 2 * pattern.edits
-            around = stretches(words, offsets[rows] + firsts, length, offsets[rows], offsets[rows + 1])
+            around = stretches(
+                words, offsets[rows] + firsts, length, offsets[rows], offsets[rows + 1]
+            )
             for row, first, *band in zip(rows, firsts, *align_in_band(pattern.words[None], around)):
                 found[row] += pattern.matches(first, *band, counts[row])
         matches = pa.array([sorted(set(of_text)) for of_text in found], pa.list_(_MATCH))

@@ -35,9 +35,9 @@ def dedup_lines(
     A line ends at a line feed. It goes if the Jaccard similarity of its set of words with that of
     any earlier line reaches `threshold`, whether or not that line stays. Words are runs of letters
     and digits, without regard to case. Lines are in the order of `doc_id`, nulls last, then of line
-    number, then of a hash of the text. Lines without words always stay. Rows equal in id and text are
-    one document and get the same result. A null text stays null and has no lines, other columns are
-    ignored, and no rows give no rows.
+    number, then of a hash of the text. Lines without words always stay. Rows equal in id and text
+    are one document and get the same result. A null text stays null and has no lines, other columns
+    are ignored, and no rows give no rows.
 
     `shard_entries` bounds the work of one task, and `counter_bits` sizes the tables of token counts
     (2^bits bytes each; raise it beyond some 10^11 words). Neither changes the result.
@@ -58,7 +58,9 @@ def drop_repeated_lines(
     )
 
 
-def _rewritten(docs: DataFrame, threshold: float, shard_entries: int, counter_bits: int) -> DataFrame:
+def _rewritten(
+    docs: DataFrame, threshold: float, shard_entries: int, counter_bits: int
+) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
     share = Fraction(threshold).limit_denominator(10**6)
@@ -109,7 +111,9 @@ def _matched_places(
         limit *= _LIMIT_GROWTH
 
 
-def _verify(docs: DataFrame, candidates: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+def _verify(
+    docs: DataFrame, candidates: DataFrame, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
     """Fetch the candidates' words; say for each place whether it is `matched` or `undecided`."""
     wanted = (
         candidates.select(F.inline(F.array("place", "earlier")))
@@ -140,9 +144,11 @@ def _verify(docs: DataFrame, candidates: DataFrame, threshold: Fraction, scratch
 
 
 def _pick_lines(pick: Callable[[Column, Column], Column]) -> Column:
-    """`pick(number, line)` for the numbers in `lines`. The outer lambda splits the text just once."""
+    """`pick(number, line)` for the numbers in `lines`. The outer lambda splits the text once."""
     split = F.array(F.split("row.text", "\n"))
-    return F.transform(split, lambda all_lines: F.transform("lines", lambda n: pick(n, all_lines[n])))[0]
+    return F.transform(
+        split, lambda all_lines: F.transform("lines", lambda n: pick(n, all_lines[n]))
+    )[0]
 
 
 def _compare(batches: Batches, threshold: Fraction) -> Batches:

@@ -33,7 +33,7 @@ from macroloom.llm.lines.sketches import (
 )
 from macroloom.llm.packets import PACKETS, Batches, as_records, pack, per_shard, unpack
 
-# The roles of an entry: others may find it; it looks for others; it sees only one salt of its token.
+# An entry's roles: others may find it; it looks for others; it sees only one salt of its token.
 _FINDABLE, _PROBING, _SEES_PART = 1, 2, 4
 _SIZE_BITS = 64 - TOKEN_BITS
 _PAIRS_AT_ONCE = 2**17
@@ -54,9 +54,9 @@ class PrefixJoin:
     def candidates(self, limit: int, probes: DataFrame | None = None) -> DataFrame:
         """For the `place` of a line, the `earlier` places that pass the filters, `limit` at most.
 
-        `more` says that the line may have further candidates. Without `probes` every line looks, but
-        only under its own salt: a large group of near copies is settled that way without meeting in
-        one task. Lines given as `probes` look under all salts.
+        `more` says that the line may have further candidates. Without `probes` every line looks,
+        but only under its own salt: a large group of near copies is settled that way without
+        meeting in one task. Lines given as `probes` look under all salts.
         """
         wanted = self._postings if probes is None else self._count_prefixes(probes)
         cores = self._lines.sparkSession.sparkContext.defaultParallelism
@@ -152,7 +152,9 @@ class _Dealer:
         tokens, line, position = tokens[useful], owners(lengths)[useful], ranges(0, lengths)[useful]
         of_line = [column.to_numpy() for column in (batch["size"], *batch["place"].flatten())]
         size = of_line[0].astype(np.int64)[line]
-        own, lowest, highest = map(size_class, (size, *_partner_sizes(size, position, self.threshold)))
+        own, lowest, highest = map(
+            size_class, (size, *_partner_sizes(size, position, self.threshold))
+        )
         for kind in range(max(own.max(initial=-1), highest.max(initial=-1)) + 1):
             probing = (lowest <= kind) & (kind <= highest)
             role = ((own == kind) * _FINDABLE | probing * _PROBING) & self.roles
@@ -213,7 +215,7 @@ class _Postings:
             yield self._best(*map(np.concatenate, zip(*found)), limit)
 
     def _scan(self, probes: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Walk each probe's stretch of entries in growing steps, until it has `limit` candidates."""
+        """Walk each probe's entries in growing steps, until it has `limit` candidates."""
         size, threshold = self._size[probes], self._threshold
         least, most = _partner_sizes(size, self._position[probes], threshold)
         low = np.searchsorted(self._findable_keys, _sort_key(self._token[probes], least))
@@ -234,7 +236,9 @@ class _Postings:
                 fits = self._may_match(probes[number], other, differing[near])
                 number, other = number[fits], other[fits]
                 np.add.at(found, number, 1)
-                yield probes[number], other, differing[near[fits]] / (size[number] + self._size[other])
+                yield probes[number], other, differing[near[fits]] / (
+                    size[number] + self._size[other]
+                )
             low[active] += lengths
             active = active[(low[active] < high[active]) & (found[active] < limit)]
             step = min(2 * step, 256)

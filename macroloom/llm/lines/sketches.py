@@ -66,7 +66,9 @@ class TokenCounts:
             return counts
 
         partials = rows.mapInArrow(count, PACKETS)
-        totals = per_shard(partials, shards, lambda batches: iter([packed(total(batches))]), PACKETS)
+        totals = per_shard(
+            partials, shards, lambda batches: iter([packed(total(batches))]), PACKETS
+        )
         counts = total(totals.toArrow().to_batches())
         levels = np.zeros(len(counts), np.uint8)
         logarithms = np.ceil(np.log2(counts[counts > 0]) * _LEVELS_PER_DOUBLING)
@@ -153,7 +155,9 @@ def _sketch(batches: Batches, rarity: TokenCounts, threshold: Fraction) -> Batch
         sums = np.cumulative_sum(hashes, include_initial=True)
         digests = np.diff(sums[np.cumulative_sum(counts, include_initial=True)])
         for field in chunk["place"].filter(counts == 0).flatten():
-            digests[counts == 0] = scramble(digests[counts == 0] + field.to_numpy().astype(np.uint64))
+            digests[counts == 0] = scramble(
+                digests[counts == 0] + field.to_numpy().astype(np.uint64)
+            )
 
         # One sort orders the tokens of every line by rarity, and brings repeats together.
         tokens = hashes >> 64 - TOKEN_BITS

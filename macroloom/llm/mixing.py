@@ -26,7 +26,7 @@ _KNAPSACK_TOKENS = 2**16
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A `weight` for each `source`: by code point, null last, they take those of `cycle` in turn."""
+    """A `weight` for each `source`: by code point, null last, they go through the `cycle`."""
     sources = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")], "turn")
     turn = ((F.col("turn") - 1) % len(cycle)).cast("int")
     return sources.select("source", F.lit(list(cycle))[turn].cast("double").alias("weight"))
@@ -38,14 +38,14 @@ def plan_mix(
     """Each row's `doc_id`, `source`, `size` and `copies`, and the `source_size` and `target`.
 
     A size counts the words between ASCII white space. The sources share `budget` times all sizes by
-    their `weights` (`source`, `weight`). A target stops at `max_copies` times its source's size, and
-    the excess goes to the others by weight. A source listed twice has the sum of its weights, and one
-    without a positive weight gets nothing. Null is a source like any other.
-
-    Null and empty texts have size 0 and are not taken. Repeated rows are documents of their own, and
-    null ids pass through. Of two sums equally near a target, the lower is taken. The same rows and
-    seed give the same plan however they are partitioned. Other columns are ignored, and no rows give
-    no rows.
+    their `weights` (`source`, `weight`). A target stops at `max_copies` times its source's size,
+    and the excess goes to the others by weight. A source listed twice has the sum of its weights,
+    and one without a positive weight gets nothing. Null is a source like any other.
+
+    Null and empty texts have size 0 and are not taken. Repeated rows are documents of their own,
+    and null ids pass through. Of two sums equally near a target, the lower is taken. The same rows
+    and seed give the same plan however they are partitioned. Other columns are ignored, and no rows
+    give no rows.
     """
     plan = _plan(docs, weights, budget, max_copies, seed)
     return plan.select("doc_id", "origin.source", "size", "source_size", "target", "copies")
@@ -61,7 +61,9 @@ def mix_sources(
     identity = [*KEY, "origin"]
     taken = _plan(docs, weights, budget, max_copies, seed).select(*identity, "copies")
     taken = Scratch(docs.sparkSession, "mix").table(taken.where("copies > 0"))
-    rows = docs.select(F.struct("*").alias("row"), *key_columns(), F.struct("source").alias("origin"))
+    rows = docs.select(
+        F.struct("*").alias("row"), *key_columns(), F.struct("source").alias("origin")
+    )
     joined = SaltedRows.of_table(taken, identity).join(rows.dropDuplicates(identity))
     return joined.select(F.inline(F.array_repeat("row", "copies")))
 
@@ -106,7 +108,9 @@ def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -
     return taken
 
 
-def _plan(docs: DataFrame, weights: DataFrame, budget: float, max_copies: int, seed: int) -> DataFrame:
+def _plan(
+    docs: DataFrame, weights: DataFrame, budget: float, max_copies: int, seed: int
+) -> DataFrame:
     def fit(source: pa.Table) -> pa.Table:
         lengths, counts = source["size"].to_numpy(), source["count"].to_numpy()
         passes, extra, has_words = 0, np.zeros_like(counts), lengths > 0

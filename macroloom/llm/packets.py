@@ -69,7 +69,9 @@ def unpack(
         planes = np.frombuffer(decompressor.decompress(packet["payload"]), np.uint8)
         return planes.reshape(layout.itemsize, -1).T.ravel().view(layout)
 
-    packets = (row for batch in batches for i in range(len(batch)) for row in batch[i : i + 1].to_pylist())
+    packets = (
+        row for batch in batches for i in range(len(batch)) for row in batch[i : i + 1].to_pylist()
+    )
     return ((kind, map(records, run)) for kind, run in groupby(packets, itemgetter("kind")))
 
 

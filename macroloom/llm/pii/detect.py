@@ -33,7 +33,9 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.75) -> DataFr
     of_document = Window.partitionBy(*KEY)
     covered_to = F.max(F.when(certain, F.col("end"))).over(of_document.orderBy("start"))
     covered_from = F.min(F.when(certain, F.col("start"))).over(of_document.orderBy(F.desc("start")))
-    overlaps = F.coalesce((covered_to > F.col("start")) | (covered_from < F.col("end")), F.lit(False))
+    overlaps = F.coalesce(
+        (covered_to > F.col("start")) | (covered_from < F.col("end")), F.lit(False)
+    )
     span = F.struct("kind", "start", "end", "probability", strict.alias("strict"))
     names = F.lit([kind.name for kind in KINDS])
     spans = (
@@ -56,7 +58,9 @@ def vote_on_candidates(docs: DataFrame) -> DataFrame:
     """Every candidate's document, `kind`, `start` and `end`, with its `votes` and `features`."""
     text = F.col("text")
     found = {
-        f"found_{n}": F.when(text.rlike(kind.hint), F.regexp_extract_all(text, F.lit(kind.pattern), 0))
+        f"found_{n}": F.when(
+            text.rlike(kind.hint), F.regexp_extract_all(text, F.lit(kind.pattern), 0)
+        )
         for n, kind in enumerate(KINDS)
     }
     # Splitting at a pattern gives the gaps between its matches, and their lengths give the offsets.

@@ -1,11 +1,11 @@
 """Learning from the labelers' votes alone, by expectation-maximisation (Raykar et al., 2010).
 
-Whether a span is personal data is hidden. A logistic classifier of its features gives the prior odds,
-and each labeler that votes is right with its own reliability. The E-step infers the hidden labels
-from both, and the M-step refits both to those labels.
+Whether a span is personal data is hidden. A logistic classifier of its features gives the prior
+odds, and each labeler that votes is right with its own reliability. The E-step infers the hidden
+labels from both, and the M-step refits both to those labels.
 
-Spark counts all candidates by their votes and features. These take a bounded number of values, so the
-table of counts is small whatever the size of the corpus, and the iterations need nothing else.
+Spark counts all candidates by their votes and features. These take a bounded number of values, so
+the table of counts is small whatever the size of the corpus, and the iterations need nothing else.
 """
 
 from __future__ import annotations
@@ -57,7 +57,9 @@ class SpanClassifier:
         log_odds = F.aggregate(
             features,
             F.lit(0.0),
-            lambda total, name: total + F.coalesce(look_up(name, self.weights, "double"), F.lit(0.0)),
+            lambda total, name: total + F.coalesce(
+                look_up(name, self.weights, "double"), F.lit(0.0)
+            ),
         )
         for labeler, reliability in self.reliabilities.items():
             log_odds += votes[labeler] * _log_odds(reliability)

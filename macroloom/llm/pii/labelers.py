@@ -44,7 +44,9 @@ def _is_card_number(span: Column) -> Column:
     luhn_sum = F.aggregate(
         F.sequence(F.lit(1), F.lit(20)),
         F.lit(0),
-        lambda total, n: total + F.when(n % 2 == 0, padded).otherwise(doubled).substr(n, F.lit(1)).cast("int"),
+        lambda total, n: total + F.when(
+            n % 2 == 0, padded
+        ).otherwise(doubled).substr(n, F.lit(1)).cast("int"),
     )
     return F.length(_digits(span)).between(13, 19) & (luhn_sum % 10 == 0)
 
@@ -53,8 +55,8 @@ def _is_card_number(span: Column) -> Column:
 class Kind:
     """A kind of personal data: the `pattern` of its candidates, and what the labelers know of it.
 
-    Only texts with a match of `hint` are searched. A `strict` kind is personal data exactly if it is
-    `well_formed`. `layout` is its customary form, `known` its gazetteer, and `cues` announce it.
+    Only texts with a match of `hint` are searched. A `strict` kind is personal data exactly if it
+    is `well_formed`. `layout` is its customary form, `known` its gazetteer, and `cues` announce it.
     """
 
     name: str
@@ -84,7 +86,9 @@ KINDS = (
         r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
         hint="[0-9]",
         cues="address client host ip server",
-        well_formed=lambda span: span.rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})(?:\.|$)){4}$"),
+        well_formed=lambda span: span.rlike(
+            r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})(?:\.|$)){4}$"
+        ),
         layout=r"[0-9]{2}\..*[0-9]{2}",
         known=r"^(?:10|172\.16|192\.168)\.",
         strict=True,
@@ -177,4 +181,6 @@ def features() -> Column:
         "digits": F.floor(2 * F.length(_digits(span)) / length),
         "assigned": F.col("before").rlike(r"""[:=] ?["']?\z"""),
     }
-    return F.array(*(F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in traits.items()))
+    return F.array(
+        *(F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in traits.items())
+    )

@@ -16,8 +16,10 @@ _GRID_STEPS_PER_NAT = 1000
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that some row of `labels` gives `quality` 1, and none quality 0 or `toxic` 1."""
-    votes = labels.groupBy("doc_id").agg(F.min("quality").alias("good"), F.max("toxic").alias("bad"))
+    """The documents that some label gives `quality` 1, and none quality 0 or `toxic` 1."""
+    votes = labels.groupBy("doc_id").agg(
+        F.min("quality").alias("good"), F.max("toxic").alias("bad")
+    )
     trusted = votes.where("good = 1 AND bad IS DISTINCT FROM 1").select("doc_id")
     return spread(docs).join(side_table(trusted), "doc_id", "left_semi")
 
@@ -25,11 +27,11 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def rate_documents(docs: DataFrame, model: KneserNey, quantile: float = 0.9) -> DataFrame:
     """Each row's `doc_id`, `lang`, `perplexity`, its language's `cutoff`, and whether to `keep` it.
 
-    The cutoff is the least perplexity that `quantile` of the language's rows do not exceed; all rows
-    that tie with it are kept. A null language has a cutoff of its own. Texts that the model has
-    learned from score low, and count like the others, as do repeated rows. A null or blank text has
-    no perplexity and is not kept. Null and repeated ids pass through, other columns are ignored, and
-    no rows give no rows.
+    The cutoff is the least perplexity that `quantile` of the language's rows do not exceed; all
+    rows that tie with it are kept. A null language has a cutoff of its own. Texts that the model
+    has learned from score low, and count like the others, as do repeated rows. A null or blank text
+    has no perplexity and is not kept. Null and repeated ids pass through, other columns are
+    ignored, and no rows give no rows.
     """
     if not 0 < quantile <= 1:
         raise ValueError("quantile must lie in (0, 1]")
@@ -67,5 +69,7 @@ def rate_documents(docs: DataFrame, model: KneserNey, quantile: float = 0.9) ->
 def _numbered(docs: DataFrame) -> DataFrame:
     """Add `doc`, which only rows with the same text share. It is the id wherever that is unique."""
     repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
-    rows = spread(docs.select("doc_id", "lang", "text")).join(side_table(repeated), "doc_id", "left")
+    rows = spread(docs.select("doc_id", "lang", "text")).join(
+        side_table(repeated), "doc_id", "left"
+    )
     return rows.withColumn("doc", doc_number(F.when(F.col("count").isNull(), F.col("doc_id"))))

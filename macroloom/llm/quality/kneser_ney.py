@@ -46,7 +46,7 @@ _LOOKUPS_AT_ONCE = 2**18
 
 @dataclass(frozen=True)
 class _Sharding:
-    """Which shards serve each middle token: `spreads` consecutive ones from its `homes` entry on."""
+    """Which shards serve each middle token: `spreads` consecutive ones, from its home on."""
 
     vocabulary: Vocabulary
     shards: int
@@ -104,12 +104,14 @@ class KneserNey:
         self._discounts = {kind: discounts(tallies[kind]) for kind in (_BIGRAMS, _TRIGRAMS)}
 
     def perplexities(self, texts: DataFrame, task_tokens: int = 50_000_000) -> DataFrame:
-        """The `perplexity` of the `text` of each `doc`, a number. A `doc` without tokens has no row.
+        """The `perplexity` of the `text` of each `doc`, a number. One without tokens has no row.
 
         The end of a text is predicted like a token. No task looks up much over `task_tokens`.
         """
         sharding = self._sharding
-        measured = texts.mapInArrow(partial(_measure_load, sharding=sharding), "shard long, load long")
+        measured = texts.mapInArrow(
+            partial(_measure_load, sharding=sharding), "shard long, load long"
+        )
         shard, load = measured.groupBy("shard").sum("load").toArrow().columns
         loads = np.bincount(shard, load, sharding.shards)
         copies = 1 + (loads // min(task_tokens, 2 * loads.mean() + 1)).astype(np.int64)
@@ -230,7 +232,11 @@ def _spread_bigrams(batches: Batches, sharding: _Sharding) -> Batches:
         middle = bigrams["key"] >> ID_BITS
         for part in slabs(sharding.spreads[middle], _BUFFER_RECORDS // 2):
             homes, spreads = sharding.homes[middle[part]], sharding.spreads[middle[part]]
-            yield pack(np.repeat(bigrams[part], spreads), ranges(homes, spreads) % sharding.shards, _BIGRAMS)
+            yield pack(
+                np.repeat(bigrams[part], spreads),
+                ranges(homes, spreads) % sharding.shards,
+                _BIGRAMS,
+            )
 
 
 def _ask(batches: Batches, sharding: _Sharding, firsts: np.ndarray, copies: np.ndarray) -> Batches:

@@ -57,7 +57,7 @@ class Vocabulary:
         return len(RESERVED) + len(self.hashes)
 
     def encode(self, texts: pa.Array, hasher: RollingHash) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all tokens, with a BOUNDARY after each text that has any, and their numbers."""
+        """The ids of all tokens, with a BOUNDARY after each text that has any, and how many."""
         hashes, initials, counts = _tokenize(texts, hasher)
         ids = self.hashes.get_indexer(hashes) + len(RESERVED)
         rare = np.flatnonzero(ids < len(RESERVED))

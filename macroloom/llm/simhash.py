@@ -1,11 +1,12 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), joined through a Gray-order index.
 
-Sorted by Gray rank, neighbouring fingerprints agree in their leading bits. The index stores the bits
-that a run shares once, in the run's node. A search adds up its differences from the root downwards
-and leaves a node, with all below it, once they exceed the limit (Tang et al., EDBT 2015).
+Sorted by Gray rank, neighbouring fingerprints agree in their leading bits. The index stores the
+bits that a run shares once, in the run's node. A search adds up its differences from the root
+downwards and leaves a node, with all below it, once they exceed the limit (Tang et al., EDBT 2015).
 
 Spark sorts the distinct fingerprints into cells of equal size. The index above the cells is
-broadcast and routes each fingerprint; the index within a cell is built by the task that searches it.
+broadcast and routes each fingerprint; the index within a cell is built by the task that searches
+it.
 """
 
 from __future__ import annotations
@@ -58,7 +59,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each component of `simhash_groups`: that of the lowest id.
 
-    Null ids come last, a hash of the text decides between equal ids, and of repeated rows one stays.
+    Null ids come last, a hash of the text decides between equal ids, and of repeated rows one
+    stays.
     """
     rows = _grouped(docs, shingle_words, max_distance, cell_rows)
     firsts = rows.groupBy("group").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
@@ -171,7 +173,9 @@ def _add_fingerprints(batches: Batches, shingle_words: int) -> Batches:
         hashes = np.array([xxh64_intdigest(joined[a:b], SEED) for a, b in spans], np.uint64)
 
         votes = [
-            np.bincount(text * 256 + byte, minlength=256 * len(words)).reshape(-1, 256) @ bits_of_byte
+            np.bincount(
+                text * 256 + byte, minlength=256 * len(words)
+            ).reshape(-1, 256) @ bits_of_byte
             for byte in hashes.view(np.uint8).reshape(-1, 8).T
         ]
         fingerprints = np.packbits(2 * np.hstack(votes) > counts[:, None]).view(np.int64)

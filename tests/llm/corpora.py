@@ -35,7 +35,9 @@ ODD_ROWS = [
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows of (doc_id, text[, lang[, source]]), with extra columns whose names could clash."""
-    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
+    schema = pa.schema(
+        {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
+    )
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return with_clashing_columns(spark.createDataFrame(table))
 

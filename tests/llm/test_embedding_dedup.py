@@ -33,13 +33,15 @@ ODD_VECTORS = [
 
 def brute_force(rows, threshold):
     def unit(vector, label):
-        usable = vector and label is not None and all(x is not None and math.isfinite(x) for x in vector)
+        usable = vector and label is not None and all(
+            x is not None and math.isfinite(x) for x in vector
+        )
         return np.array(vector) / math.hypot(*vector) if usable and any(vector) else None
 
     def is_linked(i, j):
         a, b = units[i], units[j]
-        comparable = a is not None and b is not None and rows[i][2] == rows[j][2] and len(a) == len(b)
-        return i != j and comparable and a @ b >= threshold
+        comparable = a is not None and b is not None and rows[i][2] == rows[j][2]
+        return i != j and comparable and len(a) == len(b) and a @ b >= threshold
 
     ids, units = [row[0] for row in rows], [unit(*row[1:]) for row in rows]
     counts = [sum(is_linked(i, j) for j in range(len(rows))) for i in range(len(rows))]

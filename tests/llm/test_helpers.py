@@ -7,7 +7,13 @@ from hypothesis import strategies as st
 
 from macroloom.llm.alignment import align_in_band
 from macroloom.llm.arrays import spanning_links
-from macroloom.llm.characters import CHUNK_ROWS, Characters, RollingHash, chunks, folded_word_character
+from macroloom.llm.characters import (
+    CHUNK_ROWS,
+    Characters,
+    RollingHash,
+    chunks,
+    folded_word_character,
+)
 from macroloom.llm.packets import as_records, pack, unpack
 from tests.llm.corpora import fewest_edits, lowest_reachable
 
@@ -19,7 +25,9 @@ unhurried = settings(deadline=None, database=None)
 @given(st.integers(0, 2000), st.integers(1, 300))
 def test_packets_give_each_shard_its_records_in_order(count, shards):
     rng = np.random.default_rng(count)
-    columns = rng.integers(-(2**62), 2**62, count), np.arange(count) % 7, rng.integers(0, 99, (count, 2))
+    columns = rng.integers(-(2**62), 2**62, count), np.arange(count) % 7, rng.integers(
+        0, 99, (count, 2)
+    )
     records, targets = as_records(LAYOUT, *columns), rng.integers(0, shards, count)
     packets = pack(records, targets, kind=5)
     assert packets["shard"].to_pylist() == sorted(set(targets))
@@ -55,7 +63,9 @@ def test_spanning_links_point_to_the_lowest_node_of_each_group(links):
 
 
 @unhurried
-@given(st.lists(st.integers(1, 3), min_size=1, max_size=8), st.lists(st.integers(1, 3), max_size=14))
+@given(
+    st.lists(st.integers(1, 3), min_size=1, max_size=8), st.lists(st.integers(1, 3), max_size=14)
+)
 def test_a_wide_band_gives_the_least_edit_distance(pattern, text):
     padded = [0] * len(pattern) + text + [0] * len(pattern)
     edits, starts = align_in_band(np.array([pattern]), np.array([padded]))

@@ -9,7 +9,9 @@ import pytest
 from macroloom.llm.language import identify_languages, keep_known_languages, learn_profiles
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
-SYLLABLES = {"aa": "ka lo mi ne ru", "bb": "sch ü ein ung te", "cc": "да ни ко ре", "twin": "ka lo mi ne ru"}
+SYLLABLES = {
+    "aa": "ka lo mi ne ru", "bb": "sch ü ein ung te", "cc": "да ни ко ре", "twin": "ka lo mi ne ru"
+}
 SIZE = 60
 
 
@@ -26,7 +28,10 @@ def nearest(text, profiles):
     if not (own := profile([text or ""])):
         return "und", 0.0
     distance, lang = min(
-        (sum(abs(known.index(g) - rank) if g in known else SIZE for rank, g in enumerate(own)), lang)
+        (
+            sum(abs(known.index(g) - rank) if g in known else SIZE
+            for rank, g in enumerate(own)), lang
+        )
         for lang, known in profiles.items()
     )
     return lang, 1 - distance / (SIZE * len(own))
@@ -58,7 +63,9 @@ def test_texts_without_letters_or_in_an_unknown_script_go(spark, labelled):
     kept = keep_known_languages(docs, learn_profiles(documents(spark, labelled)))
     assert kept.columns == docs.columns
     with_letters = [row for row in ODD_ROWS if re.search("[a-z]", row[1] or "")]
-    assert bag(kept, "doc_id", "text") == bag(row[:2] for row in [*labelled, *with_letters, (2, "кода нире")])
+    assert bag(kept, "doc_id", "text") == bag(
+        row[:2] for row in [*labelled, *with_letters, (2, "кода нире")]
+    )
     assert kept.where("text = 'кода нире'").first().lang == "cc"
 
 

@@ -31,7 +31,9 @@ def test_names_are_found_at_every_place_and_only_verbatim(spark):
     texts = [" ".join(rng.choices(parts, k=60)) for _ in range(40)]
     texts += ["cc by cc by CC-BY", "mit", "license", "GNU general_public\nLICENSE", "mıt lİcense"]
     texts.append(f"MIT License {prose(rng, 200_000)} apache license")
-    rows = [*enumerate(texts), (3, "cc by"), (None, "mit license"), (None, "mit license"), *ODD_ROWS]
+    rows = [
+        *enumerate(texts), (3, "cc by"), (None, "mit license"), (None, "mit license"), *ODD_ROWS
+    ]
     assert bag(
         (row.doc_id, row.n_words, tuple((m.start, m.label) for m in row.matches if m.is_name))
         for row in scan_licenses(documents(spark, rows)).collect()
@@ -47,11 +49,15 @@ def test_a_reworded_notice_is_found_exactly_within_its_edits(spark):
         for _ in range(edits):
             at = rng.randrange(len(changed))
             changed[at : at + 1] = rng.choice([[], ["other"], [changed[at], "more"]])
-        texts.append(f"{prose(rng, rng.randrange(9))} {' '.join(changed)} {prose(rng, rng.randrange(9))}")
+        texts.append(
+            f"{prose(rng, rng.randrange(9))} {' '.join(changed)} {prose(rng, rng.randrange(9))}"
+        )
     scanned = scan_licenses(documents(spark, enumerate(texts)), [Template("x", " ".join(notice))])
     for row in scanned.collect():
         edits = fewest_edits(notice, words(texts[row.doc_id]))
-        assert [match.score for match in row.matches] == pytest.approx([1 - edits / 30] * (edits <= 6))
+        assert [match.score for match in row.matches] == pytest.approx(
+            [1 - edits / 30] * (edits <= 6)
+        )
 
 
 def test_notices_add_labels_and_spans(spark):

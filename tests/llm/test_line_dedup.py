@@ -17,7 +17,9 @@ def brute_force(texts, threshold):
         lines, kept = text.split("\n"), []
         for line in lines:
             own = set(re.findall(r"[^\W_]+", line.lower()))
-            if not own or not any(len(own & other) >= threshold * len(own | other) for other in seen):
+            if not own or not any(
+                len(own & other) >= threshold * len(own | other) for other in seen
+            ):
                 kept.append(line)
             seen.append(own)
         results.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
@@ -83,7 +85,10 @@ def test_ties_chains_and_odd_rows(spark):
         (4, f"a b c x\nagain\n{long_line}", 5003, 5000),
         (5, "", 2, 2),
         (None, "last of all", 2, 1),
-        *((doc_id, text, 0 if text is None else text.count("\n") + 1, 0) for doc_id, text in ODD_ROWS),
+        *(
+            (doc_id, text, 0 if text is None else text.count("\n") + 1, 0)
+            for doc_id, text in ODD_ROWS
+        ),
     ]
     assert bag(dedup.dedup_lines(docs)) == bag(expected)
     kept = dedup.drop_repeated_lines(docs)

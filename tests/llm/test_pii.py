@@ -22,7 +22,9 @@ def passes_luhn(number):
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda span: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda span: max(map(int, span.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda s: 13 <= len(digits(s)) <= 19 and passes_luhn(digits(s))),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda s: 13 <= len(digits(s)) <= 19 and passes_luhn(digits(s))
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda span: 9 <= len(digits(span)) <= 15),
 }
 
@@ -50,8 +52,12 @@ def test_strict_spans_equal_plain_regular_expressions(spark):
 
 
 def test_very_long_runs_take_neither_a_deep_stack_nor_quadratic_time(spark):
-    texts = ["a" * 10**6 + " @", "7" * 10**6, "1 " * 10**5, "a@b" + ".c" * 10**5, "+1" + " " * 10**6]
-    found = find_personal_data(documents(spark, enumerate(texts))).where("size(spans) > 0").collect()
+    texts = [
+        "a" * 10**6 + " @", "7" * 10**6, "1 " * 10**5, "a@b" + ".c" * 10**5, "+1" + " " * 10**6
+    ]
+    found = find_personal_data(
+        documents(spark, enumerate(texts))
+    ).where("size(spans) > 0").collect()
     assert [(row.doc_id, row.spans[0][:3]) for row in found] == [(3, ("email", 0, 200_003))]
 
 
@@ -79,7 +85,9 @@ def test_reliabilities_and_feature_weights_are_recovered_without_labels():
     counts = Counter()
     for _ in range(20_000):
         label = rng.choice([1, -1])
-        votes = [(rng.random() < 0.8) * (label if rng.random() < p else -label) for p in truth.values()]
+        votes = [
+            (rng.random() < 0.8) * (label if rng.random() < p else -label) for p in truth.values()
+        ]
         counts[tuple(votes), "telling" if rng.random() < 0.5 + 0.3 * label else "other"] += 1
     tallies = [(dict(zip(truth, votes)), [feature], n) for (votes, feature), n in counts.items()]
     model = SpanClassifier.fit(tallies, list(truth))

@@ -36,7 +36,9 @@ class TextbookModel:
 
     def trigrams(self, text):
         def shape(token):
-            return "<number>" if token[0].isdigit() else "<word>" if token[0].isalnum() else "<sign>"
+            if token[0].isdigit():
+                return "<number>"
+            return "<word>" if token[0].isalnum() else "<sign>"
 
         ids = ["<s>", "<s>", *(t if t in self.known else shape(t) for t in tokens(text)), "<s>"]
         return list(zip(ids, ids[1:], ids[2:])) if len(ids) > 3 else []
@@ -108,7 +110,16 @@ def test_without_trusted_text_all_tokens_are_equally_likely(spark):
 
 def test_a_document_is_trusted_only_if_no_label_speaks_against_it(spark):
     labels = spark.createDataFrame(
-        [(1, 1, 0), (1, 1, 0), (2, 1, 1), (3, 1, 0), (3, 0, 0), (4, 1, None), (5, None, 0), (None, 1, 0)],
+        [
+            (1, 1, 0),
+            (1, 1, 0),
+            (2, 1, 1),
+            (3, 1, 0),
+            (3, 0, 0),
+            (4, 1, None),
+            (5, None, 0),
+            (None, 1, 0),
+        ],
         "doc_id long, quality int, toxic int",
     )
     docs = documents(spark, [(doc_id, "text") for doc_id in (1, 2, 3, 4, 5, 6, None)])

@@ -42,7 +42,9 @@ def test_the_index_finds_exactly_the_near_patterns(size, limit):
 def test_links_across_cells_connect_what_brute_force_connects(spark):
     bits = clustered_bits(2000)
     signed = bits.view(np.int64)
-    fingerprints = spark.createDataFrame([(value,) for value in signed.tolist()], "fingerprint long")
+    fingerprints = spark.createDataFrame(
+        [(value,) for value in signed.tolist()], "fingerprint long"
+    )
     links = np.array(hamming_links(fingerprints, 2, cells=37).collect())
     expected = signed[np.argwhere(np.bitwise_count(bits[:, None] ^ bits) <= 2)]
     assert len(links) > 500 and np.array_equal(spanning_links(links), spanning_links(expected))
@@ -53,7 +55,9 @@ def rows():
     rng = random.Random(6)
     texts = [prose(rng, 900) for _ in range(5)]
     texts += [f"{text} {prose(rng, n)}" for text in texts for n in (0, 1, 2, 3, 400)]
-    texts += [texts[0].upper().replace(" ", "\v\r"), "É a", "é A", "a\x1cb\xa0c d", prose(rng, 150_000)]
+    texts += [
+        texts[0].upper().replace(" ", "\v\r"), "É a", "é A", "a\x1cb\xa0c d", prose(rng, 150_000)
+    ]
     return list(enumerate(texts)) + ODD_ROWS
 
 
