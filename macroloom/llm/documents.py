@@ -44,9 +44,11 @@ def side_table(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     return table.hint("broadcast" if (measured["size"] or 0) <= _MAX_BROADCAST_BYTES else "merge")
 
 
-def beside(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join results with one row per KEY to the documents.
+def folded(docs: DataFrame) -> DataFrame:
+    """The KEY, and all of a row's own columns in the struct `row`, where none can clash."""
+    return docs.select(F.struct("*").alias("row"), *key_columns())
 
-    A document's own columns are folded into the struct `row`, so none can clash with a result.
-    """
-    return docs.select(F.struct("*").alias("row"), *key_columns()).join(results, KEY, how)
+
+def beside(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
+    """Join results with one row per KEY to the `folded` documents."""
+    return folded(docs).join(results, KEY, how)

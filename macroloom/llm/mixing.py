@@ -11,11 +11,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.characters import chunks, utf8
-from macroloom.llm.documents import KEY, key_columns, texts
+from macroloom.llm.documents import KEY, folded, key_columns, texts
 from macroloom.llm.packets import Batches
 from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.operators.scaling.ranking import with_group_position, with_position
@@ -61,9 +61,7 @@ def mix_sources(
     identity = [*KEY, "origin"]
     taken = _plan(docs, weights, budget, max_copies, seed).select(*identity, "copies")
     taken = Scratch(docs.sparkSession, "mix").table(taken.where("copies > 0"))
-    rows = docs.select(
-        F.struct("*").alias("row"), *key_columns(), F.struct("source").alias("origin")
-    )
+    rows = folded(docs).select("*", _origin("row.source"))
     joined = SaltedRows.of_table(taken, identity).join(rows.dropDuplicates(identity))
     return joined.select(F.inline(F.array_repeat("row", "copies")))
 
@@ -108,6 +106,11 @@ def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -
     return taken
 
 
+def _origin(source: str) -> Column:
+    """The source within a struct, where a null joins like any other value."""
+    return F.struct(F.col(source).cast("string").alias("source")).alias("origin")
+
+
 def _plan(
     docs: DataFrame, weights: DataFrame, budget: float, max_copies: int, seed: int
 ) -> DataFrame:
@@ -121,8 +124,7 @@ def _plan(
         return fitted.append_column("passes", [passes * has_words]).append_column("extra", [extra])
 
     scratch = Scratch(docs.sparkSession, "mix")
-    # Within a struct, a null source joins like any other.
-    origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+    origin = _origin("source")
     sized = texts(docs, F.col("doc_id").cast("bigint"), *key_columns(), origin).mapInArrow(
         _add_sizes, "doc_id long, doc long, variant int, origin struct<source:string>, size long"
     )

@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from macroloom.functions.arrays import items, nest
 from macroloom.llm.arrays import owners, ranges, spanning_links
 from macroloom.llm.characters import chunks, utf8, word_bounds
-from macroloom.llm.documents import KEY, beside, key_columns, side_table, texts
+from macroloom.llm.documents import KEY, folded, key_columns, texts
 from macroloom.llm.packets import Batches, shard_count
 from macroloom.operators.graph.components import connected_components
 from macroloom.operators.scaling.joins import SaltedRows
@@ -64,7 +64,9 @@ def drop_near_duplicates(
     """
     rows = _grouped(docs, shingle_words, max_distance, cell_rows)
     firsts = rows.groupBy("group").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
-    return beside(docs, side_table(firsts), "left_semi").dropDuplicates(KEY).select("row.*")
+    # Repeated rows collapse before the shuffle, which then serves the join too.
+    distinct = folded(docs).dropDuplicates(KEY)
+    return distinct.join(firsts.hint("merge"), KEY, "left_semi").select("row.*")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, cells: int) -> DataFrame:
