@@ -64,7 +64,7 @@ def test_exact_search_breaks_ties_by_id_in_any_layout(spark, clustered, metric,
     ]
 
 
-@pytest.mark.parametrize("block_rows", [16, 100], ids=["cones", "tiled"])
+@pytest.mark.parametrize("block_rows", [16, 100], ids=["rings", "tiled"])
 def test_no_pair_above_the_threshold_is_missed(spark, clustered, block_rows):
     left, right = clustered[:120], clustered[120:]
     found = index.pairs_above(as_rows(spark, left), as_rows(spark, right), 0.8, block_rows)
@@ -72,6 +72,21 @@ def test_no_pair_above_the_threshold_is_missed(spark, clustered, block_rows):
     assert tuples(found, "probe_id", "id") == list(map(tuple, expected))
 
 
+def test_vectors_with_a_common_direction_and_outliers_are_still_pruned(spark, caplog):
+    chance = np.random.default_rng(12)
+    topics = np.tile(chance.normal(size=(12, 48)) + 0.6, (60, 1))
+    points = np.vstack(
+        [topics + 0.2 * chance.normal(size=topics.shape), chance.normal(size=(4, 48))]
+    )
+    left, right = points[:120], points[120:]
+    with caplog.at_level("INFO", index.logger.name):
+        found = index.pairs_above(as_rows(spark, left), as_rows(spark, right), 0.8, block_rows=20)
+    expected = np.argwhere(unit(left) @ unit(right).T > 0.8)
+    assert tuples(found, "probe_id", "id") == list(map(tuple, expected))
+    (percent_skipped,) = caplog.records[-1].args
+    assert percent_skipped > 75
+
+
 def test_centres_do_not_depend_on_row_order_or_partitioning(spark, clustered):
     rows = as_rows(spark, clustered)
     shuffled = rows.repartition(5, "vector")
