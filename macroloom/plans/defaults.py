@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from macroloom.sources.scratch import unused_path
+from macroloom.sources.scratch import temporary_folder
 from macroloom.sources.tables import Snapshot
 from macroloom.sources.warehouse import Warehouse
 
@@ -16,5 +16,5 @@ RUN_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse in the shared folder that starts out with the snapshot's tables."""
-    return Warehouse(spark, unused_path(spark, "warehouse"), base=Snapshot(spark, data_dir))
+    """A temporary warehouse in the shared folder that starts out with the snapshot's tables."""
+    return Warehouse(spark, temporary_folder(spark, "warehouse"), base=Snapshot(spark, data_dir))

@@ -14,7 +14,7 @@ from macroloom.plans.defaults import AS_OF, RUN_TIME, trial_warehouse
 from macroloom.schemas import CATALOG_LINES, FEED, OBSERVATIONS, RESPONSES
 from macroloom.sources import fetch, payloads
 from macroloom.sources.providers import FRED, PROVIDERS, VALET, Provider
-from macroloom.sources.scratch import unused_path
+from macroloom.sources.scratch import temporary_folder
 from macroloom.sources.tables import Snapshot
 from macroloom.sources.transports import RecordedTransport
 from macroloom.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ from macroloom.sources.warehouse import Warehouse
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse from the snapshot, and report what it stores per source and year."""
-    warehouse = Warehouse(spark, unused_path(spark, "warehouse"))
+    warehouse = Warehouse(spark, temporary_folder(spark, "warehouse"))
     setup.initialize(warehouse, RUN_TIME, seed=Snapshot(spark, data_dir))
     return setup.storage_report(warehouse)
 
@@ -54,7 +54,7 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every request again from its recorded replies, and give how each one ended."""
     requests = fetch.recorded_requests(Snapshot(spark, data_dir).read(RESPONSES))
-    landed = fetch.fetch(requests, RecordedTransport(), unused_path(spark, "landing"))
+    landed = fetch.fetch(requests, RecordedTransport(), temporary_folder(spark, "landing"))
     return landed.select(
         *fetch.REQUEST_KEY,
         F.col("attempt").alias("attempts"),

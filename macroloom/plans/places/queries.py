@@ -12,7 +12,7 @@ from macroloom.operators.geo import locations, maps, measures, overlay, proximit
 from macroloom.plans.defaults import trial_warehouse
 from macroloom.schemas import BOUNDARIES, BOUNDARY_FILES, SEARCHES
 from macroloom.sources import exports
-from macroloom.sources.scratch import unused_path
+from macroloom.sources.scratch import temporary_folder
 from macroloom.sources.tables import Snapshot
 
 
@@ -91,7 +91,7 @@ def prepare_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all regions at full detail as GeoJSON, and give the exported features."""
     regions = Snapshot(spark, data_dir).read(BOUNDARIES).where("geom IS NOT NULL")
-    folder = unused_path(spark, "export")
+    folder = temporary_folder(spark, "export")
     exports.export_geojson(regions, folder, "regions", {"LAYER": "layer", "GEOID": "geoid"})
     return exports.read_geojson(spark, folder, "regions")
 

@@ -11,7 +11,7 @@ from macroloom.operators import growth, history, housing, profiles, selection
 from macroloom.operators.selection import SeriesName
 from macroloom.plans.defaults import AS_OF
 from macroloom.sources import exports
-from macroloom.sources.scratch import unused_path
+from macroloom.sources.scratch import temporary_folder
 from macroloom.sources.tables import Snapshot
 
 HEADLINE_SERIES = {
@@ -58,7 +58,7 @@ def series_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a CSV file per series, and give the lines that the files hold."""
-    folder = unused_path(spark, "export")
+    folder = temporary_folder(spark, "export")
     exports.export_series_csv(Snapshot(spark, data_dir).observations, folder)
     return exports.read_series_csv(spark, folder)
 

@@ -36,6 +36,13 @@ def unused_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared folder, which lasts until the application ends."""
+    folder = OwnFolder(spark, unused_path(spark, label))
+    folder.remove_at_exit()
+    return folder.path
+
+
 class Scratch:
     """The intermediate tables of one job.
 
