@@ -14,6 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.llm.arrays import equal_runs
@@ -81,3 +82,8 @@ def per_shard(
     """Give each shard a task, and stream its packets through `work` in the order of their kinds."""
     placed = packets.repartitionById(shards, "shard").sortWithinPartitions("kind")
     return placed.mapInArrow(work, columns)
+
+
+def current_shard() -> int:
+    """Within the work of `per_shard`, the shard that it is doing."""
+    return TaskContext.get().partitionId()

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,9 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.columns import look_up
-from macroloom.llm.arrays import buffered, equal_runs, ranges, scramble, slabs, sum_by_key
+from macroloom.llm.arrays import buffered, equal_runs, owners, ranges, scramble, slabs, sum_by_key
 from macroloom.llm.characters import RollingHash, chunks
-from macroloom.llm.packets import PACKETS, Batches, as_records, pack, per_shard, shard_count, unpack
+from macroloom.llm.packets import (
+    PACKETS,
+    Batches,
+    as_records,
+    current_shard,
+    pack,
+    per_shard,
+    shard_count,
+    unpack,
+)
 from macroloom.llm.quality.vocabulary import BOUNDARY, ID_BITS, RESERVED, Vocabulary
 from macroloom.sources.scratch import Scratch
 
@@ -46,7 +54,7 @@ _LOOKUPS_AT_ONCE = 2**18
 
 @dataclass(frozen=True)
 class _Sharding:
-    """Which shards serve each middle token: `spreads` consecutive ones, from its home on."""
+    """Each middle token has `spreads` pieces, numbered from its home on and dealt out in turn."""
 
     vocabulary: Vocabulary
     shards: int
@@ -57,7 +65,7 @@ class _Sharding:
     def plan(cls, vocabulary: Vocabulary, shards: int) -> _Sharding:
         shares = np.append(np.ones(len(RESERVED)), vocabulary.counts / max(vocabulary.total, 1))
         spreads = np.clip(np.ceil(shares * shards * _PIECES_PER_SHARD), 1, shards).astype(np.int32)
-        return cls(vocabulary, shards, (np.cumsum(spreads) % shards).astype(np.int32), spreads)
+        return cls(vocabulary, shards, np.cumsum(spreads, dtype=np.int32) - spreads, spreads)
 
     def requests(self, batches: Batches) -> Iterator[np.ndarray]:
         """The trigrams of all texts, many at a time."""
@@ -71,10 +79,14 @@ class _Sharding:
 
         return buffered(map(of_chunk, chunks(batches)), _BUFFER_RECORDS)
 
-    def shard_of(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
-        """The shard that holds the counts of each context."""
+    def locate(self, u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The turn in which the piece of each context was dealt, and the shard that got it."""
         v = v.astype(np.intp)
-        return (self.homes[v] + u % self.spreads[v]) % self.shards
+        return np.divmod(self.homes[v] + u % self.spreads[v], self.shards)
+
+    def middle_tokens(self, shard: int) -> np.ndarray:
+        """The token of each of a shard's pieces, by turn."""
+        return owners(self.spreads)[shard :: self.shards]
 
 
 class KneserNey:
@@ -125,7 +137,13 @@ class KneserNey:
             .withColumn("shard", F.explode(F.sequence(span[0], span[1])))
         )
         ask = partial(_ask, sharding=sharding, firsts=firsts, copies=copies)
-        answer = partial(_answer, unigrams=self._unigrams, discounts=self._discounts, shards=tasks)
+        answer = partial(
+            _answer,
+            sharding=sharding,
+            shard_of_task=owners(copies),
+            unigrams=self._unigrams,
+            discounts=self._discounts,
+        )
         sums = per_shard(counts.union(texts.mapInArrow(ask, PACKETS)), tasks, answer, PACKETS)
         return per_shard(sums, tasks, _total, "doc long, perplexity double")
 
@@ -189,7 +207,7 @@ def _count_packets(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
 def _count_trigrams(batches: Batches, sharding: _Sharding) -> Batches:
     for requests in sharding.requests(batches):
         keys, counts = np.unique(_keys(requests, _TRIGRAMS), return_counts=True)
-        shards = sharding.shard_of(keys >> ID_BITS & _ID_MASK, keys >> 2 * ID_BITS)
+        _, shards = sharding.locate(keys >> ID_BITS & _ID_MASK, keys >> 2 * ID_BITS)
         yield pack(as_records(_COUNT, keys, counts), shards, _TRIGRAMS)
 
 
@@ -198,14 +216,14 @@ def _count_bigrams(batches: Batches, sharding: _Sharding) -> Batches:
     for _, trigrams in _count_packets(batches):
         keys = trigrams["key"] >> 2 * ID_BITS << ID_BITS | trigrams["key"] & _ID_MASK
         keys, counts = np.unique(keys, return_counts=True)
-        yield pack(as_records(_COUNT, keys, counts), sharding.homes[keys >> ID_BITS], _BIGRAMS)
+        homes = sharding.homes[keys >> ID_BITS] % sharding.shards
+        yield pack(as_records(_COUNT, keys, counts), homes, _BIGRAMS)
 
 
 def _merge_counts(batches: Batches) -> Batches:
-    for first in batches:
-        for kind, parts in unpack(chain([first], batches), lambda _: _COUNT):
-            merged = _summed(parts, _COUNT)
-            yield pack(merged, np.full(len(merged), first["shard"][0].as_py()), kind)
+    for kind, parts in unpack(batches, lambda _: _COUNT):
+        merged = _summed(parts, _COUNT)
+        yield pack(merged, np.full(len(merged), current_shard()), kind)
 
 
 def _tally(batches: Batches) -> Batches:
@@ -222,7 +240,7 @@ def _tally(batches: Batches) -> Batches:
 def _measure_load(batches: Batches, sharding: _Sharding) -> Batches:
     loads = np.zeros(sharding.shards, np.int64)
     for requests in sharding.requests(batches):
-        shards = sharding.shard_of(requests["u"], requests["v"])
+        _, shards = sharding.locate(requests["u"], requests["v"])
         loads += np.bincount(shards, minlength=len(loads))
     yield pa.record_batch([np.flatnonzero(loads), loads[loads > 0]], ["shard", "load"])
 
@@ -241,14 +259,25 @@ def _spread_bigrams(batches: Batches, sharding: _Sharding) -> Batches:
 
 def _ask(batches: Batches, sharding: _Sharding, firsts: np.ndarray, copies: np.ndarray) -> Batches:
     for requests in sharding.requests(batches):
-        shards = sharding.shard_of(requests["u"], requests["v"])
+        # The turn tells a shard the middle token, and takes fewer bits than its id.
+        requests["v"], shards = sharding.locate(requests["u"], requests["v"])
         tasks, hot = firsts[shards], np.flatnonzero((copies > 1)[shards])
         tasks[hot] += scramble(requests["doc"][hot]).view(np.int64) % copies[shards[hot]]
         yield pack(requests, tasks, _REQUESTS)
 
 
-def _answer(batches: Batches, unigrams: np.ndarray, discounts: dict, shards: int) -> Batches:
+def _answer(
+    batches: Batches,
+    sharding: _Sharding,
+    shard_of_task: np.ndarray,
+    unigrams: np.ndarray,
+    discounts: dict[int, np.ndarray],
+) -> Batches:
+    """Load a shard's counts, then stream its requests past them and sum by document."""
+    middle_tokens = sharding.middle_tokens(shard_of_task[current_shard()])
+
     def by_document(requests: np.ndarray) -> np.ndarray:
+        requests["v"] = middle_tokens[requests["v"]]
         probabilities = unigrams[requests["w"]]
         for kind, order in orders.items():
             probabilities = order.interpolate(_keys(requests, kind), probabilities)
@@ -264,7 +293,7 @@ def _answer(batches: Batches, unigrams: np.ndarray, discounts: dict, shards: int
         answered = map(by_document, buffered(parts, _LOOKUPS_AT_ONCE))
         for sums in buffered(answered, _BUFFER_RECORDS // 2):
             # Neighbouring documents stay together, because their numbers then take little room.
-            yield pack(sums, scramble(sums["doc"] >> 8) % shards)
+            yield pack(sums, scramble(sums["doc"] >> 8) % len(shard_of_task))
 
 
 def _total(batches: Batches) -> Batches:

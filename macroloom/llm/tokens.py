@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from bisect import bisect
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import accumulate, groupby, repeat
 from pathlib import Path
 
 import numpy as np
@@ -25,10 +26,12 @@ from macroloom.llm.characters import chunks, end_to_end
 from macroloom.llm.documents import texts
 from macroloom.llm.packets import Batches
 
-_CHUNK_BYTES = 2**22
-_CACHED = 2**18
+_CHUNK_BYTES = 2**23
+_CACHED = 2**19
+_PIECES_PER_CALL = 64
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
+_OPENS_WORD = re.compile(r" \S")
 _UNSUPPORTED_MODEL_OPTIONS = (
     "dropout",
     "unk_token",
@@ -43,9 +46,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     """Each row's `doc_id`, and the `n_bytes` (UTF-8) and `n_tokens` of its whole text.
 
     `tokenizer_file` is the JSON of a byte-level BPE tokenizer whose words end at white space. It is
-    read where the job is submitted. No begin or end token is added, and a special token written in a
-    text counts as one. Pairs of equal rank merge from the left. Null and empty texts count 0. Null
-    and repeated ids pass through, other columns are ignored, and no rows give no rows.
+    read where the job is submitted. No begin or end token is added, and a special token written in
+    a text counts as one. Pairs of equal rank merge from the left. Null and empty texts count 0.
+    Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _require_supported(json.loads(definition))
@@ -62,31 +65,45 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     return rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
 
 
-def count_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:
-    """How often two neighbours can be merged, always taking the pair of the lowest rank."""
-    rank_of = ranks.get
-    ranked = enumerate(map(rank_of, pairwise(symbols)))
-    heap = [(rank, left) for left, rank in ranked if rank is not None]
-    heapify(heap)
-    # The closing None is the neighbour of both ends, and merges with nothing.
-    symbols = [*symbols, None]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
-    merges = 0
-    while heap:
-        rank, left = heappop(heap)
-        right = after[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
-            continue
-        merges += 1
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = None
-        right = after[left] = after[right]
-        before[right] = left
-        if (rank := rank_of((symbols[before[left]], merged))) is not None:
-            heappush(heap, (rank, before[left]))
-        if (rank := rank_of((merged, symbols[right]))) is not None:
-            heappush(heap, (rank, left))
-    return merges
+class MergeTable:
+    """Which two symbols of a vocabulary merge into which, and in what order."""
+
+    def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]]) -> None:
+        # The last entry belongs to the symbol -1, which merges with nothing.
+        self._ranks = [{} for _ in range(max(vocabulary.values()) + 2)]
+        self._products = [vocabulary[left + right] for left, right in merges]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[vocabulary[left]][vocabulary[right]] = rank
+
+    def count_merges(self, symbols: Sequence[int]) -> int:
+        """How often two neighbours can be merged, always taking the pair of the lowest rank."""
+        ranks, size, merges = self._ranks, len(symbols), 0
+        # A -1 is the neighbour of both ends, and stands for each symbol that was merged away.
+        symbols = [*symbols, -1]
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        # A heap entry is a pair's rank and place in one number.
+        heap = [
+            rank * size + left
+            for left in range(size - 1)
+            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
+        ]
+        heapify(heap)
+        while heap:
+            entry = heappop(heap)
+            rank, left = entry // size, entry % size
+            right = after[left]
+            if ranks[symbols[left]].get(symbols[right]) != rank:
+                continue
+            merges += 1
+            merged = symbols[left] = self._products[rank]
+            symbols[right] = -1
+            right = after[left] = after[right]
+            before[right] = left
+            if (rank := ranks[symbols[before[left]]].get(merged)) is not None:
+                heappush(heap, rank * size + before[left])
+            if (rank := ranks[merged].get(symbols[right])) is not None:
+                heappush(heap, rank * size + left)
+        return merges
 
 
 def _require_supported(definition: dict) -> None:
@@ -103,16 +120,18 @@ class _TokenCounter:
 
     def __init__(self, definition: dict) -> None:
         model = definition["model"]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self._known, self._suffix = set(model["vocab"]), model["end_of_word_suffix"] or ""
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._merges = MergeTable(model["vocab"], pairs)
+        self._ids, self._suffix = model["vocab"], model["end_of_word_suffix"] or ""
         special = sorted((token["content"] for token in definition["added_tokens"]), reverse=True)
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
-        splitter = Tokenizer.from_str(json.dumps({**definition, "added_tokens": [], "model": no_model}))
+        splitter = Tokenizer.from_str(
+            json.dumps({**definition, "added_tokens": [], "model": no_model})
+        )
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
-        self._piece_tokens = lru_cache(_CACHED)(self._count_piece)
+        self._piece_tokens: dict[bytes, int] = {}
         self._word_tokens = lru_cache(_CACHED)(self._count_word)
 
     def count_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,19 +144,48 @@ class _TokenCounter:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        counts = np.fromiter(map(self._piece_tokens, pieces.dictionary.to_pylist()), np.int64)
+        pieces = pa.Array.from_buffers(
+            pa.large_binary(), len(cuts) - 1, buffers
+        ).dictionary_encode()
+        counts = self._count_pieces(pieces.dictionary.to_numpy(zero_copy_only=False))
         totals = np.cumulative_sum(counts[pieces.indices.to_numpy()], include_initial=True)
         return np.diff(offsets), np.diff(totals[np.searchsorted(cuts, offsets)])
 
-    def _count_piece(self, piece: bytes) -> int:
-        parts = self._special.split(piece.decode(errors="replace"))
-        count = len(parts) - 1
-        for part in parts:
-            for word, _ in self._split(self._normalize(part)):
-                count += self._word_tokens(word)
-        return count
+    def _count_pieces(self, pieces: np.ndarray) -> np.ndarray:
+        if len(self._piece_tokens) > _CACHED:
+            self._piece_tokens.clear()
+        counts = np.fromiter(map(self._piece_tokens.get, pieces, repeat(-1)), np.int64)
+        new = pieces[counts < 0]
+        counted = list(self._count_afresh(piece.decode(errors="replace") for piece in new))
+        self._piece_tokens.update(zip(new, counted))
+        counts[counts < 0] = counted
+        return counts
+
+    def _count_afresh(self, pieces: Iterator[str]) -> Iterator[int]:
+        """Pieces that open a word and hold no special token can follow any other in one call."""
+        for is_plain, run in groupby(pieces, self._is_plain):
+            run = list(run)
+            if is_plain:
+                for first in range(0, len(run), _PIECES_PER_CALL):
+                    yield from self._count_together(run[first : first + _PIECES_PER_CALL])
+            else:
+                for parts in map(self._special.split, run):
+                    yield len(parts) - 1 + sum(self._count_together([part])[0] for part in parts)
+
+    def _is_plain(self, piece: str) -> bool:
+        return bool(_OPENS_WORD.match(piece)) and not self._special.search(piece)
+
+    def _count_together(self, pieces: list[str]) -> list[int]:
+        normalized = self._normalize("\0".join(pieces)).split("\0")
+        if len(normalized) != len(pieces):
+            normalized = list(map(self._normalize, pieces))
+        ends, counts = list(accumulate(map(len, normalized))), [0] * len(pieces)
+        for word, (start, _) in self._split("".join(normalized)):
+            counts[bisect(ends, start)] += self._word_tokens(word)
+        return counts
 
     def _count_word(self, word: str) -> int:
-        symbols = list(filter(self._known.__contains__, [*word[:-1], word[-1:] + self._suffix]))
-        return len(symbols) - count_merges(symbols, self._ranks)
+        symbols = list(map(self._ids.get, [*word[:-1], word[-1:] + self._suffix]))
+        if None in symbols:
+            symbols = [symbol for symbol in symbols if symbol is not None]
+        return len(symbols) - self._merges.count_merges(symbols)

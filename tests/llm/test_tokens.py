@@ -8,14 +8,16 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
-from macroloom.llm.tokens import count_merges, count_tokens
+from macroloom.llm.tokens import MergeTable, count_tokens
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
 FRAGMENTS = [
-    *"the The it's I'LL can't unbelievable aaaaaaa 2024 ½ ٣ ... '' <|endoftext|> <|startoftext|>".split(),
-    *"<|ENDOFTEXT|> <|endof é é ́ İ ß ΟΔΟΣ Σ 東京 한글 🙂 👩‍💻 ﬁ \0 ​ ﻿ “a” ¿".split(" "),
+    *"the The it's I'LL can't unbelievable aaaaaaa 2024 ½ ٣ ... ''".split(),
+    *"<|endoftext|> <|startoftext|>".split(),
+    *"<|ENDOFTEXT|> <|endof é e\u0301 \u0301 İ ß ΟΔΟΣ Σ".split(" "),
+    *"東京 한글 🙂 👩\u200d💻 ﬁ \0 \u200b \ufeff “a” ¿".split(" "),
     *[" "] * 12,
-    *"\n\t\r\x0b\x1c\x85\xa0   　",
+    *"\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000",
 ]
 
 
@@ -34,9 +36,10 @@ def test_counts_equal_those_of_the_package(spark, name):
 
 
 def test_the_lowest_rank_merges_first_and_ties_from_the_left():
-    assert count_merges(list("abc"), {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
-    assert count_merges(list("aaab"), {("a", "a"): 0, ("a", "b"): 1}) == 2
-    assert count_merges([], {}) == 0
+    ids = {symbol: number for number, symbol in enumerate("a b c aa ab bc abc".split())}
+    assert MergeTable(ids, [("b", "c"), ("a", "b"), ("ab", "c")]).count_merges([0, 1, 2]) == 1
+    assert MergeTable(ids, [("a", "a"), ("a", "b")]).count_merges([0, 0, 0, 1]) == 2
+    assert MergeTable(ids, []).count_merges([]) == 0
 
 
 def test_a_tokenizer_that_would_be_counted_wrongly_is_refused(spark, tmp_path):
