@@ -20,8 +20,7 @@ from macroloom.functions.arrays import list_lengths
 from macroloom.llm.arrays import equal_runs, owners, ranges, scramble
 from macroloom.llm.characters import RollingHash, chunks, end_to_end, folded_word_character
 from macroloom.llm.documents import key_columns, texts
-from macroloom.llm.packets import PACKETS, Batches, as_records, pack, per_shard, unpack
-from macroloom.session import shuffle_partitions
+from macroloom.llm.packets import Batches, add_tallies
 
 # Where a line stands. Lines are read in the order of these fields.
 PLACE = "struct<doc:bigint,line:int,variant:int>"
@@ -32,7 +31,6 @@ _LEVELS_PER_DOUBLING = 6
 _COUNT_OF_LEVEL = np.append(0, np.exp2(np.arange(255) / _LEVELS_PER_DOUBLING))
 # Lines of class c have a bitmap of 2^c words and, but for the last class, at most this many tokens.
 _CLASS_LIMITS = 80 * 2 ** np.arange(6)
-_CELL_COUNT = np.dtype([("cell", np.uint32), ("count", np.int64)])
 
 
 class TokenCounts:
@@ -45,31 +43,15 @@ class TokenCounts:
     def __init__(
         self, rows: DataFrame, tokens_of: Callable[[Batches], Iterator[np.ndarray]], bits: int
     ) -> None:
-        # Adding tables up is far less work than filling them.
-        shards, shift = -(-shuffle_partitions(rows.sparkSession) // 16), TOKEN_BITS - bits
+        shift = TOKEN_BITS - bits
 
-        def packed(counts: np.ndarray) -> pa.RecordBatch:
-            cells = np.flatnonzero(counts != 0)
-            return pack(as_records(_CELL_COUNT, cells, counts[cells]), cells * shards >> bits)
-
-        def count(batches: Batches) -> Batches:
+        def count(batches: Batches) -> np.ndarray:
             counts = np.zeros(2**bits, np.uint32)
             for tokens in tokens_of(batches):
                 np.add.at(counts, (tokens >> shift).view(np.int64), np.uint32(1))
-            yield packed(counts)
-
-        def total(batches: Batches) -> np.ndarray:
-            counts = np.zeros(2**bits, np.int64)
-            for _, packets in unpack(batches, lambda _: _CELL_COUNT):
-                for records in packets:
-                    counts[records["cell"]] += records["count"]
             return counts
 
-        partials = rows.mapInArrow(count, PACKETS)
-        totals = per_shard(
-            partials, shards, lambda batches: iter([packed(total(batches))]), PACKETS
-        )
-        counts = total(totals.toArrow().to_batches())
+        counts = add_tallies(rows, count, 2**bits)
         levels = np.zeros(len(counts), np.uint8)
         logarithms = np.ceil(np.log2(counts[counts > 0]) * _LEVELS_PER_DOUBLING)
         levels[counts > 0] = np.minimum(logarithms + 1, 255)

@@ -23,6 +23,7 @@ from macroloom.session import shuffle_partitions
 # `kind` tells apart the types of record that meet in a shard.
 PACKETS = "shard int, kind int, payload binary"
 _ROWS_WORTH_OWN_CODE_TABLE = 256
+_CELL_COUNT = np.dtype([("cell", np.uint32), ("count", np.int64)])
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -32,8 +33,8 @@ def shard_count(spark: SparkSession, records: int, shard_records: int) -> int:
     return max(shuffle_partitions(spark), math.ceil(records / shard_records))
 
 
-def as_records(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
-    """Records from one array for each field of the layout."""
+def as_records(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
+    """Records from an array for each field of the layout; all but the first may be numbers."""
     records = np.empty(len(columns[0]), layout)
     for name, column in zip(layout.names, columns, strict=True):
         records[name] = column
@@ -84,6 +85,27 @@ def per_shard(
     return placed.mapInArrow(work, columns)
 
 
-def current_shard() -> int:
-    """Within the work of `per_shard`, the shard that it is doing."""
+def task_number() -> int:
+    """The running task's partition. Within the work of `per_shard`, that is its shard."""
     return TaskContext.get().partitionId()
+
+
+def add_tallies(rows: DataFrame, tally: Callable[[Batches], np.ndarray], cells: int) -> np.ndarray:
+    """Have each task `tally` its rows in an array of so many `cells`, and add the arrays up."""
+    # Adding tallies up is far less work than making them.
+    shards = math.ceil(shuffle_partitions(rows.sparkSession) / 16)
+
+    def packed(counts: np.ndarray) -> Batches:
+        used = np.flatnonzero(counts != 0)
+        yield pack(as_records(_CELL_COUNT, used, counts[used]), used * shards // cells)
+
+    def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(cells, np.int64)
+        for _, packets in unpack(batches, lambda _: _CELL_COUNT):
+            for records in packets:
+                counts[records["cell"]] += records["count"]
+        return counts
+
+    partials = rows.mapInArrow(lambda batches: packed(tally(batches)), PACKETS)
+    totals = per_shard(partials, shards, lambda batches: packed(total(batches)), PACKETS)
+    return total(totals.toArrow().to_batches())

@@ -1,303 +1,167 @@
-"""A trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
+"""A trigram language model whose counts stay in sharded tables, however large they grow.
 
-The counts grow with the trusted text, so they stay in sharded tables, and the trigrams of the
-documents are joined to them shard by shard. A trigram (u, v, w) belongs to a shard of its middle
-token v. That shard also gets the bigram counts that start with v, so one visit gives the whole
-probability. A frequent v is spread over several shards by u, and a shard that is asked for far more
-than the others is copied to several tasks. Only tables as long as the vocabulary go to all tasks.
+Scoring is a join. Every trigram of the documents goes to one shard, meets the weights of the
+n-grams that it ends in, and its surprise is summed by document. A shard that is asked far more than
+the others is copied to several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.columns import look_up
-from macroloom.llm.arrays import buffered, equal_runs, owners, ranges, scramble, slabs, sum_by_key
+from macroloom.llm.arrays import buffered, equal_runs, joined, owners, ranges, scramble, sum_by_key
 from macroloom.llm.characters import RollingHash, chunks
 from macroloom.llm.packets import (
     PACKETS,
     Batches,
+    add_tallies,
     as_records,
-    current_shard,
     pack,
     per_shard,
     shard_count,
+    task_number,
     unpack,
 )
-from macroloom.llm.quality.vocabulary import BOUNDARY, ID_BITS, RESERVED, Vocabulary
+from macroloom.llm.quality.ngrams import BUFFER_RECORDS, TOKENS, Sharding, in_packing_order
+from macroloom.llm.quality.smoothing import WEIGHT, WEIGHT_KINDS, Smoothing
+from macroloom.llm.quality.vocabulary import Vocabulary
 from macroloom.sources.scratch import Scratch
 
-# The discounts of counts 0, 1, 2 and 3 or more, where there is too little text to estimate them.
-DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-
-# The kinds of packet, in the order in which a shard reads them.
-_BIGRAMS, _TRIGRAMS, _REQUESTS = 2, 3, 4
-# A key holds the ids v, u, w of a trigram or v, w of a bigram; without w it is the context.
-_COUNT = np.dtype([("key", np.int64), ("count", np.int64)])
-_REQUEST = np.dtype([("doc", np.int64), ("u", np.uint16), ("v", np.uint16), ("w", np.uint16)])
-_SUM = np.dtype([("doc", np.int64), ("tokens", np.int64), ("surprise", np.int64)])
+# Requests are the last kind of packet that a shard reads.
+_REQUESTS = max(WEIGHT_KINDS) + 1
+_REQUEST = np.dtype([(name, np.int64) for name in (*TOKENS, "doc")])
+_SUM = np.dtype([(name, np.int64) for name in ("doc", "tokens", "surprise")])
 # Surprise is summed in whole steps per nat, so that the order of the sums cannot matter.
 _STEPS_PER_NAT = 2**12
-_ID_MASK = 2**ID_BITS - 1
-_PIECES_PER_SHARD = 4
-_BUFFER_RECORDS = 2**21
-_LOOKUPS_AT_ONCE = 2**18
-
-
-@dataclass(frozen=True)
-class _Sharding:
-    """Each middle token has `spreads` pieces, numbered from its home on and dealt out in turn."""
-
-    vocabulary: Vocabulary
-    shards: int
-    homes: np.ndarray
-    spreads: np.ndarray
-
-    @classmethod
-    def plan(cls, vocabulary: Vocabulary, shards: int) -> _Sharding:
-        shares = np.append(np.ones(len(RESERVED)), vocabulary.counts / max(vocabulary.total, 1))
-        spreads = np.clip(np.ceil(shares * shards * _PIECES_PER_SHARD), 1, shards).astype(np.int32)
-        return cls(vocabulary, shards, np.cumsum(spreads, dtype=np.int32) - spreads, spreads)
-
-    def requests(self, batches: Batches) -> Iterator[np.ndarray]:
-        """The trigrams of all texts, many at a time."""
-        hasher = RollingHash()
-
-        def of_chunk(chunk: pa.RecordBatch) -> np.ndarray:
-            w, counts = self.vocabulary.encode(chunk["text"], hasher)
-            u, v = np.roll(w, 2), np.roll(w, 1)
-            u[v == BOUNDARY] = BOUNDARY
-            return as_records(_REQUEST, np.repeat(chunk["doc"].to_numpy(), counts), u, v, w)
-
-        return buffered(map(of_chunk, chunks(batches)), _BUFFER_RECORDS)
-
-    def locate(self, u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The turn in which the piece of each context was dealt, and the shard that got it."""
-        v = v.astype(np.intp)
-        return np.divmod(self.homes[v] + u % self.spreads[v], self.shards)
-
-    def middle_tokens(self, shard: int) -> np.ndarray:
-        """The token of each of a shard's pieces, by turn."""
-        return owners(self.spreads)[shard :: self.shards]
+_LOOKUPS_AT_ONCE = 2**16
+# The load of the shards is estimated from this share of the texts. It only decides on their copies.
+_LOAD_SAMPLE = 0.05
 
 
 class KneserNey:
     """The model of a DataFrame's `text`. A text is one sequence; one without tokens is left out.
 
-    Repeated rows count each time. Without any text, all tokens are equally likely.
+    Every n-gram is counted, and repeated rows count each time. All tokens that the trusted text
+    lacks are one unknown token, so without any trusted text every perplexity is 1.
+
+    `numbered_tokens` get short ids, and a shard holds the counts of about `shard_tokens`. Neither
+    changes the result.
     """
 
     def __init__(
-        self, trusted: DataFrame, vocabulary_size: int = 2**15, shard_tokens: int = 2_000_000
+        self, trusted: DataFrame, numbered_tokens: int = 65_535, shard_tokens: int = 2_000_000
     ) -> None:
-        spark, texts = trusted.sparkSession, trusted.select(F.lit(0).alias("doc"), "text")
-        vocabulary = Vocabulary.learn(texts, vocabulary_size)
-        shards = shard_count(spark, vocabulary.total, shard_tokens)
-        self._sharding = sharding = _Sharding.plan(vocabulary, shards)
-
-        scratch = Scratch(spark, "kneser-ney")
-        counted = texts.mapInArrow(partial(_count_trigrams, sharding=sharding), PACKETS)
-        self._trigrams = scratch.table(per_shard(counted, shards, _merge_counts, PACKETS))
-        continued = self._trigrams.mapInArrow(partial(_count_bigrams, sharding=sharding), PACKETS)
-        self._bigrams = scratch.table(per_shard(continued, shards, _merge_counts, PACKETS))
-
-        tallied = self._trigrams.union(self._bigrams).mapInArrow(_tally, "cell long, count long")
-        cells, counts = tallied.groupBy("cell").sum("count").toArrow().columns
-        tallies = np.bincount(cells, counts, 4 << ID_BITS).astype(np.int64).reshape(4, -1)
-        self._unigrams = _unigram_probabilities(tallies[1, : len(vocabulary)])
-        self._discounts = {kind: discounts(tallies[kind]) for kind in (_BIGRAMS, _TRIGRAMS)}
-
-    def perplexities(self, texts: DataFrame, task_tokens: int = 50_000_000) -> DataFrame:
+        texts = trusted.select("text")
+        vocabulary = Vocabulary.learn(texts, numbered_tokens)
+        shards = shard_count(texts.sparkSession, vocabulary.total, shard_tokens)
+        self._sharding = Sharding(vocabulary, shards)
+        self._counts = self._sharding.count(texts)
+        self._smoothing = Smoothing(self._counts, self._sharding)
+
+    def perplexities(
+        self, texts: DataFrame, passes: int = 5, task_tokens: int = 50_000_000
+    ) -> DataFrame:
         """The `perplexity` of the `text` of each `doc`, a number. One without tokens has no row.
 
-        The end of a text is predicted like a token. No task looks up much over `task_tokens`.
+        The end of a text is predicted like a token. The join moves more bytes than the compressed
+        corpus has, so the shards take turns in `passes`: each reads the corpus again, and frees its
+        shuffle files. No task looks up much over `task_tokens`. Neither changes the result.
         """
-        sharding = self._sharding
-        measured = texts.mapInArrow(
-            partial(_measure_load, sharding=sharding), "shard long, load long"
-        )
-        shard, load = measured.groupBy("shard").sum("load").toArrow().columns
-        loads = np.bincount(shard, load, sharding.shards)
+        shards, scratch = self._sharding.shards, Scratch(texts.sparkSession, "perplexities")
+        measure = partial(_measure_load, sharding=self._sharding)
+        loads = add_tallies(texts.sample(_LOAD_SAMPLE, seed=0), measure, shards) / _LOAD_SAMPLE
         copies = 1 + (loads // min(task_tokens, 2 * loads.mean() + 1)).astype(np.int64)
-        firsts, tasks = np.cumsum(copies) - copies, int(copies.sum())
-
-        spans = dict(enumerate(np.column_stack([firsts, firsts + copies - 1]).tolist()))
-        span = look_up(F.col("shard").cast("string"), spans, "array<int>")
-        counts = (
-            self._bigrams.mapInArrow(partial(_spread_bigrams, sharding=sharding), PACKETS)
-            .union(self._trigrams)
-            .withColumn("shard", F.explode(F.sequence(span[0], span[1])))
-        )
-        ask = partial(_ask, sharding=sharding, firsts=firsts, copies=copies)
-        answer = partial(
-            _answer,
-            sharding=sharding,
-            shard_of_task=owners(copies),
-            unigrams=self._unigrams,
-            discounts=self._discounts,
-        )
-        sums = per_shard(counts.union(texts.mapInArrow(ask, PACKETS)), tasks, answer, PACKETS)
-        return per_shard(sums, tasks, _total, "doc long, perplexity double")
-
-
-def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
-    """What to take from counts of 0, 1, 2 and 3 or more, given how many n-grams have each count."""
-    n = counts_of_counts[1:5].astype(float)
-    if n.all():
-        counts = np.arange(1, 4)
-        estimates = counts - (counts + 1) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:-1]
-        if (estimates > 0).all():
-            return np.append(0.0, estimates)
-    return np.array(DEFAULT_DISCOUNTS)
-
-
-class _Order:
-    """The n-grams of one length, for contexts whose counts are all at hand."""
-
-    def __init__(self, counted: np.ndarray, discounts: np.ndarray) -> None:
-        keys, counts = counted["key"].copy(), counted["count"]
-        starts, lengths = equal_runs(keys >> ID_BITS)
-        taken, totals = discounts[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
-        self._grams, self._contexts = pd.Index(keys), pd.Index(keys[starts] >> ID_BITS)
-        # The last entries serve what was never seen.
-        self._own = np.append((counts - taken) / np.repeat(totals, lengths), 0.0)
-        self._passed_on = np.append(np.add.reduceat(taken, starts) / totals, 1.0)
-
-    def interpolate(self, keys: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
-        """The probabilities of n-grams, given those under the next shorter context."""
-        passed_on = self._passed_on[self._contexts.get_indexer(keys >> ID_BITS)]
-        return self._own[self._grams.get_indexer(keys)] + passed_on * shorter
-
-
-def _unigram_probabilities(predecessors: np.ndarray) -> np.ndarray:
-    seen = np.flatnonzero(predecessors)
-    counted = as_records(_COUNT, seen, predecessors[seen])
-    order = _Order(counted, discounts(np.bincount(predecessors, minlength=5)))
-    return order.interpolate(np.arange(len(predecessors)), 1 / len(predecessors))
-
-
-def _keys(requests: np.ndarray, kind: int) -> np.ndarray:
-    context = requests["v"].astype(np.int64)
-    if kind == _TRIGRAMS:
-        context = context << ID_BITS | requests["u"]
-    return context << ID_BITS | requests["w"]
-
-
-def _summed(parts: Iterable[np.ndarray], layout: np.dtype) -> np.ndarray:
-    """Add records up by their first field, holding little more than the result."""
-    total = np.empty(0, layout)
-    for part in buffered(parts, _BUFFER_RECORDS // 2):
-        both = np.concatenate([total, part])
-        total = as_records(layout, *sum_by_key(*(both[name] for name in layout.names)))
-    return total
-
-
-def _count_packets(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-    return ((kind, part) for kind, parts in unpack(batches, lambda _: _COUNT) for part in parts)
-
-
-def _count_trigrams(batches: Batches, sharding: _Sharding) -> Batches:
-    for requests in sharding.requests(batches):
-        keys, counts = np.unique(_keys(requests, _TRIGRAMS), return_counts=True)
-        _, shards = sharding.locate(keys >> ID_BITS & _ID_MASK, keys >> 2 * ID_BITS)
-        yield pack(as_records(_COUNT, keys, counts), shards, _TRIGRAMS)
-
-
-def _count_bigrams(batches: Batches, sharding: _Sharding) -> Batches:
-    """A bigram counts the distinct tokens that precede it."""
-    for _, trigrams in _count_packets(batches):
-        keys = trigrams["key"] >> 2 * ID_BITS << ID_BITS | trigrams["key"] & _ID_MASK
-        keys, counts = np.unique(keys, return_counts=True)
-        homes = sharding.homes[keys >> ID_BITS] % sharding.shards
-        yield pack(as_records(_COUNT, keys, counts), homes, _BIGRAMS)
-
-
-def _merge_counts(batches: Batches) -> Batches:
-    for kind, parts in unpack(batches, lambda _: _COUNT):
-        merged = _summed(parts, _COUNT)
-        yield pack(merged, np.full(len(merged), current_shard()), kind)
-
-
-def _tally(batches: Batches) -> Batches:
-    """A table whose row 1 counts each token's predecessors, and rows 2 and 3 the counts."""
-    tallies = np.zeros((4, 2**ID_BITS), np.int64)
-    for kind, counted in _count_packets(batches):
-        np.add.at(tallies[kind], np.minimum(counted["count"], 5), 1)
-        if kind == _BIGRAMS:
-            np.add.at(tallies[1], counted["key"] & _ID_MASK, 1)
-    cells = np.flatnonzero(tallies)
-    yield pa.record_batch([cells, tallies.ravel()[cells]], ["cell", "count"])
-
-
-def _measure_load(batches: Batches, sharding: _Sharding) -> Batches:
-    loads = np.zeros(sharding.shards, np.int64)
-    for requests in sharding.requests(batches):
-        _, shards = sharding.locate(requests["u"], requests["v"])
-        loads += np.bincount(shards, minlength=len(loads))
-    yield pa.record_batch([np.flatnonzero(loads), loads[loads > 0]], ["shard", "load"])
-
-
-def _spread_bigrams(batches: Batches, sharding: _Sharding) -> Batches:
-    for _, bigrams in _count_packets(batches):
-        middle = bigrams["key"] >> ID_BITS
-        for part in slabs(sharding.spreads[middle], _BUFFER_RECORDS // 2):
-            homes, spreads = sharding.homes[middle[part]], sharding.spreads[middle[part]]
-            yield pack(
-                np.repeat(bigrams[part], spreads),
-                ranges(homes, spreads) % sharding.shards,
-                _BIGRAMS,
-            )
-
-
-def _ask(batches: Batches, sharding: _Sharding, firsts: np.ndarray, copies: np.ndarray) -> Batches:
-    for requests in sharding.requests(batches):
-        # The turn tells a shard the middle token, and takes fewer bits than its id.
-        requests["v"], shards = sharding.locate(requests["u"], requests["v"])
-        tasks, hot = firsts[shards], np.flatnonzero((copies > 1)[shards])
-        tasks[hot] += scramble(requests["doc"][hot]).view(np.int64) % copies[shards[hot]]
-        yield pack(requests, tasks, _REQUESTS)
-
-
-def _answer(
-    batches: Batches,
-    sharding: _Sharding,
-    shard_of_task: np.ndarray,
-    unigrams: np.ndarray,
-    discounts: dict[int, np.ndarray],
-) -> Batches:
-    """Load a shard's counts, then stream its requests past them and sum by document."""
-    middle_tokens = sharding.middle_tokens(shard_of_task[current_shard()])
-
-    def by_document(requests: np.ndarray) -> np.ndarray:
-        requests["v"] = middle_tokens[requests["v"]]
-        probabilities = unigrams[requests["w"]]
-        for kind, order in orders.items():
-            probabilities = order.interpolate(_keys(requests, kind), probabilities)
-        surprise = np.rint(np.log(probabilities) * -_STEPS_PER_NAT).astype(np.int64)
-        starts, lengths = equal_runs(requests["doc"])
-        return as_records(_SUM, requests["doc"][starts], lengths, np.add.reduceat(surprise, starts))
-
-    orders = {}
-    for kind, parts in unpack(batches, lambda kind: _REQUEST if kind == _REQUESTS else _COUNT):
-        if kind != _REQUESTS:
-            orders[kind] = _Order(_summed(parts, _COUNT), discounts[kind])
-            continue
-        answered = map(by_document, buffered(parts, _LOOKUPS_AT_ONCE))
-        for sums in buffered(answered, _BUFFER_RECORDS // 2):
-            # Neighbouring documents stay together, because their numbers then take little room.
-            yield pack(sums, scramble(sums["doc"] >> 8) % len(shard_of_task))
-
-
-def _total(batches: Batches) -> Batches:
-    for _, parts in unpack(batches, lambda _: _SUM):
-        sums = _summed(parts, _SUM)
-        perplexity = np.exp(sums["surprise"] / sums["tokens"] / _STEPS_PER_NAT)
-        yield pa.record_batch([sums["doc"].copy(), perplexity], ["doc", "perplexity"])
+
+        turns, sums = np.arange(shards) % passes, []
+        for turn in np.unique(turns):
+            join = _Pass(self._sharding, self._smoothing, copies * (turns == turn))
+            sums.append(scratch.table(join.sums(self._counts, texts)))
+        entropy = F.sum("surprise") / F.sum("tokens") / _STEPS_PER_NAT
+        return reduce(DataFrame.union, sums).groupBy("doc").agg(F.exp(entropy).alias("perplexity"))
+
+
+class _Pass:
+    """The join in some of the shards. Each has as many tasks as `copies` says, the others none."""
+
+    def __init__(self, sharding: Sharding, smoothing: Smoothing, copies: np.ndarray) -> None:
+        self._sharding, self._smoothing, self._copies = sharding, smoothing, copies
+        self._first_tasks, self._tasks = np.cumsum(copies) - copies, int(copies.sum())
+
+    def sums(self, counts: DataFrame, texts: DataFrame) -> DataFrame:
+        """Each `doc` with the number of its `tokens` in these shards, and their `surprise`."""
+        weights = counts.mapInArrow(self._send_weights, PACKETS)
+        requests = texts.mapInArrow(self._send_requests, PACKETS)
+        answers = per_shard(requests.union(weights), self._tasks, self._answer, PACKETS)
+        return per_shard(answers, self._tasks, _total, "doc long, tokens long, surprise long")
+
+    def _send_weights(self, counts: Batches) -> Batches:
+        for kind, weights, shards in self._smoothing.weights(counts):
+            chosen = np.flatnonzero((self._copies > 0)[shards])
+            packets = pack(weights.take(chosen), shards[chosen], kind)
+            shards = packets["shard"].to_numpy()
+            tasks = ranges(self._first_tasks[shards], self._copies[shards])
+            yield _addressed(packets.take(owners(self._copies[shards])), tasks)
+
+    def _send_requests(self, texts: Batches) -> Batches:
+        for requests in map(in_packing_order, buffered(self._requests(texts), BUFFER_RECORDS)):
+            packets = pack(requests, self._sharding.of(requests["w"], requests["v"]), _REQUESTS)
+            shards = packets["shard"].to_numpy()
+            copy = task_number() % self._copies[shards]
+            yield _addressed(packets, self._first_tasks[shards] + copy)
+
+    def _requests(self, texts: Batches) -> Iterator[np.ndarray]:
+        hasher, has_turn = RollingHash(), self._copies > 0
+        for chunk in chunks(texts):
+            w, v, u, counts = self._sharding.vocabulary.trigrams(chunk["text"], hasher)
+            chosen = np.flatnonzero(has_turn[self._sharding.of(w, v)])
+            doc = np.repeat(chunk["doc"].to_numpy(), counts)
+            yield as_records(_REQUEST, *(column[chosen] for column in (w, v, u, doc)))
+
+    def _answer(self, packets: Batches) -> Batches:
+        """Load a shard's weights, then stream its requests past them and sum by document."""
+
+        def by_document(requests: np.ndarray) -> np.ndarray:
+            nats = -np.log(self._smoothing.charges(tables, requests))
+            steps = np.rint(nats * _STEPS_PER_NAT).astype(np.int64)
+            starts, tokens = equal_runs(requests["doc"])
+            return as_records(_SUM, requests["doc"][starts], tokens, np.add.reduceat(steps, starts))
+
+        tables = {kind: self._smoothing.table(kind, []) for kind in WEIGHT_KINDS}
+        for kind, parts in unpack(packets, lambda kind: _REQUEST if kind == _REQUESTS else WEIGHT):
+            if kind != _REQUESTS:
+                tables[kind] = self._smoothing.table(kind, parts)
+                continue
+            answered = map(by_document, buffered(parts, _LOOKUPS_AT_ONCE))
+            for sums in map(_summed, buffered(answered, BUFFER_RECORDS)):
+                # Neighbouring documents stay together, because their numbers then take little room.
+                yield pack(sums, scramble(sums["doc"] >> 8) % self._tasks)
+
+
+def _measure_load(texts: Batches, sharding: Sharding) -> np.ndarray:
+    hasher, loads = RollingHash(), np.zeros(sharding.shards, np.int64)
+    for chunk in chunks(texts):
+        w, v, *_ = sharding.vocabulary.trigrams(chunk["text"], hasher)
+        np.add.at(loads, sharding.of(w, v), 1)
+    return loads
+
+
+def _addressed(packets: pa.RecordBatch, tasks: Iterable[int]) -> pa.RecordBatch:
+    return packets.set_column(0, "shard", pa.array(tasks, pa.int32()))
+
+
+def _summed(sums: np.ndarray) -> np.ndarray:
+    return as_records(_SUM, *sum_by_key(*(sums[name] for name in _SUM.names)))
+
+
+def _total(packets: Batches) -> Batches:
+    for _, parts in unpack(packets, lambda _: _SUM):
+        sums = np.empty(0, _SUM)
+        for more in buffered(parts, BUFFER_RECORDS):
+            sums = _summed(joined([sums, more]))
+        yield pa.record_batch({name: sums[name].copy() for name in _SUM.names})

@@ -1,8 +1,8 @@
-"""The closed vocabulary of the language model.
+"""The tokens of the language model. The vocabulary is open: every token has an id of its own.
 
-A token is a word, without regard to case, or a run of other visible characters. The most frequent
-tokens of the trusted text have ids of their own. Any other is known by its shape, as a rare word, a
-rare number or rare symbols, so every token of every text is counted and scored.
+A token is a word, without regard to case, or a run of other visible characters. Its id is 47 bits
+of its hash. The most frequent tokens are numbered instead, so that they take few bytes in a shuffle
+and can index small tables. Which tokens these are changes no probability.
 """
 
 from __future__ import annotations
@@ -20,51 +20,57 @@ from macroloom.llm.characters import Characters, RollingHash, chunks, folded_wor
 from macroloom.llm.packets import Batches
 from macroloom.session import released_shuffles
 
-ID_BITS = 16
-# BOUNDARY stands before a text as context, and after it as the token that ends it.
-BOUNDARY, RARE_WORD, RARE_NUMBER, RARE_SYMBOLS = RESERVED = range(4)
+# This stands before a text as context, and after it as the token that ends it.
+BOUNDARY = 0
+_HASHED_FLAG = 2**47
 _SYMBOL_FLAG = 2**21
 _BUFFER_TOKENS = 2**22
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes and counts of the frequent tokens, most frequent first, and the total of all."""
+    """The hashes of the tokens that are numbered from 1 on, and the count of all tokens."""
 
-    hashes: pd.Index
-    counts: np.ndarray
+    frequent: pd.Index
     total: int
 
     @classmethod
-    def learn(cls, texts: DataFrame, size: int) -> Vocabulary:
-        """Count all tokens of `text`, and give out `size` ids, the reserved ones included."""
-        if not len(RESERVED) < size <= 2**ID_BITS:
-            raise ValueError(f"a vocabulary has {len(RESERVED) + 1} to {2**ID_BITS} entries")
+    def learn(cls, texts: DataFrame, numbered: int) -> Vocabulary:
+        """Count all tokens of `text`, and number so many of them."""
         # The row whose hash is null counts all tokens, and so comes first.
         ranked = (
             texts.mapInArrow(_count_tokens, "hash long, count long")
             .groupBy("hash")
             .agg(F.sum("count").alias("count"))
             .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
-            .limit(size - len(RESERVED) + 1)
+            .limit(numbered + 1)
         )
         with released_shuffles(texts.sparkSession):
             top = ranked.toArrow()
-        counts = top["count"].to_numpy()
-        return cls(pd.Index(top["hash"][1:].to_numpy()), counts[1:], int(counts[:1].sum()))
+        return cls(pd.Index(top["hash"][1:].to_numpy()), sum(top["count"][:1].to_pylist()))
 
-    def __len__(self) -> int:
-        return len(RESERVED) + len(self.hashes)
+    @property
+    def numbers(self) -> int:
+        """How many numbers are in use, that of BOUNDARY included."""
+        return len(self.frequent) + 1
 
-    def encode(self, texts: pa.Array, hasher: RollingHash) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all tokens, with a BOUNDARY after each text that has any, and how many."""
-        hashes, initials, counts = _tokenize(texts, hasher)
-        ids = self.hashes.get_indexer(hashes) + len(RESERVED)
-        rare = np.flatnonzero(ids < len(RESERVED))
-        shapes = [initials[rare] >= _SYMBOL_FLAG, initials[rare] <= ord("9")]
-        ids[rare] = np.select(shapes, [RARE_SYMBOLS, RARE_NUMBER], RARE_WORD)
-        ended = np.insert(ids.astype(np.uint16), np.cumsum(counts)[counts > 0], BOUNDARY)
-        return ended, counts + (counts > 0)
+    def trigrams(self, texts: pa.Array, hasher: RollingHash) -> tuple[np.ndarray, ...]:
+        """The ids w of all tokens, v and u of the two before each, and how many each text has.
+
+        A text with any token ends in a BOUNDARY.
+        """
+        hashes, counts = _tokenize(texts, hasher)
+        numbers = self.frequent.get_indexer(hashes) + 1
+        ids = np.where(numbers > 0, numbers, hashes & (_HASHED_FLAG - 1) | _HASHED_FLAG)
+        w = np.insert(ids, np.cumsum(counts)[counts > 0], BOUNDARY)
+        v, u = np.roll(w, 1), np.roll(w, 2)
+        u[v == BOUNDARY] = BOUNDARY
+        return w, v, u, counts + (counts > 0)
+
+
+def is_numbered(ids: np.ndarray) -> np.ndarray:
+    """Which ids are those of frequent tokens."""
+    return ids < _HASHED_FLAG
 
 
 def _token_character(character: str) -> int:
@@ -73,13 +79,13 @@ def _token_character(character: str) -> int:
     return folded_word_character(character) or ord(character) + _SYMBOL_FLAG
 
 
-def _tokenize(texts: pa.Array, hasher: RollingHash) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and first character of every token, and the number of tokens of each text."""
+def _tokenize(texts: pa.Array, hasher: RollingHash) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token, and the number of tokens of each text."""
     characters = Characters(texts)
     spelled = characters.translated(_token_character, np.uint32)
     sorts = (spelled > 0).view(np.uint8) + (spelled >= _SYMBOL_FLAG)
     starts = np.flatnonzero((sorts != np.roll(sorts, 1)) & (sorts > 0))
-    return hasher.runs(spelled, starts).view(np.int64), spelled[starts], characters.per_text(starts)
+    return hasher.runs(spelled, starts).view(np.int64), characters.per_text(starts)
 
 
 def _count_tokens(batches: Batches) -> Batches:

@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from macroloom.llm.quality.classifier import rate_documents, trusted_documents
 from macroloom.llm.quality.kneser_ney import KneserNey
+from macroloom.llm.quality.smoothing import WEIGHT, WeightTable
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
 
@@ -17,10 +19,10 @@ def tokens(text):
 
 
 class TextbookModel:
-    def __init__(self, texts, known):
-        self.known = known
-        trigrams = Counter(gram for text in texts for gram in self.trigrams(text))
-        bigrams = Counter(gram[1:] for gram in trigrams)
+    def __init__(self, texts):
+        grams = Counter(gram for text in texts for gram in self.grams(text))
+        trigrams = Counter({gram: count for gram, count in grams.items() if len(gram) == 3})
+        bigrams = Counter(gram[1:] for gram in trigrams) + (grams - trigrams)
         self.counts = {3: trigrams, 2: bigrams, 1: Counter(gram[1:] for gram in bigrams)}
         self.discounts, self.followers = {}, defaultdict(list)
         for order, counts in self.counts.items():
@@ -34,18 +36,14 @@ class TextbookModel:
             for gram, count in counts.items():
                 self.followers[gram[:-1]].append(count)
 
-    def trigrams(self, text):
-        def shape(token):
-            if token[0].isdigit():
-                return "<number>"
-            return "<word>" if token[0].isalnum() else "<sign>"
-
-        ids = ["<s>", "<s>", *(t if t in self.known else shape(t) for t in tokens(text)), "<s>"]
-        return list(zip(ids, ids[1:], ids[2:])) if len(ids) > 3 else []
+    @staticmethod
+    def grams(text):
+        padded = ["<s>", *tokens(text), "<s>"]
+        return [tuple(padded[:2]), *zip(padded, padded[1:], padded[2:])]
 
     def probability(self, gram):
         if not gram:
-            return 1 / (len(self.known) + 4)
+            return 1 / (len(self.counts[1]) + 1)
         seen, shorter = self.followers[gram[:-1]], self.probability(gram[1:])
         if not seen:
             return shorter
@@ -54,7 +52,7 @@ class TextbookModel:
         return (count - discounts[min(count, 3)] + spare * shorter) / sum(seen)
 
     def perplexity(self, text):
-        grams = Counter(self.trigrams(text))
+        grams = Counter(self.grams(text))
         surprise = -sum(n * math.log(self.probability(gram)) for gram, n in grams.items())
         return math.exp(surprise / grams.total())
 
@@ -65,22 +63,37 @@ def trusted():
     return [prose(rng, 120, "ka lo mi ne") + ". " + prose(rng, 30) + "." for _ in range(60)]
 
 
-@pytest.mark.parametrize("min_count", [1, 4])
-def test_perplexities_equal_the_textbook_model(spark, trusted, min_count):
-    counts = Counter(token for text in trusted for token in tokens(text))
-    known = {token for token, count in counts.items() if count >= min_count}
-    textbook = TextbookModel(trusted, known)
+def numbered(spark, texts):
+    return documents(spark, enumerate(texts)).selectExpr("doc_id AS doc", "text")
+
+
+@pytest.mark.parametrize(("numbered_tokens", "passes"), [(0, 1), (12, 3), (10_000, 1)])
+def test_perplexities_equal_the_textbook_model(spark, trusted, numbered_tokens, passes):
+    textbook = TextbookModel(trusted)
     assert textbook.discounts[3] != [0, 0.5, 1, 1.5]
-    following = [*known, "<s>", "<word>", "<number>", "<sign>"]
-    assert sum(textbook.probability(("ka", "lo", word)) for word in following) == pytest.approx(1)
+    following = [*textbook.counts[1], ("unknown",)]
+    assert sum(textbook.probability(("ka", "lo", *word)) for word in following) == pytest.approx(1)
 
     rng = random.Random(2)
-    # The long text makes one context far more frequent than all others together.
-    texts = [*trusted[:3], *(prose(rng, 50) for _ in range(9)), "KA!! 42 zz", "ka lo " * 200_000]
-    model = KneserNey(documents(spark, enumerate([*trusted, None, " "])), len(known) + 4, 700)
-    numbered = documents(spark, enumerate(texts)).selectExpr("doc_id AS doc", "text")
+    texts = [*trusted[:3], *(prose(rng, 50) for _ in range(9)), "KA!! 42 zz", "ka", "zz"]
+    # These make two bigrams far more frequent than all others, so that their shards are copied.
+    texts += ["ka lo " * 200_000, *("ka lo " * repeats for repeats in range(400, 600))]
+    model = KneserNey(documents(spark, enumerate([*trusted, None, " "])), numbered_tokens, 700)
+    found = model.perplexities(numbered(spark, [*texts, None, ""]), passes)
     expected = {number: textbook.perplexity(text) for number, text in enumerate(texts)}
-    assert dict(model.perplexities(numbered).collect()) == pytest.approx(expected, rel=2e-4)
+    assert dict(found.collect()) == pytest.approx(expected, rel=2e-4)
+
+
+def test_a_word_that_was_seen_once_is_likelier_than_an_unknown_one(spark, trusted):
+    model = KneserNey(documents(spark, enumerate([*trusted, "ka hapax lo"])), numbered_tokens=3)
+    found = dict(model.perplexities(numbered(spark, ["ka hapax lo", "ka nonce lo"]), 1).collect())
+    assert 2 * found[0] < found[1]
+
+
+def test_weights_that_share_a_key_count_as_unseen():
+    table = WeightTable(np.array([(7, 0.5, 0.5), (8, 0.25, 0.5), (7, 2.0, 0.5)], WEIGHT))
+    found = table[np.array([7, 8, 9])]
+    assert found["boost"].tolist() == [0, 0.25, 0] and found["passed_on"].tolist() == [1, 0.5, 1]
 
 
 def test_each_language_keeps_its_own_quantile_and_odd_rows_are_rated(spark, trusted):
@@ -103,9 +116,9 @@ def test_each_language_keeps_its_own_quantile_and_odd_rows_are_rated(spark, trus
     assert rate_documents(documents(spark, []), model).count() == 0
 
 
-def test_without_trusted_text_all_tokens_are_equally_likely(spark):
+def test_without_trusted_text_every_token_is_the_unknown_one(spark):
     rated = rate_documents(documents(spark, [(1, "any text, 12")]), KneserNey(documents(spark, [])))
-    assert rated.first().perplexity == pytest.approx(4, rel=1e-3)
+    assert rated.first().perplexity == pytest.approx(1, rel=1e-3)
 
 
 def test_a_document_is_trusted_only_if_no_label_speaks_against_it(spark):
