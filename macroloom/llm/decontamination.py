@@ -98,9 +98,8 @@ def _leaks(
     for block in range(blocks):
         chosen = passages.where(F.pmod("passage_id", blocks) == block).select("passage_id", "text")
         shared = docs.sparkSession.sparkContext.broadcast(chosen.distinct().toArrow())
-        scans.append(
-            corpus.mapInArrow(partial(_scan, passages=shared, tolerance=tolerance), _MATCHES)
-        )
+        scan = partial(_scan, passages=shared, tolerance=tolerance)
+        scans.append(corpus.mapInArrow(scan, _MATCHES))
     leak = F.struct("item_id", "start", "end", "edits")
     leaks = (
         reduce(DataFrame.union, scans)
@@ -139,15 +138,13 @@ def _scan(batches: Batches, passages: Broadcast, tolerance: Tolerance) -> Batche
         origins = np.flatnonzero(in_word | np.roll(in_word, 1))
         offsets = np.searchsorted(origins, characters.offsets)
         for text, passage, start, end, edits in index.matches(spelled[origins], offsets):
-            first = characters.offsets[text]
+            first, last = characters.offsets[text], characters.offsets[text + 1] - 1
             yield pa.record_batch(
                 {
                     **{name: chunk[name].take(text) for name in KEY},
                     "passage_id": ids[passage],
                     "start": origins[start] - first,
-                    "end": np.minimum(
-                        origins[end - 1] + 1, characters.offsets[text + 1] - 1
-                    ) - first,
+                    "end": np.minimum(origins[end - 1] + 1, last) - first,
                     "edits": edits,
                 }
             )
@@ -202,9 +199,8 @@ class _PassageIndex:
             counts = self._counts[slots[part]]
             hits = ranges(self._firsts[slots[part]], counts)
             text = np.repeat(np.searchsorted(offsets, places[part], "right") - 1, counts)
-            lane = (
-                np.repeat(places[part], counts) - self._places[hits] + self._reach
-            ) // self._lane
+            diagonal = np.repeat(places[part], counts) - self._places[hits]
+            lane = (diagonal + self._reach) // self._lane
             cells = np.ravel_multi_index((text, self._owners[hits], lane), shape)
             cells, shared = np.unique(cells, return_counts=True)
             shared[:-1] += shared[1:] * (np.diff(cells) == 1)

@@ -57,16 +57,11 @@ def group_similar_vectors(
         & F.exists("embedding", lambda x: x != 0)
     )
     digest = F.array(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)))
-    marked = vectors.select(
-        "vec_id", "label", "embedding", F.when(is_usable, digest).alias("digest")
-    )
+    marked = vectors["vec_id", "label", "embedding"].withColumn("digest", F.when(is_usable, digest))
+    group = F.struct("label", F.size("embedding").alias("length")).alias("group")
     distinct, measured = scratch.measured_table(
         marked.where(is_usable)
-        .groupBy(
-            "digest",
-            F.struct("label", F.size("embedding").alias("length")).alias("group"),
-            "embedding",
-        )
+        .groupBy("digest", group, "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")),
         rows=F.count("*"),
         length=F.max("group.length"),
@@ -147,12 +142,9 @@ def _principal_axes(vectors: DataFrame, width: int, count: int) -> Broadcast:
 
     def moments(batches: Batches) -> Batches:
         for batch in batches:
-            rows = np.column_stack(
-                [_leading_components(batch["embedding"], width), np.ones(len(batch))]
-            )
-            yield pa.record_batch(
-                [np.arange(width + 1), from_matrix(rows.T @ rows)], ["row", "sums"]
-            )
+            components = _leading_components(batch["embedding"], width)
+            rows = np.column_stack([components, np.ones(len(batch))])
+            yield pa.record_batch({"row": np.arange(width + 1), "sums": from_matrix(rows.T @ rows)})
 
     def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
@@ -218,9 +210,8 @@ def _near_blocks(
         pairs = (
             pairs.join(parts("a", span), ["group", "a"])
             .join(parts("b", span), ["group", "b"])
-            .where(
-                F.expr("in_a.part <= in_b.part") & (F.expr(distance) <= _squared_epsilon(threshold))
-            )
+            .where("in_a.part <= in_b.part")
+            .where(F.expr(distance) <= _squared_epsilon(threshold))
             .selectExpr("group", "in_a.part AS a", "in_b.part AS b")
         )
     return pairs
@@ -254,9 +245,8 @@ def _link(pair: pa.Table, threshold: float) -> pa.Table:
     links, forests = np.zeros(len(pair), np.int64), [np.empty((0, 2), np.int64)]
     for left, right in near_intervals(points, first, second, _squared_epsilon(threshold)):
         close = units[left.start : left.stop] @ units[right.start : right.stop].T >= threshold
-        ends = np.argwhere(np.triu(close, 1) if left == right else close) + (
-            left.start, right.start
-        )
+        ends = np.argwhere(np.triu(close, 1) if left == right else close)
+        ends += left.start, right.start
         np.add.at(links, ends.ravel(), copies[ends[:, ::-1]].ravel())
         forests.append(spanning_links(ends))
     roots, (joined, to) = np.arange(len(pair)), spanning_links(np.concatenate(forests)).T

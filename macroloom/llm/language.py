@@ -142,9 +142,8 @@ def _count_by_language(batches: Batches) -> Batches:
         label, gram, count = map(np.concatenate, zip(*counted))
         for number, name in enumerate(labels.dictionary):
             grams, counts = sum_by_key(gram[label == number], count[label == number])
-            yield pa.record_batch(
-                [pa.repeat(name, len(grams)), grams, counts], ["lang", "gram", "count"]
-            )
+            names = pa.repeat(name, len(grams))
+            yield pa.record_batch({"lang": names, "gram": grams, "count": counts})
 
 
 def _count_grams(characters: Characters, groups: np.ndarray) -> tuple[np.ndarray, ...]:

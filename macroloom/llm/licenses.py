@@ -113,9 +113,7 @@ def scan_licenses(
         [
             {"gram": gram, "template": n, "offset": offset, "drift": p.edits, "needed": p.needed}
             for n, p in enumerate(patterns)
-            for offset, gram in enumerate(
-                RollingHash().windows(p.words, p.k).view(np.int64).tolist()
-            )
+            for offset, gram in enumerate(p.grams())
         ],
         "gram long, template int, offset int, drift int, needed int",
     )
@@ -170,6 +168,10 @@ class _Pattern:
         edits = 0 if template.is_name else min(allowed, len(words) // k - 1)
         return cls(template, words, k, edits, len(words) + 1 - k * (edits + 1))
 
+    def grams(self) -> list[int]:
+        """The hash of the k words from each offset."""
+        return RollingHash().windows(self.words, self.k).view(np.int64).tolist()
+
     def matches(
         self, first: int, edits: np.ndarray, starts: np.ndarray, n_words: int
     ) -> Iterator[tuple]:
@@ -198,9 +200,8 @@ def _hash_grams(batches: Batches, widths: set[int]) -> Batches:
         for k in widths:
             lengths = np.maximum(counts - k + 1, 0)
             grams = hasher.windows(words, k)[ranges(np.cumsum(counts) - counts, lengths)]
-            yield chunk.select(KEY).append_column(
-                "grams", nest(pa.array(grams.view(np.int64)), lengths)
-            )
+            of_texts = nest(pa.array(grams.view(np.int64)), lengths)
+            yield chunk.select(KEY).append_column("grams", of_texts)
 
 
 def _verify(batches: Batches, patterns: list[_Pattern]) -> Batches:
@@ -217,9 +218,8 @@ def _verify(batches: Batches, patterns: list[_Pattern]) -> Batches:
         for (number, width), places in alike.items():
             pattern, (rows, lows) = patterns[number], np.array(places).T
             firsts, length = lows - pattern.edits, len(pattern.words) + width + 2 * pattern.edits
-            around = stretches(
-                words, offsets[rows] + firsts, length, offsets[rows], offsets[rows + 1]
-            )
+            starts, ends = offsets[rows], offsets[rows + 1]
+            around = stretches(words, starts + firsts, length, starts, ends)
             for row, first, *band in zip(rows, firsts, *align_in_band(pattern.words[None], around)):
                 found[row] += pattern.matches(first, *band, counts[row])
         matches = pa.array([sorted(set(of_text)) for of_text in found], pa.list_(_MATCH))

@@ -152,9 +152,8 @@ class _Dealer:
         tokens, line, position = tokens[useful], owners(lengths)[useful], ranges(0, lengths)[useful]
         of_line = [column.to_numpy() for column in (batch["size"], *batch["place"].flatten())]
         size = of_line[0].astype(np.int64)[line]
-        own, lowest, highest = map(
-            size_class, (size, *_partner_sizes(size, position, self.threshold))
-        )
+        own = size_class(size)
+        lowest, highest = map(size_class, _partner_sizes(size, position, self.threshold))
         for kind in range(max(own.max(initial=-1), highest.max(initial=-1)) + 1):
             probing = (lowest <= kind) & (kind <= highest)
             role = ((own == kind) * _FINDABLE | probing * _PROBING) & self.roles
@@ -236,9 +235,8 @@ class _Postings:
                 fits = self._may_match(probes[number], other, differing[near])
                 number, other = number[fits], other[fits]
                 np.add.at(found, number, 1)
-                yield probes[number], other, differing[near[fits]] / (
-                    size[number] + self._size[other]
-                )
+                distance = differing[near[fits]] / (size[number] + self._size[other])
+                yield probes[number], other, distance
             low[active] += lengths
             active = active[(low[active] < high[active]) & (found[active] < limit)]
             step = min(2 * step, 256)

@@ -136,10 +136,9 @@ def _sketch(batches: Batches, rarity: TokenCounts, threshold: Fraction) -> Batch
         hashes, counts = hasher.words(chunk["text"], folded_word_character)
         sums = np.cumulative_sum(hashes, include_initial=True)
         digests = np.diff(sums[np.cumulative_sum(counts, include_initial=True)])
-        for field in chunk["place"].filter(counts == 0).flatten():
-            digests[counts == 0] = scramble(
-                digests[counts == 0] + field.to_numpy().astype(np.uint64)
-            )
+        wordless = counts == 0
+        for field in chunk["place"].filter(wordless).flatten():
+            digests[wordless] = scramble(digests[wordless] + field.to_numpy().astype(np.uint64))
 
         # One sort orders the tokens of every line by rarity, and brings repeats together.
         tokens = hashes >> 64 - TOKEN_BITS

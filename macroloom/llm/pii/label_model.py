@@ -54,13 +54,11 @@ class SpanClassifier:
 
     def probability(self, votes: Column, features: Column) -> Column:
         """How likely a span is personal data, given a struct of votes and an array of features."""
-        log_odds = F.aggregate(
-            features,
-            F.lit(0.0),
-            lambda total, name: total + F.coalesce(
-                look_up(name, self.weights, "double"), F.lit(0.0)
-            ),
-        )
+
+        def add_weight(total: Column, feature: Column) -> Column:
+            return total + F.coalesce(look_up(feature, self.weights, "double"), F.lit(0.0))
+
+        log_odds = F.aggregate(features, F.lit(0.0), add_weight)
         for labeler, reliability in self.reliabilities.items():
             log_odds += votes[labeler] * _log_odds(reliability)
         return 1 / (1 + F.exp(-log_odds))

@@ -41,13 +41,12 @@ def _digits(span: Column) -> Column:
 def _is_card_number(span: Column) -> Column:
     padded = F.lpad(_digits(span), 20, "0")
     doubled = F.translate(padded, "0123456789", "0246813579")
-    luhn_sum = F.aggregate(
-        F.sequence(F.lit(1), F.lit(20)),
-        F.lit(0),
-        lambda total, n: total + F.when(
-            n % 2 == 0, padded
-        ).otherwise(doubled).substr(n, F.lit(1)).cast("int"),
-    )
+
+    def add_digit(total: Column, place: Column) -> Column:
+        digits = F.when(place % 2 == 0, padded).otherwise(doubled)
+        return total + digits.substr(place, F.lit(1)).cast("int")
+
+    luhn_sum = F.aggregate(F.sequence(F.lit(1), F.lit(20)), F.lit(0), add_digit)
     return F.length(_digits(span)).between(13, 19) & (luhn_sum % 10 == 0)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.llm.documents import doc_number, side_table
+from macroloom.llm.documents import doc_number, side_table, texts
 from macroloom.llm.quality.kneser_ney import KneserNey
 from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.sources.parquet import spread
@@ -69,7 +69,5 @@ def rate_documents(docs: DataFrame, model: KneserNey, quantile: float = 0.9) ->
 def _numbered(docs: DataFrame) -> DataFrame:
     """Add `doc`, which only rows with the same text share. It is the id wherever that is unique."""
     repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
-    rows = spread(docs.select("doc_id", "lang", "text")).join(
-        side_table(repeated), "doc_id", "left"
-    )
+    rows = texts(docs, "doc_id", "lang").join(side_table(repeated), "doc_id", "left")
     return rows.withColumn("doc", doc_number(F.when(F.col("count").isNull(), F.col("doc_id"))))

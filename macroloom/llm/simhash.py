@@ -5,8 +5,7 @@ bits that a run shares once, in the run's node. A search adds up its differences
 downwards and leaves a node, with all below it, once they exceed the limit (Tang et al., EDBT 2015).
 
 Spark sorts the distinct fingerprints into cells of equal size. The index above the cells is
-broadcast and routes each fingerprint; the index within a cell is built by the task that searches
-it.
+broadcast and routes each fingerprint; the task that searches a cell builds the index within it.
 """
 
 from __future__ import annotations
@@ -59,8 +58,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each component of `simhash_groups`: that of the lowest id.
 
-    Null ids come last, a hash of the text decides between equal ids, and of repeated rows one
-    stays.
+    Null ids come last, a hash of the text decides between equal ids, and repeated rows stay once.
     """
     rows = _grouped(docs, shingle_words, max_distance, cell_rows)
     firsts = rows.groupBy("group").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
@@ -174,12 +172,9 @@ def _add_fingerprints(batches: Batches, shingle_words: int) -> Batches:
         spans = zip(starts[first].tolist(), ends[first + widths[text] - 1].tolist())
         hashes = np.array([xxh64_intdigest(joined[a:b], SEED) for a, b in spans], np.uint64)
 
-        votes = [
-            np.bincount(
-                text * 256 + byte, minlength=256 * len(words)
-            ).reshape(-1, 256) @ bits_of_byte
-            for byte in hashes.view(np.uint8).reshape(-1, 8).T
-        ]
+        octets = hashes.view(np.uint8).reshape(-1, 8).T
+        tallies = (np.bincount(text * 256 + octet, minlength=256 * len(words)) for octet in octets)
+        votes = [tally.reshape(-1, 256) @ bits_of_byte for tally in tallies]
         fingerprints = np.packbits(2 * np.hstack(votes) > counts[:, None]).view(np.int64)
         yield chunk.drop_columns("text").append_column("fingerprint", pa.array(fingerprints))
 

@@ -33,16 +33,14 @@ def test_exactly_the_matches_within_the_budget_are_found(spark, block_chars):
         (doc_id, item_id, edits)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (edits := fewest_edits(item, f"{text} ")) <= min(
-            len(item) * 8 // 100, len(item) // 10 - 1
-        )
+        if (edits := fewest_edits(item, f"{text} ")) <= len(item) * 8 // 100
+        and edits < len(item) // 10
     ]
     docs = documents(spark, enumerate(texts))
     found = find_leaks(docs, benchmark(spark, enumerate(items)), block_chars=block_chars).collect()
     assert 40 < len(expected) < 120
-    assert bag(
-        (row.doc_id, leak.item_id, leak.edits) for row in found for leak in row.leaks
-    ) == bag(expected)
+    leaks = [(row.doc_id, leak.item_id, leak.edits) for row in found for leak in row.leaks]
+    assert bag(leaks) == bag(expected)
 
 
 def test_quotes_are_found_despite_case_punctuation_cuts_and_odd_rows(spark):
@@ -73,9 +71,8 @@ def test_quotes_are_found_despite_case_punctuation_cuts_and_odd_rows(spark):
 
 
 def test_empty_tables_and_an_impossible_tolerance(spark):
-    assert drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == len(
-        ODD_ROWS
-    )
+    kept = drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, []))
+    assert bag(kept, "doc_id", "text") == bag(ODD_ROWS)
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, "word " * 20)])).count() == 0
     with pytest.raises(ValueError, match="edit_rate"):
         Tolerance(edit_rate=0.2)

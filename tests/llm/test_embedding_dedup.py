@@ -33,9 +33,8 @@ ODD_VECTORS = [
 
 def brute_force(rows, threshold):
     def unit(vector, label):
-        usable = vector and label is not None and all(
-            x is not None and math.isfinite(x) for x in vector
-        )
+        finite = vector and all(x is not None and math.isfinite(x) for x in vector)
+        usable = finite and label is not None
         return np.array(vector) / math.hypot(*vector) if usable and any(vector) else None
 
     def is_linked(i, j):

@@ -25,9 +25,8 @@ unhurried = settings(deadline=None, database=None)
 @given(st.integers(0, 2000), st.integers(1, 300))
 def test_packets_give_each_shard_its_records_in_order(count, shards):
     rng = np.random.default_rng(count)
-    columns = rng.integers(-(2**62), 2**62, count), np.arange(count) % 7, rng.integers(
-        0, 99, (count, 2)
-    )
+    ids, bits = rng.integers(-(2**62), 2**62, count), rng.integers(0, 99, (count, 2))
+    columns = ids, np.arange(count) % 7, bits
     records, targets = as_records(LAYOUT, *columns), rng.integers(0, shards, count)
     packets = pack(records, targets, kind=5)
     assert packets["shard"].to_pylist() == sorted(set(targets))

@@ -10,7 +10,10 @@ from macroloom.llm.language import identify_languages, keep_known_languages, lea
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
 SYLLABLES = {
-    "aa": "ka lo mi ne ru", "bb": "sch ü ein ung te", "cc": "да ни ко ре", "twin": "ka lo mi ne ru"
+    "aa": "ka lo mi ne ru",
+    "bb": "sch ü ein ung te",
+    "cc": "да ни ко ре",
+    "twin": "ka lo mi ne ru",
 }
 SIZE = 60
 
@@ -24,16 +27,14 @@ def profile(texts):
     return sorted(+counts, key=lambda gram: (-counts[gram], len(gram), gram))[:SIZE]
 
 
+def out_of_place(own, known):
+    return sum(abs(known.index(gram) - n) if gram in known else SIZE for n, gram in enumerate(own))
+
+
 def nearest(text, profiles):
     if not (own := profile([text or ""])):
         return "und", 0.0
-    distance, lang = min(
-        (
-            sum(abs(known.index(g) - rank) if g in known else SIZE
-            for rank, g in enumerate(own)), lang
-        )
-        for lang, known in profiles.items()
-    )
+    distance, lang = min((out_of_place(own, known), lang) for lang, known in profiles.items())
     return lang, 1 - distance / (SIZE * len(own))
 
 

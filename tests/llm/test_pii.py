@@ -55,9 +55,8 @@ def test_very_long_runs_take_neither_a_deep_stack_nor_quadratic_time(spark):
     texts = [
         "a" * 10**6 + " @", "7" * 10**6, "1 " * 10**5, "a@b" + ".c" * 10**5, "+1" + " " * 10**6
     ]
-    found = find_personal_data(
-        documents(spark, enumerate(texts))
-    ).where("size(spans) > 0").collect()
+    docs = documents(spark, enumerate(texts))
+    found = find_personal_data(docs).where("size(spans) > 0").collect()
     assert [(row.doc_id, row.spans[0][:3]) for row in found] == [(3, ("email", 0, 200_003))]
 
 
