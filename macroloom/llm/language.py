@@ -70,11 +70,13 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return texts(docs, "doc_id").select("doc_id", guess).select("doc_id", "guess.*")
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.05) -> DataFrame:
+def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.35) -> DataFrame:
     """The rows, with all their columns, that `identify_languages` scores above `min_score`.
 
-    So texts without letters go, and those in a script that no profile knows. A null `lang` is
-    filled with the prediction.
+    A text scores 0.45 to 0.9 in its own language, about 0.25 in an unrelated one of the same
+    script, and 0 in another script. So foreign texts and random codes go, as do texts that are null
+    or have no letter. Repeated rows and null ids pass through, a null `lang` is filled with the
+    prediction, and no rows give no rows.
     """
     # Generating the guess keeps the filter from being pushed below it and computing it twice.
     guess = F.inline(F.array(_guesser(docs, profiles)("text")))

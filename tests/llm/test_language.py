@@ -61,7 +61,7 @@ def test_predictions_equal_the_plain_implementation(spark, labelled):
 
 def test_texts_without_letters_or_in_an_unknown_script_go(spark, labelled):
     docs = documents(spark, [*labelled, *ODD_ROWS, (1, "東京 大阪", "aa"), (2, "кода нире")])
-    kept = keep_known_languages(docs, learn_profiles(documents(spark, labelled)))
+    kept = keep_known_languages(docs, learn_profiles(documents(spark, labelled)), min_score=0.05)
     assert kept.columns == docs.columns
     with_letters = [row for row in ODD_ROWS if re.search("[a-z]", row[1] or "")]
     assert bag(kept, "doc_id", "text") == bag(
@@ -70,6 +70,15 @@ def test_texts_without_letters_or_in_an_unknown_script_go(spark, labelled):
     assert kept.where("text = 'кода нире'").first().lang == "cc"
 
 
+def test_an_unknown_language_goes_although_it_shares_the_script(spark, labelled):
+    rng = random.Random(22)
+    own = [prose(rng, words, SYLLABLES[lang]) for lang in ("aa", "bb") for words in (1, 8, 300)]
+    foreign = [prose(rng, words, "dzi wy prz sza cy go bra") for words in (8, 300)]
+    docs = documents(spark, enumerate([*own, *foreign, "xq7ZkP0vJw3YbN8mKfXz"]))
+    kept = keep_known_languages(docs, learn_profiles(documents(spark, labelled)))
+    assert bag(kept, "text") == bag((text,) for text in own)
+
+
 def test_without_labels_every_language_is_undetermined(spark):
     profiles = learn_profiles(documents(spark, []))
     found = identify_languages(documents(spark, ODD_ROWS), profiles)
