@@ -161,9 +161,8 @@ def unloaded_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """
     if not warehouse.holds(LOADED_RUNS):
         return responses
-    runs = _run_digests(responses).join(
-        warehouse.read(LOADED_RUNS), list(LOADED_RUNS.key), "left_anti"
-    )
+    finished = warehouse.read(LOADED_RUNS)
+    runs = _run_digests(responses).join(finished, list(LOADED_RUNS.key), "left_anti")
     pending, ids = Scratch(warehouse.spark, "pending-runs").measured_table(
         runs, first=F.min("run_id"), last=F.max("run_id")
     )

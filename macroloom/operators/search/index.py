@@ -135,9 +135,8 @@ def pairs_above(
     centres = learn_centres(right, lists)
     members = checkpointed(_in_rings(assign_lists(right, centres), block_rows))
     angle = F.acos("centre_similarity")
-    rings = members.groupBy("ring", "list_id").agg(
-        F.min(angle), F.max(angle), F.count("*")
-    ).collect()
+    by_ring = members.groupBy("ring", "list_id")
+    rings = by_ring.agg(F.min(angle), F.max(angle), F.count("*")).collect()
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -158,9 +157,8 @@ def pairs_above(
 
 def _in_rings(members: DataFrame, ring_rows: int) -> DataFrame:
     """Add a `ring` number. Rings hold `ring_rows` vectors, or more in a very long list."""
-    outwards = with_group_position(
-        members, ["list_id"], [F.desc("centre_similarity"), "id"], "place"
-    )
+    from_centre = [F.desc("centre_similarity"), "id"]
+    outwards = with_group_position(members, ["list_id"], from_centre, "place")
     rows = f"greatest({ring_rows}, ceil(group_size / {_MAX_RINGS_PER_LIST}))"
     ring = f"list_id * {_MAX_RINGS_PER_LIST} + (place - 1) DIV {rows} AS ring"
     return outwards.selectExpr(*members.columns, ring)
