@@ -14,7 +14,7 @@ from macroloom.llm.characters import (
     chunks,
     folded_word_character,
 )
-from macroloom.llm.packets import as_records, pack, unpack
+from macroloom.llm.packets import add_tallies, as_records, pack, unpack
 from tests.llm.corpora import fewest_edits, lowest_reachable
 
 LAYOUT = np.dtype([("id", np.int64), ("flag", np.uint8), ("bits", np.uint64, (2,))])
@@ -35,6 +35,15 @@ def test_packets_give_each_shard_its_records_in_order(count, shards):
             assert kind == 5 and np.array_equal(part, records[targets == shard])
 
 
+def test_the_tallies_of_all_tasks_are_added(spark):
+    def by_last_digit(batches):
+        digits = (np.bincount(batch["id"].to_numpy() % 10, minlength=12) for batch in batches)
+        return sum(digits, np.zeros(12, np.int64))
+
+    tallies = add_tallies(spark.range(0, 25, 1, 40), by_last_digit, 12)
+    assert tallies.tolist() == [3] * 5 + [2] * 5 + [0] * 2
+
+
 def test_chunks_keep_all_rows_and_bound_their_size():
     texts = [None] * 5000 + ["x" * 3_000_000] + ["y" * 1000] * 2000
     parts = list(chunks([pa.record_batch({"text": texts})]))
