@@ -127,11 +127,9 @@ def _verify(
     )
     holders = beside(docs, side_table(wanted, 4 * F.size("lines")), "inner")
     fetched = scratch.table(holders.select(F.inline(located)).distinct())
-    pairs = (
-        SaltedRows(candidates, ["earlier"], spread_by=["place"])
-        .join(fetched.toDF("earlier", "earlier_text"))
-        .join(fetched, "place")
-    )
+    by_earlier = SaltedRows(candidates, ["earlier"], spread_by=["place"])
+    by_own = SaltedRows(candidates, ["place"], spread_by=["earlier"])
+    pairs = by_own.reuse_for(by_earlier.join(fetched.toDF("earlier", "earlier_text"))).join(fetched)
     return (
         pairs.mapInArrow(
             partial(_compare, threshold=threshold),

@@ -52,11 +52,12 @@ class PrefixJoin:
         self._postings = self._count_prefixes(lines)
 
     def candidates(self, limit: int, probes: DataFrame | None = None) -> DataFrame:
-        """For the `place` of a line, the `earlier` places that pass the filters, `limit` at most.
+        """For the `place` of a line, some `earlier` places that pass the filters.
 
         `more` says that the line may have further candidates. Without `probes` every line looks,
-        but only under its own salt: a large group of near copies is settled that way without
-        meeting in one task. Lines given as `probes` look under all salts.
+        but only under its own salt, and keeps its `limit` nearest candidates: a large group of near
+        copies is settled that way without meeting in one task. Lines given as `probes` look under
+        all salts and keep `limit` candidates from each shard, which are never gathered in one task.
         """
         wanted = self._postings if probes is None else self._count_prefixes(probes)
         cores = self._lines.sparkSession.sparkContext.defaultParallelism
@@ -75,6 +76,8 @@ class PrefixJoin:
             partial(_search_shard, threshold=dealer.threshold, limit=limit),
             f"place {PLACE}, earlier {PLACE}, distance float, more boolean",
         )
+        if probes is not None:
+            return pairs.groupBy("place", "earlier").agg(F.max("more").alias("more"))
         of_line = Window.partitionBy("place")
         return (
             pairs.repartition("place")
