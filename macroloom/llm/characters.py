@@ -100,8 +100,11 @@ class RollingHash:
         return self.runs(spelled, starts), characters.per_text(starts)
 
     def runs(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Hash the values from each start to the next; zeros after a word add nothing."""
-        return scramble(np.add.reduceat(self._weighted(values), starts) * self._inverses[starts])
+        """Hash the values from each start to the next; zeros around a word add nothing."""
+        sums = self._weighted(values)
+        np.cumsum(sums, out=sums)
+        lasts = np.append(starts, len(values))[1:] - 1
+        return scramble(np.diff(sums[lasts], prepend=np.uint64(0)) * self._inverses[starts])
 
     def windows(self, values: np.ndarray, width: int) -> np.ndarray:
         """Hash every `width` consecutive values."""

@@ -101,9 +101,8 @@ class _Pass:
         return per_shard(answers, self._tasks, _total, "doc long, tokens long, surprise long")
 
     def _send_weights(self, counts: Batches) -> Batches:
-        for kind, weights, shards in self._smoothing.weights(counts):
-            chosen = np.flatnonzero((self._copies > 0)[shards])
-            packets = pack(weights.take(chosen), shards[chosen], kind)
+        for kind, weights, shards in self._smoothing.weights(counts, self._copies > 0):
+            packets = pack(weights, shards, kind)
             shards = packets["shard"].to_numpy()
             tasks = ranges(self._first_tasks[shards], self._copies[shards])
             yield _addressed(packets.take(owners(self._copies[shards])), tasks)

@@ -12,6 +12,7 @@ from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from macroloom.llm.arrays import buffered, equal_runs, joined, scramble
 from macroloom.llm.characters import RollingHash, chunks
@@ -20,11 +21,14 @@ from macroloom.llm.quality.vocabulary import BOUNDARY, Vocabulary, is_numbered
 from macroloom.sources.scratch import Scratch
 
 UNIGRAMS, BIGRAMS, TRIGRAMS = 1, 2, 3
+# The first token of a text has only one before it. It is counted with the trigrams, as this kind.
+_OPENINGS = 0
 # An n-gram's tokens from last to first. Those that a shorter n-gram lacks are 0.
 TOKENS = ("w", "v", "u")
 COUNTED = np.dtype([(name, np.int64) for name in (*TOKENS, "count")])
 BUFFER_RECORDS = 2**20
-_ODD_FACTOR = 0x2545F4914F6CDD1D
+# Odd multipliers that mix well.
+_KEY_FACTOR, _SHARD_FACTOR = 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D
 
 
 @dataclass(frozen=True)
@@ -36,8 +40,8 @@ class Sharding:
 
     def of(self, token: np.ndarray, neighbour: np.ndarray | int = 0) -> np.ndarray:
         """A rare token lies in one shard. A frequent one is spread over all by its neighbour."""
-        key = longer_key(token, neighbour * is_numbered(token))
-        return (key >> 32 & 2**31 - 1) * self.shards >> 31
+        lots = (token * _KEY_FACTOR + neighbour * is_numbered(token)) * _SHARD_FACTOR
+        return ((lots.view(np.uint64) >> 32) * self.shards >> 32).view(np.int64)
 
     def count(self, texts: DataFrame) -> DataFrame:
         """Packets of COUNTED records, whose kind is their order, with each context in one run."""
@@ -45,19 +49,21 @@ class Sharding:
         for count in (self._count_trigrams, self._count_bigrams, self._count_unigrams):
             packets = tables[-1].mapInArrow(count, PACKETS)
             tables.append(scratch.table(per_shard(packets, self.shards, _merge, PACKETS)))
-        return reduce(DataFrame.union, tables[1:])
+        return reduce(DataFrame.union, tables[1:]).where(F.col("kind") != _OPENINGS)
 
     def _count_trigrams(self, batches: Batches) -> Batches:
         hasher = RollingHash()
         found = (self.vocabulary.trigrams(chunk["text"], hasher) for chunk in chunks(batches))
         single = (as_records(COUNTED, w, v, u, 1) for w, v, u, _ in found)
         for grams in map(_summed, buffered(single, BUFFER_RECORDS)):
-            grams = in_packing_order(grams)
+            opens = grams["v"] == BOUNDARY
+            openings, grams = grams.compress(opens), in_packing_order(grams.compress(~opens))
+            yield pack(openings, self.of(openings["w"]), _OPENINGS)
             yield pack(grams, self.of(grams["v"], grams["u"]), TRIGRAMS)
 
     def _count_bigrams(self, batches: Batches) -> Batches:
-        for _, longer in read_counts(batches):
-            counts = np.where(longer["v"] == BOUNDARY, longer["count"], 1)
+        for kind, longer in read_counts(batches):
+            counts = longer["count"] if kind == _OPENINGS else 1
             grams = _summed(as_records(COUNTED, longer["w"], longer["v"], 0, counts))
             grams = in_packing_order(grams)
             yield pack(grams, self.of(grams["v"], grams["w"]), BIGRAMS)
@@ -70,7 +76,7 @@ class Sharding:
 
 def longer_key(key: np.ndarray, earlier_token: np.ndarray) -> np.ndarray:
     """The 64-bit key of an n-gram with one more token in front. A unigram's key is its id."""
-    return scramble(key * _ODD_FACTOR + earlier_token).view(np.int64)
+    return scramble(key * _KEY_FACTOR + earlier_token).view(np.int64)
 
 
 def in_packing_order(grams: np.ndarray) -> np.ndarray:
@@ -80,7 +86,7 @@ def in_packing_order(grams: np.ndarray) -> np.ndarray:
 
 
 def read_counts(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-    """The order and the records of one or more packets of counts at a time."""
+    """The kind and the records of one or more packets of counts at a time."""
     for order, parts in unpack(batches, lambda _: COUNTED):
         yield from ((order, grams) for grams in buffered(parts, BUFFER_RECORDS // 4))
 

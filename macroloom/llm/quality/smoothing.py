@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from macroloom.llm.arrays import equal_runs, joined
+from macroloom.llm.arrays import equal_runs, joined, owners
 from macroloom.llm.packets import Batches, add_tallies, as_records
 from macroloom.llm.quality.ngrams import (
     BIGRAMS,
@@ -33,7 +33,7 @@ from macroloom.llm.quality.ngrams import (
     longer_key,
     read_counts,
 )
-from macroloom.llm.quality.vocabulary import BOUNDARY, is_numbered
+from macroloom.llm.quality.vocabulary import is_numbered
 
 # The discounts of counts 0, 1, 2 and 3 or more, where there is too little text to estimate them.
 DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -68,57 +68,62 @@ class Smoothing:
     """What no shard knows by itself: the discounts, and the sums of the frequent tokens."""
 
     def __init__(self, counts: DataFrame, sharding: Sharding) -> None:
-        self._sharding, numbers = sharding, np.arange(sharding.vocabulary.numbers)
-        shape = (2, TRIGRAMS + 1, len(numbers) + 1, _COUNT_CLASSES)
+        self._sharding = sharding
+        shape = (2, TRIGRAMS + 1, sharding.vocabulary.numbers + 1, _COUNT_CLASSES)
         tallies = add_tallies(counts, partial(_tally, shape=shape), math.prod(shape))
         grams, summed_counts = tallies.reshape(shape)
 
         self._discounts = np.array([discounts(row.sum(axis=0)) for row in grams])
         of_class = self._discounts.take(range(_COUNT_CLASSES), axis=1, mode="clip")
-        self._taken = (grams * of_class[:, None]).sum(axis=2)
-        self._totals = summed_counts.sum(axis=2)
-        left = (self._totals - self._taken)[_BY_OWN_TOKEN, numbers]
-        unseen = self._totals == 0
-        self._taken[unseen] = self._totals[unseen] = 1
-
-        passed_on = self._taken / self._totals
+        taken, totals = (grams * of_class[:, None]).sum(axis=2), summed_counts.sum(axis=2)
+        left = (totals - taken)[_BY_OWN_TOKEN, :-1]
+        taken[totals == 0] = 1
+
+        sums = np.stack([taken, np.maximum(totals, 1)], axis=1).astype(np.float32)
+        # What was taken in each context that is spread over the shards, and its total count.
+        self._spread_sums = {UNIGRAMS: sums[UNIGRAMS, :, :1], BIGRAMS: sums[BIGRAMS, :, :-1]}
+        self._frequent_boosts = (left / taken[UNIGRAMS, 0]).astype(np.float32)
         self._uniform = 1 / (int(grams[UNIGRAMS].sum()) + 1)
-        self._passed_on_to_uniform = float(passed_on[UNIGRAMS, 0])
-        self._in_all_shards = {
-            UNIGRAMS: as_records(WEIGHT, numbers, left / self._taken[UNIGRAMS, 0], 1),
-            _CONTEXTS[BIGRAMS]: as_records(WEIGHT, numbers, 0, passed_on[BIGRAMS, numbers]),
-        }
-
-    def weights(self, counts: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """From packets of counts: a kind, weights of that kind, and the shards that need them."""
-        for order, grams in _modelled(counts):
+
+    def weights(
+        self, counts: Batches, wanted: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """A kind, weights of that kind and their shards, for the shards that are `wanted`."""
+        for order, grams in read_counts(counts):
             discount = self._discounts[order].take(grams["count"], mode="clip")
             starts, lengths = equal_runs(grams["v"], grams["u"])
-            taken, totals = (np.add.reduceat(x, starts) for x in (discount, grams["count"]))
-            if order < TRIGRAMS:
+            context = owners(lengths)
+            taken, totals = np.bincount(context, discount), np.bincount(context, grams["count"])
+            if order in self._spread_sums:
                 v = grams["v"][starts]
                 spread = is_numbered(v)
-                taken[spread] = self._taken[order, v[spread]]
-                totals[spread] = self._totals[order, v[spread]]
+                taken[spread], totals[spread] = self._spread_sums[order][:, v[spread]]
 
             tokens, passed_on = [grams[name] for name in TOKENS[:order]], taken / totals
-            boost = (grams["count"] - discount) / np.repeat(taken, lengths)
+            chosen, keys, shards = self._choose(tokens, wanted)
+            boost = (grams["count"][chosen] - discount[chosen]) / taken[context[chosen]]
             # Only a bigram needs the g of its context beside it.
-            beside = np.repeat(passed_on, lengths) if order == BIGRAMS else 1
-            yield order, *self._placed(tokens, boost, beside)
+            beside = passed_on[context[chosen]] if order == BIGRAMS else 1
+            yield order, as_records(WEIGHT, keys, boost, beside), shards
             if order in _CONTEXTS:
-                contexts = [token[starts] for token in tokens[1:]]
-                yield _CONTEXTS[order], *self._placed(contexts, 0, passed_on)
+                chosen, keys, shards = self._choose([token[starts] for token in tokens[1:]], wanted)
+                yield _CONTEXTS[order], as_records(WEIGHT, keys, 0, passed_on[chosen]), shards
 
     def table(self, kind: int, received: Iterable[np.ndarray]) -> WeightTable:
-        """A shard's table of one kind, from the weights that it was sent."""
-        return WeightTable(joined([self._in_all_shards.get(kind, _UNSEEN[:0]), *received]))
+        """A shard's table of one kind: the weights that it was sent, and those that all share."""
+        numbers, shared = np.arange(len(self._frequent_boosts)), np.empty(0, WEIGHT)
+        if kind == UNIGRAMS:
+            shared = as_records(WEIGHT, numbers, self._frequent_boosts, 1)
+        elif kind == _CONTEXTS[BIGRAMS]:
+            shared = as_records(WEIGHT, numbers, 0, np.divide(*self._spread_sums[BIGRAMS]))
+        return WeightTable(joined([shared, *received]))
 
     def charges(self, tables: Mapping[int, WeightTable], trigrams: np.ndarray) -> np.ndarray:
         """A factor for each trigram of a shard; over a whole text they give its probability."""
         w = trigrams["w"].copy()
         vw = longer_key(w, trigrams["v"])
-        unigram = self._passed_on_to_uniform * (self._uniform + tables[UNIGRAMS][w]["boost"])
+        passed_on = np.divide(*self._spread_sums[UNIGRAMS])
+        unigram = passed_on * (self._uniform + tables[UNIGRAMS][w]["boost"])
         bigram, trigram = tables[BIGRAMS][vw], tables[TRIGRAMS][longer_key(vw, trigrams["u"])]
         return (
             (unigram + bigram["boost"] + trigram["boost"] / bigram["passed_on"])
@@ -126,15 +131,13 @@ class Smoothing:
             * tables[_CONTEXTS[TRIGRAMS]][vw]["passed_on"]
         )
 
-    def _placed(
-        self, tokens: list[np.ndarray], boost: np.ndarray | int, passed_on: np.ndarray | int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        weights = as_records(WEIGHT, reduce(longer_key, tokens) & _KEY_MASK, boost, passed_on)
+    def _choose(self, tokens: list[np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows, keys and shards of the n-grams to send. Frequent tokens need no sending."""
         shards = self._sharding.of(*tokens[:2])
-        if len(tokens) > 1:
-            return weights, shards
-        rare = ~is_numbered(tokens[0])
-        return weights[rare], shards[rare]
+        is_sent = wanted[shards] if len(tokens) > 1 else wanted[shards] & ~is_numbered(tokens[0])
+        chosen = np.flatnonzero(is_sent)
+        keys = reduce(longer_key, (token[chosen] for token in tokens))
+        return chosen, keys & _KEY_MASK, shards[chosen]
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -148,12 +151,6 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.array(DEFAULT_DISCOUNTS)
 
 
-def _modelled(counts: Batches) -> Iterator[tuple[int, np.ndarray]]:
-    """The first token of a text has only one before it, so its bigram predicts it."""
-    for order, grams in read_counts(counts):
-        yield order, grams.compress(grams["v"] != BOUNDARY) if order == TRIGRAMS else grams
-
-
 def _tally(counts: Batches, shape: tuple[int, ...]) -> np.ndarray:
     """The n-grams, and their summed counts, by row, token and count. Rare tokens come last."""
     tallies = np.zeros(shape, np.int64)
@@ -163,7 +160,7 @@ def _tally(counts: Batches, shape: tuple[int, ...]) -> np.ndarray:
         np.add.at(tallies[0, row].ravel(), cells, 1)
         np.add.at(tallies[1, row].ravel(), cells, count)
 
-    for order, grams in _modelled(counts):
+    for order, grams in read_counts(counts):
         add(order, grams["v"], grams["count"])
         if order == UNIGRAMS:
             add(_BY_OWN_TOKEN, grams["w"], grams["count"])
