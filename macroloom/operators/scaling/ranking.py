@@ -1,4 +1,4 @@
-"""Row numbers, medians and serial ids for groups that are too large for one task."""
+"""Row numbers, neighbours, medians and serial ids for groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -59,6 +59,57 @@ def with_group_position(
     return sliced.join(offsets, ["_group", "_slice"]).select(*rows.columns, position, "group_size")
 
 
+class SortedGroups:
+    """Rows in order within their groups, of which any may be too large for one task.
+
+    A range sort cuts the rows into even slices, and windows run within a slice. A group that
+    crosses a cut is the first of the next slice, so there are fewer such groups than slices, and
+    what their pieces must know of each other is safe to broadcast.
+
+    The `group` columns must not be null, and `order` must break every tie.
+    """
+
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> None:
+        self.rows = _sorted_slices(rows, [*group, *order])
+        self._group = list(group)
+        self._at_cuts = F.broadcast(self.rows.where("_place = 0").select(*group))
+
+    def with_neighbors(self, rows: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """Add `position` from 1, `group_size`, and the `carried` columns of the adjacent rows.
+
+        `rows` are all or some of `self.rows`. The structs `previous` and `next` are null at the
+        ends of a group.
+        """
+        piece, row = [*self._group, "_slice"], F.struct(*carried)
+        of_group = Window.partitionBy(self._group)
+        across = of_group.orderBy("_slice")
+        elsewhere = F.struct(
+            (F.sum("size").over(across) - F.col("size")).alias("earlier"),
+            (F.sum("size").over(of_group) - F.col("size")).alias("others"),
+            F.lag("last").over(across).alias("previous"),
+            F.lead("first").over(across).alias("next"),
+        )
+        seams = (
+            rows.join(self._at_cuts, self._group, "left_semi")
+            .groupBy(piece)
+            .agg(
+                F.count("*").alias("size"),
+                F.min_by(row, "_place").alias("first"),
+                F.max_by(row, "_place").alias("last"),
+            )
+            .select(*piece, elsewhere.alias("_seam"))
+        )
+        within = Window.partitionBy(piece).orderBy("_place")
+        whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        added = {
+            "position": F.row_number().over(within) + F.zeroifnull("_seam.earlier"),
+            "group_size": F.count("*").over(whole) + F.zeroifnull("_seam.others"),
+            "previous": F.coalesce(F.lag(row).over(within), "_seam.previous"),
+            "next": F.coalesce(F.lead(row).over(within), "_seam.next"),
+        }
+        return rows.join(F.broadcast(seams), piece, "left").withColumns(added).drop("_seam")
+
+
 def exact_median(
     rows: DataFrame, group: Sequence[str], value: str, tie_breakers: Sequence[str]
 ) -> DataFrame:
