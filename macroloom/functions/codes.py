@@ -1,7 +1,9 @@
-"""Metadata that Valet does not state in standard form."""
+"""Metadata that providers do not state, or not in standard form."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,14 @@ FREQUENCY_CODES = {
 }
 # The Bank of Canada's interest-rate codes start with this.
 INTEREST_RATE_PREFIX = "V12253"
+# Series types, and how the codes of such series start.
+TYPE_PREFIXES = {
+    "FX": ("DEX", "FX"),
+    "Interest Rate": ("DGS", "DFF", "FEDFUNDS", "MORTGAGE", INTEREST_RATE_PREFIX),
+    "Inflation": ("CPI", "PCEPI"),
+    "Macro": ("GDP",),
+    "Housing": ("ATNHPIUS", "MHI"),
+}
 
 
 def standard_frequency(word: ColumnOrName) -> Column:
@@ -32,3 +42,13 @@ def infer_units(code: ColumnOrName) -> Column:
     exchange_rate = F.when(F.length(code) >= 8, pair).otherwise("Exchange rate")
     is_interest_rate = upper.startswith(INTEREST_RATE_PREFIX) | upper.contains("RATE")
     return F.when(upper.startswith("FX"), exchange_rate).when(is_interest_rate, "Percent")
+
+
+def infer_type(code: ColumnOrName, rules: Mapping[str, Sequence[str]] = TYPE_PREFIXES) -> Column:
+    """The first type with a prefix that a code starts with, in exactly that case; else null."""
+    matches = [
+        F.when(F.startswith(code, F.lit(prefix)), series_type)
+        for series_type, prefixes in rules.items()
+        for prefix in prefixes
+    ]
+    return F.coalesce(*matches, F.lit(None).cast("string"))

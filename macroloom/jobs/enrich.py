@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.errors import ConstraintError
+from macroloom.functions.codes import TYPE_PREFIXES, infer_type
 from macroloom.operators.constraints import Unique, require_valid
 from macroloom.operators.geo.locations import with_publisher_locations
 from macroloom.operators.ingestion import NATURAL_KEY, source_ids
 from macroloom.operators.search.encoders import Encoder, default_encoder, fill_embeddings
 from macroloom.schemas import SERIES
-from macroloom.sources.scratch import checkpointed
+from macroloom.sources.scratch import Scratch, checkpointed
 from macroloom.sources.warehouse import Warehouse
 
 
@@ -42,6 +46,50 @@ def amend_series(warehouse: Warehouse, source_name: str, amendments: DataFrame)
     return _update_series(warehouse, joined.withColumn("amended", F.isnotnull("new")).drop("new"))
 
 
+def assign_series_types(
+    warehouse: Warehouse,
+    rules: Mapping[str, Sequence[str]] = TYPE_PREFIXES,
+    overrides: DataFrame | None = None,
+) -> DataFrame:
+    """Type the series that have no type yet by `rules`, which list each type's code prefixes.
+
+    `overrides` are rows of source_name, source_series_id and series_type, and replace even a stored
+    type. Gives the stored series with their `action`: overridden, kept, assigned or untyped. The
+    table is rewritten only if a type changes.
+    """
+    chosen, stored = F.col("chosen_type"), F.col("series_type")
+    inferred = infer_type("source_series_id", rules)
+    action = (
+        F.when(chosen.isNotNull() & ~chosen.eqNullSafe(stored), "overridden")
+        .when(stored.isNotNull(), "kept")
+        .when(inferred.isNotNull(), "assigned")
+        .otherwise("untyped")
+    )
+    typed = _with_chosen_type(warehouse, overrides).withColumns(
+        {"action": action, "series_type": F.coalesce(chosen, stored, inferred)}
+    )
+    actions, counts = Scratch(warehouse.spark, "series-types").measured_table(
+        typed.select("series_id", "action"),
+        changed=F.expr("count_if(action IN ('overridden', 'assigned'))"),
+    )
+    if counts["changed"]:
+        warehouse.replace(SERIES, typed)
+    return warehouse.series.join(actions, "series_id")
+
+
+def _with_chosen_type(warehouse: Warehouse, overrides: DataFrame | None) -> DataFrame:
+    if overrides is None:
+        return warehouse.series.withColumn("chosen_type", F.lit(None).cast("string"))
+    chosen = (
+        overrides.join(warehouse.sources.select("source_name", "source_id"), "source_name")
+        .groupBy(NATURAL_KEY)
+        .agg(F.min("series_type").alias("chosen_type"), F.max("series_type").alias("rival"))
+    )
+    if conflict := chosen.where("chosen_type != rival").first():
+        raise ConstraintError(f"{conflict.source_series_id} is given more than one type")
+    return warehouse.series.join(chosen.drop("rival"), NATURAL_KEY, "left")
+
+
 def _update_series(warehouse: Warehouse, updated: DataFrame) -> DataFrame:
     """The rows are kept aside, as they derive from the table that they are about to replace."""
     updated = checkpointed(updated)
