@@ -20,8 +20,9 @@ from macroloom.operators import catalog, freshness, ingestion
 from macroloom.operators.constraints import Unique, require_valid
 from macroloom.operators.merge import last_writes
 from macroloom.operators.scaling.joins import broadcast_if_small
-from macroloom.schemas import SERIES, Table
+from macroloom.schemas import RESPONSES, SERIES, Table
 from macroloom.sources import payloads
+from macroloom.sources.landing import read_landing
 from macroloom.sources.providers import METADATA, PROVIDERS, Provider
 from macroloom.sources.scratch import Scratch
 from macroloom.sources.warehouse import Warehouse
@@ -153,21 +154,24 @@ def _run_digests(responses: DataFrame) -> DataFrame:
     return distinct.groupBy("source_name", "run_id").agg(digest)
 
 
-def unloaded_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """The responses of the runs that are new, unfinished, or have grown since they were loaded.
+def unloaded_responses(
+    warehouse: Warehouse, responses: DataFrame, reopen: bool = True
+) -> DataFrame:
+    """The responses of new and unfinished runs and, to `reopen` them, of ended runs that grew.
 
     Finding these runs reads no body. The range of their ids then filters the scan, so files that
     hold only older runs are skipped unread.
     """
     if not warehouse.holds(LOADED_RUNS):
         return responses
-    finished = warehouse.read(LOADED_RUNS)
-    runs = _run_digests(responses).join(finished, list(LOADED_RUNS.key), "left_anti")
+    run = ["source_name", "run_id"]
+    landed = _run_digests(responses) if reopen else responses.select(run).distinct()
+    runs = landed.join(warehouse.read(LOADED_RUNS), landed.columns, "left_anti")
     pending, ids = Scratch(warehouse.spark, "pending-runs").measured_table(
         runs, first=F.min("run_id"), last=F.max("run_id")
     )
     in_range = responses.where(F.col("run_id").between(ids["first"], ids["last"]))
-    return in_range.join(broadcast_if_small(pending), ["source_name", "run_id"], "left_semi")
+    return in_range.join(broadcast_if_small(pending), run, "left_semi")
 
 
 def ingest(
@@ -225,6 +229,16 @@ def register_only(
         _Batch(warehouse, scratch, own, providers).register(run_time)
 
 
+def load_new_runs(warehouse: Warehouse, landing: str, run_time: datetime) -> LoadReport:
+    """Load the runs in a landing folder whose end the warehouse has not recorded, however old.
+
+    A run that ended, even as partial or failed, is closed for good: none of its bodies is parsed
+    again, so it cannot undo a later correction. The runs of a load that stopped have not ended.
+    """
+    landed = read_landing(warehouse.spark, landing, RESPONSES)
+    return ingest(warehouse, unloaded_responses(warehouse, landed, reopen=False), run_time)
+
+
 def daily_update(
     warehouse: Warehouse, responses: DataFrame, run_time: datetime, as_of: date
 ) -> LoadReport:

@@ -34,14 +34,20 @@ def apply_changes(
 
 
 def merge_feed(
-    warehouse: Warehouse, feed: DataFrame, run_time: datetime, strict: bool = False
+    warehouse: Warehouse,
+    feed: DataFrame,
+    run_time: datetime,
+    strict: bool = False,
+    series: DataFrame | None = None,
 ) -> None:
     """Validate a batch of fetched rows, set the rejects aside and merge the last writes.
 
     If `strict`, a batch that breaks any constraint is refused whole, with a `ConstraintError`.
+    `series` are those that the feed may touch; by default all registered ones.
     """
+    series = warehouse.series if series is None else series
     if strict:
         rules = [rule for rule in WAREHOUSE_CONSTRAINTS if rule.table == FEED.name]
-        require_valid({FEED.name: feed, SERIES.name: warehouse.series}, rules)
-    warehouse.append_new(REJECTED_FEED, feed_rejects(feed, warehouse.series))
-    apply_changes(warehouse, feed_changes(feed, warehouse.series), run_time)
+        require_valid({FEED.name: feed, SERIES.name: series}, rules)
+    warehouse.append_new(REJECTED_FEED, feed_rejects(feed, series))
+    apply_changes(warehouse, feed_changes(feed, series), run_time)

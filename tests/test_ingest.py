@@ -4,13 +4,13 @@ from datetime import timedelta
 
 import pytest
 
-from macroloom.errors import UnknownSourceError
+from macroloom.errors import ConstraintError, UnknownSourceError
 from macroloom.jobs import enrich, ingest, setup, upsert
 from macroloom.operators.freshness import FRESH, NO_DATA
 from macroloom.operators.runs import current_runs
-from macroloom.schemas import CATALOG_LINES, RESPONSES, RUN_LOG
+from macroloom.schemas import CATALOG_LINES, RESPONSES, RUN_LOG, SERIES
 from macroloom.sources.providers import VALET
-from tests.support.rows import NOW, TODAY, day, feed, frame, metadata, table, tuples, values
+from tests.support.rows import NOW, TODAY, day, feed, frame, metadata, series, table, tuples, values
 
 
 @pytest.fixture
@@ -172,3 +172,51 @@ def test_known_series_can_be_amended_within_their_source(spark, ready):
 def test_an_unregistered_provider_is_an_error(spark, warehouse):
     with pytest.raises(UnknownSourceError, match="VALET"):
         ingest.register_only(warehouse, table(spark, RESPONSES, []), NOW, [VALET])
+
+
+def test_only_runs_without_a_recorded_end_are_loaded(spark, ready, tmp_path, monkeypatch):
+    landing, today = str(tmp_path / "landing"), str(TODAY)
+
+    def land(*rows):
+        table(spark, RESPONSES, rows).write.parquet(landing, mode="append")
+
+    def stop(*_, **__):
+        raise OSError("disk full")
+
+    land(metadata(10, "FRED", "A", run_id=5), values(11, "FRED", "A", [(today, "1")], run_id=5))
+    land(metadata(12, "FRED", "DOWN", run_id=6, http_status=503))
+    assert ingest.load_new_runs(ready, landing, NOW).failed_runs == 1
+    (series_id,) = ready.series.select("series_id").first()
+    upsert.merge_feed(ready, feed(spark, [(1, series_id, TODAY, 5, 0)]), NOW)
+
+    land(values(13, "FRED", "A", [(today, "2")], run_id=5), metadata(14, "FRED", "DOWN", run_id=6))
+    land(metadata(1, "FRED", "OLD", run_id=1), values(2, "FRED", "OLD", [(today, "3")], run_id=1))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ingest, "apply_changes", stop)
+        ingest.load_new_runs(ready, landing, NOW)
+    assert [ingest.load_new_runs(ready, landing, NOW).runs for _ in range(2)] == [1, 0]
+    assert stored_values(ready) == [("A", TODAY, 5), ("OLD", TODAY, 3)]
+    statuses = [("1", "success"), ("5", "success"), ("6", "failed")]
+    assert tuples(logged_runs(ready), "run_key", "status") == statuses
+
+
+def test_types_come_from_codes_or_overrides_and_survive_a_load(spark, ready):
+    def assign(*overrides, **options):
+        ddl = "source_name string, source_series_id string, series_type string"
+        typed = enrich.assign_series_types(ready, overrides=frame(spark, ddl, overrides), **options)
+        return [row[1:] for row in tuples(typed, "series_id", "series_type", "action")]
+
+    known = {"source_series_id": "GDP", "series_type": "Other"}
+    twin = {"source_series_id": "GDP", "source_name": "VALET"}
+    ready.replace(SERIES, series(spark, known, twin, "DEXUSEU", "dexuseu", " CPI"))
+    untyped = [(None, "untyped")] * 2
+    assert assign() == [("Other", "kept"), ("Macro", "assigned"), ("FX", "assigned"), *untyped]
+    assert assign() == [("Other", "kept"), ("Macro", "kept"), ("FX", "kept"), *untyped]
+    changed = assign(("FRED", "GDP", "Output"), rules={"Lower": ["dex"]})
+    assert (changed[0], changed[1][0]) == (("Output", "overridden"), "Macro")
+    assert changed[3] == ("Lower", "assigned")
+    with pytest.raises(ConstraintError, match="GDP"):
+        assign(("FRED", "GDP", "One"), ("FRED", "GDP", "Another"))
+
+    ingest.ingest(ready, table(spark, RESPONSES, [metadata(1, "FRED", "GDP")]), NOW)
+    assert [row[0] for row in assign()] == ["Output", "Macro", "FX", "Lower", None]
