@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from macroloom.operators.catalog import typed_catalog
+from macroloom.operators.catalog import reconciliation, typed_catalog
 from macroloom.schemas import CATALOG_LINES, ONTOLOGY, Table
 from macroloom.sources.catalog_csv import read_csv
 from macroloom.sources.warehouse import Warehouse
@@ -22,9 +22,23 @@ ASSETS = Table(
 )
 
 
-def load_catalog(warehouse: Warehouse, catalog_csv: str, ontology_csv: str) -> DataFrame:
-    """Replace the typed catalog and ontology tables by the files' content. Gives the catalog."""
+def load_catalog(
+    warehouse: Warehouse, catalog_csv: str, ontology_csv: str | None = None
+) -> DataFrame:
+    """Replace the typed catalog, and the ontology if one is given, by the files' content.
+
+    Both headers are checked before anything is written. Gives the catalog.
+    """
     lines = read_csv(warehouse.spark, catalog_csv, CATALOG_LINES)
-    terms = read_csv(warehouse.spark, ontology_csv, ONTOLOGY)
-    warehouse.replace(ONTOLOGY, terms.dropna(thresh=2))
+    if ontology_csv is not None:
+        terms = read_csv(warehouse.spark, ontology_csv, ONTOLOGY)
+        warehouse.replace(ONTOLOGY, terms.dropna(thresh=2))
     return warehouse.replace(ASSETS, typed_catalog(lines, warehouse.sources))
+
+
+def reconcile_catalog(
+    warehouse: Warehouse, catalog_csv: str, ontology_csv: str | None = None
+) -> DataFrame:
+    """Load the catalog and report its `reconciliation`. No status or series is corrected."""
+    assets = load_catalog(warehouse, catalog_csv, ontology_csv)
+    return reconciliation(assets, warehouse.series, warehouse.observations)

@@ -67,6 +67,39 @@ def requested_series(catalog: DataFrame) -> DataFrame:
     )
 
 
+def reconciliation(assets: DataFrame, series: DataFrame, observations: DataFrame) -> DataFrame:
+    """A typed catalog's time series against the registered ones, with a `finding` for each code.
+
+    Of several records for a source's code the last counts. A series is 'uncatalogued' without a
+    record, 'not_loaded' if it is marked Ingested but has no observations, 'not_marked' the other
+    way round, and else 'consistent'.
+    """
+    code = ["source_id", "source_series_id"]
+    records = (
+        assets.withColumnRenamed("asset_id", "source_series_id")
+        .where("asset_type = 'time-series'")
+        .dropna(subset=code)
+        .groupBy(code)
+        .agg(F.max("line_no").alias("record_no"), F.max_by("status", "line_no").alias("status"))
+    )
+    held = series.select(*code, "series_id").join(
+        observations.groupBy("series_id").count(), "series_id", "left"
+    )
+    marked, loaded = F.col("status").eqNullSafe("Ingested"), F.isnotnull("count")
+    finding = (
+        F.when(F.isnull("record_no"), "uncatalogued")
+        .when(marked & ~loaded, "not_loaded")
+        .when(loaded & ~marked, "not_marked")
+        .otherwise("consistent")
+    )
+    return records.join(held, code, "full").select(
+        *records.columns,
+        "series_id",
+        F.zeroifnull("count").alias("observation_count"),
+        finding.alias("finding"),
+    )
+
+
 def vocabulary_problems(lines: DataFrame, ontology: DataFrame) -> DataFrame:
     """Catalog fields without an active ontology term, and ids that an earlier line has used."""
     catalog = _tidy(lines)

@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 
 from macroloom.errors import HeaderError
 from macroloom.jobs import setup
-from macroloom.jobs.catalog import load_catalog
+from macroloom.jobs.catalog import load_catalog, reconcile_catalog
 from macroloom.operators import catalog
-from macroloom.schemas import CATALOG_LINES, ONTOLOGY
+from macroloom.schemas import CATALOG_LINES, OBSERVATIONS, ONTOLOGY, SERIES
 from macroloom.sources.catalog_csv import read_csv, write_csv
-from tests.support.rows import NOW, series, table, tuples
+from tests.support.rows import NOW, TODAY, observations, series, table, tuples
 
 
 def test_awkward_text_survives_the_csv_round_trip(spark, tmp_path):
@@ -124,3 +124,31 @@ def test_any_quoted_attributes_read_back(spark, dictionaries):
 
     lists = [", ".join(f"{quoted(k)}=>{quoted(v)}" for k, v in d.items()) for d in dictionaries]
     assert attributes_of(spark, lists) == dictionaries
+
+
+def test_reconciliation_counts_blank_records_and_takes_the_last_of_a_code(
+    spark, warehouse, tmp_path
+):
+    setup.initialize(warehouse, NOW)
+    warehouse.replace(SERIES, series(spark, "A", "B", "C", "FXD"))
+    warehouse.replace(OBSERVATIONS, observations(spark, [(1, TODAY, None), (2, TODAY, 1)]))
+    lines = [
+        ",".join(list(CATALOG_LINES.columns)[1:]),
+        'A,time-series,"two\nlines",FRED,,,,Planned,,,',
+        ",,,,,,,,,,",
+        " A ,time-series,,fred,,,,Ingested,,,",
+        "B,time-series,,FRED,,,,Ingested,,,",
+        "B,time-series,,FRED,,,,,,,",
+        "C,time-series,,FRED,,,,Ingested,,,",
+        "FXD,time-series,,FRED,,,,ingested,,,",
+        "FXD,geospatial,,Valet,,,,Ingested,,,",
+        "E,time-series,,elsewhere,,,,Ingested,,,",
+    ]
+    (tmp_path / "assets.csv").write_text("\n".join(lines))
+    assert tuples(reconcile_catalog(warehouse, str(tmp_path / "assets.csv"))) == [
+        (1, "A", 3, "Ingested", 1, 1, "consistent"),
+        (1, "B", 5, None, 2, 1, "not_marked"),
+        (1, "C", 6, "Ingested", 3, 0, "not_loaded"),
+        (1, "FXD", 7, "ingested", None, 0, "consistent"),
+        (2, "FXD", None, None, 4, 0, "uncatalogued"),
+    ]
