@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import zlib
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -13,11 +15,12 @@ from macroloom.errors import ShapefileError
 from macroloom.operators.geo.grid import box_of
 from macroloom.operators.geo.maps import county_layer
 from macroloom.operators.scaling.ranking import with_unused_ids
-from macroloom.schemas import BOUNDARIES
+from macroloom.schemas import BOUNDARIES, DECLARED_TABLES, TABLE_NAME
 from macroloom.sources import exports
 from macroloom.sources.scratch import Scratch
-from macroloom.sources.shapefiles.layers import Layer, decode_layer
+from macroloom.sources.shapefiles.layers import Attribute, DecodedLayer, Layer, decode_layer
 from macroloom.sources.shapefiles.polygons import NO_POLYGON
+from macroloom.sources.tables import constant_rows
 from macroloom.sources.warehouse import Warehouse
 
 CENSUS_DIVISIONS = Layer(
@@ -38,6 +41,8 @@ KNOWN_LAYERS = (CENSUS_DIVISIONS, CENSUS_TRACTS, STATES, COUNTIES, PROVINCES)
 NAD83_SRID = 4269
 # GeoJSON property names and the columns that fill them.
 COUNTY_PROPERTIES = {"GEOID": "geoid", "NAME": "name", "NAMELSAD": "namelsad", "STATEFP": "statefp"}
+_FIELD_VALUE = "field_name string, field_type string, value string"
+_EXTENT = "west double, south double, east double, north double"
 
 
 class ShardedLoad(NamedTuple):
@@ -60,7 +65,7 @@ def load_layer(warehouse: Warehouse, files: DataFrame, layer: Layer, table: str)
     record without a shape is kept, with a null `geom`.
     """
     with Scratch(warehouse.spark, "shapefiles") as scratch:
-        records, bad_files = decode_layer(files, layer, scratch)
+        records, bad_files, _ = decode_layer(files, layer, scratch)
         damaged = records.where(F.col("problem") != NO_POLYGON).select("file_path", "problem")
         if fault := bad_files.union(damaged).orderBy("file_path").first():
             raise ShapefileError(f"{fault.file_path}: {fault.problem}")
@@ -74,17 +79,81 @@ def load_sharded_layer(
 ) -> ShardedLoad:
     """Replace `table` by the usable features of many sets; `<table>_skipped` lists the rest."""
     with Scratch(warehouse.spark, "shapefiles") as scratch:
-        records, bad_files = decode_layer(files, layer, scratch)
-        skipped = (
-            records.where("problem IS NOT NULL")
-            .select("file_path", "record_no", "problem")
-            .unionByName(bad_files, allowMissingColumns=True)
-            .withColumnRenamed("problem", "reason")
-        )
-        return ShardedLoad(
-            _store(warehouse, table, records.where("problem IS NULL")),
-            warehouse.save(f"{table}_skipped", skipped),
+        return _store_usable(warehouse, table, decode_layer(files, layer, scratch))
+
+
+def load_named_layers(
+    warehouse: Warehouse,
+    files: DataFrame,
+    tables: Mapping[str, str] | None = None,
+    publish: bool = False,
+) -> DataFrame:
+    """Replace each layer's table by its usable features, with all fields that its files declare.
+
+    `tables` names the layers and their tables; by default every layer goes to its `default_table`.
+    Sets need a usable .prj, and `<table>_skipped` lists what was left out. With `publish`, the
+    layers also replace their regions in the boundaries table, for the map queries.
+
+    Gives a row for each stored layer and field: its type, its filled and distinct values, and the
+    layer's number of features and extent.
+    """
+    if tables is None:
+        landed = files.select("layer").distinct().collect()
+        tables = {name: default_table(name) for (name,) in sorted(landed)}
+    if len(set(tables.values())) < len(tables):
+        raise ShapefileError("each layer needs a table of its own")
+    values = constant_rows(warehouse.spark, [], f"layer string, {_FIELD_VALUE}, {_EXTENT}")
+    for name, table in tables.items():
+        with Scratch(warehouse.spark, "shapefiles") as scratch:
+            decoded = decode_layer(files, Layer(name, fields=None, projected=True), scratch)
+            features, _ = _store_usable(warehouse, table, decoded)
+        if publish:
+            publish_regions(warehouse, features, name)
+        values = values.union(_field_values(name, features, decoded.attributes))
+    return values.groupBy("layer", "field_name", "field_type").agg(
+        F.count("value").alias("filled_count"),
+        F.count_distinct("value").alias("distinct_count"),
+        F.count("*").alias("feature_count"),
+        *(F.min(side).alias(side) for side in ("west", "south")),
+        *(F.max(side).alias(side) for side in ("east", "north")),
+    )
+
+
+def default_table(layer_name: str) -> str:
+    """The layer's own name, unless that is no table name or means another table."""
+    taken = layer_name.endswith("_skipped") or any(layer_name == t.name for t in DECLARED_TABLES)
+    if TABLE_NAME.fullmatch(layer_name) and not taken:
+        return layer_name
+    return f"layer_{re.sub('[^A-Za-z0-9]', '_', layer_name)}_{zlib.crc32(layer_name.encode()):08x}"
+
+
+def _field_values(name: str, features: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+    """A row for each feature and field of a layer, with the feature's extent."""
+    cells = [
+        F.struct(
+            F.lit(attribute.field).alias("field_name"),
+            F.lit("number" if attribute.is_numeric else "text").alias("field_type"),
+            F.col(attribute.column).cast("string").alias("value"),
         )
+        for attribute in attributes
+    ]
+    return features.select(
+        F.array(*cells).cast(f"array<struct<{_FIELD_VALUE}>>").alias("cells"),
+        box_of(F.flatten(F.flatten("geom"))).alias("box"),
+    ).select(F.lit(name), F.inline("cells"), "box.*")
+
+
+def _store_usable(warehouse: Warehouse, table: str, decoded: DecodedLayer) -> ShardedLoad:
+    skipped = (
+        decoded.records.where("problem IS NOT NULL")
+        .select("file_path", "record_no", "problem")
+        .unionByName(decoded.bad_files, allowMissingColumns=True)
+        .withColumnRenamed("problem", "reason")
+    )
+    return ShardedLoad(
+        _store(warehouse, table, decoded.records.where("problem IS NULL")),
+        warehouse.save(f"{table}_skipped", skipped),
+    )
 
 
 def _store(warehouse: Warehouse, table: str, records: DataFrame) -> DataFrame:

@@ -82,6 +82,12 @@ def load_sharded_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return boundaries.describe_features(load.features)
 
 
+def load_named_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed layer with the fields that it declares, and describe what was stored."""
+    warehouse = trial_warehouse(spark, data_dir)
+    return boundaries.load_named_layers(warehouse, warehouse.read(BOUNDARY_FILES))
+
+
 def prepare_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export simplified counties as GeoJSON, and give the exported features."""
     warehouse = trial_warehouse(spark, data_dir)

@@ -14,6 +14,7 @@ MULTIPOLYGON = f"array<array<array<{POINT}>>>"
 # Orders the deliveries of one observation: the greatest revision is the last write.
 REVISION = "struct<fetched_at:timestamp,delivery_id:bigint,position:int>"
 EMBEDDING_DIMENSIONS = 384
+TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 # The integer columns that name a table's folders, outermost first, with the SQL that fills them.
 Partitioning = Mapping[str, str]
@@ -36,7 +37,7 @@ class Table:
     partitioning: Partitioning = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name):
+        if not TABLE_NAME.fullmatch(self.name):
             raise ValueError(f"{self.name!r} is not a valid table name")
 
     @classmethod
@@ -254,3 +255,18 @@ SEARCHES = Table(
     },
     key=("request_id",),
 )
+
+DECLARED_TABLES = (
+    SOURCES,
+    SERIES,
+    OBSERVATIONS,
+    RUN_LOG,
+    FEED,
+    RESPONSES,
+    CATALOG_LINES,
+    ONTOLOGY,
+    BOUNDARIES,
+    BOUNDARY_FILES,
+    LINKS,
+    SEARCHES,
+)

@@ -7,6 +7,7 @@ decoded by the whole cluster and no task holds more than one file at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import islice
@@ -26,7 +27,11 @@ from macroloom.sources.shapefiles.polygons import Shape, read_shape
 from macroloom.sources.shapefiles.projections import read_projection
 
 _PIECES_PER_BATCH = 2048
-# Record 0 stands for the file itself: its text, or why it is unreadable.
+# The columns that features have besides their attributes, while they are decoded or once stored.
+_OWN_COLUMNS = frozenset(
+    "file_path record_no shape has_fields prj polygon_count hole_count geom problem srid".split()
+)
+# Record 0 stands for the file itself: its text or its fields' types, or why it is unreadable.
 _PIECE_COLUMNS = (
     "file_path string, record_no int, problem string, text string, shape binary,"
     " fields map<string,binary>"
@@ -45,13 +50,25 @@ _PIECE_SCHEMA = pa.schema(
 
 @dataclass(frozen=True)
 class Layer:
-    """A layer's name, the .dbf fields to keep with their SQL types, and whether it needs a .prj."""
+    """A layer's name, the .dbf fields to keep with their SQL types, and whether it needs a .prj.
+
+    If `fields` is None, all those that the files declare are kept.
+    """
 
     name: str
-    fields: Mapping[str, str]
+    fields: Mapping[str, str] | None
     projected: bool
 
 
+class Attribute(NamedTuple):
+    """A .dbf field's lower-case name, and the column and SQL type that hold it."""
+
+    field: str
+    column: str
+    kind: str
+    is_numeric: bool
+
+
 class DecodedLayer(NamedTuple):
     """The records of the usable sets, and the (file_path, problem) that made the others unusable.
 
@@ -60,6 +77,7 @@ class DecodedLayer(NamedTuple):
 
     records: DataFrame
     bad_files: DataFrame
+    attributes: list[Attribute]
 
 
 def read_files(spark: SparkSession, folder: str, layer: str) -> DataFrame:
@@ -85,6 +103,13 @@ def decode_layer(files: DataFrame, layer: Layer, scratch: Scratch) -> DecodedLay
     )
     sets = _describe_sets(pieces.where("record_no = 0"), layer)
     usable = sets.where("size(faults) = 0")
+    if layer.fields is None:
+        attributes = _declared_attributes(pieces.join(usable, "stem", "left_semi"))
+    else:
+        attributes = [
+            Attribute(name.lower(), name, kind, is_numeric=kind != "string")
+            for name, kind in layer.fields.items()
+        ]
 
     def records_of(ending: str, content: str) -> DataFrame:
         own = pieces.where((F.col("ending") == ending) & (F.col("record_no") > 0))
@@ -96,7 +121,7 @@ def decode_layer(files: DataFrame, layer: Layer, scratch: Scratch) -> DecodedLay
         .select(
             F.col("shp").alias("file_path"),
             "record_no",
-            *(_attribute(name, kind) for name, kind in layer.fields.items()),
+            *map(_value_of, attributes),
             "shape",
             F.isnotnull("fields").alias("has_fields"),
             "prj",
@@ -104,9 +129,8 @@ def decode_layer(files: DataFrame, layer: Layer, scratch: Scratch) -> DecodedLay
     )
     kept = ", ".join(f"`{name}` {kind}" for name, kind in paired.dtypes[:-3])
     decoded = f"{kept}, polygon_count int, hole_count int, geom {MULTIPOLYGON}, problem string"
-    return DecodedLayer(
-        scratch.table(paired.mapInArrow(_decode_shapes, decoded)), sets.select(F.inline("faults"))
-    )
+    features = scratch.table(paired.mapInArrow(_decode_shapes, decoded))
+    return DecodedLayer(features, sets.select(F.inline("faults")), attributes)
 
 
 def _describe_sets(files: DataFrame, layer: Layer) -> DataFrame:
@@ -131,15 +155,42 @@ def _describe_sets(files: DataFrame, layer: Layer) -> DataFrame:
     )
 
 
-def _attribute(name: str, kind: str) -> Column:
-    raw = F.try_element_at("fields", F.lit(name.upper()))
+def _declared_attributes(pieces: DataFrame) -> list[Attribute]:
+    """The fields of all .dbf files. One is numeric if every file that has it says so.
+
+    A numeric field is stored as bigint or double if all its values read as such, else as text. A
+    name that cannot be a column's gets one that is longer than any field's, and so is unique.
+    """
+
+    def all_read_as(kind: str) -> str:
+        return f"bool_and(record_no = 0 OR text = '' OR try_cast(text AS {kind}) IS NOT NULL)"
+
+    narrowest = f"""CASE WHEN {all_read_as("bigint")} THEN 'bigint'
+                         WHEN {all_read_as("double")} THEN 'double' ELSE 'string' END"""
+    fields = (
+        pieces.select("record_no", F.explode("fields").alias("name", "raw"))
+        .withColumn("text", F.decode("raw", "ISO-8859-1"))
+        .groupBy("name")
+        .agg(F.expr("bool_and(record_no > 0 OR text IN ('N', 'F'))"), F.expr(narrowest))
+    )
+    attributes = []
+    for place, (name, is_numeric, kind) in enumerate(sorted(fields.collect()), start=1):
+        plain = re.sub("[^a-z0-9]", "_", name)
+        fits = name and name == plain and name not in _OWN_COLUMNS
+        column = name if fits else f"attribute_{place}_{plain}"
+        attributes.append(Attribute(name, column, kind if is_numeric else "string", is_numeric))
+    return attributes
+
+
+def _value_of(attribute: Attribute) -> Column:
+    raw, kind = F.try_element_at("fields", F.lit(attribute.field)), attribute.kind
     text = F.when(F.col("is_utf8"), F.make_valid_utf8(raw.cast("string"))).otherwise(
         F.decode(raw, "ISO-8859-1")
     )
     text = F.nullif(text, F.lit(""))
     # Whole numbers are often written with decimal places.
     typed = text.try_cast("decimal(38,10)") if kind in ("int", "bigint") else text
-    return typed.try_cast(kind).alias(name)
+    return typed.try_cast(kind).alias(attribute.column)
 
 
 def _cut_file(path: str, content: bytes) -> Iterator[dict]:
@@ -150,6 +201,8 @@ def _cut_file(path: str, content: bytes) -> Iterator[dict]:
         "dbf": ("fields", records.attribute_records),
     }
     try:
+        if ending == "dbf":
+            whole_file["fields"] = records.attribute_header(content).types
         if ending in readers:
             column, read = readers[ending]
             for number, record in enumerate(read(content), start=1):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from typing import NamedTuple
 
 _SHP_HEADER_BYTES = 100
 _SHP_FILE_CODE, _SHP_VERSION = 9994, 1000
@@ -29,26 +30,40 @@ def shape_records(content: bytes) -> Iterator[bytes | None]:
         yield content[start:offset] if offset <= len(content) else None
 
 
-def attribute_records(content: bytes) -> Iterator[dict[str, bytes] | None]:
-    """The raw fields, by upper-case name, of each record of a dBASE III file.
+class AttributeHeader(NamedTuple):
+    """Where the records start, and each field's type letter and place, by lower-case name."""
 
-    A last record that is cut off is None.
-    """
+    starts: range
+    types: dict[str, bytes]
+    places: dict[str, slice]
+
+
+def attribute_header(content: bytes) -> AttributeHeader:
+    """The header of a dBASE III file."""
     if len(content) <= _DBF_BLOCK_BYTES or content[0] & 0b111 != 3:
         raise Unreadable("invalid header")
     count, header_bytes, record_bytes = struct.unpack_from("<IHH", content, 4)
-    fields, width = {}, 1
+    types, places, width = {}, {}, 1
     for at in range(_DBF_BLOCK_BYTES, header_bytes - _DBF_BLOCK_BYTES, _DBF_BLOCK_BYTES):
         descriptor = content[at : at + _DBF_BLOCK_BYTES]
         if len(descriptor) < _DBF_BLOCK_BYTES or descriptor.startswith(_DBF_END_OF_FIELDS):
             break
-        name = descriptor[:11].partition(b"\0")[0].decode("latin-1").strip().upper()
-        fields[name] = slice(width, width + descriptor[16])
+        name = descriptor[:11].partition(b"\0")[0].decode("latin-1").strip().lower()
+        types[name], places[name] = descriptor[11:12], slice(width, width + descriptor[16])
         width += descriptor[16]
     if not _DBF_BLOCK_BYTES < header_bytes <= len(content) or width > record_bytes:
         raise Unreadable("invalid header")
     end = min(len(content), header_bytes + count * record_bytes)
-    for start in range(header_bytes, end, record_bytes):
-        record = content[start : start + record_bytes]
-        complete = len(record) == record_bytes
-        yield {name: record[at].strip(b" \0") for name, at in fields.items()} if complete else None
+    return AttributeHeader(range(header_bytes, end, record_bytes), types, places)
+
+
+def attribute_records(content: bytes) -> Iterator[dict[str, bytes] | None]:
+    """The raw fields, by lower-case name, of each record of a dBASE III file.
+
+    A last record that is cut off is None.
+    """
+    starts, _, places = attribute_header(content)
+    for start in starts:
+        record = content[start : start + starts.step]
+        complete = len(record) == starts.step
+        yield {name: record[at].strip(b" \0") for name, at in places.items()} if complete else None

@@ -10,6 +10,7 @@ import pytest
 from macroloom import cli
 from macroloom.errors import ShapefileError
 from macroloom.jobs import boundaries
+from macroloom.operators.geo import maps
 from macroloom.plans.places import queries
 from macroloom.schemas import BOUNDARIES, BOUNDARY_FILES
 from macroloom.sources.shapefiles.layers import Layer, read_files
@@ -180,3 +181,60 @@ def test_any_polygon_layer_loads_by_name_from_the_command_line(warehouse, tmp_pa
     assert cli.main([*command, "districts", "--field", "NAME", "--field", "area"]) == 0
     regions = tuples(warehouse.read(BOUNDARIES), "layer", "name")
     assert regions == [("districts", "Here"), ("us_states", "Here")]
+
+
+def file_set(layer, stem, shapes, declared, *rows, prj=GEOGRAPHIC):
+    """Landed files whose .dbf has the `declared` names and type letters, each 8 bytes wide."""
+    sizes = (len(rows), 33 + 32 * len(declared), 1 + 8 * len(declared))
+    content = struct.pack("<B3xIHH20x", 3, *sizes)
+    for name, letter in declared.items():
+        content += struct.pack("11sc4xB15x", name.encode(), letter.encode(), 8)
+    content += b"\r" + "".join(" " + "".join(v.ljust(8) for v in row) for row in rows).encode()
+    parts = {"shp": shp(*shapes), "dbf": content, "prj": prj.encode()}
+    return [(f"{stem}.{ending}", layer, None, data) for ending, data in parts.items()]
+
+
+def test_named_layers_keep_whatever_fields_their_usable_sets_declare(spark, warehouse):
+    far = square(4, 5, 1, clockwise=True)
+    first = {"NAME": "C", "CODE": "N", "SIZE": "N"}
+    second = {"size": "F", "Code": "C", "GEOM": "C", "a.`b": "N"}
+    rows = [
+        *file_set("us_states", "a", [[SHELL], None], first, ("x", "1", "7"), ("lost", "2", "8")),
+        *file_set("us_states", "b", [[SHELL]], first, (" X", "", "7")),
+        *file_set("us_states", "c", [[far]], second, ("7.5", "01", "g", "***")),
+        *file_set("us_states", "d", [[SHELL]], {"SIZE": "C", "MORE": "C"}, ("a", "b"), prj="junk"),
+        *file_set("boundaries", "e", [[far]], {"ID": "N"}, ("3",)),
+        *file_set("no shapes", "f", [None], {"ID": "N"}, ("4",)),
+    ]
+    landed = table(spark, BOUNDARY_FILES, rows)
+    report = boundaries.load_named_layers(warehouse, landed)
+    assert tuples(report) == [
+        ("boundaries", "id", "number", 1, 1, 1, 4, 5, 5, 6),
+        ("us_states", "a.`b", "number", 1, 1, 3, 0, 0, 5, 6),
+        ("us_states", "code", "text", 2, 2, 3, 0, 0, 5, 6),
+        ("us_states", "geom", "text", 1, 1, 3, 0, 0, 5, 6),
+        ("us_states", "name", "text", 2, 2, 3, 0, 0, 5, 6),
+        ("us_states", "size", "number", 3, 2, 3, 0, 0, 5, 6),
+    ]
+    skipped = spark.read.parquet(f"{warehouse.root}/us_states_skipped")
+    assert tuples(skipped, "file_path", "record_no") == [("a.shp", 2), ("d.prj", None)]
+    assert not warehouse.holds(BOUNDARIES)
+
+    targets = {"us_states": "states", "not landed": "nothing"}
+    assert boundaries.load_named_layers(warehouse, landed, targets, publish=True).count() == 5
+    assert tuples(spark.read.parquet(f"{warehouse.root}/states"), "size") == [(7,), (7,), (7.5,)]
+    assert maps.admin_1(warehouse.read(BOUNDARIES)).count() == 3
+
+
+def test_the_sample_layers_load_by_name_as_they_do_with_known_fields(spark, data_dir):
+    expected = []
+    for layer, query in [
+        (boundaries.CENSUS_DIVISIONS, queries.load_boundary_layer),
+        (boundaries.CENSUS_TRACTS, queries.load_sharded_layer),
+    ]:
+        rows = query(spark, data_dir).toPandas()
+        whole = (len(rows), rows.west.min(), rows.south.min(), rows.east.max(), rows.north.max())
+        for name, kind in layer.fields.items():
+            field = (layer.name, name, "text" if kind == "string" else "number")
+            expected.append((*field, rows[name].count(), rows[name].nunique(), *whole))
+    assert tuples(queries.load_named_layers(spark, data_dir)) == sorted(expected)
