@@ -17,7 +17,8 @@ from macroloom.operators.geo.proximity import DEFAULT_RADIUS_KM
 from macroloom.schemas import BOUNDARIES, FEED, OBSERVATIONS, RUN_LOG, SERIES, SOURCES, Table
 from macroloom.sources.tables import Tables
 
-_VIEWED_TABLES = (SOURCES, SERIES, OBSERVATIONS, FEED, RUN_LOG, BOUNDARIES)
+_CORE_TABLES = (SOURCES, SERIES, OBSERVATIONS)
+_OPTIONAL_TABLES = (FEED, RUN_LOG, BOUNDARIES)
 # The radius lookup has a grid for each of these reaches; the last exceeds the earth's diameter.
 _REACHES_KM = (25, 200, 1600, 12800)
 
@@ -41,14 +42,14 @@ def _series_cells(series: DataFrame) -> DataFrame:
     return rows
 
 
-def _views(tables: Tables, as_of: date) -> dict[str, DataFrame]:
+def _core_views(tables: Tables, as_of: date) -> dict[str, DataFrame]:
     observations = tables.observations.drop("revision")
     sources, series, sourced = tables.sources, tables.series, tables.sourced_series
     rates = fx.normalize_rates(observations, sourced)
     indicators = growth.latest_indicators(observations, sourced)
     ratios = housing.affordability(observations, sourced)
     interest_rates = series.where("series_type = 'Interest Rate'")
-    views = {
+    return {
         "data_sources": sources,
         "series_metadata": series,
         "economic_observations": observations,
@@ -74,8 +75,13 @@ def _views(tables: Tables, as_of: date) -> dict[str, DataFrame]:
         "geography_summary": locations.by_geography(series),
         "type_centroids": locations.type_centroids(series),
     }
+
+
+def _optional_views(tables: Tables) -> dict[str, DataFrame]:
+    """The views of tables that a warehouse may lack. No other view or lookup builds on them."""
+    views = {}
     if tables.holds(FEED):
-        views["fx_daily_summary"] = rollups.daily_quote_summary(tables.read(FEED), series)
+        views["fx_daily_summary"] = rollups.daily_quote_summary(tables.read(FEED), tables.series)
     if tables.holds(RUN_LOG):
         views["ingestion_log"] = runs.current_runs(tables.read(RUN_LOG))
     if tables.holds(BOUNDARIES):
@@ -144,12 +150,17 @@ def publish(tables: Tables, as_of: date) -> None:
     publishes again to see what other applications have loaded.
     """
 
+    def register(views: dict[str, DataFrame]) -> None:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
     def follow(written: Table) -> None:
-        if written in _VIEWED_TABLES:
+        if written in _CORE_TABLES:
             publish(tables, as_of)
+        elif written in _OPTIONAL_TABLES:
+            register(_optional_views(tables))
 
     tables.watch("sql", follow)
-    for name, rows in _views(tables, as_of).items():
-        rows.createOrReplaceTempView(name)
+    register(_core_views(tables, as_of) | _optional_views(tables))
     for definition in _functions(as_of):
         tables.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
