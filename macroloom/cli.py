@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from macroloom import sql
 from macroloom.errors import MacroloomError
 from macroloom.jobs import boundaries, catalog, enrich, graph, ingest, rollups, setup, upsert
+from macroloom.jobs.revisions import VERSIONS, record_revisions
 from macroloom.jobs.text_search import search_by_text
 from macroloom.jobs.vector_index import build_vector_index
 from macroloom.operators.catalog import requested_series
-from macroloom.schemas import FEED, LINKS, RESPONSES, SEARCHES
+from macroloom.operators.revisions import known_at
+from macroloom.schemas import BOUNDARY_FILES, FEED, LINKS, RESPONSES, SEARCHES
 from macroloom.session import build_session
 from macroloom.sources import exports, fetch
 from macroloom.sources.landing import read_landing
@@ -47,7 +49,7 @@ _OPTIONS = {
     "--start": {"type": date.fromisoformat},
     "--end": {"type": date.fromisoformat},
     "--catalog": {"required": True, "help": "CSV file of assets"},
-    "--ontology": {"required": True, "help": "CSV file of terms"},
+    "--ontology": {"help": "CSV file of terms"},
     "--layer": {"required": True, "help": "such as us_states, us_counties or ca_provinces"},
     "--field": {"action": "append", "default": [], "help": "a further .dbf field to keep"},
     "--type": {"required": True, "help": "a series type, such as FX or 'Interest Rate'"},
@@ -55,6 +57,9 @@ _OPTIONS = {
     "text": {"help": "what to look for, in plain words"},
     "--table": {"help": "table to replace; by default the layer's name"},
     "--skip-damaged": {"action": "store_true", "help": "skip bad files instead of failing"},
+    "layers": {"nargs": "*", "help": "LAYER or LAYER=TABLE; by default all landed layers"},
+    "--publish": {"action": "store_true", "help": "also add them to the boundaries table"},
+    "instant": {"type": datetime.fromisoformat, "help": "an ISO time; UTC unless it names a zone"},
     "--interval": {"help": "keep running, with a batch every e.g. '5 minutes'"},
     "stream": {"choices": _STREAMS},
     "statement": {"help": "a SELECT over the published views and lookups"},
@@ -110,11 +115,27 @@ def _daily_update(warehouse: Warehouse, args: argparse.Namespace) -> ingest.Load
     return ingest.daily_update(warehouse, landed, args.now, args.as_of)
 
 
+def _load_new_runs(warehouse: Warehouse, args: argparse.Namespace) -> ingest.LoadReport:
+    """Load the landed runs that have not ended, and never reopen one that has."""
+    return ingest.load_new_runs(warehouse, args.landing, args.now)
+
+
 def _merge_feed(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge landed feed rows into the observations."""
     upsert.merge_feed(warehouse, read_landing(warehouse.spark, args.landing, FEED), args.now)
 
 
+def _record_revisions(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Extend the revision history by landed feed rows."""
+    record_revisions(warehouse, read_landing(warehouse.spark, args.landing, FEED))
+
+
+def _known_at(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Show the values of the revision history as they were known at a given time."""
+    instant = args.instant.replace(tzinfo=args.instant.tzinfo or UTC)
+    return VERSIONS.conform(known_at(warehouse.read(VERSIONS), instant)).orderBy(*VERSIONS.key)
+
+
 def _refresh_rollup(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Recompute the monthly rollup from --start up to, but excluding, --end."""
     rollups.refresh_range(warehouse, args.start, args.end)
@@ -125,6 +146,21 @@ def _load_catalog(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return catalog.load_catalog(warehouse, args.catalog, args.ontology).groupBy("to_ingest").count()
 
 
+def _reconcile_catalog(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Load the asset catalog, and list where its statuses disagree with the warehouse."""
+    report = catalog.reconcile_catalog(warehouse, args.catalog, args.ontology)
+    return report.where("finding != 'consistent'").orderBy("finding", "record_no", "series_id")
+
+
+def _load_layers(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Load landed polygon layers with all their fields, and describe what was stored."""
+    named = (layer.partition("=") for layer in args.layers)
+    tables = {name: table or boundaries.default_table(name) for name, _, table in named}
+    files = read_landing(warehouse.spark, args.landing, BOUNDARY_FILES)
+    report = boundaries.load_named_layers(warehouse, files, tables or None, args.publish)
+    return report.orderBy("layer", "field_name")
+
+
 def _load_boundaries(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
     """Load a folder of shapefiles, and make it one layer of the boundaries table."""
     files = read_files(warehouse.spark, args.folder, args.layer)
@@ -160,6 +196,11 @@ def _set_type(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return amended.select("series_id", "source_series_id", "series_type")
 
 
+def _assign_types(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Give series without a type the one that their code implies."""
+    return enrich.assign_series_types(warehouse).groupBy("action", "series_type").count()
+
+
 def _locate(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Give series without coordinates their publisher's point."""
     return enrich.assign_locations(warehouse).groupBy("origin").count()
@@ -192,14 +233,20 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "ingest": (_ingest, ["--landing", "--source", "--code", "--start", "--end"]),
     "bulk-ingest": (_bulk_ingest, ["--landing"]),
     "daily-update": (_daily_update, ["--landing"]),
+    "load-new-runs": (_load_new_runs, ["--landing"]),
     "merge-feed": (_merge_feed, ["--landing"]),
+    "record-revisions": (_record_revisions, ["--landing"]),
+    "known-at": (_known_at, ["instant"]),
     "refresh-rollup": (_refresh_rollup, ["--start", "--end"]),
     "load-catalog": (_load_catalog, ["--catalog", "--ontology"]),
+    "reconcile-catalog": (_reconcile_catalog, ["--catalog", "--ontology"]),
+    "load-layers": (_load_layers, ["--landing", "--publish", "layers"]),
     "load-boundaries": (
         _load_boundaries,
         ["--folder", "--layer", "--field", "--table", "--skip-damaged"],
     ),
     "set-type": (_set_type, ["--source", "--type", "codes"]),
+    "assign-types": (_assign_types, []),
     "embed": (_embed, []),
     "search": (_search, ["text"]),
     "locate": (_locate, []),

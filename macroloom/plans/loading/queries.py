@@ -7,18 +7,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom import sql
 from macroloom.functions import codes
-from macroloom.jobs import ingest, setup, upsert
+from macroloom.jobs import enrich, ingest, revisions, setup, upsert
 from macroloom.operators.selection import between_dates
 from macroloom.plans.defaults import AS_OF, RUN_TIME, trial_warehouse
 from macroloom.schemas import CATALOG_LINES, FEED, OBSERVATIONS, RESPONSES
 from macroloom.sources import fetch, payloads
 from macroloom.sources.providers import FRED, PROVIDERS, VALET, Provider
-from macroloom.sources.scratch import temporary_folder
+from macroloom.sources.scratch import materialize, temporary_folder
 from macroloom.sources.tables import Snapshot
 from macroloom.sources.transports import RecordedTransport
 from macroloom.sources.warehouse import Warehouse
 
+_SERIES_IN_VIEWS = """
+    WITH rates AS (
+        SELECT source_name, source_series_id, count(*) AS rate_count,
+               max_by(usd_per_fx, observation_date) AS latest_usd_per_fx
+        FROM fx_rates_normalized GROUP BY source_name, source_series_id)
+    SELECT :stage AS stage, source_name, source_series_id, total_observations, quality.latest_date,
+           freshness_status, latest_value, yoy_growth_pct,
+           coalesce(rate_count, 0) AS fx_rate_count, latest_usd_per_fx
+    FROM data_quality_dashboard AS quality
+    LEFT JOIN macro_indicators_latest USING (source_name, source_series_id)
+    LEFT JOIN rates USING (source_name, source_series_id)
+"""
+
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse from the snapshot, and report what it stores per source and year."""
@@ -201,3 +215,29 @@ def daily_update(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
     """Load both providers, then count the active series by freshness."""
     warehouse = trial_warehouse(spark, data_dir)
     return ingest.daily_update(warehouse, warehouse.read(RESPONSES), RUN_TIME, as_of).details
+
+
+def ingest_to_views(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Publish the views once, and give what they say of each series before and after a load."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Warehouse(spark, temporary_folder(spark, "warehouse"))
+    setup.initialize(warehouse, RUN_TIME, seed=snapshot)
+    sql.publish(warehouse, as_of)
+    # The first answer is kept, because the load replaces the files that it comes from.
+    before = materialize(spark.sql(_SERIES_IN_VIEWS, {"stage": "before"}), "before-load")
+    ingest.daily_update(warehouse, snapshot.read(RESPONSES), RUN_TIME, as_of)
+    return before.union(spark.sql(_SERIES_IN_VIEWS, {"stage": "after"}))
+
+
+def assign_series_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the new series, type all untyped ones by their codes, and give the stored types."""
+    warehouse = trial_warehouse(spark, data_dir)
+    ingest.register_only(warehouse, warehouse.read(RESPONSES), RUN_TIME)
+    typed = enrich.assign_series_types(warehouse)
+    return typed.select("source_id", "source_series_id", "series_type", "action")
+
+
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version that the feed delivered of each observation, and give that history."""
+    warehouse = trial_warehouse(spark, data_dir)
+    return revisions.record_revisions(warehouse, warehouse.read(FEED))

@@ -4,13 +4,14 @@ import importlib
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from macroloom import plans
 from macroloom.plans.loading import queries as loading
 from macroloom.plans.statements import statement
-from tests.support.compare import assert_same_result, run_sql
+from tests.support.compare import assert_same_result, open_duckdb, run_sql
 
 
 def queries_with_statements():
@@ -53,3 +54,24 @@ def test_run_log_equals_the_statement_but_for_messages(spark, data_dir, duck):
     assert_same_result(log.drop_columns("error_message"), run_sql(duck, statement("run_outcomes")))
     for run in log.to_pylist():
         assert (run["error_message"] is None) == (run["status"] == "success")
+
+
+def test_views_equal_their_statements_on_the_tables_before_and_after_a_load(spark, data_dir):
+    def answer(stage):
+        return run_sql(own, f"SELECT '{stage}' AS stage, * FROM ({statement('series_in_views')})")
+
+    with open_duckdb(data_dir) as own:
+        before = answer("before")
+        own.execute(f"""
+            CREATE TABLE registered AS SELECT * REPLACE (row_number() OVER () AS series_id)
+                FROM ({statement("series_after_registration")});
+            CREATE TABLE loaded AS SELECT series_id, observation_date, value
+                FROM ({statement("observations_after_load")})
+                JOIN registered USING (source_name, source_series_id);
+            CREATE OR REPLACE VIEW series_metadata AS
+                SELECT source_id, registered.* EXCLUDE (source_name)
+                FROM registered JOIN data_sources USING (source_name);
+            CREATE OR REPLACE VIEW economic_observations AS FROM loaded""")
+        after = answer("after")
+    assert after.num_rows > before.num_rows
+    assert_same_result(loading.ingest_to_views(spark, data_dir), pa.concat_tables([before, after]))
