@@ -1,6 +1,7 @@
 """The command line, from an empty folder to a SQL answer. No connection is opened."""
 
 from macroloom import cli
+from macroloom.schemas import CATALOG_LINES
 from macroloom.sources.transports import Reply
 from tests.support.rows import metadata, values
 
@@ -31,6 +32,12 @@ def test_set_up_fetch_load_and_query(spark, tmp_path, capsys, monkeypatch):
     assert "FRESH" in capsys.readouterr().out
     assert run("sql", "SELECT usd_per_fx FROM fx_rates_normalized") == 0
     assert "0.8" in capsys.readouterr().out
+    assert run("load-new-runs", "--landing", landing) == 0
+    assert run("assign-types") == 0
+    assert "|assigned|FX " in capsys.readouterr().out
+    (tmp_path / "assets.csv").write_text(",".join(list(CATALOG_LINES.columns)[1:]) + "\n")
+    assert run("reconcile-catalog", "--catalog", str(tmp_path / "assets.csv")) == 0
+    assert "uncatalogued" in capsys.readouterr().out
     assert run("set-type", "--source", "VALET", "--type", "FX", "FXUSDCAD") == 0
     assert "|FX " in capsys.readouterr().out
     assert run("search", "title") == 0

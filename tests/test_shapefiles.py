@@ -238,3 +238,11 @@ def test_the_sample_layers_load_by_name_as_they_do_with_known_fields(spark, data
             field = (layer.name, name, "text" if kind == "string" else "number")
             expected.append((*field, rows[name].count(), rows[name].nunique(), *whole))
     assert tuples(queries.load_named_layers(spark, data_dir)) == sorted(expected)
+
+
+def test_a_landed_layer_goes_to_the_table_named_on_the_command_line(spark, warehouse, tmp_path):
+    landing, rows = str(tmp_path / "landing"), file_set("L", "a", [[SHELL]], {"ID": "N"}, ("3",))
+    table(spark, BOUNDARY_FILES, rows).write.parquet(landing)
+    command = ["--warehouse", warehouse.root, "load-layers", "--landing", landing, "L=lakes"]
+    assert cli.main(command) == 0
+    assert tuples(spark.read.parquet(f"{warehouse.root}/lakes"), "id", "srid") == [(3, 4269)]
