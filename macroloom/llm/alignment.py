@@ -32,3 +32,25 @@ def align_in_band(patterns: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray,
         np.minimum(cells[:, :-1], deleted, out=cells[:, :-1])
         cells = np.minimum.accumulate(cells - insertions, axis=1) + insertions
     return np.divmod(cells, _EDIT)
+
+
+def rows_within(patterns: np.ndarray, texts: np.ndarray, budget: int) -> np.ndarray:
+    """The rows for which `align_in_band` has a match of at most `budget` edits.
+
+    This is far cheaper for many rows: cells are narrow, and a row leaves once it is over budget.
+    """
+    length, rows = patterns.shape[1], np.arange(len(texts))
+    band = texts.shape[1] - length + 1
+    patterns, texts = (np.ascontiguousarray(side.T, np.uint32) for side in (patterns, texts))
+    cells = np.zeros((band, len(rows)), np.min_scalar_type(length + budget))
+    for place in range(length):
+        deleted = cells[1:] + 1
+        cells += texts[place : place + band] != patterns[place]
+        np.minimum(cells[:-1], deleted, out=cells[:-1])
+        for inserted in (2**power for power in range(budget.bit_length())):
+            np.minimum(cells[inserted:], cells[:-inserted] + inserted, out=cells[inserted:])
+        alive = cells.min(axis=0) <= budget
+        if 2 * np.count_nonzero(alive) < len(rows):
+            kept = (array.compress(alive, axis=-1) for array in (rows, cells, patterns, texts))
+            rows, cells, patterns, texts = kept
+    return rows[cells.min(axis=0) <= budget]

@@ -2,7 +2,8 @@
 
 If a passage of m characters matches with k edits, at least m + 1 - q(k + 1) of its q-grams survive,
 all within k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping bands of
-diagonals, and only the bands that reach this bound are aligned. No match is missed.
+diagonals, in a window that slides along each band, and only the passages that reach this bound are
+aligned. No passage within the `Tolerance` is missed, wherever in its item it starts.
 
 The corpus stays where it lies. The benchmark is broadcast in blocks of bounded size, and each block
 takes one scan.
@@ -17,26 +18,28 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.llm.alignment import align_in_band, stretches
+from macroloom.llm.alignment import align_in_band, rows_within, stretches
 from macroloom.llm.arrays import equal_runs, owners, ranges, slabs
 from macroloom.llm.characters import Characters, RollingHash, chunks, folded_word_character
 from macroloom.llm.documents import KEY, beside, key_columns, side_table, texts
 from macroloom.llm.packets import Batches
 from macroloom.sources.scratch import Scratch
 
-_MATCHES = "doc long, variant int, passage_id long, start long, end long, edits long"
+_MATCHES = "doc long, variant int, piece_id long, start long, end long, edits long"
 _CELLS_AT_ONCE = 2**20
+_PASSAGES_PER_PIECE = 2**12
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as a leak. Case is ignored, and all between two words counts as one blank.
 
-    An item is cut into passages of `passage_chars` that overlap by half, so that a quote of a part
+    Any `passage_chars` consecutive characters of an item are a passage, so that a quote of a part
     is found too. A shorter item is one passage, and one under `min_chars` is left out, because it
     would match by chance. A passage may differ in `edit_rate` of its characters, but in fewer than
     the number of whole q-grams that fit into it.
@@ -87,23 +90,23 @@ def _leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int
 ) -> DataFrame:
     cut = F.arrow_udf(lambda items: _cut_items(items, tolerance), "array<string>")
-    passages, measured = Scratch(docs.sparkSession, "passages").measured_table(
+    pieces, measured = Scratch(docs.sparkSession, "pieces").measured_table(
         benchmark.select("item_id", F.explode(cut("text")).alias("text"))
         .distinct()
-        .withColumn("passage_id", F.xxhash64("text")),
+        .withColumn("piece_id", F.xxhash64("text")),
         chars=F.sum(F.length("text")),
     )
     blocks = math.ceil((measured["chars"] or 1) / block_chars)
     corpus, scans = texts(docs, *key_columns()), []
     for block in range(blocks):
-        chosen = passages.where(F.pmod("passage_id", blocks) == block).select("passage_id", "text")
+        chosen = pieces.where(F.pmod("piece_id", blocks) == block).select("piece_id", "text")
         shared = docs.sparkSession.sparkContext.broadcast(chosen.distinct().toArrow())
-        scan = partial(_scan, passages=shared, tolerance=tolerance)
+        scan = partial(_scan, pieces=shared, tolerance=tolerance)
         scans.append(corpus.mapInArrow(scan, _MATCHES))
     leak = F.struct("item_id", "start", "end", "edits")
     leaks = (
         reduce(DataFrame.union, scans)
-        .join(passages.select("passage_id", "item_id"), "passage_id")
+        .join(pieces.select("piece_id", "item_id"), "piece_id")
         .groupBy(*KEY, "item_id")
         .agg(
             F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
@@ -115,34 +118,34 @@ def _leaks(
 
 
 def _cut_items(items: pa.Array, tolerance: Tolerance) -> pa.Array:
+    """Cut very long items so that they fit into blocks. Every passage lies whole in one piece."""
+    overlap = tolerance.passage_chars - 1
+
     def cut(text: str) -> list[str]:
-        last = max(len(text) - tolerance.passage_chars, 0)
-        starts = [*range(0, last, tolerance.passage_chars // 2), last]
-        passages = [text[start : start + tolerance.passage_chars] for start in starts]
-        return passages if len(text) >= tolerance.min_chars else []
+        starts = range(0, max(len(text) - overlap, 1), _PASSAGES_PER_PIECE)
+        pieces = [text[start : start + _PASSAGES_PER_PIECE + overlap] for start in starts]
+        return pieces if len(text) >= tolerance.min_chars else []
 
     parts = (Characters(chunk["text"]) for chunk in chunks([pa.record_batch({"text": items})]))
-    passages = [
-        cut(" ".join(words)) for part in parts for words in part.words(folded_word_character)
-    ]
-    return pa.array(passages, pa.list_(pa.string()))
+    pieces = [cut(" ".join(words)) for part in parts for words in part.words(folded_word_character)]
+    return pa.array(pieces, pa.list_(pa.string()))
 
 
-def _scan(batches: Batches, passages: Broadcast, tolerance: Tolerance) -> Batches:
-    index = _PassageIndex(passages.value["text"], tolerance)
-    ids = passages.value["passage_id"].to_numpy()
+def _scan(batches: Batches, pieces: Broadcast, tolerance: Tolerance) -> Batches:
+    index = _PassageIndex(pieces.value["text"], tolerance)
+    ids = pieces.value["piece_id"].to_numpy()
     for chunk in chunks(batches):
         characters = Characters(chunk["text"])
         spelled = characters.translated(lambda c: folded_word_character(c) or ord(" "), np.uint32)
         in_word = spelled != ord(" ")
         origins = np.flatnonzero(in_word | np.roll(in_word, 1))
         offsets = np.searchsorted(origins, characters.offsets)
-        for text, passage, start, end, edits in index.matches(spelled[origins], offsets):
+        for text, piece, start, end, edits in index.matches(spelled[origins], offsets):
             first, last = characters.offsets[text], characters.offsets[text + 1] - 1
             yield pa.record_batch(
                 {
                     **{name: chunk[name].take(text) for name in KEY},
-                    "passage_id": ids[passage],
+                    "piece_id": ids[piece],
                     "start": origins[start] - first,
                     "end": np.minimum(origins[end - 1] + 1, last) - first,
                     "edits": edits,
@@ -150,22 +153,32 @@ def _scan(batches: Batches, passages: Broadcast, tolerance: Tolerance) -> Batche
             )
 
 
+class _Window:
+    """For each piece, the width of its passages, their edit budget and the q-grams they need."""
+
+    def __init__(self, lengths: np.ndarray, chars: int, edit_rate: float, q: int) -> None:
+        self.widths = np.minimum(lengths, chars)
+        budgets = np.floor(self.widths * edit_rate + 1e-9).astype(int)
+        self.budgets = np.minimum(budgets, self.widths // q - 1)
+        self.needed = self.widths + 1 - q * (self.budgets + 1)
+
+
 class _PassageIndex:
-    """The places of all q-grams in a block of passages."""
-
-    def __init__(self, passages: pa.ChunkedArray, tolerance: Tolerance) -> None:
-        self._passages, self._hash, self._q = Characters(passages), RollingHash(), tolerance.q
-        self._lengths = np.diff(self._passages.offsets) - 1
-        budgets = np.floor(self._lengths * tolerance.edit_rate + 1e-9).astype(int)
-        self._budgets = np.minimum(budgets, self._lengths // self._q - 1)
-        self._needed = self._lengths + 1 - self._q * (self._budgets + 1)
+    """The places of all q-grams in a block of pieces."""
+
+    def __init__(self, pieces: pa.ChunkedArray, tolerance: Tolerance) -> None:
+        self._pieces, self._hash, self._q = Characters(pieces), RollingHash(), tolerance.q
+        self._lengths = np.diff(self._pieces.offsets) - 1
+        self._longest = self._lengths.max(initial=0)
+        self._window = _Window(self._lengths, tolerance.passage_chars, tolerance.edit_rate, self._q)
+        self._needed = self._window.needed
         # A band is two lanes wide, so the diagonals of any match fit into one band.
-        self._lane = self._budgets.max(initial=0) + 1
+        self._lane = self._window.budgets.max(initial=0) + 1
         self._reach = tolerance.passage_chars + 2 * self._lane
 
         counts = self._lengths - self._q + 1
-        grams = self._hash.windows(self._passages.codes.view(np.uint64), self._q)
-        grams = grams[ranges(self._passages.offsets[:-1], counts)]
+        grams = self._hash.windows(self._pieces.codes.view(np.uint64), self._q)
+        grams = grams[ranges(self._pieces.offsets[:-1], counts)]
         order = np.argsort(grams)
         self._owners, self._places = owners(counts)[order], ranges(0, counts)[order]
         self._firsts, self._counts = equal_runs(grams[order])
@@ -176,54 +189,111 @@ class _PassageIndex:
         self._possible[self._grams >> self._shift] = True
 
     def matches(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """(text, passage, start, end, edits) for texts that lie end to end from `offsets`."""
+        """(text, piece, start, end, edits) for texts that lie end to end from `offsets`."""
         grams = self._hash.windows(symbols, self._q)
         places = np.flatnonzero(self._possible[(grams >> self._shift).view(np.int64)])
         slots = np.minimum(np.searchsorted(self._grams, grams[places]), len(self._grams) - 1)
         shared = self._grams[slots] == grams[places]
-        for text, passage, diagonal in self._full_bands(places[shared], slots[shared], offsets):
-            for length in np.unique(self._lengths[passage]):
-                alike = np.flatnonzero(self._lengths[passage] == length)
-                for part in slabs(np.full(len(alike), length), _CELLS_AT_ONCE):
-                    some = alike[part]
-                    yield self._verify(symbols, offsets, text[some], passage[some], diagonal[some])
+        for hits in self._full_bands(places[shared], slots[shared], offsets):
+            for passages in self._full_passages(self._window, *hits):
+                yield self._verify(self._window, symbols, offsets, *passages)
 
     def _full_bands(
         self, places: np.ndarray, slots: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """(text, passage, lowest diagonal) of the bands with as many shared q-grams as needed."""
-        shape = (len(offsets), len(self._lengths), (offsets[-1] + self._reach) // self._lane + 2)
-        for part in slabs(self._counts[slots], _CELLS_AT_ONCE):
+        """The shared q-grams of the bands that have enough for a match, once per band and place.
+
+        They come as (band, place in the piece, text, piece, diagonal, the band's lowest diagonal),
+        in that order.
+        """
+        shape = (len(offsets), len(self._lengths), (offsets[-1] + self._longest) // self._lane + 2)
+        for part in slabs(self._counts[slots], _CELLS_AT_ONCE // 4):
             # Parts overlap by a whole match, so none is torn apart.
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self._reach))
             counts = self._counts[slots[part]]
             hits = ranges(self._firsts[slots[part]], counts)
             text = np.repeat(np.searchsorted(offsets, places[part], "right") - 1, counts)
-            diagonal = np.repeat(places[part], counts) - self._places[hits]
-            lane = (diagonal + self._reach) // self._lane
-            cells = np.ravel_multi_index((text, self._owners[hits], lane), shape)
-            cells, shared = np.unique(cells, return_counts=True)
-            shared[:-1] += shared[1:] * (np.diff(cells) == 1)
-            full = shared >= self._needed[cells // shape[2] % shape[1]]
-            text, passage, lane = np.unravel_index(cells[full], shape)
-            yield text, passage, lane * self._lane - self._reach
+            piece, place = self._owners[hits], self._places[hits]
+            diagonal = np.repeat(places[part], counts) - place
+            lane = (diagonal + self._longest) // self._lane
+            cells = np.ravel_multi_index((text, piece, lane), shape)
+            order = np.argsort(cells, stable=True)
+            firsts, shared = equal_runs(cells[order])
+            shared[:-1] += shared[1:] * (np.diff(cells[order[firsts]]) == 1)
+            full = shared >= self._needed[piece[order[firsts]]]
+            firsts, shared = firsts[full], shared[full]
+            lowest = lane[order[firsts]] * self._lane - self._longest
+            band, hits = owners(shared), order[ranges(firsts, shared)]
+            _, once = np.unique(band * self._longest + place[hits], return_index=True)
+            band, hits = band[once], hits[once]
+            yield band, place[hits], text[hits], piece[hits], diagonal[hits], lowest[band]
+
+    def _full_passages(
+        self,
+        window: _Window,
+        band: np.ndarray,
+        place: np.ndarray,
+        text: np.ndarray,
+        piece: np.ndarray,
+        diagonal: np.ndarray,
+        lowest: np.ndarray,
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The passages with as many q-grams in a band as needed, in batches of equal width.
+
+        They come as (text, piece, start in the piece, diagonal of the first shared q-gram, lowest).
+        """
+        # Each q-gram names the passages in which it is the first, so none is named twice.
+        width, last = window.widths[piece], np.arange(len(band)) + window.needed[piece] - 1
+        enough = (last < len(band)) & (band.take(last, mode="clip") == band)
+        after_previous = np.where(np.diff(band, prepend=-1) == 0, np.roll(place, 1) + 1, 0)
+        earliest = np.maximum(place.take(last, mode="clip") + self._q - width, after_previous)
+        counts = np.minimum(place, self._lengths[piece] - width) - earliest + 1
+        full = np.flatnonzero(enough & (counts > 0))
+        for length in np.unique(width[full]):
+            alike = full[width[full] == length]
+            for part in slabs(counts[alike] * length, _CELLS_AT_ONCE):
+                some = alike[part]
+                hit, start = np.repeat(some, counts[some]), ranges(earliest[some], counts[some])
+                yield text[hit], piece[hit], start, diagonal[hit], lowest[hit]
 
     def _verify(
         self,
+        window: _Window,
         symbols: np.ndarray,
         offsets: np.ndarray,
         text: np.ndarray,
-        passage: np.ndarray,
+        piece: np.ndarray,
+        place: np.ndarray,
         diagonal: np.ndarray,
+        lowest: np.ndarray,
     ) -> tuple[np.ndarray, ...]:
-        """Align equally long passages in their bands, widened by a lane on either side."""
-        length, first = self._lengths[passage[0]], diagonal - self._lane
-        low, high = offsets[text], offsets[text + 1]
-        patterns = self._passages.codes[self._passages.offsets[passage, None] + np.arange(length)]
-        around = stretches(symbols, first, length + 4 * self._lane, low, high)
-        edits, starts = align_in_band(patterns, around)
-        rows, best = np.arange(len(text)), edits.argmin(axis=1)
-        start = np.maximum(first + starts[rows, best], low)
-        end, edits = np.minimum(first + best + length, high), edits[rows, best]
-        close = edits <= self._budgets[passage]
-        return text[close], passage[close], start[close], end[close], edits[close]
+        """Align equally long passages in their bands, widened by a lane on either side.
+
+        Verbatim ones need no alignment. The matches of a text and a piece are summed up as one.
+        """
+        length, low, high = window.widths[piece[0]], offsets[text], offsets[text + 1]
+        passages = sliding_window_view(self._pieces.codes, length)
+        patterns = passages[self._pieces.offsets[piece] + place]
+        start, end, edits = diagonal + place, diagonal + place + length, np.zeros(len(text), int)
+        close = (patterns == stretches(symbols, start, length, low, high)).all(axis=1)
+        edited, first = np.flatnonzero(~close), lowest + place - self._lane
+        if len(edited):
+            span = length + 4 * self._lane
+            around = stretches(symbols, first[edited], span, low[edited], high[edited])
+            within = rows_within(patterns[edited], around, int(window.budgets[piece[0]]))
+            edited, around = edited[within], around[within]
+        if len(edited):
+            costs, starts = align_in_band(patterns[edited], around)
+            rows, best = np.arange(len(edited)), costs.argmin(axis=1)
+            start[edited] = np.maximum(first[edited] + starts[rows, best], low[edited])
+            end[edited] = np.minimum(first[edited] + best + length, high[edited])
+            edits[edited], close[edited] = costs[rows, best], True
+        close = np.flatnonzero(close)
+        pairs, _ = equal_runs(text[close], piece[close])
+        return (
+            text[close[pairs]],
+            piece[close[pairs]],
+            np.minimum.reduceat(start[close], pairs),
+            np.maximum.reduceat(end[close], pairs),
+            np.minimum.reduceat(edits[close], pairs),
+        )

@@ -20,6 +20,28 @@ def garbled(rng, text, edits):
     return text
 
 
+def best_window(item, text, chars):
+    """The fewest edits with which any `chars` consecutive characters of the item fit the text."""
+    text = " ".join(text.split()) + " "
+    windows = [item[start : start + chars] for start in range(max(len(item) - chars, 0) + 1)]
+    verbatim = any(window in text for window in windows)
+    return 0 if verbatim else min(fewest_edits(window, text) for window in windows)
+
+
+def plain_leaks(texts, items):
+    """(doc_id, item_id, edits), by aligning every passage of every item with every text."""
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            width = min(len(item), 100)
+            if (edits := best_window(item, text, 100)) <= width * 8 // 100 and edits < width // 10:
+                yield doc_id, item_id, edits
+
+
+def found_leaks(spark, texts, items):
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    return [(row.doc_id, leak.item_id, leak.edits) for row in found.collect() for leak in row.leaks]
+
+
 @pytest.mark.parametrize("block_chars", [2_000_000, 120])
 def test_exactly_the_matches_within_the_budget_are_found(spark, block_chars):
     rng = random.Random(17)
@@ -43,6 +65,28 @@ def test_exactly_the_matches_within_the_budget_are_found(spark, block_chars):
     assert bag(leaks) == bag(expected)
 
 
+def test_a_quote_as_long_as_a_passage_is_found_at_every_offset(spark):
+    rng = random.Random(23)
+    item = prose(rng, 60)[:160].strip()
+    quotes = [item[start : start + 100] for start in range(len(item) - 99)]
+    texts = [f"xx{quote}xx" for quote in quotes]
+    texts += [garbled(rng, quote, 5 + n % 12) for n, quote in enumerate(quotes)]
+    expected = list(plain_leaks(texts, [item]))
+    assert expected[: len(quotes)] == [(n, 0, 0) for n in range(len(quotes))]
+    assert len(quotes) + 10 < len(expected) < len(texts) - 10
+    assert bag(found_leaks(spark, texts, [item])) == bag(expected)
+
+
+def test_no_passage_is_lost_between_the_pieces_of_a_long_item(spark):
+    item = prose(random.Random(24), 800)
+    # Deliberately corrupted text, made up for the test: every twelfth character is wrong.
+    texts = [
+        "xx" + "".join("z" if n % 12 == 8 else c for n, c in enumerate(item[at : at + 100])) + "xx"
+        for at in [*range(3980, 4200), len(item) - 100]
+    ]
+    assert bag(found_leaks(spark, texts, [item])) == bag((n, 0, 8) for n in range(len(texts)))
+
+
 def test_quotes_are_found_despite_case_punctuation_cuts_and_odd_rows(spark):
     rng = random.Random(18)
     item, filler = "Émile " + prose(rng, 70, "ba di fu go pe"), prose(rng, 200_000)
