@@ -30,7 +30,7 @@ from macroloom.llm.documents import KEY, beside, key_columns, side_table, texts
 from macroloom.llm.packets import Batches
 from macroloom.sources.scratch import Scratch
 
-_MATCHES = "doc long, variant int, piece_id long, start long, end long, edits long"
+_MATCHES = "doc long, variant int, piece_id long, kind long, start long, end long, edits long"
 _CELLS_AT_ONCE = 2**20
 _PASSAGES_PER_PIECE = 2**12
 
@@ -43,18 +43,35 @@ class Tolerance:
     is found too. A shorter item is one passage, and one under `min_chars` is left out, because it
     would match by chance. A passage may differ in `edit_rate` of its characters, but in fewer than
     the number of whole q-grams that fit into it.
+
+    Shorter quotes, such as one line of an item, count if they are nearly verbatim: any run of
+    `run_chars` characters is searched like a passage, but may differ only in `run_edit_rate`.
     """
 
     passage_chars: int = 100
     min_chars: int = 30
     edit_rate: float = 0.08
     q: int = 10
+    run_chars: int = 50
+    run_edit_rate: float = 0.04
 
     def __post_init__(self) -> None:
         if not 1 < self.q <= self.min_chars <= self.passage_chars:
             raise ValueError("1 < q <= min_chars <= passage_chars is required")
-        if not 0 <= self.edit_rate < 1 / self.q:
-            raise ValueError("edit_rate must lie below 1 / q, or no q-gram need survive")
+        if self.run_chars < self.q:
+            raise ValueError("q <= run_chars is required")
+        if not all(0 <= rate < 1 / self.q for _, rate in self.windows):
+            raise ValueError("each edit_rate must lie below 1 / q, or no q-gram need survive")
+
+    @property
+    def windows(self) -> list[tuple[int, float]]:
+        """The width and the edit rate of passages, and of runs."""
+        return [(self.passage_chars, self.edit_rate), (self.run_chars, self.run_edit_rate)]
+
+    @property
+    def widest(self) -> int:
+        """The most characters of an item that one match takes."""
+        return max(self.passage_chars, self.run_chars)
 
 
 def find_leaks(
@@ -67,9 +84,10 @@ def find_leaks(
 
     `leaks` has one struct per item found, in the order of their ids: `item_id`, the `start` and
     `end` (code points, end exclusive) of the stretch with all its matches, and the `edits` of the
-    best one. Whole texts are searched. Null and empty texts leak nothing, and as items they match
-    nothing. Items that share an id, null included, are reported as one. Null and repeated document
-    ids pass through, other columns are ignored, and an empty benchmark leaves every list empty.
+    best passage, or of the best run if no passage matches. Whole texts are searched. Null and empty
+    texts leak nothing, and as items they match nothing. Items that share an id, null included, are
+    reported as one. Null and repeated document ids pass through, other columns are ignored, and an
+    empty benchmark leaves every list empty.
     """
     leaks = _leaks(docs, benchmark, tolerance, block_chars)
     return beside(docs, leaks).select("row.doc_id", F.coalesce("leaks", F.array()).alias("leaks"))
@@ -109,7 +127,9 @@ def _leaks(
         .join(pieces.select("piece_id", "item_id"), "piece_id")
         .groupBy(*KEY, "item_id")
         .agg(
-            F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.min(F.struct("kind", "edits"))["edits"].alias("edits"),
         )
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
@@ -119,7 +139,7 @@ def _leaks(
 
 def _cut_items(items: pa.Array, tolerance: Tolerance) -> pa.Array:
     """Cut very long items so that they fit into blocks. Every passage lies whole in one piece."""
-    overlap = tolerance.passage_chars - 1
+    overlap = tolerance.widest - 1
 
     def cut(text: str) -> list[str]:
         starts = range(0, max(len(text) - overlap, 1), _PASSAGES_PER_PIECE)
@@ -140,12 +160,13 @@ def _scan(batches: Batches, pieces: Broadcast, tolerance: Tolerance) -> Batches:
         in_word = spelled != ord(" ")
         origins = np.flatnonzero(in_word | np.roll(in_word, 1))
         offsets = np.searchsorted(origins, characters.offsets)
-        for text, piece, start, end, edits in index.matches(spelled[origins], offsets):
+        for kind, text, piece, start, end, edits in index.matches(spelled[origins], offsets):
             first, last = characters.offsets[text], characters.offsets[text + 1] - 1
             yield pa.record_batch(
                 {
                     **{name: chunk[name].take(text) for name in KEY},
                     "piece_id": ids[piece],
+                    "kind": np.full(len(text), kind),
                     "start": origins[start] - first,
                     "end": np.minimum(origins[end - 1] + 1, last) - first,
                     "edits": edits,
@@ -170,11 +191,11 @@ class _PassageIndex:
         self._pieces, self._hash, self._q = Characters(pieces), RollingHash(), tolerance.q
         self._lengths = np.diff(self._pieces.offsets) - 1
         self._longest = self._lengths.max(initial=0)
-        self._window = _Window(self._lengths, tolerance.passage_chars, tolerance.edit_rate, self._q)
-        self._needed = self._window.needed
+        self._windows = [_Window(self._lengths, *window, self._q) for window in tolerance.windows]
+        self._needed = np.min([window.needed for window in self._windows], axis=0)
         # A band is two lanes wide, so the diagonals of any match fit into one band.
-        self._lane = self._window.budgets.max(initial=0) + 1
-        self._reach = tolerance.passage_chars + 2 * self._lane
+        self._lane = max(window.budgets.max(initial=0) for window in self._windows) + 1
+        self._reach = tolerance.widest + 2 * self._lane
 
         counts = self._lengths - self._q + 1
         grams = self._hash.windows(self._pieces.codes.view(np.uint64), self._q)
@@ -188,15 +209,16 @@ class _PassageIndex:
         self._possible = np.zeros(2 ** (64 - self._shift), bool)
         self._possible[self._grams >> self._shift] = True
 
-    def matches(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """(text, piece, start, end, edits) for texts that lie end to end from `offsets`."""
+    def matches(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """(kind of window, text, piece, start, end, edits) for texts end to end from `offsets`."""
         grams = self._hash.windows(symbols, self._q)
         places = np.flatnonzero(self._possible[(grams >> self._shift).view(np.int64)])
         slots = np.minimum(np.searchsorted(self._grams, grams[places]), len(self._grams) - 1)
         shared = self._grams[slots] == grams[places]
         for hits in self._full_bands(places[shared], slots[shared], offsets):
-            for passages in self._full_passages(self._window, *hits):
-                yield self._verify(self._window, symbols, offsets, *passages)
+            for kind, window in enumerate(self._windows):
+                for passages in self._full_passages(window, *hits):
+                    yield kind, *self._verify(window, symbols, offsets, *passages)
 
     def _full_bands(
         self, places: np.ndarray, slots: np.ndarray, offsets: np.ndarray

@@ -1,6 +1,7 @@
 """The q-gram filter against unfiltered alignment."""
 
 import random
+from functools import cache
 
 import pytest
 
@@ -20,6 +21,7 @@ def garbled(rng, text, edits):
     return text
 
 
+@cache
 def best_window(item, text, chars):
     """The fewest edits with which any `chars` consecutive characters of the item fit the text."""
     text = " ".join(text.split()) + " "
@@ -29,12 +31,14 @@ def best_window(item, text, chars):
 
 
 def plain_leaks(texts, items):
-    """(doc_id, item_id, edits), by aligning every passage of every item with every text."""
+    """(doc_id, item_id, edits), by aligning every passage and run of every item with every text."""
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
             width = min(len(item), 100)
             if (edits := best_window(item, text, 100)) <= width * 8 // 100 and edits < width // 10:
                 yield doc_id, item_id, edits
+            elif len(item) >= 50 and (edits := best_window(item, text, 50)) <= 2:
+                yield doc_id, item_id, edits
 
 
 def found_leaks(spark, texts, items):
@@ -51,13 +55,7 @@ def test_exactly_the_matches_within_the_budget_are_found(spark, block_chars):
         for item in items
         for n in range(36)
     ]
-    expected = [
-        (doc_id, item_id, edits)
-        for doc_id, text in enumerate(texts)
-        for item_id, item in enumerate(items)
-        if (edits := fewest_edits(item, f"{text} ")) <= len(item) * 8 // 100
-        and edits < len(item) // 10
-    ]
+    expected = list(plain_leaks(texts, items))
     docs = documents(spark, enumerate(texts))
     found = find_leaks(docs, benchmark(spark, enumerate(items)), block_chars=block_chars).collect()
     assert 40 < len(expected) < 120
@@ -77,6 +75,18 @@ def test_a_quote_as_long_as_a_passage_is_found_at_every_offset(spark):
     assert bag(found_leaks(spark, texts, [item])) == bag(expected)
 
 
+def test_a_nearly_verbatim_run_is_found_at_every_offset(spark):
+    rng = random.Random(25)
+    item = prose(rng, 60)[:105].strip()
+    quotes = [item[start : start + 50] for start in range(len(item) - 49)]
+    texts = [f"xx{quote}xx" for quote in quotes]
+    texts += [garbled(rng, quote, 1 + n % 5) for n, quote in enumerate(quotes)]
+    expected = list(plain_leaks(texts, [item]))
+    assert expected[: len(quotes)] == [(n, 0, 0) for n in range(len(quotes))]
+    assert len(quotes) + 10 < len(expected) < len(texts) - 10
+    assert bag(found_leaks(spark, [*texts, prose(rng, 100_000)], [item])) == bag(expected)
+
+
 def test_no_passage_is_lost_between_the_pieces_of_a_long_item(spark):
     item = prose(random.Random(24), 800)
     # Deliberately corrupted text, made up for the test: every twelfth character is wrong.
@@ -100,18 +110,19 @@ def test_quotes_are_found_despite_case_punctuation_cuts_and_odd_rows(spark):
         (6, item[:60]),
         (7, item[60:120]),
         (8, "too short to tell"),
+        (9, item[60:100]),
         (None, item),
         (9006, item),
     ]
     docs = documents(spark, rows + ODD_ROWS)
     found = find_leaks(docs, benchmark(spark, items)).collect()
     assert bag((row.doc_id, leak.item_id) for row in found for leak in row.leaks) == bag(
-        [(1, 1), (2, 1), (3, 1), (4, 1), (5, None), (None, 1), (9006, 1)]
+        [(1, 1), (2, 1), (3, 1), (4, 1), (5, None), (6, 1), (7, 1), (None, 1), (9006, 1)]
     )
     assert dict(found)[1] == [(1, 2, 2 + len(item), 0)]
     assert len(found) == len(rows + ODD_ROWS)
     kept = drop_contaminated(docs, benchmark(spark, items))
-    assert kept.columns == docs.columns and bag(kept, "doc_id", "text") == bag(rows[5:8] + ODD_ROWS)
+    assert kept.columns == docs.columns and bag(kept, "doc_id", "text") == bag(rows[7:9] + ODD_ROWS)
 
 
 def test_empty_tables_and_an_impossible_tolerance(spark):

@@ -57,6 +57,26 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, item):
     assert mixed.keys() <= bag(docs).keys() and max(mixed.values()) == 2
 
 
+def test_a_quote_goes_although_the_line_stage_took_its_inner_lines(spark, tmp_path):
+    rng = random.Random(26)
+    first, inner, last = prose(rng, 5), prose(rng, 30), prose(rng, 30)[:56].strip()
+    item = f"{first}\n{inner}\n{last}"
+    texts = [f"{prose(rng, 40)} {item} {prose(rng, 40)}" for _ in range(2)]
+    texts += [prose(rng, 80) for _ in range(10)]
+    rows = [(n, text, "xx", "src0", len(text)) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, DOCUMENTS.ddl)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+        kept[name] = dict(docs["doc_id", "text"].collect())
+    assert f"{first}\n{last}" in kept["simhash_near_dedup"][1]
+    assert kept["benchmark_decontamination"].keys() == set(range(2, 12))
+    assert kept["source_mixing"] and kept["source_mixing"].keys() <= set(range(2, 12))
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == list(DOCUMENTS.columns) and result.isEmpty()
