@@ -8,7 +8,7 @@ least out of place.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -25,14 +25,25 @@ from macroloom.sources.parquet import spread
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 _CODE_POINT_BITS = 21
+# Unrelated languages of one script score about 0.25, so no floor needs to be higher than this.
+_HIGHEST_FLOOR = 0.35
+_FLOOR_QUANTILE = 0.01
+# Labelled texts score higher than new ones, since the profiles were learned from them.
+_FLOOR_MARGIN = 0.75
+_SCORE_STEPS = 1000
+_LENGTH_CLASSES = 34
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """Each language's n-grams, most frequent first. An n-gram has 21 bits per code point."""
+    """Each language's n-grams, most frequent first, and the `labelled` texts that they come from.
+
+    An n-gram has 21 bits per code point.
+    """
 
     grams: dict[str, list[int]]
     size: int
+    labelled: DataFrame = field(compare=False, repr=False)
 
 
 def learn_profiles(docs: DataFrame, size: int = 400) -> Profiles:
@@ -55,7 +66,7 @@ def learn_profiles(docs: DataFrame, size: int = 400) -> Profiles:
     )
     if len(profiles) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
-    return Profiles(dict(sorted(profiles)), size)
+    return Profiles(dict(sorted(profiles)), size, labelled)
 
 
 def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -67,34 +78,73 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     guess = _guesser(docs, profiles)("text").alias("guess")
-    return texts(docs, "doc_id").select("doc_id", guess).select("doc_id", "guess.*")
+    guesses = texts(docs, "doc_id").select("doc_id", guess)
+    return guesses.select("doc_id", "guess.lang_pred", "guess.score")
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.35) -> DataFrame:
-    """The rows, with all their columns, that `identify_languages` scores above `min_score`.
+def keep_known_languages(
+    docs: DataFrame, profiles: Profiles, min_score: float | None = None
+) -> DataFrame:
+    """The rows, with all their columns, that `identify_languages` scores above a floor.
 
-    A text scores 0.45 to 0.9 in its own language, about 0.25 in an unrelated one of the same
-    script, and 0 in another script. So foreign texts and random codes go, as do texts that are null
-    or have no letter. Repeated rows and null ids pass through, a null `lang` is filled with the
+    Short texts and large alphabets score low even in their own language. So unless `min_score` sets
+    one floor for all, each language and length gets its own from the scores of the labelled texts.
+    Foreign texts and random codes go, as do texts that are null, have no letter or share no n-gram
+    with any profile. Repeated rows and null ids pass through, a null `lang` is filled with the
     prediction, and no rows give no rows.
     """
     # Generating the guess keeps the filter from being pushed below it and computing it twice.
     guess = F.inline(F.array(_guesser(docs, profiles)("text")))
+    guesses = spread(docs).select(F.struct("*").alias("row"), guess)
+    if min_score is None:
+        guesses = guesses.join(F.broadcast(_floors(profiles)), ["lang_pred", "length_class"])
+    else:
+        guesses = guesses.withColumn("floor", F.lit(min_score))
     row = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
-    return (
-        spread(docs)
-        .select(F.struct("*").alias("row"), guess)
-        .where(F.col("score") > min_score)
-        .select(row.alias("row"))
-        .select("row.*")
+    return guesses.where(F.col("score") > F.col("floor")).select(row.alias("row")).select("row.*")
+
+
+def _floors(profiles: Profiles) -> DataFrame:
+    """The `floor` of each `lang_pred` and `length_class`: a margin below nearly all known scores.
+
+    Every labelled text is cut into excerpts of 1, 2, 4, ... characters, so that long texts also
+    show how short ones score. Only a quantile per language and class leaves the cluster.
+    """
+    labelled = profiles.labelled.where(F.col("text") != "")
+    excerpts = """explode(transform(sequence(0, int(log2(length(text)))),
+                                    n -> substr(text, shiftleft(1, n), shiftleft(1, n)))) AS text"""
+    # Rounding bounds the number of distinct values that the quantile holds.
+    low = F.percentile(F.floor(F.col("score") * _SCORE_STEPS), _FLOOR_QUANTILE) / _SCORE_STEPS
+    quantiles = (
+        labelled.selectExpr(excerpts)
+        .select(F.inline(F.array(_guesser(labelled, profiles)("text"))))
+        .where(F.col("score") > 0)
+        .groupBy("lang_pred", "length_class")
+        .agg(low)
     )
+    known = {lang: {} for lang in profiles.grams}
+    for lang, length_class, score in quantiles.collect():
+        known[lang][length_class] = _FLOOR_MARGIN * score
+
+    def floor(lang: str, length_class: int) -> float:
+        # A class may have few excerpts or none, so the two nearest ones that have any decide.
+        nearest = sorted(known[lang], key=lambda other: (abs(other - length_class), other))[:2]
+        return min([_HIGHEST_FLOOR, *(known[lang][other] for other in nearest)])
+
+    schema = pa.schema({"lang_pred": pa.string(), "length_class": pa.int32(), "floor": "float64"})
+    floors = [
+        {"lang_pred": lang, "length_class": length_class, "floor": floor(lang, length_class)}
+        for lang in known
+        for length_class in range(_LENGTH_CLASSES)
+    ]
+    return labelled.sparkSession.createDataFrame(pa.Table.from_pylist(floors, schema))
 
 
 def _guesser(docs: DataFrame, profiles: Profiles):
     shared = docs.sparkSession.sparkContext.broadcast(profiles.grams)
     size = profiles.size
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, length_class int")
     def guess(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array([*shared.value, UNDETERMINED], object)
         known = pd.Index(sorted(set().union(*shared.value.values())), dtype=np.int64)
@@ -105,16 +155,20 @@ def _guesser(docs: DataFrame, profiles: Profiles):
         for column in columns:
             parts = chunks([pa.record_batch({"text": column})])
             found = [_nearest(Characters(part["text"]), known, ranks, size) for part in parts]
-            best, score = map(np.concatenate, zip(*found))
-            yield pa.StructArray.from_arrays([pa.array(names[best]), score], ["lang_pred", "score"])
+            best, *measures = map(np.concatenate, zip(*found))
+            fields = ["lang_pred", "score", "length_class"]
+            yield pa.StructArray.from_arrays([pa.array(names[best]), *measures], fields)
 
     return guess
 
 
 def _nearest(
     characters: Characters, known: pd.Index, ranks: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the row of `ranks` nearest to its profile, and the score."""
+) -> tuple[np.ndarray, ...]:
+    """For each text, the row of `ranks` nearest to its profile, the score, and its length class.
+
+    The class rises by one whenever the number of distinct n-grams doubles.
+    """
     count = len(characters.offsets) - 1
     text, gram, frequency = _count_grams(characters, np.arange(count))
     rarity = frequency.max(initial=0) - frequency
@@ -129,7 +183,8 @@ def _nearest(
     letters = characters.translated(str.isalpha, bool)
     has_letter = np.logical_or.reduceat(letters, characters.offsets[:-1])
     score = 1 - distances.min(axis=0) / (size * np.maximum(lengths, 1))
-    return np.where(has_letter, distances.argmin(axis=0), -1), np.where(has_letter, score, 0.0)
+    best = np.where(has_letter, distances.argmin(axis=0), -1)
+    return best, np.where(has_letter, score, 0.0), np.frexp(distinct)[1]
 
 
 def _count_by_language(batches: Batches) -> Batches:

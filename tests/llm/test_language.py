@@ -79,6 +79,37 @@ def test_an_unknown_language_goes_although_it_shares_the_script(spark, labelled)
     assert bag(kept, "text") == bag((text,) for text in own)
 
 
+def test_the_default_floors_keep_the_odd_rows_of_a_learned_language(spark, labelled):
+    profiles = learn_profiles(documents(spark, [*labelled, *((*row, "dd") for row in ODD_ROWS)]))
+    docs = documents(spark, [*labelled, *ODD_ROWS, (1, "שלום עולם", "aa"), (2, "кода нире")])
+    kept = keep_known_languages(docs, profiles)
+    assert kept.columns == docs.columns
+    with_letters = [row for row in ODD_ROWS if re.search("[a-z]", row[1] or "")]
+    assert bag(kept, "doc_id", "text") == bag(
+        row[:2] for row in [*labelled, *with_letters, (2, "кода нире")]
+    )
+    assert kept.where("text = 'кода нире'").first().lang == "cc"
+
+
+def test_short_texts_and_large_alphabets_of_a_learned_language_stay(spark, labelled):
+    rng = random.Random(27)
+    # Two languages made up for the test: one of 3,000 letters, and one of many Greek syllables.
+    letters, weights = [chr(0x4E00 + n) for n in range(3000)], [1 / n for n in range(1, 3001)]
+    syllables = " ".join(a + b for a in "βγδζθκλμνξπρστφχ" for b in "αεηιουω")
+
+    def signs(count):
+        return "".join(rng.choices(letters, weights, k=count))
+
+    rows = [(n, signs(1000), "dd") for n in range(60)]
+    rows += [(n, prose(rng, 200, syllables), "ee") for n in range(60)]
+    own = [signs(count) for count in (20, 50, 200, 5000) for _ in range(20)]
+    own += prose(rng, 200, syllables).split()
+    foreign = [prose(rng, 300, "dzi wy prz sza cy go bra"), "שלום עולם"]
+    profiles = learn_profiles(documents(spark, labelled + rows))
+    kept = keep_known_languages(documents(spark, enumerate(own + foreign)), profiles)
+    assert bag(kept, "text") == bag((text,) for text in own)
+
+
 def test_without_labels_every_language_is_undetermined(spark):
     profiles = learn_profiles(documents(spark, []))
     found = identify_languages(documents(spark, ODD_ROWS), profiles)
