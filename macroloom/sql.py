@@ -21,6 +21,7 @@ _CORE_TABLES = (SOURCES, SERIES, OBSERVATIONS)
 _OPTIONAL_TABLES = (FEED, RUN_LOG, BOUNDARIES)
 # The radius lookup has a grid for each of these reaches; the last exceeds the earth's diameter.
 _REACHES_KM = (25, 200, 1600, 12800)
+_NEAREST_BUCKETS = 64
 
 
 def _in_space(lon: str, lat: str) -> dict[str, str]:
@@ -126,10 +127,18 @@ def _functions(as_of: date) -> list[str]:
             RETURNS TABLE RETURN
             SELECT DISTINCT * FROM ({from_site} FROM series_cells WHERE {in_cell_of_site})
             WHERE distance_km <= {radius}""",
+        # Ranking within buckets first shares a site's series among tasks. The final ranking sees
+        # only the nearest of each bucket.
         f"""find_nearest_series(site_lat DOUBLE, site_lon DOUBLE, wanted_rows INT DEFAULT 10)
             RETURNS TABLE RETURN
-            SELECT * FROM (SELECT row_number() OVER (ORDER BY distance_km, series_id) AS rank, *
-                           FROM ({from_site} FROM series_locations) WHERE distance_km IS NOT NULL)
+            SELECT * FROM (
+                SELECT row_number() OVER (ORDER BY distance_km, series_id) AS rank,
+                       series_id, source_series_id, series_name, distance_km
+                FROM (SELECT *, row_number() OVER (
+                                    PARTITION BY pmod(xxhash64(series_id), {_NEAREST_BUCKETS})
+                                    ORDER BY distance_km, series_id) AS bucket_rank
+                      FROM ({from_site} FROM series_locations) WHERE distance_km IS NOT NULL)
+                WHERE bucket_rank <= wanted_rows)
             WHERE rank <= wanted_rows""",
         f"""distance_between_sources(source_a STRING, source_b STRING) RETURNS TABLE RETURN
             SELECT {great_circle_sql("a.lon", "a.lat", "b.lon", "b.lat")} AS distance_km

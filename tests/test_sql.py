@@ -1,5 +1,7 @@
 """The published lookups give the same values as the operators that they stand for."""
 
+import re
+
 import pytest
 
 from macroloom import sql
@@ -103,6 +105,30 @@ def test_the_nearest_series_to_one_site_are_a_partial_top_k(spark, capsys):
     assert "TakeOrderedAndProject" in plan and "NestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize(
+    "call",
+    [
+        "find_nearest_series(40.7, -74.0, 2000)",
+        "sites, LATERAL find_nearest_series(lat, lon)",
+        "sites, LATERAL find_nearest_series(lat, lon, int(request_id % 5))",
+    ],
+)
+def test_only_the_nearest_of_each_bucket_reach_the_final_ranking(call, spark, capsys):
+    spark.sql(f"SELECT * FROM {call}").explain()
+    _, final, in_buckets = capsys.readouterr().out.split("Window [")
+    assert re.search(r"Filter .*bucket_rank#\d+ <=", final)
+    assert "pmod(xxhash64(series_id" in in_buckets
+
+
+def test_each_site_may_want_its_own_number_of_nearest_series(spark, duck):
+    found = spark.sql(
+        """SELECT request_id, rank, series_id, source_series_id, distance_km FROM sites,
+           LATERAL find_nearest_series(lat, lon, int(request_id % 5))"""
+    )
+    expected = f"FROM ({statement('nearest_series')}) WHERE rank <= request_id % 5"
+    assert_same_result(found, run_sql(duck, expected))
+
+
 def test_views_show_a_load_without_being_published_again(spark, warehouse, snapshot):
     setup.initialize(warehouse, NOW)
     sql.publish(warehouse, AS_OF)
