@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import zlib
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom.functions.arrays import items, list_lengths
 from macroloom.llm import (
     decontamination,
     embedding_dedup,
@@ -18,15 +22,22 @@ from macroloom.llm import (
     tokens,
 )
 from macroloom.llm.lines import dedup
+from macroloom.llm.packets import Batches
+from macroloom.llm.phrases import collocations
 from macroloom.llm.pii import detect
 from macroloom.llm.quality import classifier
 from macroloom.llm.quality.kneser_ney import KneserNey
 from macroloom.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS
+from macroloom.llm.token_store.store import write_token_store
+from macroloom.sources.scratch import temporary_folder
 from macroloom.sources.tables import Snapshot
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+END_OF_DOCUMENT_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
+PHRASES_PER_LANGUAGE = 2000
+PHRASE_COLLOCATIONS_SQL = Path(__file__).with_name("phrase_collocations.sql").read_text("utf-8")
 
 
 def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,3 +132,29 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     guesses = language.identify_languages(docs, language.learn_profiles(docs.where(~held_out)))
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's strongest phrases of two to five words that occur a hundred times or more."""
+    phrases = collocations.mine_collocations(Snapshot(spark, sf_dir).read(DOCUMENTS))
+    return collocations.top_collocations(phrases.drop("n_left", "n_right"), PHRASES_PER_LANGUAGE)
+
+
+def token_shards(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token ids, fetch each by its key, and give its place and checksum."""
+    path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
+    docs, folder = Snapshot(spark, sf_dir).read(DOCUMENTS), temporary_folder(spark, "tokens")
+    store = write_token_store(docs, path, f"{folder}/store", END_OF_DOCUMENT_ID)
+    digests = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return store.fetch(store.documents).mapInArrow(_digest_ids, digests)
+
+
+def _digest_ids(batches: Batches) -> Batches:
+    for batch in batches:
+        counts = list_lengths(batch["ids"]).astype(np.int64)
+        ids = np.split(items(batch["ids"]).to_numpy().astype("<u4"), np.cumsum(counts)[:-1])
+        checksums = np.fromiter(map(zlib.crc32, ids), np.int64, len(counts))
+        missing = batch["ids"].is_null().to_numpy(zero_copy_only=False)
+        digests = [pa.array(column, mask=missing) for column in (counts, checksums)]
+        names = ["doc_id", "start", "n_tokens", "ids_crc32"]
+        yield pa.record_batch([batch["doc_id"], batch["start"], *digests], names)
