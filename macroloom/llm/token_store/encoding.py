@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 from itertools import chain, product
 
@@ -9,21 +10,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from macroloom.functions.arrays import list_lengths, nest
 from macroloom.llm.characters import ASCII_SPACES, utf8
 from macroloom.llm.words import Words
 
 _REMEMBERED_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 256
-_PROBE_WORDS = ("a", "Word", "it's", "12", "--", "é", "́", "東京")
+_WORDS_PER_CALL = 1024
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
+_PROBE_WORDS = ("a", "unBelievable,", "End.", "it's", "12", "--", "é", "\u0301", "東京")
 
 
 class Encoder:
     """A tokenizer that adds no special tokens, and neither truncates nor pads.
 
-    If it drops white space and no token reaches across any, a text's ids are those of its words.
-    The library then encodes each distinct word once, and a bounded number of them is remembered.
+    Some tokenizers drop white space and mark the ends of words. For those, a text's ids are the ids
+    of its words. The library then encodes each distinct word once, and a bounded number of them is
+    remembered. All other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -36,6 +40,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark gives each task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -46,21 +52,46 @@ class Encoder:
         """The greatest id of the vocabulary."""
         return max(self._tokenizer.get_vocab().values())
 
+    @cached_property
+    def _bare(self) -> Tokenizer:
+        """The model alone, for words that are normalized and split already."""
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = WhitespaceSplit()
+        return tokenizer
+
+    @cached_property
+    def _spellings(self) -> dict[str, str]:
+        """What the model gets to see of each Latin letter that stays in one piece."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = map(normalizer.normalize_str if normalizer else str, _LATIN_LETTERS)
+        pieces = map((splitter or WhitespaceSplit()).pre_tokenize_str, normalized)
+        return {letter: own[0][0] for letter, own in zip(_LATIN_LETTERS, pieces) if len(own) == 1}
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        ends = np.zeros(self.highest_id + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = self._tokenizer.get_vocab()
+            ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
+
     @cached_property
     def works_by_word(self) -> bool:
-        """Whether words of every kind have the same ids alone as beside white space and others."""
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        return all(len(token.content.split()) == 1 for token in added) and all(
-            self._whole(f"{space}{first}{space}{second}{space}")
-            == self._each([first, second]).values.to_pylist()
-            for first, space, second in product(_PROBE_WORDS, ASCII_SPACES, _PROBE_WORDS)
-        )
+        """Whether going word by word changes nothing, for any two kinds of word side by side."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        pairs = product(_PROBE_WORDS, ASCII_SPACES, _PROBE_WORDS)
+        texts = [*added, *(space.join(["", first, second, ""]) for first, space, second in pairs)]
+        expected = [i for text in texts for i in self._whole(text)]
+        return self._ends_word.any() and self._by_word(pa.array(texts))[0].tolist() == expected
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. Bad bytes count as U+FFFD."""
-        if not self.works_by_word:
-            ids = [self._whole(text) for text in _decoded(texts)]
-            return np.fromiter(chain(*ids), np.int32), np.fromiter(map(len, ids), np.int64)
+        if self.works_by_word:
+            return self._by_word(texts)
+        ids = [self._whole(text) for text in _decoded(texts)]
+        return np.fromiter(chain(*ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts, ASCII_SPACES)
         spelled = words.values.dictionary_encode()
         ids = self._look_up(spelled.dictionary).take(spelled.indices)
@@ -77,15 +108,35 @@ class Encoder:
         wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *(self._each(_decoded(some)) for some in calls)])
-        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
-
-    def _each(self, words: list[str]) -> pa.ListArray:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        unknown = np.flatnonzero(places < 0)
+        pattern = rf"\A[{''.join(self._spellings)}]+[.,]?\z"
+        as_text = words.take(unknown).view(pa.large_string())
+        is_plain = np.asarray(pc.match_substring_regex(as_text, pattern))
+        plain, other = unknown[is_plain], unknown[~is_plain]
+        ids = [
+            encode(words.take(chosen[at : at + _WORDS_PER_CALL]))
+            for chosen, encode in ((plain, self._plain_words), (other, self._other_words))
+            for at in range(0, len(chosen), _WORDS_PER_CALL)
+        ]
+        new = np.append(plain, other)
+        places[new] = len(self._words) + np.arange(len(new))
+        grown = pa.concat_arrays([self._words, words.take(new)])
+        self._words, self._ids = grown, pa.concat_arrays([self._ids, *ids])
+        return self._ids.take(places)
+
+    def _plain_words(self, words: pa.Array) -> pa.ListArray:
+        """Most of the library's time goes into normalizing and splitting, which these can skip."""
+        text = b" ".join(words.to_numpy(zero_copy_only=False)).decode()
+        spaced = text.translate(str.maketrans(self._spellings | {" ": " ", ".": " .", ",": " ,"}))
+        ids = np.array(self._bare.encode_batch_fast([spaced])[0].ids, np.int32)
+        marked = pc.or_(pc.ends_with(words, "."), pc.ends_with(words, ","))
+        last_parts = np.cumsum(marked.to_numpy(zero_copy_only=False) + 1) - 1
+        last_ids = np.flatnonzero(self._ends_word[ids])[last_parts]
+        return nest(pa.array(ids), np.diff(last_ids, prepend=-1))
+
+    def _other_words(self, words: pa.Array) -> pa.ListArray:
+        spelled = _decoded(words)
+        encoded = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         return nest(pa.array(encoded.ids, pa.int32()), counts)
 

@@ -17,7 +17,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from macroloom.llm.arrays import equal_runs, ranges, scramble
+from macroloom.llm.arrays import equal_runs, scramble
 from macroloom.llm.token_store import perfect_hash
 from macroloom.llm.token_store.perfect_hash import PILOT
 from macroloom.sources.task_files import open_file
@@ -113,5 +113,6 @@ def _read_ranges(
     if len(content) != sizes.sum() * item.itemsize:
         raise OSError("a file of the token store is cut off")
     span = np.searchsorted(firsts, starts, "right") - 1
-    within = (np.cumsum(sizes) - sizes - firsts)[span] + starts
-    return np.frombuffer(content, item)[ranges(within, counts)]
+    within = ((np.cumsum(sizes) - sizes - firsts)[span] + starts) * item.itemsize
+    wanted = map(slice, within.tolist(), (within + counts * item.itemsize).tolist())
+    return np.frombuffer(b"".join(map(content.__getitem__, wanted)), item)
