@@ -155,8 +155,9 @@ def between_registered(links: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def _join_ends(edges: DataFrame, lookups: dict[str, DataFrame], how: str = "inner") -> DataFrame:
-    """Join a lookup to each end of the edges, salting the hubs."""
-    joined = edges
+    """Join a lookup to each end of the edges, salting the hubs. One pass finds them all."""
+    ends = edges.select(F.explode(F.array(*lookups)).alias("end"))
+    hubs, joined = SaltedRows(ends, ["end"], edges.columns), edges
     for end, lookup in lookups.items():
-        joined = SaltedRows(edges, [end], edges.columns).reuse_for(joined).join(lookup, how)
+        joined = hubs.reuse_for(joined, [end]).join(lookup, how)
     return joined

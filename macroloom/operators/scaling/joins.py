@@ -38,7 +38,8 @@ class SaltedRows:
     often the rows are joined.
 
     Every key is cut into pieces of `rows_per_salt`, or of an eighth of an average partition if that
-    is more. So all keys that could unbalance the join are salted, and they cannot be many.
+    is more. So all keys that could unbalance the join are salted, and they cannot be many. A
+    caller that has the `count` of each key already can pass these `counts`.
     """
 
     def __init__(
@@ -47,11 +48,12 @@ class SaltedRows:
         key: Sequence[str],
         spread_by: Sequence[ColumnOrName],
         rows_per_salt: int = ROWS_PER_SALT,
+        counts: DataFrame | None = None,
     ) -> None:
         self._rows, self._key, self._spread_by = rows, list(key), list(spread_by)
         self._fingerprint = F.xxhash64(*key).cast("string")
         pieces = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        counts = rows.groupBy(*key).count()
+        counts = rows.groupBy(*key).count() if counts is None else counts
         large = counts.where(F.col("count") > rows_per_salt).select(self._fingerprint, "count")
         # No more than `pieces` keys can exceed a share of 1 / pieces each.
         hot = dict(large.orderBy(F.desc("count")).take(pieces))
@@ -63,10 +65,11 @@ class SaltedRows:
         """Salt a Parquet table's rows by where they lie in it, which spreads even equal rows."""
         return cls(table, key, [table.metadataColumn("_metadata")])
 
-    def reuse_for(self, rows: DataFrame) -> SaltedRows:
+    def reuse_for(self, rows: DataFrame, key: Sequence[str] | None = None) -> SaltedRows:
         """Salt other rows whose keys are distributed alike, without counting again."""
         other = copy.copy(self)
-        other._rows = rows
+        other._rows, other._key = rows, list(key or self._key)
+        other._fingerprint = F.xxhash64(*other._key).cast("string")
         return other
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:

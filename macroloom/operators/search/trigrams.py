@@ -36,10 +36,11 @@ def search(
     texts = scratch.table(sets.withColumn("held", F.when(is_short, F.col("held"))))
 
     postings = texts.selectExpr("series_id", "field", "size(held) AS b", "explode(held) AS trigram")
+    counts = scratch.table(postings.groupBy("trigram").count())
     commonest_first = Window.partitionBy("request_id").orderBy(F.desc("count"), "trigram")
     probes = (
         queries.selectExpr("request_id", "size(wanted) AS a", "explode(wanted) AS trigram")
-        .join(postings.groupBy("trigram").count(), "trigram")
+        .join(counts, "trigram")
         .withColumn("place", F.row_number().over(commonest_first))
         .where(F.expr("place / a") >= threshold)
     )
@@ -48,7 +49,7 @@ def search(
     shared = F.size(F.array_intersect("wanted", "held"))
     best_first = Window.partitionBy("request_id").orderBy(F.desc("similarity"), "series_id")
     return (
-        SaltedRows(postings, ["trigram"], spread_by=["series_id"])
+        SaltedRows(postings, ["trigram"], spread_by=["series_id"], counts=counts)
         .join(probes)
         .where(at_best >= threshold)
         .select("request_id", "series_id", "field")
