@@ -25,5 +25,13 @@ class ShapefileError(MacroloomError):
     """A boundary layer could not be loaded from its files."""
 
 
+class MissingTableError(MacroloomError):
+    """A warehouse lacks a table that a reader needs."""
+
+
+class BackupError(MacroloomError):
+    """A backup is missing or damaged, or restoring it was not confirmed."""
+
+
 class UnfinishedWriteError(MacroloomError):
     """A table is being replaced, or its replacement was interrupted."""

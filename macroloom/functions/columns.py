@@ -16,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_string(text: str) -> str:
+    """A text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def look_up(key: ColumnOrName, table: Mapping, value_type: str = "string") -> Column:
     """The entry for a text `key` in a constant table, or null. The table folds into the plan."""
     entries = F.from_json(F.lit(json.dumps(dict(table))), f"map<string,{value_type}>")

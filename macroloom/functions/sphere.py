@@ -38,6 +38,15 @@ def great_circle_km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
     return F.expr(great_circle_sql(lon_a, lat_a, lon_b, lat_b))
 
 
+def unit_vector_sql(lon: str, lat: str) -> dict[str, str]:
+    """SQL for a point's x, y and z on the unit sphere. Space has no poles and no edge."""
+    return {
+        "x": f"(cos(radians({lat})) * cos(radians({lon})))",
+        "y": f"(cos(radians({lat})) * sin(radians({lon})))",
+        "z": f"sin(radians({lat}))",
+    }
+
+
 def boxes_around(lon: ColumnOrName, lat: ColumnOrName, radius_km: ColumnOrName) -> Column:
     """One or two disjoint (west, south, east, north) boxes that cover a circle.
 

@@ -56,6 +56,6 @@ def refresh_touched(warehouse: Warehouse, changes: DataFrame) -> None:
     """Recompute just the series and months in which `changes` fall."""
     key = list(MONTHLY_ROLLUP.key)
     touched = _with_month(changes).select(key).distinct()
-    folders = partitions_of(OBSERVATIONS, changes)
+    folders = partitions_of(warehouse.laid_out(OBSERVATIONS), changes)
     rows = _with_month(warehouse.read(OBSERVATIONS, folders)).join(touched, key, "left_semi")
     warehouse.replace_keys(MONTHLY_ROLLUP, touched, monthly_rollup(rows))

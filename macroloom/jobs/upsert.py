@@ -21,18 +21,32 @@ _MAX_BROADCAST_KEYS = 1_000_000
 def apply_changes(
     warehouse: Warehouse, changes: DataFrame, run_time: datetime, *, keep_newer: bool = False
 ) -> None:
-    """Upsert one change per series and date; see `merge_observations`."""
+    """Upsert one change per series and date; see `merge_observations`.
+
+    The keys of a small batch are broadcast. For a large one, the stored rows of the touched folders
+    are shuffled, unless `bucket_observations` has laid them out for the join.
+    """
     with Scratch(warehouse.spark, "changes") as scratch:
         combine = merge.merge_observations
         if warehouse.holds(OBSERVATIONS):
             changes, measured = scratch.measured_table(changes, keys=F.count("*"))
-            if measured["keys"] <= _MAX_BROADCAST_KEYS:
+            is_bucketed = warehouse.laid_out(OBSERVATIONS).buckets > 0
+            if measured["keys"] <= _MAX_BROADCAST_KEYS and not is_bucketed:
                 combine = merge.merge_few_changes
         warehouse.rewrite(
             OBSERVATIONS, changes, lambda stored: combine(stored, changes, run_time, keep_newer)
         )
 
 
+def bucket_observations(warehouse: Warehouse, buckets: int) -> None:
+    """Lay the observations out in buckets by series, once; 0 goes back to ranges of series ids.
+
+    From then on every load shuffles only its own changes, whatever their number. One task merges
+    each bucket, so choose at least as many as the cluster has cores, and a few GB for each at most.
+    """
+    warehouse.rebucket(OBSERVATIONS, buckets)
+
+
 def merge_feed(
     warehouse: Warehouse,
     feed: DataFrame,

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 VALUE = "decimal(20,6)"
 POINT = "struct<lon:double,lat:double>"
@@ -35,6 +36,7 @@ class Table:
     columns: Mapping[str, str]
     key: Sequence[str] = ()
     partitioning: Partitioning = field(default_factory=dict)
+    buckets: int = 0
 
     def __post_init__(self) -> None:
         if not TABLE_NAME.fullmatch(self.name):
@@ -50,6 +52,29 @@ class Table:
         """The columns as a schema string."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def stored_ddl(self) -> str:
+        """`ddl` with the columns that only name folders."""
+        folders = [f"{name} int" for name in self.partitioning if name not in self.columns]
+        return ", ".join([self.ddl, *folders])
+
+    def bucketed(self, buckets: int) -> Table:
+        """This table with its series hashed into buckets or, for 0, divided by ranges of ids.
+
+        The folders follow the buckets, so each holds few files and a small change touches few.
+        """
+        if "series_range" not in self.partitioning:
+            if buckets:
+                raise ValueError(f"{self.name} is not divided by series")
+            return self
+        by_bucket = {"series_range": f"pmod(hash(bigint(series_id)), {buckets}) % 256"}
+        folders = {**self.partitioning, **(by_bucket if buckets else BY_SERIES_RANGE)}
+        return replace(self, partitioning=folders, buckets=buckets)
+
+    def with_folders(self, rows: DataFrame) -> DataFrame:
+        """Add the columns that name each row's folders."""
+        return rows.withColumns({name: F.expr(value) for name, value in self.partitioning.items()})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give `rows` exactly this table's columns and types; missing columns become null."""
         present = set(rows.columns)

@@ -66,6 +66,11 @@ def standard_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
+def joins_within_buckets(spark: SparkSession) -> AbstractContextManager[None]:
+    """While open, buckets by some of a join's keys spare that side its shuffle."""
+    return _setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """While open, have Spark free a query's shuffle files as soon as the query ends."""
     return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

@@ -27,6 +27,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, so that it means the same everywhere."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, in order; none if there is no such folder."""
+    system, location = _resolve(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a pattern with wildcards."""
     system, location = _resolve(spark, pattern)

@@ -11,6 +11,8 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, Struct
 
 from macroloom.session import standard_timestamps
 
+Mode = Literal["error", "append", "overwrite", "overwrite_partitions"]
+
 
 def _float_columns(path: str, kind: DataType) -> Iterator[str]:
     if isinstance(kind, FloatType | DoubleType):
@@ -22,26 +24,32 @@ def _float_columns(path: str, kind: DataType) -> Iterator[str]:
             yield from _float_columns(f"{path}.{field.name}", field.dataType)
 
 
-def write(
-    rows: DataFrame,
-    path: str,
-    mode: Literal["error", "append", "overwrite", "overwrite_partitions"] = "error",
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Write rows with the same settings whatever the session's defaults are."""
-    options = {
+def options(rows: DataFrame, mode: Mode) -> dict[str, str]:
+    """The settings for one write, which hold whatever the session's defaults are."""
+    chosen = {
         "partitionOverwriteMode": "dynamic" if mode == "overwrite_partitions" else "static",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         # Under a shared id, this job would also commit the files that a killed one left behind.
-        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
     }
     # Floats rarely repeat, and a dictionary of them makes embeddings far slower to write.
     for field in rows.schema:
         for column in _float_columns(field.name, field.dataType):
-            options[f"parquet.enable.dictionary#{column}"] = "false"
+            chosen[f"parquet.enable.dictionary#{column}"] = "false"
+    return chosen
+
+
+def write(
+    rows: DataFrame,
+    path: str,
+    mode: Mode = "error",
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
+) -> None:
+    """Write rows with the library's `options`, by default in the session's compression."""
     with standard_timestamps(rows.sparkSession):
-        writer = rows.write.options(**options).partitionBy(*partition_by)
-        writer.parquet(path, mode.removesuffix("_partitions"))
+        writer = rows.write.options(**options(rows, mode)).partitionBy(*partition_by)
+        writer.parquet(path, mode.removesuffix("_partitions"), compression=compression)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom import schemas
+from macroloom.errors import MissingTableError
 from macroloom.functions.columns import look_up
 from macroloom.schemas import Table
 from macroloom.sources import files
@@ -36,8 +37,14 @@ class Tables(ABC):
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema."""
 
-    def watch(self, name: str, on_write: Callable[[Table], None]) -> None:
-        """Have `on_write` called after each write. Tables that never change ignore this."""
+    def prepare_view(self, table: Table) -> None:
+        """Make sure that `define_view` will find the table."""
+        if not self.holds(table):
+            raise MissingTableError(f"there is no table {table.name}")
+
+    def define_view(self, table: Table, name: str) -> None:
+        """Register a temporary view of the table, with its folder columns, that stays current."""
+        table.with_folders(self.read(table)).createOrReplaceTempView(name)
 
     @property
     def sources(self) -> DataFrame:

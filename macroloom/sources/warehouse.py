@@ -10,16 +10,19 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.errors import UnfinishedWriteError
-from macroloom.schemas import BY_SERIES_RANGE, Table
+from macroloom.schemas import BY_SERIES_RANGE, DECLARED_TABLES, Table
 from macroloom.session import batched_listing
-from macroloom.sources import files, parquet
+from macroloom.sources import buckets, files, parquet
 from macroloom.sources.tables import Snapshot, Tables
 
+_BUSY = "{} is being replaced; try again later"
+
 
 class Warehouse(Tables):
     """Writable tables under `root`.
@@ -40,7 +43,6 @@ class Warehouse(Tables):
         self.root = str(root).rstrip("/")
         self.base = base
         self.read_only = read_only
-        self._watchers: dict[str, Callable[[Table], None]] = {}
         if read_only and not files.exists(spark, self.root):
             raise FileNotFoundError(f"there is no warehouse at {self.root}")
 
@@ -48,38 +50,64 @@ class Warehouse(Tables):
         """Where a table lies."""
         return f"{self.root}/{table.name}"
 
-    def watch(self, name: str, on_write: Callable[[Table], None]) -> None:
-        """Call `on_write` after each write through this object, in place of an earlier `name`."""
-        self._watchers[name] = on_write
-
     def holds(self, table: Table) -> bool:
         """Whether a table has been written here."""
         self._finish_interrupted_write(table)
         return files.exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
+    def stored_tables(self) -> list[Table]:
+        """All tables that have been written here, as they were last described."""
+        notes = files.names_in(self.spark, f"{self.root}/_staged")
+        tables = (self._described(note[:-5]) for note in notes if note.endswith(".json"))
+        return [table for table in tables if table and self.holds(table)]
+
+    def laid_out(self, table: Table) -> Table:
+        """The table with the buckets that it has here."""
+        description = files.read_text(self.spark, self._description_path(table.name))
+        return table.bucketed(json.loads(description)["buckets"] if _is_whole(description) else 0)
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """Read a table, or some of its partitions. A table that does not exist yet is empty."""
         if self.holds(table):
             rows = self._scan(table, self.path(table))
         elif self.base is not None and self.base.holds(table):
-            rows = _with_partition(table, self.base.read(table))
+            rows = table.with_folders(self.base.read(table))
         else:
-            rows = _with_partition(table, self._no_rows(table))
-        if partitions is not None:
-            folder = _folder({name: name for name in table.partitioning})
-            rows = rows.where(folder.isin(*partitions))
-        return rows.drop(*BY_SERIES_RANGE)
+            rows = table.with_folders(self._no_rows(table))
+        return _only(table, rows, partitions)
+
+    def prepare_view(self, table: Table) -> None:
+        """Store a table that has not been written yet, so that its view has a folder to follow."""
+        content = self.path(table) + "/{*.parquet,*=*}"
+        if not (self.holds(table) and files.any_match(self.spark, content)):
+            if self.read_only:
+                raise MissingTableError(f"{table.name} has not been written to {self.root} yet")
+            self.replace(table, self.read(table))
+
+    def define_view(self, table: Table, name: str) -> None:
+        """Register a view that lists the table's folder anew for each query.
+
+        A query that starts while the table is being replaced fails, and does not see half of it.
+        """
+        folder, note = (p.replace("`", "``") for p in (self.path(table), self._note_path(table)))
+        self.spark.sql(
+            f"""CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{folder}`
+                WHERE (SELECT assert_true(count_if(length > 0) = 0, '{_BUSY.format(table.name)}')
+                       FROM binaryFile.`{note}`) IS NULL"""
+        )
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and read it back. The rows may derive from the table."""
-        if self.holds(table):
-            self._stage_and_publish(table, rows, partitions=None)
-        else:
-            self._claim(table)
-            self._write(table, rows, "overwrite")
-        self._announce(table)
+        self._finish_interrupted_write(table)
+        self._replace(self.laid_out(table), rows)
         return self.read(table)
 
+    def rebucket(self, table: Table, count: int) -> None:
+        """Rewrite a table in `count` buckets by series, or without any for 0. Writes keep them."""
+        if count < 0:
+            raise ValueError("the number of buckets cannot be negative")
+        self._replace(table.bucketed(count), self.read(table))
+
     def compact(self, table: Table) -> None:
         """Rewrite a table that many appends have left in many small files."""
         self.replace(table, self.read(table).hint("rebalance"))
@@ -93,13 +121,20 @@ class Warehouse(Tables):
     ) -> None:
         """Replace the partitions that the `touched` rows fall into by `change(their rows)`.
 
-        `change` must add rows to these partitions only, and pass rows of others through.
+        `change` must add rows to these partitions only, and pass rows of others through. The rows
+        of a bucketed table come so that a join by series does not shuffle them.
         """
-        if not self._is_laid_out(table):
+        if not self._has_folders(table):
             self.replace(table, change(self.read(table)))
-        elif partitions := partitions_of(table, touched):
+            return
+        table = self.laid_out(table)
+        if not (partitions := partitions_of(table, touched)):
+            return
+        if table.buckets:
+            with buckets.scan(self.spark, table, self.path(table)) as stored:
+                self._stage_and_publish(table, change(_only(table, stored, partitions)), partitions)
+        else:
             self._stage_and_publish(table, change(self.read(table, partitions)), partitions)
-            self._announce(table)
 
     def replace_keys(self, table: Table, touched: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of the stored rows that match `touched` in all its columns."""
@@ -112,20 +147,26 @@ class Warehouse(Tables):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        if self._is_laid_out(table):
-            self._write(table, rows, "append")
-            self._announce(table)
+        if self._has_folders(table):
+            self._write(self.laid_out(table), rows, "append")
         else:
             self.replace(table, table.conform(self.read(table)).unionByName(table.conform(rows)))
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add one row for each key that the table lacks, so that a repeated call adds nothing."""
         key = list(table.key)
-        prune = table.partitioning and self._is_laid_out(table)
-        stored = self.read(table, partitions_of(table, rows) if prune else None)
+        prune = table.partitioning and self._has_folders(table)
+        stored = self.read(table, partitions_of(self.laid_out(table), rows) if prune else None)
         self.append(table, rows.dropDuplicates(key).join(stored, key, "left_anti"))
 
-    def _is_laid_out(self, table: Table) -> bool:
+    def _replace(self, table: Table, rows: DataFrame) -> None:
+        if self.holds(table):
+            self._stage_and_publish(table, rows, partitions=None)
+        else:
+            self._claim(table)
+            self._overwrite(table, rows)
+
+    def _has_folders(self, table: Table) -> bool:
         """Whether a table is stored in all its folder levels. If not, a write replaces it whole."""
         stored, folder = self.holds(table), self.path(table)
         for name in table.partitioning:
@@ -134,27 +175,50 @@ class Warehouse(Tables):
             folder += f"/{name}=*"
         return stored
 
-    def _announce(self, table: Table) -> None:
-        for on_write in list(self._watchers.values()):
-            on_write(table)
+    def _description_path(self, name: str) -> str:
+        return f"{self.root}/_tables/{name}.json"
+
+    def _described(self, name: str) -> Table | None:
+        """A table by its description. One from before these were kept is judged by its files."""
+        description = files.read_text(self.spark, self._description_path(name))
+        if _is_whole(description):
+            return Table(**json.loads(description))
+        if declared := next((table for table in DECLARED_TABLES if table.name == name), None):
+            return declared
+        if files.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+            reader = self.spark.read.option("recursiveFileLookup", True)
+            return Table.like(name, reader.parquet(f"{self.root}/{name}"))
+        return None
 
     def _no_rows(self, table: Table) -> DataFrame:
         return table.conform(self.spark.range(1).limit(0).drop("id"))
 
     def _scan(self, table: Table, path: str) -> DataFrame:
-        folders = [f"{name} int" for name in table.partitioning if name not in table.columns]
-        ddl = ", ".join([table.ddl, *folders])
         with batched_listing(self.spark):
-            return self.spark.read.schema(ddl).parquet(path)
+            return self.spark.read.schema(table.stored_ddl).parquet(path)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: parquet.Mode) -> None:
         """Partitioned tables get few, sorted files; rebalancing splits a hot partition."""
         self._require_writable()
-        rows, columns = _with_partition(table, table.conform(rows)), list(table.partitioning)
+        rows, columns = table.with_folders(table.conform(rows)), list(table.partitioning)
+        if table.buckets:
+            # Rewritten partitions were staged bucket by bucket, so they need no shuffle.
+            if mode != "overwrite_partitions":
+                rows = rows.repartition(table.buckets, "series_id")
+            buckets.write(rows, table, self.path(table), mode)
+            return
         if columns:
             rows = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *table.key)
         parquet.write(rows, self.path(table), mode, partition_by=columns)
 
+    def _overwrite(self, table: Table, rows: DataFrame) -> None:
+        files.write_text(self.spark, self._description_path(table.name), json.dumps(asdict(table)))
+        self._write(table, rows, "overwrite")
+        # Views learn the columns from the files, so an empty table needs a file too.
+        if table.partitioning and not files.any_match(self.spark, f"{self.path(table)}/*=*"):
+            unused = "".join(f"/{name}=-1" for name in table.partitioning)
+            parquet.write(self._no_rows(table), self.path(table) + unused)
+
     def _require_writable(self) -> None:
         if self.read_only:
             raise PermissionError(f"the warehouse at {self.root} was opened read-only")
@@ -178,19 +242,25 @@ class Warehouse(Tables):
         name = f"{table.name}-{uuid.uuid4().hex}"
         staging = files.OwnFolder(self.spark, f"{self.root}/_staged/{name}")
         try:
-            parquet.write(_with_partition(table, table.conform(rows)), f"{staging.path}/rows")
+            rows = table.with_folders(table.conform(rows))
+            if table.buckets:
+                rows = rows.sortWithinPartitions(*table.partitioning)
+            parquet.write(rows, f"{staging.path}/rows")
         except Exception:
             staging.remove()
             raise
-        note = {"staged": name, "partitions": partitions}
+        note = {"staged": name, "partitions": partitions, "bucket_count": table.buckets}
         files.write_text(self.spark, self._note_path(table), json.dumps(note))
         self._publish(table, **note)
         staging.remove()
 
-    def _publish(self, table: Table, staged: str, partitions: list[str] | None) -> None:
+    def _publish(
+        self, table: Table, staged: str, partitions: list[str] | None, bucket_count: int = 0
+    ) -> None:
+        table = table.bucketed(bucket_count)
         rows = self._scan(table, f"{self.root}/_staged/{staged}/rows")
         if partitions is None:
-            self._write(table, rows, "overwrite")
+            self._overwrite(table, rows)
         else:
             self._write(table, rows, "overwrite_partitions")
             # A dynamic overwrite leaves a partition alone if no row is written to it.
@@ -203,10 +273,10 @@ class Warehouse(Tables):
     def _finish_interrupted_write(self, table: Table) -> None:
         note = files.read_text(self.spark, self._note_path(table))
         # A note that was cut short means that publishing had not begun.
-        if not note.endswith("}"):
+        if not _is_whole(note):
             return
         if self.read_only:
-            raise UnfinishedWriteError(f"{table.name} is being replaced; try again later")
+            raise UnfinishedWriteError(_BUSY.format(table.name))
         self._publish(table, **json.loads(note))
 
 
@@ -220,5 +290,12 @@ def _folder(levels: Mapping[str, str]) -> Column:
     return F.expr(" || '/' || ".join(f"'{name}=' || ({value})" for name, value in levels.items()))
 
 
-def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.expr(value) for name, value in table.partitioning.items()})
+def _only(table: Table, rows: DataFrame, partitions: Collection[str] | None) -> DataFrame:
+    if partitions is not None:
+        rows = rows.where(_folder({name: name for name in table.partitioning}).isin(*partitions))
+    return rows.drop(*BY_SERIES_RANGE)
+
+
+def _is_whole(json_object: str) -> bool:
+    """Whether a note was written to its end."""
+    return json_object.endswith("}") and json_object.count("{") == json_object.count("}")

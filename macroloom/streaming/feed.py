@@ -89,7 +89,8 @@ def restate_usd_rates(warehouse: Warehouse, changes: DataFrame) -> None:
     with Scratch(warehouse.spark, USD_RATES.name) as scratch:
         affected = crossed.join(series, "series_id", "left_semi").select(key)
         touched = scratch.table(changed.union(affected).distinct())
-        stored = warehouse.read(OBSERVATIONS, partitions_of(OBSERVATIONS, touched))
+        folders = partitions_of(warehouse.laid_out(OBSERVATIONS), touched)
+        stored = warehouse.read(OBSERVATIONS, folders)
         quotes = stored.join(touched, key, "left_semi").join(anchor, "series_id", "left_anti")
         quotes = quotes.unionByName(observations_of(warehouse.observations, anchor))
         rates = fx.normalize_rates(quotes, series).join(touched, key, "left_semi")

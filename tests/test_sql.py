@@ -1,20 +1,29 @@
-"""The published lookups give the same values as the operators that they stand for."""
+"""The published views and lookups give the same values as the operators that they stand for."""
 
-import re
+import random
 
 import pytest
 
 from macroloom import sql
-from macroloom.jobs import ingest, setup
+from macroloom.errors import MissingTableError
+from macroloom.functions.sphere import great_circle_sql
+from macroloom.jobs import ingest, setup, upsert
+from macroloom.operators import housing, runs
+from macroloom.operators.geo import locations
 from macroloom.plans.defaults import AS_OF
 from macroloom.plans.statements import statement
-from macroloom.schemas import RESPONSES, SEARCHES
+from macroloom.schemas import OBSERVATIONS, RESPONSES, RUN_LOG, SEARCHES, SERIES
+from macroloom.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_result, run_sql
-from tests.support.rows import NOW, metadata, table, tuples, values
+from tests.support.rows import NOW, feed, frame, metadata, series, table, tuples, values
 
+VIEWS = """fx_rates_normalized fx_volatility currency_strength_index macro_indicators_latest
+    latest_observations recent_performance macro_monthly_summary interest_rate_weekly
+    housing_affordability data_quality_dashboard series_summary regional_clusters fx_daily_summary
+    admin_1_boundaries""".split()
 CALLS = {
-    "fx_volatility": "SELECT * FROM fx_volatility",
-    "macro_indicators_latest": "SELECT * FROM macro_indicators_latest",
+    **{name: f"SELECT * FROM {name}" for name in VIEWS},
+    "yoy_growth_at": "SELECT * FROM yoy_growth",
     "latest_n_observations": """
         SELECT series_id, latest.* FROM (SELECT DISTINCT series_id FROM economic_observations),
         LATERAL get_latest_observations(series_id) AS latest""",
@@ -51,6 +60,17 @@ def test_a_published_name_equals_its_query(name, spark, duck):
     assert_same_result(spark.sql(CALLS[name]), run_sql(duck, statement(name)))
 
 
+def test_views_without_a_statement_equal_their_operators(spark, snapshot):
+    ratios = housing.affordability(snapshot.observations, snapshot.sourced_series)
+    expected = {
+        "cook_county_housing_pilot": housing.pilot_county(ratios),
+        "series_map_data": locations.map_markers(snapshot.observations, snapshot.series),
+        "ingestion_log": runs.current_runs(snapshot.read(RUN_LOG)),
+    }
+    for name, rows in expected.items():
+        assert_same_result(spark.table(name), rows.toArrow())
+
+
 def test_lookups_take_constant_arguments(spark, duck):
     series_id, window_end, _, mean = (
         run_sql(duck, f"FROM ({statement('moving_average')}) ORDER BY value_count DESC LIMIT 1")
@@ -90,6 +110,8 @@ def test_a_lookup_of_one_series_filters_the_scan(call, spark, capsys):
         "* FROM wanted, LATERAL check_data_staleness(id)",
         "calculate_moving_average(id, day) FROM wanted",
         "* FROM sites, LATERAL find_series_near_location(lat, lon, radius_km)",
+        "* FROM sites, LATERAL find_nearest_series(lat, lon, int(request_id % 5))",
+        "* FROM find_nearest_series(40.7, -74.0, 2000)",
     ],
 )
 def test_a_lookup_per_row_joins_on_a_key(query, spark, capsys):
@@ -99,27 +121,6 @@ def test_a_lookup_per_row_joins_on_a_key(query, spark, capsys):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_the_nearest_series_to_one_site_are_a_partial_top_k(spark, capsys):
-    spark.sql("FROM find_nearest_series(40.7, -74.0, 3)").explain()
-    plan = capsys.readouterr().out
-    assert "TakeOrderedAndProject" in plan and "NestedLoopJoin" not in plan
-
-
-@pytest.mark.parametrize(
-    "call",
-    [
-        "find_nearest_series(40.7, -74.0, 2000)",
-        "sites, LATERAL find_nearest_series(lat, lon)",
-        "sites, LATERAL find_nearest_series(lat, lon, int(request_id % 5))",
-    ],
-)
-def test_only_the_nearest_of_each_bucket_reach_the_final_ranking(call, spark, capsys):
-    spark.sql(f"SELECT * FROM {call}").explain()
-    _, final, in_buckets = capsys.readouterr().out.split("Window [")
-    assert re.search(r"Filter .*bucket_rank#\d+ <=", final)
-    assert "pmod(xxhash64(series_id" in in_buckets
-
-
 def test_each_site_may_want_its_own_number_of_nearest_series(spark, duck):
     found = spark.sql(
         """SELECT request_id, rank, series_id, source_series_id, distance_km FROM sites,
@@ -129,15 +130,62 @@ def test_each_site_may_want_its_own_number_of_nearest_series(spark, duck):
     assert_same_result(found, run_sql(duck, expected))
 
 
-def test_views_show_a_load_without_being_published_again(spark, warehouse, snapshot):
-    setup.initialize(warehouse, NOW)
+@pytest.fixture
+def analyst(spark):
+    """A session that shares no views with the one that writes."""
+    return spark.newSession()
+
+
+def test_the_nearest_lookup_is_exact_for_crowds_ties_poles_and_any_limit(analyst, tmp_path):
+    rng = random.Random(3)
+    points = [(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(150)]
+    points += [(rng.gauss(10, 0.002), rng.gauss(50, 0.002)) for _ in range(150)]
+    points += [(-75.5, 45.25)] * 100 + [(1.0, 0.0), (-1.0, 0.0), (0.0, 1.0)] * 5
+    points += [(180.0, 10.0), (-180.0, 10.0), (179.999, 10.0), (190.0, 10.0), (33.0, 90.0)]
+    ids = rng.sample(range(-(2**18), 2**18), len(points))
+    stored = [{"series_id": i, "location": point} for i, point in zip(ids, points)]
+    warehouse = Warehouse(analyst, str(tmp_path))
+    warehouse.replace(SERIES, series(analyst, *stored, {"series_id": 2**19}))
     sql.publish(warehouse, AS_OF)
-    try:
-        assert spark.table("fx_rates_normalized").isEmpty()
-        rows = [
-            metadata(1, "VALET", "FXUSDCAD"), values(2, "VALET", "FXUSDCAD", [("2025-6-30", 1.25)])
-        ]
-        ingest.ingest(warehouse, table(spark, RESPONSES, rows), NOW)
-        assert tuples(spark.sql("SELECT usd_per_fx FROM fx_rates_normalized")) == [(0.8,)]
-    finally:
-        sql.publish(snapshot, AS_OF)
+
+    places = [*points[::20], (0.0, 0.0), (-179.9999, 10.0), (0.0, 90.0), (0.0, -90.0), (None, 1.0)]
+    sites = [(*place, k) for place in places for k in (None, -1, 0, 1, 7, 120, 2**31 - 1)]
+    frame(analyst, "x double, y double, k int", set(sites)).createOrReplaceTempView("sites")
+    found = "SELECT x, y, k, rank, series_id FROM sites, LATERAL find_nearest_series(y, x, k)"
+    km = great_circle_sql("x", "y", "lon", "lat")
+    every_pair = f"""
+        SELECT x, y, k, row_number() OVER (PARTITION BY x, y, k ORDER BY {km}, series_id) AS rank,
+               series_id FROM sites, series_locations WHERE x IS NOT NULL"""
+    assert_same_result(analyst.sql(found), analyst.sql(every_pair).where("rank <= k").toArrow())
+
+
+def test_views_follow_a_writer_that_shares_only_the_folder(spark, analyst, warehouse, monkeypatch):
+    def rates():
+        return tuples(analyst.sql("SELECT usd_per_fx FROM fx_rates_normalized"))
+
+    setup.initialize(warehouse, NOW)
+    sql.publish(Warehouse(analyst, warehouse.root, read_only=True), AS_OF)
+    monkeypatch.delattr(sql, "publish")
+    assert rates() == []
+
+    rows = [metadata(1, "VALET", "FXUSDCAD"), values(2, "VALET", "FXUSDCAD", [("2025-6-30", 1.25)])]
+    ingest.ingest(warehouse, table(spark, RESPONSES, rows), NOW)
+    assert rates() == [(0.8,)]
+
+    (code,) = warehouse.series.select("series_id").first()
+    changes = feed(spark, [(1, code, "2025-06-30", 2, 0), (2, code, "1999-01-04", 4, 0)])
+    upsert.merge_feed(Warehouse(spark, warehouse.root), changes, NOW)
+    assert rates() == [(0.25,), (0.5,)]
+    assert tuples(analyst.sql(f"SELECT value FROM get_latest_observations({code}, 1)")) == [(2,)]
+
+    with monkeypatch.context() as stopped, pytest.raises(AttributeError):
+        stopped.delattr(Warehouse, "_publish")
+        warehouse.replace(OBSERVATIONS, warehouse.observations.where("value = 4"))
+    with pytest.raises(Exception, match="is being replaced"):
+        rates()
+    assert warehouse.holds(OBSERVATIONS) and rates() == [(0.25,)]
+
+
+def test_a_reader_is_told_of_a_warehouse_without_tables(analyst, tmp_path):
+    with pytest.raises(MissingTableError):
+        sql.publish(Warehouse(analyst, str(tmp_path), read_only=True), AS_OF)
