@@ -2,35 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.functions.arrays import to_matrix
-from macroloom.operators.scaling.ranking import with_group_position
-from macroloom.operators.scaling.tiles import BLOCK_ROWS, compare_all, compare_within_groups
+from macroloom.operators.scaling.tiles import compare_within_groups
 from macroloom.operators.search import kernels
 from macroloom.operators.search.clustering import assign_lists, learn_centres, with_nearest_lists
-from macroloom.operators.search.kernels import COSINE, unit_rows
+from macroloom.operators.search.kernels import COSINE
 from macroloom.operators.search.vectors import MATCH_COLUMNS, best_matches
 from macroloom.sources.parquet import spread
 from macroloom.sources.scratch import checkpointed
 
-logger = logging.getLogger(__name__)
-
 DEFAULT_LISTS = 100
-# Centres are sent to every task, so their number is capped.
-MAX_LISTS = 2048
-# With fewer lists than this, they are too wide to rule any vector out.
-_MIN_PRUNING_LISTS = 16
-_MAX_RINGS_PER_LIST = 16
-_ANGLE_MARGIN = 1e-6
 # Each level of `similar_vectors` has up to this many times the lists of the one before.
 _BRANCHING = 128
 
@@ -113,52 +100,3 @@ def _placed_around(placed: DataFrame, pivots: DataFrame, count: int) -> DataFram
     stay = "array(struct(1 AS rank, xxhash64(lists[0].list_id) AS list_id))"
     joined = placed.join(nearest, "id", "left")
     return checkpointed(joined.selectExpr("id", "vector", f"coalesce(finer, {stay}) AS lists"))
-
-
-def pairs_above(
-    left: DataFrame, right: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Exactly the (probe_id from `left`, id from `right`, score) with a cosine above `threshold`.
-
-    A large right side is grouped into lists, and each list is cut into rings by the angle to its
-    centre. By the triangle inequality, a left vector can skip every ring whose angles differ from
-    its own by more than the threshold's. So outliers cost only their own ring. The share of pairs
-    that were skipped is logged.
-    """
-    kernel = kernels.cosine_above(threshold)
-    left, right = checkpointed(spread(left)), checkpointed(spread(right))
-    lists = min(right.count() // block_rows, MAX_LISTS)
-    if lists < _MIN_PRUNING_LISTS:
-        return compare_all(left, right, kernel, MATCH_COLUMNS, block_rows)
-
-    reach = math.acos(threshold) + _ANGLE_MARGIN
-    centres = learn_centres(right, lists)
-    members = checkpointed(_in_rings(assign_lists(right, centres), block_rows))
-    angle = F.acos("centre_similarity")
-    by_ring = members.groupBy("ring", "list_id")
-    rings = by_ring.agg(F.min(angle), F.max(angle), F.count("*")).collect()
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            angles = np.arccos(np.clip(centres @ unit_rows(to_matrix(batch["vector"])).T, -1, 1))
-            for ring, list_id, inner, outer, _ in rings:
-                own = angles[list_id]
-                near = batch.filter((own >= inner - reach) & (own <= outer + reach))
-                yield near.append_column("ring", np.full(len(near), ring, np.int64))
-
-    visits = left.mapInArrow(visit, "id bigint, vector array<float>, ring bigint")
-    if logger.isEnabledFor(logging.INFO):
-        visitors = dict(visits.groupBy("ring").count().collect())
-        compared = sum(visitors.get(ring, 0) * size for ring, *_, size in rings)
-        skipped = 1 - compared / max(left.count() * right.count(), 1)
-        logger.info("the rings rule out %.1f%% of all pairs", 100 * skipped)
-    return compare_within_groups(visits, members, "ring", kernel, MATCH_COLUMNS, block_rows)
-
-
-def _in_rings(members: DataFrame, ring_rows: int) -> DataFrame:
-    """Add a `ring` number. Rings hold `ring_rows` vectors, or more in a very long list."""
-    from_centre = [F.desc("centre_similarity"), "id"]
-    outwards = with_group_position(members, ["list_id"], from_centre, "place")
-    rows = f"greatest({ring_rows}, ceil(group_size / {_MAX_RINGS_PER_LIST}))"
-    ring = f"list_id * {_MAX_RINGS_PER_LIST} + (place - 1) DIV {rows} AS ring"
-    return outwards.selectExpr(*members.columns, ring)

@@ -56,7 +56,7 @@ def nearest(metric: Metric, count: int) -> Kernel:
             bar = np.partition(closeness, place, axis=1)[:, place]
             bar -= 1e-11 * (np.abs(bar) + (some * some).sum(axis=1))
             rows, columns = np.nonzero(closeness >= bar[:, None])
-            scores = _rescore(metric, some, corpus, rows, columns)
+            scores = rescore(metric, some, corpus, rows, columns)
             order = np.lexsort((ids[columns], -scores if metric.higher_is_closer else scores, rows))
             best = order[_place_in_group(rows) < count]
             yield [probe_ids[start + rows[best]], ids[columns[best]], scores[best]]
@@ -64,24 +64,6 @@ def nearest(metric: Metric, count: int) -> Kernel:
     return kernel
 
 
-def cosine_above(threshold: float) -> Kernel:
-    """A kernel that gives all (probe id, corpus id, cosine) with a cosine above `threshold`."""
-
-    def kernel(probe_block: pa.Table, corpus_block: pa.Table) -> Iterator[list]:
-        probe_ids, probes = _unpack(probe_block, COSINE)
-        ids, corpus = _unpack(corpus_block, COSINE)
-        coarse = corpus.astype(np.float32).T
-        margin = 2 * corpus.shape[1] * np.finfo(np.float32).eps
-        for start in range(0, len(probes), _PROBES_PER_PRODUCT):
-            some = probes[start : start + _PROBES_PER_PRODUCT]
-            rows, columns = np.nonzero(some.astype(np.float32) @ coarse > threshold - margin)
-            scores = _rescore(COSINE, some, corpus, rows, columns)
-            above = scores > threshold
-            yield [probe_ids[start + rows[above]], ids[columns[above]], scores[above]]
-
-    return kernel
-
-
 def _unpack(block: pa.Table, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
     return block["id"].to_numpy(), metric.prepare(to_matrix(block["vector"]))
 
@@ -101,9 +83,10 @@ def _place_in_group(sorted_groups: np.ndarray) -> np.ndarray:
     return np.arange(len(sorted_groups)) - np.searchsorted(sorted_groups, sorted_groups)
 
 
-def _rescore(
+def rescore(
     metric: Metric, probes: np.ndarray, corpus: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
+    """The scores of chosen pairs of rows, whatever else their blocks hold."""
     scores = np.empty(len(rows))
     for start in range(0, len(rows), _PAIRS_PER_RESCORE):
         some = slice(start, start + _PAIRS_PER_RESCORE)

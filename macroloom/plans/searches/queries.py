@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.jobs import enrich, text_search, vector_index
 from macroloom.operators.search import edit_distance, index, trigrams, vectors
+from macroloom.operators.search.prefix_index import PrefixIndex
 from macroloom.plans.defaults import trial_warehouse
 from macroloom.schemas import CATALOG_LINES, SEARCHES
 from macroloom.sources.tables import Snapshot
@@ -70,7 +71,7 @@ def semantic_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     series = Snapshot(spark, data_dir).sourced_series
     fred = vectors.series_vectors(series.where("source_name = 'FRED'"))
     valet = vectors.series_vectors(series.where("source_name = 'VALET'"))
-    pairs = index.pairs_above(fred, valet, 0.8)
+    pairs = PrefixIndex(valet, threshold=0.8).pairs(fred)
     return pairs.toDF("fred_series_id", "valet_series_id", "similarity")
 
 

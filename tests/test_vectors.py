@@ -8,6 +8,7 @@ from macroloom.jobs import enrich, text_search, vector_index
 from macroloom.operators.search import clustering, index, vectors
 from macroloom.operators.search.encoders import HashingEncoder
 from macroloom.operators.search.kernels import COSINE, EUCLIDEAN
+from macroloom.operators.search.prefix_index import PrefixIndex
 from macroloom.plans.searches import queries
 from macroloom.schemas import SEARCHES, SERIES
 from macroloom.sources.warehouse import Warehouse
@@ -64,27 +65,36 @@ def test_exact_search_breaks_ties_by_id_in_any_layout(spark, clustered, metric,
     ]
 
 
-@pytest.mark.parametrize("block_rows", [16, 100], ids=["rings", "tiled"])
-def test_no_pair_above_the_threshold_is_missed(spark, clustered, block_rows):
+@pytest.mark.parametrize(("block_rows", "threshold"), [(16, 0.8), (100, 0.8), (50, -0.1)])
+def test_no_pair_above_the_threshold_is_missed(spark, clustered, block_rows, threshold):
     left, right = clustered[:120], clustered[120:]
-    found = index.pairs_above(as_rows(spark, left), as_rows(spark, right), 0.8, block_rows)
+    found = PrefixIndex(as_rows(spark, right), threshold, block_rows).pairs(as_rows(spark, left))
+    expected = np.argwhere(unit(left) @ unit(right).T > threshold)
+    assert tuples(found, "probe_id", "id") == list(map(tuple, expected))
+
+
+def test_a_sample_that_tells_nothing_loses_no_pair_either(spark):
+    left, right = np.random.default_rng(2).normal(size=(2, 300, 6))
+    probes = as_rows(spark, left)
+    found = PrefixIndex(as_rows(spark, right), 0.8, block_rows=64, sample_rows=2).pairs(probes)
     expected = np.argwhere(unit(left) @ unit(right).T > 0.8)
     assert tuples(found, "probe_id", "id") == list(map(tuple, expected))
+    assert PrefixIndex(probes.limit(0), 0.8).pairs(probes).isEmpty()
 
 
-def test_vectors_with_a_common_direction_and_outliers_are_still_pruned(spark, caplog):
+def test_vectors_with_a_common_direction_and_outliers_are_still_pruned(spark):
     chance = np.random.default_rng(12)
     topics = np.tile(chance.normal(size=(12, 48)) + 0.6, (60, 1))
     points = np.vstack(
         [topics + 0.2 * chance.normal(size=topics.shape), chance.normal(size=(4, 48))]
     )
     left, right = points[:120], points[120:]
-    with caplog.at_level("INFO", index.logger.name):
-        found = index.pairs_above(as_rows(spark, left), as_rows(spark, right), 0.8, block_rows=20)
+    prefixes, probes = PrefixIndex(as_rows(spark, right), 0.8, block_rows=20), as_rows(spark, left)
     expected = np.argwhere(unit(left) @ unit(right).T > 0.8)
-    assert tuples(found, "probe_id", "id") == list(map(tuple, expected))
-    (percent_skipped,) = caplog.records[-1].args
-    assert percent_skipped > 75
+    assert tuples(prefixes.pairs(probes), "probe_id", "id") == list(map(tuple, expected))
+    work = prefixes.work(probes)
+    assert work.pairs == len(left) * len(right) and work.compared < 0.25 * work.pairs
+    assert len(expected) <= work.verified < 2 * len(expected)
 
 
 def test_centres_do_not_depend_on_row_order_or_partitioning(spark, clustered):
