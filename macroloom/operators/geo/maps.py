@@ -12,6 +12,7 @@ from macroloom.operators.geo.overlay import intersecting_regions, series_in_regi
 from macroloom.operators.geo.simplify import simplified
 from macroloom.operators.growth import with_year_ago
 from macroloom.operators.scaling.ranking import with_group_position
+from macroloom.schemas import BOUNDARIES
 from macroloom.sources.parquet import spread
 from macroloom.sources.scratch import materialize
 
@@ -129,3 +130,33 @@ def housing_stress_map(affordability: DataFrame, boundaries: DataFrame) -> DataF
     tier = F.struct("statefp", "affordability_ratio").alias("tier")
     ranks = ranked.select(tier, F.col("state_rank").cast("int"))
     return counties.select("*", tier).join(ranks, "tier", "left").drop("tier")
+
+
+def yearly_density(observations: DataFrame, series: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per `region_id` and year: the series in it that have values, their total, and that per km².
+
+    A region without any value has one row, with a count of 0 and no year.
+    """
+    yearly = (
+        observations.where("value IS NOT NULL")
+        .groupBy("series_id", F.year("observation_date").alias("year"))
+        .agg(F.sum("value").alias("total"))
+    )
+    totals = (
+        series_in_regions(series, BOUNDARIES.conform(regions))
+        .join(yearly, "series_id")
+        .groupBy("region_id", "year")
+        .agg(F.count("*").alias("series_count"), F.sum("total").alias("total"))
+    )
+    return (
+        measure(regions.select("region_id", "geom"))
+        .join(totals, "region_id", "left")
+        .selectExpr(
+            "region_id",
+            "year",
+            "coalesce(series_count, 0) AS series_count",
+            "CAST(total AS decimal(30,6)) AS total_value",
+            "area_sq_km",
+            "try_divide(total, area_sq_km) AS value_per_sq_km",
+        )
+    )

@@ -109,28 +109,36 @@ def series_in_regions(series: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def _contacts(lines: DataFrame, regions: DataFrame, test_edges_if: str = "true") -> DataFrame:
-    """The (line_id, region_id) that share a point, with repeats. `lines` has line_id and points.
+def meeting_edges(near: DataFrame) -> DataFrame:
+    """For pairs of runs, each edge `p`, `q` of `line` with each edge `a`, `b` of `points` it meets.
 
-    Either an edge of the line meets a border of the region, or the line lies wholly inside or
-    wholly outside it, which its first point decides.
+    `box` is the box of `points`.
     """
-    line_runs = shapes.runs(lines).selectExpr("line_id", "points AS line", "box AS line_box")
-    borders = shapes.border_runs(regions)
-    near = overlapping_boxes(line_runs, "line_box", borders, "box").where(test_edges_if)
     line_edges = (
         shapes.edges(near, "line", ends="p, q")
         .selectExpr("*", f"{shapes.edge_box('p', 'q')} AS pq")
         .where(boxes_overlap("pq", "box"))
     )
     # With overlapping boxes, edges meet unless one lies strictly to one side of the other.
-    meeting = (
+    return (
         shapes.edges(line_edges)
         .selectExpr("*", f"{shapes.edge_box('a', 'b')} AS ab")
         .where(boxes_overlap("pq", "ab"))
         .where(f"{shapes.side('a', 'b', 'p')} * {shapes.side('a', 'b', 'q')} <= 0")
         .where(f"{shapes.side('p', 'q', 'a')} * {shapes.side('p', 'q', 'b')} <= 0")
     )
+
+
+def _contacts(lines: DataFrame, regions: DataFrame, test_edges_if: str = "true") -> DataFrame:
+    """The (line_id, region_id) that share a point, with repeats. `lines` has line_id and points.
+
+    Either an edge of the line meets a border of the region, or the line lies wholly inside or
+    wholly outside it, which its first point decides.
+    """
+    line_runs = shapes.runs(lines).selectExpr("line_id", "points AS line", "box AS line_box")
+    borders = shapes.border_runs(regions)
+    near = overlapping_boxes(line_runs, "line_box", borders, "box").where(test_edges_if)
+    meeting = meeting_edges(near)
     starts = lines.selectExpr("line_id", "inline(slice(points, 1, 1))")
     inside = starts.join(locate_points(starts, regions), ["lon", "lat"])
     return meeting.select("line_id", "region_id").union(inside.select("line_id", "region_id"))

@@ -6,6 +6,8 @@ nearby parts travel to a partner.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,31 @@ def rings(parts: DataFrame) -> DataFrame:
     )
 
 
+def outlines(shapes: DataFrame) -> DataFrame:
+    """The `points` of every ring of a `geom` and of every `course`; either column may be absent.
+
+    Rings are turned so that their region lies to the left. A row also has its `region_id`,
+    `polygon_no`, `ring_no` and `is_area`, and the `extent` and `outline_count` of its whole shape.
+    """
+    parts, held = [], "filter(flatten(geom), ring -> size(ring) > 0)"
+    if "geom" in shapes.columns:
+        triangle = cross("points[0]", "a", "b")
+        triangles = f"zip_with(points, slice(points, 2, size(points)), (a, b) -> {triangle})"
+        area = f"aggregate({triangles}, 0D, (total, triangle) -> total + coalesce(triangle, 0))"
+        described = shapes.withColumn("extent", box_of(F.flatten(F.expr(held)))).selectExpr(
+            "region_id", "extent", f"size({held}) AS outline_count", "true AS is_area", "geom"
+        )
+        unturned = rings(described.selectExpr("*", "posexplode(geom) AS (polygon_no, rings)"))
+        turned = F.expr(f"if(({area} > 0) = (ring_no = 0), points, reverse(points))")
+        parts.append(unturned.where("size(points) > 0").withColumn("points", turned).drop("geom"))
+    if "course" in shapes.columns:
+        lines = shapes.where("size(course) > 0").withColumn("extent", box_of(F.col("course")))
+        points = "if(size(course) > 1, course, course || course) AS points"
+        whole = ("1 AS outline_count", "false AS is_area", "0 AS polygon_no", "0 AS ring_no")
+        parts.append(lines.selectExpr("region_id", "extent", *whole, points))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def runs(lines: DataFrame) -> DataFrame:
     """Cut each line of `points` into short runs that share their ends, each with its `box`."""
     pieces = F.expr(
@@ -53,14 +80,19 @@ def edges(lines: DataFrame, points: str = "points", ends: str = "a, b") -> DataF
     return lines.selectExpr("*", f"inline({pairs}) AS ({ends})").drop(points)
 
 
-def side(a: str, b: str, point: str) -> str:
-    """SQL for where a point lies as seen from `a` towards `b`: 1 left, -1 right, 0 in line."""
+def cross(a: str, b: str, point: str) -> str:
+    """SQL for twice the area of a triangle; positive if its corners run counterclockwise."""
     return (
-        f"signum(({b}.lon - {a}.lon) * ({point}.lat - {a}.lat)"
+        f"(({b}.lon - {a}.lon) * ({point}.lat - {a}.lat)"
         f" - ({b}.lat - {a}.lat) * ({point}.lon - {a}.lon))"
     )
 
 
+def side(a: str, b: str, point: str) -> str:
+    """SQL for where a point lies as seen from `a` towards `b`: 1 left, -1 right, 0 in line."""
+    return f"signum{cross(a, b, point)}"
+
+
 def edge_box(a: str, b: str) -> str:
     """SQL for the box of the edge between two points."""
     return (

@@ -5,16 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom import sql
 from macroloom.functions.sphere import wkt_point
 from macroloom.jobs import boundaries, enrich
 from macroloom.operators import housing
-from macroloom.operators.geo import locations, maps, measures, overlay, proximity
-from macroloom.plans.defaults import trial_warehouse
+from macroloom.operators.geo import (
+    containment,
+    distances,
+    locations,
+    maps,
+    measures,
+    overlay,
+    proximity,
+)
+from macroloom.plans.defaults import AS_OF, trial_warehouse
 from macroloom.schemas import BOUNDARIES, BOUNDARY_FILES, SEARCHES
 from macroloom.sources import exports
-from macroloom.sources.scratch import temporary_folder
+from macroloom.sources.scratch import materialize, temporary_folder
 from macroloom.sources.tables import Snapshot
 
+_LOCAL_INDICATORS = """
+    SELECT region_id, rank, series_id, near.source_series_id, distance_km,
+           observation_date AS latest_date, value AS latest_value
+    FROM (SELECT * FROM region_centres, LATERAL find_nearest_series(latitude, longitude, 10)) near
+    LEFT JOIN latest_observations USING (series_id)
+"""
+
 
 def assign_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place series without coordinates at their publisher, and give every series' point."""
@@ -41,6 +57,16 @@ def nearest_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.nearest_series(tables.read(SEARCHES), tables.series)
 
 
+def local_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten series nearest to each region's centre with their latest values, in plain SQL."""
+    tables = Snapshot(spark, data_dir)
+    sql.publish(tables, AS_OF)
+    # A lateral call reads its arguments twice, and sums of doubles need not come out alike twice.
+    centres = materialize(measures.centroids(tables.read(BOUNDARIES)), "centres")
+    centres.createOrReplaceTempView("region_centres")
+    return spark.sql(_LOCAL_INDICATORS)
+
+
 def distance_between_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart the providers' series lie on average."""
     return locations.source_distances(Snapshot(spark, data_dir).sourced_series)
@@ -154,6 +180,34 @@ def regions_intersecting(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlay.regions_along_rivers(maps.layers(regions, maps.RIVERS), regions)
 
 
+def _shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boundaries with one shape each: a river's course, and any other row's polygons."""
+    is_river = F.col("layer") == maps.RIVERS
+    own = {"geom": F.when(~is_river, F.col("geom")), "course": F.when(is_river, F.col("course"))}
+    return Snapshot(spark, data_dir).read(BOUNDARIES).withColumns(own)
+
+
+def region_containment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions and rivers that each region wholly contains, judged by their shapes alone."""
+    return containment.region_hierarchy(_shapes(spark, data_dir))
+
+
+def nearest_river(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region's nearest river, and the shortest distance between the two shapes."""
+    shapes = Snapshot(spark, data_dir).read(BOUNDARIES)
+    rivers = maps.layers(shapes, maps.RIVERS).drop("geom")
+    nearest = distances.nearest_shapes(shapes.drop("course"), rivers).join(shapes, "region_id")
+    return nearest.selectExpr("region_id", "layer", "geoid", "target_id AS river_id", "distance_km")
+
+
+def border_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every US county's nearest Canadian province, and the shortest distance between the two."""
+    regions = Snapshot(spark, data_dir).read(BOUNDARIES).drop("course")
+    counties, provinces = (maps.layers(regions, name) for name in (maps.COUNTIES, maps.PROVINCES))
+    nearest = distances.nearest_shapes(counties, provinces).join(regions, "region_id")
+    return nearest.selectExpr("region_id", "geoid", "target_id AS province_id", "distance_km")
+
+
 def region_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counties and provinces that touch or overlap, also across the border."""
     regions = Snapshot(spark, data_dir).read(BOUNDARIES)

@@ -63,17 +63,23 @@ def regions_meet(first, second):
     return any(line_meets(ring, b) for a, b in both_ways for rings in a for ring in rings)
 
 
-def distances_km(site, points):
-    """Great-circle distances, by way of chords between unit vectors."""
+def unit_vectors(degrees):
+    """Points in space, for an array whose last axis is (lon, lat)."""
+    lon, lat = np.moveaxis(np.radians(degrees), -1, 0)
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
 
-    def unit(degrees):
-        lon, lat = np.radians(np.atleast_2d(degrees)).T
-        return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
-    chords = np.linalg.norm(unit(points) - unit(site), axis=1)
+def chord_km(chords):
+    """The great-circle distances for chords of the unit sphere."""
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chords / 2, 1))
 
 
+def distances_km(site, points):
+    """Great-circle distances, by way of chords between unit vectors."""
+    here, there = (unit_vectors(np.atleast_2d(degrees)) for degrees in (site, points))
+    return chord_km(np.linalg.norm(there - here, axis=1))
+
+
 def planar_distance(point, a, b):
     """The distance in degrees from a point to the edge between two others."""
     point, a, b = np.array([point, a, b], float)
