@@ -154,6 +154,11 @@ def _run_digests(responses: DataFrame) -> DataFrame:
     return distinct.groupBy("source_name", "run_id").agg(digest)
 
 
+def mark_loaded(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Record that the runs with just these responses have ended."""
+    warehouse.append_new(LOADED_RUNS, _run_digests(responses))
+
+
 def unloaded_responses(
     warehouse: Warehouse, responses: DataFrame, reopen: bool = True
 ) -> DataFrame:
@@ -197,7 +202,7 @@ def ingest(
         batch = _Batch(warehouse, scratch, responses, providers, start, end)
         batch.store(log)
         if codes is None and start is None and end is None:
-            warehouse.append_new(LOADED_RUNS, _run_digests(batch.parsed))
+            mark_loaded(warehouse, batch.parsed)
     return LoadReport(log.runs(responses), **batch.counts)
 
 

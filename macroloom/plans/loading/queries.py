@@ -9,24 +9,34 @@ from pyspark.sql import functions as F
 
 from macroloom import sql
 from macroloom.functions import codes
-from macroloom.jobs import enrich, ingest, revisions, setup, upsert
+from macroloom.jobs import backups, enrich, ingest, revisions, setup, sync, upsert
 from macroloom.operators.selection import between_dates
 from macroloom.plans.defaults import AS_OF, RUN_TIME, trial_warehouse
-from macroloom.schemas import CATALOG_LINES, FEED, OBSERVATIONS, RESPONSES
+from macroloom.schemas import (
+    CATALOG_LINES,
+    FEED,
+    OBSERVATIONS,
+    RESPONSES,
+    RUN_LOG,
+    SERIES,
+    SOURCES,
+)
 from macroloom.sources import fetch, payloads
+from macroloom.sources.provider_source import ProviderSource
 from macroloom.sources.providers import FRED, PROVIDERS, VALET, Provider
 from macroloom.sources.scratch import materialize, temporary_folder
 from macroloom.sources.tables import Snapshot
 from macroloom.sources.transports import RecordedTransport
 from macroloom.sources.warehouse import Warehouse
 
+SYNC_START = date(2020, 1, 1)
 _SERIES_IN_VIEWS = """
     WITH rates AS (
         SELECT source_name, source_series_id, count(*) AS rate_count,
                max_by(usd_per_fx, observation_date) AS latest_usd_per_fx
         FROM fx_rates_normalized GROUP BY source_name, source_series_id)
-    SELECT :stage AS stage, source_name, source_series_id, total_observations, quality.latest_date,
-           freshness_status, latest_value, yoy_growth_pct,
+    SELECT :stage AS stage, source_name, source_series_id, total_observations, null_count,
+           quality.latest_date, freshness_status, latest_value, yoy_growth_pct,
            coalesce(rate_count, 0) AS fx_rate_count, latest_usd_per_fx
     FROM data_quality_dashboard AS quality
     LEFT JOIN macro_indicators_latest USING (source_name, source_series_id)
@@ -65,6 +75,14 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.observations.drop("revision", "year")
 
 
+def bucketed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the observations in buckets, merge the feed in place, and give the stored table."""
+    warehouse = trial_warehouse(spark, data_dir)
+    upsert.bucket_observations(warehouse, spark.sparkContext.defaultParallelism)
+    upsert.merge_feed(warehouse, warehouse.read(FEED), RUN_TIME)
+    return warehouse.observations.drop("revision", "year")
+
+
 def provider_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every request again from its recorded replies, and give how each one ended."""
     requests = fetch.recorded_requests(Snapshot(spark, data_dir).read(RESPONSES))
@@ -78,6 +96,23 @@ def provider_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def provider_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and load every recorded run from 2020 on, and give what is stored of each code."""
+    warehouse = trial_warehouse(spark, data_dir)
+    runs = warehouse.read(RESPONSES)
+    recordings = fetch.recorded_requests(runs)
+    return sync.sync(
+        warehouse, runs, RecordedTransport(), RUN_TIME, start=SYNC_START, recordings=recordings
+    ).details
+
+
+def provider_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the recorded providers like a table, with a date filter that reaches the requests."""
+    source = ProviderSource(spark, temporary_folder(spark, "requests"), RecordedTransport())
+    source.ask(fetch.recorded_requests(Snapshot(spark, data_dir).read(RESPONSES)))
+    return source.observations().where(F.col("observation_date") >= SYNC_START).drop("run_id")
+
+
 def _parsed(spark: SparkSession, data_dir: str, *providers: Provider) -> DataFrame:
     responses = Snapshot(spark, data_dir).read(RESPONSES)
     return payloads.parse_responses(payloads.from_providers(responses, providers), providers)
@@ -226,7 +261,30 @@ def ingest_to_views(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     # The first answer is kept, because the load replaces the files that it comes from.
     before = materialize(spark.sql(_SERIES_IN_VIEWS, {"stage": "before"}), "before-load")
     ingest.daily_update(warehouse, snapshot.read(RESPONSES), RUN_TIME, as_of)
-    return before.union(spark.sql(_SERIES_IN_VIEWS, {"stage": "after"}))
+    return before.union(spark.sql(_SERIES_IN_VIEWS, {"stage": "after"})).drop("null_count")
+
+
+def restore_warehouse(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """What a reader's views say of each series as a writer backs up, merges the feed and undoes it.
+
+    The two share nothing but the warehouse's folder, and the views are published only once.
+    """
+    snapshot, writer = Snapshot(spark, data_dir), Warehouse(spark, temporary_folder(spark, "live"))
+    for table in (SOURCES, SERIES, OBSERVATIONS, RUN_LOG):
+        writer.replace(table, snapshot.read(table))
+    sql.publish(Warehouse(spark, writer.root, read_only=True), as_of)
+
+    def answer(stage: str) -> DataFrame:
+        rows = spark.sql(_SERIES_IN_VIEWS, {"stage": stage})
+        shown = rows.drop("freshness_status", "yoy_growth_pct", "latest_usd_per_fx")
+        return materialize(shown, stage)
+
+    backup = backups.back_up(writer, temporary_folder(spark, "backups"), RUN_TIME)
+    backed_up = answer("backed_up")
+    upsert.merge_feed(writer, snapshot.read(FEED), RUN_TIME)
+    merged = answer("merged")
+    backups.restore(writer, backup.path, confirmed=True)
+    return backed_up.union(merged).union(answer("restored"))
 
 
 def assign_series_types(spark: SparkSession, data_dir: str) -> DataFrame:

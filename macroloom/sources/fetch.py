@@ -71,6 +71,12 @@ class Lane:
         return attempt, reply
 
 
+def split_quota(providers: Sequence[Provider], lanes: int) -> tuple[int, dict[str, int]]:
+    """The number of lanes that the quotas allow, and each lane's requests a minute by provider."""
+    lanes = min(lanes, *(provider.requests_per_minute for provider in providers))
+    return lanes, {provider.name: provider.requests_per_minute // lanes for provider in providers}
+
+
 def requests_for(wanted: DataFrame, run_id: int) -> DataFrame:
     """A metadata and an observations request for each (source_name, source_series_id) row.
 
@@ -83,7 +89,7 @@ def requests_for(wanted: DataFrame, run_id: int) -> DataFrame:
 
 def recorded_requests(responses: DataFrame) -> DataFrame:
     """The requests behind earlier responses, each with its replies for `RecordedTransport`."""
-    reply = F.struct("http_status", "body")
+    reply = F.struct("http_status", "body", "fetched_at", "response_id")
     tries = [
         F.min_by(reply, F.when(F.col("attempt") == attempt, F.col("response_id")))
         for attempt in range(1, MAX_ATTEMPTS + 1)
@@ -103,8 +109,7 @@ def fetch(
     Live requests run in `lanes` tasks that split each provider's quota evenly, so speculative
     execution must be off for this job. A failed request is a row like any other.
     """
-    lanes = min(lanes, *(provider.requests_per_minute for provider in providers))
-    shares = {provider.name: provider.requests_per_minute // lanes for provider in providers}
+    lanes, shares = split_quota(providers, lanes)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane = Lane(transport, shares)

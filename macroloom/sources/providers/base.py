@@ -59,3 +59,13 @@ class Provider(ABC):
         An array of structs of date_text, value_text and is_gap, which means that the provider
         says there is no value.
         """
+
+    def plain_entries(self, body: dict, code: str) -> list[tuple[object, object]]:
+        """The date and value of each entry of a decoded body, for use while fetching."""
+        entries = body.get("observations")
+        listed = entries if isinstance(entries, list) else []
+        return [self.plain_entry(each if isinstance(each, dict) else {}, code) for each in listed]
+
+    def plain_entry(self, entry: dict, code: str) -> tuple[object, object]:
+        """The date and value of one decoded entry."""
+        return entry.get("date"), entry.get("value")

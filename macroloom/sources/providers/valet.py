@@ -61,3 +61,7 @@ class Valet(Provider):
             )
 
         return F.transform(body["observations"], read)
+
+    def plain_entry(self, entry: dict, code: str) -> tuple[object, object]:
+        own = entry.get(code, entry)
+        return entry.get("d"), own.get("v") if isinstance(own, dict) else own

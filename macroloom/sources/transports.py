@@ -5,6 +5,7 @@ from __future__ import annotations
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from http.client import HTTPException
 from typing import Any, NamedTuple, Protocol
 from urllib.parse import urlencode
@@ -15,10 +16,15 @@ TIMEOUT_SECONDS = 30
 
 
 class Reply(NamedTuple):
-    """An HTTP status and body. Both are None if no answer came."""
+    """An HTTP status and body. Both are None if no answer came.
+
+    A reply from a recording also knows when it was fetched, and under which id.
+    """
 
     status: int | None = None
     body: str | None = None
+    fetched_at: datetime | None = None
+    response_id: int | None = None
 
 
 class Transport(Protocol):
@@ -75,7 +81,9 @@ class RecordedTransport:
 
     def send(self, request: Request, attempt: int, row: Mapping[str, Any]) -> Reply:
         """The recorded reply to this try. One that is missing or has no status is a timeout."""
-        reply = row["recorded"][attempt - 1]
-        if reply is None or reply["http_status"] is None:
-            return Reply()
-        return Reply(reply["http_status"], reply["body"])
+        tries = row["recorded"] or [None] * attempt
+        if (reply := tries[attempt - 1]) is None:
+            times = (each["fetched_at"] for each in tries if each)
+            return Reply(fetched_at=max(times, default=None))
+        body = None if reply["http_status"] is None else reply["body"]
+        return Reply(reply["http_status"], body, reply["fetched_at"], reply["response_id"])

@@ -75,3 +75,15 @@ def test_views_equal_their_statements_on_the_tables_before_and_after_a_load(spar
         after = answer("after")
     assert after.num_rows > before.num_rows
     assert_same_result(loading.ingest_to_views(spark, data_dir), pa.concat_tables([before, after]))
+
+
+def test_views_equal_their_statements_through_a_backup_a_merge_and_a_restore(spark, data_dir):
+    def answer(stage):
+        return run_sql(own, f"SELECT '{stage}' AS stage, * FROM ({statement('series_at_stage')})")
+
+    with open_duckdb(data_dir) as own:
+        stages = [answer("backed_up"), answer("restored")]
+        own.execute(f"""CREATE TABLE merged AS {statement("upsert_observations")};
+                        CREATE OR REPLACE VIEW economic_observations AS FROM merged""")
+        stages.append(answer("merged"))
+    assert_same_result(loading.restore_warehouse(spark, data_dir), pa.concat_tables(stages))
