@@ -13,7 +13,19 @@ from pyspark.sql import functions as F
 
 from macroloom import sql
 from macroloom.errors import MacroloomError
-from macroloom.jobs import boundaries, catalog, enrich, graph, ingest, rollups, setup, upsert
+from macroloom.jobs import (
+    backups,
+    boundaries,
+    catalog,
+    enrich,
+    graph,
+    ingest,
+    rollups,
+    setup,
+    sync,
+    upsert,
+)
+from macroloom.jobs.density import activity_density
 from macroloom.jobs.revisions import VERSIONS, record_revisions
 from macroloom.jobs.text_search import search_by_text
 from macroloom.jobs.vector_index import build_vector_index
@@ -24,7 +36,7 @@ from macroloom.session import build_session
 from macroloom.sources import exports, fetch
 from macroloom.sources.landing import read_landing
 from macroloom.sources.providers import PROVIDERS
-from macroloom.sources.shapefiles.layers import read_files
+from macroloom.sources.shapefiles.folders import read_files
 from macroloom.sources.tables import Snapshot, constant_rows
 from macroloom.sources.transports import HttpTransport
 from macroloom.sources.warehouse import Warehouse
@@ -48,6 +60,7 @@ _OPTIONS = {
     "--code": {"action": "append", "help": "a series code; repeat it for several"},
     "--start": {"type": date.fromisoformat},
     "--end": {"type": date.fromisoformat},
+    "--run-id": {"type": int, "help": "by default the current time in seconds"},
     "--catalog": {"required": True, "help": "CSV file of assets"},
     "--ontology": {"help": "CSV file of terms"},
     "--layer": {"required": True, "help": "such as us_states, us_counties or ca_provinces"},
@@ -61,6 +74,11 @@ _OPTIONS = {
     "--publish": {"action": "store_true", "help": "also add them to the boundaries table"},
     "instant": {"type": datetime.fromisoformat, "help": "an ISO time; UTC unless it names a zone"},
     "--interval": {"help": "keep running, with a batch every e.g. '5 minutes'"},
+    "--series-type": {"default": "Housing"},
+    "--frequency": {"default": "M"},
+    "backup": {"help": "the folder of one backup"},
+    "--yes": {"action": "store_true", "help": "confirm that all tables are to be replaced"},
+    "buckets": {"type": int, "help": "how many; 0 goes back to ranges of series ids"},
     "stream": {"choices": _STREAMS},
     "statement": {"help": "a SELECT over the published views and lookups"},
 }
@@ -77,21 +95,33 @@ def _init(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return setup.storage_report(warehouse).orderBy("source_name", "year")
 
 
+def _wanted(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    if not args.code:
+        listed = requested_series(warehouse.read(catalog.ASSETS))
+        return listed.where(F.col("source_name") == args.source)
+    names = [{"source_name": args.source, "source_series_id": code} for code in args.code]
+    return constant_rows(warehouse.spark, names, "source_name string, source_series_id string")
+
+
+def _transport(args: argparse.Namespace) -> HttpTransport:
+    return HttpTransport({args.source: os.environ.get(f"{args.source}_API_KEY")})
+
+
+def _sync(warehouse: Warehouse, args: argparse.Namespace) -> ingest.LoadReport:
+    """Fetch and load the given codes, or those in the catalog. Repeat a --run-id to resume it."""
+    run_id = int(args.now.timestamp()) if args.run_id is None else args.run_id
+    logger.info("this is run %d", run_id)
+    wanted = _wanted(warehouse, args).withColumn("run_id", F.lit(run_id))
+    return sync.sync(warehouse, wanted, _transport(args), args.now, start=args.start, end=args.end)
+
+
 def _fetch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Fetch the given codes, or those in the catalog. An API key comes from <SOURCE>_API_KEY."""
-    if args.code:
-        names = [{"source_name": args.source, "source_series_id": code} for code in args.code]
-        wanted = constant_rows(
-            warehouse.spark, names, "source_name string, source_series_id string"
-        )
-    else:
-        listed = requested_series(warehouse.read(catalog.ASSETS))
-        wanted = listed.where(F.col("source_name") == args.source)
     bounds = {"start_date": args.start, "end_date": args.end}
-    wanted = wanted.withColumns({name: F.lit(day).cast("date") for name, day in bounds.items()})
-    transport = HttpTransport({args.source: os.environ.get(f"{args.source}_API_KEY")})
+    columns = {name: F.lit(day).cast("date") for name, day in bounds.items()}
+    wanted = _wanted(warehouse, args).withColumns(columns)
     requests = fetch.requests_for(wanted, run_id=int(args.now.timestamp()))
-    landed = fetch.fetch(requests, transport, args.landing)
+    landed = fetch.fetch(requests, _transport(args), args.landing)
     return landed.groupBy(fetch.outcome().alias("outcome")).count()
 
 
@@ -216,6 +246,28 @@ def _export_csv(warehouse: Warehouse, args: argparse.Namespace) -> None:
     exports.export_series_csv(warehouse.observations, args.folder)
 
 
+def _density(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Load a folder with a subfolder of shapefiles per layer, and store the activity per area."""
+    report = activity_density(warehouse, args.folder, args.series_type, args.frequency)
+    logger.info("%d sets and records were skipped", report.skipped.count())
+    return warehouse.save("activity_density", report.density).orderBy(F.desc("value_per_sq_km"))
+
+
+def _bucket(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Lay the observations out in buckets, so that large loads shuffle no stored rows."""
+    upsert.bucket_observations(warehouse, args.buckets)
+
+
+def _back_up(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Write and verify a backup of all tables, and mark those over 30 days old as expired."""
+    logger.info("backed up to %s", backups.back_up(warehouse, args.folder, args.now).path)
+
+
+def _restore(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Bring all tables back to the state of a backup."""
+    backups.restore(warehouse, args.backup, confirmed=args.yes)
+
+
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a streaming job until it has caught up or, with --interval, for good."""
     _STREAMS[args.stream](warehouse, args.landing, StreamOptions(args.interval)).awaitTermination()
@@ -230,6 +282,7 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "init": (_init, ["--seed"]),
     "fetch": (_fetch, ["--landing", "--source", "--code", "--start", "--end"]),
+    "sync": (_sync, ["--source", "--code", "--start", "--end", "--run-id"]),
     "ingest": (_ingest, ["--landing", "--source", "--code", "--start", "--end"]),
     "bulk-ingest": (_bulk_ingest, ["--landing"]),
     "daily-update": (_daily_update, ["--landing"]),
@@ -252,6 +305,10 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "locate": (_locate, []),
     "build-graph": (_build_graph, ["--landing"]),
     "export-csv": (_export_csv, ["--folder"]),
+    "density": (_density, ["--folder", "--series-type", "--frequency"]),
+    "bucket": (_bucket, ["buckets"]),
+    "back-up": (_back_up, ["--folder"]),
+    "restore": (_restore, ["backup", "--yes"]),
     "stream": (_stream, ["stream", "--landing", "--interval"]),
     "sql": (_sql, ["statement"]),
 }

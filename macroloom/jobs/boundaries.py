@@ -97,9 +97,7 @@ def load_named_layers(
     Gives a row for each stored layer and field: its type, its filled and distinct values, and the
     layer's number of features and extent.
     """
-    if tables is None:
-        landed = files.select("layer").distinct().collect()
-        tables = {name: default_table(name) for (name,) in sorted(landed)}
+    tables = default_tables(files) if tables is None else tables
     if len(set(tables.values())) < len(tables):
         raise ShapefileError("each layer needs a table of its own")
     values = constant_rows(warehouse.spark, [], f"layer string, {_FIELD_VALUE}, {_EXTENT}")
@@ -119,6 +117,12 @@ def load_named_layers(
     )
 
 
+def default_tables(files: DataFrame) -> dict[str, str]:
+    """Every landed layer with its `default_table`."""
+    landed = files.select("layer").distinct().collect()
+    return {name: default_table(name) for (name,) in sorted(landed)}
+
+
 def default_table(layer_name: str) -> str:
     """The layer's own name, unless that is no table name or means another table."""
     taken = layer_name.endswith("_skipped") or any(layer_name == t.name for t in DECLARED_TABLES)

@@ -1,8 +1,8 @@
 """Decoding sets of shapefiles into one table of features.
 
-Files whose paths are equal up to the ending form a set. Each file is cut into records where it is
-read. Shapes and attributes then meet by set and record number, so the geometry of a large set is
-decoded by the whole cluster and no task holds more than one file at a time.
+Files whose paths are equal up to the ending form a set. Each file, or each split of a large one, is
+cut into records where it is read. Shapes and attributes then meet by set and record number, so the
+geometry of a large set is decoded by the whole cluster.
 """
 
 from __future__ import annotations
@@ -23,10 +23,14 @@ from macroloom.schemas import MULTIPOLYGON
 from macroloom.sources.parquet import spread
 from macroloom.sources.scratch import Scratch
 from macroloom.sources.shapefiles import records
+from macroloom.sources.shapefiles.folders import stem_of
 from macroloom.sources.shapefiles.polygons import Shape, read_shape
 from macroloom.sources.shapefiles.projections import read_projection
+from macroloom.sources.shapefiles.splits import Split
+from macroloom.sources.task_files import FileBytes
 
 _PIECES_PER_BATCH = 2048
+_BYTES_PER_BATCH = 16 * 2**20
 # The columns that features have besides their attributes, while they are decoded or once stored.
 _OWN_COLUMNS = frozenset(
     "file_path record_no shape has_fields prj polygon_count hole_count geom problem srid".split()
@@ -80,23 +84,15 @@ class DecodedLayer(NamedTuple):
     attributes: list[Attribute]
 
 
-def read_files(spark: SparkSession, folder: str, layer: str) -> DataFrame:
-    """The shapefile parts in a folder and its subfolders, as (file_path, layer, content)."""
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter="*.{shp,dbf,prj,cpg,SHP,DBF,PRJ,CPG}"
-    )
-    return reader.load(folder).select(
-        F.col("path").alias("file_path"), F.lit(layer).alias("layer"), "content"
-    )
-
-
 def decode_layer(files: DataFrame, layer: Layer, scratch: Scratch) -> DecodedLayer:
     """Decode the files of a layer into attributes and multipolygons in degrees."""
-    contents = files.where(F.col("layer") == layer.name).select("file_path", "content")
+    parts = [name for name in ("file_path", "content", "split") if name in files.columns]
+    contents = files.where(F.col("layer") == layer.name).select(parts)
+    contents = contents if "split" in parts else spread(contents)
     pieces = scratch.table(
-        spread(contents).mapInArrow(_cut_files, _PIECE_COLUMNS).withColumns(
+        contents.mapInArrow(_cut_files, _PIECE_COLUMNS).withColumns(
             {
-                "stem": F.regexp_replace("file_path", r"\.[^./]*\z", ""),
+                "stem": stem_of("file_path"),
                 "ending": F.lower(F.substring_index("file_path", ".", -1)),
             }
         )
@@ -158,15 +154,24 @@ def _describe_sets(files: DataFrame, layer: Layer) -> DataFrame:
 def _declared_attributes(pieces: DataFrame) -> list[Attribute]:
     """The fields of all .dbf files. One is numeric if every file that has it says so.
 
-    A numeric field is stored as bigint or double if all its values read as such, else as text. A
-    name that cannot be a column's gets one that is longer than any field's, and so is unique.
+    A numeric field is stored as the first of bigint, double and decimal that keeps all digits of
+    its values, else as text. A name that cannot be a column's gets one that is longer than any
+    field's, and so is unique.
     """
 
     def all_read_as(kind: str) -> str:
         return f"bool_and(record_no = 0 OR text = '' OR try_cast(text AS {kind}) IS NOT NULL)"
 
+    def longest(pattern: str, text: str = "text") -> str:
+        return f"max(length(regexp_extract({text}, '{pattern}')))"
+
+    digits = longest("0*([0-9]*?)0*([eE]|$)", "replace(text, '.', '')")
+    whole, scale = longest("^[+-]?0*([0-9]*)"), longest("[.]([0-9]*)")
+    all_plain = "bool_and(record_no = 0 OR text RLIKE '^[+-]?[0-9.]*$')"
     narrowest = f"""CASE WHEN {all_read_as("bigint")} THEN 'bigint'
-                         WHEN {all_read_as("double")} THEN 'double' ELSE 'string' END"""
+        WHEN NOT {all_read_as("double")} THEN 'string' WHEN {digits} <= 15 THEN 'double'
+        WHEN {all_plain} AND {whole} + {scale} <= 38 THEN concat('decimal(38,', {scale}, ')')
+        ELSE 'string' END"""
     fields = (
         pieces.select("record_no", F.explode("fields").alias("name", "raw"))
         .withColumn("text", F.decode("raw", "ISO-8859-1"))
@@ -193,40 +198,52 @@ def _value_of(attribute: Attribute) -> Column:
     return typed.try_cast(kind).alias(attribute.column)
 
 
-def _cut_file(path: str, content: bytes) -> Iterator[dict]:
+def _cut_file(path: str, content: records.Content, split: Split = Split()) -> Iterator[dict]:
     ending = path.rpartition(".")[2].lower()
     whole_file = {"file_path": path, "record_no": 0}
     readers = {
-        "shp": ("shape", records.shape_records),
-        "dbf": ("fields", records.attribute_records),
+        "shp": ("shape", records.shape_records(content, split.offset)),
+        "dbf": ("fields", records.attribute_records(content, split.skipped)),
     }
     try:
         if ending == "dbf":
             whole_file["fields"] = records.attribute_header(content).types
         if ending in readers:
-            column, read = readers[ending]
-            for number, record in enumerate(read(content), start=1):
+            column, found = readers[ending]
+            for number, record in enumerate(islice(found, split.count), start=split.skipped + 1):
                 yield {"file_path": path, "record_no": number, column: record}
         elif ending in ("prj", "cpg"):
-            whole_file["text"] = content.decode("utf-8-sig", errors="replace")
+            whole_file["text"] = content[:].decode("utf-8-sig", errors="replace")
             if ending == "prj":
                 read_projection(whole_file["text"])
         elif ending != "shx":
             return
     except records.Unreadable as reason:
         whole_file["problem"] = str(reason)
-    yield whole_file
+    if not split.skipped:
+        yield whole_file
+
+
+def _cut_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for (part,) in (batch.slice(row, 1).to_pylist() for row in range(len(batch))):
+            if split := part.get("split"):
+                with FileBytes(split.pop("path")) as content:
+                    yield from _cut_file(part["file_path"], content, Split(**split))
+            else:
+                yield from _cut_file(part["file_path"], part["content"])
 
 
 def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (
-        piece
-        for batch in batches
-        for path, content in zip(batch["file_path"], batch["content"])
-        for piece in _cut_file(path.as_py(), content.as_py())
-    )
-    while chunk := list(islice(pieces, _PIECES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, _PIECE_SCHEMA)
+    held, size = [], 0
+    for piece in _cut_parts(batches):
+        held.append(piece)
+        size += len(piece.get("shape") or b"")
+        if len(held) >= _PIECES_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, _PIECE_SCHEMA)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, _PIECE_SCHEMA)
 
 
 def _decode_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

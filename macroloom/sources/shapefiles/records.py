@@ -6,7 +6,12 @@ import struct
 from collections.abc import Iterator
 from typing import NamedTuple
 
-_SHP_HEADER_BYTES = 100
+from macroloom.sources.task_files import FileBytes
+
+Content = bytes | FileBytes
+
+SHP_HEADER_BYTES = 100
+_RECORD_HEADER_BYTES = 8
 _SHP_FILE_CODE, _SHP_VERSION = 9994, 1000
 _DBF_BLOCK_BYTES = 32
 _DBF_END_OF_FIELDS = b"\r"
@@ -16,18 +21,30 @@ class Unreadable(ValueError):
     """A file or record cannot be used. The message is the reason that gets reported."""
 
 
-def shape_records(content: bytes) -> Iterator[bytes | None]:
-    """The content of each record of a .shp file; None for a last one that is cut off."""
-    if len(content) < _SHP_HEADER_BYTES:
+def shapes_end(content: Content) -> int:
+    """The offset from which a .shp file has no further record."""
+    header = content[:SHP_HEADER_BYTES]
+    if len(header) < SHP_HEADER_BYTES:
         raise Unreadable("invalid header")
-    file_code, declared_words = struct.unpack_from(">i20xi", content)
-    if (file_code, *struct.unpack_from("<i", content, 28)) != (_SHP_FILE_CODE, _SHP_VERSION):
+    file_code, declared_words = struct.unpack_from(">i20xi", header)
+    if (file_code, *struct.unpack_from("<i", header, 28)) != (_SHP_FILE_CODE, _SHP_VERSION):
         raise Unreadable("invalid header")
-    offset = _SHP_HEADER_BYTES
-    while offset < min(len(content), 2 * declared_words):
-        start = offset + 8
-        offset = start + 2 * int.from_bytes(content[start - 4 : start], "big")
-        yield content[start:offset] if offset <= len(content) else None
+    return min(len(content), 2 * declared_words)
+
+
+def shape_bounds(content: Content, offset: int = SHP_HEADER_BYTES) -> Iterator[tuple[int, int]]:
+    """Where each record of a .shp file starts and ends, from the one at `offset` on."""
+    last = shapes_end(content)
+    while offset < last:
+        body = offset + _RECORD_HEADER_BYTES
+        start, offset = offset, body + 2 * int.from_bytes(content[body - 4 : body], "big")
+        yield start, offset
+
+
+def shape_records(content: Content, offset: int = SHP_HEADER_BYTES) -> Iterator[bytes | None]:
+    """The content of each record from `offset` on; None for a last one that is cut off."""
+    for start, end in shape_bounds(content, offset):
+        yield content[start + _RECORD_HEADER_BYTES : end] if end <= len(content) else None
 
 
 class AttributeHeader(NamedTuple):
@@ -38,11 +55,11 @@ class AttributeHeader(NamedTuple):
     places: dict[str, slice]
 
 
-def attribute_header(content: bytes) -> AttributeHeader:
+def attribute_header(content: Content) -> AttributeHeader:
     """The header of a dBASE III file."""
-    if len(content) <= _DBF_BLOCK_BYTES or content[0] & 0b111 != 3:
+    if len(content) <= _DBF_BLOCK_BYTES or ord(content[:1]) & 0b111 != 3:
         raise Unreadable("invalid header")
-    count, header_bytes, record_bytes = struct.unpack_from("<IHH", content, 4)
+    count, header_bytes, record_bytes = struct.unpack("<IHH", content[4:12])
     types, places, width = {}, {}, 1
     for at in range(_DBF_BLOCK_BYTES, header_bytes - _DBF_BLOCK_BYTES, _DBF_BLOCK_BYTES):
         descriptor = content[at : at + _DBF_BLOCK_BYTES]
@@ -57,13 +74,13 @@ def attribute_header(content: bytes) -> AttributeHeader:
     return AttributeHeader(range(header_bytes, end, record_bytes), types, places)
 
 
-def attribute_records(content: bytes) -> Iterator[dict[str, bytes] | None]:
-    """The raw fields, by lower-case name, of each record of a dBASE III file.
+def attribute_records(content: Content, skipped: int = 0) -> Iterator[dict[str, bytes] | None]:
+    """The raw fields, by lower-case name, of a dBASE III file's records after the `skipped`.
 
     A last record that is cut off is None.
     """
     starts, _, places = attribute_header(content)
-    for start in starts:
+    for start in starts[skipped:]:
         record = content[start : start + starts.step]
         complete = len(record) == starts.step
         yield {name: record[at].strip(b" \0") for name, at in places.items()} if complete else None

@@ -42,3 +42,29 @@ def names_in(folder: str) -> list[str]:
     system, inner = locate(folder)
     entries = system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
     return sorted(entry.base_name for entry in entries)
+
+
+class FileBytes:
+    """A file that is sliced like bytes, of which only one window is held at a time."""
+
+    def __init__(self, path: str, window_bytes: int = 2**20) -> None:
+        self._file, self._window_bytes = open_file(path), window_bytes
+        self._size, self._start, self._window = self._file.size(), 0, b""
+
+    def __enter__(self) -> FileBytes:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._file.close()
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        if start >= stop:
+            return b""
+        if start < self._start or stop > self._start + len(self._window):
+            self._window = self._file.read_at(max(stop - start, self._window_bytes), start)
+            self._start = start
+        return self._window[start - self._start : stop - self._start]

@@ -13,7 +13,8 @@ from macroloom.jobs import boundaries
 from macroloom.operators.geo import maps
 from macroloom.plans.places import queries
 from macroloom.schemas import BOUNDARIES, BOUNDARY_FILES
-from macroloom.sources.shapefiles.layers import Layer, read_files
+from macroloom.sources.shapefiles.folders import read_files
+from macroloom.sources.shapefiles.layers import Layer
 from macroloom.sources.shapefiles.projections import read_projection
 from tests.support.geometry import square
 from tests.support.rows import table, tuples
