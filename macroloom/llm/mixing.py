@@ -1,13 +1,17 @@
 """Mixing sources to target weights, in whole documents, as exactly as their lengths allow.
 
 A source is first taken whole as often as its target allows. For what remains, only the number of
-documents of each length matters. Most of it is filled with the same share of every length, and the
-rest by a bounded knapsack. A seeded order then says which documents of a length are taken.
+documents of each length matters. The same share of every length gives a first fill, and a bounded
+knapsack then adds and gives back documents until no choice lies nearer. A seeded order says which
+documents of a length are taken.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +25,6 @@ from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.operators.scaling.ranking import with_group_position, with_position
 from macroloom.sources.scratch import Scratch
 
-# The tokens of a source's budget that are left to the knapsack.
-_KNAPSACK_TOKENS = 2**16
-
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`: by code point, null last, they go through the `cycle`."""
@@ -67,45 +68,68 @@ def mix_sources(
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
-    """How many documents of each positive length to take, so that their sum is near `budget`."""
-    share = max(budget - _KNAPSACK_TOKENS, 0) / int(lengths @ counts)
+    """How many documents of each positive length to take, so that no sum lies nearer `budget`.
+
+    Of two equally near sums, the lower is taken.
+    """
+    share = budget / int(lengths @ counts)
     taken, owed = np.zeros_like(counts), 0.0
     # Longest first, so that shorter documents make up for the rounding.
     for index in np.argsort(-lengths):
         owed += share * counts[index] * lengths[index]
         taken[index] = min(max(round(owed / lengths[index]), 0), counts[index])
         owed -= taken[index] * lengths[index]
-    return taken + _knapsack(lengths, counts - taken, max(budget - int(lengths @ taken), 0), seed)
-
-
-def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
-    """The choice within `counts` whose sum is nearest to `budget`."""
-    # Bundles of 1, 2, 4, ... documents can make up any count.
-    bundles = []
-    for index in np.random.default_rng(abs(seed)).permutation(np.argsort(lengths)):
-        left, bundle = min(counts[index], 2 * budget // lengths[index]), 1
-        while left > 0:
-            bundles.append((index, min(bundle, left)))
-            left, bundle = left - bundle, 2 * bundle
-
-    reachable = np.arange(2 * budget + 1) == 0
-    reached_by = np.zeros(len(reachable), np.int32)
-    for number, (index, bundle) in enumerate(bundles):
-        if reachable[budget]:
-            break
-        weight = lengths[index] * bundle
-        new = np.flatnonzero(reachable[:-weight] & ~reachable[weight:]) + weight
-        reachable[new], reached_by[new] = True, number
-
-    sums = np.flatnonzero(reachable)
-    taken, total = np.zeros_like(counts), sums[np.abs(sums - budget).argmin()]
-    while total:
-        index, bundle = bundles[reached_by[total]]
-        taken[index] += bundle
-        total -= lengths[index] * bundle
+    order = np.random.default_rng(abs(seed)).permutation(np.argsort(lengths))
+    spare, miss = counts - taken, int(lengths @ taken) - budget
+    moves = _knapsack(lengths[order].tolist(), taken[order].tolist(), spare[order].tolist(), miss)
+    while moves:
+        index, change, moves = moves
+        taken[order[index]] += change
     return taken
 
 
+def _knapsack(lengths: list[int], taken: list[int], spare: list[int], miss: int) -> tuple | None:
+    """The moves that bring a fill nearest to its budget, as (length's index, 1 or -1, more moves).
+
+    This is dynamic programming over balanced fillings (Pisinger, 1999): a fill below the budget
+    takes a spare document, and one above gives one back. That reaches the best choice while no sum
+    strays further than the longest length, however large the budget is. Documents are given back
+    from the end of their row, so a sum's best fill is the one with the most of that row untouched.
+    """
+    row_ends, step = list(accumulate(taken)), math.gcd(*lengths)
+    least_miss = min(miss % step - step, miss % step, key=abs)
+    best: dict[int, tuple[int, tuple | None]] = {}
+
+    def reach(fills: list[tuple]) -> set[int]:
+        """Enter fills, and those that giving back leads to. Gives the improved sums below."""
+        below = set()
+        while fills and least_miss not in best:
+            over, untouched, moves = fills.pop()
+            tried = best.get(over, (-1,))[0]
+            if untouched <= tried:
+                continue
+            best[over] = untouched, moves
+            if over < 0:
+                below.add(over)
+            elif untouched:
+                last = bisect_left(row_ends, untouched)
+                for index in range(bisect_right(row_ends, tried), last + 1):
+                    if taken[index]:
+                        rest = min(untouched, row_ends[index]) - 1
+                        fills.append((over - lengths[index], rest, (index, -1, moves)))
+        return below
+
+    short = reach([(miss, row_ends[-1], None)])
+    for index, length in enumerate(lengths):
+        improved = short
+        for _ in range(spare[index]):
+            if not improved or least_miss in best:
+                break
+            improved = reach([(n + length, best[n][0], (index, 1, best[n][1])) for n in improved])
+            short.update(improved)
+    return best[min(best, key=lambda over: (abs(over), over))][1]
+
+
 def _origin(source: str) -> Column:
     """The source within a struct, where a null joins like any other value."""
     return F.struct(F.col(source).cast("string").alias("source")).alias("origin")

@@ -12,9 +12,13 @@ from hypothesis import strategies as st
 from macroloom.llm.mixing import cyclic_weights, fit_budget, mix_sources, plan_mix
 from tests.llm.corpora import ODD_ROWS, bag, documents
 
+LENGTHS = st.sampled_from([12, 60, 20_000, 200_000]).flatmap(
+    lambda top: st.dictionaries(st.integers(1, top), st.integers(1, 6), min_size=1, max_size=4)
+)
 
-@settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 5), min_size=1, max_size=4), st.data())
+
+@settings(deadline=None, database=None, max_examples=1000)
+@given(LENGTHS, st.data())
 def test_the_fit_is_the_nearest_of_all_subset_sums(counts_by_length, data):
     lengths, counts = np.array(list(counts_by_length.items())).T
     budget = data.draw(st.integers(0, int(lengths @ counts)))
@@ -24,6 +28,24 @@ def test_the_fit_is_the_nearest_of_all_subset_sums(counts_by_length, data):
     assert lengths @ taken == min(sums, key=lambda total: (abs(total - budget), total))
 
 
+@pytest.mark.parametrize(
+    ("lengths", "count", "budget"),
+    [
+        ([31_000, 37_000, 85_000, 91_000], 1, 122_000),
+        ([51_000, 103_000, 147_000], 1, 103_000),
+        ([30_000, 30_001], 10**6, 30_000 * 10**6 + 12_345),
+    ],
+)
+def test_long_documents_meet_a_budget_that_some_choice_meets(lengths, count, budget):
+    assert lengths @ fit_budget(np.array(lengths), np.full(len(lengths), count), budget) == budget
+
+
+def test_a_source_of_four_very_long_documents_meets_its_target(spark):
+    docs = documents(spark, [(n, "w " * n * 1000) for n in (31, 37, 85, 91)])
+    plan = plan_mix(docs, cyclic_weights(docs, [1])).collect()
+    assert sum(row.size * row.copies for row in plan) == 366_000
+
+
 def test_a_huge_budget_is_met_exactly_and_favours_no_length():
     lengths, counts = np.arange(5, 4000), np.full(3995, 10**6)
     budget = int(lengths @ counts) // 3 + 1
