@@ -18,9 +18,10 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.alignment import align_in_band, rows_within, stretches
@@ -31,8 +32,11 @@ from macroloom.llm.packets import Batches
 from macroloom.sources.scratch import Scratch
 
 _MATCHES = "doc long, variant int, piece_id long, kind long, start long, end long, edits long"
+_LINE = r"\S[^\n]*"
 _CELLS_AT_ONCE = 2**20
 _PASSAGES_PER_PIECE = 2**12
+# The scripts before Thai in Unicode put blanks between words.
+_FIRST_UNSPACED = 0x0E00
 
 
 @dataclass(frozen=True)
@@ -40,26 +44,25 @@ class Tolerance:
     """What counts as a leak. Case is ignored, and all between two words counts as one blank.
 
     Any `passage_chars` consecutive characters of an item are a passage, so that a quote of a part
-    is found too. A shorter item is one passage, and one under `min_chars` is left out, because it
-    would match by chance. A passage may differ in `edit_rate` of its characters, but in fewer than
-    the number of whole q-grams that fit into it.
+    is found too. A shorter item is one passage. A passage may differ in `edit_rate` of its
+    characters, but in fewer than the number of whole q-grams that fit into it. So an item of under
+    two q-grams must be verbatim, and in scripts with blanks it must not start or end within a word.
+    Raise `min_chars` to leave out items, such as 'yes', that texts hold by chance.
 
     Shorter quotes, such as one line of an item, count if they are nearly verbatim: any run of
     `run_chars` characters is searched like a passage, but may differ only in `run_edit_rate`.
     """
 
     passage_chars: int = 100
-    min_chars: int = 30
+    min_chars: int = 1
     edit_rate: float = 0.08
     q: int = 10
     run_chars: int = 50
     run_edit_rate: float = 0.04
 
     def __post_init__(self) -> None:
-        if not 1 < self.q <= self.min_chars <= self.passage_chars:
-            raise ValueError("1 < q <= min_chars <= passage_chars is required")
-        if self.run_chars < self.q:
-            raise ValueError("q <= run_chars is required")
+        if not 1 < self.q <= min(self.run_chars, self.passage_chars) or self.min_chars < 1:
+            raise ValueError("q must exceed 1 and fit a run and a passage; min_chars must exceed 0")
         if not all(0 <= rate < 1 / self.q for _, rate in self.windows):
             raise ValueError("each edit_rate must lie below 1 / q, or no q-gram need survive")
 
@@ -104,6 +107,31 @@ def drop_contaminated(
     return beside(docs, leaks, "left_anti").select("row.*")
 
 
+def drop_remnants(
+    docs: DataFrame,
+    originals: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    block_chars: int = 2_000_000,
+) -> DataFrame:
+    """The rows, with all their columns, that are not what is left of a contaminated original.
+
+    Removing lines can cut a quote into parts too short to be found. So a row goes if an original
+    with its id, null included, has a leak and has the row's first line that is not blank. Rows
+    without such a line or without an original stay, repeated ones each time.
+    """
+
+    def of_id(line: Column) -> Column:
+        return F.xxhash64(F.col("row.doc_id").cast("bigint"), line).alias("remnant")
+
+    contaminated = beside(originals, _leaks(originals, benchmark, tolerance, block_chars), "semi")
+    lines = contaminated.select("row", F.explode(F.regexp_extract_all("row.text", F.lit(_LINE), 0)))
+    marks = side_table(lines.select(of_id(F.col("col"))).distinct())
+    rows = docs.select(F.struct("*").alias("row"))
+    marked = rows.select("row", of_id(F.regexp_extract("row.text", _LINE, 0)))
+    return marked.join(marks, "remnant", "left_anti").select("row.*")
+
+
 def _leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int
 ) -> DataFrame:
@@ -152,20 +180,24 @@ def _cut_items(items: pa.Array, tolerance: Tolerance) -> pa.Array:
 
 
 def _scan(batches: Batches, pieces: Broadcast, tolerance: Tolerance) -> Batches:
-    index = _PassageIndex(pieces.value["text"], tolerance)
-    ids = pieces.value["piece_id"].to_numpy()
+    lengths = pc.utf8_length(pieces.value["text"]).to_numpy()
+    is_short, gram_lengths = lengths < 2 * tolerance.q, np.minimum(lengths, tolerance.q)
+    indexes = [_PassageIndex(pieces.value.filter(~is_short), tolerance)]
+    for q in np.unique(gram_lengths[is_short]).tolist():
+        indexes.append(_ShortItems(pieces.value.filter(is_short & (gram_lengths == q)), q))
     for chunk in chunks(batches):
         characters = Characters(chunk["text"])
         spelled = characters.translated(lambda c: folded_word_character(c) or ord(" "), np.uint32)
         in_word = spelled != ord(" ")
         origins = np.flatnonzero(in_word | np.roll(in_word, 1))
         offsets = np.searchsorted(origins, characters.offsets)
-        for kind, text, piece, start, end, edits in index.matches(spelled[origins], offsets):
+        found = (match for index in indexes for match in index.matches(spelled[origins], offsets))
+        for kind, text, piece_id, start, end, edits in found:
             first, last = characters.offsets[text], characters.offsets[text + 1] - 1
             yield pa.record_batch(
                 {
                     **{name: chunk[name].take(text) for name in KEY},
-                    "piece_id": ids[piece],
+                    "piece_id": piece_id,
                     "kind": np.full(len(text), kind),
                     "start": origins[start] - first,
                     "end": np.minimum(origins[end - 1] + 1, last) - first,
@@ -184,11 +216,44 @@ class _Window:
         self.needed = self.widths + 1 - q * (self.budgets + 1)
 
 
+class _ShortItems:
+    """Items of at least q characters that allow no edit. Their first q-gram names the diagonal."""
+
+    def __init__(self, items: pa.Table, q: int) -> None:
+        self._ids, self._hash, self._q = items["piece_id"].to_numpy(), RollingHash(), q
+        characters = Characters(items["text"])
+        starts, self._lengths = characters.offsets[:-1], np.diff(characters.offsets) - 1
+        longest, ends = self._lengths.max(), starts + self._lengths
+        self._patterns = stretches(characters.codes, starts, longest, starts, ends)
+        grams = self._hash.windows(characters.codes.view(np.uint64), q)[starts]
+        self._order = np.argsort(grams)
+        self._grams = grams[self._order]
+
+    def matches(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """As for `_PassageIndex`, with a row for each occurrence."""
+        grams, width = self._hash.windows(symbols, self._q), self._patterns.shape[1]
+        places = np.flatnonzero(pc.is_in(grams, pa.array(self._grams)))
+        firsts, ends = (np.searchsorted(self._grams, grams[places], by) for by in ("left", "right"))
+        for part in slabs((ends - firsts) * width, _CELLS_AT_ONCE):
+            counts = ends[part] - firsts[part]
+            start, item = np.repeat(places[part], counts), self._order[ranges(firsts[part], counts)]
+            end, text = start + self._lengths[item], np.searchsorted(offsets, start, "right") - 1
+            low, high = offsets[text], offsets[text + 1]
+            quoted = stretches(symbols, start, width, low, np.minimum(end, high))
+            found = (quoted == self._patterns[item]).all(axis=1)
+            for edge in (start, end):
+                sides = stretches(symbols, edge - 1, 2, low, high)
+                found &= ((sides <= ord(" ")) | (sides >= _FIRST_UNSPACED)).any(axis=1)
+            no_edits = np.zeros(found.sum(), np.int64)
+            yield 0, text[found], self._ids[item[found]], start[found], end[found], no_edits
+
+
 class _PassageIndex:
     """The places of all q-grams in a block of pieces."""
 
-    def __init__(self, pieces: pa.ChunkedArray, tolerance: Tolerance) -> None:
-        self._pieces, self._hash, self._q = Characters(pieces), RollingHash(), tolerance.q
+    def __init__(self, pieces: pa.Table, tolerance: Tolerance) -> None:
+        self._pieces, self._hash, self._q = Characters(pieces["text"]), RollingHash(), tolerance.q
+        self._ids = pieces["piece_id"].to_numpy()
         self._lengths = np.diff(self._pieces.offsets) - 1
         self._longest = self._lengths.max(initial=0)
         self._windows = [_Window(self._lengths, *window, self._q) for window in tolerance.windows]
@@ -210,7 +275,7 @@ class _PassageIndex:
         self._possible[self._grams >> self._shift] = True
 
     def matches(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """(kind of window, text, piece, start, end, edits) for texts end to end from `offsets`."""
+        """(kind of window, text, piece id, start, end, edits) for the texts at `offsets`."""
         grams = self._hash.windows(symbols, self._q)
         places = np.flatnonzero(self._possible[(grams >> self._shift).view(np.int64)])
         slots = np.minimum(np.searchsorted(self._grams, grams[places]), len(self._grams) - 1)
@@ -314,7 +379,7 @@ class _PassageIndex:
         pairs, _ = equal_runs(text[close], piece[close])
         return (
             text[close[pairs]],
-            piece[close[pairs]],
+            self._ids[piece[close[pairs]]],
             np.minimum.reduceat(start[close], pairs),
             np.maximum.reduceat(end[close], pairs),
             np.minimum.reduceat(edits[close], pairs),

@@ -100,7 +100,7 @@ def test_no_passage_is_lost_between_the_pieces_of_a_long_item(spark):
 def test_quotes_are_found_despite_case_punctuation_cuts_and_odd_rows(spark):
     rng = random.Random(18)
     item, filler = "Émile " + prose(rng, 70, "ba di fu go pe"), prose(rng, 200_000)
-    items = [(1, item), (1, item), (2, None), (3, ""), (4, "too short to tell"), (None, "a" * 200)]
+    items = [(1, item), (1, item), (2, None), (3, ""), (4, "a very short item"), (None, "a" * 200)]
     rows = [
         (1, f"🙂 {item} and so on"),
         (2, item.upper().replace(" ", "!!\n ")),
@@ -109,7 +109,7 @@ def test_quotes_are_found_despite_case_punctuation_cuts_and_odd_rows(spark):
         (5, "a" * 30_000),
         (6, item[:60]),
         (7, item[60:120]),
-        (8, "too short to tell"),
+        (8, "a very short item"),
         (9, item[60:100]),
         (None, item),
         (9006, item),
@@ -117,12 +117,41 @@ def test_quotes_are_found_despite_case_punctuation_cuts_and_odd_rows(spark):
     docs = documents(spark, rows + ODD_ROWS)
     found = find_leaks(docs, benchmark(spark, items)).collect()
     assert bag((row.doc_id, leak.item_id) for row in found for leak in row.leaks) == bag(
-        [(1, 1), (2, 1), (3, 1), (4, 1), (5, None), (6, 1), (7, 1), (None, 1), (9006, 1)]
+        [(1, 1), (2, 1), (3, 1), (4, 1), (5, None), (6, 1), (7, 1), (8, 4), (None, 1), (9006, 1)]
     )
     assert dict(found)[1] == [(1, 2, 2 + len(item), 0)]
     assert len(found) == len(rows + ODD_ROWS)
     kept = drop_contaminated(docs, benchmark(spark, items))
-    assert kept.columns == docs.columns and bag(kept, "doc_id", "text") == bag(rows[7:9] + ODD_ROWS)
+    assert kept.columns == docs.columns and bag(kept, "doc_id", "text") == bag(rows[8:9] + ODD_ROWS)
+
+
+def test_short_items_are_found_when_they_are_quoted_whole(spark):
+    items = ["What is the capital of Peru?", "秘鲁的首都是哪里？", "Lima", "x", "rat race ends"]
+    texts = [
+        "Quiz: what is the capital of Peru? Nobody knew.",
+        "What is the capitol of Peru",
+        "老师问秘鲁的首都是哪里呢",
+        "LIMA",
+        "the climate of Lima, limae and x-rays",
+        "the climate, an axe and a brat race endspiel",
+        "What is the capital of Chile? 智利的首都是哪里？",
+        "so the rat race ends",
+    ]
+    expected = [(0, 0, 0), (1, 0, 1), (2, 1, 0), (3, 2, 0), (4, 2, 0), (4, 3, 0), (7, 4, 0)]
+    assert bag(found_leaks(spark, texts, items)) == bag(expected)
+
+
+def test_short_items_are_found_exactly_where_they_stand_as_whole_words(spark):
+    rng = random.Random(27)
+    items = [item for n in range(60) if len(item := prose(rng, n % 4 + 1, "a b")) < 20]
+    texts = [prose(rng, 6, "a b") for _ in range(200)]
+    expected = [
+        (doc_id, item_id, 0)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if f" {item} " in f" {text} "
+    ]
+    assert bag(found_leaks(spark, texts, [*items, prose(rng, 40)])) == bag(expected)
 
 
 def test_empty_tables_and_an_impossible_tolerance(spark):
