@@ -1,6 +1,8 @@
 """From raw documents to a training mix: five stages, each working on all that the last one kept.
 
 A stage takes the session, the documents so far and the snapshot folder, and returns documents.
+Every stage reads texts whole however long they are, passes null ids and extra columns through
+whatever their names, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -17,27 +19,50 @@ from macroloom.sources.tables import Snapshot
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the languages that the corpus is labelled with."""
+    """Drop the documents that resemble none of the languages that the corpus is labelled with.
+
+    Null, empty and letterless texts go, and repeated rows stay. A null `lang` is filled in; of
+    equally near languages the first by name wins. A corpus without any label passes unchanged.
+    """
     return language.keep_known_languages(docs, language.learn_profiles(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that resemble an earlier one, and the documents made of such lines."""
+    """Remove the lines that resemble an earlier one, and the documents made of such lines.
+
+    Lines count in the order of the ids. Those without words stay, and so do null and empty texts.
+    Rows that are equal in id and text are one document, and share its result.
+    """
     return dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints are linked."""
+    """Keep the first document of each group whose SimHash fingerprints are linked.
+
+    The lowest id stays, and repeated rows stay once. Null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the snapshot's benchmark."""
-    return decontamination.drop_contaminated(docs, Snapshot(spark, sf_dir).read(BENCHMARK))
+    """Drop the documents that quote the snapshot's benchmark, or did before they lost lines.
+
+    Null and empty texts stay, repeated rows are judged alike, and an empty benchmark drops nothing.
+    """
+    snapshot = Snapshot(spark, sf_dir)
+    benchmark = snapshot.read(BENCHMARK)
+    clean = decontamination.drop_contaminated(docs, benchmark)
+    if not snapshot.holds(DOCUMENTS):
+        return clean
+    return decontamination.drop_remnants(clean, snapshot.read(DOCUMENTS), benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources have their target weights."""
+    """Take each document up to twice, so that the sources have their target weights.
+
+    Null is a source like any other, and texts without words are not taken. Repeated rows count as
+    documents of their own, and a seeded order decides among documents of equal length.
+    """
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
