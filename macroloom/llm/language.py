@@ -7,6 +7,7 @@ least out of place.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,6 +23,8 @@ from macroloom.llm.documents import texts
 from macroloom.llm.packets import Batches
 from macroloom.sources.parquet import spread
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 _CODE_POINT_BITS = 21
@@ -91,8 +94,12 @@ def keep_known_languages(
     one floor for all, each language and length gets its own from the scores of the labelled texts.
     Foreign texts and random codes go, as do texts that are null, have no letter or share no n-gram
     with any profile. Repeated rows and null ids pass through, a null `lang` is filled with the
-    prediction, and no rows give no rows.
+    prediction, and no rows give no rows. If no language was learned, as from a corpus without
+    labels, nothing can be judged: all rows pass unchanged, with a warning.
     """
+    if not profiles.grams:
+        logger.warning("no language was learned, so no document is filtered by language")
+        return docs
     # Generating the guess keeps the filter from being pushed below it and computing it twice.
     guess = F.inline(F.array(_guesser(docs, profiles)("text")))
     guesses = spread(docs).select(F.struct("*").alias("row"), guess)

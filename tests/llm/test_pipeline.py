@@ -57,9 +57,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, item):
     assert mixed.keys() <= bag(docs).keys() and max(mixed.values()) == 2
 
 
-def test_a_quote_goes_although_the_line_stage_took_its_inner_lines(spark, tmp_path):
+@pytest.mark.parametrize("last_chars", [56, 12])
+def test_a_quote_goes_although_the_line_stage_took_its_inner_lines(spark, tmp_path, last_chars):
     rng = random.Random(26)
-    first, inner, last = prose(rng, 5), prose(rng, 30), prose(rng, 30)[:56].strip()
+    first, inner, last = prose(rng, 5), prose(rng, 30), prose(rng, 30)[:last_chars].strip()
     item = f"{first}\n{inner}\n{last}"
     texts = [f"{prose(rng, 40)} {item} {prose(rng, 40)}" for _ in range(2)]
     texts += [prose(rng, 80) for _ in range(10)]
@@ -77,6 +78,12 @@ def test_a_quote_goes_although_the_line_stage_took_its_inner_lines(spark, tmp_pa
     assert kept["source_mixing"] and kept["source_mixing"].keys() <= set(range(2, 12))
 
 
+def test_a_corpus_without_labels_passes_the_language_stage(spark, folder, caplog):
+    docs = documents(spark, ODD_ROWS)
+    assert bag(corpus_pipeline.keep_known_languages(spark, docs, folder)) == bag(docs)
+    assert "no language was learned" in caplog.text
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == list(DOCUMENTS.columns) and result.isEmpty()
