@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.phrases.counting import PhraseCounts
-from macroloom.operators.scaling.joins import SaltedRows
+from macroloom.operators.scaling.joins import SaltedRows, broadcast_if_small
 from macroloom.operators.scaling.ranking import with_group_position
 from macroloom.sources.scratch import Scratch
 
@@ -42,9 +42,12 @@ def mine_collocations(
         raise ValueError("min_count >= 1 and max_words >= 2 are required")
     counts = PhraseCounts(docs, min_count, max_words, shard_words)
     scratch = Scratch(docs.sparkSession, "collocations")
+    # A common word begins and ends a great many phrases. Hubs are counted once for all lengths.
+    ends = reduce(DataFrame.union, counts.phrases).selectExpr("explode(array(head, tail)) AS part")
+    hubs = SaltedRows(ends, ["part"], spread_by=["id"])
     levels = [_single_words(counts)]
     for phrases in counts.phrases:
-        levels.append(scratch.table(_spelled_out(phrases, levels[-1])))
+        levels.append(scratch.table(_spelled_out(phrases, levels[-1], hubs)))
     candidates = reduce(DataFrame.union, levels[1:])
     return (
         candidates.join(_extensions(candidates).hint("merge"), ["id", "length"], "left")
@@ -66,23 +69,17 @@ def top_collocations(collocations: DataFrame, count: int) -> DataFrame:
 
 def _single_words(counts: PhraseCounts) -> DataFrame:
     no_cuts = F.array().cast("array<bigint>")
-    return SaltedRows(counts.words, ["lang"], ["id"]).join(counts.totals).withColumns(
-        {
-            "words": F.array(F.col("word").cast("string")),
-            "a": F.col("count"),
-            "firsts": no_cuts,
-            "rests": no_cuts,
-        }
-    )
+    words = F.array(F.col("word").cast("string"))
+    added = {"words": words, "a": F.col("count"), "firsts": no_cuts, "rests": no_cuts}
+    return counts.words.join(broadcast_if_small(counts.totals), "lang").withColumns(added)
 
 
-def _spelled_out(phrases: DataFrame, shorter: DataFrame) -> DataFrame:
+def _spelled_out(phrases: DataFrame, shorter: DataFrame, hubs: SaltedRows) -> DataFrame:
     """Add each phrase's `words`, and for each cut the counts of the `firsts` and the `rests`."""
-    known = F.struct("lang", "n", "words", "a", "firsts", "rests")
-    rows = phrases
+    rows, known = phrases, F.struct("lang", "n", "words", "a", "firsts", "rests")
     for end, name in (("head", "start"), ("tail", "end")):
-        lookup = shorter.select(F.col("id").alias(end), known.alias(name)).hint("merge")
-        rows = SaltedRows(phrases, [end], ["id"]).reuse_for(rows).join(lookup)
+        lookup = shorter.select(F.col("id").alias(end), known.alias(name))
+        rows = hubs.reuse_for(rows, [end]).join(lookup.hint("merge"))
     return rows.selectExpr(
         "id",
         "head",

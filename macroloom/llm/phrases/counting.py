@@ -44,7 +44,7 @@ _PLACE = [("shard", np.int32), *((name, np.uint32) for name in fm_index.Interval
 # What a shard reports of a phrase, and what it hears back if the phrase is frequent.
 _REPORT = np.dtype([("head", np.int64), ("tail", np.int64), *_PLACE])
 _ANSWER = np.dtype([("id", np.int64), *_PLACE])
-_SHARDS = """task int, serial int, payload binary,
+_SHARDS = """task int, serial int, payload binary, totals array<struct<lang: string, n: long>>,
     words array<struct<lang: string, word: binary, start: long, count: long>>"""
 _SUMS = f"{PACKETS}, id long, head long, tail long, count long"
 
@@ -73,8 +73,8 @@ class PhraseCounts:
         self._shard_count = max(built["count"], 1)
         self._indexes = shards.select("shard", F.lit(_INDEX).alias("kind"), "payload")
 
+        self.totals = shards.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("n"))
         local = shards.select("shard", F.inline("words"))
-        self.totals = self._scratch.table(local.groupBy("lang").agg(F.sum("count").alias("n")))
         self.words, occurrences = self._measured(
             local.groupBy("lang", "word")
             .agg(F.sum("count").alias("count"))
@@ -127,12 +127,14 @@ def _index_shards(batches: Batches, depth: int, shard_words: int) -> Batches:
             "start": np.cumsum(counts)[:-1],
             "count": counts[1:],
         }
+        totals = {"lang": langs.dictionary, "n": np.bincount(langs.indices, minlength=lang_count)}
         index = pack(fm_index.transforms(text, depth), np.zeros(len(text), np.uint8))
         yield pa.record_batch(
             {
                 "task": pa.array([task_number()], pa.int32()),
                 "serial": pa.array([serial], pa.int32()),
                 "payload": index["payload"],
+                "totals": nest(pa.record_batch(totals).to_struct_array(), [lang_count]),
                 "words": nest(pa.record_batch(words).to_struct_array(), [len(lang)]),
             }
         )
