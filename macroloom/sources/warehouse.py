@@ -15,7 +15,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.errors import UnfinishedWriteError
+from macroloom.errors import MissingTableError, UnfinishedWriteError
 from macroloom.schemas import BY_SERIES_RANGE, DECLARED_TABLES, Table
 from macroloom.session import batched_listing
 from macroloom.sources import buckets, files, parquet

@@ -43,3 +43,15 @@ def test_set_up_fetch_load_and_query(spark, tmp_path, capsys, monkeypatch):
     assert run("search", "title") == 0
     assert "FXUSDCAD" in capsys.readouterr().out
     assert run("load-boundaries", "--folder", landing, "--layer", "ca_divisions") == 1
+
+
+def test_back_up_and_restore(spark, warehouse, tmp_path):
+    def run(*arguments):
+        return cli.main(["--warehouse", warehouse.root, *arguments])
+
+    warehouse.save("numbers", spark.range(3))
+    assert run("back-up", "--folder", str(tmp_path / "backups")) == 0
+    (backup,) = map(str, (tmp_path / "backups").iterdir())
+    warehouse.save("numbers", spark.range(5))
+    assert [run("restore", backup), run("restore", backup, "--yes")] == [1, 0]
+    assert spark.read.parquet(f"{warehouse.root}/numbers").count() == 3
