@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.arrays import nest
-from macroloom.llm.arrays import buffered, equal_runs, joined, owners, scramble
+from macroloom.functions.arrays import nest, whole
+from macroloom.llm.arrays import equal_runs, joined, owners, scramble
 from macroloom.llm.characters import chunks
 from macroloom.llm.documents import texts
 from macroloom.llm.packets import (
@@ -46,7 +47,16 @@ _REPORT = np.dtype([("head", np.int64), ("tail", np.int64), *_PLACE])
 _ANSWER = np.dtype([("id", np.int64), *_PLACE])
 _SHARDS = """task int, serial int, payload binary, totals array<struct<lang: string, n: long>>,
     words array<struct<lang: string, word: binary, start: long, count: long>>"""
-_SUMS = f"{PACKETS}, id long, head long, tail long, count long"
+_WORD_SUMS = f"{PACKETS}, lang string, word binary, id long, count long"
+_PHRASE_SUMS = f"{PACKETS}, head long, tail long, id long, count long"
+
+
+class _Round(NamedTuple):
+    """The frequent phrases of one length, the answers to the shards, and the sum of the counts."""
+
+    frequent: DataFrame
+    answers: DataFrame
+    occurrences: int
 
 
 class PhraseCounts:
@@ -67,48 +77,47 @@ class PhraseCounts:
         lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
         build = partial(_index_shards, depth=max_words, shard_words=shard_words)
         shards, built = self._scratch.measured_table(
-            texts(docs, lang).mapInArrow(build, _SHARDS), count=F.count("*"), task=F.max("task")
+            texts(docs, lang).mapInArrow(build, _SHARDS),
+            count=F.count("*"),
+            last_task=F.zeroifnull(F.max("task")),
+            words=F.zeroifnull(F.sum(F.size("words"))),
         )
-        shards = shards.withColumn("shard", F.expr(f"serial * {(built['task'] or 0) + 1} + task"))
+        shards = shards.withColumn("shard", F.expr(f"serial * {built['last_task'] + 1} + task"))
         self._shard_count = max(built["count"], 1)
         self._indexes = shards.select("shard", F.lit(_INDEX).alias("kind"), "payload")
-
         self.totals = shards.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("n"))
-        local = shards.select("shard", F.inline("words"))
-        self.words, occurrences = self._measured(
-            local.groupBy("lang", "word")
-            .agg(F.sum("count").alias("count"))
-            .where(F.col("count") >= min_count)
-            .withColumn("id", F.monotonically_increasing_id())
-        )
-        answers = (
-            local.join(self.words.drop("count").hint("shuffle_hash"), ["lang", "word"])
-            .selectExpr("id", "shard", "start", "start AS reverse_start", "count")
-            .mapInArrow(_pack_answers, PACKETS)
-        )
-        self.phrases: list[DataFrame] = []
+
+        last = self._count_words(shards.select("shard", F.inline("words")), built["words"])
+        self.words, self.phrases = last.frequent, []
         for length in range(2, max_words + 1):
-            sums, occurrences = self._grow(answers, occurrences, answer=length < max_words)
-            answers = sums.where("id IS NULL").select(self._indexes.columns)
-            self.phrases.append(sums.where("id IS NOT NULL").drop(*self._indexes.columns))
-            if not occurrences:
+            last = self._grow(last, answer=length < max_words)
+            self.phrases.append(last.frequent)
+            if not last.occurrences:
                 break
 
-    def _measured(self, frequent: DataFrame) -> tuple[DataFrame, int]:
-        table, measured = self._scratch.measured_table(frequent, occurrences=F.sum("count"))
-        return table, measured["occurrences"] or 0
+    def _count_words(self, reports: DataFrame, report_count: int) -> _Round:
+        summers = shard_count(self._spark, report_count, self._shard_words)
+        add_up = partial(_sum_words, summers=summers, min_count=self._min_count)
+        placed = reports.repartition(summers, "lang", "word")
+        return self._finish(placed.mapInArrow(add_up, _WORD_SUMS))
 
-    def _grow(self, answers: DataFrame, occurrences: int, answer: bool) -> tuple[DataFrame, int]:
-        """One round. The occurrences of the shorter phrases bound the number of reports."""
-        summers = shard_count(self._spark, occurrences, self._shard_words)
+    def _grow(self, shorter: _Round, answer: bool) -> _Round:
+        """The occurrences of the shorter phrases bound the number of reports."""
+        summers = shard_count(self._spark, shorter.occurrences, self._shard_words)
         reports = (
-            self._indexes.union(answers)
+            self._indexes.union(shorter.answers)
             .repartitionById(self._shard_count, "shard")
             .sortWithinPartitions("shard", "kind")
             .mapInArrow(partial(_report_extensions, summers=summers), PACKETS)
         )
-        add_up = partial(_sum_reports, summers=summers, min_count=self._min_count, answer=answer)
-        return self._measured(per_shard(reports, summers, add_up, _SUMS))
+        add_up = partial(_sum_phrases, summers=summers, min_count=self._min_count, answer=answer)
+        return self._finish(per_shard(reports, summers, add_up, _PHRASE_SUMS))
+
+    def _finish(self, sums: DataFrame) -> _Round:
+        sums, measured = self._scratch.measured_table(sums, total=F.zeroifnull(F.sum("count")))
+        packet = self._indexes.columns
+        frequent, answers = sums.where("id IS NOT NULL"), sums.where("id IS NULL")
+        return _Round(frequent.drop(*packet), answers.select(packet), measured["total"])
 
 
 def _index_shards(batches: Batches, depth: int, shard_words: int) -> Batches:
@@ -162,12 +171,6 @@ def _shards(batches: Batches, shard_words: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _pack_answers(batches: Batches) -> Batches:
-    rows = (as_records(_ANSWER, *(column.to_numpy() for column in b.columns)) for b in batches)
-    for answers in buffered(rows, 2**20):
-        yield pack(answers, answers["shard"], _FREQUENT)
-
-
 def _report_extensions(batches: Batches, summers: int) -> Batches:
     """A shard's index comes first, and then its frequent phrases if it has any."""
     index = None
@@ -183,24 +186,36 @@ def _report_extensions(batches: Batches, summers: int) -> Batches:
         yield pack(reports, scramble(scramble(heads) + tails.view(np.uint64)) % summers)
 
 
-def _sum_reports(batches: Batches, summers: int, min_count: int, answer: bool) -> Batches:
-    """Rows for the frequent phrases and, to `answer` the shards, packets of their intervals."""
+def _sum_words(batches: Batches, summers: int, min_count: int) -> Batches:
+    """A single word starts at the same place in both orders of the suffixes."""
+    if held := list(batches):
+        reports = pa.Table.from_batches(held)
+        places = [reports[name].to_numpy() for name in ("shard", "start", "start", "count")]
+        yield from _sums(reports.select(["lang", "word"]), places, summers, min_count, answer=True)
+
+
+def _sum_phrases(batches: Batches, summers: int, min_count: int, answer: bool) -> Batches:
     for _, packets in unpack(batches, lambda _: _REPORT):
         reports = joined(list(packets))
-        head, tail = (
-            pc.dictionary_encode(pa.array(reports[end])).indices.to_numpy().astype(np.int64)
-            for end in ("head", "tail")
-        )
-        keys = head << 32 | tail
-        order = np.argsort(keys)
-        firsts, shards = equal_runs(keys[order])
-        counts = np.add.reduceat(reports["count"][order], firsts, dtype=np.int64)
-        frequent = counts >= min_count
-        ids = np.arange(frequent.sum()) * summers + task_number()
-        named = reports[order[firsts[frequent]]]
-        sums = {"id": ids, "head": named["head"], "tail": named["tail"], "count": counts[frequent]}
-        heard = reports[order[np.repeat(frequent & answer, shards)]]
-        places = (heard[name] for name, _ in _PLACE)
-        answers = as_records(_ANSWER, np.repeat(ids, shards[frequent] * answer), *places)
-        parts = [pa.table(pack(answers, answers["shard"], _FREQUENT)), pa.table(sums)]
-        yield from pa.concat_tables(parts, promote_options="default").to_batches()
+        names = pa.table({end: reports[end] for end in ("head", "tail")})
+        yield from _sums(names, [reports[name] for name, _ in _PLACE], summers, min_count, answer)
+
+
+def _sums(
+    names: pa.Table, places: list[np.ndarray], summers: int, min_count: int, answer: bool
+) -> list[pa.RecordBatch]:
+    """Rows for the frequent pairs of `names` and, to `answer` the shards, packets of places."""
+    first, second = (whole(name).dictionary_encode().indices.to_numpy() for name in names.columns)
+    keys = first.astype(np.int64) << 32 | second
+    order = np.argsort(keys)
+    firsts, shards = equal_runs(keys[order])
+    counts = np.add.reduceat(places[-1][order], firsts, dtype=np.int64)
+    frequent = counts >= min_count
+    ids = np.arange(frequent.sum()) * summers + task_number()
+    sums = names.take(order[firsts[frequent]]).append_column("id", [ids])
+    heard = order[np.repeat(frequent & answer, shards)]
+    own_ids = np.repeat(ids, shards[frequent] * answer)
+    answers = as_records(_ANSWER, own_ids, *(column[heard] for column in places))
+    packets = pa.table(pack(answers, answers["shard"], _FREQUENT))
+    parts = [packets, sums.append_column("count", [counts[frequent]])]
+    return pa.concat_tables(parts, promote_options="default").to_batches()

@@ -60,7 +60,7 @@ def corpus(seed):
 
 @pytest.mark.parametrize(
     ("min_count", "max_words", "absorbed_percent", "shard_words"),
-    [(3, 5, 100, 300), (20, 7, 60, 2**20)],
+    [(3, 5, 100, 1000), (20, 7, 60, 2**20)],
 )
 def test_collocations_equal_plain_counting(
     spark, min_count, max_words, absorbed_percent, shard_words
