@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 from itertools import chain, product
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,9 @@ _PROBE_WORDS = ("a", "unBelievable,", "End.", "it's", "12", "--", "é", "\u0301"
 class Encoder:
     """A tokenizer that adds no special tokens, and neither truncates nor pads.
 
-    Some tokenizers drop white space and mark the ends of words. For those, a text's ids are the ids
-    of its words. The library then encodes each distinct word once, and a bounded number of them is
-    remembered. All other tokenizers get whole texts.
+    Some tokenizers drop white space and cut punctuation off words. For those, a text's ids are the
+    ids of its words. The library then encodes each distinct word once, and a bounded number of them
+    is remembered. All other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -53,36 +54,31 @@ class Encoder:
         return max(self._tokenizer.get_vocab().values())
 
     @cached_property
-    def _bare(self) -> Tokenizer:
-        """The model alone, for words that are normalized and split already."""
-        tokenizer = Tokenizer(self._tokenizer.model)
-        tokenizer.pre_tokenizer = WhitespaceSplit()
-        return tokenizer
-
-    @cached_property
-    def _spellings(self) -> dict[str, str]:
+    def _spellings(self) -> dict[int, str]:
         """What the model gets to see of each Latin letter that stays in one piece."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         normalized = map(normalizer.normalize_str if normalizer else str, _LATIN_LETTERS)
         pieces = map((splitter or WhitespaceSplit()).pre_tokenize_str, normalized)
-        return {letter: own[0][0] for letter, own in zip(_LATIN_LETTERS, pieces) if len(own) == 1}
+        whole = {letter: own[0][0] for letter, own in zip(_LATIN_LETTERS, pieces) if len(own) == 1}
+        return str.maketrans(whole | {" ": " "})
+
+    @cached_property
+    def _added(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     @cached_property
-    def _ends_word(self) -> np.ndarray:
-        ends = np.zeros(self.highest_id + 1, bool)
-        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
-            vocabulary = self._tokenizer.get_vocab()
-            ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        return ends
+    def _marks(self) -> str:
+        """The punctuation that is cut off a word. No added token may be cut in two."""
+        return "".join(mark for mark in punctuation if mark not in "".join(self._added))
 
     @cached_property
     def works_by_word(self) -> bool:
         """Whether going word by word changes nothing, for any two kinds of word side by side."""
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         pairs = product(_PROBE_WORDS, ASCII_SPACES, _PROBE_WORDS)
-        texts = [*added, *(space.join(["", first, second, ""]) for first, space, second in pairs)]
+        texts = [space.join(["", first, second, ""]) for first, space, second in pairs]
+        texts += [*self._added, *(f"it{mark}s it{mark * 3}" for mark in self._marks)]
         expected = [i for text in texts for i in self._whole(text)]
-        return self._ends_word.any() and self._by_word(pa.array(texts))[0].tolist() == expected
+        return self._by_word(pa.array(texts))[0].tolist() == expected
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. Bad bytes count as U+FFFD."""
@@ -92,7 +88,7 @@ class Encoder:
         return np.fromiter(chain(*ids), np.int32), np.fromiter(map(len, ids), np.int64)
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts, ASCII_SPACES)
+        words = Words(texts, ASCII_SPACES, self._marks)
         spelled = words.values.dictionary_encode()
         ids = self._look_up(spelled.dictionary).take(spelled.indices)
         before = np.cumulative_sum(list_lengths(ids), include_initial=True)
@@ -109,7 +105,7 @@ class Encoder:
         places = np.full(len(words), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         unknown = np.flatnonzero(places < 0)
-        pattern = rf"\A[{''.join(self._spellings)}]+[.,]?\z"
+        pattern = rf"\A[{''.join(map(chr, self._spellings))}]+\z"
         as_text = words.take(unknown).view(pa.large_string())
         is_plain = np.asarray(pc.match_substring_regex(as_text, pattern))
         plain, other = unknown[is_plain], unknown[~is_plain]
@@ -127,12 +123,9 @@ class Encoder:
     def _plain_words(self, words: pa.Array) -> pa.ListArray:
         """Most of the library's time goes into normalizing and splitting, which these can skip."""
         text = b" ".join(words.to_numpy(zero_copy_only=False)).decode()
-        spaced = text.translate(str.maketrans(self._spellings | {" ": " ", ".": " .", ",": " ,"}))
-        ids = np.array(self._bare.encode_batch_fast([spaced])[0].ids, np.int32)
-        marked = pc.or_(pc.ends_with(words, "."), pc.ends_with(words, ","))
-        last_parts = np.cumsum(marked.to_numpy(zero_copy_only=False) + 1) - 1
-        last_ids = np.flatnonzero(self._ends_word[ids])[last_parts]
-        return nest(pa.array(ids), np.diff(last_ids, prepend=-1))
+        spelled = text.translate(self._spellings).split(" ")
+        tokens = map(self._tokenizer.model.tokenize, spelled)
+        return pa.array([[token.id for token in own] for own in tokens], self._ids.type)
 
     def _other_words(self, words: pa.Array) -> pa.ListArray:
         spelled = _decoded(words)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_letters
+
 import numpy as np
 import pyarrow as pa
 
@@ -18,15 +20,20 @@ def is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
 class Words:
     """The words of some texts, one text after another. A null text has none.
 
+    A word ends at the `separators`, and before any of the `marks` that follows an ASCII letter.
     `values` holds each word's bytes, `starts` its place in `data`, the bytes of all texts, and
     `counts` the number of words of each text.
     """
 
-    def __init__(self, texts: pa.Array, separators: str) -> None:
+    def __init__(self, texts: pa.Array, separators: str, marks: str = "") -> None:
         self.data, offsets = end_to_end(texts)
         between = is_one_of(self.data, separators)
         may_open, may_close = np.append(True, between), np.append(between, True)
         may_open[offsets] = may_close[offsets] = True
+        if marks:
+            marked = np.flatnonzero(is_one_of(self.data, marks))
+            cuts = marked[is_one_of(self.data[marked - 1], ascii_letters)]
+            may_open[cuts] = may_close[cuts] = True
         self.starts = np.flatnonzero(may_open[:-1] & ~between)
         ends = np.flatnonzero(may_close[1:] & ~between) + 1
         bounds = np.cumulative_sum(ends - self.starts, include_initial=True)

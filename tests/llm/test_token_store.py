@@ -3,12 +3,14 @@
 import os
 import random
 import zlib
+from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -21,6 +23,7 @@ from macroloom.llm.token_store.store import TokenStore, write_token_store
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
+FRAGMENTS = [*"aZéİßŉ1 \n.,'<|>=#\u0301\u0338", "'s", "'LL", "the", "<|endoftext|>"]
 HARD_TEXTS = [
     "It's <|endoftext|>here<|startoftext|> <|ENDOFTEXT|> we'RE # #",
     "é ́a ΟΔΟΣ ΟΔΟΣ. İ\xa0x y\x1cz\x85 \x00 1234\r\n\v\f'll",
@@ -85,6 +88,21 @@ def test_only_a_tokenizer_that_drops_white_space_is_applied_by_word():
     assert [encoder.works_by_word for encoder in encoders] == [True, False]
 
 
+@cache
+def word_encoder():
+    path = tokenizer_file(WORD_BPE)
+    return Encoder(path.read_text("utf-8")), Tokenizer.from_file(str(path))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)))
+def test_going_word_by_word_gives_the_ids_of_whole_texts(texts):
+    encoder, tokenizer = word_encoder()
+    ids, counts = encoder.encode(pa.array(texts, pa.string()))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
 def test_every_row_is_written_and_a_repeated_key_leads_to_its_first(spark, tmp_path):
     rows = [*ODD_ROWS, (0, "zero is a key, and null is not")]
     store = write_token_store(documents(spark, rows), tokenizer_file(WORD_BPE), tmp_path / "a", 2)
