@@ -9,16 +9,25 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.arrays import list_lengths
 from macroloom.llm.arrays import equal_runs, owners, ranges, scramble
-from macroloom.llm.characters import RollingHash, chunks, end_to_end, folded_word_character
+from macroloom.llm.characters import (
+    Characters,
+    RollingHash,
+    chunks,
+    end_to_end,
+    folded_word_character,
+    word_bounds,
+)
 from macroloom.llm.documents import key_columns, texts
 from macroloom.llm.packets import Batches, add_tallies
 
@@ -78,7 +87,7 @@ def first_lines(docs: DataFrame, threshold: Fraction, counter_bits: int) -> Data
     rarity = TokenCounts(texts(docs), _all_tokens, counter_bits)
     sketches = texts(docs, *key_columns()).mapInArrow(
         partial(_sketch, rarity=rarity, threshold=threshold),
-        f"place {PLACE}, digest long, size int, bitmap binary, prefix binary",
+        f"place {PLACE}, digest binary, size int, bitmap binary, prefix binary",
     )
     copies = sketches.groupBy("digest", "size", "bitmap", "prefix")
     return copies.agg(F.min("place").alias("place")).drop("digest")
@@ -133,12 +142,14 @@ def _split_lines(batches: Batches) -> Batches:
 def _sketch(batches: Batches, rarity: TokenCounts, threshold: Fraction) -> Batches:
     hasher = RollingHash()
     for chunk in chunks(_split_lines(batches)):
-        hashes, counts = hasher.words(chunk["text"], folded_word_character)
-        sums = np.cumulative_sum(hashes, include_initial=True)
-        digests = np.diff(sums[np.cumulative_sum(counts, include_initial=True)])
-        wordless = counts == 0
+        characters = Characters(chunk["text"])
+        spelled = characters.translated(folded_word_character)
+        starts, _ = word_bounds(spelled)
+        hashes, counts = hasher.runs(spelled, starts), characters.per_text(starts)
+        digests, wordless = _digests(spelled, characters.offsets), counts == 0
         for field in chunk["place"].filter(wordless).flatten():
-            digests[wordless] = scramble(digests[wordless] + field.to_numpy().astype(np.uint64))
+            own = field.to_numpy().astype(np.uint64)[:, None]
+            digests[wordless] = scramble(digests[wordless] + own)
 
         # One sort orders the tokens of every line by rarity, and brings repeats together.
         tokens = hashes >> 64 - TOKEN_BITS
@@ -160,7 +171,7 @@ def _sketch(batches: Batches, rarity: TokenCounts, threshold: Fraction) -> Batch
         yield pa.record_batch(
             {
                 "place": chunk["place"],
-                "digest": digests.view(np.int64),
+                "digest": _binary(digests.view(np.uint8).ravel(), np.full(len(chunk), 16)),
                 "size": sizes.astype(np.int32),
                 "bitmap": _binary(bitmaps, widths // 8),
                 "prefix": _binary(prefixes[:, :_TOKEN_BYTES].ravel(), lengths * _TOKEN_BYTES),
@@ -168,6 +179,20 @@ def _sketch(batches: Batches, rarity: TokenCounts, threshold: Fraction) -> Batch
         )
 
 
+def _digests(spelled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """128 bits for each line's words. Lines that agree in them are merged without a comparison.
+
+    The polynomial hashes of the tokens would not do for that: they have known collisions.
+    """
+    in_word = spelled != 0
+    kept = in_word | np.roll(in_word, 1)
+    words = spelled.astype(np.uint32)[kept].tobytes()
+    sizes = 4 * np.add.reduceat(kept, offsets[:-1], dtype=np.int64)
+    bounds = pairwise(np.cumulative_sum(sizes, include_initial=True).tolist())
+    digests = bytearray().join(xxhash.xxh3_128_digest(words[start:end]) for start, end in bounds)
+    return np.frombuffer(digests, np.uint64).reshape(-1, 2)
+
+
 def _binary(octets: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = np.cumulative_sum(lengths, include_initial=True).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(octets)]

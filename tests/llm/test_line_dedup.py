@@ -98,3 +98,10 @@ def test_ties_chains_and_odd_rows(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert dedup.dedup_lines(documents(spark, [])).count() == 0
+
+
+def test_words_whose_polynomial_hashes_collide_are_told_apart(spark):
+    # The Thue-Morse word and its complement.
+    word, other = ("".join(two[n.bit_count() % 2] for n in range(2048)) for two in ("ab", "ba"))
+    found = dedup.dedup_lines(documents(spark, enumerate([word, other, word.upper()])))
+    assert bag(found, "doc_id", "n_removed") == bag([(0, 0), (1, 0), (2, 1)])
