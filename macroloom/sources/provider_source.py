@@ -92,10 +92,12 @@ class ProviderSource:
 
         In a batch read, a filter on the date becomes a bound of the requests too. That takes the
         session's `spark.sql.python.filterPushdown.enabled`, which is switched on here. Spark keeps
-        a DataFrame's last pushed filter, so call this again for each query.
+        one set of pushed filters for each call, so a query that reads the source twice with
+        different filters must call this twice.
         """
         self._spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-        entries = self._load("entries", start, end, streaming)
+        # A query that pushes no filter at all would be given those of the query before it.
+        entries = self._load("entries", start, end, streaming).where("observation_date IS NOT NULL")
         return entries.withColumn("value", parse_value("value")).where("value IS NOT NULL")
 
     def _load(self, rows: str, start: date | None, end: date | None, streaming: bool) -> DataFrame:

@@ -68,6 +68,7 @@ def test_a_date_filter_reaches_the_provider_through_the_lanes(spark, tmp_path):
     assert tuples(later, "source_series_id", "value") == [(c, n) for c in "ABCD" for n in (3, 4)]
     asked = [line for line in journal.read_text().splitlines() if "observations" in line]
     assert sorted(asked) == [f"{code} observations 2024-01-03 2024-01-04" for code in "ABCD"]
+    assert tuples(entries, "value") == [(n,) for n in (1, 2, 3, 4) for _ in "ABCD"]
 
 
 def test_a_sync_that_stopped_neither_fetches_nor_stores_twice(
