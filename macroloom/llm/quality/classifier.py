@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.llm.documents import doc_number, side_table, texts
-from macroloom.llm.quality.kneser_ney import KneserNey
+from macroloom.llm.quality.kneser_ney import CrossFitted, KneserNey
 from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.sources.parquet import spread
 from macroloom.sources.scratch import Scratch
@@ -24,19 +24,23 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return spread(docs).join(side_table(trusted), "doc_id", "left_semi")
 
 
-def rate_documents(docs: DataFrame, model: KneserNey, quantile: float = 0.9) -> DataFrame:
+def rate_documents(
+    docs: DataFrame, model: KneserNey | CrossFitted, quantile: float = 0.9
+) -> DataFrame:
     """Each row's `doc_id`, `lang`, `perplexity`, its language's `cutoff`, and whether to `keep` it.
 
     The cutoff is the least perplexity that `quantile` of the language's rows do not exceed; all
-    rows that tie with it are kept. A null language has a cutoff of its own. Texts that the model
-    has learned from score low, and count like the others, as do repeated rows. A null or blank text
-    has no perplexity and is not kept. Null and repeated ids pass through, other columns are
-    ignored, and no rows give no rows.
+    rows that tie with it are kept. A null language has a cutoff of its own, and repeated rows count
+    each time. A null or blank text has no perplexity and is not kept. Null and repeated ids pass
+    through, other columns are ignored, and no rows give no rows.
+
+    If the trusted texts are among the documents, pass a `CrossFitted` model. A single one would
+    know them by heart, and their low scores would pull the cutoffs down.
     """
     if not 0 < quantile <= 1:
         raise ValueError("quantile must lie in (0, 1]")
     scratch, numbered = Scratch(docs.sparkSession, "quality"), _numbered(docs)
-    scores = scratch.table(model.perplexities(numbered.select("doc", "text")))
+    scores = model.perplexities(numbered.select("doc", "text"))
     steps = scores.select("doc", F.round(F.log("perplexity") * _GRID_STEPS_PER_NAT).alias("step"))
     # Within a struct, a null language joins like any other.
     rows = scratch.table(numbered.select("doc", "doc_id", F.struct("lang").alias("group")))

@@ -1,8 +1,8 @@
 """A trigram language model whose counts stay in sharded tables, however large they grow.
 
-Scoring is a join. Every trigram of the documents goes to one shard, meets the weights of the
-n-grams that it ends in, and its surprise is summed by document. A shard that is asked far more than
-the others is copied to several tasks.
+Scoring is a join. The documents are tokenised once. Every trigram then goes to one shard, meets the
+weights of the n-grams that it ends in, and its surprise is summed by document. A shard that is
+asked far more than the others is copied to several tasks.
 """
 
 from __future__ import annotations
@@ -30,18 +30,17 @@ from macroloom.llm.packets import (
 )
 from macroloom.llm.quality.ngrams import BUFFER_RECORDS, TOKENS, Sharding, in_packing_order
 from macroloom.llm.quality.smoothing import WEIGHT, WEIGHT_KINDS, Smoothing
-from macroloom.llm.quality.vocabulary import Vocabulary
-from macroloom.sources.scratch import Scratch
+from macroloom.llm.quality.vocabulary import Vocabulary, trigrams
+from macroloom.sources.scratch import Scratch, materialize
 
 # Requests are the last kind of packet that a shard reads.
 _REQUESTS = max(WEIGHT_KINDS) + 1
+_TOKEN = np.dtype([("w", np.int64), ("doc", np.int64)])
 _REQUEST = np.dtype([(name, np.int64) for name in (*TOKENS, "doc")])
 _SUM = np.dtype([(name, np.int64) for name in ("doc", "tokens", "surprise")])
 # Surprise is summed in whole steps per nat, so that the order of the sums cannot matter.
 _STEPS_PER_NAT = 2**12
 _LOOKUPS_AT_ONCE = 2**16
-# The load of the shards is estimated from this share of the texts. It only decides on their copies.
-_LOAD_SAMPLE = 0.05
 
 
 class KneserNey:
@@ -51,7 +50,8 @@ class KneserNey:
     lacks are one unknown token, so without any trusted text every perplexity is 1.
 
     `numbered_tokens` get short ids, and a shard holds the counts of about `shard_tokens`. Neither
-    changes the result.
+    changes the result. The counts last until the application ends or, in a `with` block, until the
+    block is left.
     """
 
     def __init__(
@@ -61,29 +61,62 @@ class KneserNey:
         vocabulary = Vocabulary.learn(texts, numbered_tokens)
         shards = shard_count(texts.sparkSession, vocabulary.total, shard_tokens)
         self._sharding = Sharding(vocabulary, shards)
-        self._counts = self._sharding.count(texts)
+        self._scratch = Scratch(texts.sparkSession, "n-grams")
+        self._counts = self._sharding.count(texts, self._scratch)
         self._smoothing = Smoothing(self._counts, self._sharding)
 
+    def __enter__(self) -> KneserNey:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._scratch.__exit__(*failure)
+
     def perplexities(
-        self, texts: DataFrame, passes: int = 5, task_tokens: int = 50_000_000
+        self, texts: DataFrame, passes: int = 3, task_tokens: int = 50_000_000
     ) -> DataFrame:
         """The `perplexity` of the `text` of each `doc`, a number. One without tokens has no row.
 
-        The end of a text is predicted like a token. The join moves more bytes than the compressed
-        corpus has, so the shards take turns in `passes`: each reads the corpus again, and frees its
-        shuffle files. No task looks up much over `task_tokens`. Neither changes the result.
+        The end of a text is predicted like a token. The texts are read once, and kept as token ids.
+        The join moves more bytes than the compressed corpus has, so the shards take turns in
+        `passes`: each reads the ids again, and frees its shuffle files. No task looks up much over
+        `task_tokens`. Neither changes the result.
         """
-        shards, scratch = self._sharding.shards, Scratch(texts.sparkSession, "perplexities")
-        measure = partial(_measure_load, sharding=self._sharding)
-        loads = add_tallies(texts.sample(_LOAD_SAMPLE, seed=0), measure, shards) / _LOAD_SAMPLE
-        copies = 1 + (loads // min(task_tokens, 2 * loads.mean() + 1)).astype(np.int64)
+        sharding, shards = self._sharding, self._sharding.shards
+        with Scratch(texts.sparkSession, "token-ids") as scratch:
+            tokens = scratch.table(texts.mapInArrow(partial(_encode, sharding=sharding), PACKETS))
+            loads = add_tallies(tokens, partial(_measure_load, sharding=sharding), shards)
+            copies = 1 + (loads // min(task_tokens, 2 * loads.mean() + 1)).astype(np.int64)
+
+            turns, sums = np.arange(shards) % passes, []
+            for turn in np.unique(turns):
+                join = _Pass(sharding, self._smoothing, copies * (turns == turn))
+                sums.append(scratch.table(join.sums(self._counts, tokens)))
+            entropy = F.sum("surprise") / F.sum("tokens") / _STEPS_PER_NAT
+            by_document = reduce(DataFrame.union, sums).groupBy("doc")
+            return materialize(by_document.agg(F.exp(entropy).alias("perplexity")), "perplexities")
+
+
+class CrossFitted:
+    """Models of a DataFrame's `text`, none of which scores a text that it has learned.
+
+    Every text, trusted or not, falls into one of the `folds` by its CRC-32, and is scored by the
+    `KneserNey` model of the trusted texts of the other folds. So neither a trusted text nor an
+    exact copy of one has an advantage. Two folds cost as much as a single model, and each learns
+    from half of the trusted text; more folds learn from more of it, and count it more often.
+    """
+
+    def __init__(self, trusted: DataFrame, folds: int = 2) -> None:
+        if folds < 2:
+            raise ValueError("folds must be 2 or more")
+        self._trusted, self._folds = trusted, folds
 
-        turns, sums = np.arange(shards) % passes, []
-        for turn in np.unique(turns):
-            join = _Pass(self._sharding, self._smoothing, copies * (turns == turn))
-            sums.append(scratch.table(join.sums(self._counts, texts)))
-        entropy = F.sum("surprise") / F.sum("tokens") / _STEPS_PER_NAT
-        return reduce(DataFrame.union, sums).groupBy("doc").agg(F.exp(entropy).alias("perplexity"))
+    def perplexities(self, texts: DataFrame) -> DataFrame:
+        """As for `KneserNey`. Only one fold's counts are on disk at a time."""
+        own_fold, scores = F.crc32("text") % self._folds, []
+        for fold in range(self._folds):
+            with KneserNey(self._trusted.where(own_fold != fold)) as model:
+                scores.append(model.perplexities(texts.where(own_fold == fold)))
+        return reduce(DataFrame.union, scores)
 
 
 class _Pass:
@@ -93,10 +126,10 @@ class _Pass:
         self._sharding, self._smoothing, self._copies = sharding, smoothing, copies
         self._first_tasks, self._tasks = np.cumsum(copies) - copies, int(copies.sum())
 
-    def sums(self, counts: DataFrame, texts: DataFrame) -> DataFrame:
+    def sums(self, counts: DataFrame, tokens: DataFrame) -> DataFrame:
         """Each `doc` with the number of its `tokens` in these shards, and their `surprise`."""
         weights = counts.mapInArrow(self._send_weights, PACKETS)
-        requests = texts.mapInArrow(self._send_requests, PACKETS)
+        requests = tokens.mapInArrow(self._send_requests, PACKETS)
         answers = per_shard(requests.union(weights), self._tasks, self._answer, PACKETS)
         return per_shard(answers, self._tasks, _total, "doc long, tokens long, surprise long")
 
@@ -107,19 +140,17 @@ class _Pass:
             tasks = ranges(self._first_tasks[shards], self._copies[shards])
             yield _addressed(packets.take(owners(self._copies[shards])), tasks)
 
-    def _send_requests(self, texts: Batches) -> Batches:
-        for requests in map(in_packing_order, buffered(self._requests(texts), BUFFER_RECORDS)):
+    def _send_requests(self, tokens: Batches) -> Batches:
+        for requests in map(in_packing_order, buffered(self._requests(tokens), BUFFER_RECORDS)):
             packets = pack(requests, self._sharding.of(requests["w"], requests["v"]), _REQUESTS)
             shards = packets["shard"].to_numpy()
             copy = task_number() % self._copies[shards]
             yield _addressed(packets, self._first_tasks[shards] + copy)
 
-    def _requests(self, texts: Batches) -> Iterator[np.ndarray]:
-        hasher, has_turn = RollingHash(), self._copies > 0
-        for chunk in chunks(texts):
-            w, v, u, counts = self._sharding.vocabulary.trigrams(chunk["text"], hasher)
+    def _requests(self, tokens: Batches) -> Iterator[np.ndarray]:
+        has_turn = self._copies > 0
+        for w, v, u, doc in _read_trigrams(tokens):
             chosen = np.flatnonzero(has_turn[self._sharding.of(w, v)])
-            doc = np.repeat(chunk["doc"].to_numpy(), counts)
             yield as_records(_REQUEST, *(column[chosen] for column in (w, v, u, doc)))
 
     def _answer(self, packets: Batches) -> Batches:
@@ -142,10 +173,23 @@ class _Pass:
                 yield pack(sums, scramble(sums["doc"] >> 8) % self._tasks)
 
 
-def _measure_load(texts: Batches, sharding: Sharding) -> np.ndarray:
-    hasher, loads = RollingHash(), np.zeros(sharding.shards, np.int64)
+def _encode(texts: Batches, sharding: Sharding) -> Batches:
+    """Packets of the tokens of whole texts, in their order."""
+    hasher = RollingHash()
     for chunk in chunks(texts):
-        w, v, *_ = sharding.vocabulary.trigrams(chunk["text"], hasher)
+        ids, counts = sharding.vocabulary.ids(chunk["text"], hasher)
+        tokens = as_records(_TOKEN, ids, np.repeat(chunk["doc"].to_numpy(), counts))
+        yield pack(tokens, np.zeros(len(tokens), np.uint8))
+
+
+def _read_trigrams(packets: Batches) -> Iterator[tuple[np.ndarray, ...]]:
+    for _, parts in unpack(packets, lambda _: _TOKEN):
+        yield from ((*trigrams(tokens["w"].copy()), tokens["doc"]) for tokens in parts)
+
+
+def _measure_load(tokens: Batches, sharding: Sharding) -> np.ndarray:
+    loads = np.zeros(sharding.shards, np.int64)
+    for w, v, *_ in _read_trigrams(tokens):
         np.add.at(loads, sharding.of(w, v), 1)
     return loads
 

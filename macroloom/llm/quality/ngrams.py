@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from macroloom.llm.arrays import buffered, equal_runs, joined, scramble
 from macroloom.llm.characters import RollingHash, chunks
 from macroloom.llm.packets import PACKETS, Batches, as_records, pack, per_shard, task_number, unpack
-from macroloom.llm.quality.vocabulary import BOUNDARY, Vocabulary, is_numbered
+from macroloom.llm.quality.vocabulary import BOUNDARY, Vocabulary, is_numbered, trigrams
 from macroloom.sources.scratch import Scratch
 
 UNIGRAMS, BIGRAMS, TRIGRAMS = 1, 2, 3
@@ -43,9 +43,9 @@ class Sharding:
         lots = (token * _KEY_FACTOR + neighbour * is_numbered(token)) * _SHARD_FACTOR
         return ((lots.view(np.uint64) >> 32) * self.shards >> 32).view(np.int64)
 
-    def count(self, texts: DataFrame) -> DataFrame:
+    def count(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """Packets of COUNTED records, whose kind is their order, with each context in one run."""
-        scratch, tables = Scratch(texts.sparkSession, "n-grams"), [texts]
+        tables = [texts]
         for count in (self._count_trigrams, self._count_bigrams, self._count_unigrams):
             packets = tables[-1].mapInArrow(count, PACKETS)
             tables.append(scratch.table(per_shard(packets, self.shards, _merge, PACKETS)))
@@ -53,8 +53,8 @@ class Sharding:
 
     def _count_trigrams(self, batches: Batches) -> Batches:
         hasher = RollingHash()
-        found = (self.vocabulary.trigrams(chunk["text"], hasher) for chunk in chunks(batches))
-        single = (as_records(COUNTED, w, v, u, 1) for w, v, u, _ in found)
+        found = (self.vocabulary.ids(chunk["text"], hasher) for chunk in chunks(batches))
+        single = (as_records(COUNTED, *trigrams(ids), 1) for ids, _ in found)
         for grams in map(_summed, buffered(single, BUFFER_RECORDS)):
             opens = grams["v"] == BOUNDARY
             openings, grams = grams.compress(opens), in_packing_order(grams.compress(~opens))

@@ -54,18 +54,19 @@ class Vocabulary:
         """How many numbers are in use, that of BOUNDARY included."""
         return len(self.frequent) + 1
 
-    def trigrams(self, texts: pa.Array, hasher: RollingHash) -> tuple[np.ndarray, ...]:
-        """The ids w of all tokens, v and u of the two before each, and how many each text has.
-
-        A text with any token ends in a BOUNDARY.
-        """
+    def ids(self, texts: pa.Array, hasher: RollingHash) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all tokens, and how many each text has. A text with any ends in a BOUNDARY."""
         hashes, counts = _tokenize(texts, hasher)
         numbers = self.frequent.get_indexer(hashes) + 1
         ids = np.where(numbers > 0, numbers, hashes & (_HASHED_FLAG - 1) | _HASHED_FLAG)
-        w = np.insert(ids, np.cumsum(counts)[counts > 0], BOUNDARY)
-        v, u = np.roll(w, 1), np.roll(w, 2)
-        u[v == BOUNDARY] = BOUNDARY
-        return w, v, u, counts + (counts > 0)
+        return np.insert(ids, np.cumsum(counts)[counts > 0], BOUNDARY), counts + (counts > 0)
+
+
+def trigrams(w: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids w of the tokens of whole texts, and the ids v and u of the two before each."""
+    v, u = np.roll(w, 1), np.roll(w, 2)
+    u[v == BOUNDARY] = BOUNDARY
+    return w, v, u
 
 
 def is_numbered(ids: np.ndarray) -> np.ndarray:

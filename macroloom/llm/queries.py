@@ -26,7 +26,7 @@ from macroloom.llm.packets import Batches
 from macroloom.llm.phrases import collocations
 from macroloom.llm.pii import detect
 from macroloom.llm.quality import classifier
-from macroloom.llm.quality.kneser_ney import KneserNey
+from macroloom.llm.quality.kneser_ney import CrossFitted
 from macroloom.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS
 from macroloom.llm.token_store.store import write_token_store
 from macroloom.sources.scratch import temporary_folder
@@ -41,10 +41,10 @@ PHRASE_COLLOCATIONS_SQL = Path(__file__).with_name("phrase_collocations.sql").re
 
 
 def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of the well-labelled ones, and whether it stays."""
+    """Each document's perplexity under other, well-labelled ones, and whether it stays."""
     tables = Snapshot(spark, sf_dir)
     docs = tables.read(DOCUMENTS)
-    model = KneserNey(classifier.trusted_documents(docs, tables.read(LABELS)))
+    model = CrossFitted(classifier.trusted_documents(docs, tables.read(LABELS)))
     return classifier.rate_documents(docs, model)
 
 

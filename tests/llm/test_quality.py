@@ -3,13 +3,15 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from macroloom.llm.quality.classifier import rate_documents, trusted_documents
-from macroloom.llm.quality.kneser_ney import KneserNey
+from macroloom.llm.quality.kneser_ney import CrossFitted, KneserNey
 from macroloom.llm.quality.smoothing import WEIGHT, WeightTable
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
@@ -116,6 +118,44 @@ def test_each_language_keeps_its_own_quantile_and_odd_rows_are_rated(spark, trus
     assert rate_documents(documents(spark, []), model).count() == 0
 
 
+def test_cross_fitted_scores_and_cutoffs_equal_textbook_models_of_the_other_folds(spark, trusted):
+    def fold(text):
+        return zlib.crc32(text.encode()) % 3
+
+    rng = random.Random(4)
+    texts = [*trusted, *trusted[:5], *(prose(rng, 80, "ka lo mi ne") for _ in range(20))]
+    rows = [(n, text, ("xx", "yy", None)[n % 3]) for n, text in enumerate(texts)]
+    models = [TextbookModel([text for text in trusted if fold(text) != k]) for k in range(3)]
+    expected = {n: models[fold(text)].perplexity(text) for n, text, _ in rows}
+
+    model = CrossFitted(documents(spark, enumerate([*trusted, None, ""])), folds=3)
+    blank = [(900, None, "xx"), (901, " ", "xx")]
+    rated = rate_documents(documents(spark, rows + blank), model, quantile=0.75).collect()
+    scores = {row.doc_id: row.perplexity for row in rated}
+    assert (scores.pop(900), scores.pop(901)) == (None, None)
+    assert scores == pytest.approx(expected, rel=1e-3)
+    for row in rated:
+        own = sorted(expected[n] for n, _, lang in rows if lang == row.lang)
+        assert row.cutoff == pytest.approx(own[math.ceil(0.75 * len(own)) - 1], rel=1e-3)
+        assert row.keep == (row.perplexity is not None and row.perplexity <= row.cutoff)
+    with pytest.raises(ValueError):
+        CrossFitted(documents(spark, []), folds=1)
+
+
+def test_the_texts_are_read_once_however_many_passes_there_are(spark, trusted):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(texts):
+        reads.add(len(texts))
+        return texts
+
+    texts = numbered(spark, trusted).withColumn("text", counted("text"))
+    with KneserNey(documents(spark, enumerate(trusted))) as model:
+        scores = model.perplexities(texts, passes=2)
+    assert scores.count() == reads.value == len(trusted)
+
+
 def test_without_trusted_text_every_token_is_the_unknown_one(spark):
     rated = rate_documents(documents(spark, [(1, "any text, 12")]), KneserNey(documents(spark, [])))
     assert rated.first().perplexity == pytest.approx(1, rel=1e-3)

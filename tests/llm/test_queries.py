@@ -19,10 +19,20 @@ def docs(snapshot):
     return {row.doc_id: row for row in snapshot.read(DOCUMENTS).collect()}
 
 
-def test_most_junk_falls_beyond_the_perplexity_cutoff(spark, data_dir, snapshot):
-    rated = queries.perplexity_quality(spark, data_dir).join(
-        snapshot.read(LABELS), "doc_id", "left"
+@pytest.fixture(scope="module")
+def rated(spark, data_dir, snapshot):
+    return queries.perplexity_quality(spark, data_dir).join(snapshot.read(LABELS), "doc_id", "left")
+
+
+def test_a_trusted_document_scores_like_one_without_a_label(rated):
+    trusted, unlabelled = (
+        rated.where(condition).selectExpr("median(perplexity)").first()[0]
+        for condition in ("quality = 1 AND toxic = 0", "quality IS NULL")
     )
+    assert trusted == pytest.approx(unlabelled, rel=0.25)
+
+
+def test_most_junk_falls_beyond_the_perplexity_cutoff(rated):
     kept = dict(
         rated.selectExpr("quality", "int(keep) AS keep").groupBy("quality").avg("keep").collect()
     )
