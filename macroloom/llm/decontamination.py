@@ -5,8 +5,8 @@ all within k + 1 neighbouring diagonals. So shared q-grams are counted in overla
 diagonals, in a window that slides along each band, and only the passages that reach this bound are
 aligned. No passage within the `Tolerance` is missed, wherever in its item it starts.
 
-The corpus stays where it lies. The benchmark is broadcast in blocks of bounded size, and each block
-takes one scan.
+The corpus stays where it lies and is read once, however large the benchmark is. A task holds a
+bounded stretch of texts, and passes the benchmark over it in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -14,18 +14,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.alignment import align_in_band, rows_within, stretches
 from macroloom.llm.arrays import equal_runs, owners, ranges, slabs
+from macroloom.llm.blocks import SharedBlocks
 from macroloom.llm.characters import Characters, RollingHash, chunks, folded_word_character
 from macroloom.llm.documents import KEY, beside, key_columns, side_table, texts
 from macroloom.llm.packets import Batches
@@ -35,6 +36,8 @@ _MATCHES = "doc long, variant int, piece_id long, kind long, start long, end lon
 _LINE = r"\S[^\n]*"
 _CELLS_AT_ONCE = 2**20
 _PASSAGES_PER_PIECE = 2**12
+# About 16 million characters, so that indexing a block costs less than searching with it.
+_CHUNKS_HELD = 32
 # The scripts before Thai in Unicode put blanks between words.
 _FIRST_UNSPACED = 0x0E00
 
@@ -91,6 +94,9 @@ def find_leaks(
     texts leak nothing, and as items they match nothing. Items that share an id, null included, are
     reported as one. Null and repeated document ids pass through, other columns are ignored, and an
     empty benchmark leaves every list empty.
+
+    A task indexes about `block_chars` of the benchmark at a time, and no more is ever broadcast.
+    This does not change the result.
     """
     leaks = _leaks(docs, benchmark, tolerance, block_chars)
     return beside(docs, leaks).select("row.doc_id", F.coalesce("leaks", F.array()).alias("leaks"))
@@ -142,16 +148,12 @@ def _leaks(
         .withColumn("piece_id", F.xxhash64("text")),
         chars=F.sum(F.length("text")),
     )
-    blocks = math.ceil((measured["chars"] or 1) / block_chars)
-    corpus, scans = texts(docs, *key_columns()), []
-    for block in range(blocks):
-        chosen = pieces.where(F.pmod("piece_id", blocks) == block).select("piece_id", "text")
-        shared = docs.sparkSession.sparkContext.broadcast(chosen.distinct().toArrow())
-        scan = partial(_scan, pieces=shared, tolerance=tolerance)
-        scans.append(corpus.mapInArrow(scan, _MATCHES))
+    count = math.ceil((measured["chars"] or 1) / block_chars)
+    blocks = SharedBlocks(pieces.select("piece_id", "text").distinct(), "piece_id", count)
     leak = F.struct("item_id", "start", "end", "edits")
     leaks = (
-        reduce(DataFrame.union, scans)
+        texts(docs, *key_columns())
+        .mapInArrow(partial(_scan, blocks=blocks, tolerance=tolerance), _MATCHES)
         .join(pieces.select("piece_id", "item_id"), "piece_id")
         .groupBy(*KEY, "item_id")
         .agg(
@@ -179,28 +181,51 @@ def _cut_items(items: pa.Array, tolerance: Tolerance) -> pa.Array:
     return pa.array(pieces, pa.list_(pa.string()))
 
 
-def _scan(batches: Batches, pieces: Broadcast, tolerance: Tolerance) -> Batches:
-    lengths = pc.utf8_length(pieces.value["text"]).to_numpy()
+def _scan(batches: Batches, blocks: SharedBlocks, tolerance: Tolerance) -> Batches:
+    @lru_cache(maxsize=1)
+    def indexes(block: int) -> list[_PassageIndex | _ShortItems]:
+        return _index(blocks.read(block), tolerance)
+
+    spelled = map(_SpelledTexts, chunks(batches))
+    while held := list(islice(spelled, _CHUNKS_HELD if blocks.count > 1 else 1)):
+        for block in range(blocks.count):
+            for index in indexes(block):
+                for chunk in held:
+                    yield from chunk.matches(index)
+
+
+def _index(pieces: pa.Table, tolerance: Tolerance) -> list[_PassageIndex | _ShortItems]:
+    lengths = pc.utf8_length(pieces["text"]).to_numpy()
     is_short, gram_lengths = lengths < 2 * tolerance.q, np.minimum(lengths, tolerance.q)
-    indexes = [_PassageIndex(pieces.value.filter(~is_short), tolerance)]
+    indexes = [] if is_short.all() else [_PassageIndex(pieces.filter(~is_short), tolerance)]
     for q in np.unique(gram_lengths[is_short]).tolist():
-        indexes.append(_ShortItems(pieces.value.filter(is_short & (gram_lengths == q)), q))
-    for chunk in chunks(batches):
+        indexes.append(_ShortItems(pieces.filter(is_short & (gram_lengths == q)), q))
+    return indexes
+
+
+class _SpelledTexts:
+    """Texts without case and with one blank after each word, and where each symbol came from."""
+
+    def __init__(self, chunk: pa.RecordBatch) -> None:
         characters = Characters(chunk["text"])
         spelled = characters.translated(lambda c: folded_word_character(c) or ord(" "), np.uint32)
         in_word = spelled != ord(" ")
         origins = np.flatnonzero(in_word | np.roll(in_word, 1))
-        offsets = np.searchsorted(origins, characters.offsets)
-        found = (match for index in indexes for match in index.matches(spelled[origins], offsets))
-        for kind, text, piece_id, start, end, edits in found:
-            first, last = characters.offsets[text], characters.offsets[text + 1] - 1
+        self._keys, self._bounds = chunk.select(KEY), characters.offsets
+        self._symbols, self._origins = spelled[origins], origins.astype(np.uint32)
+        self._offsets = np.searchsorted(origins, characters.offsets)
+
+    def matches(self, index: _PassageIndex | _ShortItems) -> Batches:
+        """What an index finds, as rows of _MATCHES with places in the original texts."""
+        for kind, text, piece_id, start, end, edits in index.matches(self._symbols, self._offsets):
+            first, last = self._bounds[text], self._bounds[text + 1] - 1
             yield pa.record_batch(
                 {
-                    **{name: chunk[name].take(text) for name in KEY},
+                    **{name: self._keys[name].take(text) for name in KEY},
                     "piece_id": piece_id,
                     "kind": np.full(len(text), kind),
-                    "start": origins[start] - first,
-                    "end": np.minimum(origins[end - 1] + 1, last) - first,
+                    "start": self._origins[start] - first,
+                    "end": np.minimum(self._origins[end - 1] + 1, last) - first,
                     "edits": edits,
                 }
             )

@@ -4,6 +4,8 @@ import random
 from functools import cache
 
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from macroloom.llm.decontamination import Tolerance, drop_contaminated, find_leaks
 from tests.llm.corpora import ODD_ROWS, bag, documents, fewest_edits, prose, with_clashing_columns
@@ -63,6 +65,28 @@ def test_exactly_the_matches_within_the_budget_are_found(spark, block_chars):
     assert bag(leaks) == bag(expected)
 
 
+def test_many_blocks_take_one_scan_and_no_broadcast(spark, monkeypatch):
+    rng, reads = random.Random(26), spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(texts):
+        reads.add(len(texts))
+        return texts
+
+    def scans_and_leaks(block_chars):
+        reads.value = 0
+        found = find_leaks(docs, benchmark(spark, enumerate(items)), block_chars=block_chars)
+        return reads.value / len(items), dict(found.collect())
+
+    items = [*(prose(rng, 30) for _ in range(12)), "Lima", "a very short item"]
+    docs = documents(spark, enumerate(f"zzz {item}" for item in items))
+    docs = docs.withColumn("text", counted("text"))
+    expected = 1, {n: [(n, 4, 4 + len(item), 0)] for n, item in enumerate(items)}
+    assert scans_and_leaks(2_000_000) == expected
+    monkeypatch.delattr(SparkContext, "broadcast")
+    assert scans_and_leaks(100) == expected
+
+
 def test_a_quote_as_long_as_a_passage_is_found_at_every_offset(spark):
     rng = random.Random(23)
     item = prose(rng, 60)[:160].strip()
