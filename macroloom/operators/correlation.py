@@ -13,7 +13,7 @@ from macroloom.functions.arrays import ArrowColumn, items, list_lengths
 from macroloom.functions.dates import month_number
 from macroloom.operators.rollups import summarize_by, with_change
 from macroloom.operators.scaling.joins import SaltedRows
-from macroloom.operators.scaling.tiles import Kernel, compare_all
+from macroloom.operators.scaling.tiles import Kernel, compare_overlapping
 from macroloom.sources.parquet import spread
 from macroloom.sources.scratch import materialize
 
@@ -45,6 +45,12 @@ def monthly_changes(observations: DataFrame, min_months: int = MIN_MONTHS) -> Da
     )
 
 
+def with_span(changes: DataFrame) -> DataFrame:
+    """Add to `monthly_changes` the `span` from each series' `first` month to its `last`."""
+    first, last = (F.element_at("changes", end)["month"] for end in (1, -1))
+    return changes.withColumn("span", F.struct(first.alias("first"), last.alias("last")))
+
+
 def correlated_pairs(
     observations: DataFrame,
     left_series: DataFrame,
@@ -55,14 +61,17 @@ def correlated_pairs(
 ) -> DataFrame:
     """All (left_id, right_id, month_count, correlation) beyond `threshold` in either direction.
 
-    Each pair is measured over exactly the months in which both series have a change.
+    Each pair is measured over exactly the months in which both series have a change. Series are
+    grouped by their calendar span, and none is sent to a group with which it cannot share
+    `min_months`.
     """
     left, right = (series.selectExpr("series_id AS id") for series in (left_series, right_series))
     wanted = left.union(right).toDF("series_id")
     changes = monthly_changes(observations.join(wanted, "series_id", "left_semi"), min_months)
-    return compare_all(
-        changes.join(left, "id", "left_semi"),
-        changes.join(right, "id", "left_semi"),
+    return compare_overlapping(
+        with_span(changes).join(left, "id", "left_semi"),
+        with_span(changes).join(right, "id", "left_semi"),
+        min_months,
         _correlated(threshold, min_months),
         "left_id bigint, right_id bigint, month_count bigint, correlation double",
         block_rows,
@@ -150,12 +159,15 @@ def _correlated(threshold: float, min_months: int) -> Kernel:
         calendar = np.union1d(flat[0][1], flat[1][1])
         all_x, all_y = (_on_calendar(*entries, calendar) for entries in flat)
         left_ids, right_ids = left["id"].to_numpy(), right["id"].to_numpy()
-        # Series of like length share a product, which then spans only their own months.
-        by_length = np.argsort(list_lengths(left["changes"]))
-        for start in range(0, len(by_length), _SERIES_PER_PRODUCT):
-            some = by_length[start : start + _SERIES_PER_PRODUCT]
+        # Series of like span share a product, which then covers only their own months.
+        first, last = (end.to_numpy() for end in left["span"].flatten())
+        by_span = np.lexsort([first, last // max(min_months, 1)])
+        for start in range(0, len(by_span), _SERIES_PER_PRODUCT):
+            some = by_span[start : start + _SERIES_PER_PRODUCT]
             months = ~np.isnan(all_x[some]).all(axis=0)
             x, y = all_x[some][:, months], all_y[:, months]
+            others = np.flatnonzero((~np.isnan(y)).sum(axis=1) >= min_months)
+            y = y[others]
             shortlist = np.argwhere(_may_correlate(x, y, threshold, min_months))
             for at in range(0, len(shortlist), _PAIRS_PER_CHECK):
                 rows, columns = shortlist[at : at + _PAIRS_PER_CHECK].T
@@ -163,7 +175,7 @@ def _correlated(threshold: float, min_months: int) -> Kernel:
                 counts, correlations = _pearson(
                     np.nonzero(both)[0], x[rows][both], y[columns][both], len(rows)
                 )
-                found = [left_ids[some[rows]], right_ids[columns], counts, correlations]
+                found = [left_ids[some[rows]], right_ids[others[columns]], counts, correlations]
                 yield [column[np.abs(correlations) > threshold] for column in found]
 
     return kernel

@@ -9,14 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from macroloom.operators.scaling.ranking import with_position
 from macroloom.sources.scratch import materialize
 
 BLOCK_ROWS = 8192
+TILE = ["probe_block", "corpus_block"]
 
 # Takes non-empty probes and corpus, and yields the columns of its matches, a few at a time.
 Kernel = Callable[[pa.Table, pa.Table], Iterator[list]]
@@ -35,15 +37,7 @@ def compare_all(
         everything = F.lit(0).alias("group")
         probes, corpus = probes.select("*", everything), corpus.select("*", everything)
         return compare_within_groups(probes, corpus, "group", kernel, columns, block_rows)
-
-    shared = corpus.sparkSession.sparkContext.broadcast(few)
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _matches(kernel, shared.value, pa.table(batch), schema)
-
-    return corpus.mapInArrow(scan, columns)
+    return _score_in_place(few, corpus, kernel, columns)
 
 
 def compare_within_groups(
@@ -70,21 +64,100 @@ def compare_within_groups(
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
         )
 
-    def score(probe_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_matches(kernel, probe_block, corpus_block, schema), schema)
-
-    schema = to_arrow_schema(StructType.fromDDL(columns))
     # Written out, the sizes are known to be small and are joined without shuffling the rows.
     sizes = materialize(
         blocks(probes, "probe_blocks").join(blocks(corpus, "corpus_blocks"), group), "tile-sizes"
     )
-    tile = [group, "probe_block", "corpus_block"]
-    return (
-        tiled(probes, "probe", "corpus")
-        .groupBy(tile)
-        .cogroup(tiled(corpus, "corpus", "probe").groupBy(tile))
-        .applyInArrow(score, columns)
+    sides = tiled(probes, "probe", "corpus"), tiled(corpus, "corpus", "probe")
+    return _score_tiles(*sides, [group, *TILE], kernel, columns)
+
+
+def compare_overlapping(
+    probes: DataFrame,
+    corpus: DataFrame,
+    min_overlap: int,
+    kernel: Kernel,
+    columns: str,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """As `compare_all`, for rows that match only if their spans share `min_overlap` numbers.
+
+    A row's `span` is a struct of the whole numbers `first` and `last`, both included. The kernel
+    meets every pair that overlaps enough once, and may meet others.
+    """
+    few = probes.limit(block_rows + 1).toArrow()
+    if few.num_rows > block_rows:
+        sides = overlap_tiles(probes, corpus, min_overlap, block_rows)
+        return _score_tiles(*sides, TILE, kernel, columns)
+    return _score_in_place(few, corpus, kernel, columns)
+
+
+def overlap_tiles(
+    probes: DataFrame, corpus: DataFrame, min_overlap: int, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides, with each row once for every TILE in which its `span` may find a partner.
+
+    Rows of like span share a block. Two blocks are paired in the era, a stretch of `min_overlap`
+    numbers, in which their overlap starts, so blocks of different eras never meet.
+    """
+
+    def era(number: Column) -> Column:
+        return F.floor(number / max(min_overlap, 1))
+
+    def overlap(one: str, other: str) -> Column:
+        start = F.greatest(f"{one}.first", f"{other}.first")
+        return F.least(f"{one}.last", f"{other}.last") - start + 1
+
+    def blocked(rows: DataFrame, side: str) -> DataFrame:
+        order = [era(F.col("span.last")), F.col("span.first"), "id"]
+        block = F.expr(f"(position - 1) DIV {block_rows:d}").alias(f"{side}_block")
+        return with_position(rows, order, "position").select(*rows.columns, block)
+
+    def spans_by_era(rows: DataFrame, side: str) -> DataFrame:
+        first, last = F.min("span.first"), F.max("span.last")
+        spans = rows.groupBy(f"{side}_block").agg(
+            F.struct(first.alias("first"), last.alias("last")).alias(f"{side}_span"),
+            F.sequence(era(first), era(last)).alias("era"),
+        )
+        return spans.withColumn("era", F.explode("era"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sent = rows.join(tiles, f"{own}_block")
+        sent = sent.where(overlap("span", f"{other}_span") >= min_overlap)
+        # Renaming gives each side tile numbers of its own, although both come from one table.
+        return sent.select(*(F.col(name).alias(name) for name in [*rows.columns, f"{other}_block"]))
+
+    probes, corpus = blocked(probes, "probe"), blocked(corpus, "corpus")
+    tiles = materialize(
+        spans_by_era(probes, "probe")
+        .join(spans_by_era(corpus, "corpus"), "era")
+        .where(F.col("era") == era(F.greatest("probe_span.first", "corpus_span.first")))
+        .where(overlap("probe_span", "corpus_span") >= min_overlap),
+        "tiles",
     )
+    return tiled(probes, "probe", "corpus"), tiled(corpus, "corpus", "probe")
+
+
+def _score_in_place(probes: pa.Table, corpus: DataFrame, kernel: Kernel, columns: str) -> DataFrame:
+    shared = corpus.sparkSession.sparkContext.broadcast(probes)
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _matches(kernel, shared.value, pa.table(batch), schema)
+
+    return corpus.mapInArrow(scan, columns)
+
+
+def _score_tiles(
+    probes: DataFrame, corpus: DataFrame, tile: list[str], kernel: Kernel, columns: str
+) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def score(probe_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_matches(kernel, probe_block, corpus_block, schema), schema)
+
+    return probes.groupBy(tile).cogroup(corpus.groupBy(tile)).applyInArrow(score, columns)
 
 
 def _matches(

@@ -3,12 +3,14 @@
 import statistics
 from collections import defaultdict
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
 from pytest import approx
 
 from macroloom.operators import correlation, forecast, regimes, seasonal
+from macroloom.operators.scaling.tiles import TILE, overlap_tiles
 from macroloom.plans.models import queries
 from macroloom.plans.statements import statement
 from tests.support.compare import assert_same_result, run_sql
@@ -42,6 +44,34 @@ def test_correlations_use_only_shared_months_and_skip_flat_series(spark, block_r
     assert tuples(found) == [(1, 3, 29, approx(1)), (1, 4, 59, approx(-1))]
 
 
+@pytest.mark.parametrize("block_rows", [4, 100], ids=["tiled", "broadcast"])
+def test_correlations_of_staggered_series_equal_all_pairs(spark, block_rows):
+    rng = np.random.default_rng(9)
+    levels = (rng.integers(-9, 9, 150) + rng.integers(-5, 5, (50, 150))).cumsum(axis=1) * 1.0
+    for row, start in zip(levels, rng.integers(0, 120, len(levels))):
+        row[:start] = row[start + rng.integers(20, 70) :] = row[rng.integers(150)] = np.nan
+    changes, expected = np.diff(levels), []
+    for a, b in product(range(25), range(25, 50)):
+        shared = changes[[a, b]][:, ~np.isnan(changes[a] + changes[b])]
+        if shared.shape[1] >= 24 and abs(r := np.corrcoef(shared)[0, 1]) > 0.7:
+            expected.append((a + 1, b + 1, shared.shape[1], approx(r)))
+    assert len(expected) > 30
+
+    stored = monthly(spark, *np.where(np.isnan(levels), None, levels))
+    left, right = (spark.range(low, low + 25).toDF("series_id") for low in (1, 26))
+    found = correlation.correlated_pairs(stored, left, right, block_rows=block_rows)
+    assert tuples(found) == expected
+
+
+def test_tiles_hold_each_overlapping_pair_once_and_few_others(spark):
+    rows = spark.range(-100, 100).selectExpr("id", "struct(id AS first, id + 29 AS last) AS span")
+    probes, corpus = overlap_tiles(rows, rows, min_overlap=24, block_rows=5)
+    met = probes.join(corpus.withColumnRenamed("id", "other"), TILE)
+    pairs = tuples(met, "id", "other")
+    overlapping = {(a, b) for a, b in product(range(-100, 100), repeat=2) if abs(a - b) <= 6}
+    assert overlapping <= set(pairs) and len(pairs) == len(set(pairs)) < 1.5 * len(overlapping)
+
+
 def test_the_leader_gets_a_positive_lag_and_ties_go_to_the_positive_one(spark):
     walk = np.random.default_rng(8).integers(-9, 9, 60).cumsum()
     wave = [0, 1, 0, -1] * 15
