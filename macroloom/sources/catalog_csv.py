@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.errors import HeaderError
@@ -15,13 +15,17 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_QUOTED = '"(?:[^"]++|"")*+'
+# Any number of whole fields, and then one whose quotes are still open.
+_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read CSV files whose header names a table's columns, in any order and case.
 
-    Without a `line_no` column the records are numbered from 1, file by file. Any other missing or
-    unknown column raises `HeaderError`. Fields may span lines; unreadable ones become null.
+    Without a `line_no` column the records are numbered from 1, file by file, and an empty line is
+    a blank record, as it is in a spreadsheet. Any other missing or unknown column raises
+    `HeaderError`. Fields may span lines; unreadable ones become null.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="PERMISSIVE", enforceSchema=False)
     header = reader.csv(path).columns
@@ -33,10 +37,39 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     if "line_no" not in names:
         # A file whose fields may span lines is read by one task, from its start to its end.
         places = {"file": F.input_file_name(), "record": F.monotonically_increasing_id()}
-        rows = with_position(rows.withColumns(places), list(places), "line_no")
+        in_file = F.row_number().over(Window.partitionBy("file").orderBy("record"))
+        rows = rows.withColumns(places).withColumn("record", in_file)
+        rows = rows.unionByName(_empty_lines(spark, path), allowMissingColumns=True)
+        rows = with_position(rows, [*places, "line"], "line_no")
     return table.conform(rows)
 
 
 def write_csv(rows: DataFrame, path: str, table: Table) -> None:
     """Write rows to a new folder of CSV files that `read_csv` reads back unchanged."""
     table.conform(rows).write.options(**_DIALECT).csv(path, quoteAll=True)
+
+
+def _empty_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `file` and `line` of each empty line outside quotes, and the `record` that it follows.
+
+    Spark's CSV reader skips such lines. The header is record 0.
+    """
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        (F.col("value") == "").alias("empty"),
+        F.col("value").rlike(_ENDS_IN_QUOTES).alias("opens"),
+        F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES).alias("stays_open"),
+    )
+    so_far = Window.partitionBy("file").orderBy("split", "line")
+    # A line ends in or out of quotes however it starts, or it flips that state, or it keeps it.
+    settled = F.expr("if(opens = stays_open, int(opens) + flips, NULL)")
+    return (
+        lines.withColumn("flips", F.count_if(F.expr("opens AND NOT stays_open")).over(so_far))
+        .withColumn("settled", F.last(settled, ignorenulls=True).over(so_far))
+        .where("(coalesce(settled, 0) + flips) % 2 = 0")
+        .withColumn("record", F.count_if(~F.col("empty")).over(so_far) - 1)
+        .where("empty AND record >= 0")
+        .select("file", "record", "line")
+    )

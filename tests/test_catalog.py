@@ -1,6 +1,8 @@
 """The asset catalog, its vocabulary, and series attributes."""
 
+import csv
 import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -11,7 +13,7 @@ from macroloom.errors import HeaderError
 from macroloom.jobs import setup
 from macroloom.jobs.catalog import load_catalog, reconcile_catalog
 from macroloom.operators import catalog
-from macroloom.schemas import CATALOG_LINES, OBSERVATIONS, ONTOLOGY, SERIES
+from macroloom.schemas import CATALOG_LINES, OBSERVATIONS, ONTOLOGY, SERIES, Table
 from macroloom.sources.catalog_csv import read_csv, write_csv
 from tests.support.rows import NOW, TODAY, observations, series, table, tuples
 
@@ -64,6 +66,20 @@ def test_columns_are_matched_by_header_and_lines_numbered_if_need_be(warehouse,
     assert tuples(warehouse.read(ONTOLOGY), "line_no", "term") == [(1, "time-series")]
 
 
+def test_empty_lines_outside_quotes_are_numbered_as_records(spark, tmp_path):
+    notes = Table("notes", {"line_no": "bigint", "id": "bigint", "a": "string", "b": "string"})
+    fields = ["", " ", "x", '5" pipe', '""', '"a,b"', '"\n"', '"a\n\nb"', '"""\n\n,"""', '",\n,"']
+    rng, records = random.Random(5), []
+    for name, line_end in enumerate(["\n", "\r\n", "\n"]):
+        lines = [",".join([str(n), *rng.choices(fields, k=2)]) for n in range(100)] + [""] * 40
+        rng.shuffle(lines)
+        text = "\n".join([*[""] * (name == 2), "id,a,b", *[""] * name, *lines, *[""] * name])
+        (tmp_path / f"{name}.csv").write_text(text, newline=line_end)
+        records += list(csv.reader(text.lstrip().splitlines(keepends=True)))[1:]
+    expected = [(n, int(record[0]) if record else None) for n, record in enumerate(records, 1)]
+    assert tuples(read_csv(spark, str(tmp_path), notes), "line_no", "id") == expected
+
+
 def test_vocabulary_problems(spark):
     terms = [
         ("Data Status", "Planned ", True),
