@@ -2,9 +2,11 @@
 
 Unit vectors with a cosine of at least t lie within epsilon = sqrt(2 - 2t) of each other, and no
 farther along their leading principal axes. The vectors are sorted by their grid cells on those
-axes. Two intervals of that sequence are joined by joining their parts, unless their bounding boxes
-prove them too distant. Spark recurses down to pairs of blocks, and a task goes on within a pair. No
-link is lost, but vectors without leading axes leave little to skip.
+axes, and within a cell by ever finer ones. Two intervals of that sequence are joined by joining
+their parts, unless their bounding boxes prove them too distant. Spark recurses down to pairs of
+blocks, and a task goes on within a pair. A vector is sent to a block, and compared with an
+interval, only if it can reach its box. No link is lost, but vectors without leading axes leave
+little to skip.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.arrays import from_matrix, list_lengths, to_matrix
@@ -28,6 +30,8 @@ from macroloom.sources.scratch import Scratch
 
 # The axes are sought among so many components of a vector; cosines always use all of them.
 _AXIS_COMPONENTS = 1024
+# Cells are epsilon wide on the first level, and half as wide on each further one.
+_GRID_LEVELS = 3
 _PARTS_PER_INTERVAL = 16
 _LEAF_ROWS = 256
 _BLOCK_PAIRS_PER_TASK = 256
@@ -70,7 +74,7 @@ def group_similar_vectors(
     sequence = _in_grid_order(distinct, _principal_axes(distinct, width, axes), threshold)
     blocks = sequence.withColumn("block", F.expr(f"(node - 1) DIV {block_rows:d}"))
     pairs = _near_blocks(blocks, math.ceil(measured["rows"] / block_rows), axes, threshold, scratch)
-    found = scratch.table(_join_blocks(blocks, pairs, threshold, scratch))
+    found = scratch.table(_join_blocks(blocks, pairs, axes, threshold, scratch))
 
     components = connected_components(sequence.select("node"), found.select("node", "root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -101,6 +105,8 @@ def near_intervals(
 
     The intervals are equal or disjoint.
     """
+    if not (left and right):
+        return
     a, b = points[left.start : left.stop], points[right.start : right.stop]
     gaps = np.maximum(np.maximum(a.min(0) - b.max(0), b.min(0) - a.max(0)), 0)
     if gaps @ gaps > reach:
@@ -118,6 +124,22 @@ def near_intervals(
         yield from near_intervals(points, *part, reach)
 
 
+def within_reach(points: np.ndarray, rows: range, other: range, reach: float) -> np.ndarray:
+    """The rows whose points are within squared `reach` of the box around another interval."""
+    own, others = points[rows.start : rows.stop], points[other.start : other.stop]
+    gaps = own - own.clip(others.min(0), others.max(0))
+    return rows.start + np.flatnonzero((gaps * gaps).sum(axis=1) <= reach)
+
+
+def _squared_gap(box: str, other: str, axes: int) -> Column:
+    """The squared distance between two boxes, given as structs of their `low` and `high` corner."""
+    gaps = (
+        f"greatest({box}.low[{n}] - {other}.high[{n}], {other}.low[{n}] - {box}.high[{n}], 0)"
+        for n in range(axes)
+    )
+    return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
+
+
 def _squared_epsilon(threshold: float) -> float:
     return 2 - 2 * threshold + _ROUNDING_MARGIN
 
@@ -170,9 +192,13 @@ def _in_grid_order(vectors: DataFrame, axes: Broadcast, threshold: float) -> Dat
     def project(embeddings: pa.Array) -> pa.Array:
         return from_matrix(_leading_components(embeddings, len(axes.value)) @ axes.value)
 
-    cells = F.transform("point", lambda x: F.floor(x / math.sqrt(_squared_epsilon(threshold))))
+    def cells(level: int) -> Column:
+        width = math.sqrt(_squared_epsilon(threshold)) / 2**level
+        return F.transform("point", lambda x: F.floor(x / width))
+
     projected = vectors.withColumn("point", project("embedding"))
-    return with_position(projected, ["group", cells, "point", "digest"], "node")
+    order = ["group", *map(cells, range(_GRID_LEVELS)), "point", "digest"]
+    return with_position(projected, order, "node")
 
 
 def _near_blocks(
@@ -198,10 +224,6 @@ def _near_blocks(
         )
 
     boxes = scratch.table(blocks.groupBy("group", "block").agg(*bounds("point", "point")))
-    distance = " + ".join(
-        f"pow(greatest(in_a.low[{n}] - in_b.high[{n}], in_b.low[{n}] - in_a.high[{n}], 0), 2)"
-        for n in range(axes)
-    )
     spans = [1]
     while spans[-1] * _PARTS_PER_INTERVAL < count:
         spans.append(spans[-1] * _PARTS_PER_INTERVAL)
@@ -211,14 +233,14 @@ def _near_blocks(
             pairs.join(parts("a", span), ["group", "a"])
             .join(parts("b", span), ["group", "b"])
             .where("in_a.part <= in_b.part")
-            .where(F.expr(distance) <= _squared_epsilon(threshold))
-            .selectExpr("group", "in_a.part AS a", "in_b.part AS b")
+            .where(_squared_gap("in_a", "in_b", axes) <= _squared_epsilon(threshold))
+            .selectExpr("group", "in_a.part AS a", "in_b.part AS b", "struct(in_a, in_b) AS boxes")
         )
     return pairs
 
 
 def _join_blocks(
-    blocks: DataFrame, pairs: DataFrame, threshold: float, scratch: Scratch
+    blocks: DataFrame, pairs: DataFrame, axes: int, threshold: float, scratch: Scratch
 ) -> DataFrame:
     """Per pair of blocks and linked `node`: its `links` there, and a `root` it is joined to."""
 
@@ -231,6 +253,10 @@ def _join_blocks(
     return (
         blocks.select("group", "block", "node", "copies", "point", "embedding")
         .join(sides, ["group", "block"])
+        .withColumn("own", F.expr("struct(point AS low, point AS high)"))
+        .withColumn("other", F.expr("if(block = a, boxes.in_b, boxes.in_a)"))
+        .where(_squared_gap("own", "other", axes) <= _squared_epsilon(threshold))
+        .drop("own", "other", "boxes")
         .repartition(tasks, "group", "a", "b")
         .groupBy("group", "a", "b")
         .applyInArrow(link, "node long, links long, root long")
@@ -239,14 +265,16 @@ def _join_blocks(
 
 def _link(pair: pa.Table, threshold: float) -> pa.Table:
     units, points = _unit_rows(pair["embedding"]), to_matrix(pair["point"])
-    copies = pair["copies"].to_numpy()
+    copies, reach = pair["copies"].to_numpy(), _squared_epsilon(threshold)
     first = range(np.count_nonzero(pair["block"].to_numpy() == pair["a"].to_numpy()))
-    second = range(len(first), len(pair)) or first
+    second = first if pair["a"][0] == pair["b"][0] else range(len(first), len(pair))
     links, forests = np.zeros(len(pair), np.int64), [np.empty((0, 2), np.int64)]
-    for left, right in near_intervals(points, first, second, _squared_epsilon(threshold)):
-        close = units[left.start : left.stop] @ units[right.start : right.stop].T >= threshold
-        ends = np.argwhere(np.triu(close, 1) if left == right else close)
-        ends += left.start, right.start
+    for left, right in near_intervals(points, first, second, reach):
+        rows = within_reach(points, left, right, reach)
+        columns = within_reach(points, right, left, reach)
+        close = units[rows] @ units[columns].T >= threshold
+        row, column = np.nonzero(np.triu(close, 1) if left == right else close)
+        ends = np.column_stack([rows[row], columns[column]])
         np.add.at(links, ends.ravel(), copies[ends[:, ::-1]].ravel())
         forests.append(spanning_links(ends))
     roots, (joined, to) = np.arange(len(pair)), spanning_links(np.concatenate(forests)).T

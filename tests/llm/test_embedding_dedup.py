@@ -5,7 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from macroloom.llm.embedding_dedup import group_similar_vectors, near_intervals
+from macroloom.llm import queries
+from macroloom.llm.embedding_dedup import group_similar_vectors, near_intervals, within_reach
 from tests.llm.corpora import bag, lowest_reachable, with_clashing_columns
 
 COLUMNS = "vec_id long, embedding array<float>, label int"
@@ -66,5 +67,22 @@ def test_distant_intervals_are_skipped():
     assert len(pairs) == 32 + 31
 
 
+def test_only_the_points_that_reach_a_box_are_compared_with_it():
+    points = np.array([[0, 0], [1, 1], [0.5, 2], [2, 2], [0.5, 0.5], [-1.5, 0]])
+    assert within_reach(points, range(2, 6), range(2), reach=1).tolist() == [2, 4]
+
+
+def test_the_query_finds_planted_near_copies(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    originals = rng.normal(size=(150, 64))
+    copies = originals[:80] + np.linspace(0, 0.7, 80)[:, None] * rng.normal(size=(80, 64))
+    vectors = np.vstack([originals, copies]).astype(np.float32)
+    rows = [(n, vector.tolist(), n % 3) for n, vector in enumerate(vectors)]
+    spark.createDataFrame(rows, COLUMNS).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = brute_force(rows, 0.93)
+    assert 30 < sum(not kept for *_, kept in expected) < 60
+    assert bag(queries.embedding_duplicates(spark, str(tmp_path))) == bag(expected)
+
+
 def test_no_vectors_give_no_rows(spark):
     assert group_similar_vectors(spark.createDataFrame([], COLUMNS)).count() == 0
