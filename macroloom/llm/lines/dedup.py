@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from macroloom.llm.characters import Characters, chunks, folded_word_character
 from macroloom.llm.documents import beside, side_table
+from macroloom.llm.lines.counters import counter_bits_for
 from macroloom.llm.lines.prefix_join import PrefixJoin
-from macroloom.llm.lines.sketches import PLACE, first_lines
+from macroloom.llm.lines.sketches import PLACE, first_lines, prefix_length
 from macroloom.llm.packets import Batches
 from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.sources.scratch import Scratch, materialize
@@ -28,7 +29,10 @@ _LIMIT_GROWTH = 32
 
 
 def dedup_lines(
-    docs: DataFrame, threshold: float = 0.8, shard_entries: int = 500_000, counter_bits: int = 22
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shard_entries: int = 500_000,
+    counter_bits: int | None = None,
 ) -> DataFrame:
     """Each row's `doc_id`, its `text` without the lines seen before, `n_lines` and `n_removed`.
 
@@ -39,15 +43,19 @@ def dedup_lines(
     are one document and get the same result. A null text stays null and has no lines, other columns
     are ignored, and no rows give no rows.
 
-    `shard_entries` bounds the work of one task, and `counter_bits` sizes the tables of token counts
-    (2^bits bytes each; raise it beyond some 10^11 words). Neither changes the result.
+    `shard_entries` bounds the work of one task. The tables of token counts follow the measured
+    corpus up to 64 MB each, unless `counter_bits` fixes them at 2^bits bytes. Neither setting
+    changes the result.
     """
     rewritten = _rewritten(docs, threshold, shard_entries, counter_bits)
     return rewritten.select("row.doc_id", "text", "n_lines", "n_removed")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, shard_entries: int = 500_000, counter_bits: int = 22
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shard_entries: int = 500_000,
+    counter_bits: int | None = None,
 ) -> DataFrame:
     """All columns, with the `text` of `dedup_lines`. A document that loses all its words goes."""
     return (
@@ -59,13 +67,17 @@ def drop_repeated_lines(
 
 
 def _rewritten(
-    docs: DataFrame, threshold: float, shard_entries: int, counter_bits: int
+    docs: DataFrame, threshold: float, shard_entries: int, counter_bits: int | None
 ) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
     share = Fraction(threshold).limit_denominator(10**6)
     with Scratch(docs.sparkSession, "lines") as scratch:
-        lines = scratch.table(first_lines(docs, share, counter_bits))
+        lines, measured = scratch.measured_table(
+            first_lines(docs, share, counter_bits), tokens=F.sum(prefix_length())
+        )
+        if counter_bits is None:
+            counter_bits = counter_bits_for(measured["tokens"] or 0)
         join = PrefixJoin(lines, share, shard_entries, counter_bits)
         matched = reduce(DataFrame.union, _matched_places(docs, lines, join, share, scratch))
         kept = (

@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.llm.arrays import equal_runs, joined, owners, ranges, scramble, slabs
+from macroloom.llm.lines.counters import TOKEN_BITS, TokenCounts
 from macroloom.llm.lines.sketches import (
     PLACE,
     PLACE_FIELDS,
-    TOKEN_BITS,
-    TokenCounts,
     read_bitmaps,
     read_prefixes,
     scaled_down,

@@ -6,7 +6,7 @@ more bits than their lines differ in tokens (Sandes, Teodoro and Melo, 2020).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.arrays import list_lengths
@@ -29,61 +29,28 @@ from macroloom.llm.characters import (
     word_bounds,
 )
 from macroloom.llm.documents import key_columns, texts
-from macroloom.llm.packets import Batches, add_tallies
+from macroloom.llm.lines.counters import TOKEN_BITS, TokenCounts, counter_bits_for
+from macroloom.llm.packets import Batches
 
 # Where a line stands. Lines are read in the order of these fields.
 PLACE = "struct<doc:bigint,line:int,variant:int>"
 PLACE_FIELDS = ["doc", "line", "variant"]
-TOKEN_BITS = 40
 _TOKEN_BYTES = TOKEN_BITS // 8
-_LEVELS_PER_DOUBLING = 6
-_COUNT_OF_LEVEL = np.append(0, np.exp2(np.arange(255) / _LEVELS_PER_DOUBLING))
+# Most words of a text are a few common ones, so the cells are needed for one token in many bytes.
+_BYTES_PER_RARE_TOKEN = 32
 # Lines of class c have a bitmap of 2^c words and, but for the last class, at most this many tokens.
 _CLASS_LIMITS = 80 * 2 ** np.arange(6)
 
 
-class TokenCounts:
-    """Upper bounds on the frequencies of all tokens, in a broadcast table of 2^bits bytes.
-
-    Tokens that share a cell are counted together, and a count is kept as its logarithm. Neither can
-    change which lines match, only how much work it takes to find them.
-    """
-
-    def __init__(
-        self, rows: DataFrame, tokens_of: Callable[[Batches], Iterator[np.ndarray]], bits: int
-    ) -> None:
-        shift = TOKEN_BITS - bits
-
-        def count(batches: Batches) -> np.ndarray:
-            counts = np.zeros(2**bits, np.uint32)
-            for tokens in tokens_of(batches):
-                np.add.at(counts, (tokens >> shift).view(np.int64), np.uint32(1))
-            return counts
-
-        counts = add_tallies(rows, count, 2**bits)
-        levels = np.zeros(len(counts), np.uint8)
-        logarithms = np.ceil(np.log2(counts[counts > 0]) * _LEVELS_PER_DOUBLING)
-        levels[counts > 0] = np.minimum(logarithms + 1, 255)
-        self._levels, self._shift = rows.sparkSession.sparkContext.broadcast(levels), shift
-
-    def level(self, tokens: np.ndarray) -> np.ndarray:
-        """A byte that grows with the count: 0 for a token never seen, and 1 for one seen once."""
-        return self._levels.value[(tokens >> self._shift).view(np.int64)]
-
-    def at_most(self, tokens: np.ndarray) -> np.ndarray:
-        """A number that each token's count does not exceed."""
-        return _COUNT_OF_LEVEL[self.level(tokens)]
-
-    def total(self, among: TokenCounts) -> float:
-        """A bound on the sum of the counts of the tokens that `among` has seen."""
-        return float(_COUNT_OF_LEVEL[self._levels.value[among._levels.value > 0]].sum())
-
-
-def first_lines(docs: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
+def first_lines(docs: DataFrame, threshold: Fraction, counter_bits: int | None) -> DataFrame:
     """The `place`, `size`, `bitmap` and `prefix` of each line whose very words no earlier one has.
 
-    A line without words has size 0 and is never taken for a repeat.
+    A line without words has size 0 and is never taken for a repeat. Without `counter_bits`, the
+    texts are measured first to size the table that tells rare tokens from common ones.
     """
+    if counter_bits is None:
+        (text_bytes,) = docs.select(F.sum(F.octet_length("text"))).first()
+        counter_bits = counter_bits_for((text_bytes or 0) // _BYTES_PER_RARE_TOKEN)
     rarity = TokenCounts(texts(docs), _all_tokens, counter_bits)
     sketches = texts(docs, *key_columns()).mapInArrow(
         partial(_sketch, rarity=rarity, threshold=threshold),
@@ -93,6 +60,11 @@ def first_lines(docs: DataFrame, threshold: Fraction, counter_bits: int) -> Data
     return copies.agg(F.min("place").alias("place")).drop("digest")
 
 
+def prefix_length() -> Column:
+    """How many tokens a line's `prefix` holds."""
+    return F.expr(f"octet_length(prefix) DIV {_TOKEN_BYTES}")
+
+
 def scaled_up(values: np.ndarray, factor: Fraction) -> np.ndarray:
     """Integers times a fraction, rounded up."""
     return -(-values * factor.numerator // factor.denominator)

@@ -4,9 +4,11 @@ import random
 import re
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
-from macroloom.llm.lines import dedup
+from macroloom.llm import queries
+from macroloom.llm.lines import counters, dedup
 from macroloom.llm.lines.prefix_join import PrefixJoin
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
@@ -96,6 +98,35 @@ def test_ties_chains_and_odd_rows(spark):
     assert bag(kept, "doc_id", "text") == bag(row[:2] for row in expected if row[0] not in (3, 5))
 
 
+def test_the_ready_made_query_equals_brute_force(spark, tmp_path):
+    texts = near_copies(random.Random(13))
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(queries.line_dedup(spark, str(tmp_path))) == bag(brute_force(texts, Fraction(4, 5)))
+
+
+def test_counters_grow_with_the_tokens_up_to_their_bound():
+    sizes = [counters.counter_bits_for(tokens) for tokens in (0, 10**6, 10**7, 10**8, 10**13)]
+    assert sizes == [counters.MIN_COUNTER_BITS, 17, 21, 24, counters.MAX_COUNTER_BITS]
+
+
+@pytest.mark.parametrize("bits", [0, 12, 24])
+def test_counters_bound_each_cell_closely_across_buffers_and_shards(spark, bits):
+    def tokens_of_row(seed):
+        ranks = np.random.default_rng(seed).zipf(1.3, 1_500_000).astype(np.uint64)
+        return ranks * np.uint64(0x9E3779B97F4A7C15) >> 64 - 40
+
+    def tokens_of(batches):
+        return (tokens_of_row(seed) for batch in batches for seed in batch["id"].to_pylist())
+
+    table = counters.TokenCounts(spark.range(7, numPartitions=2), tokens_of, bits)
+    tokens = np.concatenate([tokens_of_row(seed) for seed in range(7)])
+    shift = counters.TOKEN_BITS - bits
+    cells, exact = np.unique_counts(tokens >> shift)
+    excess = table.at_most(cells << shift) / exact
+    assert 1 <= excess.min() and excess.max() < 1.13
+    assert 1 <= table.total(table) / len(tokens) < 1.13
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedup.dedup_lines(documents(spark, [])).count() == 0
 
