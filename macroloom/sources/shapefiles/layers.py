@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.arrays import nest
+from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.schemas import MULTIPOLYGON
 from macroloom.sources.parquet import spread
 from macroloom.sources.scratch import Scratch
@@ -31,6 +32,9 @@ from macroloom.sources.task_files import FileBytes
 
 _PIECES_PER_BATCH = 2048
 _BYTES_PER_BATCH = 16 * 2**20
+# A record may hold a whole coastline, so a set counts as large long before other join keys do.
+_PIECES_PER_SALT = 512
+_RECORD_KEY = ["stem", "record_no"]
 # The columns that features have besides their attributes, while they are decoded or once stored.
 _OWN_COLUMNS = frozenset(
     "file_path record_no shape has_fields prj polygon_count hole_count geom problem srid".split()
@@ -97,10 +101,11 @@ def decode_layer(files: DataFrame, layer: Layer, scratch: Scratch) -> DecodedLay
             }
         )
     )
-    sets = _describe_sets(pieces.where("record_no = 0"), layer)
-    usable = sets.where("size(faults) = 0")
+    sets = scratch.table(_describe_sets(pieces.where("record_no = 0"), layer))
+    usable = sets.where("size(faults) = 0").drop("faults")
+    by_set = SaltedRows(pieces, ["stem"], ["record_no"], _PIECES_PER_SALT)
     if layer.fields is None:
-        attributes = _declared_attributes(pieces.join(usable, "stem", "left_semi"))
+        attributes = _declared_attributes(by_set.join(usable, "left_semi"))
     else:
         attributes = [
             Attribute(name.lower(), name, kind, is_numeric=kind != "string")
@@ -109,11 +114,12 @@ def decode_layer(files: DataFrame, layer: Layer, scratch: Scratch) -> DecodedLay
 
     def records_of(ending: str, content: str) -> DataFrame:
         own = pieces.where((F.col("ending") == ending) & (F.col("record_no") > 0))
-        return own.select("stem", "record_no", content).join(usable.drop("faults"), "stem")
+        return own.select(*_RECORD_KEY, content)
 
+    both = records_of("shp", "shape").join(records_of("dbf", "fields"), _RECORD_KEY, "full")
     paired = (
-        records_of("shp", "shape")
-        .join(records_of("dbf", "fields"), ["stem", "record_no", "shp", "prj", "is_utf8"], "full")
+        by_set.reuse_for(both)
+        .join(usable)
         .select(
             F.col("shp").alias("file_path"),
             "record_no",

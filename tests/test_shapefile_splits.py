@@ -9,6 +9,7 @@ from macroloom.jobs import boundaries
 from macroloom.jobs.density import activity_density
 from macroloom.schemas import OBSERVATIONS, SERIES
 from macroloom.sources import task_files
+from macroloom.sources.scratch import Scratch
 from macroloom.sources.shapefiles import layers, records, splits
 from macroloom.sources.shapefiles.folders import read_layers
 from tests.support.geometry import square
@@ -92,6 +93,20 @@ def test_one_set_is_read_by_many_tasks_and_gives_activity_per_area(spark, wareho
     ]
 
 
+def test_no_task_decodes_a_whole_set_even_if_the_sets_are_too_many_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    contents = files(session, {"a.shp": SHAPES, "a.dbf": FIELDS, "b.shp": SHAPES})
+    with Scratch(session, "plots") as scratch:
+        decoded = layers.decode_layer(contents, layers.Layer("L", None, False), scratch)
+        # Each task writes a file of its own.
+        by_task = decoded.records.selectExpr("input_file_name() AS file").groupBy("file").count()
+        shares = [count for (count,) in tuples(by_task, "count")]
+        assert sum(shares) == COUNT and max(shares) < COUNT / 2
+        assert tuples(decoded.bad_files) == [("b.dbf", "missing file")]
+
+
 def test_long_numbers_keep_all_their_digits(spark, warehouse):
     columns = {
         "ID": ["12345678901234567890", "12345678901234567891"],
