@@ -100,5 +100,6 @@ def _levels_of_range(batches: Batches, cells: int) -> Batches:
             counts[records["cell"]] += records["count"]
     levels, seen = np.zeros(cells, np.uint8), counts > 0
     levels[seen] = np.minimum(np.ceil(np.log2(counts[seen]) * _LEVELS_PER_DOUBLING) + 1, 255)
-    shard = pa.array([task_number()], pa.int32())
-    yield pa.record_batch({"shard": shard, "levels": pa.array([levels.tobytes()])})
+    if seen.any():
+        shard = pa.array([task_number()], pa.int32())
+        yield pa.record_batch({"shard": shard, "levels": pa.array([levels.tobytes()])})
