@@ -89,9 +89,10 @@ Command = Callable[[Warehouse, argparse.Namespace], DataFrame | ingest.LoadRepor
 
 
 def _init(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Create the core tables and register the providers."""
+    """Create the tables that loads and views need, and register the providers."""
     seed = Snapshot(warehouse.spark, args.seed) if args.seed else None
     setup.initialize(warehouse, args.now, seed)
+    sql.prepare(warehouse)
     return setup.storage_report(warehouse).orderBy("source_name", "year")
 
 

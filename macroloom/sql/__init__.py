@@ -27,11 +27,20 @@ _CORE_TABLES = (SOURCES, SERIES, OBSERVATIONS)
 _OPTIONAL_TABLES = (FEED, RUN_LOG, BOUNDARIES)
 
 
+def prepare(tables: Tables) -> None:
+    """Create the missing tables that views read, so that readers can publish all views at once.
+
+    A view that is published over an empty table shows that table's first load like any later one.
+    """
+    for table in (*_CORE_TABLES, *_OPTIONAL_TABLES):
+        tables.prepare_view(table)
+
+
 def publish(tables: Tables, as_of: date) -> None:
     """Register the views and lookups in the tables' session. Doing so again is harmless.
 
     They show every later write without being published again. Only the views of the feed, the run
-    log and the boundaries are left out if their table does not exist yet.
+    log and the boundaries are left out if their table does not exist yet; see `prepare`.
     """
     spark = tables.spark
     optional = [table for table in _OPTIONAL_TABLES if tables.holds(table)]

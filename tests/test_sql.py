@@ -12,7 +12,7 @@ from macroloom.operators import housing, runs
 from macroloom.operators.geo import locations
 from macroloom.plans.defaults import AS_OF
 from macroloom.plans.statements import statement
-from macroloom.schemas import OBSERVATIONS, RESPONSES, RUN_LOG, SEARCHES, SERIES
+from macroloom.schemas import BOUNDARIES, OBSERVATIONS, RESPONSES, RUN_LOG, SEARCHES, SERIES
 from macroloom.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_result, run_sql
 from tests.support.rows import NOW, feed, frame, metadata, series, table, tuples, values
@@ -186,6 +186,18 @@ def test_views_follow_a_writer_that_shares_only_the_folder(spark, analyst, wareh
     assert warehouse.holds(OBSERVATIONS) and rates() == [(0.25,)]
 
 
+def test_a_view_shows_the_first_load_of_a_prepared_table(analyst, warehouse, snapshot, duck):
+    query = "SELECT * FROM admin_1_boundaries"
+    sql.prepare(warehouse)
+    sql.publish(Warehouse(analyst, warehouse.root, read_only=True), AS_OF)
+    assert analyst.sql(query).isEmpty() and analyst.catalog.tableExists("fx_daily_summary")
+
+    warehouse.replace(BOUNDARIES, snapshot.read(BOUNDARIES))
+    # Preparing again leaves stored rows alone.
+    sql.prepare(warehouse)
+    assert_same_result(analyst.sql(query), run_sql(duck, statement("admin_1_boundaries")))
+
+
 def test_a_reader_is_told_of_a_warehouse_without_tables(analyst, tmp_path):
     with pytest.raises(MissingTableError):
         sql.publish(Warehouse(analyst, str(tmp_path), read_only=True), AS_OF)
