@@ -32,7 +32,8 @@ from macroloom.sources.task_files import create_file
 
 _PLACES = "doc_id long, shard int, offset long, n_tokens long"
 _DOCUMENTS = f"{_PLACES}, file string"
-_TEXT_BYTES_AT_ONCE = 2**23
+# Encoding needs many times the memory of the text that it works on.
+_TEXT_BYTES_AT_ONCE = 2**21
 _IDS_AT_ONCE = 2**20
 _SALTS = 16
 
@@ -177,6 +178,8 @@ def _write_shard(
                     "file": pa.repeat(name, len(chunk)),
                 }
             )
+    # Spark keeps idle workers, and each would hold on to the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def _write_bucket(batches: Batches, folder: str) -> Batches:

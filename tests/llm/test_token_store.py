@@ -2,10 +2,13 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from macroloom.llm.tables import DOCUMENTS
 from macroloom.llm.token_store import perfect_hash
 from macroloom.llm.token_store.encoding import Encoder
 from macroloom.llm.token_store.layout import Manifest
-from macroloom.llm.token_store.store import TokenStore, write_token_store
+from macroloom.llm.token_store.store import TokenStore, _write_shard, write_token_store
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -147,3 +150,23 @@ def test_the_query_gives_the_place_and_checksum_of_every_document(spark, data_di
     checksums = [zlib.crc32(np.array(own, "<u4").tobytes()) for own in ids]
     expected = zip(keys, accumulate(map(len, ids), initial=0), map(len, ids), checksums)
     assert sorted(map(tuple, queries.token_shards(spark, data_dir).collect())) == list(expected)
+
+
+def test_writing_a_shard_takes_little_memory_and_hands_it_back(tmp_path, monkeypatch):
+    texts = ["to be or not to be " * 100] * 5000
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    encoder = SimpleNamespace(value=Encoder(tokenizer_file(WORD_BPE).read_text(encoding="utf-8")))
+    assert encoder.value.works_by_word
+    pool = Mock()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    monkeypatch.setattr("macroloom.llm.token_store.store.task_number", lambda: 0)
+    tracemalloc.start()
+    try:
+        written = list(_write_shard([batch], str(tmp_path), encoder, 2, "<u2"))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * 2**20
+    pool.release_unused.assert_called_once()
+    ids = np.fromfile(tmp_path / written[0]["file"][0].as_py(), "<u2")
+    assert ids.tolist() == encoded(WORD_BPE, texts[:1], 2)[0] * len(texts)
