@@ -19,7 +19,7 @@ from macroloom.jobs.upsert import apply_changes
 from macroloom.operators import catalog, freshness, ingestion
 from macroloom.operators.constraints import Unique, require_valid
 from macroloom.operators.merge import last_writes
-from macroloom.operators.scaling.joins import broadcast_if_small
+from macroloom.operators.scaling.joins import broadcast_if_small, spread_join
 from macroloom.schemas import RESPONSES, SERIES, Table
 from macroloom.sources import payloads
 from macroloom.sources.landing import read_landing
@@ -273,7 +273,7 @@ def bulk_ingest(
     """
     name = ["source_name", "source_series_id"]
     wanted = payloads.from_providers(catalog.requested_series(assets), providers)
-    listed = responses.join(wanted, name, "left_semi").withColumn(
+    listed = spread_join(responses, wanted, name, "response_id", "left_semi").withColumn(
         "run_key", F.col("source_series_id")
     )
     log = RunLog(warehouse, "bulk_ingest", run_time)

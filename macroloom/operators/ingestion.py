@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from macroloom.errors import UnknownSourceError
 from macroloom.functions.columns import look_up
 from macroloom.operators.merge import revision
+from macroloom.operators.scaling.joins import spread_join
 from macroloom.operators.scaling.ranking import with_unused_ids
 from macroloom.sources.payloads import from_strict_provider
 from macroloom.sources.providers import METADATA, OBSERVATIONS, Provider
@@ -98,7 +99,8 @@ def loadable_metadata(parsed: DataFrame, runs: DataFrame) -> DataFrame:
 def loadable_observations(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     """The observations responses whose code has `loadable_metadata` in the same run."""
     codes = loadable_metadata(parsed, runs).select(CODE_IN_RUN)
-    return parsed.where("accepted_count > 0").join(codes, CODE_IN_RUN, "left_semi")
+    filled = parsed.where("accepted_count > 0")
+    return spread_join(filled, codes, CODE_IN_RUN, "response_id", "left_semi")
 
 
 def with_source_id(rows: DataFrame, ids: Mapping[str, int]) -> DataFrame:
@@ -128,11 +130,12 @@ def new_series(
 def deliveries(responses: DataFrame, series: DataFrame, ids: Mapping[str, int]) -> DataFrame:
     """The accepted entries of registered codes as (series_id, observation_date, value, revision).
 
-    Ids are looked up once per response, before its entries are spread into rows.
+    Ids are looked up once per response, before its entries are spread into rows. The responses for
+    a code that is fetched again and again are shared among the tasks.
     """
+    registered = series.select("series_id", *NATURAL_KEY)
     return (
-        with_source_id(responses, ids)
-        .join(series.select("series_id", *NATURAL_KEY), NATURAL_KEY)
+        spread_join(with_source_id(responses, ids), registered, NATURAL_KEY, "response_id")
         .select("series_id", "fetched_at", "response_id", F.inline("accepted"))
         .select("series_id", "observation_date", "value", revision("response_id", "position"))
     )
