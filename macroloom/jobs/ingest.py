@@ -21,6 +21,7 @@ from macroloom.operators.constraints import Unique, require_valid
 from macroloom.operators.merge import last_writes
 from macroloom.operators.scaling.joins import broadcast_if_small, spread_join
 from macroloom.schemas import RESPONSES, SERIES, Table
+from macroloom.session import bounded_tasks
 from macroloom.sources import payloads
 from macroloom.sources.landing import read_landing
 from macroloom.sources.providers import METADATA, PROVIDERS, Provider
@@ -119,7 +120,8 @@ class _Batch:
         self._warehouse = warehouse
         self._providers = providers
         self._source_ids = ingestion.source_ids(warehouse.sources, (p.name for p in providers))
-        self.parsed = scratch.table(payloads.parse_responses(responses, providers, start, end))
+        with bounded_tasks(responses.sparkSession):
+            self.parsed = scratch.table(payloads.parse_responses(responses, providers, start, end))
         self.runs, self.counts = scratch.measured_table(
             ingestion.judge_runs(self.parsed, providers),
             runs=F.count("*"),

@@ -1,17 +1,24 @@
 """No task of a load grows with the tables or with a hot key, and no row is shuffled in vain."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
+from macroloom.jobs import ingest, setup
 from macroloom.operators import ingestion
 from macroloom.operators.scaling.joins import spread_join
 from macroloom.schemas import RESPONSES
-from macroloom.sources import payloads
+from macroloom.session import bounded_tasks
+from macroloom.sources import parquet, payloads
 from macroloom.sources.providers import PROVIDERS
 from macroloom.sources.scratch import materialize
 from tests.support import rows as made
-from tests.support.rows import tuples
+from tests.support.rows import NOW, TODAY, tuples
 
+SPLIT = "spark.sql.files.maxPartitionBytes"
+SHARE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+BOUNDED = {str(16 * 2**20)}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 AS_IF_LARGE = {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -29,6 +36,22 @@ def configure(spark):
     change(before)
 
 
+@pytest.fixture
+def writes(monkeypatch, capsys):
+    """The path, columns, plan and task sizes of every write."""
+    seen, write = [], parquet.write
+
+    def spy(rows, path, *arguments, **options):
+        rows.explain()
+        sizes = {rows.sparkSession.conf.get(name) for name in (SPLIT, SHARE)}
+        plan = capsys.readouterr().out
+        seen.append(SimpleNamespace(path=path, columns=rows.columns, plan=plan, sizes=sizes))
+        write(rows, path, *arguments, **options)
+
+    monkeypatch.setattr(parquet, "write", spy)
+    return seen
+
+
 def one_code_fetched_often(spark):
     fetched = [made.values(n, "VALET", "A", [("2024-01-02", str(n))]) for n in range(1, 201)]
     return made.table(spark, RESPONSES, [made.metadata(0, "VALET", "A"), *fetched])
@@ -55,3 +78,19 @@ def test_a_spread_join_equals_a_plain_one_on_null_and_repeated_keys(spark, how):
     rows = made.frame(spark, "k int, n int", left)
     lookup = made.frame(spark, "k int, v int", [(1, 7), (1, 7), (1, 8), (None, 9), (3, 9)])
     assert tuples(spread_join(rows, lookup, ["k"], "n", how)) == tuples(rows.join(lookup, "k", how))
+
+
+def test_bounded_tasks_keep_a_smaller_size_and_restore_a_larger_one(spark, configure):
+    configure({SPLIT: "1GB", SHARE: "64k"})
+    with bounded_tasks(spark):
+        assert spark.conf.get(SPLIT) in BOUNDED and spark.conf.get(SHARE) == "64k"
+    assert spark.conf.get(SPLIT) == "1GB"
+
+
+def test_the_daily_update_parses_and_merges_in_bounded_tasks(spark, warehouse, writes):
+    setup.initialize(warehouse, NOW)
+    writes.clear()
+    ingest.daily_update(warehouse, one_code_fetched_often(spark), NOW, TODAY)
+    large = [write for write in writes if {"accepted", "revision"} & set(write.columns)]
+    assert large and all(write.sizes == BOUNDED for write in large)
+    assert tuples(warehouse.observations, "value") == [(200,)]
