@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macroloom.jobs import ingest, setup
-from macroloom.operators import ingestion
+from macroloom.operators import ingestion, selection
 from macroloom.operators.scaling.joins import spread_join
 from macroloom.schemas import RESPONSES
 from macroloom.session import bounded_tasks
@@ -94,3 +94,12 @@ def test_the_daily_update_parses_and_merges_in_bounded_tasks(spark, warehouse, w
     large = [write for write in writes if {"accepted", "revision"} & set(write.columns)]
     assert large and all(write.sizes == BOUNDED for write in large)
     assert tuples(warehouse.observations, "value") == [(200,)]
+
+
+def test_observations_are_named_without_being_shuffled(spark, configure, capsys):
+    configure(NO_BROADCASTS)
+    stored = made.observations(spark, [(1, TODAY, 5), (2, TODAY, 6), (3, TODAY, 7)])
+    named = selection.with_series(stored, made.series(spark, "A", "B"), "source_series_id")
+    named.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert tuples(named, "source_series_id", "value") == [("A", 5), ("B", 6)]
