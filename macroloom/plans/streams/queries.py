@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.jobs.rollups import MONTHLY_ROLLUP
+from macroloom.operators.selection import with_series
 from macroloom.plans.defaults import RUN_TIME, trial_warehouse
 from macroloom.schemas import FEED, RESPONSES
 from macroloom.sources.payloads import from_providers
@@ -21,7 +22,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = warehouse.base.path(RESPONSES)
     responses.start_ingestion(warehouse, landing, _CATCH_UP).awaitTermination()
     series = from_providers(warehouse.sourced_series, PROVIDERS)
-    return warehouse.observations.join(series, "series_id").select(
+    return with_series(warehouse.observations, series, "source_name", "source_series_id").select(
         "source_name", "source_series_id", "observation_date", "value"
     )
 

@@ -14,7 +14,9 @@ from macroloom.jobs.run_log import RunLog
 from macroloom.jobs.upsert import apply_changes
 from macroloom.operators import ingestion
 from macroloom.operators.merge import last_writes
+from macroloom.operators.scaling.joins import spread_join
 from macroloom.schemas import RESPONSES, VALUE, Table
+from macroloom.session import bounded_tasks
 from macroloom.sources.payloads import from_providers, from_strict_provider, parse_responses
 from macroloom.sources.providers import PROVIDERS, Provider
 from macroloom.sources.scratch import Scratch
@@ -81,7 +83,11 @@ def ingest_batch(
     ids = ingestion.source_ids(warehouse.sources, (provider.name for provider in providers))
     responses = from_providers(responses, providers).withColumn("run_key", F.lit(batch_key))
     log = RunLog(warehouse, JOB, run_time)
-    with log.running(responses), Scratch(warehouse.spark, JOB) as scratch:
+    with (
+        bounded_tasks(responses.sparkSession),
+        log.running(responses),
+        Scratch(warehouse.spark, JOB) as scratch,
+    ):
         parsed = scratch.table(
             parse_responses(responses, providers)
             .withColumn("reason", _reason_to_drop(providers))
@@ -98,9 +104,8 @@ def ingest_batch(
         entries = ingestion.deliveries(offered, series, ids)
         apply_changes(warehouse, last_writes(entries), run_time, keep_newer=True)
         # Only now that their entries are stored may responses leave the waiting table.
-        unregistered = ingestion.with_source_id(offered, ids).join(
-            series, ingestion.NATURAL_KEY, "left_anti"
-        )
+        coded = ingestion.with_source_id(offered, ids)
+        unregistered = spread_join(coded, series, ingestion.NATURAL_KEY, "response_id", "left_anti")
         warehouse.replace(WAITING, unregistered.dropDuplicates(["response_id"]))
         log.finish(_batch_outcomes(parsed))
 

@@ -1,5 +1,6 @@
 """No task of a load grows with the tables or with a hot key, and no row is shuffled in vain."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,7 @@ from macroloom.session import bounded_tasks
 from macroloom.sources import parquet, payloads
 from macroloom.sources.providers import PROVIDERS
 from macroloom.sources.scratch import materialize
+from macroloom.streaming import responses
 from tests.support import rows as made
 from tests.support.rows import NOW, TODAY, tuples
 
@@ -103,3 +105,12 @@ def test_observations_are_named_without_being_shuffled(spark, configure, capsys)
     named.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     assert tuples(named, "source_series_id", "value") == [("A", 5), ("B", 6)]
+
+
+def test_a_stream_finds_its_waiting_responses_piece_by_piece(spark, warehouse, writes):
+    setup.initialize(warehouse, NOW)
+    responses.ingest_batch(warehouse, one_code_fetched_often(spark), "first", NOW)
+    (waiting,) = (write for write in writes if write.path.endswith(responses.WAITING.name))
+    assert re.search(r"Join .*_piece.*LeftAnti", waiting.plan)
+    assert warehouse.read(responses.WAITING).isEmpty()
+    assert tuples(warehouse.observations, "value") == [(200,)]
