@@ -5,35 +5,51 @@ Each export lives in a subfolder of its own below the folder given, and replaces
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.schemas import VALUE
 from macroloom.session import batched_listing, shuffle_partitions
+from macroloom.sources import files, parquet, task_files
 
 SERIES_CSV = "series_csv"
+_SERIES_LIST = "_exported/series"
+_LISTED = "series_id bigint"
+_TEXTS = "series_id bigint, value string"
+_FILES_AT_ONCE = 64
 
 
 def export_series_csv(observations: DataFrame, folder: str) -> None:
-    """Write each series to one date-ordered file, in `series_csv/series_id=<id>/`."""
-    (
-        observations.select("series_id", "observation_date", "value")
-        .repartition(shuffle_partitions(observations.sparkSession), "series_id")
-        .sortWithinPartitions("series_id", "observation_date")
-        .write.partitionBy("series_id")
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-        .csv(f"{folder}/{SERIES_CSV}", mode="overwrite", header=True)
-    )
+    """Write each series to one date-ordered file, in `series_csv/series_id=<id>/`.
+
+    In a local or mounted folder, Spark's writer starts processes to set each file's permissions,
+    and then moves the files one by one. There the tasks write the files themselves, and note their
+    series in a table so that nobody has to list them. `_SUCCESS` marks a whole export either way.
+    """
+    spark = observations.sparkSession
+    target = files.qualified(spark, f"{folder}/{SERIES_CSV}")
+    rows = observations.select("series_id", "observation_date", "value")
+    by_series = rows.repartition(shuffle_partitions(spark), "series_id")
+    if not _is_mounted(target):
+        _replace_csv(by_series.sortWithinPartitions("series_id", "observation_date"), target)
+        return
+    _replace_csv(rows.limit(0), target, is_whole=False)
+    history = F.sort_array(F.collect_list(F.struct("observation_date", "value")))
+    lines = F.array_join(F.transform(history, lambda row: F.to_csv(row)), "\n")
+    texts = by_series.groupBy("series_id").agg(lines.alias("value"))
+    written = texts.mapInArrow(partial(_write_files, target=target), _LISTED)
+    parquet.write(written, f"{target}/{_SERIES_LIST}")
+    files.write_text(spark, f"{target}/_SUCCESS", "")
 
 
 def read_series_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read `export_series_csv` back. `line_no` counts the lines after each file's header."""
-    with batched_listing(spark):
-        files = spark.read.text(f"{folder}/{SERIES_CSV}", wholetext=True, recursiveFileLookup=True)
-    series_id = F.regexp_extract("_metadata.file_path", r"=(-?\d+)/[^/]*$", 1).cast("bigint")
-    texts = files.select(series_id.alias("series_id"), "value")
+    texts = _file_texts(spark, files.qualified(spark, f"{folder}/{SERIES_CSV}"))
     fields = F.from_csv("line", f"observation_date date, value {VALUE}")
     return (
         texts.select("series_id", F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
@@ -43,6 +59,58 @@ def read_series_csv(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _is_mounted(target: str) -> bool:
+    return target.startswith("file:")
+
+
+def _replace_csv(rows: DataFrame, target: str, is_whole: bool = True) -> None:
+    (
+        rows.write.partitionBy("series_id")
+        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", is_whole)
+        .csv(target, mode="overwrite", header=True)
+    )
+
+
+def _file_texts(spark: SparkSession, target: str) -> DataFrame:
+    if _is_mounted(target) and files.exists(spark, f"{target}/{_SERIES_LIST}"):
+        listed = spark.read.schema(_LISTED).parquet(f"{target}/{_SERIES_LIST}")
+        dealt = listed.repartition(shuffle_partitions(spark), "series_id")
+        return dealt.mapInArrow(partial(_read_files, target=target), _TEXTS)
+    with batched_listing(spark):
+        found = spark.read.text(target, wholetext=True, recursiveFileLookup=True)
+    series_id = F.regexp_extract("_metadata.file_path", r"=(-?\d+)/[^/]*$", 1).cast("bigint")
+    return found.select(series_id.alias("series_id"), "value")
+
+
+def _series_file(target: str, series_id: int | None, name: str = "history.csv") -> str:
+    label = "__HIVE_DEFAULT_PARTITION__" if series_id is None else series_id
+    return f"{target}/series_id={label}/{name}"
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], target: str) -> Iterator[pa.RecordBatch]:
+    """A file is hidden until it is whole, so a task may fail or run twice."""
+    system, root = task_files.locate(target)
+    hidden = f".{uuid.uuid4().hex}"
+    for batch in batches:
+        for series_id, lines in zip(batch["series_id"].to_pylist(), batch["value"]):
+            draft = _series_file(root, series_id, hidden)
+            with task_files.create_file(draft) as file:
+                file.write(f"observation_date,value\n{lines.as_py()}\n".encode())
+            system.move(draft, _series_file(root, series_id))
+        yield pa.record_batch({"series_id": batch["series_id"].cast(pa.int64())})
+
+
+def _read_files(batches: Iterator[pa.RecordBatch], target: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_AT_ONCE):
+            ids, texts = batch["series_id"][start : start + _FILES_AT_ONCE], []
+            for series_id in ids.to_pylist():
+                with task_files.open_file(_series_file(target, series_id)) as file:
+                    texts.append(file.read())
+            yield pa.record_batch({"series_id": ids, "value": pa.array(texts, pa.string())})
+
+
 def export_geojson(
     regions: DataFrame, folder: str, name: str, properties: Mapping[str, str]
 ) -> None:

@@ -161,3 +161,19 @@ def test_the_csv_export_has_one_ordered_file_per_series_and_replaces_only_itself
         "2025-01-03,0.000001",
     ]
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_the_csv_export_is_read_back_without_listing_its_files(spark, tmp_path):
+    folder = tmp_path / "a b%20"
+    rows = [(1, TODAY, 0), (1, "1500-03-01", -2), (1, TODAY, 0), (2, None, None), (3, TODAY, 4)]
+    stored = observations(spark, rows).select("series_id", "observation_date", "value")
+    exports.export_series_csv(stored, str(folder))
+    found = exports.read_series_csv(spark, str(folder))
+    assert not [name for name in found.inputFiles() if name.endswith(".csv")]
+    assert tuples(found.drop("line_no")) == tuples(stored)
+    assert tuples(found.where("series_id = 1"), "line_no", "value") == [(1, -2), (2, 0), (3, 0)]
+    assert (folder / "series_csv/_SUCCESS").exists()
+    assert spark.read.csv(str(folder / "series_csv"), header=True).count() == len(rows)
+
+    exports.export_series_csv(stored.limit(0), str(folder))
+    assert exports.read_series_csv(spark, str(folder)).isEmpty()
