@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from macroloom.jobs import ingest, setup
 from macroloom.operators import ingestion, selection
 from macroloom.operators.scaling.joins import spread_join
-from macroloom.schemas import RESPONSES
+from macroloom.schemas import RESPONSES, SERIES
 from macroloom.session import bounded_tasks
 from macroloom.sources import parquet, payloads
 from macroloom.sources.providers import PROVIDERS
 from macroloom.sources.scratch import materialize
-from macroloom.streaming import responses
+from macroloom.streaming import quotes, responses
 from tests.support import rows as made
 from tests.support.rows import NOW, TODAY, tuples
 
@@ -114,3 +114,13 @@ def test_a_stream_finds_its_waiting_responses_piece_by_piece(spark, warehouse, w
     assert re.search(r"Join .*_piece.*LeftAnti", waiting.plan)
     assert warehouse.read(responses.WAITING).isEmpty()
     assert tuples(warehouse.observations, "value") == [(200,)]
+
+
+def test_quotes_are_stored_and_summarized_in_bounded_tasks(spark, warehouse, writes):
+    warehouse.replace(SERIES, made.series(spark, {"series_type": "FX"}))
+    late = [(n, 1, TODAY, made.number(n), NOW, NOW, NOW.date()) for n in (1, 2)]
+    warehouse.replace(quotes.LATE_QUOTES, made.table(spark, quotes.LATE_QUOTES, late))
+    for _ in range(2):
+        quotes.admit_late_quotes(warehouse)
+    assert all(write.sizes == BOUNDED for write in writes)
+    assert tuples(warehouse.read(quotes.DAILY_RATES), "quote_count", "close_rate") == [(1, 2)]
