@@ -1,15 +1,16 @@
 """No task of a load grows with the tables or with a hot key, and no row is shuffled in vain."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from macroloom.jobs import ingest, setup
+from macroloom.jobs import ingest, setup, upsert
 from macroloom.operators import ingestion, selection
 from macroloom.operators.scaling.joins import spread_join
-from macroloom.schemas import RESPONSES, SERIES
+from macroloom.schemas import OBSERVATIONS, RESPONSES, SERIES
 from macroloom.session import bounded_tasks
 from macroloom.sources import parquet, payloads
 from macroloom.sources.providers import PROVIDERS
@@ -124,3 +125,19 @@ def test_quotes_are_stored_and_summarized_in_bounded_tasks(spark, warehouse, wri
         quotes.admit_late_quotes(warehouse)
     assert all(write.sizes == BOUNDED for write in writes)
     assert tuples(warehouse.read(quotes.DAILY_RATES), "quote_count", "close_rate") == [(1, 2)]
+
+
+def test_a_large_merge_shuffles_each_side_once_and_leaves_a_file_per_folder(
+    spark, warehouse, writes, configure, monkeypatch
+):
+    monkeypatch.setattr(upsert, "_MAX_BROADCAST_KEYS", 0)
+    warehouse.replace(SERIES, made.series(spark, *"ABCDEFGHIJ"))
+    keys = [(n, f"{year}-01-01") for n in range(1, 11) for year in (2023, 2024)]
+    warehouse.replace(OBSERVATIONS, made.observations(spark, [(*key, 0) for key in keys[:15]]))
+    configure(AS_IF_LARGE)
+    changes = made.feed(spark, [(n, *key, 1, 0) for n, key in enumerate(keys[5:])])
+    upsert.merge_feed(warehouse, changes, NOW)
+    staging, publishing = writes[-2:]
+    assert staging.plan.count("Exchange") == 2 and "Exchange" not in publishing.plan
+    assert len(list(Path(warehouse.path(OBSERVATIONS)).glob("*/*/*.zstd.parquet"))) == 2
+    assert tuples(warehouse.observations, "value") == [(0,)] * 5 + [(1,)] * 15
