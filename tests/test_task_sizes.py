@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from macroloom import sql
 from macroloom.jobs import ingest, setup, upsert
 from macroloom.operators import ingestion, selection
 from macroloom.operators.scaling.joins import spread_join
@@ -15,6 +16,7 @@ from macroloom.session import bounded_tasks
 from macroloom.sources import parquet, payloads
 from macroloom.sources.providers import PROVIDERS
 from macroloom.sources.scratch import materialize
+from macroloom.sources.warehouse import Warehouse
 from macroloom.streaming import quotes, responses
 from tests.support import rows as made
 from tests.support.rows import NOW, TODAY, tuples
@@ -141,3 +143,16 @@ def test_a_large_merge_shuffles_each_side_once_and_leaves_a_file_per_folder(
     assert staging.plan.count("Exchange") == 2 and "Exchange" not in publishing.plan
     assert len(list(Path(warehouse.path(OBSERVATIONS)).glob("*/*/*.zstd.parquet"))) == 2
     assert tuples(warehouse.observations, "value") == [(0,)] * 5 + [(1,)] * 15
+
+
+def test_the_view_of_rates_drops_other_series_before_its_shuffle(spark, warehouse, capsys):
+    setup.initialize(warehouse, NOW)
+    ids = [1, 2, 1 + 2**20]
+    warehouse.replace(SERIES, made.series(spark, "DEXUSEU", "GDP", {"series_id": ids[2]}))
+    warehouse.replace(OBSERVATIONS, made.observations(spark, [(n, TODAY, 2) for n in ids]))
+    reader = spark.newSession()
+    sql.publish(Warehouse(reader, warehouse.root, read_only=True), TODAY)
+    rates = reader.sql("SELECT series_id, usd_per_fx FROM fx_rates_normalized")
+    rates.explain()
+    assert re.search(r"BroadcastHashJoin \[pmod\(series_id.*LeftSemi", capsys.readouterr().out)
+    assert tuples(rates) == [(1, 2.0)]
