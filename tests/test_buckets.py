@@ -82,3 +82,13 @@ def test_a_change_of_layout_that_stopped_is_completed(stored, monkeypatch):
     merge(stored, {(1, "2023-01-01"): 9})
     assert stored.laid_out(OBSERVATIONS).buckets == 3
     assert_holds(stored, STORED | {(1, "2023-01-01"): 9})
+
+
+def test_the_number_of_buckets_follows_the_size_of_the_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upsert, "_ROWS_PER_BUCKET", 2)
+    cores = spark.sparkContext.defaultParallelism
+    rows = {(n, "2024-01-01"): n for n in range(2 * cores + 3)}
+    warehouse.replace(OBSERVATIONS, observations(spark, [(*key, v) for key, v in rows.items()]))
+    upsert.bucket_observations(warehouse)
+    assert warehouse.laid_out(OBSERVATIONS).buckets == cores + 2
+    assert_holds(warehouse, rows)
