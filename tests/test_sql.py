@@ -201,3 +201,21 @@ def test_a_view_shows_the_first_load_of_a_prepared_table(analyst, warehouse, sna
 def test_a_reader_is_told_of_a_warehouse_without_tables(analyst, tmp_path):
     with pytest.raises(MissingTableError):
         sql.publish(Warehouse(analyst, str(tmp_path), read_only=True), AS_OF)
+
+
+def test_the_nearest_lookup_shuffles_few_cells_per_site_on_a_full_map(analyst, tmp_path):
+    analyst.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    points = [{"location": (x / 16, 40 + y / 16)} for x in range(48) for y in range(48)]
+    warehouse = Warehouse(analyst, str(tmp_path))
+    warehouse.replace(SERIES, series(analyst, *points))
+    sql.publish(warehouse, AS_OF)
+    found = analyst.sql(
+        """SELECT * FROM (SELECT 41 + id / 100 AS y, 2 - id / 100 AS x FROM range(100)),
+           LATERAL find_nearest_series(y, x, 10)"""
+    )
+    assert len(found.collect()) == 100 * 10
+    stages = found._jdf.queryExecution().executedPlan().context().stageCache().valuesIterator()
+    sizes = []
+    while stages.hasNext():
+        sizes.append(int(str(stages.next().getRuntimeStatistics().rowCount().get())))
+    assert max(sizes) < 100 * 250
