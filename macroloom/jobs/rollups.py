@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.functions.dates import bucket_start
 from macroloom.operators.rollups import monthly_rollup
 from macroloom.operators.selection import between_dates
 from macroloom.schemas import OBSERVATIONS, VALUE, Table, by_year_and_series
@@ -57,5 +58,11 @@ def refresh_touched(warehouse: Warehouse, changes: DataFrame) -> None:
     key = list(MONTHLY_ROLLUP.key)
     touched = _with_month(changes).select(key).distinct()
     folders = partitions_of(warehouse.laid_out(OBSERVATIONS), changes)
-    rows = _with_month(warehouse.read(OBSERVATIONS, folders)).join(touched, key, "left_semi")
+    # Joined by the very expression that the rollup groups by, the rows need only one shuffle.
+    in_month = bucket_start("observation_date", "month") == F.col("touched_month")
+    rows = warehouse.read(OBSERVATIONS, folders).join(
+        touched.toDF("touched_series", "touched_month"),
+        (F.col("series_id") == F.col("touched_series")) & in_month,
+        "left_semi",
+    )
     warehouse.replace_keys(MONTHLY_ROLLUP, touched, monthly_rollup(rows))

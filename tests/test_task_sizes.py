@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macroloom import sql
-from macroloom.jobs import ingest, setup, upsert
+from macroloom.jobs import ingest, rollups, setup, upsert
 from macroloom.operators import ingestion, selection
 from macroloom.operators.scaling.joins import spread_join
 from macroloom.schemas import OBSERVATIONS, RESPONSES, SERIES
@@ -156,3 +156,15 @@ def test_the_view_of_rates_drops_other_series_before_its_shuffle(spark, warehous
     rates.explain()
     assert re.search(r"BroadcastHashJoin \[pmod\(series_id.*LeftSemi", capsys.readouterr().out)
     assert tuples(rates) == [(1, 2.0)]
+
+
+def test_touched_months_are_found_and_summed_up_with_one_shuffle(
+    spark, warehouse, writes, configure
+):
+    rows = [(1, "2024-01-01", 1), (1, "2024-01-31", 3), (1, "2024-02-01", 9), (2, "2024-01-01", 9)]
+    warehouse.replace(OBSERVATIONS, made.observations(spark, rows))
+    configure(NO_BROADCASTS)
+    rollups.refresh_touched(warehouse, made.observations(spark, rows[:1]))
+    assert "partial_count" in writes[-1].plan
+    assert not re.search(r"Exchange .*\n.*partial_count", writes[-1].plan)
+    assert tuples(warehouse.read(rollups.MONTHLY_ROLLUP), "series_id", "avg_value") == [(1, 2.0)]
