@@ -141,7 +141,8 @@ class _Batch:
         self.register(log.run_time)
         loadable = ingestion.loadable_observations(self.parsed, self.runs)
         entries = ingestion.deliveries(loadable, self._warehouse.series, self._source_ids)
-        apply_changes(self._warehouse, last_writes(entries), log.run_time)
+        with bounded_tasks(entries.sparkSession, self.counts["stored_entries"]):
+            apply_changes(self._warehouse, last_writes(entries), log.run_time)
         log.finish(self.runs)
         logger.info("%s finished: %s", log.job, self.counts)
 

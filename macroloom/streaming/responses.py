@@ -88,10 +88,11 @@ def ingest_batch(
         log.running(responses),
         Scratch(warehouse.spark, JOB) as scratch,
     ):
-        parsed = scratch.table(
+        parsed, counts = scratch.measured_table(
             parse_responses(responses, providers)
             .withColumn("reason", _reason_to_drop(providers))
-            .withColumn("usable", F.isnull("reason"))
+            .withColumn("usable", F.isnull("reason")),
+            entries=F.expr("coalesce(sum(accepted_count), 0)"),
         )
         quarantine(warehouse, parsed, providers)
         warehouse.append_new(DROPPED, DROPPED.conform(parsed.where("NOT usable")))
@@ -102,7 +103,8 @@ def ingest_batch(
         arrived = WAITING.conform(parsed.where("usable AND accepted_count > 0"))
         offered = warehouse.read(WAITING).union(arrived)
         entries = ingestion.deliveries(offered, series, ids)
-        apply_changes(warehouse, last_writes(entries), run_time, keep_newer=True)
+        with bounded_tasks(entries.sparkSession, counts["entries"]):
+            apply_changes(warehouse, last_writes(entries), run_time, keep_newer=True)
         # Only now that their entries are stored may responses leave the waiting table.
         coded = ingestion.with_source_id(offered, ids)
         unregistered = spread_join(coded, series, ingestion.NATURAL_KEY, "response_id", "left_anti")

@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from macroloom import sql
-from macroloom.jobs import ingest, rollups, setup, upsert
+from macroloom import session, sql
+from macroloom.jobs import ingest, revisions, rollups, setup, upsert
 from macroloom.operators import ingestion, selection
 from macroloom.operators.scaling.joins import spread_join
 from macroloom.schemas import OBSERVATIONS, RESPONSES, SERIES
@@ -51,6 +51,7 @@ def writes(monkeypatch, capsys):
         sizes = {rows.sparkSession.conf.get(name) for name in (SPLIT, SHARE)}
         plan = capsys.readouterr().out
         seen.append(SimpleNamespace(path=path, columns=rows.columns, plan=plan, sizes=sizes))
+        seen[-1].partitions = session.shuffle_partitions(rows.sparkSession)
         write(rows, path, *arguments, **options)
 
     monkeypatch.setattr(parquet, "write", spy)
@@ -168,3 +169,19 @@ def test_touched_months_are_found_and_summed_up_with_one_shuffle(
     assert "partial_count" in writes[-1].plan
     assert not re.search(r"Exchange .*\n.*partial_count", writes[-1].plan)
     assert tuples(warehouse.read(rollups.MONTHLY_ROLLUP), "series_id", "avg_value") == [(1, 2.0)]
+
+
+def test_the_partitions_of_a_load_follow_its_entries(spark, warehouse, writes, monkeypatch):
+    monkeypatch.setattr(session, "_TASK_ROWS", 10)
+    setup.initialize(warehouse, NOW)
+    before = session.shuffle_partitions(spark)
+    ingest.ingest(warehouse, one_code_fetched_often(spark), NOW)
+    assert [write.partitions for write in writes if "/changes-" in write.path] == [20]
+    assert session.shuffle_partitions(spark) == before
+
+
+def test_the_partitions_of_a_streamed_load_follow_it(spark, warehouse, writes, monkeypatch):
+    monkeypatch.setattr(session, "_TASK_ROWS", 10)
+    setup.initialize(warehouse, NOW)
+    responses.ingest_batch(warehouse, one_code_fetched_often(spark), "first", NOW)
+    assert [write.partitions for write in writes if "/changes-" in write.path] == [20]
