@@ -12,6 +12,7 @@ from macroloom.functions.dates import utc_day
 from macroloom.operators.rollups import daily_quote_rollup
 from macroloom.operators.scaling.joins import broadcast_if_small
 from macroloom.schemas import BY_SERIES_RANGE, FEED, VALUE, Table
+from macroloom.session import bounded_tasks
 from macroloom.sources.scratch import Scratch
 from macroloom.sources.warehouse import Warehouse, partitions_of
 from macroloom.streaming.runner import StreamOptions, start_stream
@@ -71,8 +72,10 @@ def admit_late_quotes(warehouse: Warehouse) -> None:
 
 
 def _count_quotes(warehouse: Warehouse, quotes: DataFrame) -> None:
-    warehouse.append_new(QUOTES, quotes)
-    key = list(DAILY_RATES.key)
-    touched = broadcast_if_small(quotes.select(key).distinct())
-    kept = warehouse.read(QUOTES, partitions_of(QUOTES, quotes)).join(touched, key, "left_semi")
-    warehouse.replace_keys(DAILY_RATES, touched, daily_quote_rollup(kept, warehouse.series))
+    key, count = list(DAILY_RATES.key), quotes.count()
+    # A stream's batch has a session of its own.
+    with bounded_tasks(quotes.sparkSession, count), bounded_tasks(warehouse.spark, count):
+        warehouse.append_new(QUOTES, quotes)
+        touched = broadcast_if_small(quotes.select(key).distinct())
+        kept = warehouse.read(QUOTES, partitions_of(QUOTES, quotes)).join(touched, key, "left_semi")
+        warehouse.replace_keys(DAILY_RATES, touched, daily_quote_rollup(kept, warehouse.series))

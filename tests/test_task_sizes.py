@@ -120,13 +120,15 @@ def test_a_stream_finds_its_waiting_responses_piece_by_piece(spark, warehouse, w
     assert tuples(warehouse.observations, "value") == [(200,)]
 
 
-def test_quotes_are_stored_and_summarized_in_bounded_tasks(spark, warehouse, writes):
+def test_quotes_are_stored_and_summarized_in_bounded_tasks(spark, warehouse, writes, monkeypatch):
+    monkeypatch.setattr(session, "_TASK_ROWS", 1)
     warehouse.replace(SERIES, made.series(spark, {"series_type": "FX"}))
-    late = [(n, 1, TODAY, made.number(n), NOW, NOW, NOW.date()) for n in (1, 2)]
+    late = [(n, 1, TODAY, made.number(n), NOW, NOW, NOW.date()) for n in (1, 2)] * 6
     warehouse.replace(quotes.LATE_QUOTES, made.table(spark, quotes.LATE_QUOTES, late))
     for _ in range(2):
         quotes.admit_late_quotes(warehouse)
     assert all(write.sizes == BOUNDED for write in writes)
+    assert writes[-1].partitions == 12
     assert tuples(warehouse.read(quotes.DAILY_RATES), "quote_count", "close_rate") == [(1, 2)]
 
 
