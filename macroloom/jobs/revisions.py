@@ -12,6 +12,7 @@ from macroloom.operators.merge import OBSERVATION_KEY
 from macroloom.operators.revisions import versions
 from macroloom.operators.scaling.joins import SaltedRows
 from macroloom.schemas import VALUE, Table, by_year_and_series
+from macroloom.session import bounded_tasks
 from macroloom.sources.scratch import Scratch
 from macroloom.sources.warehouse import Warehouse, partitions_of
 
@@ -54,13 +55,14 @@ def record_revisions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     key = list(OBSERVATION_KEY)
     dated = SaltedRows(DELIVERIES.conform(feed).dropna(subset=key), ["series_id"], ["feed_id"])
     batch = dated.join(warehouse.series.select("series_id"), "left_semi")
-    warehouse.append_new(DELIVERIES, batch)
-    if warehouse.holds(VERSIONS):
-        with Scratch(warehouse.spark, "revised") as scratch:
+    spark = warehouse.spark
+    with Scratch(spark, "revised") as scratch, bounded_tasks(spark, feed.count()):
+        warehouse.append_new(DELIVERIES, batch)
+        if warehouse.holds(VERSIONS):
             touched = scratch.table(batch.select(key).distinct())
             nearby = warehouse.read(DELIVERIES, partitions_of(DELIVERIES, touched))
             delivered = SaltedRows(nearby, key, ["feed_id"]).join(touched, "left_semi")
             warehouse.replace_keys(VERSIONS, touched, versions(delivered))
-    else:
-        warehouse.replace(VERSIONS, versions(warehouse.read(DELIVERIES)))
+        else:
+            warehouse.replace(VERSIONS, versions(warehouse.read(DELIVERIES)))
     return VERSIONS.conform(warehouse.read(VERSIONS))

@@ -173,6 +173,14 @@ def test_touched_months_are_found_and_summed_up_with_one_shuffle(
     assert tuples(warehouse.read(rollups.MONTHLY_ROLLUP), "series_id", "avg_value") == [(1, 2.0)]
 
 
+def test_deliveries_are_stored_and_sorted_in_bounded_tasks(spark, warehouse, writes):
+    warehouse.replace(SERIES, made.series(spark, "A"))
+    feed = made.feed(spark, [(n, 1, TODAY, value, n) for n, value in enumerate([5, 5, 6])])
+    history = revisions.record_revisions(warehouse, feed)
+    assert all(write.sizes == BOUNDED for write in writes)
+    assert tuples(history, "version_no", "value", "delivery_count") == [(1, 5, 2), (2, 6, 1)]
+
+
 def test_the_partitions_of_a_load_follow_its_entries(spark, warehouse, writes, monkeypatch):
     monkeypatch.setattr(session, "_TASK_ROWS", 10)
     setup.initialize(warehouse, NOW)
