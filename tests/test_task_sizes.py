@@ -195,3 +195,13 @@ def test_the_partitions_of_a_streamed_load_follow_it(spark, warehouse, writes, m
     setup.initialize(warehouse, NOW)
     responses.ingest_batch(warehouse, one_code_fetched_often(spark), "first", NOW)
     assert [write.partitions for write in writes if "/changes-" in write.path] == [20]
+
+
+def test_a_run_that_is_loaded_in_pieces_is_logged_once(spark, warehouse, writes, configure):
+    setup.initialize(warehouse, NOW)
+    configure(AS_IF_LARGE)
+    landed = one_code_fetched_often(spark)
+    log = ingest.ingest(warehouse, landed.union(landed), NOW).details
+    (changes,) = (write for write in writes if "/changes-" in write.path)
+    assert re.search(r"SortMergeJoin .*_piece.*Inner", changes.plan)
+    assert tuples(log, "status", "series_count", "records_inserted") == [("success", 1, 200)]
