@@ -11,6 +11,7 @@ from macroloom import session, sql
 from macroloom.jobs import ingest, revisions, rollups, setup, upsert
 from macroloom.operators import ingestion, selection
 from macroloom.operators.scaling.joins import spread_join
+from macroloom.plans.loading import queries
 from macroloom.schemas import OBSERVATIONS, RESPONSES, SERIES
 from macroloom.session import bounded_tasks
 from macroloom.sources import parquet, payloads
@@ -205,3 +206,10 @@ def test_a_run_that_is_loaded_in_pieces_is_logged_once(spark, warehouse, writes,
     (changes,) = (write for write in writes if "/changes-" in write.path)
     assert re.search(r"SortMergeJoin .*_piece.*Inner", changes.plan)
     assert tuples(log, "status", "series_count", "records_inserted") == [("success", 1, 200)]
+
+
+def test_the_loaded_fred_observations_are_read_back_unshuffled(spark, data_dir, configure, capsys):
+    configure(NO_BROADCASTS)
+    queries.ingest_fred(spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
