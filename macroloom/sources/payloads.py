@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from macroloom.functions.columns import look_up
 from macroloom.functions.dates import parse_date
 from macroloom.functions.numbers import parse_value
-from macroloom.sources.parquet import spread
 from macroloom.sources.providers import METADATA, OBSERVATIONS, PROVIDERS, Provider
 
+_TASK_BYTES = 32 * 2**20
+_BYTES_BESIDE_BODY = 128
 _ACCEPTED = """transform(
     filter(entries, e -> e.observation_date IS NOT NULL AND e.value IS NOT NULL),
     e -> struct(e.position, e.observation_date, e.value))"""
@@ -50,6 +52,7 @@ def parse_responses(
 
     Entries dated outside the optional, inclusive bounds are left out altogether. Of a key that an
     object repeats, the last value counts; that takes a session setting, which is switched on here.
+    The call scans the responses once, to learn how many tasks they need.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     code, endpoint, good = F.col("source_series_id"), F.col("endpoint"), F.isnotnull("document")
@@ -63,7 +66,7 @@ def parse_responses(
         "bad_body": F.when((F.col("http_status") == 200) & ~good, F.col("body")),
     }
     return (
-        _with_document(spread(responses.dropDuplicates(["response_id"])))
+        _with_document(_distinct_in_shares(responses))
         .withColumns(content)
         .selectExpr("*", f"{_ACCEPTED} AS accepted", f"{_REJECTED} AS rejected")
         .selectExpr(
@@ -74,6 +77,29 @@ def parse_responses(
     )
 
 
+def _distinct_in_shares(responses: DataFrame) -> DataFrame:
+    """One copy of each response, dealt to as many tasks as the bodies need, and to every core.
+
+    Bodies compress so well that the size of their files says little, so they are measured. Dropping
+    copies sorts the bodies, so it waits until they are dealt out. Only the responses whose copies
+    would fill a task are thinned out before, and there are fewer of those than tasks.
+    """
+    key, size = F.col("response_id"), F.col("size")
+    row_bytes = F.zeroifnull(F.octet_length("body")) + _BYTES_BESIDE_BODY
+    total, swamping = (
+        responses.groupBy(key)
+        .agg(F.sum(row_bytes).alias("size"))
+        .agg(F.zeroifnull(F.sum(size)), F.collect_list(F.when(size > _TASK_BYTES, key)))
+        .first()
+    )
+    if swamping:
+        thinned = responses.where(key.isin(swamping)).dropDuplicates(["response_id"])
+        responses = responses.where(key.isNull() | ~key.isin(swamping)).union(thinned)
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total / _TASK_BYTES))
+    return responses.repartition(tasks, key).dropDuplicates(["response_id"])
+
+
 def _with_document(responses: DataFrame) -> DataFrame:
     """Add the body as a variant, if the status is 200 and it is one JSON object.
 

@@ -213,3 +213,33 @@ def test_the_loaded_fred_observations_are_read_back_unshuffled(spark, data_dir,
     queries.ingest_fred(spark, data_dir).explain()
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_longer_bodies_are_parsed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(payloads, "_TASK_BYTES", 40_000, raising=False)
+    count = 20 * spark.sparkContext.defaultParallelism
+    tasks = []
+    for length in (4_000, 16_000):
+        body = {"observations": [], "padding": "x" * length}
+        landed = [made.response(n, "FRED", "A", "observations", body) for n in range(count)]
+        parsed = payloads.parse_responses(made.table(spark, RESPONSES, landed))
+        assert tuples(parsed, "response_id", "good") == [(n, True) for n in range(count)]
+        tasks.append(parsed.rdd.getNumPartitions())
+    assert tasks[0] >= count / 10 and tasks[1] >= 3 * tasks[0]
+
+
+def test_bodies_are_shuffled_once_and_sorted_only_afterwards(spark, capsys):
+    payloads.parse_responses(one_code_fetched_often(spark)).explain()
+    _, *shuffled = capsys.readouterr().out.split("+- Exchange")
+    assert len(shuffled) == 1 and "Sort" not in shuffled[0]
+
+
+def test_copies_that_would_fill_a_task_are_dropped_first(spark, monkeypatch, capsys):
+    monkeypatch.setattr(payloads, "_TASK_BYTES", 5_000, raising=False)
+    often, twice = made.metadata(1, "FRED", "A"), made.metadata(2, "FRED", "B")
+    unnumbered = made.metadata(3, "FRED", "C") | {"response_id": None, "body": None}
+    landed = made.table(spark, RESPONSES, [often] * 100 + [twice, twice, unnumbered])
+    parsed = payloads.parse_responses(landed)
+    parsed.explain()
+    assert "partial_first" in capsys.readouterr().out.partition("Union")[2]
+    assert tuples(parsed, "response_id", "good") == [(None, False), (1, True), (2, True)]
