@@ -243,3 +243,13 @@ def test_copies_that_would_fill_a_task_are_dropped_first(spark, monkeypatch, cap
     parsed.explain()
     assert "partial_first" in capsys.readouterr().out.partition("Union")[2]
     assert tuples(parsed, "response_id", "good") == [(None, False), (1, True), (2, True)]
+
+
+@pytest.mark.parametrize("count", [2_000, 8_000])
+def test_series_too_large_to_broadcast_are_joined_in_bounded_tasks(spark, monkeypatch, count):
+    monkeypatch.setattr(session, "_TASK_ROWS", 100)
+    series = spark.range(8_000).selectExpr("id AS series_id", "lpad(id, 9000, '0') AS series_name")
+    stored = spark.range(count).selectExpr("id AS series_id", "id AS value")
+    named = selection.with_series(stored, series, "series_name")
+    shares = rows_by_task(named.where("bigint(series_name) - value = 0"))
+    assert sum(shares) == count and max(shares) < 200
